@@ -1,0 +1,161 @@
+"""Operations that need only a fixed amount of state while walking through a key's timeline.
+
+A reducer takes a column and a `Fold`, and returns the feature as an expression over the earlier steps
+of the timeline. A step is one row or, for a hot key, the summary of one day's rows.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, Window
+from pyspark.sql import functions as F
+
+from lapsewise.operators.history.spec import DAY, KEY
+
+SUMMARY, IS_STEP = "_summary", "_is_step"
+
+
+class NamedExpressions:
+    """Gives each distinct expression one column name, so that reducers share their work."""
+
+    def __init__(self, prefix: str) -> None:
+        self.columns: dict[str, Column] = {}
+        self._prefix = prefix
+        self._names: dict[str, str] = {}
+
+    def name_of(self, expression: Column) -> str:
+        """The name under which `expression` is listed in `columns`."""
+        name = self._names.setdefault(str(expression), f"{self._prefix}_{len(self._names)}")
+        self.columns[name] = expression
+        return name
+
+
+class Fold:
+    """Gathers what a set of reducers needs computed over the timeline.
+
+    Attributes:
+        day_aggregates: the fields of a hot key's day summaries.
+        anchors: window columns to add first.
+        totals: window columns to add next; they may use the anchors.
+    """
+
+    def __init__(self, same_day_order: Sequence[str]) -> None:
+        self.row_order = F.struct(*same_day_order)
+        self.day_aggregates = NamedExpressions("part")
+        self.anchors = NamedExpressions("_anchor")
+        self.totals = NamedExpressions("_total")
+        # Probes sort before the steps of their own day, which keeps that day out of their history.
+        timeline = Window.partitionBy(KEY).orderBy(DAY, IS_STEP, *same_day_order)
+        self._earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+
+    def step(self, of_row: Column, of_day: Column) -> Column:
+        """`of_row` on a single row, the aggregate `of_day` on a day's summary, and null on a probe."""
+        summarised = F.col(SUMMARY)[self.day_aggregates.name_of(of_day)]
+        return F.when(F.col(SUMMARY).isNotNull(), summarised).when(F.col(IS_STEP), of_row)
+
+    def anchor(self, per_step: Column) -> Column:
+        """The key's first non-null `per_step`, which `over_earlier` aggregates may use."""
+        first = F.first(per_step, ignorenulls=True).over(self._earlier)
+        return F.coalesce(F.col(self.anchors.name_of(first)), per_step)
+
+    def over_earlier(self, aggregate: Column) -> Column:
+        """An aggregate of step quantities, taken over all earlier steps."""
+        return F.col(self.totals.name_of(aggregate.over(self._earlier)))
+
+    def running(self, aggregate: Callable[[Column], Column], value: Column) -> Column:
+        """An aggregate that can be applied to its own results, such as a sum, over all earlier rows."""
+        return self.over_earlier(aggregate(self.step(value, aggregate(value))))
+
+    def count(self, condition: Column) -> Column:
+        """The number of earlier rows that meet `condition`."""
+        return self.running(F.sum, condition.cast("long"))
+
+
+class _Moments(NamedTuple):
+    n: Column
+    m2: Column
+    m3: Column
+    m4: Column
+    varies: Column
+
+
+def _moments(value: Column, fold: Fold) -> _Moments:
+    """Central moments from running sums of powers.
+
+    The powers are taken about the key's first step, which lies inside every history of the key.
+    About zero they would cancel wherever the values are large beside their spread.
+    """
+    x, zero = value.cast("double"), F.lit(0.0)
+    variance = F.var_pop(x)
+    weight = fold.step(x.isNotNull().cast("long"), F.count(x))
+    centre = fold.step(x, F.avg(x))
+    inner2 = fold.step(zero, variance)
+    inner3 = fold.step(zero, F.when(variance > 0, F.skewness(x) * variance**1.5).otherwise(zero))
+    inner4 = fold.step(zero, F.when(variance > 0, (F.kurtosis(x) + 3) * variance**2).otherwise(zero))
+
+    d = centre - fold.anchor(centre)
+    mean_powers = (
+        d,
+        inner2 + d * d,
+        inner3 + d * (3 * inner2 + d * d),
+        inner4 + d * (4 * inner3 + d * (6 * inner2 + d * d)),
+    )
+    n = fold.over_earlier(F.sum(weight))
+    r1, r2, r3, r4 = (F.try_divide(fold.over_earlier(F.sum(weight * power)), n) for power in mean_powers)
+    return _Moments(
+        n=n,
+        m2=F.greatest(r2 - r1 * r1, zero),
+        m3=r3 - r1 * (3 * r2 - 2 * r1 * r1),
+        m4=r4 - r1 * (4 * r3 - r1 * (6 * r2 - 3 * r1 * r1)),
+        varies=fold.running(F.min, x) < fold.running(F.max, x),
+    )
+
+
+def _variance(value: Column, fold: Fold) -> Column:
+    moments = _moments(value, fold)
+    return F.when(moments.n > 1, moments.m2 * moments.n / (moments.n - 1))
+
+
+def _skew(value: Column, fold: Fold) -> Column:
+    moments = _moments(value, fold)
+    return F.when(moments.varies, F.try_divide(moments.m3, moments.m2**1.5))
+
+
+def _kurtosis(value: Column, fold: Fold) -> Column:
+    moments = _moments(value, fold)
+    return F.when(moments.varies, F.try_divide(moments.m4, moments.m2**2) - 3)
+
+
+def _boxed(per_step: Column) -> Column:
+    """A struct around a step's value, so that skipping the probes does not skip null values too."""
+    return F.when(F.col(IS_STEP), F.struct(per_step.alias("value")))
+
+
+def _first(value: Column, fold: Fold) -> Column:
+    opening = _boxed(fold.step(value, F.min_by(value, fold.row_order)))
+    return fold.over_earlier(F.first(opening, ignorenulls=True))["value"]
+
+
+def _last(value: Column, fold: Fold) -> Column:
+    closing = _boxed(fold.step(value, F.max_by(value, fold.row_order)))
+    return fold.over_earlier(F.last(closing, ignorenulls=True))["value"]
+
+
+RUNNING_REDUCERS: dict[str, Callable[[Column, Fold], Column]] = {
+    "sum": lambda value, fold: F.coalesce(fold.running(F.sum, value), F.lit(0)),
+    "mean": lambda value, fold: F.try_divide(fold.running(F.sum, value), fold.count(value.isNotNull())),
+    "product": lambda value, fold: fold.running(F.product, value),
+    "min": lambda value, fold: fold.running(F.min, value),
+    "max": lambda value, fold: fold.running(F.max, value),
+    "len": lambda value, fold: fold.count(F.lit(True)),
+    "count": lambda value, fold: fold.count(value.isNotNull()),
+    "null_count": lambda value, fold: fold.count(value.isNull()),
+    "any": lambda value, fold: F.coalesce(fold.running(F.max, value), F.lit(False)),
+    "all": lambda value, fold: F.coalesce(fold.running(F.min, value), F.lit(True)),
+    "first": _first,
+    "last": _last,
+    "var": _variance,
+    "std": lambda value, fold: F.sqrt(_variance(value, fold)),
+    "skew": _skew,
+    "kurtosis": _kurtosis,
+}

@@ -1,0 +1,59 @@
+"""Running features: history rows and probes share one timeline per key, which is walked once.
+
+The cost is linear in rows plus probes. A hot key's rows are first summarised per day, before the
+shuffle, so its timeline is no longer than the calendar.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapsewise.operators.frames import stack
+from lapsewise.operators.history.decay import decay_inputs, with_decayed_means
+from lapsewise.operators.history.reducers import IS_STEP, RUNNING_REDUCERS, SUMMARY, Fold
+from lapsewise.operators.history.spec import DAY, KEY, Feature, History
+from lapsewise.operators.skew import split_hot_keys
+
+RUNNING_OPERATIONS = (*RUNNING_REDUCERS, "ewm_mean")
+_ORDER_SENSITIVE = ("first", "last", "ewm_mean")
+
+
+def running_features(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """The `RUNNING_OPERATIONS` features of each probe that has a history."""
+    ordered = any(feature.operation in _ORDER_SENSITIVE for feature in features)
+    same_day_order = history.same_day_order if ordered else []
+    decayed = [feature for feature in features if feature.operation == "ewm_mean"]
+
+    fold = Fold(same_day_order)
+    has_history = fold.over_earlier(F.max(IS_STEP))
+    plain = [
+        RUNNING_REDUCERS[feature.operation](F.col(feature.column), fold).alias(feature.name)
+        for feature in features
+        if feature not in decayed
+    ]
+    carried = decay_inputs(decayed, fold)
+
+    columns = list(dict.fromkeys([*same_day_order, *(feature.column for feature in features)]))
+    walked = (
+        _timeline(history, probes, columns, fold)
+        .withColumns(fold.anchors.columns)
+        .withColumns(fold.totals.columns)
+        .where(F.col(IS_STEP) | has_history)
+        .select(KEY, DAY, IS_STEP, F.when(~F.col(IS_STEP), F.struct(*plain)).alias("_plain"), *carried)
+    )
+    finished = with_decayed_means(walked, decayed).where(~F.col(IS_STEP))
+    return finished.select(KEY, DAY, "_plain.*", *(feature.name for feature in decayed))
+
+
+def _timeline(history: History, probes: DataFrame, columns: Sequence[str], fold: Fold) -> DataFrame:
+    ordinary, hot = split_hot_keys(history.rows.where(F.col(history.key).isNotNull()), history.key)
+    summary = F.struct(*(part.alias(name) for name, part in fold.day_aggregates.columns.items()))
+    steps = stack(
+        [
+            replace(history, rows=ordinary).dated_rows().select(KEY, DAY, *columns),
+            replace(history, rows=hot).dated_rows().groupBy(KEY, DAY).agg(summary.alias(SUMMARY)),
+        ]
+    )
+    return stack([steps.withColumn(IS_STEP, F.lit(True)), probes.withColumn(IS_STEP, F.lit(False))])

@@ -1,0 +1,40 @@
+"""Feeding a stored table to a streaming job, to backfill its output or to rehearse it."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from lapsewise.functions.draws import random_below
+
+N_DELIVERIES = 3
+
+
+def run_until_caught_up(job: DataStreamWriter, checkpoint_path: str) -> None:
+    """Start a job from its saved progress, let it take in all that has arrived, and stop it."""
+    query = job.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def replay(
+    table: DataFrame,
+    job: Callable[[DataFrame], DataStreamWriter],
+    folder: str,
+    file_format: str = "parquet",
+    n_deliveries: int = N_DELIVERIES,
+    seed: int = 0,
+) -> None:
+    """Land all rows of `table` in an inbox under the new `folder`, and run `job` on the stream of them.
+
+    Rows are dealt to the deliveries at random, so most arrive out of order. The job is stopped after
+    each delivery and restarted from its checkpoint for the next, as a scheduled stream would be.
+    """
+    inbox = f"{folder}/inbox"
+    delivery = random_below(n_deliveries, seed, *table.columns)
+    for number in range(n_deliveries):
+        table.where(delivery == number).write.save(inbox, file_format, mode="append" if number else "errorifexists")
+        stream = table.sparkSession.readStream.load(inbox, file_format, table.schema)
+        run_until_caught_up(job(stream), f"{folder}/progress")
