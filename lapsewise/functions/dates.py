@@ -6,27 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-# Days, as MMdd, that are within 1 to 31 but exist in no year.
-_IMPOSSIBLE_DAYS = (230, 231, 431, 631, 931, 1131)
+from lapsewise.functions.text import quoted
 
+# Arithmetic on a yyyyMMdd integer is about seven times as fast as parsing it as text.
+_IS_DATE_NUMBER = """
+    {n} >= 10000101 AND {n} <= 99991231
+    AND {n} % 10000 >= 101 AND {n} % 10000 <= 1231
+    AND {n} % 100 >= 1 AND {n} % 100 <= 31
+    AND {n} % 10000 NOT IN (230, 231, 431, 631, 931, 1131)
+    AND ({n} % 10000 <> 229 OR {n} % 4000000 = 229 OR ({n} % 40000 = 229 AND {n} % 1000000 <> 229))
+"""
+_DATE_OF_NUMBER = "make_date({n} div 10000, {n} div 100 % 100, {n} % 100)"
 
-def is_date_number(number: Column) -> Column:
-    """Whether an integer has eight digits and, read as yyyyMMdd, names a real day."""
-    year, month_day = F.floor(number / 10000), number % 10000
-    leap_year = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-    return (
-        number.between(10000101, 99991231)
-        & month_day.between(101, 1231)
-        & (number % 100).between(1, 31)
-        & ~month_day.isin(*_IMPOSSIBLE_DAYS)
-        & ((month_day != 229) | leap_year)
-    )
 
+def is_date_number(name: str) -> Column:
+    """Whether an integer column has eight digits and, read as yyyyMMdd, names a real day."""
+    return F.expr(_IS_DATE_NUMBER.format(n=quoted(name)))
 
-def parse_date_number(number: Column) -> Column:
-    """The date that a yyyyMMdd integer names, or null. Arithmetic spares a detour through text."""
-    parts = (F.floor(number / 10000), F.floor(number / 100) % 100, number % 100)
-    return F.when(is_date_number(number), F.make_date(*parts))
+
+def parse_date_number(name: str) -> Column:
+    """The date that a column of yyyyMMdd integers names, or null."""
+    return F.when(is_date_number(name), F.expr(_DATE_OF_NUMBER.format(n=quoted(name))))
 
 
 def date_number(day: date) -> int:
@@ -39,18 +39,22 @@ def is_integer_column(frame: DataFrame, name: str) -> bool:
     return isinstance(frame.schema[name].dataType, IntegralType)
 
 
-def with_dates(frame: DataFrame, *names: str) -> DataFrame:
-    """Turn the named columns into dates in place; values that name no day become null.
+def as_date(frame: DataFrame, name: str) -> Column:
+    """A column as dates, null where it names no day.
 
     Integers are read as yyyyMMdd. Dates, timestamps and ISO strings are cast.
     """
+    return parse_date_number(name) if is_integer_column(frame, name) else F.col(name).try_cast("date")
+
 
-    def as_date(name: str) -> Column:
-        if is_integer_column(frame, name):
-            return parse_date_number(F.col(name))
-        return F.col(name).try_cast("date")
+def has_date(frame: DataFrame, name: str) -> Column:
+    """Whether `as_date` finds a day in a column."""
+    return is_date_number(name) if is_integer_column(frame, name) else as_date(frame, name).isNotNull()
 
-    return frame.withColumns({name: as_date(name) for name in names})
+
+def with_dates(frame: DataFrame, *names: str) -> DataFrame:
+    """Turn the named columns into dates in place, by `as_date`."""
+    return frame.withColumns({name: as_date(frame, name) for name in names})
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:
@@ -63,7 +67,9 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def month_starts(first: Column, last: Column) -> Column:
-    """The array of month starts from month start `first` to `last`; null if `last` is earlier."""
-    steps = F.sequence(F.lit(0), F.months_between(last, first).cast("int"))
-    return F.when(first <= last, F.transform(steps, lambda step: F.add_months(first, step)))
+def with_each_month(frame: DataFrame, name: str, after: Column | str, before: Column | str) -> DataFrame:
+    """Repeat each row for every first of a month strictly between two days, which goes under `name`."""
+    n_months = F.months_between(month_of(F.date_sub(before, 1)), month_of(after)).cast("int")
+    steps = F.explode(F.when(F.col("_n_months") > 0, F.sequence(F.lit(1), "_n_months")))
+    repeated = frame.withColumn("_n_months", n_months).withColumn("_step", steps)
+    return repeated.withColumn(name, F.add_months(month_of(after), "_step")).drop("_n_months", "_step")

@@ -1,4 +1,4 @@
-"""Numeric embeddings of text."""
+"""Column names in SQL text, and numeric embeddings of text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,16 +6,22 @@ from pyspark.sql import functions as F
 _GRAM_LENGTH = 3
 
 
-def min_hashes(text: Column, size: int) -> Column:
-    """An array of `size` min-hashes, from 0 to 1, of the text's character trigrams; null for null.
+def quoted(name: str) -> str:
+    """A column's name as it is written in SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
-    Two texts agree in about the share of components that they share of trigrams, ignoring case, so a
-    tree can split on "contains this word" (Cerda and Varoquaux, 2020). Nothing has to be fitted.
-    """
+
+def trigrams(text: Column) -> Column:
+    """The distinct character trigrams of a text, ignoring case. Even an empty text has one."""
     padded = F.concat(F.lit("  "), F.lower(text), F.lit(" "))
-    grams = F.array_distinct(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{_GRAM_LENGTH}}}))."), 1))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{_GRAM_LENGTH}}}))."), 1))
 
-    def least_so_far(least: Column, gram: Column) -> Column:
-        return F.transform(least, lambda smallest, seed: F.least(smallest, F.xxhash64(seed, gram) / 2.0**64 + 0.5))
 
-    return F.aggregate(grams, F.array_repeat(F.lit(1.0), size), least_so_far)
+def min_hashes(name: str, size: int) -> Column:
+    """Aggregate: an array of `size` min-hashes, from 0 to 1, of the values of a column.
+
+    Taken over `trigrams`, two texts agree in about the share of components that they share of trigrams,
+    so a tree can split on "contains this word" (Cerda and Varoquaux, 2020). Nothing has to be fitted.
+    """
+    components = (f"min(xxhash64({seed}, {quoted(name)})) / pow(2, 64) + 0.5" for seed in range(size))
+    return F.expr(f"array({', '.join(components)})")

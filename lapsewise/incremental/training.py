@@ -12,11 +12,9 @@ from lapsewise.operators.training import (
     listening_history,
     with_session_listening,
 )
-from lapsewise.sources.batched import AppendTable, Batch, MergeTable
+from lapsewise.sources.batched import INITIAL, AppendTable, Batch, MergeTable
 from lapsewise.sources.scratch import materialize
 
-_INITIAL = "initial"
-
 
 class TrainingStore:
     """A training table, with `n_late_logs` per observation, over sessions that do not change.
@@ -36,7 +34,7 @@ class TrainingStore:
     def initialize(self, training_table: DataFrame) -> None:
         """Store the table as first built, unless that has been done."""
         rows = training_table.withColumn("n_late_logs", F.lit(0).cast("long"))
-        self.table.merge(_INITIAL, delete=rows.select(*OBSERVATION_KEY), insert=rows)
+        self.table.merge(INITIAL, delete=rows.select(*OBSERVATION_KEY), insert=rows)
 
     def read(self) -> DataFrame:
         """The current training table."""
@@ -61,7 +59,7 @@ class TrainingStore:
             "stale-observations",
         )
 
-        late_batches = [name for name in self.table.batches() if name != _INITIAL]
+        late_batches = [name for name in self.table.batches() if name != INITIAL]
         all_logs = self._tagged_logs.unionByName(self._late_logs.read([*late_batches, batch]))
         fresh = with_session_listening(stale, restrict_to(all_logs, stale, "session_id"))
         self.table.merge(batch, delete=stale.select(*OBSERVATION_KEY), insert=fresh)

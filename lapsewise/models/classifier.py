@@ -1,15 +1,17 @@
-"""The churn model: an encoder and gradient-boosted trees."""
+"""The churn model: an encoder and gradient-boosted trees that minimise the Brier score.
+
+The trees regress on the 0/1 label. MLlib's log-loss boosting starts far from a rare class's rate and
+spends most of a hundred trees getting there, at one pass over the data per tree and level. With squared
+error the very first tree is calibrated, and a training set of one class predicts exactly that class.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,16 +30,17 @@ class Boosting:
     """Settings of the boosted trees. `max_iter` is the number of trees."""
 
     learning_rate: float = 0.1
-    max_iter: int = 100
+    max_iter: int = 20
     max_depth: int = 5
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 50
     max_bins: int = 32
     seed: int = 0
 
-    def classifier(self) -> GBTClassifier:
+    def estimator(self) -> GBTRegressor:
         """The MLlib estimator with these settings."""
-        return GBTClassifier(
+        return GBTRegressor(
             featuresCol=FEATURES,
+            predictionCol="p",
             stepSize=self.learning_rate,
             maxIter=self.max_iter,
             maxDepth=self.max_depth,
@@ -50,23 +53,9 @@ class Boosting:
 DEFAULT_BOOSTING = Boosting()
 
 
-class ConstantProbability(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Stands in for the trees when all training rows have one class."""
-
-    p = Param(Params._dummy(), "p", "the probability given to every row")
-
-    def __init__(self, p: float = 0.0) -> None:
-        super().__init__()
-        self._set(p=p)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        p = self.getOrDefault(self.p)
-        return dataset.withColumn("probability", array_to_vector(F.lit([1 - p, p])))
-
-
 @dataclass(frozen=True)
 class ChurnModel:
-    """A fitted pipeline of encoder, vectorizer and classifier."""
+    """A fitted pipeline of encoder, vectorizer and trees."""
 
     pipeline: PipelineModel
 
@@ -83,7 +72,7 @@ class ChurnModel:
     def score_vectors(self, vectors: DataFrame) -> DataFrame:
         """Add `p` to rows that already have their `features` vector."""
         scored = self.pipeline.stages[-1].transform(vectors)
-        return scored.select(*vectors.columns, vector_to_array("probability")[1].alias("p"))
+        return scored.withColumn("p", F.expr("greatest(0D, least(p, 1D))"))
 
     def save(self, path: str) -> None:
         """Store the encoding, with its feature names, and the trees. `path` must be new."""
@@ -117,18 +106,14 @@ def fit_churn_model(
     Rows with null features stay. If all rows have one class, the model predicts that class.
     """
     labelled = train.select(*columns, F.col(label).cast("double").alias("label")).dropna(subset="label")
-    n_rows, n_positive = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    n_rows = labelled.count()
     if n_rows == 0:
         return None
 
     preparation = [TableEncoder(columns).fit(labelled), Vectorizer()]
-    if n_positive in (0, n_rows):
-        return ChurnModel(PipelineModel([*preparation, ConstantProbability(n_positive / n_rows)]))
-
     vectors = PipelineModel(preparation).transform(labelled).select(FEATURES, "label")
     with laid_out_for_fitting(vectors, n_rows) as examples:
-        trees = boosting.classifier().fit(examples)
-    return ChurnModel(PipelineModel([*preparation, trees.setRawPredictionCol("").setPredictionCol("")]))
+        return ChurnModel(PipelineModel([*preparation, boosting.estimator().fit(examples)]))
 
 
 def score_with(model: ChurnModel | None, rows: DataFrame) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from lapsewise.functions.numbers import is_finite
-from lapsewise.functions.text import min_hashes
+from lapsewise.functions.text import min_hashes, trigrams
+from lapsewise.operators.skew import unpartitioned
 
 ENCODED, FEATURES = "encoded", "features"
 
-# Text with this many distinct values or more is embedded, not coded.
-WIDE_TEXT_VALUES = 40
+MAX_CATEGORIES = 39
 EMBEDDING_SIZE = 30
 
 # MLlib's trees take no nulls. Below every real value, one split separates the missing ones.
@@ -29,13 +29,16 @@ class TableEncoder(Estimator):
     """Learns how to make each of `columns` numeric.
 
     Numbers and booleans pass through. Dates become year, month, day and seconds since 1970. Text with
-    fewer than 40 values becomes its position among them, in code point order. Wider text becomes
+    up to `max_categories` values becomes its position among them, in code point order. Wider text becomes
     `embedding_size` min-hashes, or a code that is always null if that size is 0.
     """
 
-    def __init__(self, columns: Sequence[str], embedding_size: int = EMBEDDING_SIZE) -> None:
+    def __init__(
+        self, columns: Sequence[str], max_categories: int = MAX_CATEGORIES, embedding_size: int = EMBEDDING_SIZE
+    ) -> None:
         super().__init__()
         self.columns = list(columns)
+        self.max_categories = max_categories
         self.embedding_size = embedding_size
 
     def _fit(self, dataset: DataFrame) -> "TableEncoderModel":
@@ -50,9 +53,9 @@ class TableEncoder(Estimator):
         if not isinstance(data_type, StringType):
             raise TypeError(f"cannot encode {column} of type {data_type.simpleString()}")
 
-        values = dataset.select(column).dropna().distinct().orderBy(column).limit(WIDE_TEXT_VALUES)
+        values = dataset.select(column).dropna().distinct().orderBy(column).limit(self.max_categories + 1)
         categories = [row[0] for row in values.collect()]
-        if len(categories) < WIDE_TEXT_VALUES:
+        if len(categories) <= self.max_categories:
             return {"column": column, "kind": "code", "categories": categories}
         if self.embedding_size == 0:
             return {"column": column, "kind": "code", "categories": []}
@@ -93,8 +96,9 @@ class TableEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
 def _with_embedding(rows: DataFrame, source: DataFrame, column: str, size: int) -> DataFrame:
     """Embed each distinct text once, since a few values usually make up most rows."""
-    texts = source.select(column).distinct().withColumn(f"_embedded_{column}", min_hashes(F.col(column), size))
-    return rows.join(texts, column, "left")
+    grams = source.select(column).distinct().withColumn("_gram", F.explode(trigrams(F.col(column))))
+    texts = grams.groupBy(column).agg(min_hashes("_gram", size).alias(f"_embedded_{column}"))
+    return rows.join(unpartitioned(texts), column, "left")
 
 
 def _numbers_of(recipe: dict) -> dict[str, Column]:

@@ -6,23 +6,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import with_dates
+from lapsewise.operators.skew import unpartitioned
 
-_DAWN, _DUSK = -(2**31), 2**31 - 1
+_SPANS_PER_PAGE = 32
+
+# A null bound is open. A null day sorts first, and so falls in the span that has no lower bound.
+_COVERS_DAY = "({0}_from IS NULL OR {0}_from <= _on) AND ({0}_until IS NULL OR _on IS NULL OR _on < {0}_until)"
+
+
+def join_spans(rows: DataFrame, spans: DataFrame, *, key: str, date: str, how: str = "inner") -> DataFrame:
+    """Give each row the `_value` of the span of its key that covers its date.
+
+    The spans of a `_span_key` are adjacent ranges of days, `_from` included and `_until` not, numbered
+    in order by `_span_no`. They are packed into pages, and a row is compared with its key's pages and
+    then with the spans of one page: some 60 comparisons even for a key that changes daily for two years.
+    The large side only goes through an equi-join, which Spark can broadcast or split on skew.
+    """
+    pages = spans.groupBy("_span_key", F.expr(f"_span_no div {_SPANS_PER_PAGE}").alias("_page_no")).agg(
+        F.min_by("_from", "_span_no").alias("_page_from"),
+        F.max_by("_until", "_span_no").alias("_page_until"),
+        F.collect_list(F.struct("_from", "_until", "_value")).alias("_page"),
+    )
+    on_page = (F.col(key) == F.col("_span_key")) & F.expr(_COVERS_DAY.format("_page"))
+    paged = rows.withColumn("_on", F.col(date)).join(unpartitioned(pages), on_page, how)
+    return paged.select("*", F.inline_outer("_page")).where(_COVERS_DAY.format("")).select(*rows.columns, "_value")
 
 
 def _validity_spans(changes: DataFrame, key: str, date: str, columns: Sequence[str]) -> DataFrame:
-    """Cut each key's time axis, in days, into spans with constant `_values`, null in the first."""
-    by_date = Window.partitionBy(key).orderBy("_from", "_values")
+    """Cut each key's time into spans with a constant `_value`, which is null before the first change."""
     dated = changes.where(F.col(key).isNotNull() & F.col(date).isNotNull()).select(
-        key, F.unix_date(date).alias("_from"), F.struct(*columns).alias("_values")
+        F.col(key).alias("_span_key"), F.col(date).alias("_from"), F.struct(*columns).alias("_value")
     )
-    linked = dated.withColumns(
-        {"_until": F.lead("_from", default=_DUSK).over(by_date), "_no": F.row_number().over(by_date)}
-    )
-    own = F.struct("_from", "_until", "_values")
-    before = F.struct(F.lit(_DAWN).alias("_from"), F.col("_from").alias("_until"), F.lit(None).alias("_values"))
-    spans = F.when(F.col("_no") == 1, F.array(before, own)).otherwise(F.array(own))
-    return linked.select(F.col(key).alias("_key"), F.inline(spans))
+    by_date = Window.partitionBy("_span_key").orderBy("_from", "_value")
+    linked = dated.withColumns({"_until": F.lead("_from").over(by_date), "_span_no": F.row_number().over(by_date)})
+    own = "struct(_span_no, _from, _until, _value)"
+    before = "struct(0 AS _span_no, NULL AS _from, _from AS _until, NULL AS _value)"
+    return linked.selectExpr("_span_key", f"inline(if(_span_no = 1, array({before}, {own}), array({own})))")
 
 
 def asof_join(
@@ -39,17 +58,12 @@ def asof_join(
     """Give each row `columns` from its key's latest change on or before its date, however old.
 
     The columns always come from one change, nulls included, and are all null if there is none or the
-    row has no date. `changes` should have one row per key and day; of several, the greatest wins.
-    With `drop_unknown_keys`, rows whose key has no change at any date are left out.
-
-    Each row falls in exactly one validity span of its key. The large side thus goes through a plain
-    equi-join, which Spark can broadcast or split on skew, and never through a window.
+    row has no date. `changes` should have one row per key and day; of several, the greatest wins. With
+    `drop_unknown_keys`, rows whose key has no change at any date are left out. `rows` may be a stream.
     """
     spans = _validity_spans(changes, changes_key or key, changes_date or date, columns)
-    day = F.coalesce(F.unix_date(date), F.lit(_DAWN))
-    in_span = (F.col(key) == F.col("_key")) & (F.col("_from") <= day) & (day < F.col("_until"))
-    joined = rows.join(spans, in_span, "inner" if drop_unknown_keys else "left")
-    return joined.select(*rows.columns, "_values.*")
+    joined = join_spans(rows, spans, key=key, date=date, how="inner" if drop_unknown_keys else "left")
+    return joined.select(*rows.columns, "_value.*")
 
 
 def tag_logs(logs: DataFrame, sessions: DataFrame, user: str = "msno", date: str = "date") -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.functions.dates import days_between, month_of, month_starts
+from lapsewise.functions.dates import days_between, month_of, with_each_month
 from lapsewise.operators.frames import each_of, stack
 from lapsewise.operators.observations import observable_sessions
 from lapsewise.operators.sessions import payment_days, sessions_from_days
@@ -24,13 +24,8 @@ def session_overlaps(sessions: DataFrame) -> DataFrame:
     earlier = (
         sessions.withColumn("next_start", next_start)
         .where(F.col("next_start") < end)
-        .select(
-            "msno",
-            F.explode(month_starts(month_of("next_start"), month_of(end))).alias("month"),
-            F.col("session_id").alias("earlier_session_id"),
-            "next_start",
-            end.alias("earlier_end"),
-        )
+        .select("msno", F.col("session_id").alias("earlier_session_id"), "next_start", end.alias("earlier_end"))
+        .transform(with_each_month, "month", after=F.date_sub(month_of("next_start"), 1), before="earlier_end")
     )
     later = observable_sessions(sessions).withColumn("month", month_of(start))
     overlap_end = F.least(end, F.col("earlier_end"))

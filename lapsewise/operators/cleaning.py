@@ -5,18 +5,12 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.dates import (
-    date_number,
-    is_date_number,
-    is_integer_column,
-    parse_date_number,
-    with_dates,
-)
+from lapsewise.functions.dates import date_number, is_date_number, is_integer_column, parse_date_number, with_dates
 from lapsewise.rules import DEFAULT_COLUMNS, DEFAULT_RULES, StudyRules, TransactionColumns
-from lapsewise.sources.tables import write_and_count
+from lapsewise.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -31,12 +25,13 @@ def usable_transactions(
     transactions: DataFrame, rules: StudyRules = DEFAULT_RULES, columns: TransactionColumns = DEFAULT_COLUMNS
 ) -> DataFrame:
     """Transactions, with parsed dates, that expire after the floor and not before they were made."""
-    if is_integer_column(transactions, columns.expiry):
-        # Implied by the filter below, but only a test of the raw number reaches the Parquet scan.
-        transactions = transactions.where(F.col(columns.expiry) > date_number(rules.expiry_floor))
-    paid, expiry = F.col(columns.date), F.col(columns.expiry)
-    parsed = with_dates(transactions, columns.date, columns.expiry)
-    return parsed.where((expiry > F.lit(rules.expiry_floor)) & (paid <= expiry))
+    dates = (columns.date, columns.expiry)
+    paid, expiry = map(F.col, dates)
+    if all(is_integer_column(transactions, name) for name in dates):
+        # Valid numbers sort as their days do, and only a test of the numbers reaches the Parquet scan.
+        in_order = transactions.where((expiry > date_number(rules.expiry_floor)) & (paid <= expiry))
+        return with_dates(in_order.where(is_date_number(columns.date) & is_date_number(columns.expiry)), *dates)
+    return with_dates(transactions, *dates).where((expiry > F.lit(rules.expiry_floor)) & (paid <= expiry))
 
 
 def with_verdict(
@@ -46,7 +41,7 @@ def with_verdict(
     paid, expiry = F.col(columns.date), F.col(columns.expiry)
     verdict = (
         F.when(paid.isNull() | expiry.isNull(), "missing_date")
-        .when(~(is_date_number(paid) & is_date_number(expiry)), "invalid_date")
+        .when(~(is_date_number(columns.date) & is_date_number(columns.expiry)), "invalid_date")
         .when(expiry <= date_number(rules.expiry_floor), "expired_before_study")
         .when(expiry < paid, "expires_before_transaction")
         .otherwise(KEPT)
@@ -61,8 +56,8 @@ def report_invalid_dates(
 
     Missing dates are not invalid. With `strict`, any such row raises once the report is written.
     """
-    invalid = [~is_date_number(F.col(name)) for name in date_columns if is_integer_column(frame, name)]
-    n_invalid = write_and_count(frame.where(reduce(or_, invalid, F.lit(False))), report_path)
+    invalid = [~is_date_number(name) for name in date_columns if is_integer_column(frame, name)]
+    n_invalid = write_table(frame.where(reduce(or_, invalid, F.lit(False))), report_path).count()
     if n_invalid:
         message = f"{n_invalid} rows have an invalid {' or '.join(date_columns)}; see {report_path}"
         if strict:
@@ -74,9 +69,9 @@ def report_invalid_dates(
 def date_validity(frame: DataFrame, date_columns: Sequence[str]) -> DataFrame:
     """One row per date-number column: its missing, invalid and valid values, and the valid range."""
 
-    def tally(name: str):
+    def tally(name: str) -> Column:
         number = F.col(name)
-        valid_number = F.when(is_date_number(number), number)
+        valid_number = F.when(is_date_number(name), number)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(number.isNull()).alias("n_null"),
@@ -87,4 +82,4 @@ def date_validity(frame: DataFrame, date_columns: Sequence[str]) -> DataFrame:
         )
 
     tallies = frame.agg(F.array(*map(tally, date_columns)).alias("tallies")).select(F.inline("tallies"))
-    return tallies.withColumns({name: parse_date_number(F.col(name)) for name in ("min_date", "max_date")})
+    return tallies.withColumns({name: parse_date_number(name) for name in ("min_date", "max_date")})

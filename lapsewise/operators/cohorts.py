@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from lapsewise.functions.draws import random_order
 from lapsewise.operators.frames import each_of, stack
 from lapsewise.operators.ordering import number_rows
+from lapsewise.operators.skew import unpartitioned
 
 
 def restrict_to(frame: DataFrame, cohort: DataFrame, key: str = "msno") -> DataFrame:
     """The rows of `frame` whose key occurs in `cohort`. Null matches nothing."""
-    return frame.join(cohort.select(key).distinct(), key, "left_semi").select(*frame.columns)
+    return frame.join(unpartitioned(cohort.select(key).distinct()), key, "left_semi").select(*frame.columns)
 
 
 def random_cohorts(frame: DataFrame, sizes: Sequence[int], key: str = "msno", seed: int = 0) -> DataFrame:

@@ -4,79 +4,138 @@ The mean starts as the first non-null value. Each later non-null x, g days after
 it w * y + (1 - w) * x with w = 0.5 ** (g / half-life). So a day's second value has no weight, and
 nothing decays after the last row. If that last row's value is null, so is the mean.
 
-With growth(t) = 2 ** (t / half-life) the recurrence unrolls into a running sum:
+With growth(t) = 2 ** (t / half-life), the recurrence unrolls into a sum that Spark can aggregate:
 
     y_n = sum(x_i * (growth(t_i) - growth(t_(i-1)))) / growth(t_n)
 
-Growth overflows a double after 1,024 half-lives. Each key's time is therefore cut into eras, each with
-its own scale, and the last 128 half-lives of an era are copied into the next. Anything older weighs
-less than 2 ** -128, far below what a double can resolve.
+Growth would overflow after 1,024 half-lives, so it restarts with every era of 256. A mean needs its own
+era and the one before. Anything older weighs far less than a double can resolve.
+
+Finding t_(i-1) takes a window over each key's rows. Rows and probes therefore share one timeline, in
+which the same window also finds the periods, and running totals come along without a second shuffle.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.operators.history.reducers import IS_STEP, Fold
-from lapsewise.operators.history.spec import DAY, KEY, Feature
-
-_ERA_HALF_LIVES = 1024
-_MEMORY_HALF_LIVES = 128
-
-
-def decay_inputs(features: Sequence[Feature], fold: Fold) -> list[Column]:
-    """The columns that the timeline must carry for `with_decayed_means`."""
-    step_day = F.when(F.col(IS_STEP), F.col(DAY))
-    inputs = [
-        F.coalesce(fold.over_earlier(F.min(step_day)), F.col(DAY)).alias("_first_day"),
-        F.coalesce(step_day, fold.over_earlier(F.max(step_day))).alias("_latest_day"),
-    ]
-    for column in dict.fromkeys(feature.column for feature in features):
-        value, known = F.col(column), F.col(column).isNotNull()
-        opening = fold.step(value, F.min_by(value, F.when(known, fold.row_order)))
-        closes_known = fold.step(known, F.max_by(known, fold.row_order))
-        inputs += [
-            opening.alias(f"_value_{column}"),
-            fold.over_earlier(F.max(F.when(opening.isNotNull(), F.col(DAY)))).alias(f"_since_{column}"),
-            fold.over_earlier(F.last(closes_known, ignorenulls=True)).alias(f"_known_{column}"),
-        ]
-    return inputs
-
-
-def with_decayed_means(timeline: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """Add each feature to the probes of a timeline that carries `decay_inputs`. Nothing is shuffled."""
-    for half_life in dict.fromkeys(feature.half_life_days for feature in features):
-        alike = [feature for feature in features if feature.half_life_days == half_life]
-        timeline = _with_means_of_one_half_life(timeline, alike, half_life)
-    return timeline
-
-
-def _with_means_of_one_half_life(
-    timeline: DataFrame, features: Sequence[Feature], half_life: float
-) -> DataFrame:
-    def half_lives(day: str) -> Column:
-        return F.datediff(day, "_first_day") / half_life
-
-    def growth(day: str) -> Column:
-        return F.exp((half_lives(day) - (F.col("_era") + 0.5) * _ERA_HALF_LIVES) * math.log(2))
-
-    own_era = F.floor(half_lives("_latest_day") / _ERA_HALF_LIVES)
-    remembered_until = F.floor((half_lives("_latest_day") + _MEMORY_HALF_LIVES) / _ERA_HALF_LIVES)
-    copied = F.col(IS_STEP) & (remembered_until > own_era)
-    eras = F.when(copied, F.array(own_era, own_era + 1)).otherwise(F.array(own_era))
-    earlier = Window.partitionBy(KEY, "_era").orderBy(DAY, IS_STEP).rowsBetween(Window.unboundedPreceding, -1)
-
-    def mean(column: str) -> Column:
-        weight = F.col("_growth") - F.coalesce(growth(f"_since_{column}"), F.lit(0.0))
-        total = F.sum(F.col(f"_value_{column}") * weight).over(earlier)
-        return F.when(F.col(f"_known_{column}"), total / F.col("_growth"))
+from lapsewise.functions.text import quoted
+from lapsewise.operators.frames import stack
+from lapsewise.operators.history.spec import DAY, KEY, Feature, History
+from lapsewise.operators.history.totals import Totals
+from lapsewise.operators.skew import split_hot_keys
+
+_HALF_LIVES_PER_ERA = 256
+_LONGEST_ERA_DAYS = 2**30
+
+
+@dataclass(frozen=True)
+class _Decay:
+    """SQL for the eras and the growth of one half-life, over day numbers."""
+
+    half_life_days: float
+
+    @property
+    def era_days(self) -> int:
+        return min(math.ceil(self.half_life_days * _HALF_LIVES_PER_ERA), _LONGEST_ERA_DAYS)
+
+    @property
+    def era(self) -> str:
+        """The column with the first day of the era of `_latest`."""
+        return f"_era_{self.era_days}"
+
+    def era_start(self) -> Column:
+        return F.expr(f"_latest - pmod(_latest, {self.era_days})")
+
+    def growth(self, day: str) -> str:
+        return f"exp(({day} - {self.era}) * {math.log(2) / self.half_life_days!r}D)"
+
+
+def decayed_means(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """'ewm_mean' features, and any running totals beside them, for each probe that has a history."""
+    decays = {feature: _Decay(feature.half_life_days) for feature in features if feature.operation == "ewm_mean"}
+    totals = Totals(history, [feature for feature in features if feature not in decays])
+    columns = list(dict.fromkeys(feature.column for feature in decays))
+    eras = {decay.era: decay.era_start() for decay in decays.values()}
+
+    def subtotal(name: str) -> Column:
+        term = f"CASE WHEN _subtotals IS NOT NULL THEN _subtotals.{name} WHEN _counts THEN {totals.terms[name]} END"
+        return totals.merges[name](F.expr(term)).alias(name)
+
+    def weighted_sum(feature: Feature, decay: _Decay) -> Column:
+        since = decay.growth(f"_since_{columns.index(feature.column)}")
+        return F.expr(f"sum({quoted(feature.column)} * ({decay.growth('_latest')} - coalesce({since}, 0)))")
+
+    periods = (
+        _walk(_timeline(history, probes, columns, totals), history.same_day_order, columns)
+        .withColumns(eras)
+        .groupBy(KEY, "_period", *eras)
+        .agg(
+            F.expr(f"max(if(_is_probe, {DAY}, NULL)) AS {DAY}"),
+            F.expr("max(_latest) AS _latest"),
+            F.expr("max(if(_is_probe, NULL, _place)) AS _last_row"),
+            *(F.expr(f"max(nvl2({quoted(c)}, _place, NULL)) AS _last_value_{i}") for i, c in enumerate(columns)),
+            *(weighted_sum(feature, decay).alias(feature.name) for feature, decay in decays.items()),
+            *map(subtotal, totals.terms),
+        )
+    )
+
+    def mean(feature: Feature, decay: _Decay) -> Column:
+        this_era = Window.partitionBy(KEY, decay.era).orderBy("_period")
+        last_era = Window.partitionBy(KEY).orderBy(decay.era).rangeBetween(-decay.era_days, -1)
+        carried = F.sum(feature.name).over(last_era) * 0.5 ** (decay.era_days / decay.half_life_days)
+        total = F.sum(feature.name).over(this_era) + F.coalesce(carried, F.lit(0.0))
+        ends_in_value = F.expr(f"_last_value_{columns.index(feature.column)} = _last_row")
+        return F.when(ends_in_value, total / F.expr(decay.growth("_latest"))).alias(feature.name)
+
+    so_far = Window.partitionBy(KEY).orderBy(*eras, "_period").rowsBetween(Window.unboundedPreceding, 0)
+    merges = totals.merges | dict.fromkeys(["_last_row", *(f"_last_value_{i}" for i in range(len(columns)))], F.max)
+    return (
+        periods.withColumns({name: merge(name).over(so_far) for name, merge in merges.items()})
+        .select(KEY, DAY, *totals.results, *(mean(feature, decay) for feature, decay in decays.items()))
+        .where(F.col(DAY).isNotNull())
+    )
 
+
+def _timeline(history: History, probes: DataFrame, columns: Sequence[str], totals: Totals) -> DataFrame:
+    """History rows and probes in one table, in which no key has more than a few rows per day."""
+    ordinary, hot = split_hot_keys(history.rows.where(F.col(history.key).isNotNull()), history.key)
+    whole = replace(history, rows=ordinary).dated_rows().withColumn("_counts", F.lit(True))
+    rows = stack([whole, _day_edges(replace(history, rows=hot), columns, totals)])
+    return stack([rows.withColumn("_is_probe", F.lit(False)), probes.withColumn("_is_probe", F.lit(True))])
+
+
+def _day_edges(history: History, columns: Sequence[str], totals: Totals) -> DataFrame:
+    """Of a day's rows with nulls in the same `columns`, only the first and the last can affect a mean.
+
+    The first also carries the `_subtotals` of all of them.
+    """
+    row = F.struct(*dict.fromkeys([*history.same_day_order, *columns]))
+    days = history.dated_rows().groupBy(KEY, DAY, *(F.isnull(name) for name in columns)).agg(
+        F.min(row).alias("first"), F.max(row).alias("last"), F.struct(*totals.aggregates()).alias("subtotals")
+    )
+    edges = "inline(array(struct(first AS row, subtotals), struct(last AS row, NULL AS subtotals)))"
+    return days.selectExpr(KEY, DAY, edges).selectExpr(KEY, DAY, "row.*", "subtotals AS _subtotals")
+
+
+def _walk(timeline: DataFrame, same_day_order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add each row's `_place` and `_period`, and the day numbers of the `_latest` row and earlier values.
+
+    Probes sort before the rows of their own day, which keeps that day out of their history.
+    """
+    in_order = Window.partitionBy(KEY).orderBy(DAY, F.desc("_is_probe"), *same_day_order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    looking_back = {
+        "_place": "count(*)",
+        "_period": "count_if(_is_probe)",
+        "_latest": f"max(if(_is_probe, NULL, unix_date({DAY})))",
+        **{f"_since_{i}": f"max(nvl2({quoted(name)}, unix_date({DAY}), NULL))" for i, name in enumerate(columns)},
+    }
     return (
-        timeline.withColumn("_era", F.explode_outer(eras))
-        .withColumn("_growth", growth("_latest_day"))
-        .withColumns({feature.name: mean(feature.column) for feature in features})
-        .where(F.col("_era") == own_era)
-        .drop("_era", "_growth")
+        timeline.withColumns({name: F.expr(aggregate).over(earlier) for name, aggregate in looking_back.items()})
+        .withColumn("_latest", F.expr(f"if(_is_probe, _latest, unix_date({DAY}))"))
+        .where("_latest IS NOT NULL")
     )

@@ -4,12 +4,12 @@ Each function takes a history, the probes and some features, and returns those f
 that have a history. Rows are reduced by value before any step that works per key.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.operators.frames import stack
+from lapsewise.operators.history.periods import accumulate, for_later_probes, rows_by_period
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History
 from lapsewise.operators.ordering import value_at_rank, with_rank_spans
 
@@ -17,78 +17,59 @@ from lapsewise.operators.ordering import value_at_rank, with_rank_spans
 _SKETCH_LOG2_ENTRIES = 12
 
 
-def _rows_by_first_probe(history: History, probes: DataFrame) -> DataFrame:
-    """History rows with `DAY` moved to the first probe that sees them. Rows that none sees are gone."""
-    previous = F.lag(DAY).over(Window.partitionBy(KEY).orderBy(DAY))
-    periods = probes.select(KEY, previous.alias("_from"), F.col(DAY).alias("_until"))
-    inside = (F.col(DAY) < F.col("_until")) & (F.col("_from").isNull() | (F.col("_from") <= F.col(DAY)))
-    moved = history.dated_rows().join(periods, KEY).where(inside).withColumn(DAY, F.col("_until"))
-    return moved.drop("_from", "_until")
+def _debuts(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """One row per key, `_feature` number and distinct value, with the period and `_order` of its first row.
 
-
-def _for_later_probes(arrivals: DataFrame, probes: DataFrame) -> DataFrame:
-    """Repeat each row of `_rows_by_first_probe`, or a reduction of it, for every probe that sees it."""
-    return arrivals.withColumnRenamed(DAY, "_seen").join(probes, KEY).where(F.col("_seen") <= F.col(DAY))
-
-
-def _accumulate(
-    additions: DataFrame, probes: DataFrame, merges: Mapping[str, Callable[[str], Column]]
-) -> DataFrame:
-    """Merge, for each probe with a history, what it and its key's earlier probes have added."""
-    so_far = Window.partitionBy(KEY).orderBy(DAY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = probes.join(additions.withColumn("_any", F.lit(True)), [KEY, DAY], "left").withColumns(
-        {name: merge(name).over(so_far) for name, merge in {"_any": F.max, **merges}.items()}
+    Columns differ in type, so the value is in `_value_0`, `_value_1` and so on, by feature.
+    """
+    rows = rows_by_period(history, probes).withColumn("_feature", F.explode(F.lit(list(range(len(features))))))
+    values = (F.when(F.col("_feature") == i, F.col(f.column)).alias(f"_value_{i}") for i, f in enumerate(features))
+    return rows.groupBy(KEY, "_feature", *values).agg(
+        F.min(DAY).alias(DAY), F.min(F.struct(*history.order)).alias("_order")
     )
-    return merged.where("_any").drop("_any")
 
 
-def _row_order(history: History) -> Column:
-    return F.struct(history.date, *history.same_day_order)
+def distinct_counts(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """'n_unique': each value, null included, is counted in the period in which it first appears."""
+    counts = (F.count_if(F.col("_feature") == i).alias(feature.name) for i, feature in enumerate(features))
+    periods = _debuts(history, probes, features).groupBy(KEY, DAY).agg(*counts)
+    return accumulate(periods, probes, {feature.name: F.sum for feature in features})
 
 
-def _in_order(order: Column, value: Column) -> Column:
-    """Aggregate: the values, nulls included, as a list sorted by `order`."""
-    return F.sort_array(F.collect_list(F.struct(order.alias("order"), value.alias("value"))))["value"]
+def distinct_lists(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """'unique': the distinct values, null included, in order of first appearance."""
 
+    def listed(number: int) -> Column:
+        entry = F.when(F.col("_feature") == number, F.struct("_order", f"_value_{number}"))
+        return F.sort_array(F.collect_list(entry))[f"_value_{number}"]
 
-def distinct_counts(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """'n_unique': each value, null included, is counted at the probe that first sees it."""
-    rows = _rows_by_first_probe(history, probes)
-    debuts = stack(
-        rows.groupBy(KEY, feature.column).agg(F.min(DAY).alias(DAY)).select(KEY, DAY, F.lit(1).alias(feature.name))
-        for feature in features
-    )
-    additions = debuts.groupBy(KEY, DAY).agg(*(F.count(feature.name).alias(feature.name) for feature in features))
-    return _accumulate(additions, probes, {feature.name: F.sum for feature in features})
+    seen = for_later_probes(_debuts(history, probes, features), probes)
+    return seen.groupBy(KEY, DAY).agg(*(listed(i).alias(feature.name) for i, feature in enumerate(features)))
 
 
 def estimated_distinct_counts(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """'approx_n_unique': one sketch per probe is shuffled in place of the values.
+    """'approx_n_unique': one sketch per period is shuffled in place of the values.
 
     Theta sketches depend only on the set of values, so repeats and row order never move an estimate.
     Hashing first gives every type, and null, something to count.
     """
     names = [feature.name for feature in features]
     sketches = (
-        _rows_by_first_probe(history, probes)
+        rows_by_period(history, probes)
         .groupBy(KEY, DAY)
         .agg(*(F.theta_sketch_agg(F.xxhash64(f.column), _SKETCH_LOG2_ENTRIES).alias(f.name) for f in features))
     )
     merges = dict.fromkeys(names, lambda sketch: F.theta_union_agg(sketch, _SKETCH_LOG2_ENTRIES))
-    merged = _accumulate(sketches, probes, merges)
-    return merged.withColumns({name: F.theta_sketch_estimate(name) for name in names})
+    return accumulate(sketches, probes, merges).withColumns({name: F.theta_sketch_estimate(name) for name in names})
 
 
 def medians(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """'median': exact, from each probe's histogram of non-null values."""
-    cells = (
-        F.struct(F.lit(number).alias("feature"), F.col(feature.column).cast("double").alias("value"))
-        for number, feature in enumerate(features)
-    )
-    values = _rows_by_first_probe(history, probes).select(KEY, DAY, F.inline(F.array(*cells)))
+    numbers = F.array(*(F.col(feature.column).cast("double") for feature in features))
+    values = rows_by_period(history, probes).select(KEY, DAY, F.posexplode(numbers).alias("feature", "value"))
     group = [KEY, DAY, "feature"]
-    arrivals = values.where(F.col("value").isNotNull()).groupBy(*group, "value").count()
-    histograms = _for_later_probes(arrivals, probes).groupBy(*group, "value").agg(F.sum("count").alias("n_rows"))
+    periods = values.where(F.col("value").isNotNull()).groupBy(*group, "value").count()
+    histograms = for_later_probes(periods, probes).groupBy(*group, "value").agg(F.sum("count").alias("n_rows"))
 
     def median(number: int) -> Column:
         half = F.when(F.col("feature") == number, F.col("n_total") / 2)
@@ -98,21 +79,8 @@ def medians(history: History, probes: DataFrame, features: Sequence[Feature]) ->
     return ranked.agg(*(median(number).alias(feature.name) for number, feature in enumerate(features)))
 
 
-def distinct_lists(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """'unique': the distinct values, null included, in order of first appearance."""
-    rows = _rows_by_first_probe(history, probes)
-    debuts = stack(
-        rows.groupBy(KEY, F.col(feature.column).alias("value"))
-        .agg(F.min(DAY).alias(DAY), F.min(_row_order(history)).alias("order"))
-        .select(KEY, DAY, F.struct("order", "value").alias(feature.name))
-        for feature in features
-    )
-    lists = (F.sort_array(F.collect_list(feature.name))["value"].alias(feature.name) for feature in features)
-    return _for_later_probes(debuts, probes).groupBy(KEY, DAY).agg(*lists)
-
-
 def whole_history_aggregates(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """'implode' and custom aggregates, which must see every earlier row once per probe.
+    """'implode' and custom aggregates, which cannot be merged and so see each row once per later probe.
 
     'implode' puts a whole history in one array. Where histories can be long, use `unroll_history`.
     """
@@ -120,8 +88,8 @@ def whole_history_aggregates(history: History, probes: DataFrame, features: Sequ
     def aggregate(feature: Feature) -> Column:
         value = F.col(feature.column)
         if feature.operation == "implode":
-            return _in_order(_row_order(history), value)
+            return F.sort_array(F.collect_list(F.struct(*history.order, value.alias("_value"))))["_value"]
         return feature.operation(value)
 
-    rows = _for_later_probes(_rows_by_first_probe(history, probes), probes)
+    rows = for_later_probes(rows_by_period(history, probes), probes)
     return rows.groupBy(KEY, DAY).agg(*(aggregate(feature).alias(feature.name) for feature in features))

@@ -6,17 +6,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.dates import with_dates
+from lapsewise.functions.dates import as_date
 from lapsewise.operators.frames import stack
-from lapsewise.operators.history import holistic
+from lapsewise.operators.history import decay, holistic, moments, totals
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History
-from lapsewise.operators.history.timeline import RUNNING_OPERATIONS, running_features
 from lapsewise.operators.ordering import number_rows_per_key
+from lapsewise.operators.skew import unpartitioned
 
 _Method = Callable[[History, DataFrame, Sequence[Feature]], DataFrame]
 
 _METHODS: dict[str, _Method] = {
-    **dict.fromkeys(RUNNING_OPERATIONS, running_features),
+    **dict.fromkeys(totals.FORMULAS, totals.running_totals),
+    **dict.fromkeys(moments.FORMULAS, moments.running_moments),
+    "ewm_mean": decay.decayed_means,
     "n_unique": holistic.distinct_counts,
     "approx_n_unique": holistic.estimated_distinct_counts,
     "median": holistic.medians,
@@ -25,16 +27,19 @@ _METHODS: dict[str, _Method] = {
 }
 
 
-def _method_for(feature: Feature) -> _Method:
-    if callable(feature.operation):
-        return holistic.whole_history_aggregates
-    if feature.operation not in _METHODS:
-        raise ValueError(f"unknown operation {feature.operation!r}; choose from {sorted(_METHODS)}")
-    return _METHODS[feature.operation]
-
-
-def _with_probe_columns(main: DataFrame, key: str, date: str) -> DataFrame:
-    return with_dates(main.withColumns({KEY: F.col(key), DAY: F.col(date)}), DAY)
+def _by_method(features: Sequence[Feature]) -> dict[_Method, list[Feature]]:
+    """The features that can be computed together, under the function that does so."""
+    groups = defaultdict(list)
+    for feature in features:
+        if callable(feature.operation):
+            groups[holistic.whole_history_aggregates].append(feature)
+        elif feature.operation in _METHODS:
+            groups[_METHODS[feature.operation]].append(feature)
+        else:
+            raise ValueError(f"unknown operation {feature.operation!r}; choose from {sorted(_METHODS)}")
+    if decay.decayed_means in groups:
+        groups[decay.decayed_means] += groups.pop(totals.running_totals, [])
+    return groups
 
 
 def attach_history(
@@ -60,34 +65,28 @@ def attach_history(
     clashes = [name for name, n in Counter([*main.columns, *(f.name for f in features)]).items() if n > 1]
     if clashes:
         raise ValueError(f"more than one column would be named {', '.join(clashes)}")
-    by_method = defaultdict(list)
-    for feature in features:
-        by_method[_method_for(feature)].append(feature)
 
-    joined = _with_probe_columns(main, key, date)
-    probes = joined.select(KEY, DAY).where(F.col(KEY).isNotNull() & F.col(DAY).isNotNull()).distinct()
-    for method, alike in by_method.items():
-        joined = joined.join(method(history, probes, alike), [KEY, DAY], "left")
+    joined = main.withColumns({KEY: F.col(key), DAY: as_date(main, date)})
+    probes = joined.select(KEY, DAY).where(f"{KEY} IS NOT NULL AND {DAY} IS NOT NULL").distinct()
+    for method, alike in _by_method(features).items():
+        joined = unpartitioned(joined.join(unpartitioned(method(history, probes, alike)), [KEY, DAY], "left"))
     return joined.select(*dict.fromkeys([key, date, *main.columns]), *(feature.name for feature in features))
 
 
-def unroll_history(
-    main: DataFrame, history: History, columns: Sequence[str], *, key: str, date: str
-) -> DataFrame:
+def unroll_history(main: DataFrame, history: History, columns: Sequence[str], *, key: str, date: str) -> DataFrame:
     """One row per row of `main` and row of its history, with `position`, from 1, and `columns`.
 
     A row without history comes once, with nulls. This equals exploding 'implode' features side by
-    side, but no history is ever held in one array or numbered by one task.
+    side, but no history is ever held in one array, and a hot key's is not numbered by one task.
     """
-    asking = _with_probe_columns(main, key, date).withColumnsRenamed({KEY: "_asker", DAY: "_as_of"})
-    sees = (F.col("_asker") == F.col(KEY)) & (F.col(DAY) < F.col("_as_of"))
+    asking = main.withColumns({"_asker": F.col(key), "_as_of": as_date(main, date)})
+    sees = F.expr(f"_asker = {KEY} AND {DAY} < _as_of")
 
-    latest = asking.groupBy("_asker").agg(F.max("_as_of").alias("_as_of"))
-    rows = history.dated_rows().join(latest, sees, "left_semi")
+    rows = history.dated_rows()
     order = [DAY, *history.same_day_order]
     numbered = number_rows_per_key(rows.select(*dict.fromkeys([KEY, *order, *columns])), KEY, order)
 
     # An inner join, because Spark cannot split the skewed side of an outer join if it is the optional one.
     matched = asking.join(numbered.select(KEY, DAY, "position", *columns), sees)
-    unmatched = asking.join(rows.groupBy(KEY).agg(F.min(DAY).alias(DAY)), sees, "left_anti")
+    unmatched = asking.join(unpartitioned(rows.groupBy(KEY).agg(F.min(DAY).alias(DAY))), sees, "left_anti")
     return stack([matched, unmatched]).select(*main.columns, "position", *columns)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.dates import with_dates
+from lapsewise.functions.dates import as_date, has_date
 
 # Both sides' key and date go by these names while features are computed. A distinct pair of them for
 # which features are wanted is a "probe".
@@ -43,10 +43,16 @@ class History:
             return list(self.tie_breakers)
         return [name for name in self.rows.columns if name not in (self.key, self.date)]
 
+    @property
+    def order(self) -> list[str]:
+        """The columns that order all rows of one key."""
+        return [self.date, *self.same_day_order]
+
     def dated_rows(self) -> DataFrame:
         """The rows that belong to a history, with the date parsed and copies of key and date added."""
-        parsed = with_dates(self.rows, self.date).withColumns({KEY: F.col(self.key), DAY: F.col(self.date)})
-        return parsed.where(F.col(KEY).isNotNull() & F.col(DAY).isNotNull())
+        usable = self.rows.where(F.col(self.key).isNotNull() & has_date(self.rows, self.date))
+        day = as_date(self.rows, self.date)
+        return usable.withColumns({self.date: day, KEY: F.col(self.key), DAY: day})
 
 
 @dataclass(frozen=True)
@@ -57,11 +63,13 @@ class Feature:
         column: the history column.
         operation: the name of a built-in operation, or a function from a column to an aggregate.
         half_life: for 'ewm_mean' only; days, or text such as '12h', '3d' or '2w'.
+        alias: a name for the output column in place of the usual one.
     """
 
     column: str
     operation: Operation
     half_life: float | str | None = None
+    alias: str | None = None
 
     def __post_init__(self) -> None:
         if self.operation == "ewm_mean" and not 0 < self.half_life_days < math.inf:
@@ -78,6 +86,8 @@ class Feature:
     @property
     def name(self) -> str:
         """The output column: `plays_sum`, or `plays_3d` for a decayed mean (`plays_0_5d` for half a day)."""
+        if self.alias:
+            return self.alias
         if self.operation == "ewm_mean":
             half_life = self.half_life if isinstance(self.half_life, str) else f"{self.half_life:g}d"
             return f"{self.column}_{half_life.replace('.', '_')}"

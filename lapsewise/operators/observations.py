@@ -1,9 +1,11 @@
 """Observations: a session seen on one date, which is the unit of training."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.dates import days_between, month_of, month_starts
+from lapsewise.functions.dates import days_between, with_each_month
 from lapsewise.functions.draws import random_below
 from lapsewise.rules import DEFAULT_RULES
 
@@ -17,8 +19,7 @@ def observable_sessions(sessions: DataFrame) -> DataFrame:
 
 def on_month_starts(sessions: DataFrame, start: str = _START, end: str = _END) -> DataFrame:
     """One row, with `observation_date`, per first of a month strictly inside a session."""
-    months = month_starts(F.add_months(month_of(start), 1), month_of(F.date_sub(end, 1)))
-    return sessions.withColumn("observation_date", F.explode(months))
+    return with_each_month(sessions, "observation_date", after=start, before=end)
 
 
 def on_first_day(sessions: DataFrame, start: str = _START, end: str = _END) -> DataFrame:
@@ -57,14 +58,20 @@ def on_random_days(
     )
 
 
-_STRATEGIES = {"uniform": on_random_days, "first": on_first_day, "grid": on_month_starts}
+def running_on(sessions: DataFrame, study_end: date) -> DataFrame:
+    """The known users' sessions that began before the study end and have not churned, observed on that day."""
+    running = F.col("session_id").isNotNull() & ~F.col("churn") & (F.col(_START) < F.lit(study_end))
+    return sessions.where(running).withColumn("observation_date", F.lit(study_end))
+
+
+STRATEGIES = {"uniform": on_random_days, "first": on_first_day, "grid": on_month_starts}
 
 
 def observe(sessions: DataFrame, strategy: str = "uniform", **options) -> DataFrame:
     """Observe sessions by a named strategy: 'uniform', 'first' or 'grid'. `options` are passed on."""
-    if strategy not in _STRATEGIES:
-        raise ValueError(f"unknown strategy {strategy!r}; choose from {sorted(_STRATEGIES)}")
-    return _STRATEGIES[strategy](sessions, **options)
+    if strategy not in STRATEGIES:
+        raise ValueError(f"unknown strategy {strategy!r}; choose from {sorted(STRATEGIES)}")
+    return STRATEGIES[strategy](sessions, **options)
 
 
 def with_horizon_label(observations: DataFrame, horizon_days: int = DEFAULT_RULES.horizon_days) -> DataFrame:

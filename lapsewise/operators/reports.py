@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.functions.dates import month_of, month_starts, with_dates
+from lapsewise.functions.dates import month_of, with_dates, with_each_month
 from lapsewise.functions.numbers import round_half_even, sum_or_zero
 from lapsewise.operators.frames import stack
 from lapsewise.operators.observations import observable_sessions, on_month_starts
@@ -70,10 +70,10 @@ def subscriber_flow(sessions: DataFrame) -> DataFrame:
     stretches = busy.withColumns(
         {
             "n_open": F.sum(F.col("n_new") + F.col("n_returned") - F.col("n_churned")).over(by_month),
-            "quiet_until": F.coalesce(F.add_months(F.lead(month).over(by_month), -1), month),
+            "next_busy_month": F.coalesce(F.lead(month).over(by_month), F.add_months(month, 1)),
         }
     )
-    return stretches.withColumn("month", F.explode(month_starts(month, F.col("quiet_until")))).select(
+    return with_each_month(stretches, "month", after=F.date_sub(month, 1), before="next_busy_month").select(
         "month", *(F.when(F.col("month") == month, F.col(flow)).otherwise(0).alias(flow) for flow in flows), "n_open"
     )
 
@@ -87,12 +87,11 @@ def retention_by_cohort(sessions: DataFrame, logs: DataFrame, rules: StudyRules
     first_start = F.date_sub("session_start_date", F.col("days_from_initial_start").cast("int"))
     known = sessions.where(F.col("msno").isNotNull()).withColumn("cohort_month", month_of(first_start))
 
-    later_months = month_starts(F.add_months("cohort_month", 1), month_of(F.date_sub(F.lit(rules.study_end), 1)))
     grid = (
         known.where(F.col("session") == 0)
         .groupBy("cohort_month")
         .agg(F.count("*").alias("cohort_size"))
-        .withColumn("observation_date", F.explode(later_months))
+        .transform(with_each_month, "observation_date", after="cohort_month", before=F.lit(rules.study_end))
     )
 
     subscribed = on_month_starts(known).select("msno", "observation_date", "cohort_month")

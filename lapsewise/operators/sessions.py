@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import days_between
+from lapsewise.functions.text import quoted
 from lapsewise.operators.cleaning import usable_transactions
 from lapsewise.operators.frames import join_null_safe
 from lapsewise.operators.ordering import number_rows_within
@@ -113,30 +114,34 @@ def sessions_from_days(
     days: DataFrame, rules: StudyRules = DEFAULT_RULES, columns: TransactionColumns = DEFAULT_COLUMNS
 ) -> DataFrame:
     """The sessions of `sessionize`, each also with `n_transactions` and `closing`, its last transaction."""
-    assigned = assign_sessions(days, rules, columns)
-    session = Window.partitionBy(columns.user, "session")
-    covered_until = F.date_add(F.max("max_expiry").over(session), rules.churn_threshold_days)
-    first_days = assigned.select(
-        columns.user,
-        columns.date,
-        "opening.*",
-        "opens_session",
-        "session",
-        "session_id",
-        "prev_expire_date",
-        F.when(F.col("n_transactions") > 1, F.col(columns.date)).otherwise(F.col("next_day")).alias("next"),
-        F.max("churn").over(session).alias("churn"),
-        F.col(columns.date).alias("session_start_date"),
-        F.least(covered_until, F.lit(rules.study_end)).alias("session_end_date"),
-        F.max(columns.date).over(session).alias("max_transaction_date"),
-        F.sum("n_transactions").over(session).alias("n_transactions"),
-        F.max_by("closing", columns.date).over(session).alias("closing"),
-    ).where("opens_session")
+
+    def on_first_day(value: Column | str) -> Column:
+        return F.min_by(value, columns.date)
+
+    after_opening = F.when(F.col("n_transactions") > 1, F.col(columns.date)).otherwise(F.col("next_day"))
+    covered_until = F.date_add(F.max("max_expiry"), rules.churn_threshold_days)
+    sessions = (
+        assign_sessions(days, rules, columns)
+        .groupBy(columns.user, "session")
+        .agg(
+            *(on_first_day(f"opening.{quoted(name)}").alias(name) for name in days.schema["opening"].dataType.names),
+            on_first_day(after_opening).alias("next"),
+            on_first_day("prev_expire_date").alias("prev_expire_date"),
+            F.max("churn").alias("churn"),
+            F.min(columns.date).alias("session_start_date"),
+            F.least(covered_until, F.lit(rules.study_end)).alias("session_end_date"),
+            F.max(columns.date).alias("max_transaction_date"),
+            F.sum("n_transactions").alias("n_transactions"),
+            F.max_by("closing", columns.date).alias("closing"),
+        )
+    )
 
     start, end = F.col("session_start_date"), F.col("session_end_date")
     by_session = Window.partitionBy(columns.user).orderBy("session")
-    return first_days.drop("opens_session").withColumns(
+    return sessions.withColumns(
         {
+            columns.date: start,
+            "session_id": _session_id(columns),
             "days_without_membership": days_between(columns.expiry, "next"),
             "duration": days_between(start, end),
             "days_between_subs": days_between(F.lag(end).over(by_session), start),

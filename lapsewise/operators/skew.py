@@ -1,36 +1,63 @@
-"""Setting aside the keys that hold too many rows for one task, such as shared accounts."""
+"""Coping with keys that hold too many rows for one task, such as shared accounts.
+
+Joins leave such keys to Spark's adaptive execution, which splits an oversized partition. It cannot split
+a window, so there the hot keys are set aside and reduced first.
+"""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.operators.frames import join_null_safe
-
 HOT_KEY_ROWS_SETTING = "spark.lapsewise.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 5_000
+_DEFAULT_HOT_KEY_ROWS = 20_000
 
-# Bounds the broadcast. A key outside the 100,000 largest holds under a 100,000th of all rows.
-_MAX_HOT_KEYS = 100_000
+# Bounds the list of hot keys. Any key beyond it holds under a 10,000th of all rows.
+_MAX_HOT_KEYS = 10_000
+
+_MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
 
 class KeySplit(NamedTuple):
-    """A table in two parts. Each key's rows lie wholly in one of them."""
+    """A table in two parts, with each key's rows wholly in one."""
 
     ordinary: DataFrame
     hot: DataFrame
 
 
+def key_sizes(frame: DataFrame, key: str) -> DataFrame:
+    """Each value of `key`, null included, with its number of `_rows`."""
+    return frame.groupBy(key).agg(F.count("*").alias("_rows"))
+
+
+def hot_keys(sizes: DataFrame) -> list:
+    """The keys in `key_sizes` with more than `spark.lapsewise.hotKeyRows` rows, largest first."""
+    limit = int(sizes.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    largest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(_MAX_HOT_KEYS)
+    return [key for key, _ in largest.collect()]
+
+
+def split_keys(frame: DataFrame, key: str, hot: list) -> KeySplit:
+    """Separate the rows of the `hot` keys from the others, by filters that reach the scan."""
+    listed = F.col(key).isin([value for value in hot if value is not None])
+    is_hot = (F.col(key).isNull() | listed) if None in hot else (F.col(key).isNotNull() & listed)
+    return KeySplit(frame.where(~is_hot), frame.where(is_hot))
+
+
 def split_hot_keys(frame: DataFrame, key: str) -> KeySplit:
-    """Separate the rows of keys with more than `spark.lapsewise.hotKeyRows` rows from the others.
+    """Find the hot keys, with a job that reads only the key and shuffles only counts, and split them off.
+
+    Ordinary keys can then take a cheap plan that handles a key in one task, while only the hot ones pay
+    for a plan that spreads them. If there are none, Spark prunes that plan.
+    """
+    return split_keys(frame, key, hot_keys(key_sizes(frame, key)))
+
+
+def unpartitioned(frame: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, but Spark no longer relies on how they are partitioned.
 
-    Ordinary keys can then take a cheap plan that handles a key in one task, while only the hot ones
-    pay for a plan that spreads them. The split reads the key column and shuffles only counts.
+    Spark splits a skewed join only if both sides come straight from a shuffle, and if the next step does
+    not count on the join's partitioning. Wrap a side that was just grouped by the join key in this, and
+    likewise a join whose result is about to be grouped by that key.
     """
-    limit = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    sizes = frame.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-    hot_keys = F.broadcast(sizes.orderBy(F.desc("_rows"), key).limit(_MAX_HOT_KEYS).select(key))
-    return KeySplit(
-        ordinary=join_null_safe(frame, hot_keys, [key], "left_anti"),
-        hot=join_null_safe(frame, hot_keys, [key], "left_semi"),
-    )
+    return frame.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)

@@ -14,6 +14,8 @@ from lapsewise.sources.tables import write_table
 
 Batch = int | str
 
+INITIAL = "initial"
+
 _COMMIT_FILE = re.compile(r"\d+-([\w-]+)\.json")
 _BUCKET = "_bucket"
 

@@ -2,11 +2,18 @@
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A number that changes whenever a data file under `paths` does. Only listings are read."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
@@ -29,12 +36,6 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
-    def fingerprint(self) -> str:
-        """Text that changes when files are added, removed or resized, or the folder is rewritten."""
-        content = self._file_system.getContentSummary(self._hadoop_path)
-        modified = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
-        return f"{content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
-
     def read_json(self) -> Any:
         """The value that `write_json` stored here."""
         stream = self._file_system.open(self._hadoop_path)

@@ -1,14 +1,15 @@
 """Parquet folders whose files mean something: whole keys per file, or one total order across files."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import join_null_safe
 from lapsewise.operators.ordering import number_rows
+from lapsewise.operators.skew import hot_keys, key_sizes, split_keys, unpartitioned
+from lapsewise.sources.scratch import materialize
 
 MAX_KEYS_PER_FILE = 100_000
 
@@ -21,66 +22,49 @@ def _write_one_file_per_partition(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-@dataclass(frozen=True)
-class KeyedLayout:
-    """An assignment of keys to files, such that a reader finds all rows of a key in one file.
-
-    The layout itself demands that one task writes a key, however hot. That task streams and spills.
-
-    Attributes:
-        key: the key column. Null counts as one key.
-        n_files: the number of files.
-        file_of_key: each key's `_file`, or None where plain hashing respects the limit.
-    """
-
-    key: str
-    n_files: int
-    file_of_key: DataFrame | None = None
-
-    @classmethod
-    def for_keys(
-        cls, keys: DataFrame, key: str, max_keys_per_file: int = MAX_KEYS_PER_FILE, min_files: int = 1
-    ) -> "KeyedLayout":
-        """A layout for the keys that occur in `keys`, with the limit per file checked and not assumed."""
-        if max_keys_per_file < 1:
-            raise ValueError("max_keys_per_file must be positive")
-        distinct = keys.select(key).distinct()
-        n_keys = distinct.count()
-        if n_keys <= max_keys_per_file:
-            return cls(key, min_files)
-
-        n_files = max(min_files, math.ceil(n_keys / (max_keys_per_file * _TARGET_FILL)))
-        loads = distinct.groupBy(F.pmod(F.hash(key), F.lit(n_files))).count()
-        if loads.agg(F.max("count")).first()[0] <= max_keys_per_file:
-            return cls(key, n_files)
-
-        dealt = number_rows(distinct, [key]).select(key, (F.col("position") % n_files).cast("int").alias("_file"))
-        return cls(key, n_files, dealt)
-
-    def colocate(self, frame: DataFrame) -> DataFrame:
-        """Partition `frame` by key. A join on the key and `write` can then share this one shuffle."""
-        return frame.repartition(self.n_files, self.key)
-
-    def write(self, frame: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
-        """Write `frame`, sorted by key and `order`, in place of any earlier folder; return the stored rows."""
-        if self.file_of_key is None:
-            placed = self.colocate(frame)
-        else:
-            assigned = join_null_safe(frame, self.file_of_key, [self.key])
-            placed = assigned.repartitionById(self.n_files, "_file").drop("_file")
-        return _write_one_file_per_partition(placed.sortWithinPartitions(self.key, *order), path)
-
-
 def files_for(scan: DataFrame) -> int:
     """A number of output files that keeps them near the size of the scan's splits, and all cores busy."""
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
 
 
+def _fullest_hash_bucket(keys: DataFrame, key: str, n_buckets: int) -> int:
+    return keys.groupBy(F.pmod(F.hash(key), F.lit(n_buckets))).count().agg(F.max("count")).first()[0]
+
+
 def write_keyed(
-    scan: DataFrame, path: str, key: str, order: Sequence[str] = (), max_keys_per_file: int = MAX_KEYS_PER_FILE
+    scan: DataFrame,
+    path: str,
+    key: str,
+    order: Sequence[str] = (),
+    max_keys_per_file: int = MAX_KEYS_PER_FILE,
+    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Rewrite a stored table with each key in one file, and return the stored rows."""
-    return KeyedLayout.for_keys(scan, key, max_keys_per_file, files_for(scan)).write(scan, path, order)
+    """Rewrite a stored table with all rows of a key in one file, in place of any earlier folder.
+
+    Returns the stored rows. Null counts as one key. Ordinary keys share files, sorted by key and `order`.
+    The layout demands that one task writes a key, however hot, so that task is given nothing else to do:
+    a hot key gets a file of its own, unsorted, into which its finished rows are streamed.
+
+    `enrich` is a row-by-row step to apply first. A join on the key there shares the layout's shuffle.
+    """
+    if max_keys_per_file < 1:
+        raise ValueError("max_keys_per_file must be positive")
+    sizes = materialize(key_sizes(scan, key), "key-sizes")
+    n_keys, hottest = sizes.count(), hot_keys(sizes)
+    ordinary, hot = split_keys(scan, key, hottest)
+
+    n_files = max(files_for(scan), math.ceil(n_keys / (max_keys_per_file * _TARGET_FILL)))
+    if n_keys <= max_keys_per_file or _fullest_hash_bucket(sizes, key, n_files) <= max_keys_per_file:
+        placed = enrich(ordinary.repartition(n_files, key)).repartition(n_files, key)
+    else:
+        dealt = number_rows(sizes, [key]).select(key, (F.col("position") % n_files).cast("int").alias("_file"))
+        placed = join_null_safe(enrich(ordinary), dealt, [key]).repartitionById(n_files, "_file").drop("_file")
+    placed = placed.sortWithinPartitions(key, *order)
+
+    if hottest:
+        own_file = F.coalesce(F.array_position(F.lit(hottest), F.col(key)), F.lit(0)).cast("int")
+        placed = enrich(hot).repartitionById(len(hottest) + 1, own_file).unionByName(unpartitioned(placed))
+    return _write_one_file_per_partition(placed, path)
 
 
 def write_in_order(frame: DataFrame, path: str, order: Sequence[str]) -> DataFrame:

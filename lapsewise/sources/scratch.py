@@ -27,6 +27,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """The folder that the caller chose for a job's tables, or else a fresh scratch folder."""
+    return chosen or scratch_folder(spark, "output")
+
+
 def materialize(frame: DataFrame, purpose: str = "table") -> DataFrame:
     """Compute `frame` once, into a scratch table that later plans can prune and size."""
     return write_table(frame, scratch_folder(frame.sparkSession, purpose))
