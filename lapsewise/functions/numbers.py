@@ -21,8 +21,3 @@ def round_half_even(value: Column, digits: int = 4) -> Column:
     scaled = value * scale
     half = F.floor(scaled) + 0.5
     return F.rint(F.when(F.abs(scaled - half) <= _TIE_TOLERANCE * scale, half).otherwise(scaled)) / scale
-
-
-def is_finite(value: Column) -> Column:
-    """Whether a number is neither infinite nor NaN, which Spark orders above infinity."""
-    return F.abs(value) < float("inf")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.operators.asof import tag_logs
 from lapsewise.operators.cohorts import restrict_to
+from lapsewise.operators.frames import stack
 from lapsewise.operators.history import Feature, attach_history
 from lapsewise.operators.training import (
     LISTENING_COLUMNS,
@@ -60,6 +61,6 @@ class TrainingStore:
         )
 
         late_batches = [name for name in self.table.batches() if name != INITIAL]
-        all_logs = self._tagged_logs.unionByName(self._late_logs.read([*late_batches, batch]))
+        all_logs = stack([self._tagged_logs, self._late_logs.read([*late_batches, batch])])
         fresh = with_session_listening(stale, restrict_to(all_logs, stale, "session_id"))
         self.table.merge(batch, delete=stale.select(*OBSERVATION_KEY), insert=fresh)

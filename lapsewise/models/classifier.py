@@ -6,8 +6,7 @@ error the very first tree is calibrated, and a training set of one class predict
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -16,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.draws import random_below
-from lapsewise.models.encoding import FEATURES, TableEncoder, TableEncoderModel, Vectorizer
+from lapsewise.models.encoding import EMBEDDING_SIZE, ENCODED, FEATURES, TableEncoder, TableEncoderModel, Vectorizer
 from lapsewise.operators.frames import stack
+from lapsewise.operators.training import OBSERVATION_KEY
 from lapsewise.runtime import run_concurrently
-from lapsewise.sources.scratch import checkpoint_root, materialize
+from lapsewise.sources.scratch import checkpoint, materialize
 
 _MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 2_000_000
@@ -67,7 +67,7 @@ class ChurnModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `p`, the probability of the positive class."""
         vectors = PipelineModel(self.pipeline.stages[:-1]).transform(rows)
-        return self.score_vectors(vectors).select(*rows.columns, "p")
+        return self.score_vectors(vectors).drop(ENCODED, FEATURES)
 
     def score_vectors(self, vectors: DataFrame) -> DataFrame:
         """Add `p` to rows that already have their `features` vector."""
@@ -84,36 +84,40 @@ class ChurnModel:
         return cls(PipelineModel.load(path))
 
 
-@contextmanager
-def laid_out_for_fitting(examples: DataFrame, n_rows: int) -> Iterator[DataFrame]:
-    """`examples`, cached in partitions that suit the hundreds of short passes of a tree learner."""
+def laid_out_for_fitting(examples: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
+    """`examples` in partitions that suit the hundreds of short passes of a tree learner.
+
+    MLlib samples by partition and position. Placing the rows by their unique `key` makes the fit depend
+    only on the rows themselves, whatever their order, and also when a lost partition is computed again.
+    """
     cores = examples.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
-    # MLlib cuts the lineage of a long fit only if the application has a checkpoint folder.
-    checkpoint_root(examples.sparkSession)
-    cached = examples.repartition(n_tasks).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    return examples.repartition(n_tasks, *key).sortWithinPartitions(*key)
 
 
 def fit_churn_model(
-    train: DataFrame, columns: Sequence[str], boosting: Boosting = DEFAULT_BOOSTING, label: str = "churn"
+    train: DataFrame,
+    columns: Sequence[str],
+    boosting: Boosting = DEFAULT_BOOSTING,
+    *,
+    key: Sequence[str] = OBSERVATION_KEY,
+    label: str = "churn",
+    embedding_size: int = EMBEDDING_SIZE,
 ) -> ChurnModel | None:
     """Fit encoding and trees to a boolean or 0/1 label, from `columns`. None if there are no labelled rows.
 
     Rows with null features stay. If all rows have one class, the model predicts that class.
     """
-    labelled = train.select(*columns, F.col(label).cast("double").alias("label")).dropna(subset="label")
+    labelled = train.select(*dict.fromkeys([*key, *columns]), F.col(label).cast("double").alias("label"))
+    labelled = labelled.where("label IS NOT NULL")
     n_rows = labelled.count()
     if n_rows == 0:
         return None
 
-    preparation = [TableEncoder(columns).fit(labelled), Vectorizer()]
-    vectors = PipelineModel(preparation).transform(labelled).select(FEATURES, "label")
-    with laid_out_for_fitting(vectors, n_rows) as examples:
-        return ChurnModel(PipelineModel([*preparation, boosting.estimator().fit(examples)]))
+    preparation = [TableEncoder(columns, embedding_size=embedding_size).fit(labelled), Vectorizer()]
+    examples = laid_out_for_fitting(PipelineModel(preparation).transform(labelled), key, n_rows)
+    trees = boosting.estimator().fit(checkpoint(examples.select(FEATURES, "label")))
+    return ChurnModel(PipelineModel([*preparation, trees]))
 
 
 def score_with(model: ChurnModel | None, rows: DataFrame) -> DataFrame:
@@ -134,7 +138,7 @@ def out_of_fold_scores(
     folded = materialize(rows.withColumn("fold", random_below(n_folds, boosting.seed, key) + 1), "folds")
 
     def score_fold(fold: int) -> DataFrame:
-        model = fit_churn_model(folded.where(F.col("fold") != fold), columns, boosting, label)
+        model = fit_churn_model(folded.where(F.col("fold") != fold), columns, boosting, key=[key], label=label)
         return materialize(score_with(model, folded.where(F.col("fold") == fold)), "scores")
 
     return stack(run_concurrently(rows.sparkSession, score_fold, range(1, n_folds + 1)))

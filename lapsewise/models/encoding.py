@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
-from lapsewise.functions.numbers import is_finite
-from lapsewise.functions.text import min_hashes, trigrams
+from lapsewise.functions.text import min_hashes, quoted, trigrams
 from lapsewise.operators.skew import unpartitioned
 
 ENCODED, FEATURES = "encoded", "features"
@@ -81,17 +80,20 @@ class TableEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         """The fields of `encoded`, in order."""
         return list(self._features())
 
-    def _features(self) -> dict[str, Column]:
+    def _features(self) -> dict[str, str]:
         recipes = self.getOrDefault(self.recipes)
         return {name: number for recipe in recipes for name, number in _numbers_of(recipe).items()}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rows = dataset
         for recipe in self.getOrDefault(self.recipes):
+            column = recipe["column"]
+            if recipe["kind"] == "code":
+                rows = rows.withColumn(f"_categories_{column}", F.lit(recipe["categories"]).cast("array<string>"))
             if recipe["kind"] == "embedding":
-                rows = _with_embedding(rows, dataset, recipe["column"], recipe["size"])
-        encoded = F.struct(*(number.cast("double").alias(name) for name, number in self._features().items()))
-        return rows.select(*dataset.columns, encoded.alias(ENCODED))
+                rows = _with_embedding(rows, dataset, column, recipe["size"])
+        numbers = ", ".join(f"double({number}) AS {quoted(name)}" for name, number in self._features().items())
+        return rows.selectExpr(*map(quoted, dataset.columns), f"struct({numbers}) AS {ENCODED}")
 
 
 def _with_embedding(rows: DataFrame, source: DataFrame, column: str, size: int) -> DataFrame:
@@ -101,33 +103,27 @@ def _with_embedding(rows: DataFrame, source: DataFrame, column: str, size: int)
     return rows.join(unpartitioned(texts), column, "left")
 
 
-def _numbers_of(recipe: dict) -> dict[str, Column]:
+def _numbers_of(recipe: dict) -> dict[str, str]:
+    """The SQL for each feature of a column."""
     name = recipe["column"]
-    value = F.col(name)
+    value = quoted(name)
     if recipe["kind"] == "date":
-        day = value.cast("date")
-        return {
-            f"{name}_year": F.year(day),
-            f"{name}_month": F.month(day),
-            f"{name}_day": F.dayofmonth(day),
-            f"{name}_seconds": F.unix_date(day).cast("long") * _SECONDS_PER_DAY,
-        }
+        parts = {f"{name}_{part}": f"{part}({value})" for part in ("year", "month", "day")}
+        return parts | {f"{name}_seconds": f"unix_date(date({value})) * {_SECONDS_PER_DAY}L"}
     if recipe["kind"] == "code":
-        position = F.array_position(F.lit(recipe["categories"]).cast("array<string>"), value)
-        return {f"{name}_code": F.when(position > 0, position - 1)}
+        return {f"{name}_code": f"nullif(array_position({quoted(f'_categories_{name}')}, {value}), 0) - 1"}
     if recipe["kind"] == "embedding":
-        return {f"{name}_{index:02}": F.col(f"_embedded_{name}")[index] for index in range(recipe["size"])}
+        return {f"{name}_{index:02}": f"{quoted(f'_embedded_{name}')}[{index}]" for index in range(recipe["size"])}
     return {name: value}
 
 
-def fill_missing(number: Column) -> Column:
-    """An encoded number as the trees take it."""
-    return F.when(is_finite(number), number).otherwise(_MISSING)
+def tree_inputs() -> Column:
+    """`encoded` as an array with the missing values marked, as the trees take it."""
+    return F.expr(f"transform(array({ENCODED}.*), number -> nanvl(coalesce(number, {_MISSING}), {_MISSING}))")
 
 
 class Vectorizer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds `features`, the vector of `encoded` for a tree model, with missing values marked."""
+    """Adds `features`, the vector of `tree_inputs`."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        numbers = [fill_missing(F.col(ENCODED)[name]) for name in dataset.schema[ENCODED].dataType.names]
-        return dataset.withColumn(FEATURES, array_to_vector(F.array(*numbers)))
+        return dataset.withColumn(FEATURES, array_to_vector(tree_inputs()))

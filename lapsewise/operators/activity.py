@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import month_of, with_dates
 from lapsewise.functions.numbers import sum_or_zero
-from lapsewise.operators.asof import asof_join
+from lapsewise.operators.asof import with_sessions
 from lapsewise.operators.cohorts import restrict_to
 from lapsewise.operators.frames import stack
+from lapsewise.operators.skew import unpartitioned
 
 BIN_DAYS = 3
 MIN_LOGS = 2
@@ -60,22 +61,16 @@ def sessions_beside_activity(sessions: DataFrame, logs: DataFrame, bin_days: int
 
 
 def log_coverage(logs: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Account for every log, per `month` and `placement`, with the number of logs and of users.
-
-    Logs are counted per user and day first, so the joins and the distinct count see no hot account.
-    """
-    days = with_dates(logs, "date").groupBy("msno", "date").agg(F.count("*").alias("n_logs"))
-    subscribers = sessions.select("msno").distinct().withColumn("has_session", F.lit(True))
-    tagged = asof_join(
-        days, sessions, ["session_end_date"], key="msno", date="date", changes_date="session_start_date"
-    ).join(subscribers, "msno", "left")
+    """Account for every log, per `month` and `placement`, with the number of logs and of users."""
     placement = (
-        F.when(F.col("has_session").isNull(), "no_session_user")
+        F.when(~F.col("has_session"), "no_session_user")
         .when(F.col("date").isNull(), "no_date")
         .when(F.col("session_end_date").isNull(), "before_first_session")
         .when(F.col("date") > F.col("session_end_date"), "after_session_end")
         .otherwise("in_session")
     )
-    return tagged.groupBy(month_of("date").alias("month"), placement.alias("placement")).agg(
-        F.sum("n_logs").alias("n_logs"), F.count_distinct("msno").alias("n_users")
+    return (
+        unpartitioned(with_sessions(logs, sessions, ["session_end_date"]))
+        .groupBy(month_of("date").alias("month"), placement.alias("placement"))
+        .agg(F.count("*").alias("n_logs"), F.count_distinct("msno").alias("n_users"))
     )

@@ -15,7 +15,7 @@ _COVERS_DAY = "({0}_from IS NULL OR {0}_from <= _on) AND ({0}_until IS NULL OR _
 
 
 def join_spans(rows: DataFrame, spans: DataFrame, *, key: str, date: str, how: str = "inner") -> DataFrame:
-    """Give each row the `_value` of the span of its key that covers its date.
+    """Give each row the `_span_key` and `_value` of the span of its key that covers its date.
 
     The spans of a `_span_key` are adjacent ranges of days, `_from` included and `_until` not, numbered
     in order by `_span_no`. They are packed into pages, and a row is compared with its key's pages and
@@ -29,7 +29,8 @@ def join_spans(rows: DataFrame, spans: DataFrame, *, key: str, date: str, how: s
     )
     on_page = (F.col(key) == F.col("_span_key")) & F.expr(_COVERS_DAY.format("_page"))
     paged = rows.withColumn("_on", F.col(date)).join(unpartitioned(pages), on_page, how)
-    return paged.select("*", F.inline_outer("_page")).where(_COVERS_DAY.format("")).select(*rows.columns, "_value")
+    covering = paged.selectExpr("*", "inline_outer(_page)").where(_COVERS_DAY.format(""))
+    return covering.drop("_on", "_page_no", "_page_from", "_page_until", "_page", "_from", "_until")
 
 
 def _validity_spans(changes: DataFrame, key: str, date: str, columns: Sequence[str]) -> DataFrame:
@@ -53,17 +54,33 @@ def asof_join(
     date: str,
     changes_key: str | None = None,
     changes_date: str | None = None,
-    drop_unknown_keys: bool = False,
+    known_key_flag: str | None = None,
 ) -> DataFrame:
     """Give each row `columns` from its key's latest change on or before its date, however old.
 
     The columns always come from one change, nulls included, and are all null if there is none or the
-    row has no date. `changes` should have one row per key and day; of several, the greatest wins. With
-    `drop_unknown_keys`, rows whose key has no change at any date are left out. `rows` may be a stream.
+    row has no date. `changes` should have one row per key and day; of several, the greatest wins.
+    `known_key_flag` names a further column: whether the key has a change at any date. `rows` may be a stream.
     """
     spans = _validity_spans(changes, changes_key or key, changes_date or date, columns)
-    joined = join_spans(rows, spans, key=key, date=date, how="inner" if drop_unknown_keys else "left")
-    return joined.select(*rows.columns, "_value.*")
+    joined = join_spans(rows, spans, key=key, date=date, how="left").select("*", "_value.*")
+    if known_key_flag:
+        joined = joined.withColumn(known_key_flag, F.isnotnull("_span_key"))
+    return joined.drop("_span_key", "_value")
+
+
+def with_sessions(
+    logs: DataFrame,
+    sessions: DataFrame,
+    columns: Sequence[str] = ("session_id", "session_start_date"),
+    user: str = "msno",
+    date: str = "date",
+) -> DataFrame:
+    """Parse the logs' dates, and add `columns` of the last session begun and whether the user `has_session`."""
+    dated = with_dates(logs, date)
+    return asof_join(
+        dated, sessions, columns, key=user, date=date, changes_date="session_start_date", known_key_flag="has_session"
+    )
 
 
 def tag_logs(logs: DataFrame, sessions: DataFrame, user: str = "msno", date: str = "date") -> DataFrame:
@@ -72,12 +89,4 @@ def tag_logs(logs: DataFrame, sessions: DataFrame, user: str = "msno", date: str
     That session may have ended long ago. Logs without a date, or from before the user's first session,
     stay untagged. Logs of users who have no session at all are dropped.
     """
-    return asof_join(
-        with_dates(logs, date),
-        sessions,
-        ["session_id", "session_start_date"],
-        key=user,
-        date=date,
-        changes_date="session_start_date",
-        drop_unknown_keys=True,
-    )
+    return with_sessions(logs, sessions, user=user, date=date).where("has_session").drop("has_session")

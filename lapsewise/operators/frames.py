@@ -1,20 +1,28 @@
 """Small DataFrame idioms shared by the operators."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.functions.text import quoted
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with nulls where a frame lacks a column."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def with_sql(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """`withColumns` for SQL text. The JVM parses it in one call, where `Column` operators take a dozen each."""
+    expressions = {name: quoted(name) for name in frame.columns} | dict(columns)
+    return frame.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in expressions.items()))
+
+
 def each_of(values: Iterable, data_type: str) -> Column:
     """Generator: repeats a row once for each of a few constants."""
-    return F.explode(F.array(*[F.lit(value) for value in values]).cast(f"array<{data_type}>"))
+    return F.explode(F.lit(list(values)).cast(f"array<{data_type}>"))
 
 
 def constants(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -25,6 +33,8 @@ def constants(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Dat
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null matches null. The key columns come from `left`."""
+    if not on:
+        raise ValueError("a join needs at least one key column")
     renamed = {name: f"_right_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    matches = " AND ".join(f"{quoted(name)} <=> {quoted(other)}" for name, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())

@@ -72,8 +72,8 @@ def medians(history: History, probes: DataFrame, features: Sequence[Feature]) ->
     histograms = for_later_probes(periods, probes).groupBy(*group, "value").agg(F.sum("count").alias("n_rows"))
 
     def median(number: int) -> Column:
-        half = F.when(F.col("feature") == number, F.col("n_total") / 2)
-        return (value_at_rank(half) + value_at_rank(F.floor(half) + 1)) / 2
+        half = f"if(feature = {number}, n_total / 2, NULL)"
+        return (value_at_rank(half) + value_at_rank(f"floor({half}) + 1")) / 2
 
     ranked = with_rank_spans(histograms, group).groupBy(KEY, DAY)
     return ranked.agg(*(median(number).alias(feature.name) for number, feature in enumerate(features)))

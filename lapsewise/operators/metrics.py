@@ -80,9 +80,8 @@ def exact_metrics(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     p, pos, neg = F.col("p"), F.col("pos"), F.col("neg")
     per_score = usable_scores(scores).groupBy(*group, "p").agg(*_class_counts())
-    ranked = with_preceding_totals(
-        sorted_slices(per_score, [*group, p.desc()]), group, [p.desc()], {"pos_above": pos, "neg_above": neg}
-    )
+    best_first = sorted_slices(per_score, [*group, p.desc()])
+    ranked = with_preceding_totals(best_first, group, {"pos_above": "pos", "neg_above": "neg"})
     return ranked.groupBy(*group).agg(
         *_group_sizes(),
         (F.sum(pos * (1 - p) * (1 - p) + neg * p * p) / F.sum(pos + neg)).alias("brier_score"),

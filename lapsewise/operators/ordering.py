@@ -9,78 +9,72 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.operators.frames import join_null_safe
-from lapsewise.operators.skew import split_hot_keys
+from lapsewise.functions.text import quoted
+from lapsewise.operators.frames import join_null_safe, with_sql
+from lapsewise.operators.skew import hot_keys, key_sizes, split_keys
 from lapsewise.sources.scratch import checkpoint
 
-SLICE = "_slice"
+SLICE_COLUMNS = ("_slice", "_place")
 
 # `monotonically_increasing_id` counts the rows of a partition in its low 33 bits.
-_ROW_IN_PARTITION_MASK = (1 << 33) - 1
+_PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1}) + 1"
 
 
 def sorted_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """`frame` in order, with the number of each row's partition in `_slice`.
+    """`frame` in order, with the number of each row's `_slice` and its `_place` in it, from 1.
 
     Rows that tie are parted by the partition they came from, so even copies of one row spread out.
     The cut points are sampled; the checkpoint pins them for every later reader and every retry.
     """
     placed = frame.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
-    return checkpoint(placed.withColumn(SLICE, F.spark_partition_id()))
+    return checkpoint(with_sql(placed, {"_slice": "spark_partition_id()", "_place": _PLACE_IN_PARTITION}))
 
 
-def _with_carry(sliced: DataFrame, group: Sequence[str], terms: Mapping[str, Column]) -> DataFrame:
+def _over_earlier(partition: Sequence[str], order: str) -> str:
+    within = f"PARTITION BY {', '.join(map(quoted, partition))}" if partition else ""
+    return f"OVER ({within} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+
+def _with_carry(sliced: DataFrame, group: Sequence[str], terms: Mapping[str, str]) -> DataFrame:
     """Add `_carry`, a struct of each term's total over the group's earlier slices, or null."""
-    subtotals = sliced.groupBy(*group, SLICE).agg(*[F.sum(term).alias(name) for name, term in terms.items()])
-    slices = Window.partitionBy(*group).orderBy(SLICE)
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    totals = F.struct(*[F.sum(name).over(earlier).alias(name) for name in terms])
-    carries = subtotals.select(*group, SLICE, F.when(F.row_number().over(slices) > 1, totals).alias("_carry"))
+    subtotals = sliced.groupBy(*group, "_slice").agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in terms.items()))
+    earlier = _over_earlier(group, "_slice")
+    totals = ", ".join(f"sum({name}) {earlier} AS {name}" for name in terms)
+    carries = with_sql(subtotals, {"_carry": f"if(count(*) {earlier} > 0, struct({totals}), NULL)"}).drop(*terms)
     # Only the group with which a slice begins can have earlier slices: at most one row per slice.
-    carries = F.broadcast(carries.where(F.col("_carry").isNotNull()))
-    return join_null_safe(sliced, carries, [*group, SLICE], "left")
+    return join_null_safe(sliced, F.broadcast(carries.where("_carry IS NOT NULL")), [*group, "_slice"], "left")
 
 
-def with_preceding_totals(
-    sliced: DataFrame, group: Sequence[str], order: Sequence[Column | str], terms: Mapping[str, Column]
-) -> DataFrame:
-    """Add, under each name in `terms`, that term's sum over the group's earlier rows (0 on its first).
+def with_preceding_totals(sliced: DataFrame, group: Sequence[str], terms: Mapping[str, str]) -> DataFrame:
+    """Add, under each name in `terms`, the sum of that SQL over the group's earlier rows (0 on its first).
 
-    `sliced` must come from `sorted_slices(frame, [*group, *order])`. The result may be passed in again.
+    `sliced` must be rows of `sorted_slices`, sorted by `group` first. The result may be passed in again.
     """
-    earlier = Window.partitionBy(SLICE, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    totals = {
-        name: F.coalesce(F.col("_carry")[name], F.lit(0)) + F.coalesce(F.sum(term).over(earlier), F.lit(0))
-        for name, term in terms.items()
-    }
-    return _with_carry(sliced, group, terms).withColumns(totals).drop("_carry")
+    earlier = _over_earlier(["_slice", *group], "_place")
+    totals = {name: f"coalesce(_carry.{name}, 0) + coalesce(sum({sql}) {earlier}, 0)" for name, sql in terms.items()}
+    return with_sql(_with_carry(sliced, group, terms), totals).drop("_carry")
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Number all rows from 1 in one shuffle. The result's partitions and rows are in that order."""
-    sliced = sorted_slices(frame, order).withColumn(
-        name, F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK) + 1
-    )
-    position = F.col(name) + F.coalesce(F.col("_carry.rows"), F.lit(0))
-    return _with_carry(sliced, [], {"rows": F.lit(1)}).withColumn(name, position).drop(SLICE, "_carry")
+    carried = _with_carry(sorted_slices(frame, order), [], {"n": "1"})
+    return with_sql(carried, {name: "_place + coalesce(_carry.n, 0)"}).drop("_carry", *SLICE_COLUMNS)
 
 
 def number_rows_within(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str = "position"
 ) -> DataFrame:
     """Number the rows of each group from 1. Null is a group like any other."""
-    sliced = sorted_slices(frame, [*group, *order])
-    counted = with_preceding_totals(sliced, group, order, {name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) + 1).drop(SLICE)
+    counted = with_preceding_totals(sorted_slices(frame, [*group, *order]), group, {"_n_before": "1"})
+    return with_sql(counted, {name: "_n_before + 1"}).drop("_n_before", *SLICE_COLUMNS)
 
 
-def number_rows_per_key(
-    frame: DataFrame, key: str, order: Sequence[Column | str], name: str = "position"
-) -> DataFrame:
+def number_rows_per_key(frame: DataFrame, key: str, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """`number_rows_within` for a key whose groups are mostly small: only the hot ones are sliced."""
-    ordinary, hot = split_hot_keys(frame, key)
-    position = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long")
-    return ordinary.withColumn(name, position).unionByName(number_rows_within(hot, [key], order, name))
+    hottest = hot_keys(key_sizes(frame, key))
+    ordinary, hot = split_keys(frame, key, hottest)
+    numbered = ordinary.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long"))
+    return numbered.unionByName(number_rows_within(hot, [key], order, name)) if hottest else numbered
 
 
 def with_rank_spans(histogram: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -90,10 +84,9 @@ def with_rank_spans(histogram: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     sliced = sorted_slices(histogram, [*group, "value"])
     totals = sliced.groupBy(*group).agg(F.sum("n_rows").alias("n_total"))
-    ranked = with_preceding_totals(sliced, group, ["value"], {"n_below": F.col("n_rows")})
-    return join_null_safe(ranked, totals, group)
+    return join_null_safe(with_preceding_totals(sliced, group, {"n_below": "n_rows"}), totals, group)
 
 
-def value_at_rank(rank: Column) -> Column:
-    """Aggregate over `with_rank_spans`: the smallest value with at least `rank` rows at or below it."""
-    return F.min(F.when(F.col("n_below") + F.col("n_rows") >= rank, F.col("value")))
+def value_at_rank(rank: str) -> Column:
+    """Aggregate over `with_rank_spans`: the smallest value with at least `rank`, in SQL, rows at or below it."""
+    return F.expr(f"min(if(n_below + n_rows >= {rank}, value, NULL))")

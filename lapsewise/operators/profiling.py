@@ -7,62 +7,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, NumericType, StructField
 
-from lapsewise.functions.numbers import sum_or_zero
-from lapsewise.operators.frames import constants, join_null_safe
+from lapsewise.functions.text import quoted
+from lapsewise.operators.frames import join_null_safe, with_sql
 from lapsewise.operators.ordering import value_at_rank, with_rank_spans
 from lapsewise.sources.scratch import materialize
 
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+_HAS_VALUE = "(whole IS NOT NULL OR text IS NOT NULL)"
 
 
-def _whole_number(field: StructField) -> Column | None:
-    """A column's values as integers, if that loses nothing: dates as days since 1970, booleans as 0 or 1."""
+def _cell(field: StructField) -> str:
+    """A value as `whole, text`: an integer where that loses nothing, with dates as days since 1970."""
+    name = quoted(field.name)
     if isinstance(field.dataType, DateType):
-        return F.unix_date(field.name).cast("long")
+        return f"bigint(unix_date({name})), string(NULL)"
     if isinstance(field.dataType, (IntegralType, BooleanType)):
-        return F.col(field.name).cast("long")
-    return None
+        return f"bigint({name}), string(NULL)"
+    return f"bigint(NULL), string({name})"
 
 
-def _columns_of_type(frame: DataFrame, data_type: type) -> Column:
+def _is_of_type(frame: DataFrame, data_type: type) -> Column:
     numbers = [number for number, field in enumerate(frame.schema) if isinstance(field.dataType, data_type)]
     return F.col("column_no").isin(numbers)
 
 
-def _value_counts(frame: DataFrame) -> DataFrame:
-    """`n_rows` per `column_no` and value, in one scan. A value is in `whole` or else in `text`."""
-
-    def cell(number: int, field: StructField) -> Column:
-        whole = _whole_number(field)
-        return F.struct(
-            F.lit(number).alias("column_no"),
-            F.lit(whole).cast("long").alias("whole"),
-            (F.col(field.name) if whole is None else F.lit(None)).cast("string").alias("text"),
-        )
-
-    cells = frame.select(F.inline(F.array(*(cell(*numbered) for numbered in enumerate(frame.schema)))))
-    return cells.groupBy("column_no", "whole", "text").agg(F.count("*").alias("n_rows"))
+def _looked_up(texts: Sequence[str], number: str) -> Column:
+    return F.get(F.lit(list(texts)), F.col(number))
 
 
-def _has_value() -> Column:
-    return F.col("whole").isNotNull() | F.col("text").isNotNull()
-
-
-def _numeric_summary(histogram: DataFrame) -> DataFrame:
-    value, weight = F.col("value"), F.col("n_rows")
-    means = histogram.groupBy("column_no").agg((F.sum(value * weight) / F.sum(weight)).alias("mean"))
-    deviation = value - F.col("mean")
-    return (
-        with_rank_spans(histogram, ["column_no"])
-        .join(F.broadcast(means), "column_no")
-        .groupBy("column_no", "mean")
-        .agg(
-            F.sqrt(F.try_divide(F.sum(weight * deviation * deviation), F.sum(weight) - 1)).alias("std"),
-            F.min(value).alias("min"),
-            *(value_at_rank(F.col("n_total") * share).alias(name) for name, share in _QUARTILES.items()),
-            F.max(value).alias("max"),
-        )
-    )
+def _value_counts(frame: DataFrame) -> DataFrame:
+    """`n_rows` per `column_no` and value, in one scan. A value is in `whole` or else in `text`."""
+    cells = ", ".join(f"{number}, {_cell(field)}" for number, field in enumerate(frame.schema))
+    stacked = frame.selectExpr(f"stack({len(frame.columns)}, {cells}) AS (column_no, whole, text)")
+    return stacked.groupBy("column_no", "whole", "text").agg(F.count("*").alias("n_rows"))
 
 
 def profile(frame: DataFrame) -> DataFrame:
@@ -71,22 +48,32 @@ def profile(frame: DataFrame) -> DataFrame:
     Dates count as days since 1970-01-01 and booleans as 0 or 1; text has counts only. A quartile is the
     smallest value with at least that share of the non-null values at or below it.
     """
-    counts = materialize(_value_counts(frame), "value-counts")
+    fraction = F.when(_is_of_type(frame, NumericType), F.col("text").try_cast("double"))
+    counts = materialize(_value_counts(frame).withColumn("value", F.coalesce("whole", fraction)), "value-counts")
     tallies = counts.groupBy("column_no").agg(
-        F.sum("n_rows").alias("n_rows"),
-        sum_or_zero(F.when(~_has_value(), F.col("n_rows"))).alias("n_null"),
-        F.count_if(_has_value()).alias("n_distinct"),
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr(f"sum(if({_HAS_VALUE}, 0, n_rows)) AS n_null"),
+        F.expr(f"count_if({_HAS_VALUE}) AS n_distinct"),
+        F.expr("sum(value * n_rows) / sum(nvl2(value, n_rows, NULL)) AS mean"),
     )
-    fraction = F.when(_columns_of_type(frame, NumericType), F.col("text").try_cast("double"))
-    numbers = counts.select("column_no", F.coalesce(F.col("whole").cast("double"), fraction).alias("value"), "n_rows")
-    columns = constants(
-        frame.sparkSession,
-        [(number, field.name, field.dataType.simpleString()) for number, field in enumerate(frame.schema)],
-        "column_no int, column_name string, data_type string",
+    spreads = (
+        with_rank_spans(counts.select("column_no", "value", "n_rows").where("value IS NOT NULL"), ["column_no"])
+        .join(F.broadcast(tallies.select("column_no", "mean")), "column_no")
+        .groupBy("column_no")
+        .agg(
+            F.expr("sqrt(try_divide(sum(n_rows * (value - mean) * (value - mean)), sum(n_rows) - 1)) AS std"),
+            F.expr("min(value) AS min"),
+            *(value_at_rank(f"n_total * {share}").alias(name) for name, share in _QUARTILES.items()),
+            F.expr("max(value) AS max"),
+        )
     )
+    names, types = zip(*frame.dtypes)
     return (
-        columns.join(tallies, "column_no", "left")
-        .join(_numeric_summary(numbers.where(F.col("value").isNotNull())), "column_no", "left")
+        frame.sparkSession.range(len(names), numPartitions=1)
+        .selectExpr("int(id) AS column_no")
+        .withColumns({"column_name": _looked_up(names, "column_no"), "data_type": _looked_up(types, "column_no")})
+        .join(tallies, "column_no", "left")
+        .join(spreads, "column_no", "left")
         .fillna(0, ["n_rows", "n_null", "n_distinct"])
         .drop("column_no")
     )
@@ -94,61 +81,56 @@ def profile(frame: DataFrame) -> DataFrame:
 
 def most_frequent(frame: DataFrame, top: int = 10) -> DataFrame:
     """Each column's `top` most frequent non-null values as text, ranked by count and then by text."""
-    whole = F.col("whole")
     text = (
-        F.when(_columns_of_type(frame, DateType), F.date_from_unix_date(whole.try_cast("int")).cast("string"))
-        .when(_columns_of_type(frame, BooleanType), (whole == 1).cast("string"))
-        .otherwise(F.coalesce("text", whole.cast("string")))
+        F.when(_is_of_type(frame, DateType), F.expr("string(date_from_unix_date(int(whole)))"))
+        .when(_is_of_type(frame, BooleanType), F.expr("string(whole = 1)"))
+        .otherwise(F.expr("coalesce(text, string(whole))"))
     )
-    counts = _value_counts(frame).where(_has_value()).withColumn("value", text)
+    counts = _value_counts(frame).where(_HAS_VALUE).withColumn("value", text)
     rank = F.row_number().over(Window.partitionBy("column_no").orderBy(F.desc("n_rows"), "value"))
     # Filtering on the bare row number lets Spark keep only each partition's best before the shuffle.
     leaders = counts.withColumn("rank", rank).where(F.col("rank") <= top)
-    return leaders.select(
-        F.lit(frame.columns)[F.col("column_no")].alias("column_name"), F.col("rank").cast("long"), "value", "n_rows"
-    )
+    name = _looked_up(frame.columns, "column_no")
+    return leaders.select(name.alias("column_name"), F.col("rank").cast("long"), "value", "n_rows")
 
 
 def associations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Uncorrected chi-square and Cramér's V for each pair of `columns`. Null is a category.
 
-    Only combinations that occur are counted. Each of the others adds its expected count to chi-square,
-    and together they hold whatever expectation the observed ones leave over.
+    Chi-square is n * (sum(observed ** 2 / (n_a * n_b)) - 1), to which combinations that never occur add
+    nothing. So only those that do occur are counted.
     """
-    pair, pairs = ["column_a", "column_b"], list(combinations(columns, 2))
-    cells = [
-        F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            F.col(a).cast("string").alias("a"),
-            F.col(b).cast("string").alias("b"),
-        )
-        for a, b in pairs
-    ]
-    patterns = frame.groupBy(*columns).agg(F.count("*").alias("_rows"))
-    observed = materialize(
-        patterns.select(F.inline(F.array(*cells)), "_rows").groupBy(*pair, "a", "b").agg(F.sum("_rows").alias("observed")),
+    pair, numbers = ["no_a", "no_b"], list(combinations(range(len(columns)), 2))
+    cells = ", ".join(f"struct({a} AS no_a, {b} AS no_b)" for a, b in numbers)
+    each_pair = f"inline(array({cells}))"
+    table = observed = materialize(
+        frame.groupBy(*columns)
+        .agg(F.count("*").alias("_rows"))
+        .selectExpr(f"array({', '.join(f'string({quoted(name)})' for name in columns)}) AS texts", "_rows")
+        .selectExpr("*", each_pair)
+        .groupBy(*pair, F.expr("texts[no_a] AS a"), F.expr("texts[no_b] AS b"))
+        .agg(F.sum("_rows").alias("observed")),
         "contingency",
     )
-
-    table = observed
-    for name, margin in {"n_a": [*pair, "a"], "n_b": [*pair, "b"], "n": pair}.items():
-        table = join_null_safe(table, observed.groupBy(*margin).agg(F.sum("observed").alias(name)), margin)
-
-    n, exact_n = F.col("n"), F.col("n").cast("decimal(18,0)")
-    product = F.col("n_a").cast("decimal(18,0)") * F.col("n_b").cast("decimal(18,0)")
-    expected = product.cast("double") / n
-    unobserved = (exact_n * exact_n - F.sum(product)).cast("double") / n
-    measured = table.groupBy(*pair, "n").agg(
-        F.count_distinct(F.struct("a")).alias("n_categories_a"),
-        F.count_distinct(F.struct("b")).alias("n_categories_b"),
-        (F.sum((F.col("observed") - expected) ** 2 / expected) + unobserved).alias("chi_square"),
+    for side in ("a", "b"):
+        margins = observed.groupBy(*pair, side).agg(F.sum("observed").alias(f"n_{side}"))
+        table = join_null_safe(table, margins, [*pair, side])
+
+    measured = table.groupBy(*pair).agg(
+        F.expr("count(DISTINCT struct(a)) AS n_categories_a"),
+        F.expr("count(DISTINCT struct(b)) AS n_categories_b"),
+        F.expr("sum(observed) AS n"),
+        F.expr("greatest(sum((observed / n_a) * (observed / n_b)) - 1, 0) AS phi_square"),
     )
-    freedom = F.least("n_categories_a", "n_categories_b") - 1
+    strengths = {
+        "chi_square": "n * phi_square",
+        "cramers_v": "sqrt(try_divide(phi_square, least(n_categories_a, n_categories_b) - 1))",
+    }
     return (
-        constants(frame.sparkSession, pairs, "column_a string, column_b string")
-        .join(measured, pair, "left")
-        .withColumn("cramers_v", F.sqrt(F.try_divide(F.col("chi_square") / n, freedom)))
+        frame.sparkSession.range(1, numPartitions=1)
+        .selectExpr(each_pair)
+        .withColumns({"column_a": _looked_up(columns, "no_a"), "column_b": _looked_up(columns, "no_b")})
+        .join(with_sql(measured, strengths), pair, "left")
         .fillna(0, ["n_categories_a", "n_categories_b", "chi_square"])
-        .drop("n")
+        .drop(*pair, "n", "phi_square")
     )

@@ -8,14 +8,13 @@ are therefore formed from one summary per user and day. The summaries combine be
 a window never holds more rows than the calendar has days, however busy the account.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.dates import days_between
 from lapsewise.functions.text import quoted
 from lapsewise.operators.cleaning import usable_transactions
 from lapsewise.operators.frames import join_null_safe
-from lapsewise.operators.ordering import number_rows_within
+from lapsewise.operators.ordering import number_rows
 from lapsewise.rules import DEFAULT_COLUMNS, DEFAULT_RULES, StudyRules, TransactionColumns
 
 # What a session has beside the columns of its first transaction.
@@ -56,30 +55,27 @@ def payment_days(
 
     `opening` and `closing` hold the other columns of the day's first and last transaction.
     """
-    attributes = F.struct(*columns.same_day_order(transactions.columns))
-    singles = usable_transactions(transactions, rules, columns).select(
-        columns.user,
-        columns.date,
-        attributes.alias("opening"),
-        attributes.alias("closing"),
-        F.col(columns.expiry).alias("max_expiry"),
-        F.lit(1).alias("n_transactions"),
+    user, day, expiry = columns.in_sql
+    attributes = f"struct({', '.join(map(quoted, columns.same_day_order(transactions.columns)))})"
+    singles = usable_transactions(transactions, rules, columns).selectExpr(
+        user,
+        day,
+        f"{attributes} AS opening",
+        f"{attributes} AS closing",
+        f"{expiry} AS max_expiry",
+        "1 AS n_transactions",
     )
     return merge_payment_days(singles, columns)
 
 
 def merge_payment_days(days: DataFrame, columns: TransactionColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Combine summaries of the same user and day, such as those of separate deliveries."""
-    return days.groupBy(columns.user, columns.date).agg(
-        F.min("opening").alias("opening"),
-        F.max("closing").alias("closing"),
-        F.max("max_expiry").alias("max_expiry"),
-        F.sum("n_transactions").alias("n_transactions"),
-    )
+    merges = {"opening": "min", "closing": "max", "max_expiry": "max", "n_transactions": "sum"}
+    return days.groupBy(columns.user, columns.date).agg(*(F.expr(f"{how}({c}) AS {c}") for c, how in merges.items()))
 
 
-def _session_id(columns: TransactionColumns) -> Column:
-    return F.concat(F.col(columns.user).cast("string"), F.lit("_"), F.col("session").cast("string"))
+def _session_id(user: str) -> str:
+    return f"string({user}) || '_' || string(session)"
 
 
 def assign_sessions(
@@ -87,66 +83,53 @@ def assign_sessions(
 ) -> DataFrame:
     """Link each payment day to its neighbours and give it a session.
 
-    Adds `next_day`, `prev_expire_date`, `churn` (of the day's last transaction), `session`,
-    `session_id` and `opens_session`.
+    Adds `next_day`, `prev_expire_date`, `churn` (of the day's last transaction), `session` and `session_id`.
     """
-    by_day = Window.partitionBy(columns.user).orderBy(columns.date)
+    user, day, expiry = columns.in_sql
+    by_day = f"OVER (PARTITION BY {user} ORDER BY {day})"
     # In the default order the last expiry is the greatest, and Spark can then prune `closing`.
-    closing_expiry = F.col("closing")[columns.expiry] if columns.tie_breakers else F.col("max_expiry")
-    linked = days.withColumns(
-        {
-            "next_day": F.coalesce(F.lead(columns.date).over(by_day), F.lit(rules.study_end)),
-            "prev_expire_date": F.lag(closing_expiry).over(by_day),
-        }
+    closing_expiry = f"closing.{expiry}" if columns.tie_breakers else "max_expiry"
+    linked = days.selectExpr(
+        "*",
+        f"lead({day}, 1, DATE '{rules.study_end}') {by_day} AS next_day",
+        f"lag({closing_expiry}) {by_day} AS prev_expire_date",
+    )
+    numbered = linked.selectExpr(
+        "*",
+        f"datediff(next_day, {closing_expiry}) > {rules.churn_threshold_days} AS churn",
+        f"count_if(datediff({day}, prev_expire_date) > {rules.churn_threshold_days}) {by_day} AS session",
     )
-    follows_churn = F.datediff(columns.date, "prev_expire_date") > rules.churn_threshold_days
-    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return linked.withColumns(
-        {
-            "churn": F.datediff("next_day", closing_expiry) > rules.churn_threshold_days,
-            "session": F.count(F.when(follows_churn, 1)).over(so_far),
-            "opens_session": F.coalesce(follows_churn, F.lit(True)),
-        }
-    ).withColumn("session_id", _session_id(columns))
+    return numbered.selectExpr("*", f"{_session_id(user)} AS session_id")
 
 
 def sessions_from_days(
     days: DataFrame, rules: StudyRules = DEFAULT_RULES, columns: TransactionColumns = DEFAULT_COLUMNS
 ) -> DataFrame:
     """The sessions of `sessionize`, each also with `n_transactions` and `closing`, its last transaction."""
-
-    def on_first_day(value: Column | str) -> Column:
-        return F.min_by(value, columns.date)
-
-    after_opening = F.when(F.col("n_transactions") > 1, F.col(columns.date)).otherwise(F.col("next_day"))
-    covered_until = F.date_add(F.max("max_expiry"), rules.churn_threshold_days)
-    sessions = (
-        assign_sessions(days, rules, columns)
-        .groupBy(columns.user, "session")
-        .agg(
-            *(on_first_day(f"opening.{quoted(name)}").alias(name) for name in days.schema["opening"].dataType.names),
-            on_first_day(after_opening).alias("next"),
-            on_first_day("prev_expire_date").alias("prev_expire_date"),
-            F.max("churn").alias("churn"),
-            F.min(columns.date).alias("session_start_date"),
-            F.least(covered_until, F.lit(rules.study_end)).alias("session_end_date"),
-            F.max(columns.date).alias("max_transaction_date"),
-            F.sum("n_transactions").alias("n_transactions"),
-            F.max_by("closing", columns.date).alias("closing"),
-        )
-    )
-
-    start, end = F.col("session_start_date"), F.col("session_end_date")
-    by_session = Window.partitionBy(columns.user).orderBy("session")
-    return sessions.withColumns(
-        {
-            columns.date: start,
-            "session_id": _session_id(columns),
-            "days_without_membership": days_between(columns.expiry, "next"),
-            "duration": days_between(start, end),
-            "days_between_subs": days_between(F.lag(end).over(by_session), start),
-            "days_from_initial_start": days_between(F.first(start).over(by_session), start),
-        }
+    user, day, expiry = columns.in_sql
+    attributes = map(quoted, days.schema["opening"].dataType.names)
+    per_session = [
+        *(f"min_by(opening.{name}, {day}) AS {name}" for name in attributes),
+        f"min_by(if(n_transactions > 1, {day}, next_day), {day}) AS next",
+        f"min_by(prev_expire_date, {day}) AS prev_expire_date",
+        "max(churn) AS churn",
+        f"min({day}) AS session_start_date",
+        f"least(max(max_expiry) + {rules.churn_threshold_days}, DATE '{rules.study_end}') AS session_end_date",
+        f"max({day}) AS max_transaction_date",
+        "sum(n_transactions) AS n_transactions",
+        f"max_by(closing, {day}) AS closing",
+    ]
+    sessions = assign_sessions(days, rules, columns).groupBy(columns.user, "session").agg(*map(F.expr, per_session))
+
+    by_session = f"OVER (PARTITION BY {user} ORDER BY session)"
+    return sessions.selectExpr(
+        "*",
+        f"session_start_date AS {day}",
+        f"{_session_id(user)} AS session_id",
+        f"bigint(datediff(next, {expiry})) AS days_without_membership",
+        "bigint(datediff(session_end_date, session_start_date)) AS duration",
+        f"bigint(datediff(session_start_date, lag(session_end_date) {by_session})) AS days_between_subs",
+        f"bigint(datediff(session_start_date, first(session_start_date) {by_session})) AS days_from_initial_start",
     )
 
 
@@ -155,41 +138,36 @@ def flag_churn(
 ) -> DataFrame:
     """Each usable transaction with its number, the gap after it, its churn flag and its session.
 
-    Consecutive transactions that share user, date, tie-breakers and expiry form a run. Neighbours are
-    looked up between runs, and a row's number tells whether it is at the edge of its run, so no
-    window has to hold a user's transactions.
+    All rows are numbered by one distributed sort. Consecutive ones that share user, date, tie-breakers
+    and expiry form a run. Neighbours are looked up between runs, and a row's number tells whether it is
+    at the edge of its run, so no window has to hold a user's transactions.
     """
-    order = [columns.date, *columns.same_day_order(transactions.columns)]
-    run_order = order[: order.index(columns.expiry) + 1]
-    usable = usable_transactions(transactions, rules, columns)
+    user, day, expiry = columns.in_sql
+    order = [columns.user, columns.date, *columns.same_day_order(transactions.columns)]
+    run_key = order[: order.index(columns.expiry) + 1]
+    numbered = number_rows(usable_transactions(transactions, rules, columns), order, "_row")
 
-    by_run = Window.partitionBy(columns.user).orderBy(*run_order)
-    earlier = by_run.rowsBetween(Window.unboundedPreceding, -1)
-    run_churns = F.datediff("_next_run", columns.expiry) > rules.churn_threshold_days
+    by_run = f"OVER (PARTITION BY {user} ORDER BY _first_row)"
     runs = (
-        usable.groupBy(columns.user, *run_order)
-        .agg(F.count("*").alias("_run_rows"))
-        .withColumns(
-            {
-                "_rows_before": F.coalesce(F.sum("_run_rows").over(earlier), F.lit(0)),
-                "_next_run": F.coalesce(F.lead(columns.date).over(by_run), F.lit(rules.study_end)),
-                "_previous_run": F.lag(columns.expiry).over(by_run),
-            }
+        numbered.groupBy(*run_key)
+        .agg(F.min("_row").alias("_first_row"), F.max("_row").alias("_last_row"))
+        .selectExpr(
+            "*",
+            f"first(_first_row) {by_run} AS _first_row_of_user",
+            f"lead({day}, 1, DATE '{rules.study_end}') {by_run} AS _next_day",
+            f"lag({expiry}) {by_run} AS _last_expiry",
         )
-        .withColumn("session", F.count(F.when(run_churns, 1)).over(earlier))
+        .selectExpr("*", f"count_if(datediff({day}, _last_expiry) > {rules.churn_threshold_days}) {by_run} AS session")
     )
 
-    place = F.col("tx_no") - F.col("_rows_before")
-    following = F.when(place == F.col("_run_rows"), F.col("_next_run")).otherwise(F.col(columns.date))
-    gap = days_between(columns.expiry, following)
-    numbered = number_rows_within(usable, [columns.user], order, "tx_no")
-    return join_null_safe(numbered, runs, [columns.user, *run_order]).select(
-        *transactions.columns,
-        "tx_no",
-        following.alias("next"),
-        gap.alias("days_without_membership"),
-        (gap > rules.churn_threshold_days).alias("churn"),
+    following = f"if(_row = _last_row, _next_day, {day})"
+    return join_null_safe(numbered, runs, run_key).selectExpr(
+        *map(quoted, transactions.columns),
+        "_row - _first_row_of_user + 1 AS tx_no",
+        f"{following} AS next",
+        f"bigint(datediff({following}, {expiry})) AS days_without_membership",
+        f"datediff({following}, {expiry}) > {rules.churn_threshold_days} AS churn",
         "session",
-        _session_id(columns).alias("session_id"),
-        F.when(place == 1, F.col("_previous_run")).otherwise(F.col(columns.expiry)).alias("prev_expire_date"),
+        f"{_session_id(user)} AS session_id",
+        f"if(_row = _first_row, _last_expiry, {expiry}) AS prev_expire_date",
     )

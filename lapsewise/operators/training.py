@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import days_between, with_dates
 from lapsewise.operators.history import History, attach_history, features
+from lapsewise.operators.observations import monthly_observations
+from lapsewise.rules import DEFAULT_RULES
 from lapsewise.sources.schemas import PLAY_COUNTS
 
 OBSERVATION_KEY = ("session_id", "observation_date")
@@ -47,10 +49,12 @@ def with_member_attributes(rows: DataFrame, members: DataFrame) -> DataFrame:
     return rows.join(with_dates(register.select("msno", "entry.*"), "registration_init_time"), "msno", "left")
 
 
-def churn_training_table(observations: DataFrame, tagged_logs: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per labelled observation: its ids, attributes and listening features, then `churn`."""
-    described = with_session_listening(observations, tagged_logs).transform(with_member_attributes, members)
-    return described.select(
+def churn_training_table(
+    sessions: DataFrame, tagged_logs: DataFrame, members: DataFrame, horizon_days: int = DEFAULT_RULES.horizon_days
+) -> DataFrame:
+    """One row per labelled monthly observation: its ids, attributes and listening features, then `churn`."""
+    observations = monthly_observations(with_member_attributes(sessions, members), horizon_days)
+    return with_session_listening(observations, tagged_logs).select(
         "msno", *OBSERVATION_KEY, *SESSION_ATTRIBUTES, *MEMBER_ATTRIBUTES, *LISTENING_COLUMNS, "churn"
     )
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lapsewise.functions.dates import with_dates
 from lapsewise.operators.asof import tag_logs
 from lapsewise.operators.cleaning import KEPT, report_invalid_dates, usable_transactions, with_verdict
-from lapsewise.operators.observations import monthly_observations
 from lapsewise.operators.sessions import sessionize
 from lapsewise.operators.training import churn_training_table
 from lapsewise.rules import DEFAULT_RULES, StudyRules
@@ -80,5 +79,5 @@ def store_training_table(
     sessions: DataFrame, tagged_logs: DataFrame, members: DataFrame, output_dir: str, rules: StudyRules = DEFAULT_RULES
 ) -> DataFrame:
     """Store and return the labelled monthly observations with all their features."""
-    table = churn_training_table(monthly_observations(sessions, rules.horizon_days), tagged_logs, members)
+    table = churn_training_table(sessions, tagged_logs, members, rules.horizon_days)
     return write_table(table, table_path(output_dir, TRAINING_TABLE))

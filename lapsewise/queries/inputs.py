@@ -6,7 +6,8 @@ from lapsewise.functions.dates import with_dates
 from lapsewise.operators.asof import tag_logs
 from lapsewise.operators.observations import monthly_observations
 from lapsewise.operators.sessions import sessionize
-from lapsewise.operators.training import churn_training_table
+from lapsewise.operators.training import churn_training_table, with_member_attributes
+from lapsewise.sources.layouts import on_all_cores
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import read_table
 
@@ -26,6 +27,12 @@ def observations_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_observations(sessions_of(spark, data_dir))
 
 
+def described_observations_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled monthly observations, with all columns of their sessions and members."""
+    members = read_table(spark, data_dir, "members")
+    return monthly_observations(with_member_attributes(sessions_of(spark, data_dir), members))
+
+
 def dated_logs_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """All logs, with `date` parsed and null where it is invalid."""
     return with_dates(read_table(spark, data_dir, "user_logs"), "date")
@@ -36,10 +43,16 @@ def tagged_logs_of(spark: SparkSession, data_dir: str, sessions: DataFrame) -> D
     return tag_logs(read_table(spark, data_dir, "user_logs"), sessions)
 
 
+def stored_tagged_logs_of(spark: SparkSession, data_dir: str, sessions: DataFrame) -> DataFrame:
+    """The tagged logs in a scratch table, for a query that reads them more than once."""
+    logs = on_all_cores(read_table(spark, data_dir, "user_logs"))
+    return materialize(tag_logs(logs, sessions).drop("msno", "session_start_date"), "tagged-logs")
+
+
 def training_table_from(sessions: DataFrame, tagged_logs: DataFrame, data_dir: str) -> DataFrame:
     """The training table of given sessions and logs, in a scratch table."""
     members = read_table(sessions.sparkSession, data_dir, "members")
-    return materialize(churn_training_table(monthly_observations(sessions), tagged_logs, members), "training")
+    return materialize(churn_training_table(sessions, tagged_logs, members), "training")
 
 
 def training_table_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from lapsewise.operators.cohorts import key_membership, random_cohorts, restrict
 from lapsewise.operators.frames import stack
 from lapsewise.operators.observations import STRATEGIES, observable_sessions, observe, with_horizon_label
 from lapsewise.operators.reports import prevalence_by_date
-from lapsewise.operators.training import MEMBER_ATTRIBUTES, SESSION_ATTRIBUTES, with_member_attributes
-from lapsewise.queries.inputs import observations_of, sessions_of
+from lapsewise.operators.training import MEMBER_ATTRIBUTES, SESSION_ATTRIBUTES
+from lapsewise.queries.inputs import described_observations_of, observations_of, sessions_of
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def union_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each labelled monthly observation its session's and its member's attributes."""
-    described = with_member_attributes(observations_of(spark, data_dir), read_table(spark, data_dir, "members"))
+    described = described_observations_of(spark, data_dir)
     return described.select("msno", "session_id", "observation_date", *SESSION_ATTRIBUTES, *MEMBER_ATTRIBUTES, "churn")
 
 

@@ -13,8 +13,13 @@ from lapsewise.operators.reports import (
     returns_by_churn_month,
     subscriber_flow,
 )
-from lapsewise.operators.training import with_member_attributes
-from lapsewise.queries.inputs import dated_logs_of, observations_of, sessions_of, stored_sessions_of
+from lapsewise.queries.inputs import (
+    dated_logs_of,
+    described_observations_of,
+    observations_of,
+    sessions_of,
+    stored_sessions_of,
+)
 from lapsewise.runtime import run_concurrently
 from lapsewise.sources.scratch import materialize, output_folder
 from lapsewise.sources.tables import read_table, table_path, write_table
@@ -78,8 +83,7 @@ def label_horizon_sweep(spark: SparkSession, data_dir: str, horizons: Sequence[i
 
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the churn rate down by member and plan attributes."""
-    described = with_member_attributes(observations_of(spark, data_dir), read_table(spark, data_dir, "members"))
-    return prevalence_by_segment(described, SEGMENT_ATTRIBUTES)
+    return prevalence_by_segment(described_observations_of(spark, data_dir), SEGMENT_ATTRIBUTES)
 
 
 def monthly_subscriber_flow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+from lapsewise.functions.text import quoted
+
 
 @dataclass(frozen=True)
 class StudyRules:
@@ -40,6 +42,11 @@ class TransactionColumns:
     expiry: str = "membership_expire_date"
     tie_breakers: tuple[str, ...] = ()
 
+    @property
+    def in_sql(self) -> tuple[str, str, str]:
+        """User, date and expiry as they are written in SQL."""
+        return quoted(self.user), quoted(self.date), quoted(self.expiry)
+
     def same_day_order(self, columns: list[str]) -> list[str]:
         """All of `columns` but user and date, in the order in which they break ties."""
         ranked = dict.fromkeys([*self.tie_breakers, self.expiry, *columns])

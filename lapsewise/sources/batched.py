@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lapsewise.operators.frames import join_null_safe
 from lapsewise.sources.files import Location
+from lapsewise.sources.layouts import write_one_file_per_partition
 from lapsewise.sources.tables import write_table
 
 Batch = int | str
@@ -17,7 +18,7 @@ Batch = int | str
 INITIAL = "initial"
 
 _COMMIT_FILE = re.compile(r"\d+-([\w-]+)\.json")
-_BUCKET = "_bucket"
+_PART_FILE = re.compile(r"part-(\d+)-.*\.parquet")
 
 
 def _batch_name(batch: Batch) -> str:
@@ -50,10 +51,10 @@ class AppendTable:
 class MergeTable:
     """A table in hash buckets, of which a batch rewrites only those that it touches.
 
-    A batch writes its buckets to a new folder, then one small commit file that names the current folder
+    A batch writes its buckets to a new folder, then one small commit file that names the current file
     of every bucket. That file is also the record that the batch is applied, so a stop at any point leaves
     either the old table or the new one. There must be one writer at a time. Nothing is ever deleted;
-    `unused_folders` lists what a retention job may remove.
+    `unused_files` lists what a retention job may remove.
 
     Args:
         bucket_by: rows that agree in these columns lie in one file.
@@ -100,12 +101,13 @@ class MergeTable:
     def read(self, after_batch: Batch | None = None) -> DataFrame:
         """The current rows, or those just after an earlier batch."""
         commit = self._commit(after_batch)
-        return self._read_folders(commit, commit["folders"].values())
+        return self._read_files(commit, commit["files"].values())
 
-    def unused_folders(self) -> list[str]:
-        """The folders of superseded and of abandoned batches."""
-        in_use = {folder.partition("/")[0] for folder in self._commit()["folders"].values()}
-        return [(self._data / name).path for name in self._data.children() if name not in in_use]
+    def unused_files(self) -> list[str]:
+        """The files that later batches have superseded, and those of abandoned batches."""
+        in_use = set(self._commit()["files"].values())
+        stored = (f"{folder}/{name}" for folder in self._data.children() for name in (self._data / folder).children())
+        return [f"{self._data.path}/{file}" for file in stored if file.endswith(".parquet") and file not in in_use]
 
     def upsert(self, batch: Batch, rows: DataFrame, key: Sequence[str]) -> None:
         """Store `rows` in place of those with the same `key`, computing them only once."""
@@ -132,19 +134,19 @@ class MergeTable:
         if _batch_name(batch) in applied:
             return
 
-        content, n_buckets, folders = insert, self._n_buckets, {}
+        content, n_buckets, files = insert, self._n_buckets, {}
         if applied:
             previous = self._commit()
-            n_buckets, folders = previous["n_buckets"], previous["folders"]
+            n_buckets, files = previous["n_buckets"], previous["files"]
             buckets = (delete if touched is None else touched).select(self._bucket(n_buckets)).distinct().collect()
-            stored = self._read_folders(previous, [folders.pop(str(b)) for (b,) in buckets if str(b) in folders])
+            stored = self._read_files(previous, [files.pop(str(b)) for (b,) in buckets if str(b) in files])
             content = join_null_safe(stored, delete, delete.columns, "left_anti").unionByName(insert)
 
         (self._commits / f"{len(applied):010}-{batch}.json").write_json(
             {
                 "schema": content.schema.jsonValue(),
                 "n_buckets": n_buckets,
-                "folders": folders | self._write_buckets(content, n_buckets, f"{batch}-{uuid.uuid4().hex[:8]}"),
+                "files": files | self._write_buckets(content, n_buckets, f"{batch}-{uuid.uuid4().hex[:8]}"),
                 "properties": dict(properties or {}),
             }
         )
@@ -152,15 +154,14 @@ class MergeTable:
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self._bucket_by), F.lit(n_buckets)).cast("int")
 
-    def _read_folders(self, commit: dict, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._data.path}/{folder}" for folder in folders]
+    def _read_files(self, commit: dict, files: Iterable[str]) -> DataFrame:
+        paths = [f"{self._data.path}/{file}" for file in files]
         return self._spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*paths)
 
-    def _write_buckets(self, rows: DataFrame, n_buckets: int, name: str) -> dict[str, str]:
-        """Write one file per bucket that has rows, and return each such bucket's folder."""
-        target = self._data / name
-        placed = rows.repartitionById(n_buckets, self._bucket(n_buckets)).withColumn(_BUCKET, self._bucket(n_buckets))
-        writer = placed.sortWithinPartitions(_BUCKET, *self._bucket_by, *self._sort_by).write
-        writer.option("maxRecordsPerFile", 0).partitionBy(_BUCKET).parquet(target.path)
-        written = [child for child in target.children() if child.startswith(f"{_BUCKET}=")]
-        return {child.partition("=")[2]: f"{name}/{child}" for child in written}
+    def _write_buckets(self, rows: DataFrame, n_buckets: int, folder: str) -> dict[str, str]:
+        """Write one file per bucket that has rows, and return each such bucket's file."""
+        target = self._data / folder
+        placed = rows.repartitionById(n_buckets, self._bucket(n_buckets))
+        write_one_file_per_partition(placed.sortWithinPartitions(*self._bucket_by, *self._sort_by), target.path)
+        parts = filter(None, map(_PART_FILE.fullmatch, target.children()))
+        return {str(int(part[1])): f"{folder}/{part[0]}" for part in parts}

@@ -17,7 +17,8 @@ MAX_KEYS_PER_FILE = 100_000
 _TARGET_FILL = 0.9
 
 
-def _write_one_file_per_partition(frame: DataFrame, path: str) -> DataFrame:
+def write_one_file_per_partition(frame: DataFrame, path: str) -> DataFrame:
+    """Write partition n as the file `part-n-...`, in place of any earlier folder, and return the stored rows."""
     frame.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -27,6 +28,12 @@ def files_for(scan: DataFrame) -> int:
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """A stored table, dealt out to all cores if it has so few splits that most would idle through costly work."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *scan.columns) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def _fullest_hash_bucket(keys: DataFrame, key: str, n_buckets: int) -> int:
     return keys.groupBy(F.pmod(F.hash(key), F.lit(n_buckets))).count().agg(F.max("count")).first()[0]
 
@@ -64,7 +71,7 @@ def write_keyed(
     if hottest:
         own_file = F.coalesce(F.array_position(F.lit(hottest), F.col(key)), F.lit(0)).cast("int")
         placed = enrich(hot).repartitionById(len(hottest) + 1, own_file).unionByName(unpartitioned(placed))
-    return _write_one_file_per_partition(placed, path)
+    return write_one_file_per_partition(placed, path)
 
 
 def write_in_order(frame: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
@@ -72,4 +79,4 @@ def write_in_order(frame: DataFrame, path: str, order: Sequence[str]) -> DataFra
 
     Spark pads file numbers to five digits, which holds for up to 100,000 shuffle partitions.
     """
-    return _write_one_file_per_partition(number_rows(frame, order).select("position", *frame.columns), path)
+    return write_one_file_per_partition(number_rows(frame, order).select("position", *frame.columns), path)

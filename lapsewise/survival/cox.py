@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.operators.frames import constants
-from lapsewise.operators.ordering import SLICE, sorted_slices, with_preceding_totals
+from lapsewise.operators.frames import constants, stack
+from lapsewise.operators.ordering import SLICE_COLUMNS, sorted_slices, with_preceding_totals
 from lapsewise.sources.scratch import checkpoint
 from lapsewise.survival.spells import has_ended, usable_spells
 
@@ -66,10 +66,6 @@ def fit_proportional_hazards(spells: DataFrame, covariates: Mapping[str, Column]
     )
 
 
-def _ledger_order() -> list[Column]:
-    return [F.desc("duration"), F.col("n_ended").asc_nulls_first()]
-
-
 def _risk_ledger(spells: DataFrame, names: list[str]) -> DataFrame:
     """Spell counts by falling duration, each duration closed by a row that counts its events.
 
@@ -77,33 +73,33 @@ def _risk_ledger(spells: DataFrame, names: list[str]) -> DataFrame:
     """
     entries = spells.groupBy("duration", *names).agg(F.count("*").alias("n_spells"))
     endings = spells.where(has_ended()).groupBy("duration").agg(F.count("*").alias("n_ended"))
-    sliced = sorted_slices(entries.unionByName(endings, allowMissingColumns=True), _ledger_order())
+    sliced = sorted_slices(stack([entries, endings]), [F.desc("duration"), F.asc_nulls_first("n_ended")])
     # Stored as the running sums want it, so that no Newton step has to shuffle or sort it again.
-    n_tasks = sliced.rdd.getNumPartitions()
-    return checkpoint(sliced.repartition(n_tasks, SLICE).sortWithinPartitions(SLICE, *_ledger_order()))
+    slice_no, place = SLICE_COLUMNS
+    return checkpoint(sliced.repartition(sliced.rdd.getNumPartitions(), slice_no).sortWithinPartitions(slice_no, place))
 
 
 def _likelihood(ledger: DataFrame, names: list[str], event_sums: np.ndarray, b: np.ndarray) -> _Likelihood:
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    x = [F.col(name) for name in names]
-    risk = F.col("n_spells") * F.exp(sum(float(weight) * column for weight, column in zip(b, x)))
+    singles = range(len(names))
+    pairs = list(combinations_with_replacement(singles, 2))
+    risk = f"n_spells * exp({' + '.join(f'{weight!r}D * {name}' for weight, name in zip(b.tolist(), names))})"
     terms = {
-        "s": F.col("risk"),
-        **{f"s_{i}": F.col("risk") * x[i] for i in range(len(names))},
-        **{f"s_{i}_{j}": F.col("risk") * x[i] * x[j] for i, j in pairs},
+        "s": "risk",
+        **{f"s_{i}": f"risk * {names[i]}" for i in singles},
+        **{f"s_{i}_{j}": f"risk * {names[i]} * {names[j]}" for i, j in pairs},
     }
-    risk_sets = with_preceding_totals(ledger.withColumn("risk", risk), [], _ledger_order(), terms)
-
-    def mean(*indices: int) -> Column:
-        return F.try_divide("_".join(["s", *map(str, indices)]), "s")
-
-    def over_events(value: Column) -> Column:
-        return F.sum(F.col("n_ended") * F.coalesce(value, F.lit(float("nan"))))
-
-    sums = risk_sets.where(F.col("n_ended").isNotNull()).agg(
-        over_events(F.log("s")).alias("log_risk"),
-        F.array(*(over_events(mean(i)) for i in range(len(names)))).alias("expected"),
-        F.array(*(over_events(mean(i, j) - mean(i) * mean(j)) for i, j in pairs)).alias("covariances"),
+    risk_sets = with_preceding_totals(ledger.selectExpr("*", f"{risk} AS risk"), [], terms)
+
+    def over_events(value: str) -> str:
+        """A step so long that a risk set underflows must spoil the sum, and not drop out of it."""
+        return f"sum(n_ended * if(s > 0, {value}, double('NaN')))"
+
+    means = (over_events(f"s_{i} / s") for i in singles)
+    covariances = (over_events(f"s_{i}_{j} / s - (s_{i} / s) * (s_{j} / s)") for i, j in pairs)
+    sums = risk_sets.selectExpr(
+        f"{over_events('ln(s)')} AS log_risk",
+        f"array({', '.join(means)}) AS expected",
+        f"array({', '.join(covariances)}) AS covariances",
     ).first()
     information = np.zeros((len(names), len(names)))
     for (i, j), covariance in zip(pairs, sums.covariances):
