@@ -7,14 +7,10 @@ from lapsewise.operators.asof import tag_logs
 from lapsewise.operators.cohorts import restrict_to
 from lapsewise.operators.frames import stack
 from lapsewise.operators.history import Feature, attach_history
-from lapsewise.operators.training import (
-    LISTENING_COLUMNS,
-    OBSERVATION_KEY,
-    listening_history,
-    with_session_listening,
-)
+from lapsewise.operators.training import LISTENING_COLUMNS, LISTENING_FEATURES, OBSERVATION_KEY, listening_history
 from lapsewise.sources.batched import INITIAL, AppendTable, Batch, MergeTable
-from lapsewise.sources.scratch import materialize
+
+_N_LATE_LOGS = Feature("is_late", "sum", alias="n_late_logs")
 
 
 class TrainingStore:
@@ -34,7 +30,7 @@ class TrainingStore:
 
     def initialize(self, training_table: DataFrame) -> None:
         """Store the table as first built, unless that has been done."""
-        rows = training_table.withColumn("n_late_logs", F.lit(0).cast("long"))
+        rows = training_table.withColumn(_N_LATE_LOGS.name, F.lit(0).cast("long"))
         self.table.merge(INITIAL, delete=rows.select(*OBSERVATION_KEY), insert=rows)
 
     def read(self) -> DataFrame:
@@ -48,19 +44,17 @@ class TrainingStore:
         tagged = tag_logs(logs, self._sessions).where(F.col("session_id").isNotNull())
         arrivals = self._late_logs.append(batch, tagged)
 
-        n_new = Feature("date", "len")
-        candidates = restrict_to(self.read().drop(*LISTENING_COLUMNS), arrivals, "session_id")
-        counted = attach_history(
-            candidates, listening_history(arrivals, "session_id"), [n_new], key="session_id", date="observation_date"
-        )
-        stale = materialize(
-            counted.where(F.col(n_new.name) > 0)
-            .withColumn("n_late_logs", F.col("n_late_logs") + F.col(n_new.name))
-            .drop(n_new.name),
-            "stale-observations",
-        )
+        earliest = arrivals.groupBy("session_id").agg(F.min("date").alias("earliest_arrival"))
+        stale = self.read().join(earliest, "session_id").where("earliest_arrival < observation_date")
 
         late_batches = [name for name in self.table.batches() if name != INITIAL]
-        all_logs = stack([self._tagged_logs, self._late_logs.read([*late_batches, batch])])
-        fresh = with_session_listening(stale, restrict_to(all_logs, stale, "session_id"))
+        late_logs = self._late_logs.read([*late_batches, batch]).withColumn("is_late", F.lit(1))
+        all_logs = restrict_to(stack([self._tagged_logs, late_logs]), arrivals, "session_id")
+        fresh = attach_history(
+            stale.drop("earliest_arrival", _N_LATE_LOGS.name, *LISTENING_COLUMNS),
+            listening_history(all_logs, "session_id"),
+            [*LISTENING_FEATURES, _N_LATE_LOGS],
+            key="session_id",
+            date="observation_date",
+        )
         self.table.merge(batch, delete=stale.select(*OBSERVATION_KEY), insert=fresh)

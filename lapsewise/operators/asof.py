@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import with_dates
+from lapsewise.functions.text import quoted
 from lapsewise.operators.skew import unpartitioned
 
 _SPANS_PER_PAGE = 32
@@ -14,32 +15,34 @@ _SPANS_PER_PAGE = 32
 _COVERS_DAY = "({0}_from IS NULL OR {0}_from <= _on) AND ({0}_until IS NULL OR _on IS NULL OR _on < {0}_until)"
 
 
-def join_spans(rows: DataFrame, spans: DataFrame, *, key: str, date: str, how: str = "inner") -> DataFrame:
-    """Give each row the `_span_key` and `_value` of the span of its key that covers its date.
+def join_spans(rows: DataFrame, spans: DataFrame, *, key: str, date: str) -> DataFrame:
+    """Give each row the `_span_no` and `_value` of the span of its key that covers its date, or nulls.
 
     The spans of a `_span_key` are adjacent ranges of days, `_from` included and `_until` not, numbered
     in order by `_span_no`. They are packed into pages, and a row is compared with its key's pages and
     then with the spans of one page: some 60 comparisons even for a key that changes daily for two years.
-    The large side only goes through an equi-join, which Spark can broadcast or split on skew.
+    `rows` only goes through the outer side of an equi-join, which Spark never broadcasts and can split.
     """
-    pages = spans.groupBy("_span_key", F.expr(f"_span_no div {_SPANS_PER_PAGE}").alias("_page_no")).agg(
-        F.min_by("_from", "_span_no").alias("_page_from"),
-        F.max_by("_until", "_span_no").alias("_page_until"),
-        F.collect_list(F.struct("_from", "_until", "_value")).alias("_page"),
+    pages = spans.groupBy("_span_key", F.expr(f"_span_no div {_SPANS_PER_PAGE} AS _page_no")).agg(
+        F.expr("min_by(_from, _span_no) AS _page_from"),
+        F.expr("max_by(_until, _span_no) AS _page_until"),
+        F.expr("collect_list(struct(_span_no, _from, _until, _value)) AS _page"),
     )
-    on_page = (F.col(key) == F.col("_span_key")) & F.expr(_COVERS_DAY.format("_page"))
-    paged = rows.withColumn("_on", F.col(date)).join(unpartitioned(pages), on_page, how)
+    on_page = F.expr(f"{quoted(key)} = _span_key AND {_COVERS_DAY.format('_page')}")
+    paged = rows.selectExpr("*", f"{quoted(date)} AS _on").join(unpartitioned(pages), on_page, "left")
     covering = paged.selectExpr("*", "inline_outer(_page)").where(_COVERS_DAY.format(""))
-    return covering.drop("_on", "_page_no", "_page_from", "_page_until", "_page", "_from", "_until")
+    return covering.drop("_on", "_from", "_until", *pages.columns)
 
 
 def _validity_spans(changes: DataFrame, key: str, date: str, columns: Sequence[str]) -> DataFrame:
     """Cut each key's time into spans with a constant `_value`, which is null before the first change."""
-    dated = changes.where(F.col(key).isNotNull() & F.col(date).isNotNull()).select(
-        F.col(key).alias("_span_key"), F.col(date).alias("_from"), F.struct(*columns).alias("_value")
+    by_date = "OVER (PARTITION BY _span_key ORDER BY _from, _value)"
+    value = f"struct({', '.join(map(quoted, columns))})"
+    linked = (
+        changes.selectExpr(f"{quoted(key)} AS _span_key", f"{quoted(date)} AS _from", f"{value} AS _value")
+        .where("_span_key IS NOT NULL AND _from IS NOT NULL")
+        .selectExpr("*", f"lead(_from) {by_date} AS _until", f"row_number() {by_date} AS _span_no")
     )
-    by_date = Window.partitionBy("_span_key").orderBy("_from", "_value")
-    linked = dated.withColumns({"_until": F.lead("_from").over(by_date), "_span_no": F.row_number().over(by_date)})
     own = "struct(_span_no, _from, _until, _value)"
     before = "struct(0 AS _span_no, NULL AS _from, _from AS _until, NULL AS _value)"
     return linked.selectExpr("_span_key", f"inline(if(_span_no = 1, array({before}, {own}), array({own})))")
@@ -63,10 +66,10 @@ def asof_join(
     `known_key_flag` names a further column: whether the key has a change at any date. `rows` may be a stream.
     """
     spans = _validity_spans(changes, changes_key or key, changes_date or date, columns)
-    joined = join_spans(rows, spans, key=key, date=date, how="left").select("*", "_value.*")
+    joined = join_spans(rows, spans, key=key, date=date).select("*", "_value.*")
     if known_key_flag:
-        joined = joined.withColumn(known_key_flag, F.isnotnull("_span_key"))
-    return joined.drop("_span_key", "_value")
+        joined = joined.withColumn(known_key_flag, F.isnotnull("_span_no"))
+    return joined.drop("_span_no", "_value")
 
 
 def with_sessions(

@@ -1,32 +1,46 @@
-"""The spread and shape of a history, from central moments that are merged over its periods."""
+"""The spread and shape of a history, from sums of powers that add up over its periods.
 
-from collections.abc import Sequence
+Powers about zero would cancel wherever the values are large beside their spread. So a period's values
+are grouped into bands, Spark's stable aggregates describe the small offsets within each band, and the
+powers are taken about a point in the key's first period, which is part of all its histories.
+"""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.text import quoted
 from lapsewise.operators.history.periods import accumulate, rows_by_period
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History
+from lapsewise.operators.skew import unpartitioned
+from lapsewise.sources.scratch import materialize
 
-# One period's moments. In all templates, `#` stands for the number of the column.
-_OF_PERIOD = {
+# In all templates, `#` stands for the number of the column and `{x}` for its value.
+_BAND = "rint({x} / 4096) * 4096"
+_OFFSET = f"({{x}} - {_BAND})"
+_OF_BAND = {
     "n#": "count({x})",
     "low#": "min({x})",
     "high#": "max({x})",
-    "mean#": "avg({x})",
-    "c2_#": "var_pop({x})",
-    "c3_#": "coalesce(skewness({x}) * pow(var_pop({x}), 1.5), 0)",
-    "c4_#": "coalesce((kurtosis({x}) + 3) * pow(var_pop({x}), 2), 0)",
+    "mean#": f"avg({_OFFSET})",
+    "c2_#": f"var_pop({_OFFSET})",
+    "c3_#": f"coalesce(skewness({_OFFSET}) * pow(var_pop({_OFFSET}), 1.5), 0)",
+    "c4_#": f"coalesce((kurtosis({_OFFSET}) + 3) * pow(var_pop({_OFFSET}), 2), 0)",
 }
+_ORIGIN = {"origin#": f"min(if(n# > 0, struct({DAY}, -n#, band# + mean# AS centre), NULL)).centre"}
 
-# Its sums of powers about a point `d#` below its mean. Such sums add up over the periods.
-_POWER_SUMS = {
-    "s1_#": "n# * d#",
-    "s2_#": "n# * (c2_# + d# * d#)",
-    "s3_#": "n# * (c3_# + d# * (3 * c2_# + d# * d#))",
-    "s4_#": "n# * (c4_# + d# * (4 * c3_# + d# * (6 * c2_# + d# * d#)))",
+# A band's mean lies `d#` above the origin.
+_OF_PERIOD = {
+    "n#": "sum(n#)",
+    "low#": "min(low#)",
+    "high#": "max(high#)",
+    "s1_#": "sum(n# * d#)",
+    "s2_#": "sum(n# * (c2_# + d# * d#))",
+    "s3_#": "sum(n# * (c3_# + d# * (3 * c2_# + d# * d#)))",
+    "s4_#": "sum(n# * (c4_# + d# * (4 * c3_# + d# * (6 * c2_# + d# * d#))))",
 }
+_MERGES = {**dict.fromkeys(_OF_PERIOD, F.sum), "low#": F.min, "high#": F.max}
 
 _SHIFT = "(s1_# / n#)"
 _M2 = f"greatest(s2_# / n# - pow({_SHIFT}, 2), 0)"
@@ -42,28 +56,23 @@ FORMULAS = {
 
 
 def running_moments(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """The features with an operation in `FORMULAS`, for each probe that has a history.
-
-    Powers are taken about the mean of a key's first period, which is part of all its histories. About
-    zero they would cancel wherever the values are large beside their spread.
-    """
+    """The features with an operation in `FORMULAS`, for each probe that has a history."""
     columns = list(dict.fromkeys(feature.column for feature in features))
 
     def of(column: str, template: str) -> str:
         return template.replace("#", str(columns.index(column))).format(x=f"double({quoted(column)})")
 
-    def for_all_columns(templates: dict[str, str]) -> dict:
-        return {of(column, name): F.expr(of(column, sql)) for column in columns for name, sql in templates.items()}
+    def per_column(templates: Mapping[str, str]) -> list[Column]:
+        return [F.expr(of(column, f"{sql} AS {name}")) for column in columns for name, sql in templates.items()]
 
-    so_far = Window.partitionBy(KEY).orderBy(DAY).rowsBetween(Window.unboundedPreceding, 0)
-    means = for_all_columns({"d#": "mean#"})
+    bands = rows_by_period(history, probes).groupBy(KEY, DAY, *per_column({"band#": _BAND})).agg(*per_column(_OF_BAND))
+    bands = materialize(bands, "bands")
+    origins = bands.groupBy(KEY).agg(*per_column(_ORIGIN))
     periods = (
-        rows_by_period(history, probes)
+        unpartitioned(bands.join(unpartitioned(origins), KEY))
+        .select("*", *per_column({"d#": "band# - origin# + mean#"}))
         .groupBy(KEY, DAY)
-        .agg(*(moment.alias(name) for name, moment in for_all_columns(_OF_PERIOD).items()))
-        .withColumns({name: mean - F.first(mean, ignorenulls=True).over(so_far) for name, mean in means.items()})
-        .withColumns(for_all_columns(_POWER_SUMS))
+        .agg(*per_column(_OF_PERIOD))
     )
-    merges = {"low#": F.min, "high#": F.max, **dict.fromkeys(["n#", *_POWER_SUMS], F.sum)}
-    merged = accumulate(periods, probes, {of(c, name): merge for c in columns for name, merge in merges.items()})
+    merged = accumulate(periods, probes, {of(c, name): merge for c in columns for name, merge in _MERGES.items()})
     return merged.select(KEY, DAY, *(F.expr(of(f.column, FORMULAS[f.operation])).alias(f.name) for f in features))

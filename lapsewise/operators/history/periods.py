@@ -25,8 +25,8 @@ def rows_by_period(history: History, probes: DataFrame) -> DataFrame:
         F.col(DAY).alias("_until"),
         F.col(DAY).alias("_value"),
     )
-    placed = join_spans(history.dated_rows(), periods, key=KEY, date=DAY)
-    return unpartitioned(placed.drop(DAY, "_span_key").withColumnRenamed("_value", DAY))
+    placed = join_spans(history.dated_rows(), periods, key=KEY, date=DAY).where("_value IS NOT NULL")
+    return unpartitioned(placed.drop(DAY, "_span_no").withColumnRenamed("_value", DAY))
 
 
 def accumulate(periods: DataFrame, probes: DataFrame, merges: Mapping[str, Callable[[str], Column]]) -> DataFrame:

@@ -7,9 +7,20 @@ from lapsewise.operators.asof import tag_logs
 from lapsewise.operators.observations import monthly_observations
 from lapsewise.operators.sessions import sessionize
 from lapsewise.operators.training import churn_training_table, with_member_attributes
+from lapsewise.plans.preparation import quarantine_path
+from lapsewise.sources.csv_files import lines_of_unknown_tables, write_delivery
 from lapsewise.sources.layouts import on_all_cores
+from lapsewise.sources.schemas import CSV_TABLES
 from lapsewise.sources.scratch import materialize
-from lapsewise.sources.tables import read_table
+from lapsewise.sources.tables import read_table, write_table
+
+
+def unpack_archive(spark: SparkSession, data_dir: str, output_dir: str) -> str:
+    """Lay `csv_lines` out as CSV files, quarantine the lines of unknown tables, and return the files' folder."""
+    lines, csv_dir = read_table(spark, data_dir, "csv_lines"), f"{output_dir}/delivery"
+    write_delivery(lines, csv_dir, CSV_TABLES)
+    write_table(lines_of_unknown_tables(lines, CSV_TABLES), quarantine_path(output_dir, "unknown_table_lines"))
+    return csv_dir
 
 
 def sessions_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,22 +7,14 @@ from lapsewise.functions.numbers import sum_or_zero
 from lapsewise.operators.cleaning import date_validity
 from lapsewise.operators.frames import stack
 from lapsewise.plans.preparation import convert_delivery, quarantine_path, store_clean_transactions
-from lapsewise.queries.inputs import dated_logs_of
-from lapsewise.sources.csv_files import infer_columns, lines_of_unknown_tables, rejected_lines, write_delivery
+from lapsewise.queries.inputs import dated_logs_of, unpack_archive
+from lapsewise.sources.csv_files import infer_columns, rejected_lines
 from lapsewise.sources.layouts import MAX_KEYS_PER_FILE, write_in_order, write_keyed
 from lapsewise.sources.schemas import CSV_TABLES, DATE_NUMBER_COLUMNS, PLAY_COUNTS
 from lapsewise.sources.scratch import output_folder
 from lapsewise.sources.tables import read_table, table_path, write_table
 
 
-def unpack_archive(spark: SparkSession, data_dir: str, output_dir: str) -> str:
-    """Lay `csv_lines` out as CSV files, quarantine the lines of unknown tables, and return the files' folder."""
-    lines, csv_dir = read_table(spark, data_dir, "csv_lines"), f"{output_dir}/delivery"
-    write_delivery(lines, csv_dir, CSV_TABLES)
-    write_table(lines_of_unknown_tables(lines, CSV_TABLES), quarantine_path(output_dir, "unknown_table_lines"))
-    return csv_dir
-
-
 def csv_to_parquet(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

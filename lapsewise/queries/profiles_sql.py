@@ -61,10 +61,12 @@ observed AS (
 ), expected AS (
     SELECT a.name AS column_a, b.name AS column_b, a.value AS value_a, b.value AS value_b,
            n, a.n_rows * b.n_rows / n AS n_expected
-    FROM margins a JOIN margins b ON a.name < b.name, (SELECT count(*) AS n FROM discrete)
-)
+    FROM margins a, margins b, (SELECT count(*) AS n FROM discrete)
+), names AS (SELECT unnest({list(DISCRETE_SESSION_COLUMNS)}) AS name),
+pairs AS (SELECT a.name AS column_a, b.name AS column_b FROM names a JOIN names b ON a.name < b.name)
 SELECT column_a, column_b, count(DISTINCT value_a) AS n_categories_a, count(DISTINCT value_b) AS n_categories_b,
-       sum((coalesce(n_observed, 0) - n_expected) ** 2 / n_expected) AS chi_square,
+       coalesce(sum((coalesce(n_observed, 0) - n_expected) ** 2 / n_expected), 0) AS chi_square,
        sqrt(chi_square / max(n) / nullif(least(n_categories_a, n_categories_b) - 1, 0)) AS cramers_v
-FROM expected LEFT JOIN observed USING (column_a, column_b, value_a, value_b) GROUP BY column_a, column_b
+FROM pairs LEFT JOIN expected USING (column_a, column_b) LEFT JOIN observed USING (column_a, column_b, value_a, value_b)
+GROUP BY column_a, column_b
 """

@@ -1,6 +1,7 @@
 """The definitions that every job of one study must share."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, fields
 from datetime import date
 
 from lapsewise.functions.text import quoted
@@ -28,6 +29,16 @@ class StudyRules:
         if self.horizon_days < 1:
             raise ValueError("horizon_days must be positive")
 
+    def as_text(self) -> dict[str, str]:
+        """The rules by name, for storing beside a table."""
+        return {name: str(value) for name, value in asdict(self).items()}
+
+    @classmethod
+    def from_text(cls, rules: Mapping[str, str]) -> "StudyRules":
+        """Rules from ISO dates and numbers by name, with the defaults for those left out."""
+        parsers = {field.name: date.fromisoformat if field.type is date else int for field in fields(cls)}
+        return cls(**{name: parsers[name](text) for name, text in rules.items()})
+
 
 @dataclass(frozen=True)
 class TransactionColumns:

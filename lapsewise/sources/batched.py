@@ -142,11 +142,13 @@ class MergeTable:
             stored = self._read_files(previous, [files.pop(str(b)) for (b,) in buckets if str(b) in files])
             content = join_null_safe(stored, delete, delete.columns, "left_anti").unionByName(insert)
 
+        written = self._write_buckets(content, n_buckets, f"{batch}-{uuid.uuid4().hex[:8]}")
         (self._commits / f"{len(applied):010}-{batch}.json").write_json(
             {
                 "schema": content.schema.jsonValue(),
                 "n_buckets": n_buckets,
-                "files": files | self._write_buckets(content, n_buckets, f"{batch}-{uuid.uuid4().hex[:8]}"),
+                # Spark writes a file for bucket 0 even without rows; it must not displace an untouched one.
+                "files": written | files,
                 "properties": dict(properties or {}),
             }
         )
