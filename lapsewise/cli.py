@@ -24,7 +24,7 @@ from lapsewise.queries import (
 )
 from lapsewise.rules import DEFAULT_RULES, StudyRules
 from lapsewise.runtime import start_session
-from lapsewise.sources.layouts import MAX_KEYS_PER_FILE
+from lapsewise.sources.layouts import MAX_KEYS_PER_FILE, KeyedLayout
 
 _TOPICS = (
     loading,
@@ -61,7 +61,7 @@ def _run_study(options: argparse.Namespace) -> None:
         from_csv=options.csv,
         rules=StudyRules.from_text({name: getattr(options, name) for name in DEFAULT_RULES.as_text()}),
         boosting=Boosting(options.learning_rate, options.trees, options.depth),
-        max_users_per_file=options.max_users_per_file,
+        log_layout=KeyedLayout(options.max_users_per_file, whole_hot_keys=not options.split_hot_accounts),
         strict=options.strict,
     )
     print("ran:", ", ".join(study.run(options.stage)) or "nothing, all is up to date")
@@ -102,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, default in DEFAULT_RULES.as_text().items():
         study.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}")
     study.add_argument("--max-users-per-file", type=int, default=MAX_KEYS_PER_FILE)
+    study.add_argument("--split-hot-accounts", action="store_true", help="let a very busy account's logs span files")
     study.add_argument("--learning-rate", type=float, default=DEFAULT_BOOSTING.learning_rate)
     study.add_argument("--trees", type=int, default=DEFAULT_BOOSTING.max_iter)
     study.add_argument("--depth", type=int, default=DEFAULT_BOOSTING.max_depth)

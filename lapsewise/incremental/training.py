@@ -9,6 +9,7 @@ from lapsewise.operators.frames import stack
 from lapsewise.operators.history import Feature, attach_history
 from lapsewise.operators.training import LISTENING_COLUMNS, LISTENING_FEATURES, OBSERVATION_KEY, listening_history
 from lapsewise.sources.batched import INITIAL, AppendTable, Batch, MergeTable
+from lapsewise.sources.scratch import materialize
 
 _N_LATE_LOGS = Feature("is_late", "sum", alias="n_late_logs")
 
@@ -45,16 +46,12 @@ class TrainingStore:
         arrivals = self._late_logs.append(batch, tagged)
 
         earliest = arrivals.groupBy("session_id").agg(F.min("date").alias("earliest_arrival"))
-        stale = self.read().join(earliest, "session_id").where("earliest_arrival < observation_date")
+        affected = self.read().join(earliest, "session_id").where("earliest_arrival < observation_date")
+        stale = materialize(affected.drop("earliest_arrival", _N_LATE_LOGS.name, *LISTENING_COLUMNS), "stale")
 
         late_batches = [name for name in self.table.batches() if name != INITIAL]
         late_logs = self._late_logs.read([*late_batches, batch]).withColumn("is_late", F.lit(1))
-        all_logs = restrict_to(stack([self._tagged_logs, late_logs]), arrivals, "session_id")
-        fresh = attach_history(
-            stale.drop("earliest_arrival", _N_LATE_LOGS.name, *LISTENING_COLUMNS),
-            listening_history(all_logs, "session_id"),
-            [*LISTENING_FEATURES, _N_LATE_LOGS],
-            key="session_id",
-            date="observation_date",
-        )
+        all_logs = restrict_to(stack([self._tagged_logs, late_logs]), stale, "session_id")
+        history, wanted = listening_history(all_logs, "session_id"), [*LISTENING_FEATURES, _N_LATE_LOGS]
+        fresh = attach_history(stale, history, wanted, key="session_id", date="observation_date")
         self.table.merge(batch, delete=stale.select(*OBSERVATION_KEY), insert=fresh)

@@ -92,4 +92,5 @@ def tag_logs(logs: DataFrame, sessions: DataFrame, user: str = "msno", date: str
     That session may have ended long ago. Logs without a date, or from before the user's first session,
     stay untagged. Logs of users who have no session at all are dropped.
     """
-    return with_sessions(logs, sessions, user=user, date=date).where("has_session").drop("has_session")
+    owned = logs.where(F.isnotnull(user))
+    return with_sessions(owned, sessions, user=user, date=date).where("has_session").drop("has_session")

@@ -9,11 +9,18 @@ from lapsewise.functions.draws import random_order
 from lapsewise.operators.frames import each_of, stack
 from lapsewise.operators.ordering import number_rows
 from lapsewise.operators.skew import unpartitioned
+from lapsewise.sources.scratch import materialize
 
 
 def restrict_to(frame: DataFrame, cohort: DataFrame, key: str = "msno") -> DataFrame:
     """The rows of `frame` whose key occurs in `cohort`. Null matches nothing."""
-    return frame.join(unpartitioned(cohort.select(key).distinct()), key, "left_semi").select(*frame.columns)
+    members = unpartitioned(cohort.select(key).distinct())
+    return unpartitioned(frame.join(members, key, "left_semi").select(*frame.columns))
+
+
+def stored_keys(frame: DataFrame, key: str) -> DataFrame:
+    """The distinct keys in a scratch table. Spark then knows its size, and broadcasts it if that is small."""
+    return materialize(frame.select(key).distinct(), "keys")
 
 
 def random_cohorts(frame: DataFrame, sizes: Sequence[int], key: str = "msno", seed: int = 0) -> DataFrame:

@@ -26,7 +26,7 @@ from lapsewise.functions.text import quoted
 from lapsewise.operators.frames import stack
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History
 from lapsewise.operators.history.totals import Totals
-from lapsewise.operators.skew import split_hot_keys
+from lapsewise.operators.skew import split_hot_keys, unpartitioned
 
 _HALF_LIVES_PER_ERA = 256
 _LONGEST_ERA_DAYS = 2**30
@@ -104,7 +104,7 @@ def _timeline(history: History, probes: DataFrame, columns: Sequence[str], total
     """History rows and probes in one table, in which no key has more than a few rows per day."""
     ordinary, hot = split_hot_keys(history.rows.where(F.col(history.key).isNotNull()), history.key)
     whole = replace(history, rows=ordinary).dated_rows().withColumn("_counts", F.lit(True))
-    rows = stack([whole, _day_edges(replace(history, rows=hot), columns, totals)])
+    rows = stack([whole, _day_edges(replace(history, rows=unpartitioned(hot)), columns, totals)])
     return stack([rows.withColumn("_is_probe", F.lit(False)), probes.withColumn("_is_probe", F.lit(True))])
 
 

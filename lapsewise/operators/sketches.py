@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import month_of
+from lapsewise.operators.frames import stack
 
 # 16,384 entries: exact up to that many values, and a standard error of 0.8% beyond. A theta sketch
 # depends only on the set of values, so neither repeats nor row order move its estimate.
 _SKETCH_LOG2_ENTRIES = 14
 
-# Quantiles are off by at most this share of the rows.
-_RANK_ERROR = 0.0005
+# A KLL sketch of this size misplaces a quantile by under 0.03% of the rows, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 12_000
+_SPLITS_PER_MERGE = 512
 _QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
 
 
@@ -39,7 +41,10 @@ def active_users(logs: DataFrame, user: str = "msno", date: str = "date") -> Dat
 
 
 def quick_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact count and range, and estimated distinct values and quantiles, of numeric columns of one type."""
+    """Exact count and range, and estimated distinct values and quantiles, of integer columns.
+
+    The splits' sketches are merged in two steps, so that no task has to take in all of them.
+    """
 
     def summary(name: str) -> Column:
         return F.struct(
@@ -47,11 +52,28 @@ def quick_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.count(name).alias("n_values"),
             F.min(name).alias("min"),
             F.max(name).alias("max"),
-            F.theta_sketch_estimate(F.theta_sketch_agg(name, _SKETCH_LOG2_ENTRIES)).alias("approx_distinct"),
-            F.percentile_approx(name, list(_QUANTILES.values()), int(1 / _RANK_ERROR)).alias("quantiles"),
+            F.theta_sketch_agg(name, _SKETCH_LOG2_ENTRIES).alias("distinct"),
+            F.kll_sketch_agg_bigint(name, _QUANTILE_SKETCH_SIZE).alias("ranks"),
         )
 
-    rows = frame.agg(F.array(*map(summary, columns)).alias("summaries")).select(F.inline("summaries"))
+    ranks = F.kll_merge_agg_bigint("ranks", _QUANTILE_SKETCH_SIZE)
+    shares = F.lit(list(_QUANTILES.values()))
+    rows = (
+        # One row of nulls counts for nothing, and gives an empty table its profile too.
+        stack([frame.select(*columns), frame.sparkSession.range(1, numPartitions=1).select()])
+        .withColumn("_merge_no", F.floor(F.spark_partition_id() / _SPLITS_PER_MERGE))
+        .groupBy("_merge_no")
+        .agg(F.array(*map(summary, columns)).alias("summaries"))
+        .select(F.inline("summaries"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.min("min").alias("min"),
+            F.max("max").alias("max"),
+            F.theta_sketch_estimate(F.theta_union_agg("distinct", _SKETCH_LOG2_ENTRIES)).alias("approx_distinct"),
+            F.when(F.sum("n_values") > 0, F.kll_sketch_get_quantile_bigint(ranks, shares)).alias("quantiles"),
+        )
+    )
     quantiles = {name: F.get("quantiles", index) for index, name in enumerate(_QUANTILES)}
     return rows.withColumns(quantiles).drop("quantiles")
 

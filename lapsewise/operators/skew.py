@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.lapsewise.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
+_SIGHTINGS_OF_A_HOT_KEY = 100
 
 # Bounds the list of hot keys. Any key beyond it holds under a 10,000th of all rows.
 _MAX_HOT_KEYS = 10_000
@@ -25,16 +26,17 @@ class KeySplit(NamedTuple):
     hot: DataFrame
 
 
-def key_sizes(frame: DataFrame, key: str) -> DataFrame:
-    """Each value of `key`, null included, with its number of `_rows`."""
-    return frame.groupBy(key).agg(F.count("*").alias("_rows"))
+def hot_keys(frame: DataFrame, key: str) -> list:
+    """The values of `key`, null included, with more than about `spark.lapsewise.hotKeyRows` rows.
 
-
-def hot_keys(sizes: DataFrame) -> list:
-    """The keys in `key_sizes` with more than `spark.lapsewise.hotKeyRows` rows, largest first."""
-    limit = int(sizes.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    largest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(_MAX_HOT_KEYS)
-    return [key for key, _ in largest.collect()]
+    The answer only chooses between two plans with the same result, so sizes are estimated from a sample,
+    as Spark does for a range partitioning. Exact counts would shuffle every key of every split.
+    """
+    limit = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    share = min(_SIGHTINGS_OF_A_HOT_KEY / limit, 1.0)
+    sightings = frame.select(key).sample(share, seed=0).groupBy(key).agg(F.count("*").alias("_seen"))
+    largest = sightings.where(f"_seen > {limit * share}").orderBy(F.desc("_seen")).limit(_MAX_HOT_KEYS)
+    return [value for value, _ in largest.collect()]
 
 
 def split_keys(frame: DataFrame, key: str, hot: list) -> KeySplit:
@@ -45,12 +47,12 @@ def split_keys(frame: DataFrame, key: str, hot: list) -> KeySplit:
 
 
 def split_hot_keys(frame: DataFrame, key: str) -> KeySplit:
-    """Find the hot keys, with a job that reads only the key and shuffles only counts, and split them off.
+    """Find the hot keys, with a job that reads only the key, and split them off.
 
     Ordinary keys can then take a cheap plan that handles a key in one task, while only the hot ones pay
     for a plan that spreads them. If there are none, Spark prunes that plan.
     """
-    return split_keys(frame, key, hot_keys(key_sizes(frame, key)))
+    return split_keys(frame, key, hot_keys(frame, key))
 
 
 def unpartitioned(frame: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """From delivered files to the training table. Each job replaces its tables in `output_dir`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from lapsewise.operators.training import churn_training_table
 from lapsewise.rules import DEFAULT_RULES, StudyRules
 from lapsewise.runtime import run_concurrently
 from lapsewise.sources.csv_files import convert_lines, csv_path, read_lines
-from lapsewise.sources.layouts import MAX_KEYS_PER_FILE, write_keyed
+from lapsewise.sources.layouts import DEFAULT_LAYOUT, KeyedLayout
 from lapsewise.sources.schemas import CSV_TABLES, DATE_NUMBER_COLUMNS
 from lapsewise.sources.tables import table_path, write_table
 
@@ -60,19 +62,15 @@ def store_sessions(
 
 
 def store_tagged_logs(
-    logs: DataFrame,
-    sessions: DataFrame,
-    output_dir: str,
-    max_users_per_file: int = MAX_KEYS_PER_FILE,
-    strict: bool = False,
+    logs: DataFrame, sessions: DataFrame, output_dir: str, layout: KeyedLayout = DEFAULT_LAYOUT, strict: bool = False
 ) -> DataFrame:
     """Store and return the logs with their sessions, each user's rows in one file.
 
     Rows with invalid dates are reported and stay untagged; with `strict` they stop the job.
     """
     report_invalid_dates(logs, DATE_NUMBER_COLUMNS["user_logs"], quarantine_path(output_dir, "misdated_logs"), strict)
-    path = table_path(output_dir, TAGGED_LOGS)
-    return write_keyed(logs, path, "msno", ["date"], max_users_per_file, lambda rows: tag_logs(rows, sessions))
+    path, tag = table_path(output_dir, TAGGED_LOGS), partial(tag_logs, sessions=sessions)
+    return layout.write(logs, path, "msno", ["date"], enrich=tag, keys=sessions)
 
 
 def store_training_table(

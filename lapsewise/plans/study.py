@@ -13,7 +13,7 @@ from lapsewise.plans.preparation import SESSIONS, TAGGED_LOGS, TRAINING_TABLE
 from lapsewise.rules import DEFAULT_RULES, StudyRules
 from lapsewise.sources.csv_files import csv_path
 from lapsewise.sources.files import Location, fingerprint
-from lapsewise.sources.layouts import MAX_KEYS_PER_FILE
+from lapsewise.sources.layouts import DEFAULT_LAYOUT, KeyedLayout
 from lapsewise.sources.schemas import CSV_TABLES
 from lapsewise.sources.tables import read_table, table_path
 
@@ -45,7 +45,7 @@ class Study:
     from_csv: bool = False
     rules: StudyRules = DEFAULT_RULES
     boosting: Boosting = DEFAULT_BOOSTING
-    max_users_per_file: int = MAX_KEYS_PER_FILE
+    log_layout: KeyedLayout = DEFAULT_LAYOUT
     strict: bool = False
 
     @property
@@ -113,7 +113,7 @@ def _sessions(study: Study, transactions: DataFrame) -> None:
 
 
 def _logs(study: Study, logs: DataFrame, sessions: DataFrame) -> None:
-    preparation.store_tagged_logs(logs, sessions, study.output_dir, study.max_users_per_file, study.strict)
+    preparation.store_tagged_logs(logs, sessions, study.output_dir, study.log_layout, study.strict)
 
 
 def _training(study: Study, sessions: DataFrame, tagged_logs: DataFrame, members: DataFrame) -> None:
@@ -136,7 +136,7 @@ def _score(study: Study, table: DataFrame, sessions: DataFrame, tagged_logs: Dat
 STAGES = {
     "convert": Stage(_convert, (), tuple(CSV_TABLES), ("strict",)),
     "sessions": Stage(_sessions, ("user_transactions",), (SESSIONS,), ("rules", "strict")),
-    "logs": Stage(_logs, ("user_logs", SESSIONS), (TAGGED_LOGS,), ("max_users_per_file", "strict")),
+    "logs": Stage(_logs, ("user_logs", SESSIONS), (TAGGED_LOGS,), ("log_layout", "strict")),
     "training": Stage(_training, (SESSIONS, TAGGED_LOGS, "members"), (TRAINING_TABLE,), ("rules",)),
     "baseline": Stage(_baseline, (TRAINING_TABLE,), (BASELINE_FOLDS, BASELINE_SUMMARY)),
     "backtest": Stage(_backtest, (TRAINING_TABLE,), (MODEL_FOLDS, MODEL_SUMMARY, IMPORTANCES), ("boosting",)),

@@ -49,13 +49,8 @@ def dated_logs_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_dates(read_table(spark, data_dir, "user_logs"), "date")
 
 
-def tagged_logs_of(spark: SparkSession, data_dir: str, sessions: DataFrame) -> DataFrame:
-    """The logs with their session."""
-    return tag_logs(read_table(spark, data_dir, "user_logs"), sessions)
-
-
 def stored_tagged_logs_of(spark: SparkSession, data_dir: str, sessions: DataFrame) -> DataFrame:
-    """The tagged logs in a scratch table, for a query that reads them more than once."""
+    """The logs by `session_id` in a scratch table, since features read them more than once."""
     logs = on_all_cores(read_table(spark, data_dir, "user_logs"))
     return materialize(tag_logs(logs, sessions).drop("msno", "session_start_date"), "tagged-logs")
 
@@ -69,4 +64,4 @@ def training_table_from(sessions: DataFrame, tagged_logs: DataFrame, data_dir: s
 def training_table_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table, in a scratch table."""
     sessions = stored_sessions_of(spark, data_dir)
-    return training_table_from(sessions, tagged_logs_of(spark, data_dir, sessions), data_dir)
+    return training_table_from(sessions, stored_tagged_logs_of(spark, data_dir, sessions), data_dir)

@@ -9,7 +9,7 @@ from lapsewise.operators.frames import stack
 from lapsewise.plans.preparation import convert_delivery, quarantine_path, store_clean_transactions
 from lapsewise.queries.inputs import dated_logs_of, unpack_archive
 from lapsewise.sources.csv_files import infer_columns, rejected_lines
-from lapsewise.sources.layouts import MAX_KEYS_PER_FILE, write_in_order, write_keyed
+from lapsewise.sources.layouts import MAX_KEYS_PER_FILE, KeyedLayout, write_in_order
 from lapsewise.sources.schemas import CSV_TABLES, DATE_NUMBER_COLUMNS, PLAY_COUNTS
 from lapsewise.sources.scratch import output_folder
 from lapsewise.sources.tables import read_table, table_path, write_table
@@ -55,7 +55,7 @@ def keyed_log_dataset(
 ) -> DataFrame:
     """Store the raw logs with each user's whole history in one file, and list where each user went."""
     path = table_path(output_folder(spark, output_dir), "logs_by_user")
-    stored = write_keyed(read_table(spark, data_dir, "user_logs"), path, "msno", ["date"], max_users_per_file)
+    stored = KeyedLayout(max_users_per_file).write(read_table(spark, data_dir, "user_logs"), path, "msno", ["date"])
     return (
         stored.groupBy("msno", "_metadata.file_name")
         .agg(F.count("*").alias("n_logs"), F.sum("num_unq").alias("num_unq"))

@@ -56,7 +56,7 @@ def session_activity_report(
 
 def log_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every log by month: dropped, untagged, inside its session, or after its end."""
-    return activity.log_coverage(read_table(spark, data_dir, "user_logs"), sessions_of(spark, data_dir))
+    return activity.log_coverage(read_table(spark, data_dir, "user_logs"), stored_sessions_of(spark, data_dir))
 
 
 def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import join_null_safe
 from lapsewise.operators.ordering import number_rows
-from lapsewise.operators.skew import hot_keys, key_sizes, split_keys, unpartitioned
-from lapsewise.sources.scratch import materialize
+from lapsewise.operators.skew import hot_keys, split_keys, unpartitioned
 
 MAX_KEYS_PER_FILE = 100_000
 
@@ -34,44 +34,66 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, *scan.columns) if 4 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def _fullest_hash_bucket(keys: DataFrame, key: str, n_buckets: int) -> int:
-    return keys.groupBy(F.pmod(F.hash(key), F.lit(n_buckets))).count().agg(F.max("count")).first()[0]
+@dataclass(frozen=True)
+class KeyedLayout:
+    """A Parquet folder in which a reader finds all rows of a key in one file. Null counts as one key.
 
+    Ordinary keys share sorted files. The layout demands that one task writes a key, however hot, so that
+    task is given nothing else to do: a hot key gets a file of its own, into which its rows are streamed.
 
-def write_keyed(
-    scan: DataFrame,
-    path: str,
-    key: str,
-    order: Sequence[str] = (),
-    max_keys_per_file: int = MAX_KEYS_PER_FILE,
-    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Rewrite a stored table with all rows of a key in one file, in place of any earlier folder.
-
-    Returns the stored rows. Null counts as one key. Ordinary keys share files, sorted by key and `order`.
-    The layout demands that one task writes a key, however hot, so that task is given nothing else to do:
-    a hot key gets a file of its own, unsorted, into which its finished rows are streamed.
-
-    `enrich` is a row-by-row step to apply first. A join on the key there shares the layout's shuffle.
+    Attributes:
+        max_keys_per_file: checked against the actual keys, not assumed from the hash function.
+        whole_hot_keys: if false, hot keys are exempt. Their rows are written where they were read, to many
+            files, which is the only way for a key that is too large for one task.
     """
-    if max_keys_per_file < 1:
-        raise ValueError("max_keys_per_file must be positive")
-    sizes = materialize(key_sizes(scan, key), "key-sizes")
-    n_keys, hottest = sizes.count(), hot_keys(sizes)
-    ordinary, hot = split_keys(scan, key, hottest)
-
-    n_files = max(files_for(scan), math.ceil(n_keys / (max_keys_per_file * _TARGET_FILL)))
-    if n_keys <= max_keys_per_file or _fullest_hash_bucket(sizes, key, n_files) <= max_keys_per_file:
-        placed = enrich(ordinary.repartition(n_files, key)).repartition(n_files, key)
-    else:
-        dealt = number_rows(sizes, [key]).select(key, (F.col("position") % n_files).cast("int").alias("_file"))
-        placed = join_null_safe(enrich(ordinary), dealt, [key]).repartitionById(n_files, "_file").drop("_file")
-    placed = placed.sortWithinPartitions(key, *order)
-
-    if hottest:
-        own_file = F.coalesce(F.array_position(F.lit(hottest), F.col(key)), F.lit(0)).cast("int")
-        placed = enrich(hot).repartitionById(len(hottest) + 1, own_file).unionByName(unpartitioned(placed))
-    return write_one_file_per_partition(placed, path)
+
+    max_keys_per_file: int = MAX_KEYS_PER_FILE
+    whole_hot_keys: bool = True
+
+    def __post_init__(self) -> None:
+        if self.max_keys_per_file < 1:
+            raise ValueError("max_keys_per_file must be positive")
+
+    def write(
+        self,
+        scan: DataFrame,
+        path: str,
+        key: str,
+        order: Sequence[str] = (),
+        enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """Rewrite a stored table in this layout, in place of any earlier folder, and return the stored rows.
+
+        Args:
+            order: the order of an ordinary key's rows.
+            enrich: a row-by-row step to apply first. A join on the key there shares the layout's shuffle.
+            keys: a smaller table that holds every key to be written, which spares counting them in `scan`.
+        """
+        keys = (scan if keys is None else keys).select(key).distinct()
+        n_keys, hottest = keys.count(), hot_keys(scan, key)
+        ordinary, hot = split_keys(scan, key, hottest)
+
+        n_files = max(files_for(scan), math.ceil(n_keys / (self.max_keys_per_file * _TARGET_FILL)))
+        if n_keys <= self.max_keys_per_file or self._hashing_fits(keys, key, n_files):
+            shared = enrich(ordinary.repartition(n_files, key)).repartition(n_files, key)
+        else:
+            dealt = number_rows(keys, [key]).select(key, (F.col("position") % n_files).cast("int").alias("_file"))
+            shared = join_null_safe(enrich(ordinary), dealt, [key]).repartitionById(n_files, "_file").drop("_file")
+
+        apart = enrich(hot)
+        if hottest and self.whole_hot_keys:
+            own_file = F.coalesce(F.array_position(F.lit(hottest), F.col(key)), F.lit(0)).cast("int")
+            apart = apart.repartitionById(len(hottest) + 1, own_file)
+        files = apart.unionByName(unpartitioned(shared.sortWithinPartitions(key, *order)))
+        return write_one_file_per_partition(files, path)
+
+    def _hashing_fits(self, keys: DataFrame, key: str, n_files: int) -> bool:
+        loads = keys.groupBy(F.pmod(F.hash(key), F.lit(n_files))).count()
+        return loads.where(F.col("count") > self.max_keys_per_file).isEmpty()
+
+
+DEFAULT_LAYOUT = KeyedLayout()
 
 
 def write_in_order(frame: DataFrame, path: str, order: Sequence[str]) -> DataFrame:

@@ -9,22 +9,24 @@ from lapsewise.sources.tables import write_table
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`.
+    """The session's `spark.checkpoint.dir`, which also becomes the folder for Spark's own checkpoints.
 
     Only a local session may leave the setting out: executors cannot share a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and context.master.partition("[")[0] != "local":
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="lapsewise-"))
-    return context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="lapsewise-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path in the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh path in this application's part of the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:

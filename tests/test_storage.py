@@ -1,5 +1,6 @@
 """Schemas, CSV conversion, file layouts and the scratch folder."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from lapsewise.operators.cleaning import InvalidDateError
 from lapsewise.plans.preparation import quarantine_path
 from lapsewise.queries import loading, sessions
 from lapsewise.sources.csv_files import RejectedLinesError, convert_lines, infer_schema, read_lines
+from lapsewise.sources.layouts import KeyedLayout
 from lapsewise.sources.schemas import CSV_TABLES
 from lapsewise.sources.scratch import checkpoint_root, materialize
 from lapsewise.sources.tables import SchemaError, conform, table_path
@@ -87,6 +89,13 @@ def test_a_keyed_dataset_keeps_users_whole_and_within_the_limit(spark, odd_dir,
     assert {SHARED_ACCOUNT} in users_by_file
 
 
+def test_hot_keys_can_be_exempt_from_lying_in_one_file(spark, as_if_large, tmp_path):
+    rows = spark.range(600, numPartitions=4).selectExpr("id", "if(id % 3 = 0, -1, id % 50) AS key")
+    assert_rows(KeyedLayout(whole_hot_keys=False).write(rows, str(tmp_path), "key"), rows)
+    files_per_key = Counter(key for file in _files(tmp_path) for key in set(file["key"].to_pylist()))
+    assert files_per_key == {-1: 4, **dict.fromkeys(range(50), 1)}
+
+
 def test_tagged_logs_are_stored_with_each_user_in_one_file(spark, odd_dir, as_if_large, tmp_path):
     sessions.sessionize_logs(spark, odd_dir, str(tmp_path))
     users = [user for file in _files(table_path(tmp_path, "tagged_logs")) for user in set(file["msno"].to_pylist())]

@@ -11,7 +11,8 @@ from lapsewise.queries import survival
 from lapsewise.sources.tables import read_table
 from lapsewise.survival.cox import fit_proportional_hazards
 from lapsewise.survival.curves import IncidenceCurves
-from lapsewise.survival.hazard_forest import HazardForest, IncidencePipeline
+from lapsewise.survival.hazard_forest import HazardForest
+from lapsewise.survival.incidence_pipeline import IncidencePipeline
 from lapsewise.survival.scoring import censored_brier_scores, concordance
 from lapsewise.survival.spells import as_known_on
 from tests.support import assert_rows, day, frame_of, sql_result, tuples
