@@ -1,4 +1,4 @@
-"""The command line: run a study, or run or list the ready-made queries."""
+"""The command line: run a study or a streaming job, or run or list the ready-made queries."""
 
 import argparse
 import inspect
@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.models.classifier import DEFAULT_BOOSTING, Boosting
+from lapsewise.models.classifier import DEFAULT_BOOSTING, Boosting, ChurnModel
 from lapsewise.plans.study import STAGES, Study
 from lapsewise.queries import (
     evaluation,
@@ -25,6 +25,7 @@ from lapsewise.queries import (
 from lapsewise.rules import DEFAULT_RULES, StudyRules
 from lapsewise.runtime import start_session
 from lapsewise.sources.layouts import MAX_KEYS_PER_FILE, KeyedLayout
+from lapsewise.streaming import jobs, monitors
 
 _TOPICS = (
     loading,
@@ -47,6 +48,16 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(query) and query.__module__ == topic.__name__ and not name.startswith("_")
 }
 
+STREAMS = {
+    "csv_ingest": jobs.csv_ingest,
+    "sessionization": jobs.sessionization,
+    "log_tagging": jobs.log_tagging,
+    "session_features": jobs.session_features,
+    "churn_scoring": jobs.churn_scoring,
+    "activity_monitor": monitors.activity_monitor,
+    "score_monitor": monitors.score_monitor,
+}
+
 
 def _session(options: argparse.Namespace) -> SparkSession:
     settings = {"spark.checkpoint.dir": options.checkpoint_dir} if options.checkpoint_dir else {}
@@ -67,6 +78,19 @@ def _run_study(options: argparse.Namespace) -> None:
     print("ran:", ", ".join(study.run(options.stage)) or "nothing, all is up to date")
 
 
+def _run_stream(options: argparse.Namespace) -> None:
+    job = STREAMS[options.name]
+    needed = [name for name in ("sessions", "tagged_logs", "model") if name in inspect.signature(job).parameters]
+    if missing := [f"--{name.replace('_', '-')}" for name in needed if not getattr(options, name)]:
+        raise SystemExit(f"{options.name} needs {' and '.join(missing)}")
+
+    spark = _session(options)
+    stored = {name: spark.read.parquet(getattr(options, name)) for name in needed if name != "model"}
+    if "model" in needed:
+        stored["model"] = ChurnModel.load(spark, options.model)
+    job(spark, options.output_dir, **stored).run(options.inbox, options.every)
+
+
 def _run_query(options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     if options.output_dir and "output_dir" not in inspect.signature(query).parameters:
@@ -107,6 +131,16 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--trees", type=int, default=DEFAULT_BOOSTING.max_iter)
     study.add_argument("--depth", type=int, default=DEFAULT_BOOSTING.max_depth)
 
+    stream = commands.add_parser("stream", parents=[spark], help="process the files that land in a folder")
+    stream.set_defaults(run=_run_stream)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("inbox")
+    stream.add_argument("output_dir")
+    stream.add_argument("--every", help="such as '1 minute'; without it the job ends once it has caught up")
+    stream.add_argument("--sessions", help="a stored sessions table, for the jobs that need one")
+    stream.add_argument("--tagged-logs", help="the stored tagged logs, for churn_scoring")
+    stream.add_argument("--model", help="a stored model, for churn_scoring")
+
     query = commands.add_parser("query", parents=[spark], help="run one ready-made query")
     query.set_defaults(run=_run_query)
     query.add_argument("name", choices=QUERIES, metavar="name")

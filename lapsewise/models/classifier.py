@@ -9,9 +9,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.draws import random_below
@@ -19,6 +18,7 @@ from lapsewise.models.encoding import EMBEDDING_SIZE, ENCODED, FEATURES, TableEn
 from lapsewise.operators.frames import stack
 from lapsewise.operators.training import OBSERVATION_KEY
 from lapsewise.runtime import run_concurrently
+from lapsewise.sources.files import Location
 from lapsewise.sources.scratch import checkpoint, materialize
 
 _MIN_ROWS_PER_TASK = 50_000
@@ -55,33 +55,33 @@ DEFAULT_BOOSTING = Boosting()
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A fitted pipeline of encoder, vectorizer and trees."""
+    """A fitted encoding, which knows the feature names, and the trees fitted to its output."""
 
-    pipeline: PipelineModel
-
-    @property
-    def encoder(self) -> TableEncoderModel:
-        """The fitted encoding, which knows the input columns and the feature names."""
-        return self.pipeline.stages[0]
+    encoder: TableEncoderModel
+    trees: GBTRegressionModel
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `p`, the probability of the positive class."""
-        vectors = PipelineModel(self.pipeline.stages[:-1]).transform(rows)
-        return self.score_vectors(vectors).drop(ENCODED, FEATURES)
+        return self.score_vectors(Vectorizer().transform(self.encoder.transform(rows))).drop(ENCODED, FEATURES)
 
     def score_vectors(self, vectors: DataFrame) -> DataFrame:
         """Add `p` to rows that already have their `features` vector."""
-        scored = self.pipeline.stages[-1].transform(vectors)
-        return scored.withColumn("p", F.expr("greatest(0D, least(p, 1D))"))
+        return self.trees.transform(vectors).withColumn("p", F.expr("greatest(0D, least(p, 1D))"))
 
-    def save(self, path: str) -> None:
-        """Store the encoding, with its feature names, and the trees. `path` must be new."""
-        self.pipeline.save(path)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the trees, and then the encoding with its feature names. `path` must be new."""
+        self.trees.save(f"{path}/trees")
+        encoding = {"recipes": self.encoder.getOrDefault("recipes"), "feature_names": self.encoder.feature_names}
+        Location(spark, f"{path}/encoding.json").write_json(encoding)
 
     @classmethod
-    def load(cls, path: str) -> "ChurnModel":
+    def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
         """The model that `save` stored."""
-        return cls(PipelineModel.load(path))
+        encoding = Location(spark, f"{path}/encoding.json").read_json()
+        encoder = TableEncoderModel(encoding["recipes"])
+        if encoder.feature_names != encoding["feature_names"]:
+            raise ValueError(f"the trees in {path} expect other features than its encoding now yields")
+        return cls(encoder, GBTRegressionModel.load(f"{path}/trees"))
 
 
 def laid_out_for_fitting(examples: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
@@ -114,10 +114,9 @@ def fit_churn_model(
     if n_rows == 0:
         return None
 
-    preparation = [TableEncoder(columns, embedding_size=embedding_size).fit(labelled), Vectorizer()]
-    examples = laid_out_for_fitting(PipelineModel(preparation).transform(labelled), key, n_rows)
-    trees = boosting.estimator().fit(checkpoint(examples.select(FEATURES, "label")))
-    return ChurnModel(PipelineModel([*preparation, trees]))
+    encoder = TableEncoder(columns, embedding_size=embedding_size).fit(labelled)
+    examples = Vectorizer().transform(laid_out_for_fitting(encoder.transform(labelled), key, n_rows))
+    return ChurnModel(encoder, boosting.estimator().fit(checkpoint(examples.select(FEATURES, "label"))))
 
 
 def score_with(model: ChurnModel | None, rows: DataFrame) -> DataFrame:

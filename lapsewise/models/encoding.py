@@ -70,11 +70,6 @@ class TableEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
         self._set(recipes=list(recipes))
 
-    @property
-    def input_columns(self) -> list[str]:
-        """The columns that are encoded."""
-        return [recipe["column"] for recipe in self.getOrDefault(self.recipes)]
-
     @property
     def feature_names(self) -> list[str]:
         """The fields of `encoded`, in order."""

@@ -5,6 +5,7 @@ size, each slice is processed by itself, and one subtotal per slice carries over
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,8 +58,11 @@ def with_preceding_totals(sliced: DataFrame, group: Sequence[str], terms: Mappin
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Number all rows from 1 in one shuffle. The result's partitions and rows are in that order."""
-    carried = _with_carry(sorted_slices(frame, order), [], {"n": "1"})
-    return with_sql(carried, {name: "_place + coalesce(_carry.n, 0)"}).drop("_carry", *SLICE_COLUMNS)
+    sliced = sorted_slices(frame, order)
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    rows_before = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    position = f"array({', '.join(f'{n_rows}L' for n_rows in rows_before)})[_slice] + _place"
+    return with_sql(sliced, {name: position}).drop(*SLICE_COLUMNS)
 
 
 def number_rows_within(

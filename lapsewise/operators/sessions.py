@@ -78,28 +78,37 @@ def _session_id(user: str) -> str:
     return f"string({user}) || '_' || string(session)"
 
 
-def assign_sessions(
-    days: DataFrame, rules: StudyRules = DEFAULT_RULES, columns: TransactionColumns = DEFAULT_COLUMNS
-) -> DataFrame:
-    """Link each payment day to its neighbours and give it a session.
-
-    Adds `next_day`, `prev_expire_date`, `churn` (of the day's last transaction), `session` and `session_id`.
-    """
+def _link_days(days: DataFrame, rules: StudyRules, columns: TransactionColumns) -> DataFrame:
+    """Add what each payment day needs to know of its neighbours, and whether it `opens` a session or ends one."""
     user, day, expiry = columns.in_sql
     by_day = f"OVER (PARTITION BY {user} ORDER BY {day})"
     # In the default order the last expiry is the greatest, and Spark can then prune `closing`.
     closing_expiry = f"closing.{expiry}" if columns.tie_breakers else "max_expiry"
-    linked = days.selectExpr(
+    return days.selectExpr(
         "*",
         f"lead({day}, 1, DATE '{rules.study_end}') {by_day} AS next_day",
+        f"lead(max_expiry) {by_day} AS next_max_expiry",
         f"lag({closing_expiry}) {by_day} AS prev_expire_date",
-    )
-    numbered = linked.selectExpr(
+        f"sum(n_transactions) {by_day} AS n_so_far",
+    ).selectExpr(
         "*",
+        f"coalesce(datediff({day}, prev_expire_date) > {rules.churn_threshold_days}, true) AS opens",
         f"datediff(next_day, {closing_expiry}) > {rules.churn_threshold_days} AS churn",
-        f"count_if(datediff({day}, prev_expire_date) > {rules.churn_threshold_days}) {by_day} AS session",
     )
-    return numbered.selectExpr("*", f"{_session_id(user)} AS session_id")
+
+
+def _number_sessions(linked_days: DataFrame, columns: TransactionColumns) -> DataFrame:
+    user, day, _ = columns.in_sql
+    return linked_days.selectExpr("*", f"count_if(opens) OVER (PARTITION BY {user} ORDER BY {day}) - 1 AS session")
+
+
+def closing_transactions(
+    transactions: DataFrame, rules: StudyRules = DEFAULT_RULES, columns: TransactionColumns = DEFAULT_COLUMNS
+) -> DataFrame:
+    """The last usable transaction of each user and day, with its `session_id`."""
+    user, day, _ = columns.in_sql
+    days = _number_sessions(_link_days(payment_days(transactions, rules, columns), rules, columns), columns)
+    return days.selectExpr(user, day, "closing.*", f"{_session_id(user)} AS session_id")
 
 
 def sessions_from_days(
@@ -116,10 +125,12 @@ def sessions_from_days(
         f"min({day}) AS session_start_date",
         f"least(max(max_expiry) + {rules.churn_threshold_days}, DATE '{rules.study_end}') AS session_end_date",
         f"max({day}) AS max_transaction_date",
-        "sum(n_transactions) AS n_transactions",
+        "max(n_so_far) - min(n_so_far - n_transactions) AS n_transactions",
         f"max_by(closing, {day}) AS closing",
     ]
-    sessions = assign_sessions(days, rules, columns).groupBy(columns.user, "session").agg(*map(F.expr, per_session))
+    # Most days are plain renewals inside a session, which change nothing that a later day does not.
+    decisive = _link_days(days, rules, columns).where("opens OR churn OR (max_expiry <= next_max_expiry) IS NOT TRUE")
+    sessions = _number_sessions(decisive, columns).groupBy(columns.user, "session").agg(*map(F.expr, per_session))
 
     by_session = f"OVER (PARTITION BY {user} ORDER BY session)"
     return sessions.selectExpr(

@@ -33,7 +33,8 @@ BRIER_SCORES = f"SELECT {_FOLD_SIZES}, avg((p - label) ** 2) AS brier_score FROM
 
 ROC_AREAS = f"""
 SELECT {_FOLD_SIZES},
-       (sum(mid_rank * label) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * (n_rows - n_positive), 0) AS auc
+       (sum(mid_rank * label) - n_positive * (n_positive + 1) / 2)
+       / nullif(n_positive * (n_rows - n_positive), 0) AS auc
 FROM (
     SELECT *, (rank() OVER w + count(*) OVER w) / 2 AS mid_rank
     FROM ({_USABLE}) WINDOW w AS (PARTITION BY model_name, cutoff_date ORDER BY p)

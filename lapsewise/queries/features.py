@@ -9,7 +9,7 @@ from lapsewise.functions.dates import days_between
 from lapsewise.operators.asof import asof_join
 from lapsewise.operators.cleaning import usable_transactions
 from lapsewise.operators.history import Feature, History, attach_history, features, unroll_history
-from lapsewise.operators.sessions import assign_sessions, payment_days
+from lapsewise.operators.sessions import closing_transactions
 from lapsewise.operators.training import LISTENING_FEATURES, listening_history
 from lapsewise.queries.inputs import observations_of
 from lapsewise.rules import DEFAULT_COLUMNS
@@ -119,10 +119,9 @@ def payment_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_plan_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the plan and expiry that applied to each requested user on the requested date."""
-    days = assign_sessions(payment_days(read_table(spark, data_dir, "user_transactions")))
     found = asof_join(
         read_table(spark, data_dir, "feature_requests"),
-        days.select("msno", "session_id", "transaction_date", "closing.*"),
+        closing_transactions(read_table(spark, data_dir, "user_transactions")),
         _PLAN_COLUMNS,
         key="user_key",
         date="as_of_date",

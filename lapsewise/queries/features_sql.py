@@ -73,7 +73,8 @@ SELECT request_id,
        list_filter(methods, lambda value, i: list_position(methods, value) = i) AS payment_method_id_unique,
        list_filter(plans, lambda value, i: list_position(plans, value) = i) AS payment_plan_days_unique
 FROM feature_requests LEFT JOIN (
-    SELECT request_id, list(payment_method_id ORDER BY tx_no) AS methods, list(payment_plan_days ORDER BY tx_no) AS plans
+    SELECT request_id, list(payment_method_id ORDER BY tx_no) AS methods,
+           list(payment_plan_days ORDER BY tx_no) AS plans
     FROM {_PAYMENTS} GROUP BY request_id
 ) USING (request_id)
 """
@@ -84,7 +85,8 @@ SELECT o.session_id, observation_date, o.churn, count(*) AS n_transactions,
        coalesce(sum(actual_amount_paid), 0)::BIGINT AS actual_amount_paid_sum,
        coalesce(sum(is_cancel), 0)::BIGINT AS is_cancel_sum,
        avg(actual_amount_paid) AS actual_amount_paid_mean, product(is_auto_renew) AS is_auto_renew_product
-FROM ({MONTHLY_OBSERVATIONS}) o JOIN ({FLAGGED_TRANSACTIONS}) t ON t.msno = o.msno AND transaction_date < observation_date
+FROM ({MONTHLY_OBSERVATIONS}) o
+JOIN ({FLAGGED_TRANSACTIONS}) t ON t.msno = o.msno AND transaction_date < observation_date
 GROUP BY ALL
 """
 

@@ -94,7 +94,8 @@ TAGGED_LOGS = tagged_from("user_logs", SESSIONS)
 MONTHLY_OBSERVATIONS = f"""
 WITH observable AS ({OBSERVABLE_SESSIONS}), grid AS (
     SELECT unnest(generate_series(
-        date_trunc('month', min(session_start_date)), max(session_end_date), INTERVAL 1 MONTH))::DATE AS observation_date
+        date_trunc('month', min(session_start_date)), max(session_end_date), INTERVAL 1 MONTH
+    ))::DATE AS observation_date
     FROM observable
 )
 SELECT msno, session_id, observation_date, session_start_date, session_end_date, churn AS churn_session,

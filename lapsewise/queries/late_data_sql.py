@@ -1,6 +1,12 @@
 """DuckDB SQL for the results of `late_data`: one computation over the original and the late rows together."""
 
-from lapsewise.queries.inputs_sql import LISTENING_AGGREGATES, MONTHLY_OBSERVATIONS, SESSIONS, sessions_from, tagged_from
+from lapsewise.queries.inputs_sql import (
+    LISTENING_AGGREGATES,
+    MONTHLY_OBSERVATIONS,
+    SESSIONS,
+    sessions_from,
+    tagged_from,
+)
 
 _ALL_TRANSACTIONS = "(FROM user_transactions UNION ALL SELECT * EXCLUDE (batch_no) FROM late_transactions)"
 _ALL_LOGS = "(FROM user_logs UNION ALL BY NAME FROM late_logs)"

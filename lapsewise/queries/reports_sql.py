@@ -11,7 +11,8 @@ from lapsewise.queries.inputs_sql import (
 from lapsewise.queries.reports import SEGMENT_ATTRIBUTES
 
 ACTIVITY_BINS = f"""
-WITH logs AS ({DATED_LOGS}), listeners AS (SELECT msno, min(date) AS first_date FROM logs GROUP BY 1 HAVING count(*) >= 2)
+WITH logs AS ({DATED_LOGS}),
+listeners AS (SELECT msno, min(date) AS first_date FROM logs GROUP BY 1 HAVING count(*) >= 2)
 SELECT msno, ((date - first_date) // 3)::BIGINT AS bin_no, first_date + (3 * bin_no)::INT AS bin_start,
        count(*) AS n_logs, coalesce(sum(num_unq), 0)::BIGINT AS num_unq_sum
 FROM logs JOIN listeners USING (msno) WHERE date IS NOT NULL GROUP BY msno, bin_no, first_date
@@ -79,7 +80,8 @@ PREVALENCE_BY_SEGMENT = f"WITH observations AS ({OBSERVATIONS_WITH_ATTRIBUTES})
 
 SUBSCRIBER_FLOW = f"""
 WITH spans AS (
-    SELECT session, churn, date_trunc('month', session_start_date) AS opens, date_trunc('month', session_end_date) AS ends
+    SELECT session, churn, date_trunc('month', session_start_date) AS opens,
+           date_trunc('month', session_end_date) AS ends
     FROM ({OBSERVABLE_SESSIONS})
 ), months AS (SELECT unnest(generate_series(min(opens), max(ends), INTERVAL 1 MONTH))::DATE AS month FROM spans)
 SELECT month, count(*) FILTER (opens = month AND session = 0) AS n_new,

@@ -110,12 +110,8 @@ class MergeTable:
         return [f"{self._data.path}/{file}" for file in stored if file.endswith(".parquet") and file not in in_use]
 
     def upsert(self, batch: Batch, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store `rows` in place of those with the same `key`, computing them only once."""
-        rows.persist()
-        try:
-            self.merge(batch, delete=rows.select(*key), insert=rows)
-        finally:
-            rows.unpersist()
+        """Store `rows` in place of those with the same `key`."""
+        self.merge(batch, delete=rows.select(*key), insert=rows)
 
     def merge(
         self,

@@ -1,6 +1,5 @@
-"""Structured Streaming jobs.
+"""Structured Streaming jobs over files that land in a folder.
 
-Each job takes a streaming DataFrame and returns a `DataStreamWriter`; the caller adds the trigger and
-the checkpoint location, which must be kept for as long as the job's output. No job has a watermark:
-rows may be years late and must still count, so results never depend on batch boundaries or restarts.
+No job has a watermark: rows may be years late and must still count, so results never depend on batch
+boundaries or restarts.
 """

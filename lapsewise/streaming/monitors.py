@@ -5,7 +5,7 @@ The two aggregations also take a batch DataFrame.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,6 +14,9 @@ from lapsewise.functions.numbers import sum_or_zero
 from lapsewise.operators.frames import stack
 from lapsewise.operators.metrics import is_usable_score, squared_error
 from lapsewise.sources.batched import MergeTable
+from lapsewise.sources.schemas import LOGS, SCORES
+from lapsewise.sources.scratch import materialize
+from lapsewise.streaming.inbox import InboxJob
 
 SCORE_GROUP = ("model_name", "cutoff_date", "observation_date")
 
@@ -51,14 +54,31 @@ def score_calibration(scores: DataFrame) -> DataFrame:
     )
 
 
-def upsert_updates(totals: DataFrame, key: Sequence[str], table: MergeTable) -> DataStreamWriter:
+def _upsert_updates(totals: DataFrame, key: Sequence[str], table: MergeTable) -> DataStreamWriter:
     """Keep `table` equal to a streaming aggregation by `key`."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            # Spark commits its state only as the rows are read, also when a batch is repeated.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch_id, changed, key)
+        # Spark commits its state as the rows are read. That must happen once, also for a repeated batch.
+        table.upsert(batch_id, materialize(changed, "updates"), key)
 
     return totals.writeStream.outputMode("update").foreachBatch(upsert)
+
+
+def activity_monitor(spark: SparkSession, folder: str) -> InboxJob:
+    """Keep the `daily_activity` of a stream of raw logs in a table."""
+    table = MergeTable(spark, f"{folder}/daily_activity", ["date"], n_buckets=1)
+
+    def write(logs: DataFrame) -> DataStreamWriter:
+        return _upsert_updates(daily_activity(logs), ["date"], table)
+
+    return InboxJob(spark, folder, LOGS, write, table.read)
+
+
+def score_monitor(spark: SparkSession, folder: str) -> InboxJob:
+    """Keep the `score_calibration` of a stream of scored outcomes in a table."""
+    table = MergeTable(spark, f"{folder}/score_calibration", SCORE_GROUP, n_buckets=1)
+
+    def write(scores: DataFrame) -> DataStreamWriter:
+        return _upsert_updates(score_calibration(scores), SCORE_GROUP, table)
+
+    return InboxJob(spark, folder, SCORES, write, table.read)

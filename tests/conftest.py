@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from lapsewise.operators.skew import HOT_KEY_ROWS_SETTING
 from lapsewise.runtime import start_session
 from tests.odd_tables import odd_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,12 +41,5 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: many partitions, shuffled joins and hot keys."""
-    chosen = {
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        HOT_KEY_ROWS_SETTING: "40",
-    }
-    with settings(spark, chosen):
+    with settings(spark, AS_IF_LARGE):
         yield

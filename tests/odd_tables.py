@@ -51,7 +51,8 @@ class _Inventor:
         return user, self.number_of(self.day()), *counts
 
     def member(self, user):
-        attributes = (self.maybe(self.pick(values)) for values in [(1, 5, 13), (0, 0, 31, -7, 900), GENDERS, (3, 7, 9)])
+        choices = [(1, 5, 13), (0, 0, 31, -7, 900), GENDERS, (3, 7, 9)]
+        attributes = (self.maybe(self.pick(values)) for values in choices)
         return user, *attributes, self.number_of(self.day() - timedelta(900))
 
     def late(self, invent):
@@ -63,7 +64,8 @@ class _Inventor:
 
     def score(self, score_id):
         model = self.pick(["fine", "Fine", "tied", "constant", "no positives", "unusable"])
-        p = {"tied": self.pick([0.0, -0.0, 0.25, 1.0]), "constant": 0.1, "unusable": 2.0}.get(model, self.random.random())
+        special = {"tied": self.pick([0.0, -0.0, 0.25, 1.0]), "constant": 0.1, "unusable": 2.0}
+        p = special.get(model, self.random.random())
         label = int(model != "no positives" and self.random.random() < 0.1 + p / 2)
         if self.random.random() < 0.1:
             p, label = self.pick([(None, 1), (float("nan"), 0), (-0.1, 1), (0.5, None), (0.5, 2)])

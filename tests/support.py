@@ -10,9 +10,18 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lapsewise.operators.skew import HOT_KEY_ROWS_SETTING
 from lapsewise.sources.schemas import TABLES
 from lapsewise.sources.tables import table_path
 
+# Make small tables take the paths of large ones: many partitions, shuffled joins and hot keys.
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    HOT_KEY_ROWS_SETTING: "40",
+}
+
 
 def day(number: int) -> date:
     """The date that many days into 2016."""

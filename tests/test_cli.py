@@ -3,7 +3,8 @@ import pytest
 from lapsewise.cli import QUERIES, main
 from lapsewise.plans.study import STAGES
 from lapsewise.queries import inputs_sql, survival_sql
-from lapsewise.sources.tables import table_path
+from lapsewise.queries.inputs import sessions_of
+from lapsewise.sources.tables import read_table, table_path
 from tests.support import assert_matches_sql
 
 
@@ -21,6 +22,17 @@ def test_a_query_result_can_be_saved(spark, sample_dir, tmp_path):
         main(["query", "count_event_types", sample_dir, "--output-dir", str(tmp_path)])
 
 
+def test_a_stream_takes_each_file_once(spark, sample_dir, tmp_path):
+    sessions_of(spark, sample_dir).write.parquet(f"{tmp_path}/sessions")
+    read_table(spark, sample_dir, "user_logs").write.parquet(f"{tmp_path}/inbox")
+    command = ["stream", "log_tagging", f"{tmp_path}/inbox", f"{tmp_path}/job"]
+    with pytest.raises(SystemExit, match="needs --sessions"):
+        main(command)
+    for _ in range(2):
+        main([*command, "--sessions", f"{tmp_path}/sessions"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/job/tagged_logs"), inputs_sql.TAGGED_LOGS, sample_dir)
+
+
 def test_a_study_runs_one_stage_or_all_that_remain(spark, sample_dir, tmp_path, capsys):
     command = ["study", sample_dir, str(tmp_path), "--churn-threshold-days", "15", "--trees", "2", "--depth", "2"]
     main([*command, "--stage", "sessions"])

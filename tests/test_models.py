@@ -88,10 +88,10 @@ def test_importance_on_a_sample_ranks_the_signal_first(backtest):
         assert list(row[-5:]) == sorted(value for (value,) in tuples(own.select("importance")))
 
 
-def test_a_stored_model_predicts_the_same(backtest, tmp_path):
+def test_a_stored_model_predicts_the_same(spark, backtest, tmp_path):
     fold = backtest.folds[0]
-    fold.model.save(f"{tmp_path}/model")
-    loaded = ChurnModel.load(f"{tmp_path}/model")
+    fold.model.save(spark, f"{tmp_path}/model")
+    loaded = ChurnModel.load(spark, f"{tmp_path}/model")
     assert loaded.encoder.feature_names == ["signal", "noise", "constant", "plan_code"]
     assert_rows(loaded.score(fold.scored.drop("p")), fold.scored)
 
@@ -132,7 +132,8 @@ def test_the_search_marks_the_earliest_of_the_best_candidates(planted):
 
 def test_text_is_coded_up_to_39_values_and_embedded_beyond(spark):
     def names(n_values, **options):
-        return TableEncoder(["text"], **options).fit(spark.range(n_values).selectExpr("string(id) AS text")).feature_names
+        texts = spark.range(n_values).selectExpr("string(id) AS text")
+        return TableEncoder(["text"], **options).fit(texts).feature_names
 
     assert names(39) == names(40, embedding_size=0) == ["text_code"]
     assert len(names(40)) == 30

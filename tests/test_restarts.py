@@ -16,12 +16,12 @@ from lapsewise.models.classifier import Boosting
 from lapsewise.operators.cleaning import InvalidDateError
 from lapsewise.plans.study import Study, UnfinishedTableError
 from lapsewise.queries import inputs_sql, late_data, late_data_sql, streams, streams_sql
+from lapsewise.queries.inputs import stored_sessions_of
 from lapsewise.rules import StudyRules
 from lapsewise.sources.batched import AppendTable, MergeTable
 from lapsewise.sources.files import Location
 from lapsewise.sources.tables import read_table
-from lapsewise.streaming.monitors import daily_activity, upsert_updates
-from lapsewise.streaming.replay import run_until_caught_up
+from lapsewise.streaming import jobs, monitors
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, assert_rows, frame_of, write_tables
 
@@ -31,14 +31,15 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_before(marker: str, raises=Stopped):
-    """Stop a job after it has written its data, just before it records that in a file with this in its path."""
+def stopping_at(marker: str, recorded: bool = False, raises=Stopped):
+    """Stop a job that has written its data, just before or after it records that in a file with this in its path."""
     write_json = Location.write_json
 
     def write_or_stop(location, value):
+        if recorded or marker not in location.path:
+            write_json(location, value)
         if marker in location.path:
             raise Stopped
-        write_json(location, value)
 
     with patch.object(Location, "write_json", write_or_stop), pytest.raises(raises):
         yield
@@ -55,7 +56,9 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
         assert_rows(table.read(), list(rows.items()))
         assert len(before - set(table.read().inputFiles())) == 1
 
-    assert not {Path(file).name for file in table.unused_files()} & {Path(file).name for file in table.read().inputFiles()}
+    unused = {Path(file).name for file in table.unused_files()}
+    assert len(unused) >= len(rows)
+    assert unused.isdisjoint(Path(file).name for file in table.read().inputFiles())
     assert_rows(table.read(after_batch="first").select("value").distinct(), [("old",)])
     table.merge("last", delete=table.read().select("key"), insert=table.read().limit(0))
     assert table.read().count() == 0
@@ -70,7 +73,7 @@ def test_an_appended_batch_replaces_its_earlier_attempt(spark, tmp_path):
 
 def test_late_logs_are_neither_lost_nor_doubled_by_stops_and_reruns(spark, odd_dir, tmp_path):
     for marker in ("sessions/commits/0000000001", "tagged_logs/commits/0000000002"):
-        with stopping_before(marker):
+        with stopping_at(marker):
             late_data.merge_late_logs(spark, odd_dir, str(tmp_path))
     for _ in range(2):
         assert_matches_sql(late_data.merge_late_logs(spark, odd_dir, str(tmp_path)), late_data_sql.MERGED_LOGS, odd_dir)
@@ -82,7 +85,7 @@ def test_late_logs_are_neither_lost_nor_doubled_by_stops_and_reruns(spark, odd_d
 
 
 def test_refreshing_after_a_stop_or_twice_equals_refreshing_once(spark, odd_dir, tmp_path):
-    with stopping_before("-late.json"):
+    with stopping_at("-late.json"):
         late_data.refresh_training_table(spark, odd_dir, str(tmp_path))
     for _ in range(2):
         refreshed = late_data.refresh_training_table(spark, odd_dir, str(tmp_path))
@@ -108,19 +111,21 @@ def test_moving_the_study_end_equals_starting_with_it(spark, sample_dir, tmp_pat
         SessionStore(spark, str(tmp_path), StudyRules(churn_threshold_days=7))
 
 
-def test_a_stream_that_fails_inside_a_batch_resumes_from_its_state(spark, odd_dir, tmp_path):
-    logs, table = read_table(spark, odd_dir, "user_logs"), MergeTable(spark, f"{tmp_path}/days", ["date"], 2)
-    logs.repartition(3).write.parquet(f"{tmp_path}/inbox")
+@pytest.mark.parametrize("keeps_state", [True, False], ids=["state store", "journal"])
+def test_a_stream_that_fails_inside_a_batch_resumes(spark, odd_dir, tmp_path, keeps_state):
+    inbox, folder = f"{tmp_path}/inbox", f"{tmp_path}/job"
+    read_table(spark, odd_dir, "user_logs").repartition(3).write.parquet(inbox)
+    if keeps_state:
+        job, expected = monitors.activity_monitor(spark, folder), streams_sql.DAILY_ACTIVITY
+    else:
+        sessions = stored_sessions_of(spark, odd_dir)
+        job, expected = jobs.session_features(spark, folder, sessions), streams_sql.SESSION_FEATURES
 
-    def run():
-        stream = spark.readStream.schema(logs.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/inbox")
-        run_until_caught_up(upsert_updates(daily_activity(stream), ["date"], table), f"{tmp_path}/progress")
-
-    with stopping_before("0000000001", raises=StreamingQueryException):
-        run()
-    run()
-    assert table.batches() == ["0", "1", "2"]
-    assert_matches_sql(table.read(), streams_sql.DAILY_ACTIVITY, odd_dir)
+    for recorded in (False, True):
+        with stopping_at("0000000001", recorded, raises=StreamingQueryException):
+            job.run(inbox, maxFilesPerTrigger=1)
+    job.run(inbox, maxFilesPerTrigger=1)
+    assert_matches_sql(job.result(), expected, odd_dir)
 
 
 def test_streamed_requests_get_the_features_of_training(spark, odd_dir):
@@ -144,7 +149,7 @@ def test_a_study_does_exactly_the_work_that_is_left(spark, tmp_path):
 
     with pytest.raises(UnfinishedTableError):
         study.run(["logs"])
-    with stopping_before("tagged_logs"):
+    with stopping_at("tagged_logs"):
         study.run(stages)
     with pytest.raises(UnfinishedTableError):
         study.read("tagged_logs")

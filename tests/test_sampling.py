@@ -59,7 +59,8 @@ def test_pooled_observations_hold_those_of_each_strategy(spark, odd_dir):
         "grid": observations.observe_grid,
     }
     key = ["session_id", "observation_date"]
-    expected = [(name, *row) for name, query in by_strategy.items() for row in tuples(query(spark, odd_dir).select(key))]
+    own_rows = {name: tuples(query(spark, odd_dir).select(key)) for name, query in by_strategy.items()}
+    expected = [(name, *row) for name, rows in own_rows.items() for row in rows]
     assert_rows(observations.union_observations(spark, odd_dir).select("strategy", *key), expected)
 
 

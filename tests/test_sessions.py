@@ -1,4 +1,3 @@
-from datetime import date
 from itertools import groupby
 
 import pytest
@@ -59,7 +58,8 @@ def test_labels_of_the_worked_example(sessions):
 def test_features_of_the_worked_example(spark, sessions):
     history = History(tag_logs(worked_example.logs(spark), sessions), "session_id", "date")
     wanted = features(["num_unq"], ["sum", "mean", "ewm_mean"], half_life="3d")
-    described = attach_history(monthly_observations(sessions), history, wanted, key="session_id", date="observation_date")
+    observations = monthly_observations(sessions)
+    described = attach_history(observations, history, wanted, key="session_id", date="observation_date")
     assert_rows(
         described.where("num_unq_sum IS NOT NULL").selectExpr(
             "session_id", "string(observation_date)", "num_unq_sum", "round(num_unq_mean, 6)", "round(num_unq_3d, 6)"

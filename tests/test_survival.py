@@ -34,6 +34,13 @@ def test_curves_of_a_worked_example(spark):
     )
 
 
+def test_a_long_time_grid_is_thinned_to_quantiles(spark):
+    spells = spark.range(1, 101).selectExpr("'g' AS group", "1L AS event", "double(id) AS duration")
+    model = IncidenceCurves(["group"], max_grid_times=4).fit(spells)
+    assert model.time_grid == pytest.approx([25, 50, 75, 100], abs=1)
+    assert model.curves.count() == 100
+
+
 def test_a_hazard_forest_recovers_known_curves_under_censoring(spark):
     draws, rates = random.Random(0), {"calm": (0.002, 0.001), "restless": (0.02, 0.005)}
 
@@ -45,10 +52,11 @@ def test_a_hazard_forest_recovers_known_curves_under_censoring(spark):
     spells = frame_of(spark, list(map(spell, range(6000))), "id int, kind string, event long, duration double")
     model = IncidencePipeline(stages=[TableEncoder(["kind"]), HazardForest(["id"], [20, 50, 100])]).fit(spells)
     assert model.time_grid == [20, 50, 100]
-    predicted = tuples(model.predict_cumulative_incidence(frame_of(spark, list(enumerate(rates)), "id int, kind string")))
+    one_of_each = frame_of(spark, [(kind,) for kind in rates], "kind string")
+    predicted = tuples(model.predict_cumulative_incidence(one_of_each))
     assert len(predicted) == 12
-    for number, event, time, incidence in predicted:
-        own = list(rates.values())[number]
+    for kind, event, time, incidence in predicted:
+        own = rates[kind]
         assert incidence == pytest.approx(own[event - 1] / sum(own) * (1 - np.exp(-sum(own) * time)), abs=0.04)
 
 
