@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.models.classifier import DEFAULT_BOOSTING, Boosting, ChurnModel
+from lapsewise.models.classifier import DEFAULT_BOOSTING, LOSSES, Boosting, ChurnModel
 from lapsewise.plans.study import STAGES, Study
 from lapsewise.queries import (
     evaluation,
@@ -71,8 +71,9 @@ def _run_study(options: argparse.Namespace) -> None:
         options.output_dir,
         from_csv=options.csv,
         rules=StudyRules.from_text({name: getattr(options, name) for name in DEFAULT_RULES.as_text()}),
-        boosting=Boosting(options.learning_rate, options.trees, options.depth),
+        boosting=Boosting(options.learning_rate, options.trees, options.depth, options.loss),
         log_layout=KeyedLayout(options.max_users_per_file, whole_hot_keys=not options.split_hot_accounts),
+        cohort_size=options.cohort_size,
         strict=options.strict,
     )
     print("ran:", ", ".join(study.run(options.stage)) or "nothing, all is up to date")
@@ -130,6 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--learning-rate", type=float, default=DEFAULT_BOOSTING.learning_rate)
     study.add_argument("--trees", type=int, default=DEFAULT_BOOSTING.max_iter)
     study.add_argument("--depth", type=int, default=DEFAULT_BOOSTING.max_depth)
+    study.add_argument("--loss", choices=LOSSES, default=DEFAULT_BOOSTING.loss, help="logistic needs about 100 trees")
+    study.add_argument("--cohort-size", type=int, help="train on this many random users, for a quick trial")
 
     stream = commands.add_parser("stream", parents=[spark], help="process the files that land in a folder")
     stream.set_defaults(run=_run_stream)

@@ -1,14 +1,11 @@
-"""The churn model: an encoder and gradient-boosted trees that minimise the Brier score.
-
-The trees regress on the 0/1 label. MLlib's log-loss boosting starts far from a rare class's rate and
-spends most of a hundred trees getting there, at one pass over the data per tree and level. With squared
-error the very first tree is calibrated, and a training set of one class predicts exactly that class.
-"""
+"""The churn model: an encoder and gradient-boosted trees."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,26 +18,40 @@ from lapsewise.runtime import run_concurrently
 from lapsewise.sources.files import Location
 from lapsewise.sources.scratch import checkpoint, materialize
 
+LOSSES = ("squared", "logistic")
+
 _MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the boosted trees. `max_iter` is the number of trees."""
+    """Settings of the boosted trees.
+
+    Attributes:
+        max_iter: the number of trees. Each costs one pass over the data per level.
+        loss: 'squared' regresses on the 0/1 label, and so minimises the Brier score; its very first tree is
+            calibrated. With 'logistic', MLlib starts far from the rate of a rare class, and needs about a
+            hundred trees to get there.
+    """
 
     learning_rate: float = 0.1
     max_iter: int = 20
     max_depth: int = 5
+    loss: str = "squared"
     min_leaf_rows: int = 50
     max_bins: int = 32
     seed: int = 0
 
-    def estimator(self) -> GBTRegressor:
+    def __post_init__(self) -> None:
+        if self.loss not in LOSSES:
+            raise ValueError(f"unknown loss {self.loss!r}; choose from {LOSSES}")
+
+    def estimator(self) -> GBTRegressor | GBTClassifier:
         """The MLlib estimator with these settings."""
-        return GBTRegressor(
+        learner = GBTRegressor if self.loss == "squared" else GBTClassifier
+        return learner(
             featuresCol=FEATURES,
-            predictionCol="p",
             stepSize=self.learning_rate,
             maxIter=self.max_iter,
             maxDepth=self.max_depth,
@@ -58,7 +69,7 @@ class ChurnModel:
     """A fitted encoding, which knows the feature names, and the trees fitted to its output."""
 
     encoder: TableEncoderModel
-    trees: GBTRegressionModel
+    trees: GBTRegressionModel | GBTClassificationModel
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `p`, the probability of the positive class."""
@@ -66,22 +77,30 @@ class ChurnModel:
 
     def score_vectors(self, vectors: DataFrame) -> DataFrame:
         """Add `p` to rows that already have their `features` vector."""
-        return self.trees.transform(vectors).withColumn("p", F.expr("greatest(0D, least(p, 1D))"))
+        regresses = isinstance(self.trees, GBTRegressionModel)
+        p = F.expr("greatest(0D, least(prediction, 1D))") if regresses else vector_to_array("probability")[1]
+        return self.trees.transform(vectors).withColumn("p", p).drop("rawPrediction", "probability", "prediction")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the trees, and then the encoding with its feature names. `path` must be new."""
         self.trees.save(f"{path}/trees")
-        encoding = {"recipes": self.encoder.getOrDefault("recipes"), "feature_names": self.encoder.feature_names}
-        Location(spark, f"{path}/encoding.json").write_json(encoding)
+        Location(spark, f"{path}/model.json").write_json(
+            {
+                "recipes": self.encoder.getOrDefault("recipes"),
+                "feature_names": self.encoder.feature_names,
+                "loss": self.trees.getLossType(),
+            }
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
         """The model that `save` stored."""
-        encoding = Location(spark, f"{path}/encoding.json").read_json()
-        encoder = TableEncoderModel(encoding["recipes"])
-        if encoder.feature_names != encoding["feature_names"]:
+        stored = Location(spark, f"{path}/model.json").read_json()
+        encoder = TableEncoderModel(stored["recipes"])
+        if encoder.feature_names != stored["feature_names"]:
             raise ValueError(f"the trees in {path} expect other features than its encoding now yields")
-        return cls(encoder, GBTRegressionModel.load(f"{path}/trees"))
+        kind = GBTRegressionModel if stored["loss"] == "squared" else GBTClassificationModel
+        return cls(encoder, kind.load(f"{path}/trees"))
 
 
 def laid_out_for_fitting(examples: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
@@ -110,9 +129,11 @@ def fit_churn_model(
     """
     labelled = train.select(*dict.fromkeys([*key, *columns]), F.col(label).cast("double").alias("label"))
     labelled = labelled.where("label IS NOT NULL")
-    n_rows = labelled.count()
+    n_rows, n_positive = labelled.selectExpr("count(*)", "count_if(label = 1)").first()
     if n_rows == 0:
         return None
+    if n_positive in (0, n_rows):
+        boosting = replace(boosting, loss="squared", max_iter=1)
 
     encoder = TableEncoder(columns, embedding_size=embedding_size).fit(labelled)
     examples = Vectorizer().transform(laid_out_for_fitting(encoder.transform(labelled), key, n_rows))

@@ -1,7 +1,7 @@
 """Exponentially weighted means over irregularly dated rows.
 
 The mean starts as the first non-null value. Each later non-null x, g days after the one before, makes
-it w * y + (1 - w) * x with w = 0.5 ** (g / half-life). So a day's second value has no weight, and
+it w * y + (1 - w) * x with w = 0.5 ** (g / half-life). So a date's second value has no weight, and
 nothing decays after the last row. If that last row's value is null, so is the mean.
 
 With growth(t) = 2 ** (t / half-life), the recurrence unrolls into a sum that Spark can aggregate:
@@ -16,126 +16,139 @@ which the same window also finds the periods, and running totals come along with
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.text import quoted
-from lapsewise.operators.frames import stack
+from lapsewise.operators.frames import stack, with_sql
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History
 from lapsewise.operators.history.totals import Totals
 from lapsewise.operators.skew import split_hot_keys, unpartitioned
 
 _HALF_LIVES_PER_ERA = 256
-_LONGEST_ERA_DAYS = 2**30
+_LONGEST_ERA = 2**60
+_MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 @dataclass(frozen=True)
-class _Decay:
-    """SQL for the eras and the growth of one half-life, over day numbers."""
+class _Mean:
+    """The SQL for one decayed mean. Time is counted in ticks: days, or for timestamps microseconds."""
 
-    half_life_days: float
+    name: str
+    column: str
+    column_no: int
+    half_life: float
 
     @property
-    def era_days(self) -> int:
-        return min(math.ceil(self.half_life_days * _HALF_LIVES_PER_ERA), _LONGEST_ERA_DAYS)
+    def era_length(self) -> int:
+        return min(math.ceil(self.half_life * _HALF_LIVES_PER_ERA), _LONGEST_ERA)
 
     @property
     def era(self) -> str:
-        """The column with the first day of the era of `_latest`."""
-        return f"_era_{self.era_days}"
+        """The column with the first tick of the era of `_latest`."""
+        return f"_era_{self.era_length}"
 
-    def era_start(self) -> Column:
-        return F.expr(f"_latest - pmod(_latest, {self.era_days})")
+    def _growth(self, tick: str) -> str:
+        return f"exp(({tick} - {self.era}) * {math.log(2) / self.half_life!r}D)"
 
-    def growth(self, day: str) -> str:
-        return f"exp(({day} - {self.era}) * {math.log(2) / self.half_life_days!r}D)"
+    def of_period(self) -> str:
+        """Aggregate over the timeline: a period's part of the sum."""
+        weight = f"{self._growth('_latest')} - coalesce({self._growth(f'_since_{self.column_no}')}, 0)"
+        return f"sum({quoted(self.column)} * ({weight}))"
+
+    def so_far(self) -> str:
+        """Over the periods' parts: the mean at the end of each."""
+        total = f"sum({quoted(self.name)}) OVER"
+        this_era = f"{total} (PARTITION BY {KEY}, {self.era} ORDER BY _period)"
+        one_era_back = f"RANGE BETWEEN {self.era_length}L PRECEDING AND 1L PRECEDING"
+        last_era = f"{total} (PARTITION BY {KEY} ORDER BY {self.era} {one_era_back})"
+        both_eras = f"{this_era} + coalesce({last_era}, 0) * {0.5 ** (self.era_length / self.half_life)!r}D"
+        return f"if(_last_value_{self.column_no} = _last_row, ({both_eras}) / {self._growth('_latest')}, NULL)"
 
 
 def decayed_means(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """'ewm_mean' features, and any running totals beside them, for each probe that has a history."""
-    decays = {feature: _Decay(feature.half_life_days) for feature in features if feature.operation == "ewm_mean"}
-    totals = Totals(history, [feature for feature in features if feature not in decays])
-    columns = list(dict.fromkeys(feature.column for feature in decays))
-    eras = {decay.era: decay.era_start() for decay in decays.values()}
-
-    def subtotal(name: str) -> Column:
-        term = f"CASE WHEN _subtotals IS NOT NULL THEN _subtotals.{name} WHEN _counts THEN {totals.terms[name]} END"
-        return totals.merges[name](F.expr(term)).alias(name)
-
-    def weighted_sum(feature: Feature, decay: _Decay) -> Column:
-        since = decay.growth(f"_since_{columns.index(feature.column)}")
-        return F.expr(f"sum({quoted(feature.column)} * ({decay.growth('_latest')} - coalesce({since}, 0)))")
-
-    periods = (
-        _walk(_timeline(history, probes, columns, totals), history.same_day_order, columns)
-        .withColumns(eras)
-        .groupBy(KEY, "_period", *eras)
-        .agg(
-            F.expr(f"max(if(_is_probe, {DAY}, NULL)) AS {DAY}"),
-            F.expr("max(_latest) AS _latest"),
-            F.expr("max(if(_is_probe, NULL, _place)) AS _last_row"),
-            *(F.expr(f"max(nvl2({quoted(c)}, _place, NULL)) AS _last_value_{i}") for i, c in enumerate(columns)),
-            *(weighted_sum(feature, decay).alias(feature.name) for feature, decay in decays.items()),
-            *map(subtotal, totals.terms),
-        )
-    )
+    decayed = [feature for feature in features if feature.operation == "ewm_mean"]
+    totals = Totals(history, [feature for feature in features if feature not in decayed])
+    columns = list(dict.fromkeys(feature.column for feature in decayed))
+    tick, ticks_per_day = _clock(history.time_type)
+    means = [_Mean(f.name, f.column, columns.index(f.column), f.half_life_days * ticks_per_day) for f in decayed]
+    eras = {mean.era: f"_latest - pmod(_latest, {mean.era_length}L)" for mean in means}
+    last_places = {
+        "_last_row": "max(if(_is_probe, NULL, _place))",
+        **{f"_last_value_{no}": f"max(nvl2({quoted(name)}, _place, NULL))" for no, name in enumerate(columns)},
+    }
 
-    def mean(feature: Feature, decay: _Decay) -> Column:
-        this_era = Window.partitionBy(KEY, decay.era).orderBy("_period")
-        last_era = Window.partitionBy(KEY).orderBy(decay.era).rangeBetween(-decay.era_days, -1)
-        carried = F.sum(feature.name).over(last_era) * 0.5 ** (decay.era_days / decay.half_life_days)
-        total = F.sum(feature.name).over(this_era) + F.coalesce(carried, F.lit(0.0))
-        ends_in_value = F.expr(f"_last_value_{columns.index(feature.column)} = _last_row")
-        return F.when(ends_in_value, total / F.expr(decay.growth("_latest"))).alias(feature.name)
+    walked = _walk(_timeline(history, probes, columns, totals), tick, history.same_day_order, columns)
+    periods = with_sql(walked, eras).groupBy(KEY, "_period", *eras).agg(
+        F.expr(f"max(if(_is_probe, {DAY}, NULL)) AS {DAY}"),
+        F.expr("max(_latest) AS _latest"),
+        *_named(last_places | {mean.name: mean.of_period() for mean in means}),
+        *(merge(_term(totals, name)).alias(name) for name, merge in totals.merges.items()),
+    )
 
     so_far = Window.partitionBy(KEY).orderBy(*eras, "_period").rowsBetween(Window.unboundedPreceding, 0)
-    merges = totals.merges | dict.fromkeys(["_last_row", *(f"_last_value_{i}" for i in range(len(columns)))], F.max)
+    merges = totals.merges | dict.fromkeys(last_places, F.max)
     return (
         periods.withColumns({name: merge(name).over(so_far) for name, merge in merges.items()})
-        .select(KEY, DAY, *totals.results, *(mean(feature, decay) for feature, decay in decays.items()))
-        .where(F.col(DAY).isNotNull())
+        .select(KEY, DAY, *totals.results, *_named({mean.name: mean.so_far() for mean in means}))
+        .where(f"{DAY} IS NOT NULL")
     )
 
 
+def _clock(time_type: str) -> tuple[str, int]:
+    """The SQL for a row's tick, and the ticks in a day."""
+    if time_type == "date":
+        return f"unix_date({DAY})", 1
+    if time_type == "timestamp":
+        return f"unix_micros({DAY})", _MICROSECONDS_PER_DAY
+    return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {DAY})", _MICROSECONDS_PER_DAY
+
+
+def _named(expressions: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+
+
 def _timeline(history: History, probes: DataFrame, columns: Sequence[str], totals: Totals) -> DataFrame:
-    """History rows and probes in one table, in which no key has more than a few rows per day."""
-    ordinary, hot = split_hot_keys(history.rows.where(F.col(history.key).isNotNull()), history.key)
-    whole = replace(history, rows=ordinary).dated_rows().withColumn("_counts", F.lit(True))
-    rows = stack([whole, _day_edges(replace(history, rows=unpartitioned(hot)), columns, totals)])
+    """History rows and probes in one table, in which a hot key has only a few rows per date."""
+    ordinary, hot = split_hot_keys(history.rows.where(F.isnotnull(history.key)), history.key)
+    whole = replace(history, rows=ordinary).dated_rows().withColumn("_is_ordinary", F.lit(True))
+    rows = stack([whole, _edges_of_dates(replace(history, rows=unpartitioned(hot)), columns, totals)])
     return stack([rows.withColumn("_is_probe", F.lit(False)), probes.withColumn("_is_probe", F.lit(True))])
 
 
-def _day_edges(history: History, columns: Sequence[str], totals: Totals) -> DataFrame:
-    """Of a day's rows with nulls in the same `columns`, only the first and the last can affect a mean.
+def _edges_of_dates(history: History, columns: Sequence[str], totals: Totals) -> DataFrame:
+    """Of a date's rows with nulls in the same `columns`, only the first and the last can affect a mean.
 
     The first also carries the `_subtotals` of all of them.
     """
-    row = F.struct(*dict.fromkeys([*history.same_day_order, *columns]))
-    days = history.dated_rows().groupBy(KEY, DAY, *(F.isnull(name) for name in columns)).agg(
-        F.min(row).alias("first"), F.max(row).alias("last"), F.struct(*totals.aggregates()).alias("subtotals")
-    )
-    edges = "inline(array(struct(first AS row, subtotals), struct(last AS row, NULL AS subtotals)))"
-    return days.selectExpr(KEY, DAY, edges).selectExpr(KEY, DAY, "row.*", "subtotals AS _subtotals")
+    row = f"struct({', '.join(map(quoted, dict.fromkeys([*history.same_day_order, *columns])))})"
+    alike = history.dated_rows().groupBy(KEY, DAY, *map(F.isnull, columns))
+    subtotals = F.struct(*totals.aggregates()).alias("_subtotals")
+    groups = alike.agg(F.expr(f"min({row}) AS low"), F.expr(f"max({row}) AS high"), subtotals)
+    edges = "inline(array(struct(low AS row, _subtotals), struct(high AS row, NULL AS _subtotals)))"
+    return groups.selectExpr(KEY, DAY, edges).select(KEY, DAY, "row.*", "_subtotals")
+
+
+def _term(totals: Totals, name: str) -> Column:
+    """What a row of the timeline adds to a total."""
+    return F.expr(f"if(_is_ordinary, {totals.terms[name]}, _subtotals.{name})")
 
 
-def _walk(timeline: DataFrame, same_day_order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add each row's `_place` and `_period`, and the day numbers of the `_latest` row and earlier values.
+def _walk(timeline: DataFrame, tick: str, same_day_order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add each row's `_place` and `_period`, and the ticks of the `_latest` row and of the values before it.
 
-    Probes sort before the rows of their own day, which keeps that day out of their history.
+    Probes sort before the rows of their own date, which keeps those out of their history.
     """
-    in_order = Window.partitionBy(KEY).orderBy(DAY, F.desc("_is_probe"), *same_day_order)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    looking_back = {
-        "_place": "count(*)",
-        "_period": "count_if(_is_probe)",
-        "_latest": f"max(if(_is_probe, NULL, unix_date({DAY})))",
-        **{f"_since_{i}": f"max(nvl2({quoted(name)}, unix_date({DAY}), NULL))" for i, name in enumerate(columns)},
-    }
-    return (
-        timeline.withColumns({name: F.expr(aggregate).over(earlier) for name, aggregate in looking_back.items()})
-        .withColumn("_latest", F.expr(f"if(_is_probe, _latest, unix_date({DAY}))"))
-        .where("_latest IS NOT NULL")
-    )
+    order = ", ".join([DAY, "_is_probe DESC", *map(quoted, same_day_order)])
+    earlier = f"OVER (PARTITION BY {KEY} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return timeline.selectExpr(
+        "*",
+        f"count(*) {earlier} AS _place",
+        f"count_if(_is_probe) {earlier} AS _period",
+        f"if(_is_probe, max(if(_is_probe, NULL, {tick})) {earlier}, {tick}) AS _latest",
+        *(f"max(nvl2({quoted(name)}, {tick}, NULL)) {earlier} AS _since_{no}" for no, name in enumerate(columns)),
+    ).where("_latest IS NOT NULL")

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.dates import as_date
 from lapsewise.operators.frames import stack
 from lapsewise.operators.history import decay, holistic, moments, totals
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History
@@ -66,7 +65,7 @@ def attach_history(
     if clashes:
         raise ValueError(f"more than one column would be named {', '.join(clashes)}")
 
-    joined = main.withColumns({KEY: F.col(key), DAY: as_date(main, date)})
+    joined = main.withColumns({KEY: F.col(key), DAY: history.time_of(main, date)})
     probes = joined.select(KEY, DAY).where(f"{KEY} IS NOT NULL AND {DAY} IS NOT NULL").distinct()
     for method, alike in _by_method(features).items():
         joined = unpartitioned(joined.join(unpartitioned(method(history, probes, alike)), [KEY, DAY], "left"))
@@ -79,7 +78,7 @@ def unroll_history(main: DataFrame, history: History, columns: Sequence[str], *,
     A row without history comes once, with nulls. This equals exploding 'implode' features side by
     side, but no history is ever held in one array, and a hot key's is not numbered by one task.
     """
-    asking = main.withColumns({"_asker": F.col(key), "_as_of": as_date(main, date)})
+    asking = main.withColumns({"_asker": F.col(key), "_as_of": history.time_of(main, date)})
     sees = F.expr(f"_asker = {KEY} AND {DAY} < _as_of")
 
     rows = history.dated_rows()

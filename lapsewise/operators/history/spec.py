@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.dates import as_date, has_date
+from lapsewise.functions.dates import has_date, is_integer_column, parse_date_number
 
 # Both sides' key and date go by these names while features are computed. A distinct pair of them for
 # which features are wanted is a "probe".
@@ -26,8 +26,9 @@ class History:
     Attributes:
         rows: the table. Rows without a key or a valid date belong to no history.
         key: its key column.
-        date: its date column, as dates or as yyyyMMdd integers.
-        tie_breakers: the order of a key's rows within a day, ascending with nulls first. By default,
+        date: its date column: dates, yyyyMMdd integers or timestamps. With timestamps, 'ewm_mean' takes
+            all distinct times of a key through one task, where dates are bounded by the calendar.
+        tie_breakers: the order of a key's rows with equal dates, ascending with nulls first. By default,
             all other columns in table order.
     """
 
@@ -48,10 +49,21 @@ class History:
         """The columns that order all rows of one key."""
         return [self.date, *self.same_day_order]
 
+    @property
+    def time_type(self) -> str:
+        """The type in which both sides' dates are compared: 'date', unless this table has timestamps."""
+        own_type = self.rows.schema[self.date].dataType.simpleString()
+        return own_type if own_type.startswith("timestamp") else "date"
+
+    def time_of(self, frame: DataFrame, name: str) -> Column:
+        """A date column of this or a main table, as the `time_type`."""
+        parsed = parse_date_number(name) if is_integer_column(frame, name) else F.col(name)
+        return parsed.try_cast(self.time_type)
+
     def dated_rows(self) -> DataFrame:
         """The rows that belong to a history, with the date parsed and copies of key and date added."""
         usable = self.rows.where(F.col(self.key).isNotNull() & has_date(self.rows, self.date))
-        day = as_date(self.rows, self.date)
+        day = self.time_of(self.rows, self.date)
         return usable.withColumns({self.date: day, KEY: F.col(self.key), DAY: day})
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lapsewise.functions.dates import with_dates
 from lapsewise.operators.asof import tag_logs
 from lapsewise.operators.cleaning import KEPT, report_invalid_dates, usable_transactions, with_verdict
+from lapsewise.operators.cohorts import random_cohorts, restrict_to, stored_keys
+from lapsewise.operators.observations import monthly_observations
 from lapsewise.operators.sessions import sessionize
 from lapsewise.operators.training import churn_training_table
 from lapsewise.rules import DEFAULT_RULES, StudyRules
@@ -74,8 +76,19 @@ def store_tagged_logs(
 
 
 def store_training_table(
-    sessions: DataFrame, tagged_logs: DataFrame, members: DataFrame, output_dir: str, rules: StudyRules = DEFAULT_RULES
+    sessions: DataFrame,
+    tagged_logs: DataFrame,
+    members: DataFrame,
+    output_dir: str,
+    rules: StudyRules = DEFAULT_RULES,
+    cohort_size: int | None = None,
 ) -> DataFrame:
-    """Store and return the labelled monthly observations with all their features."""
+    """Store and return the labelled monthly observations with all their features.
+
+    For a quick trial, `cohort_size` keeps only that many random users of those with an observation.
+    """
+    if cohort_size is not None:
+        chosen = stored_keys(random_cohorts(monthly_observations(sessions), [cohort_size]), "session_id")
+        sessions, tagged_logs = (restrict_to(rows, chosen, "session_id") for rows in (sessions, tagged_logs))
     table = churn_training_table(sessions, tagged_logs, members, rules.horizon_days)
     return write_table(table, table_path(output_dir, TRAINING_TABLE))

@@ -36,6 +36,7 @@ class Study:
 
     Attributes:
         from_csv: the input is `<table>.csv`, for the 'convert' stage, and not `<table>.parquet`.
+        cohort_size: train on that many random users, for a quick trial, and not on all.
         strict: stop at rejected CSV lines and invalid dates, which are otherwise only reported.
     """
 
@@ -46,6 +47,7 @@ class Study:
     rules: StudyRules = DEFAULT_RULES
     boosting: Boosting = DEFAULT_BOOSTING
     log_layout: KeyedLayout = DEFAULT_LAYOUT
+    cohort_size: int | None = None
     strict: bool = False
 
     @property
@@ -117,7 +119,7 @@ def _logs(study: Study, logs: DataFrame, sessions: DataFrame) -> None:
 
 
 def _training(study: Study, sessions: DataFrame, tagged_logs: DataFrame, members: DataFrame) -> None:
-    preparation.store_training_table(sessions, tagged_logs, members, study.output_dir, study.rules)
+    preparation.store_training_table(sessions, tagged_logs, members, study.output_dir, study.rules, study.cohort_size)
 
 
 def _baseline(study: Study, table: DataFrame) -> None:
@@ -137,7 +139,7 @@ STAGES = {
     "convert": Stage(_convert, (), tuple(CSV_TABLES), ("strict",)),
     "sessions": Stage(_sessions, ("user_transactions",), (SESSIONS,), ("rules", "strict")),
     "logs": Stage(_logs, ("user_logs", SESSIONS), (TAGGED_LOGS,), ("log_layout", "strict")),
-    "training": Stage(_training, (SESSIONS, TAGGED_LOGS, "members"), (TRAINING_TABLE,), ("rules",)),
+    "training": Stage(_training, (SESSIONS, TAGGED_LOGS, "members"), (TRAINING_TABLE,), ("rules", "cohort_size")),
     "baseline": Stage(_baseline, (TRAINING_TABLE,), (BASELINE_FOLDS, BASELINE_SUMMARY)),
     "backtest": Stage(_backtest, (TRAINING_TABLE,), (MODEL_FOLDS, MODEL_SUMMARY, IMPORTANCES), ("boosting",)),
     "score": Stage(_score, (TRAINING_TABLE, SESSIONS, TAGGED_LOGS), (SCORES,), ("boosting", "rules")),

@@ -39,7 +39,8 @@ def test_a_study_runs_one_stage_or_all_that_remain(spark, sample_dir, tmp_path,
     sessions = spark.read.parquet(table_path(tmp_path, "sessions"))
     assert_matches_sql(sessions, inputs_sql.sessions_from(threshold=15), sample_dir)
 
-    main(command)
+    main([*command, "--cohort-size", "40"])
+    assert spark.read.parquet(table_path(tmp_path, "training_table")).select("msno").distinct().count() == 40
     assert capsys.readouterr().out.splitlines() == ["ran: sessions", "ran: logs, training, baseline, backtest, score"]
     written = [table for name, stage in STAGES.items() if name != "convert" for table in stage.writes]
     assert all(spark.read.parquet(table_path(tmp_path, table)).count() > 0 for table in written)

@@ -1,6 +1,7 @@
 """Churn models: on a table with a planted signal, and as queries over the sample tables."""
 
 import random
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.models.backtest import Backtest, Trial
-from lapsewise.models.classifier import Boosting, ChurnModel, fit_churn_model, out_of_fold_scores
+from lapsewise.models.classifier import LOSSES, Boosting, ChurnModel, fit_churn_model, out_of_fold_scores
 from lapsewise.models.encoding import TableEncoder
 from lapsewise.models.importance import fold_importances, rank_features
 from lapsewise.models.search import compare_candidates, draw_candidates
@@ -88,17 +89,21 @@ def test_importance_on_a_sample_ranks_the_signal_first(backtest):
         assert list(row[-5:]) == sorted(value for (value,) in tuples(own.select("importance")))
 
 
-def test_a_stored_model_predicts_the_same(spark, backtest, tmp_path):
-    fold = backtest.folds[0]
-    fold.model.save(spark, f"{tmp_path}/model")
+@pytest.mark.parametrize("loss", LOSSES)
+def test_a_stored_model_predicts_the_same(spark, planted, tmp_path, loss):
+    model = fit_churn_model(planted, INPUTS, replace(FEW_TREES, loss=loss))
+    model.save(spark, f"{tmp_path}/model")
     loaded = ChurnModel.load(spark, f"{tmp_path}/model")
     assert loaded.encoder.feature_names == ["signal", "noise", "constant", "plan_code"]
-    assert_rows(loaded.score(fold.scored.drop("p")), fold.scored)
+    assert_rows(loaded.score(planted), model.score(planted))
+    mean_p = dict(tuples(loaded.score(planted).groupBy("churn").avg("p")))
+    assert mean_p[True] > 0.6 > 0.25 > mean_p[False]
 
 
+@pytest.mark.parametrize("loss", LOSSES)
 @pytest.mark.parametrize("only_class", [False, True])
-def test_one_class_is_predicted_exactly(planted, only_class):
-    model = fit_churn_model(planted.where(F.col("churn") == only_class), INPUTS, FEW_TREES)
+def test_one_class_is_predicted_exactly(planted, only_class, loss):
+    model = fit_churn_model(planted.where(F.col("churn") == only_class), INPUTS, replace(FEW_TREES, loss=loss))
     assert tuples(model.score(planted).select("p").distinct()) == [(float(only_class),)]
 
 
