@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.operators.history.periods import accumulate, for_later_probes, rows_by_period
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History
+from lapsewise.operators.history.totals import Totals
 from lapsewise.operators.ordering import value_at_rank, with_rank_spans
 
 # 4,096 entries: exact up to that many values, and a standard error of 1.6% beyond.
@@ -48,19 +49,19 @@ def distinct_lists(history: History, probes: DataFrame, features: Sequence[Featu
 
 
 def estimated_distinct_counts(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """'approx_n_unique': one sketch per period is shuffled in place of the values.
+    """'approx_n_unique', and any running totals beside it: a sketch per period is shuffled, not the values.
 
     Theta sketches depend only on the set of values, so repeats and row order never move an estimate.
     Hashing first gives every type, and null, something to count.
     """
-    names = [feature.name for feature in features]
-    sketches = (
-        rows_by_period(history, probes)
-        .groupBy(KEY, DAY)
-        .agg(*(F.theta_sketch_agg(F.xxhash64(f.column), _SKETCH_LOG2_ENTRIES).alias(f.name) for f in features))
-    )
-    merges = dict.fromkeys(names, lambda sketch: F.theta_union_agg(sketch, _SKETCH_LOG2_ENTRIES))
-    return accumulate(sketches, probes, merges).withColumns({name: F.theta_sketch_estimate(name) for name in names})
+    sketched = [feature for feature in features if feature.operation == "approx_n_unique"]
+    totals = Totals(history, [feature for feature in features if feature not in sketched])
+    sketches = (F.theta_sketch_agg(F.xxhash64(f.column), _SKETCH_LOG2_ENTRIES).alias(f.name) for f in sketched)
+    periods = rows_by_period(history, probes).groupBy(KEY, DAY).agg(*sketches, *totals.aggregates())
+
+    unions = {f.name: lambda sketch: F.theta_union_agg(sketch, _SKETCH_LOG2_ENTRIES) for f in sketched}
+    estimates = (F.theta_sketch_estimate(name).alias(name) for name in unions)
+    return accumulate(periods, probes, unions | totals.merges).select(KEY, DAY, *estimates, *totals.results)
 
 
 def medians(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:

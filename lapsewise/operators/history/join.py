@@ -36,8 +36,9 @@ def _by_method(features: Sequence[Feature]) -> dict[_Method, list[Feature]]:
             groups[_METHODS[feature.operation]].append(feature)
         else:
             raise ValueError(f"unknown operation {feature.operation!r}; choose from {sorted(_METHODS)}")
-    if decay.decayed_means in groups:
-        groups[decay.decayed_means] += groups.pop(totals.running_totals, [])
+    for takes_totals_along in (decay.decayed_means, holistic.estimated_distinct_counts):
+        if takes_totals_along in groups:
+            groups[takes_totals_along] += groups.pop(totals.running_totals, [])
     return groups
 
 
