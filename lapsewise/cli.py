@@ -25,8 +25,11 @@ from lapsewise.queries import (
 from lapsewise.rules import DEFAULT_RULES, StudyRules
 from lapsewise.runtime import start_session
 from lapsewise.sources.layouts import MAX_KEYS_PER_FILE, KeyedLayout
+from lapsewise.sources.scratch import checkpoint_root
 from lapsewise.streaming import jobs, monitors
 
+logger = logging.getLogger(__name__)
+
 _TOPICS = (
     loading,
     sessions,
@@ -61,7 +64,9 @@ STREAMS = {
 
 def _session(options: argparse.Namespace) -> SparkSession:
     settings = {"spark.checkpoint.dir": options.checkpoint_dir} if options.checkpoint_dir else {}
-    return start_session(options.master, settings)
+    spark = start_session(options.master, settings)
+    logger.info("intermediate results go to %s", checkpoint_root(spark))
+    return spark
 
 
 def _run_study(options: argparse.Namespace) -> None:

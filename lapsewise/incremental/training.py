@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.asof import tag_logs
-from lapsewise.operators.cohorts import restrict_to
 from lapsewise.operators.frames import stack
 from lapsewise.operators.history import Feature, attach_history
 from lapsewise.operators.training import LISTENING_COLUMNS, LISTENING_FEATURES, OBSERVATION_KEY, listening_history
@@ -51,7 +50,7 @@ class TrainingStore:
 
         late_batches = [name for name in self.table.batches() if name != INITIAL]
         late_logs = self._late_logs.read([*late_batches, batch]).withColumn("is_late", F.lit(1))
-        all_logs = restrict_to(stack([self._tagged_logs, late_logs]), stale, "session_id")
-        history, wanted = listening_history(all_logs, "session_id"), [*LISTENING_FEATURES, _N_LATE_LOGS]
+        history = listening_history(stack([self._tagged_logs, late_logs]), "session_id", mostly_unasked=True)
+        wanted = [*LISTENING_FEATURES, _N_LATE_LOGS]
         fresh = attach_history(stale, history, wanted, key="session_id", date="observation_date")
         self.table.merge(batch, delete=stale.select(*OBSERVATION_KEY), insert=fresh)

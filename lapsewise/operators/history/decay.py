@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.text import quoted
 from lapsewise.operators.frames import stack, with_sql
+from lapsewise.operators.history.periods import seen_by
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History
 from lapsewise.operators.history.totals import Totals
 from lapsewise.operators.skew import split_hot_keys, unpartitioned
@@ -116,6 +117,8 @@ def _timeline(history: History, probes: DataFrame, columns: Sequence[str], total
     """History rows and probes in one table, in which a hot key has only a few rows per date."""
     ordinary, hot = split_hot_keys(history.rows.where(F.isnotnull(history.key)), history.key)
     whole = replace(history, rows=ordinary).dated_rows().withColumn("_is_ordinary", F.lit(True))
+    if history.mostly_unasked:
+        whole = seen_by(whole, probes)
     rows = stack([whole, _edges_of_dates(replace(history, rows=unpartitioned(hot)), columns, totals)])
     return stack([rows.withColumn("_is_probe", F.lit(False)), probes.withColumn("_is_probe", F.lit(True))])
 

@@ -3,14 +3,15 @@
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import stack
 from lapsewise.operators.history import decay, holistic, moments, totals
+from lapsewise.operators.history.periods import seen_by
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History
-from lapsewise.operators.ordering import number_rows_per_key
-from lapsewise.operators.skew import unpartitioned
+from lapsewise.operators.ordering import number_rows_of_hot_keys
+from lapsewise.operators.skew import hot_keys, split_keys, unpartitioned
 
 _Method = Callable[[History, DataFrame, Sequence[Feature]], DataFrame]
 
@@ -42,6 +43,12 @@ def _by_method(features: Sequence[Feature]) -> dict[_Method, list[Feature]]:
     return groups
 
 
+def _locate(main: DataFrame, history: History, key: str, date: str) -> tuple[DataFrame, DataFrame]:
+    """`main` with its key and date also under the shared names, and the probes among them."""
+    located = main.withColumns({KEY: F.col(key), DAY: history.time_of(main, date)})
+    return located, located.select(KEY, DAY).where(f"{KEY} IS NOT NULL AND {DAY} IS NOT NULL").distinct()
+
+
 def attach_history(
     main: DataFrame, history: History, features: Sequence[Feature], *, key: str, date: str
 ) -> DataFrame:
@@ -66,8 +73,7 @@ def attach_history(
     if clashes:
         raise ValueError(f"more than one column would be named {', '.join(clashes)}")
 
-    joined = main.withColumns({KEY: F.col(key), DAY: history.time_of(main, date)})
-    probes = joined.select(KEY, DAY).where(f"{KEY} IS NOT NULL AND {DAY} IS NOT NULL").distinct()
+    joined, probes = _locate(main, history, key, date)
     for method, alike in _by_method(features).items():
         joined = unpartitioned(joined.join(unpartitioned(method(history, probes, alike)), [KEY, DAY], "left"))
     return joined.select(*dict.fromkeys([key, date, *main.columns]), *(feature.name for feature in features))
@@ -79,14 +85,20 @@ def unroll_history(main: DataFrame, history: History, columns: Sequence[str], *,
     A row without history comes once, with nulls. This equals exploding 'implode' features side by
     side, but no history is ever held in one array, and a hot key's is not numbered by one task.
     """
-    asking = main.withColumns({"_asker": F.col(key), "_as_of": history.time_of(main, date)})
-    sees = F.expr(f"_asker = {KEY} AND {DAY} < _as_of")
-
-    rows = history.dated_rows()
+    located, probes = _locate(main, history, key, date)
     order = [DAY, *history.same_day_order]
-    numbered = number_rows_per_key(rows.select(*dict.fromkeys([KEY, *order, *columns])), KEY, order)
+    rows = history.dated_rows().select(*dict.fromkeys([KEY, *order, *columns]))
+
+    hottest = hot_keys(history.rows, history.key)
+    ordinary, hot = split_keys(rows, KEY, hottest)
+    position = F.row_number().over(Window.partitionBy(KEY).orderBy(*order)).cast("long")
+    numbered = seen_by(ordinary, probes).withColumn("position", position)
+    if hottest:
+        numbered = numbered.unionByName(number_rows_of_hot_keys(hot, KEY, order))
 
     # An inner join, because Spark cannot split the skewed side of an outer join if it is the optional one.
-    matched = asking.join(numbered.select(KEY, DAY, "position", *columns), sees)
+    asking = located.withColumnsRenamed({KEY: "_asking_key", DAY: "_asking_day"})
+    sees = F.expr(f"_asking_key = {KEY} AND {DAY} < _asking_day")
+    matched = asking.join(unpartitioned(numbered.select(KEY, DAY, "position", *columns)), sees)
     unmatched = asking.join(unpartitioned(rows.groupBy(KEY).agg(F.min(DAY).alias(DAY))), sees, "left_anti")
     return stack([matched, unmatched]).select(*main.columns, "position", *columns)

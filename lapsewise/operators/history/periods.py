@@ -15,6 +15,12 @@ from lapsewise.operators.history.spec import DAY, KEY, History
 from lapsewise.operators.skew import unpartitioned
 
 
+def seen_by(rows: DataFrame, probes: DataFrame) -> DataFrame:
+    """The dated rows that are in the history of some probe."""
+    latest = probes.groupBy(F.col(KEY).alias("_asker")).agg(F.max(DAY).alias("_as_of"))
+    return rows.join(latest, F.expr(f"{KEY} = _asker AND {DAY} < _as_of"), "left_semi")
+
+
 def rows_by_period(history: History, probes: DataFrame) -> DataFrame:
     """History rows with `DAY` moved to the first probe that sees them. Rows that none sees are gone."""
     by_day = Window.partitionBy(KEY).orderBy(DAY)

@@ -30,12 +30,15 @@ class History:
             all distinct times of a key through one task, where dates are bounded by the calendar.
         tie_breakers: the order of a key's rows with equal dates, ascending with nulls first. By default,
             all other columns in table order.
+        mostly_unasked: most rows are expected to be in nobody's history, as when a few users are looked up.
+            'ewm_mean' then spends a semi join to drop them before its sort. Results do not change.
     """
 
     rows: DataFrame
     key: str
     date: str
     tie_breakers: Sequence[str] | None = None
+    mostly_unasked: bool = False
 
     @property
     def same_day_order(self) -> list[str]:

@@ -7,12 +7,11 @@ size, each slice is processed by itself, and one subtotal per slice carries over
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.text import quoted
 from lapsewise.operators.frames import join_null_safe, with_sql
-from lapsewise.operators.skew import hot_keys, split_keys
 from lapsewise.sources.scratch import checkpoint
 
 SLICE_COLUMNS = ("_slice", "_place")
@@ -73,19 +72,12 @@ def number_rows_within(
     return with_sql(counted, {name: "_n_before + 1"}).drop("_n_before", *SLICE_COLUMNS)
 
 
-def number_rows_per_key(frame: DataFrame, key: str, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """`number_rows_within` for a key whose groups are mostly small: only the hot ones are sliced."""
-    hottest = hot_keys(frame, key)
-    ordinary, hot = split_keys(frame, key, hottest)
-    numbered = ordinary.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long"))
-    if not hottest:
-        return numbered
-
+def number_rows_of_hot_keys(hot: DataFrame, key: str, order: Sequence[str], name: str = "position") -> DataFrame:
+    """`number_rows_within` in one shuffle, for the rows of `hot_keys`, whose number is bounded."""
     in_order = number_rows(hot, [key, *order], "_row")
-    # One row per hot key, of which there is a bounded number.
     starts = F.broadcast(in_order.groupBy(key).agg(F.min("_row").alias("_first_row")))
-    counted = join_null_safe(in_order, starts, [key]).withColumn(name, F.expr("_row - _first_row + 1"))
-    return numbered.unionByName(counted.drop("_row", "_first_row"))
+    numbered = join_null_safe(in_order, starts, [key]).withColumn(name, F.expr("_row - _first_row + 1"))
+    return numbered.drop("_row", "_first_row")
 
 
 def with_rank_spans(histogram: DataFrame, group: Sequence[str]) -> DataFrame:

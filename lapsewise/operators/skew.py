@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.lapsewise.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 20_000
-_SIGHTINGS_OF_A_HOT_KEY = 100
+_DEFAULT_HOT_KEY_ROWS = 5_000
+_SIGHTINGS_OF_A_HOT_KEY = 50
 
 # Bounds the list of hot keys. Any key beyond it holds under a 10,000th of all rows.
 _MAX_HOT_KEYS = 10_000

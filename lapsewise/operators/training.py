@@ -32,14 +32,16 @@ LISTENING_FEATURES = features(
 LISTENING_COLUMNS = tuple(feature.name for feature in LISTENING_FEATURES)
 
 
-def listening_history(logs: DataFrame, key: str) -> History:
+def listening_history(logs: DataFrame, key: str, mostly_unasked: bool = False) -> History:
     """Logs as a history per `key`. By `session_id`, it starts afresh with each session."""
-    return History(logs, key, "date", PLAY_COUNTS)
+    return History(logs, key, "date", PLAY_COUNTS, mostly_unasked)
 
 
-def with_session_listening(rows: DataFrame, tagged_logs: DataFrame, date: str = "observation_date") -> DataFrame:
+def with_session_listening(
+    rows: DataFrame, tagged_logs: DataFrame, date: str = "observation_date", mostly_unasked: bool = False
+) -> DataFrame:
     """Add the `LISTENING_COLUMNS` of each row's session, from the logs strictly before its date."""
-    history = listening_history(tagged_logs, "session_id")
+    history = listening_history(tagged_logs, "session_id", mostly_unasked)
     return attach_history(rows, history, LISTENING_FEATURES, key="session_id", date=date)
 
 

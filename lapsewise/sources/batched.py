@@ -133,6 +133,8 @@ class MergeTable:
         content, n_buckets, files = insert, self._n_buckets, {}
         if applied:
             previous = self._commit()
+            if previous["bucket_by"] != self._bucket_by:
+                raise ValueError(f"{self._data.path} is bucketed by {previous['bucket_by']}, not {self._bucket_by}")
             n_buckets, files = previous["n_buckets"], previous["files"]
             buckets = (delete if touched is None else touched).select(self._bucket(n_buckets)).distinct().collect()
             stored = self._read_files(previous, [files.pop(str(b)) for (b,) in buckets if str(b) in files])
@@ -142,6 +144,7 @@ class MergeTable:
         (self._commits / f"{len(applied):010}-{batch}.json").write_json(
             {
                 "schema": content.schema.jsonValue(),
+                "bucket_by": self._bucket_by,
                 "n_buckets": n_buckets,
                 # Spark writes a file for bucket 0 even without rows; it must not displace an untouched one.
                 "files": written | files,

@@ -22,7 +22,7 @@ from lapsewise.sources.batched import AppendTable, MergeTable
 from lapsewise.sources.files import Location
 from lapsewise.sources.tables import read_table
 from lapsewise.streaming import jobs, monitors
-from tests.odd_tables import odd_tables
+from tests.odd_tables import SHARED_ACCOUNT, odd_tables
 from tests.support import assert_matches_sql, assert_rows, frame_of, write_tables
 
 
@@ -84,6 +84,16 @@ def test_late_logs_are_neither_lost_nor_doubled_by_stops_and_reruns(spark, odd_d
     assert_rows(files.select("n_files").distinct(), [(1,)])
 
 
+def test_a_log_store_can_spread_a_hot_account_over_its_files(spark, odd_dir, tmp_path):
+    merged = late_data.merge_late_logs(spark, odd_dir, str(tmp_path), whole_users=False)
+    assert_matches_sql(merged, late_data_sql.MERGED_LOGS, odd_dir)
+    own_files = merged.where(F.col("msno") == SHARED_ACCOUNT).select(F.input_file_name()).distinct()
+    assert own_files.count() > len(merged.inputFiles()) / 2
+
+    with pytest.raises(ValueError, match="bucketed by"):
+        TaggedLogStore(spark, str(tmp_path)).table.upsert("more", merged, ["msno"])
+
+
 def test_refreshing_after_a_stop_or_twice_equals_refreshing_once(spark, odd_dir, tmp_path):
     with stopping_at("-late.json"):
         late_data.refresh_training_table(spark, odd_dir, str(tmp_path))
