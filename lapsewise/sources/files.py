@@ -26,6 +26,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._file_system.exists(self._hadoop_path)
@@ -45,13 +49,17 @@ class Location:
             stream.close()
 
     def write_json(self, value: Any) -> None:
+        """Create this file, whole or not at all."""
+        self.write_bytes(json.dumps(value, sort_keys=True).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file. It is written under another name first, so it appears whole or not at all."""
         if self.exists():
             raise FileExistsError(self.path)
         draft = self._hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(json.dumps(value, sort_keys=True).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._file_system.rename(draft, self._hadoop_path):

@@ -1,7 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import date, timedelta
 
 import duckdb
@@ -92,19 +91,3 @@ def executed_plan(frame) -> str:
     """The physical plan that Spark ended up running."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
-@contextmanager
-def settings(spark, chosen):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in chosen}
-    for name, value in chosen.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

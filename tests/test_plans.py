@@ -9,7 +9,8 @@ from lapsewise.operators.cohorts import restrict_to
 from lapsewise.operators.history import Feature, History, attach_history
 from lapsewise.queries import features, observations, profiles, reports
 from lapsewise.queries.inputs import sessions_of
-from tests.support import executed_plan, settings
+from lapsewise.runtime import settings
+from tests.support import executed_plan
 
 
 def _columns_read(plan):
