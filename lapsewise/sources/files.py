@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,17 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    @contextmanager
+    def temporary(self) -> Iterator["Location"]:
+        """Create this folder, which must be new, and remove it again after the block."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._file_system.mkdirs(self._hadoop_path)
+        try:
+            yield self
+        finally:
+            self._file_system.delete(self._hadoop_path, True)
+
     def read_json(self) -> Any:
         """The value that `write_json` stored here."""
         stream = self._file_system.open(self._hadoop_path)

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.sources.files import Location
 from lapsewise.sources.tables import write_table
 
 
@@ -29,6 +32,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh scratch folder that is removed after the block, so that a stream leaves nothing behind per batch."""
+    with Location(spark, scratch_folder(spark, purpose)).temporary() as folder:
+        yield folder.path
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose for a job's tables, or else a fresh scratch folder."""
     return chosen or scratch_folder(spark, "output")
