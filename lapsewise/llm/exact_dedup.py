@@ -11,7 +11,7 @@ from lapsewise.operators.skew import unpartitioned
 from lapsewise.runtime import STATE_ON_DISK, settings
 from lapsewise.sources.batched import AppendTable
 from lapsewise.sources.files import Location
-from lapsewise.sources.scratch import scratch_folder
+from lapsewise.sources.scratch import scratch_folder, working_folder
 from lapsewise.sources.tables import write_table
 
 _DOCUMENTS = "doc_id long, text string"
@@ -102,9 +102,9 @@ class ExactDeduplicator:
         )
 
     def kept_rows(self) -> DataFrame:
-        """The rows that stay, with all columns of the source."""
-        docs = self._spark.read.parquet(self._source)
-        return _rows_at(docs, self.groups().where("kept"), scratch_folder(self._spark, "kept")).select("fields.*")
+        """The rows that stay, with all columns of the source files."""
+        kept = _rows_at(self._scan(), self.groups().where("kept"), scratch_folder(self._spark, "kept"))
+        return kept.select("fields.*")
 
     def _drain(self, writer: DataStreamWriter, name: str) -> None:
         with settings(self._spark, STATE_ON_DISK):
@@ -112,26 +112,30 @@ class ExactDeduplicator:
         stream.awaitTermination()
 
     def _judge(self, batch: DataFrame, number: int) -> None:
-        """Check one batch's hits. It is read back in the caller's session, since a stream's does not split skew."""
-        working = f"{self._folder}/batches/{number}"
-        batch.write.mode("overwrite").parquet(f"{working}/rows")
-        rows = self._spark.read.schema(batch.schema).parquet(f"{working}/rows")
-        holders = rows.where("first IS NOT NULL").selectExpr("key", "first.doc_id holder_id", "first.locator holder")
-        arrivals = rows.where("first IS NULL").join(holders, "key").drop("key", "first")
-        arrivals = write_table(arrivals, f"{working}/arrivals")
-
-        hits = arrivals.where("locator != holder").select("locator", "holder")
-        docs = self._spark.read.schema(_DOCUMENTS).option("recursiveFileLookup", True).parquet(self._source)
-        fetched = _rows_at(docs, hits.selectExpr("explode(array(locator, holder)) AS locator"), f"{working}/wanted")
+        """Store one batch's verdicts. It is read back in the caller's session, as a stream's does not split skew."""
+        with working_folder(self._spark, "dedup-batch") as working:
+            batch.write.parquet(f"{working}/rows")
+            rows = self._spark.read.schema(batch.schema).parquet(f"{working}/rows")
+            holders = rows.dropna(subset="first").selectExpr("key", "first.doc_id holder_id", "first.locator holder")
+            arrivals = rows.where("first IS NULL").join(holders, "key").drop("key", "first")
+            arrivals = write_table(arrivals, f"{working}/arrivals")
+
+            compared = self._compare(arrivals.where("locator != holder").select("locator", "holder"), working)
+            missing = "raise_error('an input file has changed or gone: ' || holder.file || ' or ' || locator.file)"
+            other_text = f"if(locator = holder OR compared, other_text, {missing}) AS other_text"
+            verdicts = arrivals.join(compared, "locator", "left").selectExpr(*arrivals.columns, other_text)
+            self._verdicts.append(number, verdicts)
+
+    def _compare(self, hits: DataFrame, working: str) -> DataFrame:
+        """Fetch the texts at each hit's `locator` and `holder`, and keep the first as `other_text` if they differ."""
+        wanted = hits.selectExpr("explode(array(locator, holder)) AS locator")
+        fetched = _rows_at(self._scan(_DOCUMENTS), wanted, f"{working}/wanted")
         texts = write_table(fetched.select("locator", normalized("fields.text").alias("text")), f"{working}/texts")
-        compared = hits.join(texts.toDF("holder", "holder_text"), "holder").join(texts, "locator")
-        confirmed = compared.selectExpr("locator", "nullif(text, holder_text) AS other_text", "true AS compared")
+        pairs = hits.join(texts.toDF("holder", "holder_text"), "holder").join(texts, "locator")
+        return pairs.selectExpr("locator", "nullif(text, holder_text) AS other_text", "true AS compared")
 
-        missing = "raise_error('an input file has changed or gone: ' || holder.file || ' or ' || locator.file)"
-        verdicts = arrivals.join(confirmed, "locator", "left").withColumn(
-            "other_text", F.expr(f"if(locator = holder OR compared, other_text, {missing})")
-        )
-        self._verdicts.append(number, verdicts.select("doc_id", "locator", "sha256", "holder_id", "holder", "other_text"))
+    def _scan(self, schema: str | None = None) -> DataFrame:
+        return self._spark.read.load(self._source, "parquet", schema, recursiveFileLookup=True)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -16,6 +16,10 @@ class Match(NamedTuple):
     edits: int
     term: str
 
+    def remoteness(self) -> tuple:
+        """Orders matches: fewest edits first, then the longer and so more specific term, then by alphabet."""
+        return self.edits, -len(self.term), self.term
+
 
 def allowed_edits(term: str) -> int:
     """How far a word may be from `term`. Short terms and stems have too many innocent neighbours for any."""
@@ -59,7 +63,7 @@ class FuzzyMatcher:
         self._forget_states()
 
     def match(self, word: str) -> Match | None:
-        """The nearest term within its allowed edits, and of equally near ones the alphabetically first."""
+        """The least remote term that the word is within the allowed edits of."""
         if self._n_transitions > _MAX_TRANSITIONS:
             self._forget_states()
         state = self._start
@@ -95,6 +99,6 @@ class FuzzyMatcher:
         key = frozenset(fewest.items())
         if key not in self._states:
             ends = (Match(edits, node.term) for node, edits in fewest.items() if node.term)
-            nearest = min((end for end in ends if end.edits <= allowed_edits(end.term)), default=None)
-            self._states[key] = _State(fewest, nearest)
+            allowed = (end for end in ends if end.edits <= allowed_edits(end.term))
+            self._states[key] = _State(fewest, min(allowed, key=Match.remoteness, default=None))
         return self._states[key]

@@ -72,7 +72,7 @@ class SimHash:
         """
         digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
         prints = self._fingerprints(docs)
-        keepers = materialize(self._keepers(prints), "simhash-groups")
+        keepers = materialize(self._keepers(prints).drop("key"), "simhash-groups")
         return prints.join(keepers, "fingerprint").select(
             "key.doc_id", digits, F.col("keeper.doc_id").alias("component_id")
         )
