@@ -8,7 +8,7 @@ from lapsewise.functions.numbers import sum_or_zero
 from lapsewise.operators.asof import with_sessions
 from lapsewise.operators.cohorts import restrict_to
 from lapsewise.operators.frames import stack
-from lapsewise.operators.skew import split_hot_keys, unpartitioned
+from lapsewise.operators.skew import hot_keys, split_keys, unpartitioned
 
 BIN_DAYS = 3
 MIN_LOGS = 2
@@ -20,7 +20,7 @@ def binned_activity(logs: DataFrame, bin_days: int = BIN_DAYS, min_logs: int = M
     Users with fewer than `min_logs` rows, dated or not, are left out, and so are empty bins.
     """
     dated = with_dates(logs.where("msno IS NOT NULL"), "date").selectExpr("msno", "date", "num_unq", "1L AS n_logs")
-    ordinary, hot = split_hot_keys(dated, "msno")
+    ordinary, hot = split_keys(dated, "msno", hot_keys(dated, "msno"))
     hot_days = hot.groupBy("msno", "date").agg(F.sum("num_unq").alias("num_unq"), F.sum("n_logs").alias("n_logs"))
     user = Window.partitionBy("msno")
     days = (

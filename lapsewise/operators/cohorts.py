@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.draws import random_order
-from lapsewise.operators.frames import each_of, stack
+from lapsewise.operators.frames import each_of, join_null_safe, stack
 from lapsewise.operators.ordering import number_rows
-from lapsewise.operators.skew import unpartitioned
+from lapsewise.operators.skew import split_keys, unpartitioned
 from lapsewise.sources.scratch import materialize
 
+_MAX_LISTED_KEYS = 1_000
+
 
 def restrict_to(frame: DataFrame, cohort: DataFrame, key: str = "msno") -> DataFrame:
     """The rows of `frame` whose key occurs in `cohort`. Null matches nothing."""
@@ -18,6 +20,19 @@ def restrict_to(frame: DataFrame, cohort: DataFrame, key: str = "msno") -> DataF
     return unpartitioned(frame.join(members, key, "left_semi").select(*frame.columns))
 
 
+def look_up(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table whose key, null included, occurs in `keys`.
+
+    A short list of keys goes to the scan as a filter, so that files sorted by key are mostly skipped. A long one,
+    which would skip little, is joined.
+    """
+    distinct = keys.select(key).distinct()
+    listed = [value for (value,) in distinct.take(_MAX_LISTED_KEYS + 1)]
+    if len(listed) <= _MAX_LISTED_KEYS:
+        return split_keys(table, key, listed).hot
+    return unpartitioned(join_null_safe(table, unpartitioned(distinct), [key], "left_semi"))
+
+
 def stored_keys(frame: DataFrame, key: str) -> DataFrame:
     """The distinct keys in a scratch table. Spark then knows its size, and broadcasts it if that is small."""
     return materialize(frame.select(key).distinct(), "keys")

@@ -27,7 +27,7 @@ from lapsewise.operators.frames import stack, with_sql
 from lapsewise.operators.history.periods import seen_by
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History
 from lapsewise.operators.history.totals import Totals
-from lapsewise.operators.skew import split_hot_keys, unpartitioned
+from lapsewise.operators.skew import split_keys, unpartitioned
 
 _HALF_LIVES_PER_ERA = 256
 _LONGEST_ERA = 2**60
@@ -115,7 +115,7 @@ def _named(expressions: Mapping[str, str]) -> list[Column]:
 
 def _timeline(history: History, probes: DataFrame, columns: Sequence[str], totals: Totals) -> DataFrame:
     """History rows and probes in one table, in which a hot key has only a few rows per date."""
-    ordinary, hot = split_hot_keys(history.rows.where(F.isnotnull(history.key)), history.key)
+    ordinary, hot = split_keys(history.rows, history.key, history.hottest_keys())
     whole = replace(history, rows=ordinary).dated_rows().withColumn("_is_ordinary", F.lit(True))
     if history.mostly_unasked:
         whole = seen_by(whole, probes)

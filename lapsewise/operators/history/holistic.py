@@ -1,4 +1,4 @@
-"""Features that depend on a history's individual values: distinct counts, medians and lists.
+"""Features that depend on a history's individual values: lists, sketches and arbitrary aggregates.
 
 Each function takes a history, the probes and some features, and returns those features for the probes
 that have a history. Rows are reduced by value before any step that works per key.
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from lapsewise.operators.history.periods import accumulate, for_later_probes, rows_by_period
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History
 from lapsewise.operators.history.totals import Totals
-from lapsewise.operators.ordering import value_at_rank, with_rank_spans
 
 # 4,096 entries: exact up to that many values, and a standard error of 1.6% beyond.
 _SKETCH_LOG2_ENTRIES = 12
@@ -30,13 +29,6 @@ def _debuts(history: History, probes: DataFrame, features: Sequence[Feature]) ->
     )
 
 
-def distinct_counts(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """'n_unique': each value, null included, is counted in the period in which it first appears."""
-    counts = (F.count_if(F.col("_feature") == i).alias(feature.name) for i, feature in enumerate(features))
-    periods = _debuts(history, probes, features).groupBy(KEY, DAY).agg(*counts)
-    return accumulate(periods, probes, {feature.name: F.sum for feature in features})
-
-
 def distinct_lists(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """'unique': the distinct values, null included, in order of first appearance."""
 
@@ -64,22 +56,6 @@ def estimated_distinct_counts(history: History, probes: DataFrame, features: Seq
     return accumulate(periods, probes, unions | totals.merges).select(KEY, DAY, *estimates, *totals.results)
 
 
-def medians(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """'median': exact, from each probe's histogram of non-null values."""
-    numbers = F.array(*(F.col(feature.column).cast("double") for feature in features))
-    values = rows_by_period(history, probes).select(KEY, DAY, F.posexplode(numbers).alias("feature", "value"))
-    group = [KEY, DAY, "feature"]
-    periods = values.where(F.col("value").isNotNull()).groupBy(*group, "value").count()
-    histograms = for_later_probes(periods, probes).groupBy(*group, "value").agg(F.sum("count").alias("n_rows"))
-
-    def median(number: int) -> Column:
-        half = f"if(feature = {number}, n_total / 2, NULL)"
-        return (value_at_rank(half) + value_at_rank(f"floor({half}) + 1")) / 2
-
-    ranked = with_rank_spans(histograms, group).groupBy(KEY, DAY)
-    return ranked.agg(*(median(number).alias(feature.name) for number, feature in enumerate(features)))
-
-
 def whole_history_aggregates(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """'implode' and custom aggregates, which cannot be merged and so see each row once per later probe.
 

@@ -2,26 +2,26 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import stack
-from lapsewise.operators.history import decay, holistic, moments, totals
+from lapsewise.operators.history import decay, holistic, moments, totals, value_counts
 from lapsewise.operators.history.periods import seen_by
-from lapsewise.operators.history.spec import DAY, KEY, Feature, History
+from lapsewise.operators.history.spec import DAY, KEY, ByValue, Feature, History, Mergeable
 from lapsewise.operators.ordering import number_rows_of_hot_keys
-from lapsewise.operators.skew import hot_keys, split_keys, unpartitioned
+from lapsewise.operators.skew import split_keys, unpartitioned
 
 _Method = Callable[[History, DataFrame, Sequence[Feature]], DataFrame]
 
 _METHODS: dict[str, _Method] = {
     **dict.fromkeys(totals.FORMULAS, totals.running_totals),
     **dict.fromkeys(moments.FORMULAS, moments.running_moments),
+    **dict.fromkeys(value_counts.OPERATIONS, value_counts.from_value_counts),
     "ewm_mean": decay.decayed_means,
-    "n_unique": holistic.distinct_counts,
     "approx_n_unique": holistic.estimated_distinct_counts,
-    "median": holistic.medians,
     "unique": holistic.distinct_lists,
     "implode": holistic.whole_history_aggregates,
 }
@@ -33,6 +33,10 @@ def _by_method(features: Sequence[Feature]) -> dict[_Method, list[Feature]]:
     for feature in features:
         if callable(feature.operation):
             groups[holistic.whole_history_aggregates].append(feature)
+        elif isinstance(feature.operation, Mergeable):
+            groups[totals.merged_aggregates].append(feature)
+        elif isinstance(feature.operation, ByValue):
+            groups[value_counts.from_value_counts].append(feature)
         elif feature.operation in _METHODS:
             groups[_METHODS[feature.operation]].append(feature)
         else:
@@ -43,6 +47,16 @@ def _by_method(features: Sequence[Feature]) -> dict[_Method, list[Feature]]:
     return groups
 
 
+def _with_named_inputs(history: History, features: Sequence[Feature]) -> tuple[History, list[Feature]]:
+    """Make a history column of each feature's expression. Expressions see the parsed date."""
+    names = {feature: f"_input_{n}" for n, feature in enumerate(features) if isinstance(feature.column, Column)}
+    if names:
+        dated = history.rows.withColumn(history.date, history.time_of(history.rows, history.date))
+        rows = dated.withColumns({name: feature.column for feature, name in names.items()})
+        history = replace(history, rows=rows, tie_breakers=history.same_day_order)
+    return history, [replace(feature, column=names.get(feature, feature.column)) for feature in features]
+
+
 def _locate(main: DataFrame, history: History, key: str, date: str) -> tuple[DataFrame, DataFrame]:
     """`main` with its key and date also under the shared names, and the probes among them."""
     located = main.withColumns({KEY: F.col(key), DAY: history.time_of(main, date)})
@@ -59,7 +73,7 @@ def attach_history(
 
     Operations skip nulls unless noted:
 
-    - sum (0 if all are null), mean, product, min, max, median
+    - sum (0 if all are null), mean, product, min, max, median, mode (the smallest of equally frequent values)
     - var, std (sample); skew, kurtosis (population, excess)
     - count, null_count, len (all rows)
     - any, all, for booleans (false and true if all are null)
@@ -67,12 +81,13 @@ def attach_history(
     - n_unique, approx_n_unique: null counts as a value
     - unique, implode: lists of the distinct or of all values, in order, nulls included
     - ewm_mean: the time-decayed mean, see `decay`
-    - any function from a column to a Spark aggregate
+    - the caller's own: a `Mergeable`, a `ByValue`, or any function from a column to a Spark aggregate
     """
     clashes = [name for name, n in Counter([*main.columns, *(f.name for f in features)]).items() if n > 1]
     if clashes:
         raise ValueError(f"more than one column would be named {', '.join(clashes)}")
 
+    history, features = _with_named_inputs(history, features)
     joined, probes = _locate(main, history, key, date)
     for method, alike in _by_method(features).items():
         joined = unpartitioned(joined.join(unpartitioned(method(history, probes, alike)), [KEY, DAY], "left"))
@@ -89,7 +104,7 @@ def unroll_history(main: DataFrame, history: History, columns: Sequence[str], *,
     order = [DAY, *history.same_day_order]
     rows = history.dated_rows().select(*dict.fromkeys([KEY, *order, *columns]))
 
-    hottest = hot_keys(history.rows, history.key)
+    hottest = history.hottest_keys()
     ordinary, hot = split_keys(rows, KEY, hottest)
     position = F.row_number().over(Window.partitionBy(KEY).orderBy(*order)).cast("long")
     numbered = seen_by(ordinary, probes).withColumn("position", position)

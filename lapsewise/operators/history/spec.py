@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import has_date, is_integer_column, parse_date_number
+from lapsewise.operators.skew import hot_keys
 
 # Both sides' key and date go by these names while features are computed. A distinct pair of them for
 # which features are wanted is a "probe".
 KEY, DAY = "_key", "_day"
 
-Operation = str | Callable[[Column], Column]
-
 _DAYS_PER_UNIT = {"h": 1 / 24, "d": 1.0, "w": 7.0}
 
 
@@ -32,6 +31,7 @@ class History:
             all other columns in table order.
         mostly_unasked: most rows are expected to be in nobody's history, as when a few users are looked up.
             'ewm_mean' then spends a semi join to drop them before its sort. Results do not change.
+        known_hot_keys: the keys that are too large for one task, which spares the scan that finds them.
     """
 
     rows: DataFrame
@@ -39,6 +39,7 @@ class History:
     date: str
     tie_breakers: Sequence[str] | None = None
     mostly_unasked: bool = False
+    known_hot_keys: Sequence | None = None
 
     @property
     def same_day_order(self) -> list[str]:
@@ -58,6 +59,12 @@ class History:
         own_type = self.rows.schema[self.date].dataType.simpleString()
         return own_type if own_type.startswith("timestamp") else "date"
 
+    def hottest_keys(self) -> list:
+        """The keys whose rows must not go through one task."""
+        if self.known_hot_keys is not None:
+            return list(self.known_hot_keys)
+        return hot_keys(self.rows.where(F.isnotnull(self.key)), self.key)
+
     def time_of(self, frame: DataFrame, name: str) -> Column:
         """A date column of this or a main table, as the `time_type`."""
         parsed = parse_date_number(name) if is_integer_column(frame, name) else F.col(name)
@@ -71,22 +78,49 @@ class History:
 
 
 @dataclass(frozen=True)
+class Mergeable:
+    """A caller's aggregate that follows from totals, so that each history row is read only once.
+
+    Attributes:
+        merge: an aggregate that can be applied to its own results, such as `sum` or `max`. The feature's column
+            is a struct, and each of its fields is merged.
+        finish: makes the feature from the struct of totals.
+    """
+
+    merge: Callable[[Column | str], Column]
+    finish: Callable[[Column], Column]
+
+
+@dataclass(frozen=True)
+class ByValue:
+    """A caller's aggregate over a history's distinct non-null values, given each value and its number of rows."""
+
+    aggregate: Callable[[Column, Column], Column]
+
+
+Operation = str | Mergeable | ByValue | Callable[[Column], Column]
+
+
+@dataclass(frozen=True, eq=False)
 class Feature:
-    """One aggregate of one history column.
+    """One aggregate of one history column, or of an expression over several.
 
     Attributes:
-        column: the history column.
-        operation: the name of a built-in operation, or a function from a column to an aggregate.
+        column: the name of a history column, or an expression, which needs an `alias`.
+        operation: the name of a built-in operation; a `Mergeable` or `ByValue`, which need an `alias`; or any
+            function from a column to an aggregate, which sees each row once for every later date.
         half_life: for 'ewm_mean' only; days, or text such as '12h', '3d' or '2w'.
         alias: a name for the output column in place of the usual one.
     """
 
-    column: str
+    column: str | Column
     operation: Operation
     half_life: float | str | None = None
     alias: str | None = None
 
     def __post_init__(self) -> None:
+        if not self.alias and (isinstance(self.column, Column) or isinstance(self.operation, (Mergeable, ByValue))):
+            raise ValueError("this feature has no name of its own; give it an alias")
         if self.operation == "ewm_mean" and not 0 < self.half_life_days < math.inf:
             raise ValueError(f"ewm_mean needs a positive half-life, not {self.half_life!r}")
 

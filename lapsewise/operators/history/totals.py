@@ -78,3 +78,18 @@ def running_totals(history: History, probes: DataFrame, features: Sequence[Featu
     totals = Totals(history, features)
     periods = rows_by_period(history, probes).groupBy(KEY, DAY).agg(*totals.aggregates())
     return accumulate(periods, probes, totals.merges).select(KEY, DAY, *totals.results)
+
+
+def merged_aggregates(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """The `Mergeable` features, for each probe that has a history."""
+    terms, merges, results = [], {}, []
+    for feature in features:
+        merge, totals = feature.operation.merge, []
+        for field in history.rows.schema[feature.column].dataType.names:
+            name = f"_total_{len(terms)}"
+            terms.append(merge(F.col(feature.column)[field]).alias(name))
+            totals.append(F.col(name).alias(field))
+            merges[name] = merge
+        results.append(feature.operation.finish(F.struct(*totals)).alias(feature.name))
+    periods = rows_by_period(history, probes).groupBy(KEY, DAY).agg(*terms)
+    return accumulate(periods, probes, merges).select(KEY, DAY, *results)

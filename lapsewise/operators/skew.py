@@ -13,9 +13,6 @@ HOT_KEY_ROWS_SETTING = "spark.lapsewise.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 5_000
 _SIGHTINGS_OF_A_HOT_KEY = 50
 
-# Bounds the list of hot keys. Any key beyond it holds under a 10,000th of all rows.
-_MAX_HOT_KEYS = 10_000
-
 _MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
 
@@ -26,33 +23,31 @@ class KeySplit(NamedTuple):
     hot: DataFrame
 
 
-def hot_keys(frame: DataFrame, key: str) -> list:
-    """The values of `key`, null included, with more than about `spark.lapsewise.hotKeyRows` rows.
+def hot_keys(frame: DataFrame, key: str, one_in: int = 1_000) -> list:
+    """The values of `key`, null included, that hold over one in `one_in` rows, so there are fewer than that many.
 
-    The answer only chooses between two plans with the same result, so sizes are estimated from a sample,
-    as Spark does for a range partitioning. Exact counts would shuffle every key of every split.
+    A key with under `spark.lapsewise.hotKeyRows` rows is never hot. The answer only chooses between two plans
+    with the same result, so sizes are estimated from a sample, as Spark does for a range partitioning. Exact
+    counts would shuffle every key of every split.
     """
-    limit = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    share = min(_SIGHTINGS_OF_A_HOT_KEY / limit, 1.0)
-    sightings = frame.select(key).sample(share, seed=0).groupBy(key).agg(F.count("*").alias("_seen"))
-    largest = sightings.where(f"_seen > {limit * share}").orderBy(F.desc("_seen")).limit(_MAX_HOT_KEYS)
-    return [value for value, _ in largest.collect()]
+    least_rows = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    share = min(_SIGHTINGS_OF_A_HOT_KEY / least_rows, 1.0)
+    sightings = frame.select(key).sample(share, seed=0).rollup(key)
+    counted = sightings.agg(F.count("*").alias("_seen"), F.grouping(key).alias("_is_total"))
+    total_then_largest = counted.orderBy(F.desc("_is_total"), F.desc("_seen")).take(one_in)
+    threshold = max([least_rows * share, *(seen / one_in for _, seen, _ in total_then_largest[:1])])
+    return [value for value, seen, _ in total_then_largest[1:] if seen > threshold]
 
 
 def split_keys(frame: DataFrame, key: str, hot: list) -> KeySplit:
-    """Separate the rows of the `hot` keys from the others, by filters that reach the scan."""
-    listed = F.col(key).isin([value for value in hot if value is not None])
-    is_hot = (F.col(key).isNull() | listed) if None in hot else (F.col(key).isNotNull() & listed)
-    return KeySplit(frame.where(~is_hot), frame.where(is_hot))
-
-
-def split_hot_keys(frame: DataFrame, key: str) -> KeySplit:
-    """Find the hot keys, with a job that reads only the key, and split them off.
+    """Separate the rows of the `hot` keys from the others, by filters that reach the scan.
 
     Ordinary keys can then take a cheap plan that handles a key in one task, while only the hot ones pay
     for a plan that spreads them. If there are none, Spark prunes that plan.
     """
-    return split_keys(frame, key, hot_keys(frame, key))
+    listed = F.col(key).isin([value for value in hot if value is not None])
+    is_hot = (F.col(key).isNull() | listed) if None in hot else (F.col(key).isNotNull() & listed)
+    return KeySplit(frame.where(~is_hot), frame.where(is_hot))
 
 
 def unpartitioned(frame: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import days_between
 from lapsewise.operators.asof import asof_join
 from lapsewise.operators.cleaning import usable_transactions
-from lapsewise.operators.history import Feature, History, attach_history, features, unroll_history
+from lapsewise.operators.history import ByValue, Feature, History, Mergeable, attach_history, features, unroll_history
 from lapsewise.operators.sessions import closing_transactions
 from lapsewise.operators.training import LISTENING_FEATURES, listening_history
 from lapsewise.queries.inputs import observations_of
@@ -88,6 +88,30 @@ def history_ewm(spark: SparkSession, data_dir: str, half_lives: Sequence[float]
     return _answer_requests(data_dir, _listening(spark, data_dir), wanted)
 
 
+def _longest_gap(day: Column, _: Column) -> Column:
+    days = F.sort_array(F.collect_list(day))
+    return F.array_max(F.zip_with(F.slice(days, 2, F.size(days)), days, lambda a, b: F.datediff(a, b))).cast("long")
+
+
+def _listening_habits() -> list[Feature]:
+    plays = F.expr("num_25 + num_50 + num_75 + num_985 + num_100")
+    fully_reported = F.when(plays.isNotNull(), F.struct(F.col("num_100").alias("finished"), plays.alias("begun")))
+    share = Mergeable(F.sum, lambda totals: F.try_divide(totals["finished"], totals["begun"]))
+    return [
+        Feature("num_unq", "mode"),
+        Feature(fully_reported, share, alias="finished_share"),
+        Feature("date", ByValue(_longest_gap), alias="longest_gap_days"),
+    ]
+
+
+def history_custom_aggregate(spark: SparkSession, data_dir: str, wanted: Sequence[Feature] = ()) -> DataFrame:
+    """Attach the caller's own aggregates of earlier listening to each request.
+
+    By default these are the usual number of tracks, the share of plays that were finished, and the longest pause.
+    """
+    return _answer_requests(data_dir, _listening(spark, data_dir), wanted or _listening_habits())
+
+
 def history_list_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unroll each request's whole earlier listening into aligned, numbered rows."""
     requests, columns = read_table(spark, data_dir, "feature_requests"), ["num_100", "num_unq"]

@@ -96,3 +96,16 @@ SELECT request_id, session_id, transaction_date, membership_expire_date, payment
 FROM feature_requests LEFT JOIN ({FLAGGED_TRANSACTIONS}) ON msno = user_key AND transaction_date <= as_of_date
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY tx_no DESC) = 1
 """
+
+LISTENING_HABITS = _per_request(
+    """
+    first(num_unq ORDER BY n_alike DESC, num_unq) FILTER (num_unq IS NOT NULL) AS num_unq_mode,
+    sum(num_100) FILTER (plays IS NOT NULL) / nullif(sum(plays), 0) AS finished_share,
+    nullif(max(gap), 0)::BIGINT AS longest_gap_days
+    """,
+    f"""(
+    SELECT *, num_25 + num_50 + num_75 + num_985 + num_100 AS plays,
+           count(*) OVER (PARTITION BY request_id, num_unq) AS n_alike,
+           date - lag(date) OVER (PARTITION BY request_id ORDER BY date) AS gap
+    FROM {_LISTENING})""",
+)

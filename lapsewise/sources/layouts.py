@@ -7,15 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.operators.frames import join_null_safe
+from lapsewise.operators.frames import join_null_safe, stack
 from lapsewise.operators.ordering import number_rows
 from lapsewise.operators.skew import hot_keys, split_keys, unpartitioned
+from lapsewise.sources.scratch import checkpoint, materialize
 
 MAX_KEYS_PER_FILE = 100_000
 
 # Leaves room for the unevenness of hashing.
 _TARGET_FILL = 0.9
 
+# A key gets a file of its own if it holds more than one in this many rows.
+_OWN_FILE_ONE_IN = 32
+
 
 def write_one_file_per_partition(frame: DataFrame, path: str) -> DataFrame:
     """Write partition n as the file `part-n-...`, in place of any earlier folder, and return the stored rows."""
@@ -39,7 +43,7 @@ class KeyedLayout:
     """A Parquet folder in which a reader finds all rows of a key in one file. Null counts as one key.
 
     Ordinary keys share sorted files. The layout demands that one task writes a key, however hot, so that
-    task is given nothing else to do: a hot key gets a file of its own, into which its rows are streamed.
+    task is given nothing else to do: a hot key's rows are sorted by many tasks, and then streamed into its own file.
 
     Attributes:
         max_keys_per_file: checked against the actual keys, not assumed from the hash function.
@@ -66,12 +70,12 @@ class KeyedLayout:
         """Rewrite a stored table in this layout, in place of any earlier folder, and return the stored rows.
 
         Args:
-            order: the order of an ordinary key's rows.
+            order: the order of a key's rows.
             enrich: a row-by-row step to apply first. A join on the key there shares the layout's shuffle.
             keys: a smaller table that holds every key to be written, which spares counting them in `scan`.
         """
         keys = (scan if keys is None else keys).select(key).distinct()
-        n_keys, hottest = keys.count(), hot_keys(scan, key)
+        n_keys, hottest = keys.count(), hot_keys(scan, key, _OWN_FILE_ONE_IN)
         ordinary, hot = split_keys(scan, key, hottest)
 
         n_files = max(files_for(scan), math.ceil(n_keys / (self.max_keys_per_file * _TARGET_FILL)))
@@ -81,11 +85,11 @@ class KeyedLayout:
             dealt = number_rows(keys, [key]).select(key, (F.col("position") % n_files).cast("int").alias("_file"))
             shared = join_null_safe(enrich(ordinary), dealt, [key]).repartitionById(n_files, "_file").drop("_file")
 
-        apart = enrich(hot)
+        apart = [enrich(hot)]
         if hottest and self.whole_hot_keys:
-            own_file = F.coalesce(F.array_position(F.lit(hottest), F.col(key)), F.lit(0)).cast("int")
-            apart = apart.repartitionById(len(hottest) + 1, own_file)
-        files = apart.unionByName(unpartitioned(shared.sortWithinPartitions(key, *order)))
+            slices = checkpoint(materialize(enrich(hot), "hot-rows").orderBy(key, *order))
+            apart = [slices.where(F.col(key).eqNullSafe(value)).coalesce(1) for value in hottest]
+        files = stack([*apart, unpartitioned(shared.sortWithinPartitions(key, *order))])
         return write_one_file_per_partition(files, path)
 
     def _hashing_fits(self, keys: DataFrame, key: str, n_files: int) -> bool:
