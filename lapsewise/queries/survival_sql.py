@@ -47,6 +47,32 @@ FROM survival_spells s JOIN cells c ON true LEFT JOIN reached r
     ON r.registered_via IS NOT DISTINCT FROM s.registered_via AND r.event = c.event AND r.horizon_days = c.horizon_days
 """
 
+INCIDENCE_SCORES = f"""
+WITH usable AS ({_USABLE}), censoring AS (
+    SELECT duration AS time, count(*) FILTER (event = 0) AS n_censored,
+           sum(count(*)) OVER (ORDER BY duration DESC) - count(*) FILTER (event <> 0) AS at_risk
+    FROM usable GROUP BY duration
+), uncensored AS (
+    SELECT t, coalesce(product(1 - n_censored / at_risk), 1) AS after,
+           coalesce(product(1 - n_censored / at_risk) FILTER (time < t), 1) AS before
+    FROM (SELECT duration AS t FROM usable UNION SELECT unnest([30, 90, 180, 365]))
+    LEFT JOIN (FROM censoring WHERE n_censored > 0) ON time <= t GROUP BY t
+), judged AS (
+    SELECT p.*, s.event AS outcome, duration, outcome = p.event AND duration <= horizon_days AS is_case,
+           CASE WHEN duration > horizon_days THEN 1 / h.after WHEN outcome = 0 THEN 0 ELSE 1 / d.before END AS weight
+    FROM ({INCIDENCE_AT_HORIZONS}) p JOIN usable s USING (spell_id)
+    JOIN uncensored d ON d.t = duration JOIN uncensored h ON h.t = horizon_days
+), pairs AS (
+    SELECT event, horizon_days, count(*) AS n,
+           avg(sign(round(a.incidence, 10) - round(b.incidence, 10)) / 2 + 0.5) AS share
+    FROM judged a JOIN judged b USING (event, horizon_days)
+    WHERE a.is_case AND (b.duration > a.duration OR b.outcome NOT IN (0, event)) GROUP BY ALL
+)
+SELECT event, horizon_days, count(*) AS n_spells, count(*) FILTER (is_case) AS n_cases, coalesce(max(n), 0) AS n_pairs,
+       max(share) AS concordance, avg(weight * (incidence - is_case::INT) ** 2) AS brier_score
+FROM judged LEFT JOIN pairs USING (event, horizon_days) GROUP BY event, horizon_days
+"""
+
 SESSION_SURVIVAL = f"""
 WITH spells AS (
     SELECT is_auto_renew, duration, churn, cancelled

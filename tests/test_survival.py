@@ -15,7 +15,7 @@ from lapsewise.survival.hazard_forest import HazardForest
 from lapsewise.survival.incidence_pipeline import IncidencePipeline
 from lapsewise.survival.scoring import censored_brier_scores, concordance
 from lapsewise.survival.spells import as_known_on
-from tests.support import assert_rows, day, frame_of, sql_result, tuples
+from tests.support import assert_rows, day, frame_of, sql_result, tuples, write_tables
 
 PREDICTIONS = "horizon_days long, risk double, event long, duration long"
 
@@ -24,21 +24,26 @@ def test_curves_of_a_worked_example(spark):
     spells = [("g", 1, 1.0), ("g", 0, 2.0), ("g", 2, 3.0), ("g", 1, 4.0), ("g", 0, 5.0)]
     pipeline = IncidencePipeline(stages=[IncidenceCurves(["group"])])
     model = pipeline.fit(frame_of(spark, spells, "group string, event long, duration double"))
-    assert model.time_grid == [1, 3, 4]
+    assert_rows(model.time_grid, [(1.0, 1), (3.0, 2), (4.0, 3)])
 
     curves = {1: (1 / 5, 1 / 5, 7 / 15), 2: (0.0, 4 / 15, 4 / 15)}
-    cells = [(event, time, value) for event, values in curves.items() for time, value in zip(model.time_grid, values)]
+    cells = [(event, time, value) for event, values in curves.items() for time, value in zip((1.0, 3.0, 4.0), values)]
     assert_rows(
         model.predict_cumulative_incidence(frame_of(spark, [("g",), ("unseen",)], "group string")),
         [("g", *cell) for cell in cells] + [("unseen", *cell[:2], None) for cell in cells],
     )
 
 
-def test_a_long_time_grid_is_thinned_to_quantiles(spark):
-    spells = spark.range(1, 101).selectExpr("'g' AS group", "1L AS event", "double(id) AS duration")
-    model = IncidenceCurves(["group"], max_grid_times=4).fit(spells)
-    assert model.time_grid == pytest.approx([25, 50, 75, 100], abs=1)
-    assert model.curves.count() == 100
+def test_a_long_grid_of_fractional_times_is_used_whole(spark, tmp_path, as_if_large):
+    spells = spark.range(1, 1_201).selectExpr("id % 2 AS group", "1L AS event", "id / 8 AS duration")
+    model = IncidenceCurves(["group"]).fit(spells)
+    assert_rows(model.time_grid, [(n / 8, n) for n in range(1, 1_201)])
+    predicted = model.predict_cumulative_incidence(spark.range(1).toDF("group"))
+    assert_rows(predicted, [(0, 1, n / 8, n // 2 / 600) for n in range(1, 1_201)])
+
+    two_spells = write_tables(tmp_path, {"survival_spells": [(n, 7, 30, 1, 0, None, 1, n / 4) for n in (1, 2)]})
+    expected = [(n, 1, time / 4, time / 2) for n in (1, 2) for time in (1, 2)]
+    assert_rows(survival.incidence_at_times(spark, two_spells, horizons=None), expected)
 
 
 def test_a_hazard_forest_recovers_known_curves_under_censoring(spark):
@@ -141,7 +146,8 @@ def test_training_sees_only_what_was_known_at_the_cutoff(spark):
 
 def test_the_survival_model_beats_one_curve_for_all_on_later_months(spark, larger_sample_dir):
     folds = survival.survival_model_backtest(spark, larger_sample_dir).collect()
-    assert len({fold.cutoff_date for fold in folds}) == 5
+    assert len({(fold.cutoff_date, fold.horizon_days) for fold in folds}) == len(folds) == 20
+    assert {(fold.judged, fold.brier_score is None) for fold in folds} == {(True, False), (False, True)}
     first_fold = [fold for fold in folds if fold.cutoff_date == date(2016, 9, 1)]
     assert len(first_fold) == 4
     assert all(fold.concordance > 0.65 and fold.brier_score < fold.baseline_brier for fold in first_fold)
