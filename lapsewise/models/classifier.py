@@ -1,28 +1,29 @@
-"""The churn model: an encoder and gradient-boosted trees."""
+"""The churn model: an encoder, and gradient-boosted trees on the log loss."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.draws import random_below
 from lapsewise.models.encoding import EMBEDDING_SIZE, ENCODED, FEATURES, TableEncoder, TableEncoderModel, Vectorizer
 from lapsewise.operators.frames import stack
-from lapsewise.operators.training import OBSERVATION_KEY
+from lapsewise.operators.training import LISTENING_COLUMNS, OBSERVATION_KEY
 from lapsewise.runtime import run_concurrently
 from lapsewise.sources.files import Location
 from lapsewise.sources.scratch import checkpoint, materialize
 
-LOSSES = ("squared", "logistic")
-
-_MIN_ROWS_PER_TASK = 50_000
+_FIRST_TASK_ROWS = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
+# The share of the training rows on which settings are chosen: one in so many.
+_VALIDATION_ONE_IN = 5
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -30,33 +31,28 @@ class Boosting:
 
     Attributes:
         max_iter: the number of trees. Each costs one pass over the data per level.
-        loss: 'squared' regresses on the 0/1 label, and so minimises the Brier score; its very first tree is
-            calibrated. With 'logistic', MLlib starts far from the rate of a rare class, and needs about a
-            hundred trees to get there.
+        tuned: `max_iter` and `max_depth` are only upper bounds, within which `TrainingSet.settle` chooses.
     """
 
     learning_rate: float = 0.1
-    max_iter: int = 20
+    max_iter: int = 100
     max_depth: int = 5
-    loss: str = "squared"
+    tuned: bool = True
     min_leaf_rows: int = 50
     max_bins: int = 32
     seed: int = 0
 
-    def __post_init__(self) -> None:
-        if self.loss not in LOSSES:
-            raise ValueError(f"unknown loss {self.loss!r}; choose from {LOSSES}")
-
-    def estimator(self) -> GBTRegressor | GBTClassifier:
+    def estimator(self) -> GBTClassifier:
         """The MLlib estimator with these settings."""
-        learner = GBTRegressor if self.loss == "squared" else GBTClassifier
-        return learner(
+        return GBTClassifier(
             featuresCol=FEATURES,
+            weightCol="weight",
             stepSize=self.learning_rate,
             maxIter=self.max_iter,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.max_bins,
+            validationTol=0.0,
             seed=self.seed,
         )
 
@@ -64,31 +60,37 @@ class Boosting:
 DEFAULT_BOOSTING = Boosting()
 
 
-@dataclass(frozen=True)
-class ChurnModel:
-    """A fitted encoding, which knows the feature names, and the trees fitted to its output."""
+class ChurnModel(Model):
+    """A fitted encoding, which knows the feature names, and the trees fitted to its output. Adds `p`.
 
-    encoder: TableEncoderModel
-    trees: GBTRegressionModel | GBTClassificationModel
+    Attributes:
+        trees: None if all training rows had one class, which is then predicted.
+        positive_share: the share of the training rows that were positive.
+    """
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add `p`, the probability of the positive class."""
-        return self.score_vectors(Vectorizer().transform(self.encoder.transform(rows))).drop(ENCODED, FEATURES)
+    def __init__(self, encoder: TableEncoderModel, trees: GBTClassificationModel | None, positive_share: float) -> None:
+        super().__init__()
+        self.encoder = encoder
+        self.trees = trees
+        self.positive_share = positive_share
 
-    def score_vectors(self, vectors: DataFrame) -> DataFrame:
-        """Add `p` to rows that already have their `features` vector."""
-        regresses = isinstance(self.trees, GBTRegressionModel)
-        p = F.expr("greatest(0D, least(prediction, 1D))") if regresses else vector_to_array("probability")[1]
-        return self.trees.transform(vectors).withColumn("p", p).drop("rawPrediction", "probability", "prediction")
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        if self.trees is None:
+            return dataset.withColumn("p", F.lit(self.positive_share))
+        weighted = vector_to_array("probability")
+        p = weighted[1] / (weighted[1] + weighted[0] * _positive_weight(self.positive_share))
+        scored = self.trees.transform(Vectorizer().transform(self.encoder.transform(dataset)))
+        return scored.withColumn("p", p).drop(ENCODED, FEATURES, "rawPrediction", "probability", "prediction")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the trees, and then the encoding with its feature names. `path` must be new."""
-        self.trees.save(f"{path}/trees")
+        if self.trees is not None:
+            self.trees.save(f"{path}/trees")
         Location(spark, f"{path}/model.json").write_json(
             {
                 "recipes": self.encoder.getOrDefault("recipes"),
                 "feature_names": self.encoder.feature_names,
-                "loss": self.trees.getLossType(),
+                "positive_share": self.positive_share,
             }
         )
 
@@ -96,53 +98,135 @@ class ChurnModel:
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
         """The model that `save` stored."""
         stored = Location(spark, f"{path}/model.json").read_json()
-        encoder = TableEncoderModel(stored["recipes"])
+        encoder, share = TableEncoderModel(stored["recipes"]), stored["positive_share"]
         if encoder.feature_names != stored["feature_names"]:
             raise ValueError(f"the trees in {path} expect other features than its encoding now yields")
-        kind = GBTRegressionModel if stored["loss"] == "squared" else GBTClassificationModel
-        return cls(encoder, kind.load(f"{path}/trees"))
+        return cls(encoder, GBTClassificationModel.load(f"{path}/trees") if 0 < share < 1 else None, share)
+
+
+def _positive_weight(positive_share: float) -> float:
+    """The weight that takes the classes halfway to balance, in log odds. Predicted odds are divided by it again.
+
+    MLlib takes plain gradient steps, which would otherwise crawl where a class is rare.
+    """
+    return math.sqrt((1 - positive_share) / positive_share)
 
 
 def laid_out_for_fitting(examples: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
     """`examples` in partitions that suit the hundreds of short passes of a tree learner.
 
-    MLlib samples by partition and position. Placing the rows by their unique `key` makes the fit depend
-    only on the rows themselves, whatever their order, and also when a lost partition is computed again.
+    MLlib samples by partition and position. Placing the rows by their unique `key`, in a number of partitions
+    that follows from `n_rows` alone, makes the fit the same in any row order and on any cluster.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
+    n_tasks = math.ceil(max(math.sqrt(n_rows / _FIRST_TASK_ROWS), n_rows / _MAX_ROWS_PER_TASK, 1))
     return examples.repartition(n_tasks, *key).sortWithinPartitions(*key)
 
 
-def fit_churn_model(
-    train: DataFrame,
-    columns: Sequence[str],
-    boosting: Boosting = DEFAULT_BOOSTING,
-    *,
-    key: Sequence[str] = OBSERVATION_KEY,
-    label: str = "churn",
-    embedding_size: int = EMBEDDING_SIZE,
-) -> ChurnModel | None:
-    """Fit encoding and trees to a boolean or 0/1 label, from `columns`. None if there are no labelled rows.
+@dataclass(frozen=True)
+class TrainingSet:
+    """Labelled rows, encoded and stored once for any number of fits. Rows with null features stay.
 
-    Rows with null features stay. If all rows have one class, the model predicts that class.
+    Attributes:
+        examples: None if all rows have one class.
+        can_validate: both the rows for validation and the others have both classes.
     """
-    labelled = train.select(*dict.fromkeys([*key, *columns]), F.col(label).cast("double").alias("label"))
-    labelled = labelled.where("label IS NOT NULL")
-    n_rows, n_positive = labelled.selectExpr("count(*)", "count_if(label = 1)").first()
-    if n_rows == 0:
-        return None
-    if n_positive in (0, n_rows):
-        boosting = replace(boosting, loss="squared", max_iter=1)
 
-    encoder = TableEncoder(columns, embedding_size=embedding_size).fit(labelled)
-    examples = Vectorizer().transform(laid_out_for_fitting(encoder.transform(labelled), key, n_rows))
-    return ChurnModel(encoder, boosting.estimator().fit(checkpoint(examples.select(FEATURES, "label"))))
+    encoder: TableEncoderModel
+    examples: DataFrame | None
+    positive_share: float
+    can_validate: bool
+
+    @classmethod
+    def prepare(
+        cls,
+        train: DataFrame,
+        columns: Sequence[str],
+        *,
+        key: Sequence[str] = OBSERVATION_KEY,
+        label: str = "churn",
+        embedding_size: int = EMBEDDING_SIZE,
+    ) -> "TrainingSet | None":
+        """Fit the encoding of `columns` to the rows with a boolean or 0/1 label. None if there are none."""
+        labelled = train.select(*dict.fromkeys([*key, *columns]), F.col(label).cast("double").alias("label"))
+        labelled = labelled.where("label IS NOT NULL")
+        labelled = labelled.withColumn("validates", _is_validation_row(labelled, key))
+        classes = labelled.groupBy("validates", "label").agg(F.count("*").alias("n")).collect()
+        if not classes:
+            return None
+        n_rows = sum(row.n for row in classes)
+        share = sum(row.n * row.label for row in classes) / n_rows
+        encoder = TableEncoder(columns, embedding_size=embedding_size).fit(labelled)
+        if share in (0, 1):
+            return cls(encoder, None, share, can_validate=False)
+
+        weight = F.when(F.col("label") == 1, _positive_weight(share)).otherwise(1.0).alias("weight")
+        vectors = Vectorizer().transform(laid_out_for_fitting(encoder.transform(labelled), key, n_rows))
+        examples = checkpoint(vectors.select(FEATURES, "label", weight, "validates"))
+        return cls(encoder, examples, share, can_validate=len(classes) == 4)
+
+    def settle(self, boosting: Boosting) -> Boosting:
+        """Choose the size and number of trees, from these rows alone.
+
+        Trees of full and of half depth are added until the loss on the validation rows stops falling.
+        """
+        if not (boosting.tuned and self.can_validate):
+            return replace(boosting, tuned=False)
+
+        def attempt(depth: int) -> tuple[float, int, int]:
+            learner = replace(boosting, max_depth=depth).estimator().setValidationIndicatorCol("validates")
+            losses = learner.fit(self.examples).evaluateEachIteration(self.examples.where("validates"))
+            return round(losses[-1], 12), depth, len(losses)
+
+        depths = {math.ceil(boosting.max_depth / 2), boosting.max_depth}
+        _, depth, n_trees = min(run_concurrently(self.examples.sparkSession, attempt, depths))
+        return replace(boosting, max_depth=depth, max_iter=n_trees, tuned=False)
+
+    def fit(self, boosting: Boosting) -> ChurnModel:
+        """Fit trees to all rows, those for validation included."""
+        trees = None if self.examples is None else self.settle(boosting).estimator().fit(self.examples)
+        return ChurnModel(self.encoder, trees, self.positive_share)
+
+
+def _is_validation_row(rows: DataFrame, key: Sequence[str]) -> Column:
+    """The rows of the latest dates if observations are dated, and otherwise random ones."""
+    if "observation_date" not in key:
+        return random_below(_VALIDATION_ONE_IN, 0, F.lit("validation"), *key) == 0
+    dates = sorted(date for (date,) in rows.select("observation_date").distinct().collect())
+    return F.col("observation_date").isin(dates[-math.ceil(len(dates) / _VALIDATION_ONE_IN) :])
+
+
+class ChurnClassifier(Estimator):
+    """The churn model as a pipeline stage: its input columns, its settings, and the size of its text embeddings."""
+
+    def __init__(
+        self,
+        columns: Sequence[str] = LISTENING_COLUMNS,
+        boosting: Boosting = DEFAULT_BOOSTING,
+        embedding_size: int = EMBEDDING_SIZE,
+    ) -> None:
+        super().__init__()
+        self.columns = tuple(columns)
+        self.boosting = boosting
+        self.embedding_size = embedding_size
+
+    def _fit(self, dataset: DataFrame) -> ChurnModel:
+        model = fit_churn_model(dataset, self.columns, self.boosting, embedding_size=self.embedding_size)
+        if model is None:
+            raise ValueError("there are no labelled rows to learn from")
+        return model
+
+
+def fit_churn_model(
+    train: DataFrame, columns: Sequence[str], boosting: Boosting = DEFAULT_BOOSTING, **options
+) -> ChurnModel | None:
+    """Fit encoding and trees, with the options of `TrainingSet.prepare`. None if there are no labelled rows."""
+    prepared = TrainingSet.prepare(train, columns, **options)
+    return prepared and prepared.fit(boosting)
 
 
 def score_with(model: ChurnModel | None, rows: DataFrame) -> DataFrame:
     """Add `p`, which is null if there is no model."""
-    return model.score(rows) if model else rows.withColumn("p", F.lit(None).cast("double"))
+    return model.transform(rows) if model else rows.withColumn("p", F.lit(None).cast("double"))
 
 
 def out_of_fold_scores(

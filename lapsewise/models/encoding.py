@@ -1,6 +1,6 @@
 """Pipeline stages that turn a table into numbers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.functions import array_to_vector
@@ -122,3 +122,37 @@ class Vectorizer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(FEATURES, array_to_vector(tree_inputs()))
+
+
+def _log_count(column: str) -> Column:
+    return F.log1p(F.greatest(F.col(column), F.lit(0)))
+
+
+class LogStandardizer(Estimator):
+    """Encodes skewed counts for a linear model: ln(1 + x), or 0 if null or negative, to mean 0 and deviation 1."""
+
+    def __init__(self, columns: Sequence[str]) -> None:
+        super().__init__()
+        self.columns = list(columns)
+
+    def _fit(self, dataset: DataFrame) -> "LogStandardizerModel":
+        def moments(value: Column) -> Column:
+            return F.array(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value)))
+
+        fitted = dataset.agg(*(moments(_log_count(column)) for column in self.columns)).first()
+        return LogStandardizerModel(dict(zip(self.columns, fitted)))
+
+
+class LogStandardizerModel(Model):
+    """Adds the vector `features`. A column that was constant in training has no deviation, and becomes 0."""
+
+    def __init__(self, means_and_deviations: Mapping[str, Sequence[float | None]]) -> None:
+        super().__init__()
+        self.means_and_deviations = dict(means_and_deviations)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        numbers = (
+            (_log_count(column) - mean) / deviation if deviation else F.lit(0.0)
+            for column, (mean, deviation) in self.means_and_deviations.items()
+        )
+        return dataset.withColumn(FEATURES, array_to_vector(F.array(*numbers)))

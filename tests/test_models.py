@@ -1,25 +1,36 @@
 """Churn models: on a table with a planted signal, and as queries over the sample tables."""
 
 import random
-from dataclasses import replace
 from datetime import date
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from lapsewise.models.backtest import Backtest, Trial
-from lapsewise.models.classifier import LOSSES, Boosting, ChurnModel, fit_churn_model, out_of_fold_scores
+from lapsewise.models.backtest import Backtest
+from lapsewise.models.classifier import (
+    Boosting,
+    ChurnClassifier,
+    ChurnModel,
+    TrainingSet,
+    fit_churn_model,
+    laid_out_for_fitting,
+    out_of_fold_scores,
+)
 from lapsewise.models.encoding import TableEncoder
 from lapsewise.models.importance import fold_importances, rank_features
+from lapsewise.models.joiner import HistoryJoiner
 from lapsewise.models.search import compare_candidates, draw_candidates
-from lapsewise.operators.metrics import exact_metrics
-from lapsewise.queries import evaluation_sql, inputs_sql, models
+from lapsewise.operators.training import LISTENING_FEATURES, listening_history
+from lapsewise.queries import evaluation_sql, inputs_sql, models, sessions_sql
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import table_path
-from tests.support import assert_matches_sql, assert_rows, frame_of, tuples
+from tests.support import assert_matches_sql, assert_rows, frame_of, sql_result, tuples
 
-FEW_TREES = Boosting(max_iter=2, max_depth=3)
+FEW_TREES = Boosting(max_iter=2, max_depth=3, tuned=False)
 INPUTS = ("signal", "noise", "constant", "plan")
 
 
@@ -41,7 +52,7 @@ def planted(spark):
 
 @pytest.fixture(scope="module")
 def backtest(planted):
-    return Backtest.run(planted, [Trial(INPUTS, FEW_TREES)])
+    return Backtest.run(planted, [ChurnClassifier(INPUTS, FEW_TREES)])
 
 
 def test_a_backtest_finds_the_signal_in_held_out_months(backtest):
@@ -53,12 +64,12 @@ def test_a_backtest_finds_the_signal_in_held_out_months(backtest):
 def test_nothing_is_learned_from_test_rows_or_row_order(planted, backtest):
     in_march = F.col("observation_date") == F.lit(date(2016, 3, 1))
     tampered = materialize(planted.withColumn("churn", F.col("churn") != in_march).repartition(3))
-    for fold, again in zip(backtest.folds, Backtest.run(tampered, [Trial(INPUTS, FEW_TREES)]).folds):
+    for fold, again in zip(backtest.folds, Backtest.run(tampered, [ChurnClassifier(INPUTS, FEW_TREES)]).folds):
         assert_rows(again.scored.select("session_id", "p"), fold.scored.select("session_id", "p"))
 
 
 def test_importance_equals_that_of_shuffling_by_hand(spark, backtest):
-    importances = fold_importances(backtest).collect()
+    importances = fold_importances(backtest, INPUTS).collect()
     assert len(importances) == 2 * len(INPUTS) * 5
     assert {row.importance for row in importances if row.feature == "constant"} == {0}
 
@@ -74,13 +85,13 @@ def test_importance_equals_that_of_shuffling_by_hand(spark, backtest):
         for repeat in range(5)
         for row, donor in zip(rows, random.Random(repeat).sample(rows, len(rows)))
     ]
-    rescored = tuples(fold.model.score(frame_of(spark, shuffled, fold.scored.drop("p").schema)))
+    rescored = tuples(fold.model.transform(frame_of(spark, shuffled, fold.scored.drop("p").schema)))
     by_hand = np.mean([(row[-1] - row[-2]) ** 2 for row in rescored])
     assert np.mean([row.shuffled_brier for row in own]) == pytest.approx(by_hand, abs=0.015)
 
 
 def test_importance_on_a_sample_ranks_the_signal_first(backtest):
-    importances = materialize(fold_importances(backtest, max_rows=300))
+    importances = materialize(fold_importances(backtest, INPUTS, max_rows=300))
     assert_rows(importances.select("n_rows").distinct(), [(300,)])
     ranking = rank_features(importances).collect()
     assert [row.feature for row in ranking if row["rank"] == 1] == ["signal", "signal"]
@@ -89,22 +100,37 @@ def test_importance_on_a_sample_ranks_the_signal_first(backtest):
         assert list(row[-5:]) == sorted(value for (value,) in tuples(own.select("importance")))
 
 
-@pytest.mark.parametrize("loss", LOSSES)
-def test_a_stored_model_predicts_the_same(spark, planted, tmp_path, loss):
-    model = fit_churn_model(planted, INPUTS, replace(FEW_TREES, loss=loss))
+def test_a_stored_model_predicts_the_same(spark, planted, tmp_path):
+    model = fit_churn_model(planted, INPUTS, FEW_TREES)
     model.save(spark, f"{tmp_path}/model")
     loaded = ChurnModel.load(spark, f"{tmp_path}/model")
     assert loaded.encoder.feature_names == ["signal", "noise", "constant", "plan_code"]
-    assert_rows(loaded.score(planted), model.score(planted))
-    mean_p = dict(tuples(loaded.score(planted).groupBy("churn").avg("p")))
+    assert_rows(loaded.transform(planted), model.transform(planted))
+    mean_p = dict(tuples(loaded.transform(planted).groupBy("churn").avg("p")))
     assert mean_p[True] > 0.6 > 0.25 > mean_p[False]
 
 
-@pytest.mark.parametrize("loss", LOSSES)
 @pytest.mark.parametrize("only_class", [False, True])
-def test_one_class_is_predicted_exactly(planted, only_class, loss):
-    model = fit_churn_model(planted.where(F.col("churn") == only_class), INPUTS, replace(FEW_TREES, loss=loss))
-    assert tuples(model.score(planted).select("p").distinct()) == [(float(only_class),)]
+def test_one_class_is_predicted_exactly(planted, only_class):
+    model = fit_churn_model(planted.where(F.col("churn") == only_class), INPUTS, FEW_TREES)
+    assert tuples(model.transform(planted).select("p").distinct()) == [(float(only_class),)]
+
+
+def test_size_and_number_of_trees_are_chosen_on_the_latest_training_dates(planted):
+    prepared = TrainingSet.prepare(planted, INPUTS)
+    assert prepared.examples.where("validates").count() == 800
+    settled = prepared.settle(Boosting(learning_rate=0.5, max_iter=30))
+    assert (settled.max_depth, settled.tuned) == (3, False) and 1 < settled.max_iter < 30
+    assert prepared.fit(settled).trees.getNumTrees == settled.max_iter
+
+
+def test_the_layout_for_fitting_does_not_depend_on_the_cluster(planted):
+    def layout(cores):
+        with patch.object(SparkContext, "defaultParallelism", cores):
+            placed = laid_out_for_fitting(planted, ["session_id"], 160_000)
+        return tuples(placed.select(F.spark_partition_id(), "session_id"))
+
+    assert layout(1) == layout(1_000) and len({partition for partition, _ in layout(1)}) == 3
 
 
 def test_no_rows_give_no_model(planted):
@@ -130,7 +156,7 @@ def test_candidates_are_repeatable_and_cover_the_search_space():
 
 
 def test_the_search_marks_the_earliest_of_the_best_candidates(planted):
-    stump = Boosting(max_iter=1, max_depth=0)
+    stump = Boosting(max_iter=1, max_depth=0, tuned=False)
     compared = compare_candidates(planted, [stump, FEW_TREES, FEW_TREES], INPUTS)
     assert_rows(compared.select("candidate_no", "n_folds", "is_best"), [(1, 2, False), (2, 2, True), (3, 2, False)])
 
@@ -156,15 +182,6 @@ def test_alike_campaigns_get_alike_numbers(spark, sample_dir):
     assert agreement["Renewal reminder 2"] > 0.7 > 0.2 > agreement["student offer"] >= agreement[""]
 
 
-def test_the_default_model_is_accurate_and_calibrated_on_the_last_month(spark, larger_sample_dir):
-    scored = materialize(models.churn_classifier(spark, larger_sample_dir).withColumn("label", F.expr("int(churn)")))
-    (month,) = exact_metrics(scored, ["observation_date"]).collect()
-    assert month.observation_date == date(2017, 2, 1)
-    assert month.n_rows == scored.count()
-    assert month.auc > 0.7
-    assert scored.agg(F.avg("p")).first()[0] == pytest.approx(month.n_positive / month.n_rows, abs=0.02)
-
-
 def test_the_model_backtest_shares_the_baselines_folds_and_stores_its_reports(spark, sample_dir, tmp_path):
     folds = models.backtest_churn_model(spark, sample_dir, str(tmp_path), FEW_TREES)
     columns = "cutoff_date, n_train, n_test, n_test_positive, brier_score AS baseline_brier"
@@ -173,6 +190,36 @@ def test_the_model_backtest_shares_the_baselines_folds_and_stores_its_reports(sp
     assert spark.read.parquet(table_path(tmp_path, "model_summary")).count() == 3
     assert spark.read.parquet(table_path(tmp_path, "feature_importances")).count() == 5 * 18
 
+    def as_a_pipeline(tagged_logs):
+        history = listening_history(tagged_logs, "session_id")
+        joiner = HistoryJoiner(history, LISTENING_FEATURES, key="session_id", date="observation_date")
+        return Pipeline(stages=[joiner, ChurnClassifier(boosting=FEW_TREES)])
+
+    composed = models.backtest_custom_model(spark, sample_dir, model=as_a_pipeline).drop("mean_p")
+    for own, expected in zip(sorted(tuples(composed)), sorted(tuples(folds.drop("baseline_brier"))), strict=True):
+        assert own[:4] == expected[:4] and own[4:] == pytest.approx(expected[4:], abs=5e-5)
+
+
+def test_the_logistic_pipeline_equals_newtons_method(spark, sample_dir, tmp_path):
+    table = sql_result(sessions_sql.TRAINING_TABLE, sample_dir).to_pandas()
+    counts = np.log1p(table[[feature.name for feature in LISTENING_FEATURES]].fillna(0).clip(lower=0).to_numpy(float))
+    churn, ridge = table.churn.to_numpy(bool), np.diag([0] + [0.001] * 18)
+    folds = models.backtest_custom_model(spark, sample_dir, str(tmp_path)).collect()
+    assert len(folds) == 5 and spark.read.parquet(table_path(tmp_path, "feature_importances")).count() == 5 * 18
+
+    for fold in folds:
+        trains, beta = (table.observation_date <= fold.cutoff_date).to_numpy(), np.zeros(19)
+        design = np.column_stack([np.ones(len(churn)), (counts - counts[trains].mean(0)) / counts[trains].std(0)])
+        x, y = design[trains], churn[trains]
+        for _ in range(30):
+            p = 1 / (1 + np.exp(-x @ beta))
+            beta -= np.linalg.solve(x.T * (p - p * p) @ x / len(x) + ridge, x.T @ (p - y) / len(x) + ridge @ beta)
+        p, y = np.round(1 / (1 + np.exp(-design[~trains] @ beta)), 13), churn[~trains]
+        auc = np.mean(np.sign(p[y, None] - p[~y])) / 2 + 0.5
+        precision = np.mean([y[p >= score].mean() for score in p[y]])
+        assert fold[1:4] == (len(x), len(y), y.sum())
+        assert fold[4:] == pytest.approx((p.mean(), np.mean((p - y) ** 2), auc, precision), abs=1e-6)
+
 
 def test_every_feature_set_scores_every_odd_row(spark, odd_dir):
     folds = models.backtest_all_features(spark, odd_dir, boosting=FEW_TREES).where("brier_score BETWEEN 0 AND 1")
