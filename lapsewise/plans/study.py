@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.models.classifier import DEFAULT_BOOSTING, Boosting
+from lapsewise.operators.frames import stack
 from lapsewise.plans import modelling, preparation
 from lapsewise.plans.modelling import BASELINE_FOLDS, BASELINE_SUMMARY, IMPORTANCES, MODEL_FOLDS, MODEL_SUMMARY, SCORES
 from lapsewise.plans.preparation import SESSIONS, TAGGED_LOGS, TRAINING_TABLE
@@ -20,12 +21,27 @@ from lapsewise.sources.tables import read_table, table_path
 logger = logging.getLogger(__name__)
 
 _RECEIPT = "_FINISHED.json"
+_LATE_TABLES = {"user_transactions": "late_transactions", "user_logs": "late_logs"}
 
 
 class UnfinishedTableError(RuntimeError):
     """A table was asked for before the stage that writes it had finished."""
 
 
+def finished_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table that a study's stage has finished writing to `folder`."""
+    path = table_path(folder, table)
+    if not (Location(spark, path) / _RECEIPT).exists():
+        raise UnfinishedTableError(f"{path} is not finished; run the stage that writes it")
+    return spark.read.parquet(path)
+
+
+def stored_rules(spark: SparkSession, folder: str) -> StudyRules | None:
+    """The rules of the study whose sessions are in `folder`; None if there is no such study."""
+    receipt = Location(spark, table_path(folder, SESSIONS)) / _RECEIPT
+    return StudyRules.from_text(receipt.read_json()["rules"]) if receipt.exists() else None
+
+
 @dataclass(frozen=True)
 class Study:
     """One study, from the tables in `input_dir` to those in `output_dir`.
@@ -38,6 +54,7 @@ class Study:
         from_csv: the input is `<table>.csv`, for the 'convert' stage, and not `<table>.parquet`.
         cohort_size: train on that many random users, for a quick trial, and not on all.
         strict: stop at rejected CSV lines and invalid dates, which are otherwise only reported.
+        with_late_rows: take the late deliveries in `input_dir` together with the transactions and the logs.
     """
 
     spark: SparkSession
@@ -49,6 +66,7 @@ class Study:
     log_layout: KeyedLayout = DEFAULT_LAYOUT
     cohort_size: int | None = None
     strict: bool = False
+    with_late_rows: bool = False
 
     @property
     def stages(self) -> list[str]:
@@ -65,10 +83,14 @@ class Study:
     def read(self, table: str) -> DataFrame:
         """An input table, or the finished output of a stage."""
         if self._is_input(table):
-            return read_table(self.spark, self.input_dir, table)
-        if not self._receipt(table).exists():
-            raise UnfinishedTableError(f"{self._path(table)} is not finished; run the stage that writes it")
-        return self.spark.read.parquet(self._path(table))
+            rows = read_table(self.spark, self.input_dir, table)
+        else:
+            rows = finished_table(self.spark, self.output_dir, table)
+        late = (read_table(self.spark, self.input_dir, name).drop("batch_no") for name in self._late_tables([table]))
+        return stack([rows, *late])
+
+    def _late_tables(self, tables: Iterable[str]) -> list[str]:
+        return [_LATE_TABLES[table] for table in tables if self.with_late_rows and table in _LATE_TABLES]
 
     def _is_input(self, table: str) -> bool:
         return table in CSV_TABLES and not self.from_csv
@@ -83,7 +105,9 @@ class Study:
         stage = STAGES[name]
         inputs = [self.read(table) for table in stage.reads]
         paths = [self._path(table) for table in stage.reads] or [csv_path(self.input_dir, t) for t in CSV_TABLES]
-        origin = {"inputs": fingerprint(self.spark, paths), **{key: repr(getattr(self, key)) for key in stage.settings}}
+        paths += [table_path(self.input_dir, table) for table in self._late_tables(stage.reads)]
+        settings = {key: self.rules.as_text() if key == "rules" else repr(getattr(self, key)) for key in stage.settings}
+        origin = {"inputs": fingerprint(self.spark, paths), **settings}
 
         receipts = [self._receipt(table) for table in stage.writes]
         if all(receipt.exists() and receipt.read_json() == origin for receipt in receipts):

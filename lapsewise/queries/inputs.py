@@ -1,4 +1,8 @@
-"""The tables that many queries start from, derived from a folder of input tables."""
+"""The tables that many queries start from.
+
+In a folder of input tables they are derived under the default rules. In the output folder of a `Study` they are
+read as that study stored them, under its rules, and no raw row is touched.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +11,9 @@ from lapsewise.operators.asof import tag_logs
 from lapsewise.operators.observations import monthly_observations
 from lapsewise.operators.sessions import sessionize
 from lapsewise.operators.training import churn_training_table, with_member_attributes
-from lapsewise.plans.preparation import quarantine_path
+from lapsewise.plans.preparation import SESSIONS, TAGGED_LOGS, TRAINING_TABLE, quarantine_path
+from lapsewise.plans.study import finished_table, stored_rules
+from lapsewise.rules import DEFAULT_RULES, StudyRules
 from lapsewise.sources.csv_files import lines_of_unknown_tables, write_delivery
 from lapsewise.sources.layouts import on_all_cores
 from lapsewise.sources.schemas import CSV_TABLES
@@ -23,23 +29,34 @@ def unpack_archive(spark: SparkSession, data_dir: str, output_dir: str) -> str:
     return csv_dir
 
 
+def rules_of(spark: SparkSession, data_dir: str) -> StudyRules:
+    """The rules of the study that is stored in the folder, or else the default ones."""
+    return stored_rules(spark, data_dir) or DEFAULT_RULES
+
+
+def _of_study(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    return stored_rules(spark, data_dir) and finished_table(spark, data_dir, table)
+
+
 def sessions_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions as a plan, from which Spark prunes what a query does not use."""
-    return sessionize(read_table(spark, data_dir, "user_transactions"))
+    return _of_study(spark, data_dir, SESSIONS) or sessionize(read_table(spark, data_dir, "user_transactions"))
 
 
 def stored_sessions_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions in a scratch table, for a query that reads them more than once."""
-    return materialize(sessions_of(spark, data_dir), "sessions")
+    """The sessions in a stored table, for a query that reads them more than once."""
+    return _of_study(spark, data_dir, SESSIONS) or materialize(sessions_of(spark, data_dir), "sessions")
 
 
 def observations_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled monthly observations, with all columns of their sessions."""
-    return monthly_observations(sessions_of(spark, data_dir))
+    return monthly_observations(sessions_of(spark, data_dir), rules_of(spark, data_dir).horizon_days)
 
 
 def described_observations_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled monthly observations, with all columns of their sessions and members."""
+    """The labelled monthly observations, with the attributes of their sessions and members."""
+    if table := _of_study(spark, data_dir, TRAINING_TABLE):
+        return table
     members = read_table(spark, data_dir, "members")
     return monthly_observations(with_member_attributes(sessions_of(spark, data_dir), members))
 
@@ -49,19 +66,28 @@ def dated_logs_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_dates(read_table(spark, data_dir, "user_logs"), "date")
 
 
+def subscribers_logs_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logs of at least all users who have a session."""
+    return _of_study(spark, data_dir, TAGGED_LOGS) or read_table(spark, data_dir, "user_logs")
+
+
 def stored_tagged_logs_of(spark: SparkSession, data_dir: str, sessions: DataFrame) -> DataFrame:
-    """The logs by `session_id` in a scratch table, since features read them more than once."""
+    """The logs by `session_id` in a stored table, since features read them more than once."""
+    if table := _of_study(spark, data_dir, TAGGED_LOGS):
+        return table
     logs = on_all_cores(read_table(spark, data_dir, "user_logs"))
     return materialize(tag_logs(logs, sessions).drop("msno", "session_start_date"), "tagged-logs")
 
 
 def training_table_from(sessions: DataFrame, tagged_logs: DataFrame, data_dir: str) -> DataFrame:
-    """The training table of given sessions and logs, in a scratch table."""
+    """The stored training table of the folder's sessions and tagged logs."""
+    if table := _of_study(sessions.sparkSession, data_dir, TRAINING_TABLE):
+        return table
     members = read_table(sessions.sparkSession, data_dir, "members")
     return materialize(churn_training_table(sessions, tagged_logs, members), "training")
 
 
 def training_table_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table, in a scratch table."""
+    """The training table, stored."""
     sessions = stored_sessions_of(spark, data_dir)
     return training_table_from(sessions, stored_tagged_logs_of(spark, data_dir, sessions), data_dir)

@@ -69,6 +69,22 @@ def tagged_from(logs: str, sessions: str) -> str:
     """
 
 
+def observations_from(sessions: str) -> str:
+    """Each session on each first of a month within it, labelled."""
+    return f"""
+    WITH observable AS (SELECT * FROM ({sessions}) WHERE msno IS NOT NULL AND duration > 0), grid AS (
+        SELECT unnest(generate_series(
+            date_trunc('month', min(session_start_date)), max(session_end_date), INTERVAL 1 MONTH
+        ))::DATE AS observation_date
+        FROM observable
+    )
+    SELECT msno, session_id, observation_date, session_start_date, session_end_date, churn AS churn_session,
+           churn AND session_end_date < observation_date + 30 AS churn,
+           (observation_date - session_start_date)::BIGINT AS age_days_at_obs
+    FROM observable JOIN grid ON session_start_date < observation_date AND observation_date < session_end_date
+    """
+
+
 def decayed_mean(column: str, half_life: int) -> str:
     """Aggregate over logs: the exponentially weighted mean, by its recurrence."""
     old_weight = f"pow(0.5, (b.day - a.day) / {half_life})"
@@ -85,24 +101,15 @@ LISTENING_AGGREGATES = ", ".join(
     + [f"{decayed_mean(name, 3)} AS {name}_3d" for name in _FEATURE_COUNTS]
 )
 
+ALL_TRANSACTIONS = "(FROM user_transactions UNION ALL SELECT * EXCLUDE (batch_no) FROM late_transactions)"
+ALL_LOGS = "(FROM user_logs UNION ALL BY NAME FROM late_logs)"
+
 FLAGGED_TRANSACTIONS = flagged_from()
 SESSIONS = sessions_from()
 OBSERVABLE_SESSIONS = f"SELECT * FROM ({SESSIONS}) WHERE msno IS NOT NULL AND duration > 0"
 DATED_LOGS = f"SELECT * REPLACE ({date_of('date')} AS date) FROM user_logs"
 TAGGED_LOGS = tagged_from("user_logs", SESSIONS)
-
-MONTHLY_OBSERVATIONS = f"""
-WITH observable AS ({OBSERVABLE_SESSIONS}), grid AS (
-    SELECT unnest(generate_series(
-        date_trunc('month', min(session_start_date)), max(session_end_date), INTERVAL 1 MONTH
-    ))::DATE AS observation_date
-    FROM observable
-)
-SELECT msno, session_id, observation_date, session_start_date, session_end_date, churn AS churn_session,
-       churn AND session_end_date < observation_date + 30 AS churn,
-       (observation_date - session_start_date)::BIGINT AS age_days_at_obs
-FROM observable JOIN grid ON session_start_date < observation_date AND observation_date < session_end_date
-"""
+MONTHLY_OBSERVATIONS = observations_from(SESSIONS)
 
 OBSERVATIONS_WITH_ATTRIBUTES = f"""
 SELECT o.msno, session_id, observation_date, session, payment_method_id, payment_plan_days, plan_list_price,

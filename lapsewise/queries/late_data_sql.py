@@ -1,6 +1,8 @@
 """DuckDB SQL for the results of `late_data`: one computation over the original and the late rows together."""
 
 from lapsewise.queries.inputs_sql import (
+    ALL_LOGS,
+    ALL_TRANSACTIONS,
     LISTENING_AGGREGATES,
     MONTHLY_OBSERVATIONS,
     SESSIONS,
@@ -8,22 +10,19 @@ from lapsewise.queries.inputs_sql import (
     tagged_from,
 )
 
-_ALL_TRANSACTIONS = "(FROM user_transactions UNION ALL SELECT * EXCLUDE (batch_no) FROM late_transactions)"
-_ALL_LOGS = "(FROM user_logs UNION ALL BY NAME FROM late_logs)"
-
-MERGED_SESSIONS = sessions_from(_ALL_TRANSACTIONS)
-MERGED_LOGS = f"SELECT * EXCLUDE (batch_no) FROM ({tagged_from(_ALL_LOGS, MERGED_SESSIONS)})"
+MERGED_SESSIONS = sessions_from(ALL_TRANSACTIONS)
+MERGED_LOGS = f"SELECT * EXCLUDE (batch_no) FROM ({tagged_from(ALL_LOGS, MERGED_SESSIONS)})"
 
 SESSION_CHANGES = f"""
 SELECT session_id, CASE WHEN a.msno IS NULL THEN 'insert' WHEN b.msno IS NULL THEN 'delete' ELSE 'update' END AS change,
        a.session_start_date AS old_start, a.session_end_date AS old_end, a.churn AS old_churn,
        b.session_start_date AS new_start, b.session_end_date AS new_end, b.churn AS new_churn
-FROM ({SESSIONS}) a FULL JOIN ({sessions_from(_ALL_TRANSACTIONS, "2017-04-01")}) b USING (session_id)
+FROM ({SESSIONS}) a FULL JOIN ({sessions_from(ALL_TRANSACTIONS, "2017-04-01")}) b USING (session_id)
 WHERE session_id IS NOT NULL AND (old_start, old_end, old_churn) IS DISTINCT FROM (new_start, new_end, new_churn)
 """
 
 REFRESHED_OBSERVATIONS = f"""
 SELECT session_id, observation_date, count(batch_no) AS n_late_logs, {LISTENING_AGGREGATES}
-FROM ({MONTHLY_OBSERVATIONS}) JOIN ({tagged_from(_ALL_LOGS, SESSIONS)}) USING (session_id)
+FROM ({MONTHLY_OBSERVATIONS}) JOIN ({tagged_from(ALL_LOGS, SESSIONS)}) USING (session_id)
 WHERE date < observation_date GROUP BY session_id, observation_date HAVING n_late_logs > 0
 """

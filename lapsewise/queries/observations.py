@@ -11,7 +11,7 @@ from lapsewise.operators.frames import stack
 from lapsewise.operators.observations import STRATEGIES, observable_sessions, observe, with_horizon_label
 from lapsewise.operators.reports import prevalence_by_date
 from lapsewise.operators.training import MEMBER_ATTRIBUTES, SESSION_ATTRIBUTES
-from lapsewise.queries.inputs import described_observations_of, observations_of, sessions_of
+from lapsewise.queries.inputs import described_observations_of, observations_of, rules_of, sessions_of
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def observe_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def observe_uniform(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Observe each session on up to three random days, more for longer sessions, and label them."""
     drawn = observe(observable_sessions(sessions_of(spark, data_dir)), "uniform", seed=seed)
-    return with_horizon_label(drawn).select(
+    return with_horizon_label(drawn, rules_of(spark, data_dir).horizon_days).select(
         "session_id",
         "draw_no",
         "msno",
@@ -64,7 +64,8 @@ def union_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool the labelled observations of all three strategies, for models that must work at any session age."""
     sessions = observable_sessions(sessions_of(spark, data_dir))
     pooled = stack(observe(sessions, strategy).withColumn("strategy", F.lit(strategy)) for strategy in STRATEGIES)
-    return with_horizon_label(pooled).select("strategy", "session_id", "observation_date", "age_days_at_obs", "churn")
+    labelled = with_horizon_label(pooled, rules_of(spark, data_dir).horizon_days)
+    return labelled.select("strategy", "session_id", "observation_date", "age_days_at_obs", "churn")
 
 
 def enrich_members(spark: SparkSession, data_dir: str) -> DataFrame:

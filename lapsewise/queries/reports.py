@@ -17,8 +17,10 @@ from lapsewise.queries.inputs import (
     dated_logs_of,
     described_observations_of,
     observations_of,
+    rules_of,
     sessions_of,
     stored_sessions_of,
+    subscribers_logs_of,
 )
 from lapsewise.runtime import run_concurrently
 from lapsewise.sources.scratch import materialize, output_folder
@@ -34,7 +36,7 @@ def activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the session spans and outcomes of every user with enough listening to compare them with."""
-    return activity.listeners_sessions(sessions_of(spark, data_dir), read_table(spark, data_dir, "user_logs"))
+    return activity.listeners_sessions(sessions_of(spark, data_dir), subscribers_logs_of(spark, data_dir))
 
 
 def session_activity_report(
@@ -66,7 +68,7 @@ def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the churned sessions that no monthly observation labels positive, so no model sees them leave."""
-    return audits.unlabelled_churn(sessions_of(spark, data_dir))
+    return audits.unlabelled_churn(sessions_of(spark, data_dir), rules_of(spark, data_dir).horizon_days)
 
 
 def churn_threshold_sweep(
@@ -78,7 +80,7 @@ def churn_threshold_sweep(
 
 def label_horizon_sweep(spark: SparkSession, data_dir: str, horizons: Sequence[int] = (7, 30, 60, 90)) -> DataFrame:
     """Compare the labels of several horizons by month, and mark those that reach past the study end."""
-    return audits.horizon_sweep(observations_of(spark, data_dir), horizons)
+    return audits.horizon_sweep(observations_of(spark, data_dir), horizons, rules_of(spark, data_dir))
 
 
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,8 @@ def monthly_subscriber_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each starting month's users: how many are still subscribed, and how many of those listen."""
-    return retention_by_cohort(sessions_of(spark, data_dir), read_table(spark, data_dir, "user_logs"))
+    logs = subscribers_logs_of(spark, data_dir)
+    return retention_by_cohort(sessions_of(spark, data_dir), logs, rules_of(spark, data_dir))
 
 
 def return_after_churn(spark: SparkSession, data_dir: str) -> DataFrame:

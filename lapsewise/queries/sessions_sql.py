@@ -1,12 +1,17 @@
 """DuckDB SQL for the results of `sessions`, beyond those in `inputs_sql`."""
 
 from lapsewise.queries.inputs_sql import (
+    ALL_LOGS,
+    ALL_TRANSACTIONS,
     FEATURE_NAMES,
     LISTENING_AGGREGATES,
     MONTHLY_OBSERVATIONS,
     OBSERVATIONS_WITH_ATTRIBUTES,
     SESSIONS,
     TAGGED_LOGS,
+    observations_from,
+    sessions_from,
+    tagged_from,
 )
 from lapsewise.queries.loading_sql import accepted_rows
 from lapsewise.sources.schemas import CSV_TABLES
@@ -43,3 +48,16 @@ SELECT unnest(['backtest_constant_baseline', 'backtest_churn_model']),
        greatest(least(count(DISTINCT observation_date) - 1, 5), 0), NULL
 FROM observations
 """
+
+_STRICTER_SESSIONS = sessions_from(ALL_TRANSACTIONS, study_end="2017-04-01", threshold=15)
+
+MONTHS_UNDER_STRICTER_RULES = f"""
+WITH observations AS ({observations_from(_STRICTER_SESSIONS)}), listening AS (
+    SELECT observation_date, sum(num_unq) AS total
+    FROM observations JOIN ({tagged_from(ALL_LOGS, _STRICTER_SESSIONS)}) USING (session_id)
+    WHERE date < observation_date GROUP BY observation_date
+)
+SELECT observation_date, count(*) AS n_observations, count(*) FILTER (churn) AS n_positive, count(city) AS n_with_city,
+       coalesce(max(total), 0)::BIGINT AS num_unq_total
+FROM observations LEFT JOIN members USING (msno) LEFT JOIN listening USING (observation_date) GROUP BY observation_date
+"""
