@@ -1,4 +1,4 @@
-"""The command line: run a study or a streaming job, or run or list the ready-made queries."""
+"""The command line: convert CSV files, run a study or a streaming job, or run or list the ready-made queries."""
 
 import argparse
 import inspect
@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.models.classifier import DEFAULT_BOOSTING, LOSSES, Boosting, ChurnModel
+from lapsewise.models.classifier import DEFAULT_BOOSTING, Boosting, ChurnModel
+from lapsewise.plans.preparation import quarantine_path
 from lapsewise.plans.study import STAGES, Study
 from lapsewise.queries import (
     evaluation,
@@ -24,6 +25,7 @@ from lapsewise.queries import (
 )
 from lapsewise.rules import DEFAULT_RULES, StudyRules
 from lapsewise.runtime import start_session
+from lapsewise.sources.csv_by_header import convert_by_header, read_delivery
 from lapsewise.sources.layouts import MAX_KEYS_PER_FILE, KeyedLayout
 from lapsewise.sources.scratch import checkpoint_root
 from lapsewise.streaming import jobs, monitors
@@ -76,14 +78,21 @@ def _run_study(options: argparse.Namespace) -> None:
         options.output_dir,
         from_csv=options.csv,
         rules=StudyRules.from_text({name: getattr(options, name) for name in DEFAULT_RULES.as_text()}),
-        boosting=Boosting(options.learning_rate, options.trees, options.depth, options.loss),
+        boosting=Boosting(options.learning_rate, options.trees, options.depth, tuned=not options.no_tuning),
         log_layout=KeyedLayout(options.max_users_per_file, whole_hot_keys=not options.split_hot_accounts),
         cohort_size=options.cohort_size,
         strict=options.strict,
+        with_late_rows=options.with_late_rows,
     )
     print("ran:", ", ".join(study.run(options.stage)) or "nothing, all is up to date")
 
 
+def _convert(options: argparse.Namespace) -> None:
+    lines = read_delivery(_session(options), options.csv_dir)
+    for table in convert_by_header(lines, options.output_dir, quarantine_path(options.output_dir, "rejected_records")):
+        print(f"{table.name}:", ", ".join(f"{column.stored_name} {column.stored_type}" for column in table.columns))
+
+
 def _run_stream(options: argparse.Namespace) -> None:
     job = STREAMS[options.name]
     needed = [name for name in ("sessions", "tagged_logs", "model") if name in inspect.signature(job).parameters]
@@ -136,9 +145,15 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--learning-rate", type=float, default=DEFAULT_BOOSTING.learning_rate)
     study.add_argument("--trees", type=int, default=DEFAULT_BOOSTING.max_iter)
     study.add_argument("--depth", type=int, default=DEFAULT_BOOSTING.max_depth)
-    study.add_argument("--loss", choices=LOSSES, default=DEFAULT_BOOSTING.loss, help="logistic needs about 100 trees")
+    study.add_argument("--no-tuning", action="store_true", help="take --trees and --depth as they are, not as bounds")
+    study.add_argument("--with-late-rows", action="store_true", help="also read late_transactions and late_logs")
     study.add_argument("--cohort-size", type=int, help="train on this many random users, for a quick trial")
 
+    convert = commands.add_parser("convert", parents=[spark], help="convert CSV files of any tables by their headers")
+    convert.set_defaults(run=_convert)
+    convert.add_argument("csv_dir", help="holds a file or a folder of files for each table")
+    convert.add_argument("output_dir")
+
     stream = commands.add_parser("stream", parents=[spark], help="process the files that land in a folder")
     stream.set_defaults(run=_run_stream)
     stream.add_argument("name", choices=STREAMS)

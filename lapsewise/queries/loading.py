@@ -5,15 +5,21 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import sum_or_zero
 from lapsewise.operators.cleaning import date_validity
-from lapsewise.operators.frames import stack
+from lapsewise.operators.frames import constants, stack
 from lapsewise.plans.preparation import convert_delivery, quarantine_path, store_clean_transactions
 from lapsewise.queries.inputs import dated_logs_of, unpack_archive
-from lapsewise.sources.csv_files import infer_columns, rejected_lines
+from lapsewise.sources.csv_by_header import convert_by_header, read_delivery
+from lapsewise.sources.csv_files import folder_label, infer_columns, rejected_lines, write_files
 from lapsewise.sources.layouts import MAX_KEYS_PER_FILE, KeyedLayout, write_in_order
 from lapsewise.sources.schemas import CSV_TABLES, DATE_NUMBER_COLUMNS, PLAY_COUNTS
 from lapsewise.sources.scratch import output_folder
 from lapsewise.sources.tables import read_table, table_path, write_table
 
+_CELL = (
+    "source_table string, file_name string, line_no bigint, column_name string, stored_type string, "
+    "long_value bigint, double_value double, text_value string"
+)
+
 
 def csv_to_parquet(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
@@ -24,6 +30,20 @@ def csv_to_parquet(
     return stack(table.select(F.lit(name).alias("source_table"), "*") for name, table in tables.items())
 
 
+def csv_convert_by_header(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Convert the delivered CSV files of any tables by their headers, and list each stored value with its origin."""
+    output_dir, archive = output_folder(spark, output_dir), read_table(spark, data_dir, "csv_lines")
+    write_files(archive, f"{output_dir}/delivery", table="source_table", file="file_name")
+
+    folder = F.format_string("table=%s/file=%s", folder_label("source_table"), folder_label("file_name"))
+    delivered_as = archive.select("source_table", "file_name").distinct().withColumn("folder", folder)
+    lines = read_delivery(spark, f"{output_dir}/delivery")
+    lines = lines.select(F.substring_index("file_name", "/", 2).alias("folder"), "line_no", "line_text")
+    named = lines.join(delivered_as, "folder").drop("folder")
+    tables = convert_by_header(named, output_dir, quarantine_path(output_dir, "rejected_records"))
+    return stack([constants(spark, [], _CELL), *(table.cells() for table in tables)])
+
+
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine and list each CSV line that cannot be loaded, with its place and first fault."""
     rejected = rejected_lines(read_table(spark, data_dir, "csv_lines"), CSV_TABLES)

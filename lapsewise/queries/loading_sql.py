@@ -95,3 +95,28 @@ LOGS_IN_ORDER = f"""
 SELECT row_number() OVER (ORDER BY date NULLS FIRST, msno NULLS FIRST, {LOG_ORDER}) AS position, msno, date, {COUNTS}
 FROM ({DATED_LOGS})
 """
+
+# For files in which no record spans lines.
+VALUES_BY_HEADER = f"""
+WITH records AS (
+    SELECT source_table, file_name, row_number() OVER file AS line_no, line_text, fields,
+           first(line_text) OVER file AS header, first(fields) OVER file AS names
+    FROM (SELECT *, {_FIELDS} AS fields FROM csv_lines)
+    WINDOW file AS (PARTITION BY source_table, file_name ORDER BY line_no, line_id)
+), cells AS (
+    SELECT source_table, file_name, line_no, column_name, nullif(fields[list_position(names, column_name)], '') AS field
+    FROM records JOIN (SELECT DISTINCT source_table, unnest(names) AS column_name FROM records) USING (source_table)
+    WHERE line_text NOT IN ('', header) AND len(fields) = len(names)
+), types AS (
+    SELECT source_table, column_name, CASE
+        WHEN bool_and({_is_integer("field")}) FILTER (field IS NOT NULL) THEN 'bigint'
+        WHEN bool_and(regexp_full_match(field, '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?')) THEN 'double'
+        ELSE 'string' END AS stored_type
+    FROM cells GROUP BY source_table, column_name
+)
+SELECT source_table, file_name, line_no, column_name, stored_type,
+       if(stored_type = 'bigint', try_cast(field AS BIGINT), NULL) AS long_value,
+       if(stored_type = 'double', try_cast(field AS DOUBLE), NULL) AS double_value,
+       if(stored_type = 'string', field, NULL) AS text_value
+FROM cells JOIN types USING (source_table, column_name)
+"""

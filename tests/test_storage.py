@@ -8,10 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
+from lapsewise.cli import main
 from lapsewise.operators.cleaning import InvalidDateError
+from lapsewise.operators.skew import hot_keys
 from lapsewise.plans.preparation import quarantine_path
 from lapsewise.queries import loading, sessions
-from lapsewise.sources.csv_files import RejectedLinesError, convert_lines, infer_schema, read_lines
+from lapsewise.runtime import settings
+from lapsewise.sources.csv_files import RejectedLinesError, convert_lines, read_lines
 from lapsewise.sources.layouts import KeyedLayout
 from lapsewise.sources.schemas import CSV_TABLES
 from lapsewise.sources.scratch import checkpoint_root, materialize
@@ -44,16 +47,43 @@ def test_csv_lines_are_typed_or_quarantined(spark, tmp_path):
     assert_rows(convert_lines(lines, schema, *paths), accepted)
     assert_rows(
         spark.read.parquet(paths[1]).drop("file_name"),
-        [("short,1", "field_count", None), ("c,1.5,2", "not_integer", "n"), ("d,1,much", "not_number", "x")],
+        [("short,1", "field_count", None, 6), ("c,1.5,2", "not_integer", "n", 7), ("d,1,much", "not_number", "x", 8)],
     )
     with pytest.raises(RejectedLinesError, match="3 lines"):
         convert_lines(lines.where("line_text NOT LIKE '%e3'"), schema, *paths, strict=True)
     assert_rows(spark.read.parquet(paths[0]), accepted)
 
 
-def test_a_schema_can_be_inferred_from_files(spark, tmp_path):
-    (tmp_path / "t.csv").write_bytes(CSV_TEXT.encode())
-    assert infer_schema(spark, f"{tmp_path}/t.csv") == StructType.fromDDL("name string, n double, x string")
+def test_a_reordered_header_is_reported(spark, tmp_path, caplog):
+    (tmp_path / "t.csv").write_text("name,x,n\na,1,2\n")
+    paths = f"{tmp_path}/table", f"{tmp_path}/quarantine"
+    convert_lines(read_lines(spark, f"{tmp_path}/t.csv"), StructType.fromDDL(CSV_SCHEMA), *paths)
+    assert_rows(spark.read.parquet(paths[1]).select("reason", "line_no"), [("reordered_header", 1)])
+    assert "t.csv has its columns in another order" in caplog.text
+
+
+def test_files_of_any_table_are_converted_by_header(spark, tmp_path, as_if_large, capsys):
+    (tmp_path / "in" / "notes").mkdir(parents=True)
+    (tmp_path / "in" / "notes" / "a+b c.csv").write_bytes(CSV_TEXT.encode())
+    (tmp_path / "in" / "notes" / "b.csv").write_bytes(b'N,name\r\n5,"one\r\n\r\n""two"",\nthree"\r\n6,"\n"\n7,z')
+    (tmp_path / "in" / "empty.csv").write_text("a.b\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16", "spark.sql.files.openCostInBytes": "0"}):
+        main(["convert", f"{tmp_path}/in", f"{tmp_path}/out"])
+    assert capsys.readouterr().out == "empty: a.b string\nnotes: N bigint, n_ double, name string, x string\n"
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/out/notes.parquet"),
+        [
+            ("notes/a+b c.csv", 2, None, 7.0, ' a, "b" ', "1e3"),
+            ("notes/a+b c.csv", 5, None, None, None, "-0.5"),
+            ("notes/a+b c.csv", 7, None, 1.5, "c", "2"),
+            ("notes/a+b c.csv", 8, None, 1.0, "d", "much"),
+            ("notes/b.csv", 2, 5, None, 'one\r\n\r\n"two",\nthree', None),
+            ("notes/b.csv", 6, 6, None, "\n", None),
+            ("notes/b.csv", 8, 7, None, "z", None),
+        ],
+    )
+    rejected = spark.read.parquet(quarantine_path(f"{tmp_path}/out", "rejected_records"))
+    assert_rows(rejected, [("notes", "notes/a+b c.csv", 6, "short,1", "field_count")])
 
 
 def test_conversion_accounts_for_every_line(spark, odd_dir, tmp_path):
@@ -63,6 +93,12 @@ def test_conversion_accounts_for_every_line(spark, odd_dir, tmp_path):
     skipped = {(name, text) for name, schema in CSV_TABLES.items() for text in ("", ",".join(schema.names))}
     assert n_accepted + n_rejected + sum((line[1], line[-1]) in skipped for line in lines) == len(lines)
 
+    sent = {(file_name, line_no): text for _, _, file_name, line_no, text in lines}
+    rejected = spark.read.parquet(quarantine_path(str(tmp_path), "user_logs_lines")).collect()
+    assert rejected
+    for line in rejected:
+        assert sent[Path(line.file_name).parent.name.removeprefix("file="), line.line_no] == line.line_text
+
 
 @pytest.mark.parametrize(
     ("query", "report"),
@@ -89,6 +125,19 @@ def test_a_keyed_dataset_keeps_users_whole_and_within_the_limit(spark, odd_dir,
     assert {SHARED_ACCOUNT} in users_by_file
 
 
+def test_the_threshold_for_hot_keys_grows_with_the_table(spark, as_if_large):
+    rows = spark.range(10_000).selectExpr("CASE WHEN id < 3000 THEN NULL WHEN id < 5000 THEN -1 ELSE id % 50 END key")
+    assert len(hot_keys(rows, "key")) == 52
+    assert hot_keys(rows, "key", one_in=10) == [None, -1] and hot_keys(rows.limit(0), "key") == []
+
+
+def test_hot_keys_are_stored_in_order_like_all_others(spark, as_if_large, tmp_path):
+    rows = spark.range(900, numPartitions=4).selectExpr("hash(id) time", "if(id % 3 < 2, id % 3, id % 50 + 2) key")
+    assert_rows(KeyedLayout().write(rows, str(tmp_path), "key", ["time"]), rows)
+    files = [list(zip(file["key"].to_pylist(), file["time"].to_pylist())) for file in _files(tmp_path)]
+    assert all(file == sorted(file) for file in files) and [len(file) for file in files[:2]] == [300, 300]
+
+
 def test_hot_keys_can_be_exempt_from_lying_in_one_file(spark, as_if_large, tmp_path):
     rows = spark.range(600, numPartitions=4).selectExpr("id", "if(id % 3 = 0, -1, id % 50) AS key")
     assert_rows(KeyedLayout(whole_hot_keys=False).write(rows, str(tmp_path), "key"), rows)
