@@ -1,5 +1,7 @@
 """A training table whose listening features are corrected as back-dated logs arrive."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from lapsewise.operators.frames import stack
 from lapsewise.operators.history import Feature, attach_history
 from lapsewise.operators.training import LISTENING_COLUMNS, LISTENING_FEATURES, OBSERVATION_KEY, listening_history
 from lapsewise.sources.batched import INITIAL, AppendTable, Batch, MergeTable
-from lapsewise.sources.scratch import materialize
+from lapsewise.sources.scratch import working_folder
+from lapsewise.sources.tables import write_table
 
 _N_LATE_LOGS = Feature("is_late", "sum", alias="n_late_logs")
 
@@ -21,36 +24,37 @@ class TrainingStore:
         tagged_logs: the stored logs that it was built from.
     """
 
-    def __init__(self, path: str, sessions: DataFrame, tagged_logs: DataFrame, n_buckets: int | None = None) -> None:
+    def __init__(self, path: str, sessions: DataFrame, tagged_logs: DataFrame, min_buckets: int = 1) -> None:
         spark = sessions.sparkSession
         self._sessions = sessions
         self._tagged_logs = tagged_logs
         self._late_logs = AppendTable(spark, f"{path}/late_logs")
-        self.table = MergeTable(spark, f"{path}/training_table", ["session_id"], n_buckets, ["observation_date"])
+        self.table = MergeTable(spark, f"{path}/training_table", ["session_id"], min_buckets, ["observation_date"])
 
     def initialize(self, training_table: DataFrame) -> None:
         """Store the table as first built, unless that has been done."""
         rows = training_table.withColumn(_N_LATE_LOGS.name, F.lit(0).cast("long"))
-        self.table.merge(INITIAL, delete=rows.select(*OBSERVATION_KEY), insert=rows)
+        self.table.upsert(INITIAL, rows, OBSERVATION_KEY)
 
     def read(self) -> DataFrame:
         """The current training table."""
         return self.table.read()
 
-    def apply(self, batch: Batch, logs: DataFrame) -> None:
+    def apply(self, batch: Batch, logs: DataFrame, covers: Iterable[Batch] = ()) -> None:
         """Add raw logs, and recompute the observations dated after one of them in the same session."""
         if self.table.has(batch):
             return
         tagged = tag_logs(logs, self._sessions).where(F.col("session_id").isNotNull())
         arrivals = self._late_logs.append(batch, tagged)
 
-        earliest = arrivals.groupBy("session_id").agg(F.min("date").alias("earliest_arrival"))
-        affected = self.read().join(earliest, "session_id").where("earliest_arrival < observation_date")
-        stale = materialize(affected.drop("earliest_arrival", _N_LATE_LOGS.name, *LISTENING_COLUMNS), "stale")
-
         late_batches = [name for name in self.table.batches() if name != INITIAL]
         late_logs = self._late_logs.read([*late_batches, batch]).withColumn("is_late", F.lit(1))
         history = listening_history(stack([self._tagged_logs, late_logs]), "session_id", mostly_unasked=True)
         wanted = [*LISTENING_FEATURES, _N_LATE_LOGS]
-        fresh = attach_history(stale, history, wanted, key="session_id", date="observation_date")
-        self.table.merge(batch, delete=stale.select(*OBSERVATION_KEY), insert=fresh)
+
+        earliest = arrivals.groupBy("session_id").agg(F.min("date").alias("earliest"))
+        affected = self.read().join(earliest, "session_id").where("earliest < observation_date")
+        with working_folder(logs.sparkSession, "stale") as folder:
+            stale = write_table(affected.drop("earliest", _N_LATE_LOGS.name, *LISTENING_COLUMNS), f"{folder}/rows")
+            fresh = attach_history(stale, history, wanted, key="session_id", date="observation_date")
+            self.table.upsert(batch, fresh, OBSERVATION_KEY, covers)

@@ -3,10 +3,12 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -32,6 +34,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING_A_STREAM = Lock()
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave `master` unset under spark-submit."""
@@ -57,6 +61,12 @@ def settings(spark: SparkSession, chosen: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter, progress: str) -> StreamingQuery:
+    """Start or resume a stream under `STATE_ON_DISK`, and leave the session's own settings as they were."""
+    with _STARTING_A_STREAM, settings(spark, STATE_ON_DISK):
+        return writer.start(checkpointLocation=progress)
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 16
 ) -> list[Result]:

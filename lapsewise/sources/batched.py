@@ -2,13 +2,15 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapsewise.operators.frames import join_null_safe
+from lapsewise.operators.frames import join_null_safe, stack
+from lapsewise.operators.skew import unpartitioned
 from lapsewise.sources.files import Location
 from lapsewise.sources.layouts import write_one_file_per_partition
 from lapsewise.sources.tables import write_table
@@ -17,21 +19,29 @@ Batch = int | str
 
 INITIAL = "initial"
 
+_UPKEEP = "upkeep"
+_MAX_ROWS_PER_BUCKET = 20_000_000
+_EMPTY_COMMIT = {"n_buckets": 0, "files": {}, "changes": [], "covered": [], "properties": {}}
+
 _COMMIT_FILE = re.compile(r"\d+-([\w-]+)\.json")
 _PART_FILE = re.compile(r"part-(\d+)-.*\.parquet")
 
 
 def _batch_name(batch: Batch) -> str:
-    if not re.fullmatch(r"[\w-]+", str(batch)):
-        raise ValueError(f"a batch name has only letters, digits, '_' and '-', unlike {batch!r}")
+    if not re.fullmatch(r"[\w-]+", str(batch)) or str(batch).startswith(_UPKEEP):
+        raise ValueError(f"{batch!r} must have only letters, digits, '_' and '-', and not begin with {_UPKEEP!r}")
     return str(batch)
 
 
 class AppendTable:
-    """A table with one folder per batch. Writing a batch again replaces it."""
+    """A table with one folder per batch. Writing a batch again replaces it.
+
+    With a `schema`, it can be read before the first batch.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
         self._spark = spark
+        self._schema = schema
         self._path = path
 
     def _folder(self, batch: Batch) -> str:
@@ -43,23 +53,26 @@ class AppendTable:
 
     def read(self, batches: Iterable[Batch] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
+        if self._schema is not None and not Location(self._spark, self._path).exists():
+            return self._spark.read.schema(self._schema).parquet()
         if batches is None:
             return self._spark.read.parquet(self._path).drop("batch")
         return self._spark.read.parquet(*map(self._folder, batches))
 
 
 class MergeTable:
-    """A table in hash buckets, of which a batch rewrites only those that it touches.
+    """A table to which a batch adds only its changes: the rows it inserts and the keys it deletes.
 
-    A batch writes its buckets to a new folder, then one small commit file that names the current file
-    of every bucket. That file is also the record that the batch is applied, so a stop at any point leaves
-    either the old table or the new one. There must be one writer at a time. Nothing is ever deleted;
+    A batch writes these to a new folder, then one small commit file. That file is also the record that the batch
+    is applied, so a stop at any point leaves either the old table or the new one. Reading lays the changes over
+    the hash buckets that `compact` last wrote. There must be one writer at a time. Nothing is ever deleted;
     `unused_files` lists what a retention job may remove.
 
     Args:
-        bucket_by: rows that agree in these columns lie in one file.
-        n_buckets: fixed by the first batch; by default the cluster's number of cores.
+        bucket_by: after `compact`, rows that agree in these columns lie in one file.
+        min_buckets: the number of buckets starts here, and doubles as the rows require.
         sort_by: the order within a file, after `bucket_by`.
+        max_changes: more sets of changes than this are merged, so that reading stays cheap.
     """
 
     def __init__(
@@ -67,15 +80,17 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         bucket_by: Sequence[str],
-        n_buckets: int | None = None,
+        min_buckets: int = 1,
         sort_by: Sequence[str] = (),
+        max_changes: int = 16,
     ) -> None:
         self._spark = spark
         self._commits = Location(spark, path) / "commits"
         self._data = Location(spark, path) / "data"
         self._bucket_by = list(bucket_by)
-        self._n_buckets = n_buckets or spark.sparkContext.defaultParallelism
-        self._sort_by = list(sort_by)
+        self._min_buckets = min_buckets
+        self._order = [*bucket_by, *sort_by]
+        self._max_changes = max_changes
 
     def _commit_files(self) -> dict[str, str]:
         return {found[1]: found[0] for found in map(_COMMIT_FILE.fullmatch, self._commits.children()) if found}
@@ -83,86 +98,144 @@ class MergeTable:
     def _commit(self, batch: Batch | None = None) -> dict:
         files = self._commit_files()
         if not files:
-            raise FileNotFoundError(f"no batch has been committed to {self._commits.path}")
+            return {"bucket_by": self._bucket_by, **_EMPTY_COMMIT}
         return (self._commits / (max(files.values()) if batch is None else files[str(batch)])).read_json()
 
     def batches(self) -> list[str]:
         """The applied batches, in the order of their application."""
-        return list(self._commit_files())
+        return [name for name in self._commit_files() if not name.startswith(_UPKEEP)]
 
     def has(self, batch: Batch) -> bool:
-        """Whether a batch has been applied."""
-        return str(batch) in self._commit_files()
+        """Whether a batch has been applied, by itself or as part of one that `covers` it."""
+        return str(batch) in self._commit_files() or str(batch) in self._commit()["covered"]
 
     def properties(self) -> dict[str, str]:
         """What the latest batch recorded about the table; nothing before the first."""
-        return self._commit()["properties"] if self.batches() else {}
+        return self._commit()["properties"]
 
     def read(self, after_batch: Batch | None = None) -> DataFrame:
         """The current rows, or those just after an earlier batch."""
         commit = self._commit(after_batch)
-        return self._read_files(commit, commit["files"].values())
+        if "schema" not in commit:
+            raise FileNotFoundError(f"no batch has been committed to {self._commits.path}")
+        return self._overlaid(commit, commit["files"].values())
 
     def unused_files(self) -> list[str]:
-        """The files that later batches have superseded, and those of abandoned batches."""
-        in_use = set(self._commit()["files"].values())
-        stored = (f"{folder}/{name}" for folder in self._data.children() for name in (self._data / folder).children())
+        """The files that later ones have superseded, and those of abandoned batches."""
+        commit = self._commit()
+        in_use = {*commit["files"].values(), *chain.from_iterable(commit["changes"])}
+        folders = (folder for folder in self._data.children() if folder not in in_use)
+        stored = (f"{folder}/{name}" for folder in folders for name in (self._data / folder).children())
         return [f"{self._data.path}/{file}" for file in stored if file.endswith(".parquet") and file not in in_use]
 
-    def upsert(self, batch: Batch, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store `rows` in place of those with the same `key`."""
-        self.merge(batch, delete=rows.select(*key), insert=rows)
+    def upsert(self, batch: Batch, rows: DataFrame, key: Sequence[str], covers: Iterable[Batch] = ()) -> None:
+        """Store `rows`, which are computed only once, in place of those with the same `key`."""
+        self.merge(batch, delete=lambda stored: stored.select(*key), insert=rows, covers=covers)
 
     def merge(
         self,
         batch: Batch,
         *,
-        delete: DataFrame,
+        delete: DataFrame | Callable[[DataFrame], DataFrame],
         insert: DataFrame,
-        touched: DataFrame | None = None,
+        covers: Iterable[Batch] = (),
         properties: Mapping[str, str] | None = None,
     ) -> None:
         """Unless `batch` is applied: drop the rows that match a row of `delete`, and add `insert`.
 
-        `touched` must hold the `bucket_by` values of all rows of both; by default `delete` does.
+        `delete` has the same columns in every batch, and may be a function of the inserted rows as stored.
+        `covers` names the deliveries that this batch takes together.
         """
-        applied = self.batches()
-        if _batch_name(batch) in applied:
+        commit = self._commit()
+        if commit["bucket_by"] != self._bucket_by:
+            raise ValueError(f"{self._data.path} is bucketed by {commit['bucket_by']}, not {self._bucket_by}")
+        if self.has(_batch_name(batch)):
             return
+        commit |= {
+            "schema": insert.schema.jsonValue(),
+            "changes": [*commit["changes"], self._write_changes(batch, insert, delete if "schema" in commit else None)],
+            "covered": [*commit["covered"], *map(str, covers)],
+            "properties": dict(properties or {}),
+        }
+        self._record(batch, commit)
+        if len(commit["changes"]) > self._max_changes:
+            self._merge_changes(commit)
+
+    def compact(self) -> None:
+        """Fold all changes into the buckets, rewriting only those that they touch."""
+        commit = self._commit()
+        if not commit["changes"]:
+            return
+        n_buckets, n_rows = commit["n_buckets"] or self._min_buckets, self.read().count()
+        while n_rows > n_buckets * _MAX_ROWS_PER_BUCKET:
+            n_buckets *= 2
+
+        files, deleted, untouched = commit["files"], self._deleted(commit), {}
+        if files and n_buckets == commit["n_buckets"] and set(self._bucket_by) <= set(deleted.columns):
+            buckets = stack([self._inserted(commit), deleted]).select(self._bucket(n_buckets)).distinct()
+            touched = {str(bucket) for (bucket,) in buckets.collect()}
+            untouched = {bucket: file for bucket, file in files.items() if bucket not in touched}
+        rows = self._overlaid(commit, (file for bucket, file in files.items() if bucket not in untouched))
+
+        name = _unique(_UPKEEP)
+        placed = rows.repartitionById(n_buckets, self._bucket(n_buckets))
+        write_one_file_per_partition(placed.sortWithinPartitions(*self._order), (self._data / name).path)
+        parts = filter(None, map(_PART_FILE.fullmatch, (self._data / name).children()))
+        # Spark writes a file for bucket 0 even without rows; it must not displace an untouched one.
+        files = {str(int(part[1])): f"{name}/{part[0]}" for part in parts} | untouched
+        self._record(name, commit | {"n_buckets": n_buckets, "files": files, "changes": []})
+
+    def _merge_changes(self, commit: dict) -> None:
+        """Compact if the changes are a good part of the table, and otherwise only make them one set."""
+        if 4 * self._inserted(commit).count() >= self._read(commit, commit["files"].values()).count():
+            self.compact()
+            return
+        name, deleted = _unique(_UPKEEP), self._deleted(commit).drop("_deleted_in")
+        self._record(name, commit | {"changes": [self._write_changes(name, self._overlaid(commit, []), deleted)]})
 
-        content, n_buckets, files = insert, self._n_buckets, {}
-        if applied:
-            previous = self._commit()
-            if previous["bucket_by"] != self._bucket_by:
-                raise ValueError(f"{self._data.path} is bucketed by {previous['bucket_by']}, not {self._bucket_by}")
-            n_buckets, files = previous["n_buckets"], previous["files"]
-            buckets = (delete if touched is None else touched).select(self._bucket(n_buckets)).distinct().collect()
-            stored = self._read_files(previous, [files.pop(str(b)) for (b,) in buckets if str(b) in files])
-            content = join_null_safe(stored, delete, delete.columns, "left_anti").unionByName(insert)
-
-        written = self._write_buckets(content, n_buckets, f"{batch}-{uuid.uuid4().hex[:8]}")
-        (self._commits / f"{len(applied):010}-{batch}.json").write_json(
-            {
-                "schema": content.schema.jsonValue(),
-                "bucket_by": self._bucket_by,
-                "n_buckets": n_buckets,
-                # Spark writes a file for bucket 0 even without rows; it must not displace an untouched one.
-                "files": written | files,
-                "properties": dict(properties or {}),
-            }
-        )
+    def _write_changes(self, batch: Batch, insert: DataFrame, delete: DataFrame | Callable | None) -> list[str | None]:
+        """The folders of the inserted rows and of the deleted keys."""
+        name = _unique(batch)
+        stored = write_table(insert, f"{self._data.path}/{name}")
+        if delete is None:
+            return [name, None]
+        write_table((delete(stored) if callable(delete) else delete).distinct(), f"{self._data.path}/{name}-deleted")
+        return [name, f"{name}-deleted"]
+
+    def _record(self, name: Batch, commit: dict) -> None:
+        (self._commits / f"{len(self._commit_files()):010}-{name}.json").write_json(commit)
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self._bucket_by), F.lit(n_buckets)).cast("int")
 
-    def _read_files(self, commit: dict, files: Iterable[str]) -> DataFrame:
+    def _read(self, commit: dict, files: Iterable[str]) -> DataFrame:
         paths = [f"{self._data.path}/{file}" for file in files]
         return self._spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*paths)
 
-    def _write_buckets(self, rows: DataFrame, n_buckets: int, folder: str) -> dict[str, str]:
-        """Write one file per bucket that has rows, and return each such bucket's file."""
-        target = self._data / folder
-        placed = rows.repartitionById(n_buckets, self._bucket(n_buckets))
-        write_one_file_per_partition(placed.sortWithinPartitions(*self._bucket_by, *self._sort_by), target.path)
-        parts = filter(None, map(_PART_FILE.fullmatch, target.children()))
-        return {str(int(part[1])): f"{folder}/{part[0]}" for part in parts}
+    def _inserted(self, commit: dict) -> DataFrame:
+        numbered = enumerate(commit["changes"], 1)
+        return stack(self._read(commit, [rows]).withColumn("_written_in", F.lit(n)) for n, (rows, _) in numbered)
+
+    def _deleted(self, commit: dict) -> DataFrame | None:
+        """Each deleted key, with the number of the last set of changes that deleted it."""
+        paths = {n: f"{self._data.path}/{keys}" for n, (_, keys) in enumerate(commit["changes"], 1) if keys}
+        if not paths:
+            return None
+        schema = self._spark.read.parquet(paths[max(paths)]).schema
+        reader = self._spark.read.schema(schema)
+        keys = stack(reader.parquet(path).withColumn("_deleted_in", F.lit(n)) for n, path in paths.items())
+        return unpartitioned(keys.groupBy(*schema.names).agg(F.max("_deleted_in").alias("_deleted_in")))
+
+    def _overlaid(self, commit: dict, files: Iterable[str]) -> DataFrame:
+        """The rows of some bucket files, with all changes applied."""
+        rows, deleted = self._read(commit, files), self._deleted(commit)
+        if commit["changes"]:
+            rows = rows.withColumn("_written_in", F.lit(0)).unionByName(self._inserted(commit))
+        if deleted is not None:
+            marked = join_null_safe(rows, deleted, deleted.columns[:-1], "left")
+            rows = marked.where("_written_in >= coalesce(_deleted_in, 0)")
+        return rows.drop("_written_in", "_deleted_in")
+
+
+def _unique(name: Batch) -> str:
+    return f"{name}-{uuid.uuid4().hex[:8]}"

@@ -15,7 +15,6 @@ from lapsewise.operators.frames import stack
 from lapsewise.operators.metrics import is_usable_score, squared_error
 from lapsewise.sources.batched import MergeTable
 from lapsewise.sources.schemas import LOGS, SCORES
-from lapsewise.sources.scratch import materialize
 from lapsewise.streaming.inbox import InboxJob
 
 SCORE_GROUP = ("model_name", "cutoff_date", "observation_date")
@@ -24,8 +23,7 @@ SCORE_GROUP = ("model_name", "cutoff_date", "observation_date")
 def daily_activity(logs: DataFrame) -> DataFrame:
     """Logs, exact distinct listeners and plays per date; invalid and missing dates share a null date.
 
-    The state holds a key per listener and day. At scale, set `spark.sql.streaming.stateStore.providerClass`
-    to the RocksDB provider, which keeps it off the heap.
+    As a stream, this holds a key per listener and day in its state, which an `InboxJob` keeps on disk.
     """
     dated = with_dates(logs, "date")
     plays = dated.select("date", "num_100", "num_unq", F.lit(1).alias("log"))
@@ -59,14 +57,17 @@ def _upsert_updates(totals: DataFrame, key: Sequence[str], table: MergeTable) ->
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # Spark commits its state as the rows are read. That must happen once, also for a repeated batch.
-        table.upsert(batch_id, materialize(changed, "updates"), key)
+        if table.has(batch_id):
+            changed.write.format("noop").mode("overwrite").save()
+        else:
+            table.upsert(batch_id, changed, key)
 
     return totals.writeStream.outputMode("update").foreachBatch(upsert)
 
 
 def activity_monitor(spark: SparkSession, folder: str) -> InboxJob:
     """Keep the `daily_activity` of a stream of raw logs in a table."""
-    table = MergeTable(spark, f"{folder}/daily_activity", ["date"], n_buckets=1)
+    table = MergeTable(spark, f"{folder}/daily_activity", ["date"])
 
     def write(logs: DataFrame) -> DataStreamWriter:
         return _upsert_updates(daily_activity(logs), ["date"], table)
@@ -76,7 +77,7 @@ def activity_monitor(spark: SparkSession, folder: str) -> InboxJob:
 
 def score_monitor(spark: SparkSession, folder: str) -> InboxJob:
     """Keep the `score_calibration` of a stream of scored outcomes in a table."""
-    table = MergeTable(spark, f"{folder}/score_calibration", SCORE_GROUP, n_buckets=1)
+    table = MergeTable(spark, f"{folder}/score_calibration", SCORE_GROUP)
 
     def write(scores: DataFrame) -> DataStreamWriter:
         return _upsert_updates(score_calibration(scores), SCORE_GROUP, table)

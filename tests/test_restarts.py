@@ -6,20 +6,24 @@ from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lapsewise.incremental.listening import SessionFeatureStore
 from lapsewise.incremental.logs import TaggedLogStore
-from lapsewise.incremental.sessions import SessionStore
+from lapsewise.incremental.sessions import SessionStore, session_changes
 from lapsewise.models.classifier import Boosting
 from lapsewise.operators.cleaning import InvalidDateError
 from lapsewise.plans.study import Study, UnfinishedTableError
 from lapsewise.queries import inputs_sql, late_data, late_data_sql, streams, streams_sql
 from lapsewise.queries.inputs import stored_sessions_of
 from lapsewise.rules import StudyRules
+from lapsewise.sources import batched
 from lapsewise.sources.batched import AppendTable, MergeTable
 from lapsewise.sources.files import Location
+from lapsewise.sources.scratch import scratch_folder
 from lapsewise.sources.tables import read_table
 from lapsewise.streaming import jobs, monitors
 from tests.odd_tables import SHARED_ACCOUNT, odd_tables
@@ -45,14 +49,17 @@ def stopping_at(marker: str, recorded: bool = False, raises=Stopped):
         yield
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), ["key"], n_buckets=3)
+def test_compaction_rewrites_only_the_buckets_that_changes_touch(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), ["key"], min_buckets=3)
     rows = dict.fromkeys([*range(8), None], "old")
     table.upsert("first", frame_of(spark, list(rows.items()), "key int, value string"), ["key"])
+    table.compact()
     for batch, key in enumerate(rows):
         before = set(table.read().inputFiles())
         rows[key] = "new"
         table.upsert(batch, frame_of(spark, [(key, "new")], "key int, value string"), ["key"])
+        assert before < set(table.read().inputFiles())
+        table.compact()
         assert_rows(table.read(), list(rows.items()))
         assert len(before - set(table.read().inputFiles())) == 1
 
@@ -64,6 +71,26 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
     assert table.read().count() == 0
 
 
+def test_changes_are_merged_as_they_pile_up_and_buckets_follow_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batched, "_MAX_ROWS_PER_BUCKET", 30)
+    table, rows = MergeTable(spark, str(tmp_path), ["id"], max_changes=2), {}
+    for batch, ids in enumerate([range(100), [1], [2, 100], [1, 3], [3], [4], [1]]):
+        gone = frame_of(spark, [(key,) for key in (*ids, 50 + batch)], "id int")
+        table.merge(batch, delete=gone, insert=frame_of(spark, [(key, batch) for key in ids], "id int, batch int"))
+        rows = {key: value for key, value in rows.items() if key != 50 + batch} | dict.fromkeys(ids, batch)
+        assert_rows(table.read(), list(rows.items()))
+    assert table.batches() == list("0123456") and len(list(tmp_path.glob("commits/*upkeep*.json"))) == 2
+    table.compact()
+    assert len(table.read().inputFiles()) == 4
+
+
+def test_late_logs_cost_their_own_rows_and_one_compaction(spark, sample_dir, tmp_path):
+    late_data.merge_late_logs(spark, sample_dir, str(tmp_path))
+    files = tmp_path.glob("tagged_logs/data/*/*.parquet")
+    written = sum(pq.read_metadata(file).num_rows for file in files if not file.parent.name.startswith("initial"))
+    assert written < 1.3 * TaggedLogStore(spark, str(tmp_path)).table.read().count()
+
+
 def test_an_appended_batch_replaces_its_earlier_attempt(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     for batch, n_rows in [(0, 1), (1, 5), (1, 2)]:
@@ -95,7 +122,7 @@ def test_a_log_store_can_spread_a_hot_account_over_its_files(spark, odd_dir, tmp
 
 
 def test_refreshing_after_a_stop_or_twice_equals_refreshing_once(spark, odd_dir, tmp_path):
-    with stopping_at("-late.json"):
+    with stopping_at("-late-1.json"):
         late_data.refresh_training_table(spark, odd_dir, str(tmp_path))
     for _ in range(2):
         refreshed = late_data.refresh_training_table(spark, odd_dir, str(tmp_path))
@@ -107,6 +134,31 @@ def test_refreshing_after_a_stop_or_twice_equals_refreshing_once(spark, odd_dir,
     assert after.where("n_late_logs = 0").exceptAll(before).isEmpty()
 
 
+@pytest.fixture
+def first_delivery_dir(tmp_path):
+    tables = odd_tables()
+    early = {name: [row for row in tables[name] if row[-1] == 2] for name in ("late_logs", "late_transactions")}
+    return write_tables(tmp_path / "first", tables | early)
+
+
+def test_a_second_refresh_takes_the_deliveries_that_came_since(spark, first_delivery_dir, odd_dir, tmp_path):
+    for data_dir in (first_delivery_dir, odd_dir):
+        refreshed = late_data.refresh_training_table(spark, data_dir, f"{tmp_path}/store")
+        assert_matches_sql(refreshed, late_data_sql.REFRESHED_OBSERVATIONS, data_dir)
+
+
+def test_advancing_to_april_and_then_may_equals_may(spark, first_delivery_dir, odd_dir, tmp_path):
+    folder = f"{tmp_path}/store"
+    late_data.advance_study_end(spark, first_delivery_dir, folder)
+    in_april = SessionStore(spark, folder).read()
+    for _ in range(2):
+        changes = late_data.advance_study_end(spark, odd_dir, folder, date(2017, 5, 1))
+        in_may = SessionStore(spark, folder).read()
+        assert_rows(changes, session_changes(in_april, in_may))
+    expected = inputs_sql.sessions_from(inputs_sql.ALL_TRANSACTIONS, "2017-05-01")
+    assert_matches_sql(in_may.drop("n_transactions"), expected, odd_dir)
+
+
 @pytest.mark.parametrize("study_end", [date(2017, 6, 1), date(2016, 7, 1)])
 def test_moving_the_study_end_equals_starting_with_it(spark, sample_dir, tmp_path, study_end):
     transactions = read_table(spark, sample_dir, "user_transactions")
@@ -138,6 +190,32 @@ def test_a_stream_that_fails_inside_a_batch_resumes(spark, odd_dir, tmp_path, ke
     assert_matches_sql(job.result(), expected, odd_dir)
 
 
+def test_a_stopped_replay_goes_on_and_keeps_its_state_on_disk(spark, odd_dir, sample_dir, tmp_path):
+    scratch = Path(scratch_folder(spark, "any")).parent
+    before = set(scratch.glob("*"))
+    with stopping_at("delivered/1"):
+        streams.stream_daily_activity(spark, odd_dir, str(tmp_path))
+    for _ in range(2):
+        activity = streams.stream_daily_activity(spark, odd_dir, str(tmp_path))
+        assert_matches_sql(activity, streams_sql.DAILY_ACTIVITY, odd_dir)
+    assert list(tmp_path.glob("progress/state/**/*.changelog")) and set(scratch.glob("*")) == before
+
+    first, second = (spark.read.parquet(f"{tmp_path}/inbox/{number}") for number in range(2))
+    assert not first.intersect(second).isEmpty()
+    with pytest.raises(ValueError, match="other rows"):
+        streams.stream_daily_activity(spark, sample_dir, str(tmp_path))
+
+
+def test_logs_that_arrive_in_order_never_reopen_the_journal(spark, odd_dir, tmp_path):
+    store = SessionFeatureStore(str(tmp_path), stored_sessions_of(spark, odd_dir))
+    logs = read_table(spark, odd_dir, "user_logs")
+    middle = logs.approxQuantile("date", [0.5], 0)[0]
+    with patch.object(AppendTable, "read", side_effect=AssertionError):
+        store.apply(0, logs.where(F.col("date") <= middle))
+        store.apply(1, logs.where(F.col("date") > middle))
+    assert_matches_sql(store.read(), streams_sql.SESSION_FEATURES, odd_dir)
+
+
 def test_streamed_requests_get_the_features_of_training(spark, odd_dir):
     answers = streams.stream_churn_scoring(spark, odd_dir, boosting=Boosting(max_iter=2, max_depth=3))
     expected = f"""
