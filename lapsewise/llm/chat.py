@@ -78,8 +78,8 @@ class ChatTemplate:
 
     def masked_text(self, formatted: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, unescaped, with nothing between the spans."""
-        pieces = F.transform(loss_spans, lambda span: self.unescape(formatted.substr(span["start"] + 1, span["length"])))
-        return F.array_join(pieces, "")
+        pieces = F.transform(loss_spans, lambda span: formatted.substr(span["start"] + 1, span["length"]))
+        return F.array_join(F.transform(pieces, self.unescape), "")
 
     def _first_characters(self) -> str:
         starts = (rf"{re.escape(control[0])}(?=\\*{re.escape(control[1:])})" for control in self.control_strings)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lapsewise.operators.frames import stack
 from lapsewise.operators.skew import unpartitioned
-from lapsewise.runtime import STATE_ON_DISK, settings
+from lapsewise.runtime import start_with_state_on_disk
 from lapsewise.sources.batched import AppendTable
 from lapsewise.sources.files import Location
 from lapsewise.sources.scratch import scratch_folder, working_folder
@@ -107,8 +107,7 @@ class ExactDeduplicator:
         return kept.select("fields.*")
 
     def _drain(self, writer: DataStreamWriter, name: str) -> None:
-        with settings(self._spark, STATE_ON_DISK):
-            stream = writer.trigger(availableNow=True).start(checkpointLocation=f"{self._folder}/{name}")
+        stream = start_with_state_on_disk(self._spark, writer.trigger(availableNow=True), f"{self._folder}/{name}")
         stream.awaitTermination()
 
     def _judge(self, batch: DataFrame, number: int) -> None:

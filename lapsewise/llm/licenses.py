@@ -86,8 +86,9 @@ class LicenseIndex:
             """The empty word stands for the document itself."""
             return ([b"", *vocabulary.intersection(license_words(text))],)
 
-        words = with_text_results(docs.select("text"), sightings, "words array<binary>").select(F.explode_outer("words"))
-        frequency = {bytes(word): n_docs for word, n_docs in words.groupBy("col").count().collect()}
+        words = with_text_results(docs.select("text"), sightings, "words array<binary>")
+        counts = words.select(F.explode_outer("words").alias("word")).groupBy("word").count()
+        frequency = {bytes(word): n_docs for word, n_docs in counts.collect()}
         n_docs = frequency.get(b"", 0)
         idf = {word: 1 + math.log((1 + n_docs) / (1 + frequency.get(word, 0))) for word in vocabulary}
         return cls(idf, notices, **options)

@@ -52,12 +52,14 @@ ODD_ROWS = [
 ]
 
 # Names that the operators use for results or for working columns.
-CLASHING = "score hits size Target copies kept n_words labels token_ids key fingerprint locator _key _unit _plan".split()
+CLASHING = "score hits size Target copies kept n_words labels token_ids key fingerprint locator".split()
+CLASHING += ["_key", "_unit", "_plan"]
 
 
 def documents(spark, rows):
     """A DataFrame of (doc_id, text, source) rows, or of bare texts, which are numbered from 0."""
-    return frame_of(spark, [row if isinstance(row, tuple) else (n, row, "web") for n, row in enumerate(rows)], DOCUMENTS)
+    whole_rows = [row if isinstance(row, tuple) else (n, row, "web") for n, row in enumerate(rows)]
+    return frame_of(spark, whole_rows, DOCUMENTS)
 
 
 def write_corpus(folder, rows, labels=()) -> str:

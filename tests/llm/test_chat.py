@@ -74,7 +74,7 @@ def test_markers_that_cannot_be_escaped_are_refused(reserved):
 def test_odd_turns_and_a_conversation_in_many_parts(spark, as_if_large):
     in_order = {
         None: [(0, "user", "no id")],
-        1: [(0, None, "no role"), (1, "assistant", None), (1, "user", "tie"), (2, "assistant", ""), (None, "user", "z")],
+        1: [(0, None, "who?"), (1, "assistant", None), (1, "user", "tie"), (2, "assistant", ""), (None, "user", "z")],
         2: [(0, "assistant", "<"), (0, "assistant", "<"), (1, "assistant", "\\/s>" + "long é " * 50_000)],
         3: [(n, ("user", "assistant")[n % 2], f"[INST] {n}") for n in range(1_000)],
     }

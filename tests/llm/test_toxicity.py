@@ -53,7 +53,7 @@ def test_terms_stems_and_their_harmless_neighbours_are_learned(spark):
     model = ToxicityModel.fit(documents(spark, texts), labels, known_terms=["Nitwit"])
     assert set(model.lexicon.weights) == {"dolthead", "zorb*", "nitwit"}
     scored = model.score(documents(spark, ["a doltheed and a dolhead", "zorbulous", "bolthead bolthead"]))
-    assert [row.score >= queries.TOXICITY_THRESHOLD for row in scored.orderBy("doc_id").collect()] == [True, True, False]
+    assert {row.doc_id for row in scored.collect() if row.score >= queries.TOXICITY_THRESHOLD} == {0, 1}
 
 
 def test_odd_rows(spark, odd_docs, no_docs):
