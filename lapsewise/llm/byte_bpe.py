@@ -7,8 +7,6 @@ up when stuck, comes to each position only once.
 """
 
 import base64
-from array import array
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -23,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.vocabularies import PieceMemo
+from lapsewise.llm.word_table import WordTable
 from lapsewise.llm.workers import ship_library, with_block_results
 
 # The split that goes with the public 50,000-token byte vocabularies: contractions, letters, digits, marks, spaces.
@@ -50,25 +48,25 @@ class PieceEncoder:
         text = piece.decode("latin-1")
         if text in self._ranks:
             return [self._ranks[text]]
-        longest = [""] * (len(text) + 1)
-        for end, token in self._reversed_tokens.iter(text[::-1]):
-            if len(token) > len(longest[-2 - end]):
-                longest[-2 - end] = token
+        # Of the matches at one place the longest is reported first. Places count down to 0 at the last byte.
+        longest = dict(reversed(list(self._reversed_tokens.iter(text[::-1]))))
+        compatible, next_shorter = self._compatible, self._next_shorter
 
-        tokens, position, candidate = [], 0, longest[0]
-        while position < len(text):
+        tokens, place = [], len(text) - 1
+        candidate = longest.get(place)
+        while place >= 0:
             if not candidate:
                 if not tokens:
                     raise ValueError(f"the vocabulary lacks a byte of {piece[:50]!r}")
-                position -= len(tokens[-1])
-                candidate = self._next_shorter[tokens.pop()]
-            elif not tokens or self._compatible(tokens[-1], candidate):
+                place += len(tokens[-1])
+                candidate = next_shorter[tokens.pop()]
+            elif not tokens or compatible(tokens[-1], candidate):
                 tokens.append(candidate)
-                position += len(candidate)
-                candidate = longest[position]
+                place -= len(candidate)
+                candidate = longest.get(place)
             else:
-                candidate = self._next_shorter[candidate]
-        return [self._ranks[token] for token in tokens]
+                candidate = next_shorter[candidate]
+        return list(map(self._ranks.__getitem__, tokens))
 
     def _longest_proper_prefix(self, token: str) -> str:
         return next((token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in self._ranks), "")
@@ -93,48 +91,65 @@ class BytePairCodec:
     """
 
     rank_file: bytes
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def load(cls, path: str, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
+    def load(cls, path: str) -> "BytePairCodec":
         """Read a rank file."""
-        return cls(Path(path).read_bytes(), pattern)
+        return cls(Path(path).read_bytes())
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Add `token_ids`, for each match of the pattern in the whole text, and none for a null or empty text.
+        """Add `token_ids`, for each match of `SPLIT_PATTERN` in the whole text, and none for a null or empty text.
 
-        There are no special tokens. Of equal pairs the leftmost merges first.
+        There are no special tokens. Of equal pairs the leftmost merges first. What counts as a letter or a digit
+        follows the Unicode version of the `regex` package.
         """
-
-        def encode_texts(texts: list[bytes]) -> list[tuple]:
-            split = regex.compile(self.pattern).findall
-            packed = _memo(self.rank_file).encode([split(text.decode(errors="replace")) for text in texts])
-            return [(np.frombuffer(ids, np.int32),) for ids in packed]
-
-        return with_block_results(docs, encode_texts, "token_ids array<int>")
+        return with_block_results(docs, lambda texts: list(zip(self._encode(texts))), "token_ids array<int>")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add `decoded`, the bytes that `token_ids` stand for. It is null if they are null or hold an unknown id."""
         ship_library(encoded.sparkSession)
 
         @F.arrow_udf("binary")
-        def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ranks = _parse_ranks(self.rank_file)
-            tokens, known_ids = pa.array(ranks, pa.binary()), pa.array(ranks.values(), pa.int32())
-            for ids in batches:
-                pieces = tokens.take(pc.index_in(ids.values, known_ids))
-                yield pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pieces, mask=ids.is_null()), b"")
+        def decode_ids(ids: pa.Array) -> pa.Array:
+            return self._decode(ids)
 
         return encoded.withColumn("decoded", decode_ids(F.col("token_ids").cast("array<int>")))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """`encode` and then `decode`, with one Python worker per task where the two steps would take one each."""
+
+        def there_and_back(texts: list[bytes]) -> list[tuple]:
+            ids = self._encode(texts)
+            return list(zip(ids, self._decode(pa.array(ids)).to_pylist()))
+
+        return with_block_results(docs, there_and_back, "token_ids array<int>, decoded binary")
+
+    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        return _word_table(self.rank_file).encode(texts)
+
+    def _decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        tokens, known_ids = _token_columns(self.rank_file)
+        pieces = tokens.take(pc.index_in(ids.values, known_ids))
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pieces, mask=ids.is_null()), b"")
+
 
-@lru_cache(maxsize=1)
 def _parse_ranks(rank_file: bytes) -> dict[bytes, int]:
     lines = map(bytes.split, filter(None, rank_file.splitlines()))
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
 @lru_cache(maxsize=1)
-def _memo(rank_file: bytes) -> PieceMemo:
-    encoder = PieceEncoder(_parse_ranks(rank_file))
-    return PieceMemo(lambda pieces: (array("i", encoder.encode(piece.encode())).tobytes() for piece in pieces))
+def _token_columns(rank_file: bytes) -> tuple[pa.Array, pa.Array]:
+    ranks = _parse_ranks(rank_file)
+    return pa.array(ranks, pa.binary()), pa.array(ranks.values(), pa.int32())
+
+
+@lru_cache(maxsize=1)
+def _word_table(rank_file: bytes) -> WordTable:
+    """No match of the split pattern reaches across the start of a word, so words can be split one by one."""
+    encoder, split = PieceEncoder(_parse_ranks(rank_file)), regex.compile(SPLIT_PATTERN).findall
+
+    def encode_word(word: bytes) -> list[int]:
+        return [rank for piece in split(word.decode(errors="replace")) for rank in encoder.encode(piece.encode())]
+
+    return WordTable(encode_word)

@@ -56,7 +56,7 @@ def with_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return codec.decode(codec.encode(docs)).withColumns(digests).drop("decoded")
+    return codec.round_trip(docs).withColumns(digests).drop("decoded")
 
 
 def _predictions(held_out: str, threshold: float) -> list[Column | str]:
