@@ -1,20 +1,20 @@
-"""Published vocabularies, and encoding with them one distinct word at a time."""
+"""Published vocabularies, and encoding with those of the `tokenizers` library."""
 
 import os
-from collections.abc import Callable, Iterable
+import re
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Bounds what a worker remembers of encoded words, counting some 120 bytes of overhead for each.
-_MEMO_BYTES = 96 * 2**20
-_ENTRY_OVERHEAD = 120
+from lapsewise.llm.word_table import MARKS, WordTable
 
-_PROBE = "Two  words,\tthen\n'more' (of them). "
+# The letters of Latin-1, which no composed normal form changes or joins.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+
+_PROBE = f"Two  words,\tthen\n'more' (of them). {_LETTERS}{MARKS} {'! '.join(_LETTERS)} "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -25,23 +25,47 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-class PieceMemo:
-    """Encodes texts that are cut into independent pieces, and remembers the pieces, as most of them recur."""
+class _WordEncoder:
+    """A tokenizer with a table of the words that it has seen.
+
+    For a word of plain letters, normalizing and splitting only respell each letter, yet cost more than the
+    tokenizer's model. So the respelling is asked for once, and such words go straight to the model.
+    """
 
-    def __init__(self, encode_pieces: Callable[[list], Iterable[bytes]]) -> None:
-        self._encode_pieces = encode_pieces
-        self._known: dict = {}
-        self._n_bytes = 0
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenize = tokenizer.model.tokenize
+        self._is_plain = re.compile(f"[{_LETTERS}]+").fullmatch
+        self._respelling = {ord(letter): self._respelled(letter) for letter in _LETTERS}
+        self.words = WordTable(self._encode_word)
+
+    def whole(self, text: bytes) -> list[int]:
+        """The ids of a text, from one call to the tokenizer."""
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+    def can_go_by_word(self) -> bool:
+        """Whether `words` agrees with `whole` on white space, all letters and marks, and added tokens inside words."""
+        added = " ".join(f"a{token.content}a" for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = (_PROBE + added).encode()
+        return self.words.encode([probe])[0].tolist() == self.whole(probe)
+
+    def _respelled(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+
+    def _encode_word(self, word: bytes) -> list[int]:
+        letters = word.lstrip().decode(errors="replace")
+        if self._is_plain(letters):
+            return [token.id for token in self._tokenize(letters.translate(self._respelling))]
+        return self.whole(word)
 
-    def encode(self, texts: list[list]) -> list[bytes]:
-        """For each list of pieces, their encodings joined."""
-        if self._n_bytes > _MEMO_BYTES:
-            self._known, self._n_bytes = {}, 0
-        new = list(set(chain.from_iterable(texts)).difference(self._known))
-        encodings = list(self._encode_pieces(new))
-        self._known.update(zip(new, encodings))
-        self._n_bytes += sum(map(len, new)) + sum(map(len, encodings)) + _ENTRY_OVERHEAD * len(new)
-        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in texts]
+
+@lru_cache(maxsize=1)
+def _word_encoder(definition: str) -> _WordEncoder:
+    return _WordEncoder(definition)
 
 
 @dataclass(frozen=True)
@@ -51,7 +75,7 @@ class TextEncoder:
     The definition travels with the job, so executors do not need the file.
 
     Attributes:
-        by_word: encode each distinct word once. Only right for tokenizers that split at white space and drop it.
+        by_word: encode only words not seen before. Only right for tokenizers that split at white space and drop it.
     """
 
     definition: str
@@ -63,37 +87,13 @@ class TextEncoder:
     def load(cls, path: str, end_id: int, by_word: bool = False) -> "TextEncoder":
         """Read a tokenizer file. Ids take two bytes if all fit, and otherwise four."""
         definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = _whole_text_tokenizer(definition)
-        if by_word and _ids(tokenizer, [_PROBE]) != [list(chain.from_iterable(_ids(tokenizer, _PROBE.split())))]:
-            raise ValueError(f"{path} keeps white space, so it cannot encode by word")
-        return cls(definition, end_id, "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4", by_word)
+        id_type = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else "<u4"
+        if by_word and not _WordEncoder(definition).can_go_by_word():
+            raise ValueError(f"{path} keeps white space or splits words in other ways, so it cannot encode by word")
+        return cls(definition, end_id, id_type, by_word)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each whole UTF-8 text, followed by `end_id`."""
-        end = np.array([self.end_id], self.id_type).tobytes()
-        pieces = [text.split() if self.by_word else [text] for text in texts]
-        return [ids + end for ids in _memo(self.definition, self.id_type).encode(pieces)]
-
-
-def _whole_text_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-@lru_cache(maxsize=1)
-def _memo(definition: str, id_type: str) -> PieceMemo:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = _whole_text_tokenizer(definition)
-
-    def encode_pieces(pieces: list[bytes]) -> Iterable[bytes]:
-        texts = [piece.decode(errors="replace") for piece in pieces]
-        return (np.array(ids, id_type).tobytes() for ids in _ids(tokenizer, texts))
-
-    return PieceMemo(encode_pieces)
+        encoder, end = _word_encoder(self.definition), np.array([self.end_id], self.id_type).tobytes()
+        encodings = encoder.words.encode(texts) if self.by_word else map(encoder.whole, texts)
+        return [np.asarray(ids, self.id_type).tobytes() + end for ids in encodings]

@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter
 
@@ -5,9 +6,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lapsewise.llm import perfect_hash, queries, vocabularies
+from lapsewise.llm import perfect_hash, queries, word_table
 from lapsewise.llm.token_store import TokenStore
-from lapsewise.llm.vocabularies import PieceMemo, TextEncoder, vocabulary_path
+from lapsewise.llm.vocabularies import TextEncoder, vocabulary_path
+from lapsewise.llm.word_table import WordTable
 from tests.llm.corpora import ODD_ROWS, stored
 from tests.support import frame_of, tuples
 
@@ -26,11 +28,20 @@ def test_the_hash_is_perfect_and_minimal(n_keys):
     assert sorted(perfect_hash.slots(prints, pilots, n_keys)) == list(range(n_keys))
 
 
-def test_a_full_memo_starts_over_without_changing_results(monkeypatch):
-    monkeypatch.setattr(vocabularies, "_MEMO_BYTES", 300)
-    memo = PieceMemo(lambda pieces: [piece.upper() for piece in pieces])
-    for n in range(20):
-        assert memo.encode([[b"a", b"b%d" % n, b"a"], []]) == [b"AB%dA" % n, b""]
+def test_a_crowded_word_table_forgets_words_but_never_confuses_them(monkeypatch):
+    monkeypatch.setattr(word_table, "_SLOT_BITS", 3)
+    monkeypatch.setattr(word_table, "_POOL_IDS", 200)
+    draws, table = random.Random(0), WordTable(list)
+    for n in range(300):
+        texts = [b"".join(draws.choices([b"a", b" ", b"\0", b"!", b"b" * 11], k=n % 50)) for _ in range(n % 4)]
+        assert [bytes(ids.tolist()) for ids in table.encode(texts)] == texts
+
+
+def test_encoding_by_word_equals_encoding_whole_texts():
+    draws, bits = random.Random(0), [*map(chr, range(0x180)), *"   ..,!'sΣJ\u030c\u0301\u2003東", "<|endoftext|>"]
+    texts = ["".join(draws.choices(bits[-20:] + ["Word"] * 5 if n % 2 else bits, k=n % 40)) for n in range(4_000)]
+    packed = TextEncoder.load(vocabulary_path(WORD_TOKENIZER), 1, by_word=True).encode(list(map(str.encode, texts)))
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in packed] == library_ids(texts)
 
 
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
