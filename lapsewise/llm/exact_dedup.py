@@ -1,10 +1,12 @@
 """Exact deduplication of documents as they arrive, with keyed state on disk that never expires."""
 
 import re
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from lapsewise.operators.frames import stack
 from lapsewise.operators.skew import unpartitioned
@@ -43,14 +45,18 @@ class ExactDeduplicator:
         source: a Parquet file or a folder of them.
         folder: where the state and the verdicts are kept.
         key_bytes: how much of the SHA-256 keys the state. Fewer bytes mean more false hits, but no wrong result.
+        files_per_batch: bounds the work that a failure can cost.
     """
 
-    def __init__(self, spark: SparkSession, source: str, folder: str, key_bytes: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, source: str, folder: str, key_bytes: int = 16, files_per_batch: int = 20_000
+    ) -> None:
         self._spark = spark
         self._source = Location(spark, source).qualified()
         self._folder = folder
         self._key_bytes = key_bytes
-        self._verdicts = AppendTable(spark, f"{folder}/verdicts")
+        self._files_per_batch = files_per_batch
+        self._verdicts = AppendTable(spark, f"{folder}/verdicts", _VERDICTS)
 
     def catch_up(self) -> "ExactDeduplicator":
         """Take in all files that have landed since the last call."""
@@ -62,11 +68,11 @@ class ExactDeduplicator:
 
         # A file stream takes a single file only in the form of a pattern.
         pattern = re.sub(r"([^/]+)$", r"{\1}", self._source)
-        docs = self._spark.readStream.schema(_DOCUMENTS).option("recursiveFileLookup", True).parquet(pattern)
+        docs = self._stream(pattern, _DOCUMENTS, recursiveFileLookup=True)
         digests = docs.select("doc_id", _locator(), F.unhex(F.sha2(normalized(), 256)).alias("sha256"))
         self._drain(digests.writeStream.format("parquet").option("path", f"{self._folder}/digests"), "digesting")
 
-        arrivals = self._spark.readStream.schema(digests.schema).parquet(f"{self._folder}/digests")
+        arrivals = self._stream(f"{self._folder}/digests", digests.schema)
         arrivals = arrivals.withColumn("key", F.substring("sha256", 1, self._key_bytes))
         timed = arrivals.withColumn("batch_time", F.current_timestamp())
         holders = timed.groupBy("key").agg(F.min(F.struct("batch_time", "doc_id", "locator")).alias("first"))
@@ -79,8 +85,6 @@ class ExactDeduplicator:
         `holder` and `holder_id` name the first document with its digest, which may be itself. `other_text` is null
         unless the hit was false, and then holds the document's own normalized text.
         """
-        if not Location(self._spark, f"{self._folder}/verdicts").exists():
-            return self._spark.createDataFrame([], _VERDICTS)
         return self._verdicts.read()
 
     def groups(self) -> DataFrame:
@@ -106,6 +110,9 @@ class ExactDeduplicator:
         kept = _rows_at(self._scan(), self.groups().where("kept"), scratch_folder(self._spark, "kept"))
         return kept.select("fields.*")
 
+    def _stream(self, path: str, schema: StructType | str, **options) -> DataFrame:
+        return self._spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=self._files_per_batch, **options)
+
     def _drain(self, writer: DataStreamWriter, name: str) -> None:
         stream = start_with_state_on_disk(self._spark, writer.trigger(availableNow=True), f"{self._folder}/{name}")
         stream.awaitTermination()
@@ -153,19 +160,29 @@ def _locator() -> Column:
 
 
 def _rows_at(scan: DataFrame, wanted: DataFrame, working: str) -> DataFrame:
-    """The `locator` and the `fields` of the rows of a file scan that `wanted.locator` names.
+    """The `locator` and the `fields` of the rows of a file scan that `wanted.locator` names, without a shuffle.
 
-    Only files with such rows are opened. The locators are packed into bitmaps, which go to the rows if they are
-    few enough; otherwise the rows are shuffled to them.
+    Only files with such rows are opened, and the locators go to them as bitmaps. If those are too many for one
+    broadcast, the files are taken in turns, and each turn's rows are stored.
     """
     block = "struct(locator.file, bitmap_bucket_number(locator.row + 1) AS number) AS block"
     bit = "bitmap_bit_position(locator.row + 1)"
-    bitmaps = wanted.groupBy(F.expr(block)).agg(F.expr(f"bitmap_construct_agg({bit}) AS bitmap"))
-    bitmaps = write_table(bitmaps, working)
-    per_file = dict(bitmaps.groupBy("block.file").count().collect())
-    if sum(per_file.values()) <= _MAX_BROADCAST_BITMAPS:
-        bitmaps = F.broadcast(bitmaps)
-
-    rows = scan.where(_locator()["file"].isin(list(per_file))).select(_locator(), F.struct("*").alias("fields"))
     is_wanted = f"getbit(int(conv(hex(substring(bitmap, int({bit} div 8) + 1, 1)), 16, 10)), int({bit} % 8)) = 1"
-    return rows.selectExpr("*", block).join(bitmaps, "block").where(is_wanted).select("locator", "fields")
+    bitmaps = wanted.groupBy(F.expr(block)).agg(F.expr(f"bitmap_construct_agg({bit}) AS bitmap"))
+    bitmaps = write_table(bitmaps, f"{working}/bitmaps")
+
+    def fetch(files: list[str]) -> DataFrame:
+        rows = scan.where(_locator()["file"].isin(files)).select(_locator(), F.struct("*").alias("fields"))
+        own_bitmaps = F.broadcast(bitmaps.where(F.col("block.file").isin(files)))
+        return rows.selectExpr("*", block).join(own_bitmaps, "block").where(is_wanted).select("locator", "fields")
+
+    turns, n_bitmaps = defaultdict(list), 0
+    for file, n_own in sorted(bitmaps.groupBy("block.file").count().collect()):
+        turns[n_bitmaps // _MAX_BROADCAST_BITMAPS].append(file)
+        n_bitmaps += n_own
+    if len(turns) <= 1:
+        return fetch(turns[0])
+    fetched = AppendTable(scan.sparkSession, f"{working}/fetched")
+    for turn, files in turns.items():
+        fetched.append(turn, fetch(files))
+    return fetched.read()

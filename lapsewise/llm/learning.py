@@ -22,7 +22,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """
     usable = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     usable = usable.where("doc_id IS NOT NULL AND label IN (0, 1)")
-    chosen = usable.orderBy(random_order(seed, "doc_id"), "label").limit(max_rows)
+    # Dropping hopeless draws first keeps the task that merges the partitions' best ones small.
+    draw, generous_share = random_order(seed, "doc_id"), (2 * max_rows + 100) / max(usable.count(), 1)
+    chosen = usable.where(draw / 2.0**64 + 0.5 <= generous_share).orderBy(draw, "label").limit(max_rows)
     if max_rows <= _MAX_BROADCAST_LABELS:
         chosen = F.broadcast(chosen)
     texts = docs.select("doc_id", "text").where(F.col("text").rlike(r"\S"))

@@ -46,6 +46,7 @@ _BSD_CLAUSES = (
 )
 
 NOTICES = (
+    *(_name(label, phrase) for phrase, label in BASE_PHRASES.items()),
     _name("mit", "MIT License"),
     Notice(
         "mit",

@@ -43,9 +43,9 @@ def read_labels(spark: SparkSession, data_dir: str, held_out: str = "false") ->
     return spark.read.parquet(table_path(data_dir, "labels")).where(~F.expr(held_out))
 
 
-def quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
-    """The classifier that the folder's labels teach on `docs`."""
-    return QualityClassifier.fit(docs, read_labels(docs.sparkSession, data_dir, QUALITY_HELD_OUT))
+def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    """The classifier that the folder's labelled documents teach."""
+    return QualityClassifier.fit(read_documents(spark, data_dir), read_labels(spark, data_dir, QUALITY_HELD_OUT))
 
 
 def with_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how many words of each document go into a mix half as large again as the corpus, repeating none over twice."""
+    """Say how many words of each document go into a mix of 150% of the corpus, taking none more than twice."""
     sizes = materialize(read_documents(spark, data_dir).select("doc_id", "source", word_count().alias("size")), "sizes")
     mixed = mix_sources(sizes, cyclic_weights(sizes, SOURCE_WEIGHT_CYCLE), size=F.col("size"), **MIX_OPTIONS)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
@@ -115,8 +115,8 @@ def token_store_checksums(
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, with a classifier learned from two thirds of the labels."""
-    docs = read_documents(spark, data_dir)
-    return quality_classifier(docs, data_dir).score(docs).select(*_predictions(QUALITY_HELD_OUT, QUALITY_THRESHOLD))
+    scored = quality_classifier(spark, data_dir).score(read_documents(spark, data_dir))
+    return scored.select(*_predictions(QUALITY_HELD_OUT, QUALITY_THRESHOLD))
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

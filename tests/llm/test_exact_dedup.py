@@ -36,10 +36,10 @@ def test_state_outlives_a_stop_and_a_later_smaller_id_wins(spark, tmp_path, monk
 
 
 def test_colliding_digests_are_parted_by_their_bytes(spark, tmp_path, as_if_large, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "_MAX_BROADCAST_BITMAPS", 0)
+    monkeypatch.setattr(exact_dedup, "_MAX_BROADCAST_BITMAPS", 2)
     inbox = str(tmp_path / "inbox")
     documents(spark, [f"text {n % 700}" for n in range(1_000)]).repartition(3).write.parquet(inbox)
-    deduplicator = ExactDeduplicator(spark, inbox, str(tmp_path / "dedup"), key_bytes=1).catch_up()
+    deduplicator = ExactDeduplicator(spark, inbox, str(tmp_path / "dedup"), key_bytes=1, files_per_batch=2).catch_up()
     assert deduplicator.verdicts().where("other_text IS NOT NULL").count() >= 700 - 256
     assert dict(tuples(deduplicator.groups().select("doc_id", "keep_id"))) == {n: n % 700 for n in range(1_000)}
 

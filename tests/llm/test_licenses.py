@@ -1,6 +1,7 @@
 import pytest
 
 from lapsewise.llm import queries, queries_sql
+from lapsewise.llm.__main__ import main
 from lapsewise.llm.license_notices import NOTICES, Notice
 from lapsewise.llm.licenses import LicenseIndex
 from tests.llm.corpora import assert_agrees_with_sql, assert_extends, documents, prose
@@ -20,6 +21,11 @@ def test_base_phrases_equal_those_of_plain_sql(spark, request, tables):
     assert_agrees_with_sql(queries.license_findings(spark, data_dir), queries_sql.BASE_LICENSE_PHRASES, data_dir)
 
 
+def test_the_scan_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["license_findings", sample_dir, f"{tmp_path}/result"])
+    assert_agrees_with_sql(spark.read.parquet(f"{tmp_path}/result"), queries_sql.BASE_LICENSE_PHRASES, sample_dir)
+
+
 def test_every_notice_is_found_in_its_place_and_not_mistaken_for_a_relative(spark):
     rows = scan(spark, [f"{prose(n, 200)} {notice.wording.upper()} {prose(n)}" for n, notice in enumerate(NOTICES)])
     for notice, row in zip(NOTICES, rows):
