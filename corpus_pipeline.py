@@ -23,7 +23,7 @@ from lapsewise.sources.tables import table_path, write_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and blank texts. Repeated rows fare alike."""
     score = spare_name(docs, "quality")
-    scored = queries.quality_classifier(docs, sf_dir).score(docs, score)
+    scored = queries.quality_classifier(spark, sf_dir).score(docs, score)
     return scored.where(F.col(score) >= queries.QUALITY_THRESHOLD).drop(score)
 
 
