@@ -16,7 +16,7 @@ from lapsewise.functions.text import quoted
 from lapsewise.operators.ordering import sorted_slices, with_preceding_totals
 from lapsewise.operators.skew import unpartitioned
 from lapsewise.runtime import run_concurrently
-from lapsewise.sources.csv_files import folder_label, read_lines, with_line_numbers
+from lapsewise.sources.csv_files import folder_label, numbered_lines, read_lines
 from lapsewise.sources.files import Location
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import table_path, write_table
@@ -67,7 +67,7 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """
     depth = len(list(filter(None, Location(spark, folder).qualified().split("/"))))
     below = F.regexp_replace("file_name", f"^([^/]+/+){{{depth}}}", "")
-    lines = with_line_numbers(read_lines(spark, folder, line_end="\n"))
+    lines = numbered_lines(read_lines(spark, folder, line_end="\n"))
     named = lines.withColumn("file_name", F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))))
     return named.withColumn("source_table", F.regexp_replace("file_name", r"(?s)(\.csv)?(/.*|$)", ""))
 

@@ -47,7 +47,7 @@ def test_csv_lines_are_typed_or_quarantined(spark, tmp_path):
     assert_rows(convert_lines(lines, schema, *paths), accepted)
     assert_rows(
         spark.read.parquet(paths[1]).drop("file_name"),
-        [("short,1", "field_count", None, 6), ("c,1.5,2", "not_integer", "n", 7), ("d,1,much", "not_number", "x", 8)],
+        [("short,1", 6, "field_count", None), ("c,1.5,2", 7, "not_integer", "n"), ("d,1,much", 8, "not_number", "x")],
     )
     with pytest.raises(RejectedLinesError, match="3 lines"):
         convert_lines(lines.where("line_text NOT LIKE '%e3'"), schema, *paths, strict=True)
