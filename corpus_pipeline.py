@@ -17,7 +17,7 @@ from lapsewise.llm.rows import spare_name
 from lapsewise.llm.simhash import SimHash
 from lapsewise.runtime import start_session
 from lapsewise.sources.scratch import output_folder
-from lapsewise.sources.tables import table_path, write_table
+from lapsewise.sources.tables import table_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take `documents` through all stages, storing each one's result as Parquet, and return the last."""
+    """Take `documents` through all stages, storing each one's result as a new Parquet table, and return the last."""
     docs, folder = queries.read_documents(spark, sf_dir), output_folder(spark, output_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), table_path(folder, name))
+        stage(spark, docs, sf_dir).write.parquet(table_path(folder, name))
+        docs = spark.read.parquet(table_path(folder, name))
     return docs
 
 
