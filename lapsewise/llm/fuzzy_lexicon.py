@@ -1,13 +1,18 @@
 """Finding the lexicon term that a word spells or misspells."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
+from functools import cache, reduce
+from itertools import chain, repeat
 from typing import NamedTuple
 
 STEM_MARK = "*"
 
-# Bounds the memory of a matcher. States beyond it are built anew when they are next needed.
-_MAX_TRANSITIONS = 200_000
+_EDIT_LEVELS = 3
+
+# Bounds the memory of a matcher, in machine words. Beyond it, states are built anew as they are needed.
+_MAX_SIZE = 16_000_000
+_SIZE_OF_A_TRANSITION = 30
 
 
 class Match(NamedTuple):
@@ -28,77 +33,94 @@ def allowed_edits(term: str) -> int:
     return 1 if len(term) < 9 else 2
 
 
-@dataclass(eq=False, slots=True)
-class _TrieNode:
-    children: dict[str, "_TrieNode"] = field(default_factory=dict)
-    term: str | None = None
-    is_stem: bool = False
-    most_edits: int = 0
+class _State(dict):
+    """Maps a character to the next state. Each of its sorted `positions` is a trie node plus the edits spent on it."""
+
+    __slots__ = ("positions", "matches", "_advance")
 
+    def __init__(self, positions: tuple[int, ...], matches: tuple[Match, ...], advance: Callable) -> None:
+        self.positions, self.matches, self._advance = positions, matches, advance
 
-@dataclass(eq=False, slots=True)
-class _State:
-    edits_by_node: dict[_TrieNode, int]
-    match: Match | None
-    successors: dict[str, "_State"] = field(default_factory=dict)
+    def __missing__(self, character: str) -> "_State":
+        self[character] = successor = self._advance(self.positions, character)
+        return successor
 
 
 class FuzzyMatcher:
     """The product of a lexicon trie and the Levenshtein automaton, made deterministic as words are read.
 
-    A state holds the trie nodes that the characters so far can reach, each with its fewest edits. Transitions
-    are worked out once, so a word costs one lookup per character, whatever the size of the lexicon, and most
-    words end early in the empty state. A term that ends in `*` is a stem, and matches every word that it begins.
+    A state holds the trie nodes that the characters so far can reach, each with a number of edits. Transitions
+    are worked out once, so a word costs one lookup per character, whatever the size of the lexicon. A term that
+    ends in `*` is a stem, and matches every word that it begins.
     """
 
     def __init__(self, terms: Iterable[str]) -> None:
-        self._root = _TrieNode()
+        self._children: dict[int, dict[str, int]] = defaultdict(dict)
+        self._most_edits = {0: 0}
+        self._stems: set[int] = set()
+        self._accepting: dict[int, Match] = {}
+        self._states: dict[tuple[int, ...], _State] = {}
         for term in terms:
-            path = [self._root]
-            for character in term:
-                path.append(path[-1].children.setdefault(character, _TrieNode()))
-            for node in path:
-                node.most_edits = max(node.most_edits, allowed_edits(term))
-            path[-1].term, path[-1].is_stem = term, term.endswith(STEM_MARK)
+            self._add(term)
+        self._with_deletions = cache(self._with_deletions)
+        self._after_a_typo = cache(self._after_a_typo)
         self._forget_states()
 
-    def match(self, word: str) -> Match | None:
-        """The least remote term that the word is within the allowed edits of."""
-        if self._n_transitions > _MAX_TRANSITIONS:
+    def matches(self, words: Collection[str]) -> dict[str, tuple[Match, ...]]:
+        """The words that are within the allowed edits of any terms, each with those terms, the least remote first."""
+        if self._size > _MAX_SIZE:
             self._forget_states()
-        state = self._start
-        for character in word:
-            state = state.successors.get(character) or self._advance(state, character)
-            if not state.edits_by_node:
-                return None
-        return state.match
+        ends = map(reduce, repeat(dict.__getitem__), words, repeat(self._start))
+        return {word: state.matches for word, state in zip(words, ends) if state.matches}
+
+    def _add(self, term: str) -> None:
+        """Nodes are numbered in steps of `_EDIT_LEVELS`, so that a position is a node plus its edits."""
+        node, allowed = 0, allowed_edits(term)
+        self._most_edits[node] = max(self._most_edits[node], allowed)
+        for character in term:
+            node = self._children[node].setdefault(character, len(self._most_edits) * _EDIT_LEVELS)
+            self._most_edits[node] = max(self._most_edits.get(node, 0), allowed)
+        self._accepting |= {node + edits: Match(edits, term) for edits in range(allowed + 1)}
+        if term.endswith(STEM_MARK):
+            self._stems.add(node)
+
+    def _with_deletions(self, node: int, edits: int) -> tuple[int, ...]:
+        """A position and those that skip characters from it; none if no term below allows so many edits."""
+        if edits > self._most_edits[node]:
+            return ()
+        children = self._children[node].values()
+        below = (self._with_deletions(child, edits + (child not in self._stems)) for child in children)
+        return (node + edits, *chain.from_iterable(below))
+
+    def _after_a_typo(self, position: int) -> tuple[int, ...]:
+        """Where an inserted or a substituted character leads. After a stem, any character is free."""
+        edits = position % _EDIT_LEVELS
+        node = position - edits
+        if node in self._stems:
+            return (position,)
+        targets = (node, *self._children[node].values())
+        return tuple(chain.from_iterable(self._with_deletions(target, edits + 1) for target in targets))
 
     def _forget_states(self) -> None:
-        self._states: dict[frozenset, _State] = {}
-        self._n_transitions = 0
-        self._start = self._state_of([(self._root, 0)])
-
-    def _advance(self, state: _State, character: str) -> _State:
-        """Read a character as an insertion, a substitution or a match."""
-        reached = []
-        for node, edits in state.edits_by_node.items():
-            reached.append((node, edits if node.is_stem else edits + 1))
-            reached += [(child, edits + (label != character)) for label, child in node.children.items()]
-        self._n_transitions += 1
-        state.successors[character] = successor = self._state_of(reached)
-        return successor
-
-    def _state_of(self, reached: list[tuple[_TrieNode, int]]) -> _State:
-        """Close over deletions, and drop the nodes below which no term allows so many edits."""
-        fewest: dict[_TrieNode, int] = {}
-        while reached:
-            node, edits = reached.pop()
-            if edits < fewest.get(node, node.most_edits + 1):
-                fewest[node] = edits
-                reached += [(child, edits if child.is_stem else edits + 1) for child in node.children.values()]
-        key = frozenset(fewest.items())
-        if key not in self._states:
-            ends = (Match(edits, node.term) for node, edits in fewest.items() if node.term)
-            allowed = (end for end in ends if end.edits <= allowed_edits(end.term))
-            self._states[key] = _State(fewest, min(allowed, key=Match.remoteness, default=None))
-        return self._states[key]
+        for state in self._states.values():
+            state.clear()
+        self._states, self._size = {}, 0
+        self._start = self._state_of(self._with_deletions(0, 0))
+
+    def _advance(self, positions: tuple[int, ...], character: str) -> _State:
+        reached = set(chain.from_iterable(map(self._after_a_typo, positions)))
+        for position in positions:
+            edits = position % _EDIT_LEVELS
+            if child := self._children[position - edits].get(character):
+                reached.update(self._with_deletions(child, edits))
+        return self._state_of(reached)
+
+    def _state_of(self, reached: Iterable[int]) -> _State:
+        positions = tuple(sorted(reached))
+        if positions not in self._states:
+            nearest = {match.term: match for match in map(self._accepting.get, reversed(positions)) if match}
+            matches = tuple(sorted(nearest.values(), key=Match.remoteness))
+            self._states[positions] = _State(positions, matches, self._advance)
+            self._size += len(positions)
+        self._size += _SIZE_OF_A_TRANSITION
+        return self._states[positions]

@@ -2,16 +2,18 @@
 
 import math
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from heapq import nlargest
+from itertools import compress, count
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.fuzzy_lexicon import STEM_MARK, FuzzyMatcher, Match
+from lapsewise.llm.fuzzy_lexicon import STEM_MARK, FuzzyMatcher
 from lapsewise.llm.learning import fit_logistic, labelled_sample, sigmoid
 from lapsewise.llm.workers import with_text_results
 from lapsewise.operators.frames import each_of, stack
@@ -36,6 +38,7 @@ _PRIOR = (-3.0, 2.0, 2.0)
 _FOLDS = 4
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_FORMS_OF_A_STEM = 3
+_LEADING_WORDS = 5
 
 _WORD = re.compile(r"\w+")
 _QUOTATION = re.compile(r'"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»|^>.*', re.MULTILINE)
@@ -53,15 +56,24 @@ class Hit(NamedTuple):
     weight: float
 
 
-@lru_cache(maxsize=_FOLDS + 1)
-def _matcher(terms: frozenset[str]) -> Callable[[str], Match | None]:
-    return lru_cache(maxsize=2**16)(FuzzyMatcher(terms).match)
+@lru_cache(maxsize=1)
+def _matcher(terms: frozenset[str]) -> FuzzyMatcher:
+    return FuzzyMatcher(terms)
 
 
 def _lowered(text: bytes) -> str:
     return text.decode(errors="replace").lower()
 
 
+def _quoted_positions(text: str) -> set[int]:
+    positions, n_words, read_to = set(), 0, 0
+    for quotation in _QUOTATION.finditer(text):
+        first = n_words + len(_WORD.findall(text, read_to, quotation.start()))
+        n_words, read_to = first + len(_WORD.findall(quotation[0])), quotation.end()
+        positions.update(range(first, n_words))
+    return positions
+
+
 def _context_factor(words: list[str], position: int, quoted: bool) -> float:
     nearby = words[max(position - CONTEXT_WORDS, 0) : position + CONTEXT_WORDS + 1]
     reported = not REPORTING_WORDS.isdisjoint(nearby)
@@ -72,7 +84,10 @@ def _context_factor(words: list[str], position: int, quoted: bool) -> float:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lower-case terms with weights from 0 to 1, and the `harmless` words that merely resemble them."""
+    """Lower-case terms with weights from 0 to 1, and the `harmless` words that merely resemble them.
+
+    A term of weight 0 is never hit. Lexicons with the same terms share one automaton in a worker.
+    """
 
     weights: Mapping[str, float]
     harmless: frozenset[str] = frozenset()
@@ -82,26 +97,24 @@ class Lexicon:
         return Lexicon, (self.weights, self.harmless)
 
     @cached_property
-    def _match(self) -> Callable[[str], Match | None]:
+    def matcher(self) -> FuzzyMatcher:
+        """The automaton of all terms."""
         return _matcher(frozenset(self.weights))
 
     def read(self, text: bytes) -> tuple[tuple[float, float], list[Hit]]:
         """The log weight of a text's worst passage and its log weight per hundred words, and its hits."""
-        lowered, match = _lowered(text), self._match
+        lowered = _lowered(text)
         words = _WORD.findall(lowered)
-        suspects = set(filter(match, set(words) - self.harmless))
+        near = self.matcher.matches(set(words))
+        suspects = {word: m for word in set(near) - self.harmless for m in near[word][::-1] if self.weights[m.term]}
         if not suspects:
             return (0.0, 0.0), []
 
-        in_quotation = np.zeros(len(lowered), dtype=bool)
-        for quotation in _QUOTATION.finditer(lowered):
-            in_quotation[quotation.start() : quotation.end()] = True
-        hits = []
-        for position, found in enumerate(_WORD.finditer(lowered)):
-            if found[0] in suspects:
-                (edits, term), quoted = match(found[0]), bool(in_quotation[found.start()])
-                weight = self.weights[term] * _PER_EDIT**edits * _context_factor(words, position, quoted)
-                hits.append(Hit(position, found[0], term, edits, quoted, weight))
+        in_quotation, hits = _quoted_positions(lowered), []
+        for position in compress(count(), map(suspects.__contains__, words)):
+            (edits, term), quoted = suspects[words[position]], position in in_quotation
+            weight = self.weights[term] * _PER_EDIT**edits * _context_factor(words, position, quoted)
+            hits.append(Hit(position, words[position], term, edits, quoted, weight))
 
         positions = np.array([hit.position for hit in hits])
         running = np.cumsum([0.0, *(hit.weight for hit in hits)])
@@ -200,16 +213,32 @@ def _term_weights(sample: DataFrame, counts: DataFrame, max_terms: int) -> list[
 
     weighed = candidates.withColumn("weights", F.expr(f"array({', '.join(map(weight, range(_FOLDS + 1)))})"))
     terms = weighed.where("array_max(weights) > 0").orderBy(F.desc(f"toxic_{_FOLDS}"), "word").take(max_terms)
-    return [{term.word: term.weights[n] for term in terms if term.weights[n]} for n in range(_FOLDS + 1)]
+    leading = _leading_terms(sample.where("label = 1"), Lexicon({term.word: max(term.weights) for term in terms}))
+    return [{term.word: term.weights[n] for term in terms if term.word in leading} for n in range(_FOLDS + 1)]
+
+
+def _leading_terms(toxic_texts: DataFrame, candidates: Lexicon) -> set[str]:
+    """The terms behind the few strongest words of some toxic text.
+
+    Without this, one toxic text with many near copies would turn all of its rarer words into terms.
+    """
+
+    def leaders(text: bytes) -> tuple:
+        near = candidates.matcher.matches(sorted(set(_WORD.findall(_lowered(text)))))
+        exact = ([term for edits, term in matches if not edits] for matches in near.values())
+        strongest = nlargest(_LEADING_WORDS, filter(None, exact), lambda terms: max(map(candidates.weights.get, terms)))
+        return ([term for terms in strongest for term in terms],)
+
+    named = with_text_results(toxic_texts, leaders, "terms array<string>").select(F.explode_outer("terms"))
+    return {term for (term,) in named.distinct().collect()}
 
 
 def _harmless_words(counts: DataFrame, weights: list[dict[str, float]], max_words: int) -> list[frozenset[str]]:
     """The words near a term that mostly clean texts use: these are words of their own, not misspellings."""
-    terms = frozenset().union(*weights)
-    used = counts.where(f"clean_{_FOLDS} > 0")
-    near = with_text_results(used, lambda word: (bool(_matcher(terms)(word.decode())),), "near boolean", "word")
+    lexicon, used = Lexicon(weights[-1]), counts.where(f"clean_{_FOLDS} > 0")
+    near = with_text_results(used, lambda w: (bool(lexicon.matcher.matches([w.decode()])),), "near boolean", "word")
     words = near.where("near").drop("near").orderBy(F.desc(f"clean_{_FOLDS}"), "word").take(max_words)
     return [
-        frozenset(row.word for row in words if row[f"clean_{n}"] > row[f"toxic_{n}"] and row.word not in own)
+        frozenset(row.word for row in words if row[f"clean_{n}"] > row[f"toxic_{n}"] and not own.get(row.word))
         for n, own in enumerate(weights)
     ]

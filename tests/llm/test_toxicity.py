@@ -25,18 +25,17 @@ def edit_distance(one: str, other: str) -> int:
 
 @settings(deadline=None)
 @given(st.lists(st.text("abé", min_size=3, max_size=11), max_size=12), st.lists(st.text("abé", max_size=12)))
-def test_the_automaton_finds_the_nearest_term_within_its_edits(terms, words):
+def test_the_automaton_finds_all_terms_within_their_edits(terms, words):
     matcher = FuzzyMatcher(terms)
     for word in [*words, *(term[1:] + "a" for term in terms), *(term[:2] + term[3:] for term in terms)]:
         distances = (Match(edit_distance(word, term), term) for term in terms)
         allowed = (match for match in distances if match.edits <= allowed_edits(match.term))
-        assert matcher.match(word) == min(allowed, key=Match.remoteness, default=None)
+        assert list(matcher.matches([word]).get(word, ())) == sorted(set(allowed), key=Match.remoteness)
 
 
 def test_a_stem_matches_the_words_that_it_begins():
-    matcher = FuzzyMatcher(["block*"])
-    assert [matcher.match(word) for word in ("block", "blockheads")] == [Match(0, "block*")] * 2
-    assert [matcher.match(word) for word in ("bloc", "blackhead", "unblock")] == [None] * 3
+    found = FuzzyMatcher(["block*"]).matches(["block", "blockheads", "bloc", "blackhead", "unblock"])
+    assert found == dict.fromkeys(["block", "blockheads"], (Match(0, "block*"),))
 
 
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
@@ -48,7 +47,7 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
 
 def test_terms_stems_and_their_harmless_neighbours_are_learned(spark):
     insults = [f" dolthead {prose(n, 5)} zorb{chr(ord('a') + n % 26)}{n} dolthead" for n in range(30)]
-    texts = [prose(n) + (insults[n] if n < 30 else " bolthead") for n in range(200)]
+    texts = [prose(n % 30) + (insults[n] if n < 30 else f" bolthead {n}") for n in range(200)]
     labels = frame_of(spark, [(n, int(n < 30)) for n in range(200)], "doc_id long, toxic int")
     model = ToxicityModel.fit(documents(spark, texts), labels, known_terms=["Nitwit"])
     assert set(model.lexicon.weights) == {"dolthead", "zorb*", "nitwit"}
@@ -56,6 +55,12 @@ def test_terms_stems_and_their_harmless_neighbours_are_learned(spark):
     assert {row.doc_id for row in scored.collect() if row.score >= queries.TOXICITY_THRESHOLD} == {0, 1}
 
 
+def test_a_much_copied_toxic_text_does_not_make_all_its_words_terms(spark):
+    texts = [f"{prose(0, 300)} dolthead {n}" for n in range(60)] + [prose(n) for n in range(1, 200)]
+    labels = frame_of(spark, [(n, int(n < 60)) for n in range(len(texts))], "doc_id long, toxic int")
+    assert 0 < len(ToxicityModel.fit(documents(spark, texts), labels).lexicon.weights) <= 10
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     rows = assert_extends(MODEL.score(odd_docs), odd_docs, ["score", "hits"])
     assert {(round(row.score, 3), len(row.hits)) for row in rows} == {(0.047, 0)}
