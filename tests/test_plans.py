@@ -10,7 +10,7 @@ from lapsewise.operators.history import Feature, History, attach_history
 from lapsewise.queries import features, observations, profiles, reports
 from lapsewise.queries.inputs import sessions_of
 from lapsewise.runtime import settings
-from lapsewise.sources.tables import read_table
+from lapsewise.sources.scratch import materialize
 from tests.support import executed_plan
 
 
@@ -44,11 +44,11 @@ def test_history_features_read_only_their_columns(spark, sample_dir, whole_plans
     assert {"msno", "date", "num_100", "num_unq"} in _columns_read(plan)
 
 
-def test_a_short_list_of_keys_reaches_the_scan_and_a_long_one_is_joined(spark, sample_dir, whole_plans):
-    spells = read_table(spark, sample_dir, "survival_spells")
-    few, many = (look_up(spells, spark.range(20 - n, 20).toDF("spell_id"), "spell_id") for n in (20, 2_000))
-    assert "In(spell_id" in executed_plan(few) and "LeftSemi" in executed_plan(many)
-    assert few.count() == many.count() == spells.where("spell_id < 20").count() > 0
+def test_a_short_list_of_keys_reaches_the_scan_and_a_long_one_is_joined(spark, whole_plans):
+    table = materialize(spark.range(100))
+    few, many = (look_up(table, spark.range(20 - n_keys, 20), "id") for n_keys in (20, 2_000))
+    assert "In(id" in executed_plan(few) and "LeftSemi" in executed_plan(many)
+    assert few.count() == many.count() == 20
 
 
 def test_frequent_values_are_cut_down_before_the_shuffle(spark, sample_dir):
