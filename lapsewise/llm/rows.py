@@ -23,7 +23,9 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of `docs` for each `row_key` in the only column of `keys`. The other columns break ties."""
     key, place = spare_name(docs, "key"), spare_name(docs, "place")
     details = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
-    numbered = docs.withColumn(key, row_key()).withColumn(
+    # As text the keys need no cast, so the join reuses the window's shuffle.
+    numbered = docs.withColumn(key, F.to_json(row_key())).withColumn(
         place, F.row_number().over(Window.partitionBy(key).orderBy(details))
     )
-    return numbered.where(F.col(place) == 1).join(keys.toDF(key), key, "left_semi").drop(key, place)
+    wanted = keys.select(F.to_json(keys.columns[0]).alias(key))
+    return numbered.where(F.col(place) == 1).join(wanted, key, "left_semi").drop(key, place)
