@@ -27,7 +27,7 @@ from lapsewise.llm.workers import ship_library, with_block_results
 # The split that goes with the public 50,000-token byte vocabularies: contractions, letters, digits, marks, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PAIRS = 2**18
+_REMEMBERED_PAIRS = 2**17
 
 
 class PieceEncoder:

@@ -12,7 +12,7 @@ from xxhash import xxh32_intdigest
 
 from lapsewise.llm.learning import fit_logistic, labelled_sample, sigmoid
 from lapsewise.llm.text_counts import TextCounts, count_text
-from lapsewise.llm.workers import BLOCK_BYTES, ship_library, utf8, with_text_results
+from lapsewise.llm.workers import ship_library, utf8, with_text_results
 from lapsewise.sources.scratch import materialize
 
 HASH_BITS = 18
@@ -25,6 +25,7 @@ _MULTIPLIER = np.uint32(0x9E3779B9)
 _TEXTS_PER_LEARNER = 2_000
 _CALIBRATION_EVERY = 5
 _EPOCHS = 5
+_BYTES_PER_EPOCH = 2**20
 _LEARNING_RATE = 0.3
 
 _COUNTS = ", ".join(f"{name} long" for name in TextCounts._fields)
@@ -119,7 +120,7 @@ def _example_blocks(examples: Iterator[tuple[bytes, int]]) -> Iterator[list[tupl
     for text, label in examples:
         block.append((hashed_ngrams(text), label))
         n_bytes += len(text)
-        if n_bytes >= BLOCK_BYTES:
+        if n_bytes >= _BYTES_PER_EPOCH:
             yield block
             block, n_bytes = [], 0
     yield block

@@ -13,8 +13,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 # Marks that often follow a word, and that tokenizers never join to its last letter.
 MARKS = ".,;:!?)#$%&*"
 
-_SLOT_BITS = 20
-_POOL_IDS = 2**23
+_SLOT_BITS = 19
+_POOL_IDS = 2**22
 
 # A key is a word's bytes, padded with zeros, and its length in the last place. Longer words are not remembered.
 _KEY_BYTES = 24

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from lapsewise.sources.files import Location
 from lapsewise.sources.scratch import scratch_folder
 
-BLOCK_BYTES = 2**20
+BLOCK_BYTES = 2**18
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts = weakref.WeakSet()
@@ -63,6 +63,7 @@ def with_block_results(
         for texts in batches:
             for block in blocks(pc.binary_length(texts).to_numpy()):
                 yield pa.array(describe(texts[block].to_pylist()), arrow_type)
+            pa.default_memory_pool().release_unused()
 
     result = describe_texts(utf8(text))
     return docs.withColumns({name: result[name] for name in result_type.names})
