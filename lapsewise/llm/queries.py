@@ -1,9 +1,5 @@
 """Ready-made corpus jobs. Each takes a session and a folder with `documents` and, to learn from, `labels`."""
 
-import zlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,15 +98,8 @@ def token_store_checksums(
     """Write the corpus as binary token ids, then fetch every document through the index and give its checksum."""
     docs = read_documents(spark, data_dir)
     encoder = TextEncoder.load(vocabulary_path("word_bpe_49k.json", tokenizer_dir), END_OF_DOCUMENT_ID, by_word=True)
-    stored = TokenStore.write(docs, output_folder(spark, output_dir), encoder).lookup(docs)
-
-    @F.arrow_udf("long")
-    def checksum(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch], pa.int64())
-
-    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return stored.select("doc_id", "start", n_tokens, checksum("token_ids").alias("ids_crc32"))
+    stored = TokenStore.write(docs, output_folder(spark, output_dir), encoder).lookup(docs, packed=True)
+    return stored.selectExpr("doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ lost executors and repeated tasks leave at worst some unused files.
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -102,10 +103,11 @@ class TokenStore:
         with _reader(self.folder, self.shards[record["shard"]][0]) as shard:
             return _read_array(shard, np.dtype(self.id_type), record["offset"], record["n_tokens"])
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
+    def lookup(self, keys: DataFrame, packed: bool = False) -> DataFrame:
         """For each row of `keys` whose `doc_id` is stored: that, `start` (the ids before it) and its `token_ids`.
 
-        Only keys and places are shuffled: first to their part of the index, then into the order of the shards.
+        The ids are an array, or if `packed` the bytes of unsigned 32-bit numbers. Only keys and places are shuffled:
+        first to their part of the index, then into the order of the shards.
         """
         ship_library(keys.sparkSession)
         wanted = keys.select(F.col("doc_id").cast("long"), F.spark_partition_id().alias("origin")).dropna()
@@ -113,9 +115,8 @@ class TokenStore:
         places = materialize(by_part.mapInArrow(self._find_places, _PLACES), "token-lookup")
         in_order = places.withColumn("origin", F.spark_partition_id())
         in_order = in_order.repartitionByRange(max(len(self.shards), 1), "shard", "offset", "origin")
-        return in_order.sortWithinPartitions("shard", "offset").mapInArrow(
-            self._read_ids, "doc_id long, start long, token_ids array<int>"
-        )
+        schema = f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}"
+        return in_order.sortWithinPartitions("shard", "offset").mapInArrow(partial(self._read_ids, packed), schema)
 
     def _find_places(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, runs in groupby(_runs(batches, "part"), itemgetter(0)):
@@ -131,14 +132,14 @@ class TokenStore:
                 fields = {name: np.ascontiguousarray(found[name]) for name in ("shard", "offset", "n_tokens")}
                 yield pa.record_batch({"doc_id": keys["doc_id"], **fields}).filter(found["fingerprint"] == prints)
 
-    def _read_ids(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _read_ids(self, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_before, id_type = np.cumsum([0, *(n_ids for _, n_ids in self.shards)]), np.dtype(self.id_type)
         for shard, places in _runs(batches, "shard"):
             offsets, lengths = places["offset"].to_numpy(), places["n_tokens"].to_numpy()
             with _reader(self.folder, self.shards[shard][0]) as file:
                 for block in blocks(lengths * id_type.itemsize):
                     ids = [_read_array(file, id_type, *place) for place in zip(offsets[block], lengths[block])]
-                    token_ids = pa.array(ids).cast(pa.list_(pa.int32()))
+                    token_ids = [own.astype("<u4").tobytes() if packed else own.astype(np.int32) for own in ids]
                     starts = ids_before[shard] + offsets[block]
                     yield pa.record_batch({"doc_id": places["doc_id"][block], "start": starts, "token_ids": token_ids})
 
