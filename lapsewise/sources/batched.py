@@ -151,6 +151,8 @@ class MergeTable:
             raise ValueError(f"{self._data.path} is bucketed by {commit['bucket_by']}, not {self._bucket_by}")
         if self.has(_batch_name(batch)):
             return
+        if "schema" in commit:
+            insert = insert.select(*StructType.fromJson(commit["schema"]).names)
         commit |= {
             "schema": insert.schema.jsonValue(),
             "changes": [*commit["changes"], self._write_changes(batch, insert, delete if "schema" in commit else None)],
