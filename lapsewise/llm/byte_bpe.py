@@ -27,6 +27,19 @@ from lapsewise.llm.workers import ship_library, with_block_results
 # The split that goes with the public 50,000-token byte vocabularies: contractions, letters, digits, marks, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added after Unicode 16. `regex` knows them, but to tiktoken they are unassigned.
+_NEWER_CHARACTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
+    r"\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+
 _REMEMBERED_PAIRS = 2**17
 
 
@@ -101,7 +114,7 @@ class BytePairCodec:
         """Add `token_ids`, for each match of `SPLIT_PATTERN` in the whole text, and none for a null or empty text.
 
         There are no special tokens. Of equal pairs the leftmost merges first. What counts as a letter or a digit
-        follows the Unicode version of the `regex` package.
+        follows Unicode 16, as in tiktoken.
         """
         return with_block_results(docs, lambda texts: list(zip(self._encode(texts))), "token_ids array<int>")
 
@@ -133,6 +146,14 @@ class BytePairCodec:
         return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pieces, mask=ids.is_null()), b"")
 
 
+def _splitter() -> regex.Pattern:
+    """`SPLIT_PATTERN`, with the newer characters taken out of its letters and digits."""
+    pattern = SPLIT_PATTERN
+    for category in (r"\p{L}", r"\p{N}"):
+        pattern = pattern.replace(category, f"[{category}--[{_NEWER_CHARACTERS}]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
 def _parse_ranks(rank_file: bytes) -> dict[bytes, int]:
     lines = map(bytes.split, filter(None, rank_file.splitlines()))
     return {base64.b64decode(token): int(rank) for token, rank in lines}
@@ -147,7 +168,7 @@ def _token_columns(rank_file: bytes) -> tuple[pa.Array, pa.Array]:
 @lru_cache(maxsize=1)
 def _word_table(rank_file: bytes) -> WordTable:
     """No match of the split pattern reaches across the start of a word, so words can be split one by one."""
-    encoder, split = PieceEncoder(_parse_ranks(rank_file)), regex.compile(SPLIT_PATTERN).findall
+    encoder, split = PieceEncoder(_parse_ranks(rank_file)), _splitter().findall
 
     def encode_word(word: bytes) -> list[int]:
         return [rank for piece in split(word.decode(errors="replace")) for rank in encoder.encode(piece.encode())]

@@ -54,6 +54,17 @@ def test_random_unicode_is_encoded_as_by_the_library(spark, name):
         assert row.token_ids == merger.encode_ordinary(row.text) and row.decoded == row.text.encode()
 
 
+def test_letters_and_digits_of_all_scripts_are_those_of_the_library(spark):
+    """Under these ranks a mark merges with the next character exactly if the split leaves them in one piece."""
+    tokens = [bytes([byte]) for byte in range(256)] + [b"(" + bytes([byte]) for byte in range(256)]
+    codec = BytePairCodec(b"\n".join(b"%b %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
+    merger = library({token: rank for rank, token in enumerate(tokens)})
+    words = [f" ({chr(code)}" for code in (*range(0xD800), *range(0xE000, 0x34000))]
+    texts = ["".join(words[start : start + 1_000]) for start in range(0, len(words), 1_000)]
+    encoded = codec.encode(documents(spark, texts)).collect()
+    assert [row.doc_id for row in encoded if row.token_ids != merger.encode_ordinary(row.text)] == []
+
+
 def test_digests_of_the_round_trip(spark, sample_dir):
     merger, expected = library(ranks_in(RANK_FILES[0])), []
     for doc_id, text in sorted(stored(sample_dir, "documents", "text").items()):
