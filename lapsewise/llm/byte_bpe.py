@@ -61,26 +61,32 @@ class PieceEncoder:
         text = piece.decode("latin-1")
         if text in self._ranks:
             return [self._ranks[text]]
-        # Of the matches at one place the longest is reported first. Places count down to 0 at the last byte.
-        longest = dict(reversed(list(self._reversed_tokens.iter(text[::-1]))))
-        compatible, next_shorter = self._compatible, self._next_shorter
+        longest, compatible, next_shorter = self._longest_matches(text), self._compatible, self._next_shorter
 
-        tokens, place = [], len(text) - 1
-        candidate = longest.get(place)
-        while place >= 0:
+        tokens, place, candidate = [], 0, longest[0]
+        while place < len(text):
             if not candidate:
                 if not tokens:
                     raise ValueError(f"the vocabulary lacks a byte of {piece[:50]!r}")
-                place += len(tokens[-1])
+                place -= len(tokens[-1])
                 candidate = next_shorter[tokens.pop()]
             elif not tokens or compatible(tokens[-1], candidate):
                 tokens.append(candidate)
-                place -= len(candidate)
-                candidate = longest.get(place)
+                place += len(candidate)
+                candidate = longest[place]
             else:
                 candidate = next_shorter[candidate]
         return list(map(self._ranks.__getitem__, tokens))
 
+    def _longest_matches(self, text: str) -> list[str]:
+        """The longest token that begins at each place, the end included, or "". Shorter matches are not held."""
+        longest, last = [""] * (len(text) + 1), len(text) - 1
+        for from_end, token in self._reversed_tokens.iter(text[::-1]):
+            # Of the matches at one place the longest is reported first.
+            if not longest[last - from_end]:
+                longest[last - from_end] = token
+        return longest
+
     def _longest_proper_prefix(self, token: str) -> str:
         return next((token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in self._ranks), "")
 

@@ -1,5 +1,6 @@
 import base64
 import random
+import tracemalloc
 from hashlib import sha256
 from itertools import product
 from pathlib import Path
@@ -45,6 +46,18 @@ def test_work_grows_linearly_with_a_piece():
     assert checks[1] < 12 * checks[0]
 
 
+def test_a_long_piece_with_many_matches_at_each_byte_needs_little_memory():
+    ranks, ruler = ranks_in(RANK_FILES[0]), "-" * 10_001
+    encoder = PieceEncoder(ranks)
+    tracemalloc.start()
+    try:
+        ids = encoder.encode(ruler.encode())
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids == library(ranks).encode_ordinary(ruler) and peak_bytes < 100 * len(ruler)
+
+
 @pytest.mark.parametrize("name", RANK_FILES)
 def test_random_unicode_is_encoded_as_by_the_library(spark, name):
     draws, alphabet = random.Random(0), [*map(chr, range(0x250)), *"     \n'sdtl東京한🙂٣²  　​́"]
