@@ -15,9 +15,9 @@ from lapsewise.llm.exact_dedup import drop_exact_duplicates
 from lapsewise.llm.mixing import cyclic_weights, mixed_corpus
 from lapsewise.llm.rows import spare_name
 from lapsewise.llm.simhash import SimHash
+from lapsewise.llm.stages import run_stages
 from lapsewise.runtime import start_session
 from lapsewise.sources.scratch import output_folder
-from lapsewise.sources.tables import table_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,12 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take `documents` through all stages, storing each one's result as a new Parquet table, and return the last."""
-    docs, folder = queries.read_documents(spark, sf_dir), output_folder(spark, output_dir)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(table_path(folder, name))
-        docs = spark.read.parquet(table_path(folder, name))
-    return docs
+    """Take `documents` through all stages, storing each one's result as a new Parquet table, and return the last.
+
+    Given the `output_dir` of a run that was stopped, only the stages that it did not finish are run.
+    """
+    return run_stages(spark, STAGES, sf_dir, output_folder(spark, output_dir))
 
 
 if __name__ == "__main__":
