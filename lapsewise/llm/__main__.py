@@ -15,6 +15,7 @@ JOBS = {
         queries.exact_duplicate_groups,
         queries.near_duplicate_groups,
         queries.source_mix,
+        queries.chat_training_text,
         queries.byte_pair_round_trip,
         queries.token_store_checksums,
     )
@@ -25,7 +26,7 @@ def main(arguments: list[str] | None = None) -> None:
     """Run one job."""
     parser = argparse.ArgumentParser(prog="lapsewise.llm", description=__doc__)
     parser.add_argument("job", choices=JOBS)
-    parser.add_argument("data_dir", help="the folder with documents.parquet and, to learn from, labels.parquet")
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet or conversations.parquet")
     parser.add_argument("result_dir", help="a new folder")
     options = parser.parse_args(arguments)
     JOBS[options.job](start_session(), options.data_dir).write.parquet(options.result_dir)

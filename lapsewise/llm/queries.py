@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.llm.byte_bpe import BytePairCodec
+from lapsewise.llm.chat import ChatTemplate, events_from_turns, format_chats
 from lapsewise.llm.exact_dedup import ExactDeduplicator
 from lapsewise.llm.licenses import LicenseIndex
 from lapsewise.llm.mixing import cyclic_weights, mix_sources, word_count
@@ -108,6 +109,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_predictions(QUALITY_HELD_OUT, QUALITY_THRESHOLD))
 
 
+def chat_training_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the folder's `conversations` as training text, with the spans of the assistant's words."""
+    return format_chats(events_from_turns(spark.read.parquet(table_path(data_dir, "conversations"))), ChatTemplate())
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licences that each document names or quotes."""
     docs = read_documents(spark, data_dir)

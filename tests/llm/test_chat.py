@@ -8,6 +8,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewise.llm import queries
 from lapsewise.llm.chat import EVENT_KINDS, ChatTemplate, audit_formatted, events_from_turns, fold_events, format_chats
 from tests.support import assert_rows, executed_plan, frame_of
 
@@ -103,3 +104,11 @@ def test_odd_events(spark):
     ]
     assert_rows(fold_events(frame_of(spark, log, EVENTS)), [(None, None, None, "user", "abc")])
     assert audit_formatted(format_chats(events_from_turns(frame_of(spark, [], TURNS)), TEMPLATE), TEMPLATE).isEmpty()
+
+
+def test_the_job_renders_a_stored_table_of_turns(spark, tmp_path):
+    turns = frame_of(spark, [(7, 1, "assistant", "Hello"), (7, 0, "user", "Hi")], TURNS)
+    turns.write.parquet(f"{tmp_path}/conversations.parquet")
+    (chat,) = queries.chat_training_text(spark, str(tmp_path)).collect()
+    assert chat.formatted == "<|user|>\nHi</s>\n<|assistant|>\nHello</s>\n"
+    assert [chat.formatted[start : start + length] for start, length in chat.loss_spans] == ["Hello"]
