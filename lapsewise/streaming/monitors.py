@@ -1,9 +1,6 @@
-"""Running totals in Spark's state store, with the changed rows upserted after each batch.
+"""Running totals of streams, with the changed rows upserted after each batch."""
 
-The two aggregations also take a batch DataFrame.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,24 +17,33 @@ from lapsewise.streaming.inbox import InboxJob
 SCORE_GROUP = ("model_name", "cutoff_date", "observation_date")
 
 
-def daily_activity(logs: DataFrame) -> DataFrame:
-    """Logs, exact distinct listeners and plays per date; invalid and missing dates share a null date.
+def plays_and_listeners(logs: DataFrame) -> DataFrame:
+    """A stream of each log's plays, and of a row per listener and day that says whether the batch is their first.
 
-    As a stream, this holds a key per listener and day in its state, which an `InboxJob` keeps on disk.
+    Invalid and missing dates share a null date. The state holds a key per listener and day, which an `InboxJob`
+    keeps on disk. It is an aggregation and not `dropDuplicates`, so a shared account's logs are combined before
+    the shuffle instead of meeting in one task.
     """
     dated = with_dates(logs, "date")
     plays = dated.select("date", "num_100", "num_unq", F.lit(1).alias("log"))
-    first_sightings = dated.select("date", "msno").where(F.col("msno").isNotNull()).dropDuplicates()
-    return (
-        stack([plays, first_sightings])
-        .groupBy("date")
-        .agg(
-            F.count("log").alias("n_logs"),
-            F.count("msno").alias("n_users"),
-            sum_or_zero("num_100").alias("num_100_sum"),
-            sum_or_zero("num_unq").alias("num_unq_sum"),
-        )
+    sightings = dated.where(F.col("msno").isNotNull()).withColumn("batch_time", F.current_timestamp())
+    listeners = sightings.groupBy("date", "msno").agg(F.expr("min(batch_time) = max(batch_time) AS is_new_listener"))
+    return stack([plays, listeners.drop("msno")])
+
+
+def changed_days(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Logs, exact distinct listeners and plays per date of a batch of `plays_and_listeners`, on top of `earlier`."""
+    gains = batch.groupBy("date").agg(
+        F.count("log").alias("n_logs"),
+        F.count_if("is_new_listener").alias("n_users"),
+        sum_or_zero("num_100").alias("num_100_sum"),
+        sum_or_zero("num_unq").alias("num_unq_sum"),
     )
+    if earlier is None:
+        return gains
+    totals = (F.sum(name).alias(name) for name in gains.columns[1:])
+    days = stack([gains.withColumn("changed", F.lit(True)), earlier]).groupBy("date")
+    return days.agg(*totals, F.bool_or("changed").alias("changed")).where("changed").drop("changed")
 
 
 def score_calibration(scores: DataFrame) -> DataFrame:
@@ -52,25 +58,33 @@ def score_calibration(scores: DataFrame) -> DataFrame:
     )
 
 
-def _upsert_updates(totals: DataFrame, key: Sequence[str], table: MergeTable) -> DataStreamWriter:
-    """Keep `table` equal to a streaming aggregation by `key`."""
+def _upsert_updates(
+    updates: DataFrame,
+    key: Sequence[str],
+    table: MergeTable,
+    new_rows: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+) -> DataStreamWriter:
+    """After each batch of a streaming aggregation, upsert the `new_rows` for what it changed into `table`."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # Spark commits its state as the rows are read. That must happen once, also for a repeated batch.
         if table.has(batch_id):
             changed.write.format("noop").mode("overwrite").save()
         else:
-            table.upsert(batch_id, changed, key)
+            table.upsert(batch_id, new_rows(changed), key)
 
-    return totals.writeStream.outputMode("update").foreachBatch(upsert)
+    return updates.writeStream.outputMode("update").foreachBatch(upsert)
 
 
 def activity_monitor(spark: SparkSession, folder: str) -> InboxJob:
-    """Keep the `daily_activity` of a stream of raw logs in a table."""
+    """Keep each day's logs, listeners and plays in a table, from a stream of raw logs in any order."""
     table = MergeTable(spark, f"{folder}/daily_activity", ["date"])
 
+    def new_totals(batch: DataFrame) -> DataFrame:
+        return changed_days(batch, table.read() if table.batches() else None)
+
     def write(logs: DataFrame) -> DataStreamWriter:
-        return _upsert_updates(daily_activity(logs), ["date"], table)
+        return _upsert_updates(plays_and_listeners(logs), ["date"], table, new_totals)
 
     return InboxJob(spark, folder, LOGS, write, table.read)
 

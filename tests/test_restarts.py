@@ -206,6 +206,20 @@ def test_a_stopped_replay_goes_on_and_keeps_its_state_on_disk(spark, odd_dir, sa
         streams.stream_daily_activity(spark, sample_dir, str(tmp_path))
 
 
+def test_a_shared_accounts_logs_are_combined_before_they_reach_the_state(spark, tmp_path):
+    job, inbox = monitors.activity_monitor(spark, f"{tmp_path}/job"), f"{tmp_path}/inbox"
+    for n_deliveries in (1, 2):
+        listener = f"if(id = 0, 'guest {n_deliveries}', 'shared') AS msno"
+        logs = spark.range(10_000).selectExpr(listener, "20160101L AS date", "2L AS num_100")
+        logs.write.parquet(inbox, "append")
+        query = job.start(inbox)
+        query.awaitTermination()
+        n_logs = 10_000 * n_deliveries
+        assert_rows(job.result(), [(date(2016, 1, 1), n_logs, 1 + n_deliveries, 2 * n_logs, 0)])
+    before_the_shuffle = query._jsq.explainInternal(False).rpartition("Exchange")[2]
+    assert "partial_min" in before_the_shuffle
+
+
 def test_logs_that_arrive_in_order_never_reopen_the_journal(spark, odd_dir, tmp_path):
     store = SessionFeatureStore(str(tmp_path), stored_sessions_of(spark, odd_dir))
     logs = read_table(spark, odd_dir, "user_logs")
