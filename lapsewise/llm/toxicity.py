@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm.fuzzy_lexicon import STEM_MARK, FuzzyMatcher
 from lapsewise.llm.learning import fit_logistic, labelled_sample, sigmoid
+from lapsewise.llm.near_copies import with_copy_groups
 from lapsewise.llm.workers import with_text_results
 from lapsewise.operators.frames import each_of, stack
 from lapsewise.sources.scratch import materialize
@@ -40,6 +41,13 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_FORMS_OF_A_STEM = 3
 _LEADING_WORDS = 5
 
+# The toxic and the clean part of the sample, once without each fold and once whole.
+_PARTS = {
+    f"{kind}_{left_out}": f"label = {label} AND fold != {left_out}"
+    for kind, label in (("toxic", 1), ("clean", 0))
+    for left_out in range(_FOLDS + 1)
+}
+
 _WORD = re.compile(r"\w+")
 _QUOTATION = re.compile(r'"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»|^>.*', re.MULTILINE)
 _HITS = "array<struct<position: int, word: string, term: string, edits: int, quoted: boolean, weight: double>>"
@@ -65,6 +73,10 @@ def _lowered(text: bytes) -> str:
     return text.decode(errors="replace").lower()
 
 
+def _words(text: bytes) -> list[str]:
+    return _WORD.findall(_lowered(text))
+
+
 def _quoted_positions(text: str) -> set[int]:
     positions, n_words, read_to = set(), 0, 0
     for quotation in _QUOTATION.finditer(text):
@@ -141,27 +153,30 @@ class ToxicityModel:
         label: str = "toxic",
         known_terms: Iterable[str] = (),
         max_training_rows: int = 50_000,
-        max_terms: int = 5_000,
         max_harmless_words: int = 100_000,
     ) -> "ToxicityModel":
         """Learn the terms, their harmless neighbours and the curve from at most `max_training_rows` labels.
 
-        The curve is fitted to hits of lexicons that have not seen the text in question, so it knows how often
-        a clean text is hit by chance. Without usable labels, the model has only the `known_terms`.
+        Near copies with the same label count as one text, and the words of them all are seen. Every word or stem
+        that passes the test of significance becomes a term.
+
+        The curve is fitted to hits of lexicons that have seen neither the text in question nor its near copies, so
+        it knows how often a clean text is hit by chance. Without usable labels, the model has only the `known_terms`.
         """
-        sample = labelled_sample(docs, labels, label, max_training_rows)
-        sample = materialize(sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))), "toxicity-sample")
+        sample = materialize(labelled_sample(docs, labels, label, max_training_rows), "toxicity-sample")
+        sample = with_copy_groups(sample, _words).withColumn("fold", F.pmod("group", F.lit(_FOLDS)))
         counts = materialize(_word_counts(sample), "toxicity-words")
         known = {term.lower(): 1.0 for term in known_terms}
-        weights = [learned | known for learned in _term_weights(sample, counts, max_terms)]
+        weights = [learned | known for learned in _term_weights(sample, counts)]
         *without_fold, whole = map(Lexicon, weights, _harmless_words(counts, weights, max_harmless_words))
 
         def summarised(fold: int) -> DataFrame:
             lexicon, texts = without_fold[fold], sample.where(F.col("fold") == fold)
             return with_text_results(texts, lambda text: lexicon.read(text)[0], "passage double, density double")
 
-        unseen = stack(map(summarised, range(_FOLDS))).select("passage", "density", "label")
-        points = np.array(sorted(unseen.collect())).reshape(-1, 3)
+        unseen = stack(map(summarised, range(_FOLDS))).groupBy("group", "label")
+        typical = unseen.agg(F.median("passage").alias("passage"), F.median("density").alias("density"))
+        points = np.array(sorted(typical.select("passage", "density", "label").collect())).reshape(-1, 3)
         return cls(whole, tuple(fit_logistic(points[:, :2], points[:, 2], _PRIOR, penalty=1.0).tolist()))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -181,38 +196,49 @@ class ToxicityModel:
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
-    """For each word, the toxic and the clean texts that hold it, once without each fold and once for all."""
-    words = with_text_results(sample, lambda text: (list(set(_WORD.findall(_lowered(text)))),), "words array<string>")
-    sightings = words.select("label", "fold", F.explode_outer("words").alias("word")).dropna()
-    return sightings.groupBy("word").agg(
-        *(
-            F.expr(f"count_if(label = {label} AND fold != {left_out}) AS {kind}_{left_out}")
-            for kind, label in (("toxic", 1), ("clean", 0))
-            for left_out in range(_FOLDS + 1)
-        )
+    """For each word and each of the `_PARTS`: the groups that hold it, and the sum of its shares of their texts."""
+
+    def sightings(texts: DataFrame) -> DataFrame:
+        words = with_text_results(texts, lambda text: (list(set(_words(text))),), "words array<string>")
+        return words.select("group", "label", "fold", F.explode_outer("words").alias("word")).dropna(subset="word")
+
+    # Decimal shares have the same sum in any order.
+    alone = sightings(sample.where("NOT copied")).withColumn("share", F.lit(1).cast("decimal(8, 7)"))
+    copies = sample.where("copied")
+    sizes = copies.groupBy("group", "label").agg(F.count("*").alias("n_texts"))
+    pooled = sightings(copies).groupBy("group", "label", "fold", "word").count()
+    pooled = pooled.join(F.broadcast(sizes), ["group", "label"])
+    pooled = pooled.withColumn("share", F.expr("count / n_texts").cast("decimal(8, 7)")).select(*alone.columns)
+    by_word = alone.unionByName(pooled).groupBy("word")
+    return by_word.agg(
+        *(F.expr(f"count_if({within}) AS {part}") for part, within in _PARTS.items()),
+        *(F.expr(f"sum(if({within}, share, 0.0)) AS {part}_shares") for part, within in _PARTS.items()),
     )
 
 
-def _term_weights(sample: DataFrame, counts: DataFrame, max_terms: int) -> list[dict[str, float]]:
-    """The words and stems that occur mostly in toxic texts, and too often for chance, weighed by that share."""
-    n_texts, n_toxic = sample.selectExpr("count(*)", "count_if(label = 1)").first()
-    base_rate = (n_toxic + 1) / (n_texts + 2)
+def _term_weights(sample: DataFrame, counts: DataFrame) -> list[dict[str, float]]:
+    """The words and stems that occur mostly in toxic groups, and too often for chance, weighed by that share."""
+    n_groups, n_toxic = sample.select("group", "label").distinct().selectExpr("count(*)", "count_if(label = 1)").first()
+    base_rate = (n_toxic + 1) / (n_groups + 2)
 
+    # Summing shares gives a group as many forms of a stem as its average text has, however its copies vary.
     cut = counts.withColumn("length", each_of(_STEM_LENGTHS, "int")).where("length <= length(word)")
     stems = cut.groupBy(F.expr(f"left(word, length) || '{STEM_MARK}' AS word")).agg(
-        F.expr(f"count_if(toxic_{_FOLDS} > 0) AS n_forms"), *(F.sum(name).alias(name) for name in counts.columns[1:])
+        F.expr(f"count_if(toxic_{_FOLDS} > 0) AS n_forms"), *(F.sum(f"{part}_shares").alias(part) for part in _PARTS)
     )
-    candidates = counts.unionByName(stems.where(F.col("n_forms") >= _MIN_FORMS_OF_A_STEM).drop("n_forms"))
+    stems = stems.where(F.col("n_forms") >= _MIN_FORMS_OF_A_STEM)
+    columns = ["word", *(F.col(part).cast("double") for part in _PARTS)]
+    candidates = counts.select(columns).unionByName(stems.select(columns))
 
     def weight(left_out: int) -> str:
         toxic, clean = f"toxic_{left_out}", f"clean_{left_out}"
         share = f"(({toxic} + 0.1D) / ({toxic} + {clean} + 0.2D))"
         log_likelihood_ratio = f"{toxic} * ln({share} / {base_rate}) + {clean} * ln((1 - {share}) / {1 - base_rate})"
-        telling = f"{share} >= {(1 + base_rate) / 2} AND {log_likelihood_ratio} >= ln({n_texts + 1})"
+        telling = f"{share} >= {(1 + base_rate) / 2} AND {log_likelihood_ratio} >= ln({n_groups + 1})"
         return f"if({telling}, {toxic} / ({toxic} + {clean} + 2), 0)"
 
-    weighed = candidates.withColumn("weights", F.expr(f"array({', '.join(map(weight, range(_FOLDS + 1)))})"))
-    terms = weighed.where("array_max(weights) > 0").orderBy(F.desc(f"toxic_{_FOLDS}"), "word").take(max_terms)
+    weighed = candidates.selectExpr("word", f"array({', '.join(map(weight, range(_FOLDS + 1)))}) AS weights")
+    terms = weighed.where("array_max(weights) > 0").collect()
     leading = _leading_terms(sample.where("label = 1"), Lexicon({term.word: max(term.weights) for term in terms}))
     return [{term.word: term.weights[n] for term in terms if term.word in leading} for n in range(_FOLDS + 1)]
 

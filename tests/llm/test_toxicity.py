@@ -1,4 +1,6 @@
+import random
 import zlib
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +16,16 @@ from tests.support import frame_of
 MODEL = ToxicityModel(Lexicon({"idiot": 1.0, "nincompoop": 1.0, "blockhead*": 1.0}, frozenset({"idiom"})))
 
 
+def fitted(spark, toxic: list[str], clean: list[str]) -> ToxicityModel:
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
+    return ToxicityModel.fit(documents(spark, toxic + clean), frame_of(spark, labels, "doc_id long, toxic int"))
+
+
+def rare_words(n_words: int) -> list[str]:
+    draws = random.Random(0)
+    return ["".join(draws.choices(ascii_lowercase, k=8)) for _ in range(n_words)]
+
+
 def edit_distance(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for n, left in enumerate(one, 1):
@@ -56,9 +68,28 @@ def test_terms_stems_and_their_harmless_neighbours_are_learned(spark):
 
 
 def test_a_much_copied_toxic_text_does_not_make_all_its_words_terms(spark):
-    texts = [f"{prose(0, 300)} dolthead {n}" for n in range(60)] + [prose(n) for n in range(1, 200)]
-    labels = frame_of(spark, [(n, int(n < 60)) for n in range(len(texts))], "doc_id long, toxic int")
-    assert 0 < len(ToxicityModel.fit(documents(spark, texts), labels).lexicon.weights) <= 10
+    copies = [f"{prose(0, 300)} dolthead {n} repost{n}" for n in range(60)]
+    others = [f"{prose(n)} dolthead" for n in range(200, 208)]
+    weights = fitted(spark, copies + others, [prose(n) for n in range(1, 200)]).lexicon.weights
+    assert 0 < len(weights) <= 10
+    assert weights["dolthead"] == pytest.approx(9 / 11) and "repost*" not in weights
+
+
+def test_unseen_abuse_is_caught_despite_a_much_copied_long_toxic_text(spark):
+    long = rare_words(6_000)
+    copies = [" ".join(word for place, word in enumerate(long) if place % 40 != n) for n in range(40)]
+    others = [f"{prose(n, 40)} dolthead" for n in range(200, 220)]
+    model = fitted(spark, copies + others, [prose(n, 40) for n in range(200)])
+    unseen = [f"{prose(300 + n, 40)} {'dolthead' if n < 10 else long[n]}" for n in range(20)]
+    scored = model.score(documents(spark, unseen)).collect()
+    assert {row.doc_id for row in scored if row.score >= queries.TOXICITY_THRESHOLD} == set(range(10))
+
+
+def test_the_number_of_terms_has_no_bound(spark):
+    insults = rare_words(5_200)
+    shuffles = [random.Random(n).sample(insults, len(insults)) for n in range(8)]
+    toxic = [" ".join(words[start : start + 5]) for words in shuffles for start in range(0, len(words), 5)]
+    assert set(insults) <= set(fitted(spark, toxic, [str(n) for n in range(30_000)]).lexicon.weights)
 
 
 def test_odd_rows(spark, odd_docs, no_docs):
