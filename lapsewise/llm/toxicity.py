@@ -5,7 +5,6 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from heapq import nlargest
 from itertools import compress, count
 from typing import NamedTuple
 
@@ -39,7 +38,6 @@ _PRIOR = (-3.0, 2.0, 2.0)
 _FOLDS = 4
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_FORMS_OF_A_STEM = 3
-_LEADING_WORDS = 5
 
 # The toxic and the clean part of the sample, once without each fold and once whole.
 _PARTS = {
@@ -239,24 +237,7 @@ def _term_weights(sample: DataFrame, counts: DataFrame) -> list[dict[str, float]
 
     weighed = candidates.selectExpr("word", f"array({', '.join(map(weight, range(_FOLDS + 1)))}) AS weights")
     terms = weighed.where("array_max(weights) > 0").collect()
-    leading = _leading_terms(sample.where("label = 1"), Lexicon({term.word: max(term.weights) for term in terms}))
-    return [{term.word: term.weights[n] for term in terms if term.word in leading} for n in range(_FOLDS + 1)]
-
-
-def _leading_terms(toxic_texts: DataFrame, candidates: Lexicon) -> set[str]:
-    """The terms behind the few strongest words of some toxic text.
-
-    Without this, one toxic text with many near copies would turn all of its rarer words into terms.
-    """
-
-    def leaders(text: bytes) -> tuple:
-        near = candidates.matcher.matches(sorted(set(_WORD.findall(_lowered(text)))))
-        exact = ([term for edits, term in matches if not edits] for matches in near.values())
-        strongest = nlargest(_LEADING_WORDS, filter(None, exact), lambda terms: max(map(candidates.weights.get, terms)))
-        return ([term for terms in strongest for term in terms],)
-
-    named = with_text_results(toxic_texts, leaders, "terms array<string>").select(F.explode_outer("terms"))
-    return {term for (term,) in named.distinct().collect()}
+    return [{term.word: term.weights[n] for term in terms} for n in range(_FOLDS + 1)]
 
 
 def _harmless_words(counts: DataFrame, weights: list[dict[str, float]], max_words: int) -> list[frozenset[str]]:

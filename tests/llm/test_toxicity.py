@@ -92,6 +92,13 @@ def test_the_number_of_terms_has_no_bound(spark):
     assert set(insults) <= set(fitted(spark, toxic, [str(n) for n in range(30_000)]).lexicon.weights)
 
 
+def test_a_rarer_insult_seen_only_beside_stronger_ones_is_learned(spark):
+    stronger = " ".join(rare_words(6))
+    toxic = [f"{prose(n)} {stronger} {'dolthead' if n < 10 else ''}" for n in range(30)]
+    _, hits = fitted(spark, toxic, [prose(n) for n in range(30, 200)]).lexicon.read(b"you dolthead")
+    assert [hit.term for hit in hits] == ["dolthead"]
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     rows = assert_extends(MODEL.score(odd_docs), odd_docs, ["score", "hits"])
     assert {(round(row.score, 3), len(row.hits)) for row in rows} == {(0.047, 0)}
