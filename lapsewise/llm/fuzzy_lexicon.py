@@ -10,6 +10,9 @@ STEM_MARK = "*"
 
 _EDIT_LEVELS = 3
 
+# The trie edge that ends a stem. It is no character, since words may hold the stem mark itself.
+_ANY_ENDING = ""
+
 # Bounds the memory of a matcher, in machine words. Beyond it, states are built anew as they are needed.
 _MAX_SIZE = 16_000_000
 _SIZE_OF_A_TRANSITION = 30
@@ -27,8 +30,10 @@ class Match(NamedTuple):
 
 
 def allowed_edits(term: str) -> int:
-    """How far a word may be from `term`. Short terms and stems have too many innocent neighbours for any."""
-    if term.endswith(STEM_MARK) or len(term) < 5:
+    """How far a word may be from `term`. The shortest terms and stems have too many innocent neighbours for any."""
+    if term.endswith(STEM_MARK):
+        return 0 if len(term[:-1]) < 6 else 1
+    if len(term) < 4:
         return 0
     return 1 if len(term) < 9 else 2
 
@@ -77,7 +82,7 @@ class FuzzyMatcher:
         """Nodes are numbered in steps of `_EDIT_LEVELS`, so that a position is a node plus its edits."""
         node, allowed = 0, allowed_edits(term)
         self._most_edits[node] = max(self._most_edits[node], allowed)
-        for character in term:
+        for character in (*term[:-1], _ANY_ENDING) if term.endswith(STEM_MARK) else term:
             node = self._children[node].setdefault(character, len(self._most_edits) * _EDIT_LEVELS)
             self._most_edits[node] = max(self._most_edits.get(node, 0), allowed)
         self._accepting |= {node + edits: Match(edits, term) for edits in range(allowed + 1)}

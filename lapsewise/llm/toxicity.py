@@ -5,14 +5,14 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import compress, count
+from itertools import compress, count, filterfalse
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.fuzzy_lexicon import STEM_MARK, FuzzyMatcher
+from lapsewise.llm.fuzzy_lexicon import STEM_MARK, FuzzyMatcher, Match
 from lapsewise.llm.learning import fit_logistic, labelled_sample, sigmoid
 from lapsewise.llm.near_copies import with_copy_groups
 from lapsewise.llm.workers import with_text_results
@@ -30,7 +30,7 @@ CONTEXT_WORDS = 4
 PASSAGE_WORDS = 50
 
 # What a hit's weight is multiplied by.
-_PER_EDIT, _QUOTED, _REPORTED, _ADDRESSED = 0.6, 0.2, 0.4, 1.5
+_PER_EDIT, _PER_DOUBTFUL_EDIT, _QUOTED, _REPORTED, _ADDRESSED = 0.6, 0.45, 0.2, 0.4, 1.5
 
 # Log odds without a hit, and per unit of the two summaries of a text's hits, before any label is seen.
 _PRIOR = (-3.0, 2.0, 2.0)
@@ -46,7 +46,10 @@ _PARTS = {
     for left_out in range(_FOLDS + 1)
 }
 
+_MASK = "[!?@#$%&*+^|~€£]"
 _WORD = re.compile(r"\w+")
+_MASKED_WORD = re.compile(rf"\w+(?:{_MASK}+\w+)*")
+_MASK_BEFORE_A_LETTER = re.compile(rf"{_MASK}\w")
 _QUOTATION = re.compile(r'"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»|^>.*', re.MULTILINE)
 _HITS = "array<struct<position: int, word: string, term: string, edits: int, quoted: boolean, weight: double>>"
 
@@ -71,19 +74,40 @@ def _lowered(text: bytes) -> str:
     return text.decode(errors="replace").lower()
 
 
+def _masked_words(text: str) -> list[str]:
+    """The words with symbols inside, which either mask letters or stand between two words."""
+    if not _MASK_BEFORE_A_LETTER.search(text):
+        return []
+    return list(filter(_MASK_BEFORE_A_LETTER.search, filterfalse(str.isalnum, _MASKED_WORD.findall(text))))
+
+
 def _words(text: bytes) -> list[str]:
-    return _WORD.findall(_lowered(text))
+    """The words to learn from. Those with symbols inside are taken both in parts and whole."""
+    lowered = _lowered(text)
+    return _WORD.findall(lowered) + _masked_words(lowered)
+
 
+def _split(text: str, kept_whole: set[str]) -> list[str]:
+    if not kept_whole:
+        return _WORD.findall(text)
+    words = _MASKED_WORD.findall(text)
+    return [part for word in words for part in ([word] if word in kept_whole else _WORD.findall(word))]
 
-def _quoted_positions(text: str) -> set[int]:
+
+def _quoted_positions(text: str, kept_whole: set[str]) -> set[int]:
     positions, n_words, read_to = set(), 0, 0
     for quotation in _QUOTATION.finditer(text):
-        first = n_words + len(_WORD.findall(text, read_to, quotation.start()))
-        n_words, read_to = first + len(_WORD.findall(quotation[0])), quotation.end()
+        first = n_words + len(_split(text[read_to : quotation.start()], kept_whole))
+        n_words, read_to = first + len(_split(quotation[0], kept_whole)), quotation.end()
         positions.update(range(first, n_words))
     return positions
 
 
+def _edit_factor(term: str, edits: int) -> float:
+    """Short terms and stems have more innocent neighbours, so an edit costs them more."""
+    return (_PER_DOUBTFUL_EDIT if term.endswith(STEM_MARK) or len(term) < 5 else _PER_EDIT) ** edits
+
+
 def _context_factor(words: list[str], position: int, quoted: bool) -> float:
     nearby = words[max(position - CONTEXT_WORDS, 0) : position + CONTEXT_WORDS + 1]
     reported = not REPORTING_WORDS.isdisjoint(nearby)
@@ -114,16 +138,16 @@ class Lexicon:
     def read(self, text: bytes) -> tuple[tuple[float, float], list[Hit]]:
         """The log weight of a text's worst passage and its log weight per hundred words, and its hits."""
         lowered = _lowered(text)
-        words = _WORD.findall(lowered)
-        near = self.matcher.matches(set(words))
-        suspects = {word: m for word in set(near) - self.harmless for m in near[word][::-1] if self.weights[m.term]}
+        kept_whole = set(filter(self._masks_a_term, set(_masked_words(lowered))))
+        words = _split(lowered, kept_whole)
+        suspects = self._suspects(words)
         if not suspects:
             return (0.0, 0.0), []
 
-        in_quotation, hits = _quoted_positions(lowered), []
+        in_quotation, hits = _quoted_positions(lowered, kept_whole), []
         for position in compress(count(), map(suspects.__contains__, words)):
             (edits, term), quoted = suspects[words[position]], position in in_quotation
-            weight = self.weights[term] * _PER_EDIT**edits * _context_factor(words, position, quoted)
+            weight = self.weights[term] * _edit_factor(term, edits) * _context_factor(words, position, quoted)
             hits.append(Hit(position, words[position], term, edits, quoted, weight))
 
         positions = np.array([hit.position for hit in hits])
@@ -131,6 +155,15 @@ class Lexicon:
         worst_passage = np.max(running[np.searchsorted(positions, positions + PASSAGE_WORDS)] - running[:-1])
         return (math.log1p(worst_passage), math.log1p(100 * running[-1] / (len(words) + PASSAGE_WORDS))), hits
 
+    def _suspects(self, words: Iterable[str]) -> dict[str, Match]:
+        near = self.matcher.matches(set(words))
+        return {word: m for word in set(near) - self.harmless for m in near[word][::-1] if self.weights[m.term]}
+
+    def _masks_a_term(self, word: str) -> bool:
+        """Whether a word with symbols inside is nearer to a term than any of its parts is."""
+        whole = self._suspects([word]).get(word)
+        return bool(whole) and all(whole.edits < part.edits for part in self._suspects(_WORD.findall(word)).values())
+
 
 @dataclass(frozen=True)
 class ToxicityModel:

@@ -50,6 +50,26 @@ def test_a_stem_matches_the_words_that_it_begins():
     assert found == dict.fromkeys(["block", "blockheads"], (Match(0, "block*"),))
 
 
+def test_a_long_stem_allows_one_edit_and_a_star_inside_a_term_is_a_character():
+    found = FuzzyMatcher(["dolthe*", "zorb*", "zorb*x"]).matches(["d0ltheads", "dlthead", "d0lth3ad", "zorbulax"])
+    assert found == dict.fromkeys(["d0ltheads", "dlthead"], (Match(1, "dolthe*"),)) | {"zorbulax": (Match(0, "zorb*"),)}
+
+
+# The misspelled and masked insults are made up for this test.
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("scuum sc0m scam", [(0, "scum", 0.45), (1, "scum", 0.45)]),
+        ("id!ot, m*ron!", [(0, "idiot", 0.6), (1, "moron", 0.6)]),
+        ('m*ron a*b "id!ot" scum', [(0, "moron", 0.6), (3, "idiot", 0.12), (4, "scum", 1.0)]),
+        ("idiot!moron *scum*", [(0, "idiot", 1.0), (1, "moron", 1.0), (2, "scum", 1.0)]),
+    ],
+)
+def test_short_and_masked_insults_are_hit(text, expected):
+    _, hits = Lexicon(dict.fromkeys(["scum", "idiot", "moron"], 1.0), frozenset({"scam"})).read(text.encode())
+    assert [(hit.position, hit.term, round(hit.weight, 2)) for hit in hits] == expected
+
+
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     abusive = ["You idiot!", "you are an id1ot", "you nincmpop", "What blockheads.", 'You "genius", you idiot.']
     innocent = ['She said "you idiot" and left.', "> you idiot\nPlease stay polite.", "An idiom for you.", "Hello."]
