@@ -184,7 +184,6 @@ class ToxicityModel:
         label: str = "toxic",
         known_terms: Iterable[str] = (),
         max_training_rows: int = 50_000,
-        max_harmless_words: int = 100_000,
     ) -> "ToxicityModel":
         """Learn the terms, their harmless neighbours and the curve from at most `max_training_rows` labels.
 
@@ -199,7 +198,7 @@ class ToxicityModel:
         counts = materialize(_word_counts(sample), "toxicity-words")
         known = {term.lower(): 1.0 for term in known_terms}
         weights = [learned | known for learned in _term_weights(sample, counts)]
-        *without_fold, whole = map(Lexicon, weights, _harmless_words(counts, weights, max_harmless_words))
+        *without_fold, whole = map(Lexicon, weights, _harmless_words(counts, weights))
 
         def summarised(fold: int) -> DataFrame:
             lexicon, texts = without_fold[fold], sample.where(F.col("fold") == fold)
@@ -273,12 +272,10 @@ def _term_weights(sample: DataFrame, counts: DataFrame) -> list[dict[str, float]
     return [{term.word: term.weights[n] for term in terms} for n in range(_FOLDS + 1)]
 
 
-def _harmless_words(counts: DataFrame, weights: list[dict[str, float]], max_words: int) -> list[frozenset[str]]:
+def _harmless_words(counts: DataFrame, weights: list[dict[str, float]]) -> list[frozenset[str]]:
     """The words near a term that mostly clean texts use: these are words of their own, not misspellings."""
     lexicon, used = Lexicon(weights[-1]), counts.where(f"clean_{_FOLDS} > 0")
     near = with_text_results(used, lambda w: (bool(lexicon.matcher.matches([w.decode()])),), "near boolean", "word")
-    words = near.where("near").drop("near").orderBy(F.desc(f"clean_{_FOLDS}"), "word").take(max_words)
-    return [
-        frozenset(row.word for row in words if row[f"clean_{n}"] > row[f"toxic_{n}"] and not own.get(row.word))
-        for n, own in enumerate(weights)
-    ]
+    mostly_clean = F.array(*(F.expr(f"clean_{n} > toxic_{n}") for n in range(len(weights))))
+    words = near.where("near").select("word", mostly_clean).collect()
+    return [frozenset(word for word, clean in words if clean[n] and not own.get(word)) for n, own in enumerate(weights)]

@@ -119,6 +119,14 @@ def test_a_rarer_insult_seen_only_beside_stronger_ones_is_learned(spark):
     assert [hit.term for hit in hits] == ["dolthead"]
 
 
+def test_every_clean_neighbour_of_a_term_is_harmless(spark):
+    # Made-up words, each two edits from the insult.
+    letters = [chr(ord("一") + n) for n in range(320)]
+    clean = [" ".join(f"nincompo{one}{other}" for other in letters) for one in letters]
+    lexicon = fitted(spark, [f"{prose(n, 20)} nincompoop" for n in range(20)], clean).lexicon
+    assert lexicon.weights["nincompoop"] and len(lexicon.read(" ".join(clean).encode())[1]) == 0
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     rows = assert_extends(MODEL.score(odd_docs), odd_docs, ["score", "hits"])
     assert {(round(row.score, 3), len(row.hits)) for row in rows} == {(0.047, 0)}
