@@ -1,5 +1,6 @@
 """Parquet tables that take changes in named batches, and come to no harm if a batch is repeated."""
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -64,15 +65,14 @@ class MergeTable:
     """A table to which a batch adds only its changes: the rows it inserts and the keys it deletes.
 
     A batch writes these to a new folder, then one small commit file. That file is also the record that the batch
-    is applied, so a stop at any point leaves either the old table or the new one. Reading lays the changes over
-    the hash buckets that `compact` last wrote. There must be one writer at a time. Nothing is ever deleted;
-    `unused_files` lists what a retention job may remove.
+    is applied, so a stop at any point leaves either the old table or the new one. Reading resolves the folders with
+    one join on key and batch number. Rows are rewritten only when `compact` is called. There must be one writer at
+    a time. Nothing is ever deleted; `unused_files` lists what a retention job may remove.
 
     Args:
         bucket_by: after `compact`, rows that agree in these columns lie in one file.
-        min_buckets: the number of buckets starts here, and doubles as the rows require.
+        min_buckets: `compact` writes this many buckets, or more if the rows require it.
         sort_by: the order within a file, after `bucket_by`.
-        max_changes: more sets of changes than this are merged, so that reading stays cheap.
     """
 
     def __init__(
@@ -82,7 +82,6 @@ class MergeTable:
         bucket_by: Sequence[str],
         min_buckets: int = 1,
         sort_by: Sequence[str] = (),
-        max_changes: int = 16,
     ) -> None:
         self._spark = spark
         self._commits = Location(spark, path) / "commits"
@@ -90,7 +89,6 @@ class MergeTable:
         self._bucket_by = list(bucket_by)
         self._min_buckets = min_buckets
         self._order = [*bucket_by, *sort_by]
-        self._max_changes = max_changes
 
     def _commit_files(self) -> dict[str, str]:
         return {found[1]: found[0] for found in map(_COMMIT_FILE.fullmatch, self._commits.children()) if found}
@@ -160,17 +158,14 @@ class MergeTable:
             "properties": dict(properties or {}),
         }
         self._record(batch, commit)
-        if len(commit["changes"]) > self._max_changes:
-            self._merge_changes(commit)
 
     def compact(self) -> None:
         """Fold all changes into the buckets, rewriting only those that they touch."""
         commit = self._commit()
         if not commit["changes"]:
             return
-        n_buckets, n_rows = commit["n_buckets"] or self._min_buckets, self.read().count()
-        while n_rows > n_buckets * _MAX_ROWS_PER_BUCKET:
-            n_buckets *= 2
+        needed = math.ceil(self.read().count() / _MAX_ROWS_PER_BUCKET)
+        n_buckets = max(commit["n_buckets"] or self._min_buckets, needed)
 
         files, deleted, untouched = commit["files"], self._deleted(commit), {}
         if files and n_buckets == commit["n_buckets"] and set(self._bucket_by) <= set(deleted.columns):
@@ -187,14 +182,6 @@ class MergeTable:
         files = {str(int(part[1])): f"{name}/{part[0]}" for part in parts} | untouched
         self._record(name, commit | {"n_buckets": n_buckets, "files": files, "changes": []})
 
-    def _merge_changes(self, commit: dict) -> None:
-        """Compact if the changes are a good part of the table, and otherwise only make them one set."""
-        if 4 * self._inserted(commit).count() >= self._read(commit, commit["files"].values()).count():
-            self.compact()
-            return
-        name, deleted = _unique(_UPKEEP), self._deleted(commit).drop("_deleted_in")
-        self._record(name, commit | {"changes": [self._write_changes(name, self._overlaid(commit, []), deleted)]})
-
     def _write_changes(self, batch: Batch, insert: DataFrame, delete: DataFrame | Callable | None) -> list[str | None]:
         """The folders of the inserted rows and of the deleted keys."""
         name = _unique(batch)
@@ -214,18 +201,24 @@ class MergeTable:
         paths = [f"{self._data.path}/{file}" for file in files]
         return self._spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*paths)
 
+    def _numbered(self, folders: Mapping[str, int], schema: StructType, column: str) -> DataFrame:
+        """The rows of any number of folders in one scan, each with its folder's number."""
+        rows = self._spark.read.schema(schema).parquet(*(f"{self._data.path}/{folder}" for folder in folders))
+        numbers = ", ".join(f"'{folder}', {number}" for folder, number in folders.items())
+        own_folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+        return rows.withColumn(column, F.expr(f"map({numbers})[{own_folder}]"))
+
     def _inserted(self, commit: dict) -> DataFrame:
-        numbered = enumerate(commit["changes"], 1)
-        return stack(self._read(commit, [rows]).withColumn("_written_in", F.lit(n)) for n, (rows, _) in numbered)
+        folders = {rows: n for n, (rows, _) in enumerate(commit["changes"], 1)}
+        return self._numbered(folders, StructType.fromJson(commit["schema"]), "_written_in")
 
     def _deleted(self, commit: dict) -> DataFrame | None:
         """Each deleted key, with the number of the last set of changes that deleted it."""
-        paths = {n: f"{self._data.path}/{keys}" for n, (_, keys) in enumerate(commit["changes"], 1) if keys}
-        if not paths:
+        folders = {keys: n for n, (_, keys) in enumerate(commit["changes"], 1) if keys}
+        if not folders:
             return None
-        schema = self._spark.read.parquet(paths[max(paths)]).schema
-        reader = self._spark.read.schema(schema)
-        keys = stack(reader.parquet(path).withColumn("_deleted_in", F.lit(n)) for n, path in paths.items())
+        schema = self._spark.read.parquet(f"{self._data.path}/{max(folders, key=folders.get)}").schema
+        keys = self._numbered(folders, schema, "_deleted_in")
         return unpartitioned(keys.groupBy(*schema.names).agg(F.max("_deleted_in").alias("_deleted_in")))
 
     def _overlaid(self, commit: dict, files: Iterable[str]) -> DataFrame:

@@ -71,19 +71,27 @@ def test_compaction_rewrites_only_the_buckets_that_changes_touch(spark, tmp_path
     assert table.read().count() == 0
 
 
-def test_changes_are_merged_as_they_pile_up_and_buckets_follow_the_rows(spark, tmp_path, monkeypatch):
+def test_changes_are_resolved_as_they_pile_up_and_buckets_follow_the_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batched, "_MAX_ROWS_PER_BUCKET", 30)
-    table, rows = MergeTable(spark, str(tmp_path), ["id"], max_changes=2), {}
+    table, rows = MergeTable(spark, str(tmp_path), ["id"]), {}
     for batch, ids in enumerate([range(100), [1], [2, 100], [1, 3], [3], [4], [1]]):
         gone = frame_of(spark, [(key,) for key in (*ids, 50 + batch)], "id int")
         table.merge(batch, delete=gone, insert=frame_of(spark, [(key, batch) for key in ids], "id int, batch int"))
         rows = {key: value for key, value in rows.items() if key != 50 + batch} | dict.fromkeys(ids, batch)
         assert_rows(table.read(), list(rows.items()))
-    assert table.batches() == list("0123456") and len(list(tmp_path.glob("commits/*upkeep*.json"))) == 2
+    assert table.batches() == list("0123456") and len(list(tmp_path.glob("commits/*upkeep*.json"))) == 0
     table.compact()
     assert len(table.read().inputFiles()) == 4
 
 
+def test_many_batches_rewrite_nothing(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path / "a table"), ["id"])
+    for n in range(18):
+        table.upsert(f"März-{n}", spark.sql(f"SELECT {n % 3} AS id, {n} AS value"), ["id"])
+    assert_rows(table.read(), [(0, 15), (1, 16), (2, 17)])
+    assert table.unused_files() == []
+
+
 def test_late_logs_cost_their_own_rows_and_one_compaction(spark, sample_dir, tmp_path):
     late_data.merge_late_logs(spark, sample_dir, str(tmp_path))
     files = tmp_path.glob("tagged_logs/data/*/*.parquet")
