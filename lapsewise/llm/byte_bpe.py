@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.word_table import WordTable
-from lapsewise.llm.workers import ship_library, with_block_results
+from lapsewise.llm.workers import with_block_results
+from lapsewise.sources.shipping import ship_library
 
 # The split that goes with the public 50,000-token byte vocabularies: contractions, letters, digits, marks, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

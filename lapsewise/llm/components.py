@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.workers import ship_library
 from lapsewise.operators.skew import unpartitioned
 from lapsewise.sources.scratch import materialize
+from lapsewise.sources.shipping import ship_library
 
 _LINKS_IN_MEMORY = 1_000_000
 

@@ -12,8 +12,9 @@ from xxhash import xxh32_intdigest
 
 from lapsewise.llm.learning import fit_logistic, labelled_sample, sigmoid
 from lapsewise.llm.text_counts import TextCounts, count_text
-from lapsewise.llm.workers import ship_library, utf8, with_text_results
+from lapsewise.llm.workers import utf8, with_text_results
 from lapsewise.sources.scratch import materialize
+from lapsewise.sources.shipping import ship_library
 
 HASH_BITS = 18
 WORD_NGRAMS = (1, 2)

@@ -29,9 +29,10 @@ from xxhash import xxh64_intdigest
 from lapsewise.llm import perfect_hash
 from lapsewise.llm.perfect_hash import PILOT
 from lapsewise.llm.vocabularies import TextEncoder
-from lapsewise.llm.workers import blocks, ship_library, utf8
+from lapsewise.llm.workers import blocks, utf8
 from lapsewise.sources.files import Location
 from lapsewise.sources.scratch import materialize
+from lapsewise.sources.shipping import ship_library
 
 # `offset` and `n_tokens` count ids, not bytes.
 RECORD = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4")])

@@ -1,52 +1,29 @@
 """Running Python over texts on the executors, in Arrow batches of bounded size."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from lapsewise.sources.files import Location
-from lapsewise.sources.scratch import scratch_folder
+from lapsewise.sources.shipping import ship_library
 
 BLOCK_BYTES = 2**18
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_supplied_contexts = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on present and future executors, once per application."""
-    context = spark.sparkContext
-    if context in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-    target = Location(spark, scratch_folder(spark, _PACKAGE.name) + ".zip")
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.qualified())
-    _supplied_contexts.add(context)
-
 
 def utf8(text: str = "text") -> Column:
     """The bytes of a text column, and none for null."""
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
 
 
-def blocks(sizes: np.ndarray) -> Iterator[slice]:
-    """Cut rows of these sizes into runs of about `BLOCK_BYTES`, so that what is derived from a run fits in memory."""
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES, prepend=-1))
+def blocks(sizes: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Cut rows of these sizes into runs of about `block_bytes`, so that what is derived from a run fits in memory."""
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // block_bytes, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)]))
 
 
@@ -74,3 +51,22 @@ def with_text_results(
 ) -> DataFrame:
     """`with_block_results` for a function of one text."""
     return with_block_results(docs, lambda texts: list(map(describe, texts)), schema, text)
+
+
+def with_array_results(
+    docs: DataFrame, describe: Callable[[pa.Array], Sequence[pa.Array]], schema: str, block_bytes: int
+) -> DataFrame:
+    """`with_block_results` for a function from an Arrow array of texts to an array per column, in larger blocks."""
+    ship_library(docs.sparkSession)
+    result_type = StructType.fromDDL(schema)
+    fields = list(to_arrow_type(result_type))
+
+    @F.arrow_udf(result_type)
+    def describe_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for block in blocks(pc.binary_length(texts).to_numpy(), block_bytes):
+                yield pa.StructArray.from_arrays(describe(texts[block]), fields=fields)
+            pa.default_memory_pool().release_unused()
+
+    result = describe_texts(utf8())
+    return docs.withColumns({name: result[name] for name in result_type.names})
