@@ -17,7 +17,10 @@ JOBS = {
         queries.source_mix,
         queries.chat_training_text,
         queries.byte_pair_round_trip,
+        queries.word_pair_round_trip,
+        queries.tokenizer_alignment,
         queries.token_store_checksums,
+        queries.whitened_embeddings,
     )
 }
 
@@ -26,7 +29,7 @@ def main(arguments: list[str] | None = None) -> None:
     """Run one job."""
     parser = argparse.ArgumentParser(prog="lapsewise.llm", description=__doc__)
     parser.add_argument("job", choices=JOBS)
-    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet or conversations.parquet")
+    parser.add_argument("data_dir", help="the folder with the tables: documents, labels, conversations or embeddings")
     parser.add_argument("result_dir", help="a new folder")
     options = parser.parse_args(arguments)
     JOBS[options.job](start_session(), options.data_dir).write.parquet(options.result_dir)

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.llm.alignment import TokenAligner, link_counts, with_link_support
 from lapsewise.llm.byte_bpe import BytePairCodec
+from lapsewise.llm.byte_tokenizers import ByteTokenizer
 from lapsewise.llm.chat import ChatTemplate, events_from_turns, format_chats
 from lapsewise.llm.exact_dedup import ExactDeduplicator
 from lapsewise.llm.licenses import LicenseIndex
@@ -14,6 +16,8 @@ from lapsewise.llm.simhash import SimHash
 from lapsewise.llm.token_store import TokenStore
 from lapsewise.llm.toxicity import ToxicityModel
 from lapsewise.llm.vocabularies import TextEncoder, vocabulary_path
+from lapsewise.llm.whitening import DistinctVectors, Whitening
+from lapsewise.llm.word_bpe import WordPairCodec
 from lapsewise.sources.scratch import materialize, output_folder
 from lapsewise.sources.tables import table_path
 
@@ -29,6 +33,11 @@ MIX_OPTIONS = {"total_share": 1.5, "max_repeats": 2.0}
 
 END_OF_DOCUMENT_ID = 1
 
+WHITENED_COMPONENTS = 32
+
+# An embedding in whole steps of 1/64, far from the origin. An entry is null if it is not finite or too large for that.
+_QUANTIZED = "transform(embedding, c -> if(abs(double(c)) < 1e17, floor(64 * double(c)) + 1000000, NULL))"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus."""
@@ -126,3 +135,60 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Encode every document into byte-pair ids and decode it again, and give the digests of both."""
     encoded = with_round_trip(read_documents(spark, data_dir), tokenizer_dir)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = WHITENED_COMPONENTS) -> DataFrame:
+    """Whiten the quantized `embeddings`, and list each usable row's value on each leading component.
+
+    `deviation` is the squared distance from the mean times `n` squared, exactly; null if that exceeds 64 bits.
+    """
+    rows = spark.read.parquet(table_path(data_dir, "embeddings")).selectExpr("vec_id", f"{_QUANTIZED} AS x")
+    vectors = DistinctVectors.of(rows, "x")
+    model = Whitening.fit(vectors, n_components)
+    whitened, n = model.whiten(vectors), F.lit(model.moments.n).cast("long")
+
+    # n * x - S, with the whole part of the mean taken out first so that no step is larger than the result.
+    wholes, rests = (F.lit([divmod(total, model.moments.n)[part] for total in model.moments.sums]) for part in (0, 1))
+    steps = F.zip_with("x", wholes.cast("array<long>"), lambda x, whole: F.try_multiply(F.try_subtract(x, whole), n))
+    gaps = F.zip_with(steps, rests.cast("array<long>"), lambda step, rest: F.try_subtract(step, rest))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+    joined = whitened.join_back(rows.withColumn("deviation", deviation), "x", "whitened")
+    return joined.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("index")].alias("explained"),
+        F.lit(whitened.moments().identity_error).alias("identity_error"),
+    )
+
+
+def word_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document through a lexicon of the corpus's frequent words, decode it, and give both digests."""
+    docs = read_documents(spark, data_dir)
+    codec = WordPairCodec.compile(vocabulary_path("word_bpe_49k.json", tokenizer_dir), docs)
+    return codec.round_trip(docs).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(token_ids::array<string>, ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document's byte-level tokens with its SentencePiece tokens, and rate its links against the corpus."""
+    files = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    aligner = TokenAligner(*(ByteTokenizer.load(vocabulary_path(name, tokenizer_dir)) for name in files))
+    sizes = ("n_a", "n_b", "n_groups")
+    aligned = aligner.align(read_documents(spark, data_dir), [*sizes, "links", "groups"])
+    stored = materialize(aligned.select("doc_id", *sizes, "links", F.sha2("groups", 256).alias("digest")), "links")
+    return with_link_support(stored, link_counts(stored)).selectExpr(
+        "doc_id",
+        *sizes,
+        "bigint(size(links)) AS n_links",
+        "n_best",
+        "count_sum",
+        "if(n_groups > 0, digest, '') AS groups_sha256",
+    )

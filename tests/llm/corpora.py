@@ -30,6 +30,20 @@ def junk(seed: int, n_words: int = 120) -> str:
     return "### ".join(words) if seed % 2 else "!! ".join(words).upper()
 
 
+def scrambled_texts(seed: int, n_texts: int) -> list[str]:
+    """Short texts of whatever trips a tokenizer up: contractions, kinds of white space, accents and any code point."""
+    draws = random.Random(seed)
+    combining, spaces = [0x301, 0x327, 0x338, 0x1100, 0x1161], [0x0B, 0x1C, 0x85, 0xA0, 0x2003, 0x3000]
+    bits = [*"'''strevmlld  \t\n\r\x00.,;!)1٣²İıΣẞÅé東🙂", *map(chr, combining + spaces)]
+    bits += ["'ll", "'RE", "the", " and", "aaaa", "    ", "<|endoftext|>", "<|startoftext|>", "<s>", "</w>", "<0x0A>"]
+
+    def bit() -> str:
+        code = draws.randrange(draws.choice([0x250, 0x3000, 0x20000, 0x110000]))
+        return draws.choice(bits) if draws.random() < 0.85 or 0xD800 <= code < 0xE000 else chr(code)
+
+    return ["".join(bit() for _ in range(draws.randrange(30))) for _ in range(n_texts)]
+
+
 ODD_ROWS = [
     (1, None, "web"),
     (2, "", None),
