@@ -27,6 +27,7 @@ from lapsewise.rules import DEFAULT_RULES, StudyRules
 from lapsewise.runtime import start_session
 from lapsewise.sources.csv_by_header import convert_by_header, read_delivery
 from lapsewise.sources.layouts import MAX_KEYS_PER_FILE, KeyedLayout
+from lapsewise.sources.record_cutting import MAX_RECORD_BYTES
 from lapsewise.sources.scratch import checkpoint_root
 from lapsewise.streaming import jobs, monitors
 
@@ -83,13 +84,15 @@ def _run_study(options: argparse.Namespace) -> None:
         cohort_size=options.cohort_size,
         strict=options.strict,
         with_late_rows=options.with_late_rows,
+        multi_line=options.multi_line,
     )
     print("ran:", ", ".join(study.run(options.stage)) or "nothing, all is up to date")
 
 
 def _convert(options: argparse.Namespace) -> None:
-    lines = read_delivery(_session(options), options.csv_dir)
-    for table in convert_by_header(lines, options.output_dir, quarantine_path(options.output_dir, "rejected_records")):
+    records = read_delivery(_session(options), options.csv_dir, max_record_bytes=options.max_record_bytes)
+    quarantine = quarantine_path(options.output_dir, "rejected_records")
+    for table in convert_by_header(records, options.output_dir, quarantine):
         print(f"{table.name}:", ", ".join(f"{column.stored_name} {column.stored_type}" for column in table.columns))
 
 
@@ -136,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("input_dir")
     study.add_argument("output_dir")
     study.add_argument("--csv", action="store_true", help="the input tables are CSV files")
+    study.add_argument("--multi-line", action="store_true", help="their quoted fields may span lines")
     study.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
     study.add_argument("--strict", action="store_true", help="stop at rejected lines and invalid dates")
     for name, default in DEFAULT_RULES.as_text().items():
@@ -153,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     convert.set_defaults(run=_convert)
     convert.add_argument("csv_dir", help="holds a file or a folder of files for each table")
     convert.add_argument("output_dir")
+    convert.add_argument("--max-record-bytes", type=int, default=MAX_RECORD_BYTES, help="of a record of several lines")
 
     stream = commands.add_parser("stream", parents=[spark], help="process the files that land in a folder")
     stream.set_defaults(run=_run_stream)

@@ -14,7 +14,9 @@ from lapsewise.operators.sessions import sessionize
 from lapsewise.operators.training import churn_training_table
 from lapsewise.rules import DEFAULT_RULES, StudyRules
 from lapsewise.runtime import run_concurrently
-from lapsewise.sources.csv_files import convert_lines, csv_path, read_lines
+from lapsewise.sources.csv_files import convert_lines, convert_records, read_lines
+from lapsewise.sources.csv_parts import csv_path
+from lapsewise.sources.csv_records import steady_splits
 from lapsewise.sources.layouts import DEFAULT_LAYOUT, KeyedLayout
 from lapsewise.sources.schemas import CSV_TABLES, DATE_NUMBER_COLUMNS
 from lapsewise.sources.tables import table_path, write_table
@@ -29,18 +31,24 @@ def quarantine_path(output_dir: str, name: str) -> str:
     return table_path(f"{output_dir}/quarantine", name)
 
 
-def convert_delivery(spark: SparkSession, csv_dir: str, output_dir: str, strict: bool = False) -> dict[str, DataFrame]:
+def convert_delivery(
+    spark: SparkSession, csv_dir: str, output_dir: str, strict: bool = False, multi_line: bool = False
+) -> dict[str, DataFrame]:
     """Convert the CSV files of the four source tables to Parquet, and return the stored tables by name.
 
-    Lines that do not fit their table go to quarantine; with `strict` they stop the job.
+    Each line is a record, unless quoted fields are `multi_line`. Lines that do not fit their table go to quarantine;
+    with `strict` they stop the job.
     """
 
     def convert(name: str) -> DataFrame:
-        lines = read_lines(spark, csv_path(csv_dir, name))
-        quarantine = quarantine_path(output_dir, f"{name}_lines")
-        return convert_lines(lines, CSV_TABLES[name], table_path(output_dir, name), quarantine, strict)
-
-    return dict(zip(CSV_TABLES, run_concurrently(spark, convert, CSV_TABLES)))
+        path, schema = csv_path(csv_dir, name), CSV_TABLES[name]
+        targets = table_path(output_dir, name), quarantine_path(output_dir, f"{name}_lines")
+        if multi_line:
+            return convert_records(spark, path, schema, *targets, strict)
+        return convert_lines(read_lines(spark, path), schema, *targets, strict)
+
+    with steady_splits(spark):
+        return dict(zip(CSV_TABLES, run_concurrently(spark, convert, CSV_TABLES)))
 
 
 def store_clean_transactions(transactions: DataFrame, output_dir: str, rules: StudyRules = DEFAULT_RULES) -> DataFrame:

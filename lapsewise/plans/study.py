@@ -12,7 +12,7 @@ from lapsewise.plans import modelling, preparation
 from lapsewise.plans.modelling import BASELINE_FOLDS, BASELINE_SUMMARY, IMPORTANCES, MODEL_FOLDS, MODEL_SUMMARY, SCORES
 from lapsewise.plans.preparation import SESSIONS, TAGGED_LOGS, TRAINING_TABLE
 from lapsewise.rules import DEFAULT_RULES, StudyRules
-from lapsewise.sources.csv_files import csv_path
+from lapsewise.sources.csv_parts import csv_path
 from lapsewise.sources.files import Location, fingerprint
 from lapsewise.sources.layouts import DEFAULT_LAYOUT, KeyedLayout
 from lapsewise.sources.schemas import CSV_TABLES
@@ -52,6 +52,7 @@ class Study:
 
     Attributes:
         from_csv: the input is `<table>.csv`, for the 'convert' stage, and not `<table>.parquet`.
+        multi_line: quoted fields in those CSV files may span lines.
         cohort_size: train on that many random users, for a quick trial, and not on all.
         strict: stop at rejected CSV lines and invalid dates, which are otherwise only reported.
         with_late_rows: take the late deliveries in `input_dir` together with the transactions and the logs.
@@ -67,6 +68,7 @@ class Study:
     cohort_size: int | None = None
     strict: bool = False
     with_late_rows: bool = False
+    multi_line: bool = False
 
     @property
     def stages(self) -> list[str]:
@@ -131,7 +133,7 @@ class Stage:
 
 
 def _convert(study: Study) -> None:
-    preparation.convert_delivery(study.spark, study.input_dir, study.output_dir, study.strict)
+    preparation.convert_delivery(study.spark, study.input_dir, study.output_dir, study.strict, study.multi_line)
 
 
 def _sessions(study: Study, transactions: DataFrame) -> None:
@@ -160,7 +162,7 @@ def _score(study: Study, table: DataFrame, sessions: DataFrame, tagged_logs: Dat
 
 
 STAGES = {
-    "convert": Stage(_convert, (), tuple(CSV_TABLES), ("strict",)),
+    "convert": Stage(_convert, (), tuple(CSV_TABLES), ("strict", "multi_line")),
     "sessions": Stage(_sessions, ("user_transactions",), (SESSIONS,), ("rules", "strict")),
     "logs": Stage(_logs, ("user_logs", SESSIONS), (TAGGED_LOGS,), ("log_layout", "strict")),
     "training": Stage(_training, (SESSIONS, TAGGED_LOGS, "members"), (TRAINING_TABLE,), ("rules", "cohort_size")),

@@ -14,7 +14,8 @@ from lapsewise.operators.training import churn_training_table, with_member_attri
 from lapsewise.plans.preparation import SESSIONS, TAGGED_LOGS, TRAINING_TABLE, quarantine_path
 from lapsewise.plans.study import finished_table, stored_rules
 from lapsewise.rules import DEFAULT_RULES, StudyRules
-from lapsewise.sources.csv_files import lines_of_unknown_tables, write_delivery
+from lapsewise.sources.csv_files import lines_of_unknown_tables
+from lapsewise.sources.csv_parts import write_delivery
 from lapsewise.sources.layouts import on_all_cores
 from lapsewise.sources.schemas import CSV_TABLES
 from lapsewise.sources.scratch import materialize

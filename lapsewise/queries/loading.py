@@ -9,7 +9,8 @@ from lapsewise.operators.frames import constants, stack
 from lapsewise.plans.preparation import convert_delivery, quarantine_path, store_clean_transactions
 from lapsewise.queries.inputs import dated_logs_of, unpack_archive
 from lapsewise.sources.csv_by_header import convert_by_header, read_delivery
-from lapsewise.sources.csv_files import folder_label, infer_columns, rejected_lines, write_files
+from lapsewise.sources.csv_files import infer_columns, rejected_lines
+from lapsewise.sources.csv_parts import folder_label, write_files
 from lapsewise.sources.layouts import MAX_KEYS_PER_FILE, KeyedLayout, write_in_order
 from lapsewise.sources.schemas import CSV_TABLES, DATE_NUMBER_COLUMNS, PLAY_COUNTS
 from lapsewise.sources.scratch import output_folder
@@ -36,11 +37,9 @@ def csv_convert_by_header(spark: SparkSession, data_dir: str, output_dir: str |
     write_files(archive, f"{output_dir}/delivery", table="source_table", file="file_name")
 
     folder = F.format_string("table=%s/file=%s", folder_label("source_table"), folder_label("file_name"))
-    delivered_as = archive.select("source_table", "file_name").distinct().withColumn("folder", folder)
-    lines = read_delivery(spark, f"{output_dir}/delivery")
-    lines = lines.select(F.substring_index("file_name", "/", 2).alias("folder"), "line_no", "line_text")
-    named = lines.join(delivered_as, "folder").drop("folder")
-    tables = convert_by_header(named, output_dir, quarantine_path(output_dir, "rejected_records"))
+    delivered_as = archive.select("source_table", "file_name").distinct().withColumn("path", folder)
+    records = read_delivery(spark, f"{output_dir}/delivery", delivered_as)
+    tables = convert_by_header(records, output_dir, quarantine_path(output_dir, "rejected_records"))
     return stack([constants(spark, [], _CELL), *(table.cells() for table in tables)])
 
 

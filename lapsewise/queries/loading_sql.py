@@ -98,11 +98,13 @@ FROM ({DATED_LOGS})
 
 # For files in which no record spans lines.
 VALUES_BY_HEADER = f"""
-WITH records AS (
-    SELECT source_table, file_name, row_number() OVER file AS line_no, line_text, fields,
-           first(line_text) OVER file AS header, first(fields) OVER file AS names
-    FROM (SELECT *, {_FIELDS} AS fields FROM csv_lines)
-    WINDOW file AS (PARTITION BY source_table, file_name ORDER BY line_no, line_id)
+WITH lines AS (
+    SELECT * REPLACE (row_number() OVER (PARTITION BY source_table, file_name ORDER BY line_no, line_id) AS line_no),
+           {_FIELDS} AS fields
+    FROM csv_lines
+), records AS (
+    SELECT *, first(line_text) OVER file AS header, first(fields) OVER file AS names FROM lines WHERE line_text != ''
+    WINDOW file AS (PARTITION BY source_table, file_name ORDER BY line_no)
 ), cells AS (
     SELECT source_table, file_name, line_no, column_name, nullif(fields[list_position(names, column_name)], '') AS field
     FROM records JOIN (SELECT DISTINCT source_table, unnest(names) AS column_name FROM records) USING (source_table)

@@ -1,8 +1,4 @@
-"""Converting CSV files of any tables without a declared schema: columns by header, types from all values.
-
-A record ends at LF or CRLF outside quotes, so a quoted field may span lines. Large files are still read in parallel:
-whether a line begins inside quotes follows from a running count of the quotes before it.
-"""
+"""Converting CSV files of any tables without a declared schema: columns by header, types from all values."""
 
 from collections import defaultdict
 from dataclasses import dataclass
@@ -11,13 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.functions.csv_fields import TYPES, split_fields, type_number
+from lapsewise.functions.csv_fields import TYPES, quoting_fault, split_fields, type_number
 from lapsewise.functions.text import quoted
-from lapsewise.operators.ordering import sorted_slices, with_preceding_totals
-from lapsewise.operators.skew import unpartitioned
 from lapsewise.runtime import run_concurrently
-from lapsewise.sources.csv_files import folder_label, numbered_lines, read_lines
+from lapsewise.sources.csv_parts import folder_label
+from lapsewise.sources.csv_records import read_records
 from lapsewise.sources.files import Location
+from lapsewise.sources.record_cutting import MAX_RECORD_BYTES, RecordLimits
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import table_path, write_table
 
@@ -60,32 +56,41 @@ class ConvertedTable:
         return self.rows.select(F.lit(self.name).alias("source_table"), *origin, cells)
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all files in a folder, with each file's path below it as `file_name`.
+def read_delivery(
+    spark: SparkSession, folder: str, delivered_as: DataFrame | None = None, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """The `read_records` of all files in a folder, with each file's path below it as `file_name`.
 
-    `source_table` is the name of the file or subfolder at the top, without `.csv`.
+    `source_table` is the name of the file or subfolder at the top, without `.csv`. To have other names, list them in
+    `delivered_as` beside each such `path`.
     """
     depth = len(list(filter(None, Location(spark, folder).qualified().split("/"))))
     below = F.regexp_replace("file_name", f"^([^/]+/+){{{depth}}}", "")
-    lines = numbered_lines(read_lines(spark, folder, line_end="\n"))
-    named = lines.withColumn("file_name", F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))))
-    return named.withColumn("source_table", F.regexp_replace("file_name", r"(?s)(\.csv)?(/.*|$)", ""))
 
+    def named(files: DataFrame) -> DataFrame:
+        files = files.withColumn("file_name", F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))))
+        if delivered_as is not None:
+            return files.withColumnRenamed("file_name", "path").join(delivered_as, "path").drop("path")
+        return files.withColumn("source_table", F.regexp_replace("file_name", r"(?s)(\.csv)?(/.*|$)", ""))
+
+    return read_records(spark, folder, RecordLimits(max_bytes=max_record_bytes), named)
 
-def convert_by_header(lines: DataFrame, output_dir: str, quarantine_path: str) -> list[ConvertedTable]:
-    """Write a typed Parquet table for each `source_table` of numbered lines, in place of any earlier one.
 
-    A file's first record is its header. A table has every column that any of its files names, null where a field is
-    empty or absent; of a name that a header repeats, the first counts. Empty records and repeated headers are skipped.
-    Records with another number of fields go to quarantine, with their file and first line.
+def convert_by_header(records: DataFrame, output_dir: str, quarantine_path: str) -> list[ConvertedTable]:
+    """Write a typed Parquet table for each `source_table` of `read_delivery`, in place of any earlier one.
+
+    Empty records are skipped, and a file's first other one is its header, whose repeats are skipped too. A table has
+    every column that any of its files names, null where a field is empty or absent; of a name that a header repeats,
+    the first counts. Records with faulty quoting or another number of fields go to quarantine, with their file and
+    first line.
     """
-    records = materialize(_records(lines), "records")
-    headers = records.where("line_no = 1").selectExpr(*_FILE, "record AS header", f"{split_fields('record')} AS names")
-    content = records.join(unpartitioned(headers), _FILE).where("record NOT IN ('', header)")
+    filled = records.where("record != ''")
+    headers = _headers(filled)
+    content = filled.join(headers, _FILE).where("record != header")
     split = content.withColumn("fields", F.expr(split_fields("record")))
-    misfits = split.where("size(fields) != size(names)")
-    write_table(misfits.selectExpr(*_FILE, "line_no", "record", "'field_count' AS reason"), quarantine_path)
-    accepted = split.where("size(fields) = size(names)")
+    fault = F.expr(f"coalesce({quoting_fault('record')}, if(size(fields) = size(names), NULL, 'field_count'))")
+    write_table(split.select(*_FILE, "line_no", "record", fault.alias("reason")).dropna(), quarantine_path)
+    accepted = split.where(fault.isNull())
 
     def write(layout: tuple[tuple[str, str], list[ConvertedColumn]]) -> ConvertedTable:
         (table, label), columns = layout
@@ -95,23 +100,15 @@ def convert_by_header(lines: DataFrame, output_dir: str, quarantine_path: str) -
         named = rows.toDF(*ORIGIN, *(column.stored_name for column in columns))
         return ConvertedTable(table, columns, write_table(named, table_path(output_dir, label)))
 
-    return run_concurrently(lines.sparkSession, write, _layouts(headers, accepted).items())
-
+    return run_concurrently(records.sparkSession, write, _layouts(headers, accepted).items())
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Each `record` with the `line_no` at which it starts. Only records of several lines are shuffled together."""
-    quotes = """(length(line_text) - length(replace(line_text, '"')))"""
-    counted = with_preceding_totals(sorted_slices(lines, [*_FILE, "line_no"]), _FILE, {"n_quotes": quotes})
-    starts, ends = "n_quotes % 2 = 0", f"(n_quotes + {quotes}) % 2 = 0"
-    whole = counted.where(f"{starts} AND {ends}").select(*_FILE, "line_no", "line_text")
 
-    pieces = with_preceding_totals(counted.where(f"NOT ({starts} AND {ends})"), _FILE, {"record_no": f"int({ends})"})
-    joined = pieces.groupBy(*_FILE, "record_no").agg(
-        F.min("line_no").alias("line_no"),
-        F.expr(r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n') AS line_text"),
-    )
-    record = F.regexp_replace("line_text", r"\r\z", "").alias("record")
-    return whole.unionByName(joined.drop("record_no")).select(*_FILE, "line_no", record)
+def _headers(records: DataFrame) -> DataFrame:
+    """Each file's first record, as `header` and as `names`. Only the tops of the files are compared by their text."""
+    (latest,) = records.groupBy(*_FILE).agg(F.min("line_no").alias("line_no")).agg(F.max("line_no")).first()
+    tops = records.where(F.col("line_no") <= F.lit(latest)).groupBy(*_FILE)
+    headers = tops.agg(F.min_by("record", "line_no").alias("header"))
+    return materialize(headers.withColumn("names", F.expr(split_fields("header"))), "headers")
 
 
 def _layouts(headers: DataFrame, accepted: DataFrame) -> dict[tuple[str, str], list[ConvertedColumn]]:

@@ -86,7 +86,7 @@ def test_files_of_any_table_are_converted_by_header(spark, tmp_path, as_if_large
     assert_rows(rejected, [("notes", "notes/a+b c.csv", 6, "short,1", "field_count")])
 
 
-def test_conversion_accounts_for_every_line(spark, odd_dir, tmp_path):
+def test_conversion_accounts_for_every_line(spark, odd_dir, as_if_large, tmp_path):
     n_accepted = loading.csv_to_parquet(spark, odd_dir, str(tmp_path)).count()
     n_rejected = sum(file.num_rows for table in (tmp_path / "quarantine").iterdir() for file in _files(table))
     lines = odd_tables()["csv_lines"]
@@ -97,7 +97,7 @@ def test_conversion_accounts_for_every_line(spark, odd_dir, tmp_path):
     rejected = spark.read.parquet(quarantine_path(str(tmp_path), "user_logs_lines")).collect()
     assert rejected
     for line in rejected:
-        assert sent[Path(line.file_name).parent.name.removeprefix("file="), line.line_no] == line.line_text
+        assert sent[Path(line.file_name).name.removeprefix("file="), line.line_no] == line.line_text
 
 
 @pytest.mark.parametrize(
