@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import stack
-from lapsewise.operators.history import decay, holistic, moments, totals, value_counts
+from lapsewise.operators.history import decay, holistic, moments, segments, totals, value_counts
 from lapsewise.operators.history.periods import seen_by
-from lapsewise.operators.history.spec import DAY, KEY, ByValue, Feature, History, Mergeable
+from lapsewise.operators.history.spec import DAY, KEY, ByValue, Feature, History, Mergeable, Ordered, Quantile
 from lapsewise.operators.ordering import number_rows_of_hot_keys
 from lapsewise.operators.skew import split_keys, unpartitioned
+from lapsewise.sources.scratch import materialize
 
 _Method = Callable[[History, DataFrame, Sequence[Feature]], DataFrame]
 
@@ -35,7 +36,9 @@ def _by_method(features: Sequence[Feature]) -> dict[_Method, list[Feature]]:
             groups[holistic.whole_history_aggregates].append(feature)
         elif isinstance(feature.operation, Mergeable):
             groups[totals.merged_aggregates].append(feature)
-        elif isinstance(feature.operation, ByValue):
+        elif isinstance(feature.operation, Ordered):
+            groups[segments.ordered_aggregates].append(feature)
+        elif isinstance(feature.operation, (Quantile, ByValue)):
             groups[value_counts.from_value_counts].append(feature)
         elif feature.operation in _METHODS:
             groups[_METHODS[feature.operation]].append(feature)
@@ -74,14 +77,14 @@ def attach_history(
     Operations skip nulls unless noted:
 
     - sum (0 if all are null), mean, product, min, max, median, mode (the smallest of equally frequent values)
-    - var, std (sample); skew, kurtosis (population, excess)
+    - any `Quantile`; var, std (sample); skew, kurtosis (population, excess)
     - count, null_count, len (all rows)
     - any, all, for booleans (false and true if all are null)
     - first, last: that row's value, even if null
     - n_unique, approx_n_unique: null counts as a value
     - unique, implode: lists of the distinct or of all values, in order, nulls included
     - ewm_mean: the time-decayed mean, see `decay`
-    - the caller's own: a `Mergeable`, a `ByValue`, or any function from a column to a Spark aggregate
+    - the caller's own: a `Mergeable`, `Ordered` or `ByValue`, or any function from a column to a Spark aggregate
     """
     clashes = [name for name, n in Counter([*main.columns, *(f.name for f in features)]).items() if n > 1]
     if clashes:
@@ -94,6 +97,12 @@ def attach_history(
     return joined.select(*dict.fromkeys([key, date, *main.columns]), *(feature.name for feature in features))
 
 
+def backfill(history: History, features: Sequence[Feature], date: str = "as_of_date") -> DataFrame:
+    """`attach_history` for every key and `date` that the history itself has: what was known as each of them began."""
+    own_dates = history.dated_rows().select(history.key, F.col(DAY).alias(date)).distinct()
+    return attach_history(materialize(own_dates, "dates"), history, features, key=history.key, date=date)
+
+
 def unroll_history(main: DataFrame, history: History, columns: Sequence[str], *, key: str, date: str) -> DataFrame:
     """One row per row of `main` and row of its history, with `position`, from 1, and `columns`.
 

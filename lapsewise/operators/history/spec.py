@@ -91,6 +91,23 @@ class Mergeable:
     finish: Callable[[Column], Column]
 
 
+@dataclass(frozen=True)
+class Ordered:
+    """A caller's aggregate that depends on the order of the rows, such as a longest run.
+
+    The feature's column is the summary of a single row, or null to skip that row. If all are skipped, the feature is
+    null. Rows that tie in the history's order are taken in the order of their summaries.
+
+    Attributes:
+        merge: makes the summary of two adjacent stretches of rows from that of the earlier and that of the later.
+            The result must not depend on where a history is cut, and has its fields in the same order.
+        finish: makes the feature from the summary of a whole history.
+    """
+
+    merge: Callable[[Column, Column], Column]
+    finish: Callable[[Column], Column] = lambda summary: summary
+
+
 @dataclass(frozen=True)
 class ByValue:
     """A caller's aggregate over a history's distinct non-null values, given each value and its number of rows."""
@@ -98,7 +115,18 @@ class ByValue:
     aggregate: Callable[[Column, Column], Column]
 
 
-Operation = str | Mergeable | ByValue | Callable[[Column], Column]
+@dataclass(frozen=True)
+class Quantile:
+    """The exact quantile of a history's non-null values at a `share` from 0 to 1, linear between two neighbours."""
+
+    share: float
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.share <= 1:
+            raise ValueError(f"a quantile needs a share from 0 to 1, not {self.share!r}")
+
+
+Operation = str | Quantile | Mergeable | Ordered | ByValue | Callable[[Column], Column]
 
 
 @dataclass(frozen=True, eq=False)
@@ -107,8 +135,8 @@ class Feature:
 
     Attributes:
         column: the name of a history column, or an expression, which needs an `alias`.
-        operation: the name of a built-in operation; a `Mergeable` or `ByValue`, which need an `alias`; or any
-            function from a column to an aggregate, which sees each row once for every later date.
+        operation: the name of a built-in operation; a `Quantile`, `Mergeable`, `Ordered` or `ByValue`, which need an
+            `alias`; or any function from a column to an aggregate, which sees each row once for every later date.
         half_life: for 'ewm_mean' only; days, or text such as '12h', '3d' or '2w'.
         alias: a name for the output column in place of the usual one.
     """
@@ -119,7 +147,8 @@ class Feature:
     alias: str | None = None
 
     def __post_init__(self) -> None:
-        if not self.alias and (isinstance(self.column, Column) or isinstance(self.operation, (Mergeable, ByValue))):
+        is_named = isinstance(self.column, str) and (isinstance(self.operation, str) or callable(self.operation))
+        if not (self.alias or is_named):
             raise ValueError("this feature has no name of its own; give it an alias")
         if self.operation == "ewm_mean" and not 0 < self.half_life_days < math.inf:
             raise ValueError(f"ewm_mean needs a positive half-life, not {self.half_life!r}")

@@ -1,88 +1,88 @@
-"""Features that follow from how often each value occurs: distinct counts, medians, modes and `ByValue` aggregates.
+"""Features that follow from how often each value occurs: distinct counts, quantiles, modes and `ByValue` aggregates.
 
-The history is read once, into a running count per key, value and period. A count holds until the value's next
-period, so each probe's histogram is written out exactly once, and no period is paired with later probes.
+The history is read once, into a count per key, value and period. Only a `ByValue` aggregate needs each probe's whole
+histogram; the work for all others grows with the counts plus the probes.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import each_of, stack
 from lapsewise.operators.history.periods import accumulate, rows_by_period
-from lapsewise.operators.history.spec import DAY, KEY, ByValue, Feature, History
-from lapsewise.operators.ordering import value_at_rank, with_rank_spans
+from lapsewise.operators.history.quantiles import running_quantiles
+from lapsewise.operators.history.spec import DAY, KEY, Feature, History, Quantile
 from lapsewise.operators.skew import unpartitioned
 from lapsewise.sources.scratch import materialize
 
-OPERATIONS = ("n_unique", "median", "mode")
-
-_MODE = ByValue(lambda value, n_rows: F.min_by(value, F.when(n_rows > 0, F.struct(-n_rows, value))))
+# Each feature with the number of its column. Columns differ in type, so values are in `_value_0`, `_value_1` and so on.
+_Numbered = Mapping[Feature, int]
 
 
 def from_value_counts(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """Those features, for each probe that has a history."""
-    number_of = {column: number for number, column in enumerate(dict.fromkeys(f.column for f in features))}
-    by_day = Window.partitionBy(KEY).orderBy(DAY)
-    numbered = probes.withColumns(
-        {"_probe_no": F.row_number().over(by_day), "_n_probes": F.count("*").over(Window.partitionBy(KEY))}
-    )
-    counts = materialize(_running_counts(rows_by_period(history, probes), numbered, list(number_of)), "value-counts")
-
-    def histograms(wanted: list[Feature]) -> DataFrame:
-        own = counts.where(F.col("_column").isin([number_of[feature.column] for feature in wanted])).drop(DAY)
-        held = own.withColumn("_probe_no", F.explode(F.sequence("_probe_no", "_last_probe_no")))
-        return unpartitioned(held.join(unpartitioned(numbered), [KEY, "_probe_no"]))
-
-    counted = [feature for feature in features if feature.operation == "n_unique"]
-    medians = [feature for feature in features if feature.operation == "median"]
-    others = [feature for feature in features if feature not in counted + medians]
-    parts = [
-        *([_distinct_counts(counts, probes, counted, number_of)] if counted else []),
-        *([_medians(histograms(medians), medians, number_of)] if medians else []),
-        *([_aggregates(histograms(others), others, number_of)] if others else []),
-    ]
+    columns = list(dict.fromkeys(feature.column for feature in features))
+    values = (F.when(F.col("_column") == n, F.col(column)).alias(f"_value_{n}") for n, column in enumerate(columns))
+    entries = rows_by_period(history, probes).withColumn("_column", each_of(range(len(columns)), "int"))
+    counts = materialize(entries.groupBy(KEY, DAY, "_column", *values).agg(F.count("*").alias("_n")), "value-counts")
+
+    methods = defaultdict(dict)
+    for feature in features:
+        method = _quantiles if isinstance(feature.operation, Quantile) else OPERATIONS.get(feature.operation, _by_value)
+        methods[method][feature] = columns.index(feature.column)
+    parts = (method(counts.where(F.col("_column").isin(*own.values())), probes, own) for method, own in methods.items())
     return stack(parts).groupBy(KEY, DAY).agg(*(F.first(f.name, ignorenulls=True).alias(f.name) for f in features))
 
 
-def _running_counts(rows: DataFrame, numbered_probes: DataFrame, columns: list[str]) -> DataFrame:
-    """Per key, `_column` number, value and period: `n_rows` so far, which holds up to `_last_probe_no`.
+def _same_value(counts: DataFrame) -> list[str]:
+    return counts.drop(DAY, "_n").columns
 
-    Columns differ in type, so the value is in `_value_0`, `_value_1` and so on, by column.
-    """
-    values = {f"_value_{n}": F.when(F.col("_column") == n, F.col(column)) for n, column in enumerate(columns)}
-    entries = rows.withColumn("_column", each_of(range(len(columns)), "int")).withColumns(values)
-    periods = entries.groupBy(KEY, DAY, "_column", *values).agg(F.count("*").alias("_n_new"))
-    in_time = Window.partitionBy(KEY, "_column", *values).orderBy(DAY)
-    running = {
-        "n_rows": F.sum("_n_new").over(in_time),
-        "_last_probe_no": F.coalesce(F.lead("_probe_no").over(in_time) - 1, F.col("_n_probes").cast("int")),
-    }
-    return periods.join(unpartitioned(numbered_probes), [KEY, DAY]).withColumns(running).drop("_n_probes")
 
+def _rows_so_far(counts: DataFrame) -> Column:
+    return F.sum("_n").over(Window.partitionBy(_same_value(counts)).orderBy(DAY))
 
-def _distinct_counts(counts: DataFrame, probes: DataFrame, features: list[Feature], number_of: dict) -> DataFrame:
+
+def _distinct_counts(counts: DataFrame, probes: DataFrame, features: _Numbered) -> DataFrame:
     """Each value, null included, is counted in the period in which it first appears."""
-    debuts = (F.count_if(F.col("_column") == number_of[f.column]).alias(f.name) for f in features)
-    periods = counts.where("n_rows = _n_new").groupBy(KEY, DAY).agg(*debuts)
-    return accumulate(periods, probes, {feature.name: F.sum for feature in features})
+    debuts = counts.groupBy(_same_value(counts)).agg(F.min(DAY).alias(DAY))
+    tallies = (F.count_if(F.col("_column") == number).alias(feature.name) for feature, number in features.items())
+    return accumulate(debuts.groupBy(KEY, DAY).agg(*tallies), probes, {feature.name: F.sum for feature in features})
+
 
+def _quantiles(counts: DataFrame, probes: DataFrame, features: _Numbered) -> DataFrame:
+    value = F.coalesce(*(F.col(f"_value_{number}").cast("double") for number in features.values()))
+    numbers = counts.select("_column", KEY, DAY, value.alias("_value"), "_n").where("_value IS NOT NULL")
+    wanted = {f.name: (number, 0.5 if f.operation == "median" else f.operation.share) for f, number in features.items()}
+    return running_quantiles(numbers, probes, wanted)
 
-def _medians(histograms: DataFrame, features: list[Feature], number_of: dict) -> DataFrame:
-    def median(feature: Feature) -> Column:
-        half = f"if(_column = {number_of[feature.column]}, n_total / 2, NULL)"
-        return ((value_at_rank(half) + value_at_rank(f"floor({half}) + 1")) / 2).alias(feature.name)
 
-    value = F.coalesce(*(F.col(f"_value_{number_of[f.column]}").cast("double") for f in features)).alias("value")
-    numbers = histograms.select(KEY, DAY, "_column", value, "n_rows").where("value IS NOT NULL")
-    return with_rank_spans(numbers, [KEY, DAY, "_column"]).groupBy(KEY, DAY).agg(*map(median, features))
+def _modes(counts: DataFrame, probes: DataFrame, features: _Numbered) -> DataFrame:
+    """Counts only grow, so the greatest count that any value has reached so far is the mode's present one."""
+    leaders = (
+        F.expr(f"min(nvl2(_value_{number}, struct(-_n_rows, _value_{number} AS value), NULL))").alias(feature.name)
+        for feature, number in features.items()
+    )
+    periods = counts.withColumn("_n_rows", _rows_so_far(counts)).groupBy(KEY, DAY).agg(*leaders)
+    merged = accumulate(periods, probes, {feature.name: F.min for feature in features})
+    return merged.withColumns({feature.name: F.col(feature.name)["value"] for feature in features})
+
 
+def _by_value(counts: DataFrame, probes: DataFrame, features: _Numbered) -> DataFrame:
+    """A value's running count holds until its next period, and is repeated for the probes up to then."""
+    of_key, in_time = Window.partitionBy(KEY), Window.partitionBy(_same_value(counts)).orderBy(DAY)
+    places = {"_probe_no": F.row_number().over(of_key.orderBy(DAY)), "_n_probes": F.count("*").over(of_key)}
+    numbered = unpartitioned(probes.withColumns(places))
+    last_probe_no = F.coalesce(F.lead("_probe_no").over(in_time) - 1, F.col("_n_probes").cast("int"))
+    spans = counts.join(numbered, [KEY, DAY]).withColumns({"_n_rows": _rows_so_far(counts), "_last": last_probe_no})
+    held = spans.drop(DAY, "_n_probes").withColumn("_probe_no", F.explode(F.sequence("_probe_no", "_last")))
 
-def _aggregates(histograms: DataFrame, features: list[Feature], number_of: dict) -> DataFrame:
     def aggregate(feature: Feature) -> Column:
-        operation = _MODE if feature.operation == "mode" else feature.operation
-        value = F.col(f"_value_{number_of[feature.column]}")
-        return operation.aggregate(value, F.when(value.isNotNull(), F.col("n_rows"))).alias(feature.name)
+        value = F.col(f"_value_{features[feature]}")
+        return feature.operation.aggregate(value, F.when(value.isNotNull(), F.col("_n_rows"))).alias(feature.name)
+
+    return unpartitioned(held.join(numbered, [KEY, "_probe_no"])).groupBy(KEY, DAY).agg(*map(aggregate, features))
+
 
-    return histograms.groupBy(KEY, DAY).agg(*map(aggregate, features))
+OPERATIONS = {"n_unique": _distinct_counts, "median": _quantiles, "mode": _modes}

@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import days_between
 from lapsewise.operators.asof import asof_join
 from lapsewise.operators.cleaning import usable_transactions
-from lapsewise.operators.history import ByValue, Feature, History, Mergeable, attach_history, features, unroll_history
+from lapsewise.operators.history import Feature, History, Mergeable, attach_history, backfill, features, unroll_history
+from lapsewise.operators.history.sequences import longest_gap, longest_streak, max_drop
 from lapsewise.operators.sessions import closing_transactions
 from lapsewise.operators.training import LISTENING_FEATURES, listening_history
 from lapsewise.queries.inputs import observations_of
 from lapsewise.rules import DEFAULT_COLUMNS
-from lapsewise.sources.scratch import materialize
-from lapsewise.sources.tables import read_table
+from lapsewise.sources.scratch import materialize, output_folder
+from lapsewise.sources.tables import read_table, table_path, write_table
 
 _PLAN_COLUMNS = (
     "session_id",
@@ -88,20 +89,11 @@ def history_ewm(spark: SparkSession, data_dir: str, half_lives: Sequence[float]
     return _answer_requests(data_dir, _listening(spark, data_dir), wanted)
 
 
-def _longest_gap(day: Column, _: Column) -> Column:
-    days = F.sort_array(F.collect_list(day))
-    return F.array_max(F.zip_with(F.slice(days, 2, F.size(days)), days, lambda a, b: F.datediff(a, b))).cast("long")
-
-
 def _listening_habits() -> list[Feature]:
     plays = F.expr("num_25 + num_50 + num_75 + num_985 + num_100")
     fully_reported = F.when(plays.isNotNull(), F.struct(F.col("num_100").alias("finished"), plays.alias("begun")))
     share = Mergeable(F.sum, lambda totals: F.try_divide(totals["finished"], totals["begun"]))
-    return [
-        Feature("num_unq", "mode"),
-        Feature(fully_reported, share, alias="finished_share"),
-        Feature("date", ByValue(_longest_gap), alias="longest_gap_days"),
-    ]
+    return [Feature("num_unq", "mode"), Feature(fully_reported, share, alias="finished_share"), longest_gap("date")]
 
 
 def history_custom_aggregate(spark: SparkSession, data_dir: str, wanted: Sequence[Feature] = ()) -> DataFrame:
@@ -112,6 +104,20 @@ def history_custom_aggregate(spark: SparkSession, data_dir: str, wanted: Sequenc
     return _answer_requests(data_dir, _listening(spark, data_dir), wanted or _listening_habits())
 
 
+def daily_feature_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, wanted: Sequence[Feature] = ()
+) -> DataFrame:
+    """Store, for every user and listening day, a running median and the caller's aggregates of all earlier logs.
+
+    The median is that of finished plays per distinct track. The aggregates are by default the longest run of
+    listening days and the greatest fall in distinct tracks.
+    """
+    median = Feature(F.expr("if(num_unq > 0, num_100 / num_unq, NULL)"), "median", alias="finished_ratio_median")
+    history = listening_history(read_table(spark, data_dir, "user_logs"), "msno")
+    table = backfill(history, [median, *(wanted or (longest_streak("date"), max_drop("num_unq")))])
+    return write_table(table, table_path(output_folder(spark, output_dir), "daily_features"))
+
+
 def history_list_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unroll each request's whole earlier listening into aligned, numbered rows."""
     requests, columns = read_table(spark, data_dir, "feature_requests"), ["num_100", "num_unq"]

@@ -109,3 +109,16 @@ LISTENING_HABITS = _per_request(
            date - lag(date) OVER (PARTITION BY request_id ORDER BY date) AS gap
     FROM {_LISTENING})""",
 )
+
+DAILY_FEATURES = f"""
+WITH logs AS (
+    SELECT *, if(num_unq > 0, num_100 / num_unq, NULL) AS ratio,
+           max(num_unq) OVER (PARTITION BY msno ORDER BY {LOG_ORDER}) - num_unq AS fall,
+           date - dense_rank() OVER (PARTITION BY msno ORDER BY date)::INT AS run
+    FROM ({DATED_LOGS}) WHERE msno IS NOT NULL AND date IS NOT NULL
+)
+SELECT DISTINCT msno, date AS as_of_date, median(ratio) OVER earlier AS finished_ratio_median,
+       max(streak) OVER earlier AS longest_streak_days, max(fall) OVER earlier AS num_unq_max_drop
+FROM (SELECT *, (date - min(date) OVER (PARTITION BY msno, run) + 1)::BIGINT AS streak FROM logs)
+WINDOW earlier AS (PARTITION BY msno ORDER BY epoch(date) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

@@ -1,6 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import uuid
+from collections import Counter
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 import duckdb
@@ -91,3 +94,19 @@ def executed_plan(frame) -> str:
     """The physical plan that Spark ended up running."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def measuring(spark):
+    """Gives a counter that afterwards holds the rows which the block's jobs `read`, `shuffled` and `written`."""
+    context, tag, rows = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield rows
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    for stage in map(inner.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+        rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
