@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewise.models.classifier import DEFAULT_BOOSTING, Boosting, ChurnModel
 from lapsewise.plans.preparation import quarantine_path
 from lapsewise.plans.study import STAGES, Study
+from lapsewise.plans.user_tables import UserTables
 from lapsewise.queries import (
     evaluation,
     features,
@@ -121,6 +122,11 @@ def _run_query(options: argparse.Namespace) -> None:
         result.show(options.rows)
 
 
+def _look_up(options: argparse.Namespace) -> None:
+    listening = UserTables.open(_session(options), options.store_dir).session_listening(options.users)
+    listening.orderBy("session_id").show(options.rows, truncate=False)
+
+
 def _list_queries(_: argparse.Namespace) -> None:
     for name, query in QUERIES.items():
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
@@ -177,6 +183,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save", help="write the result to this new Parquet folder, in place of showing it")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
+    lookup = commands.add_parser("lookup", parents=[spark], help="show the sessions and listening of some users")
+    lookup.set_defaults(run=_look_up)
+    lookup.add_argument("store_dir", help="the output folder of the query user_table_store")
+    lookup.add_argument("users", nargs="+")
+    lookup.add_argument("--rows", type=int, default=100, help="how many sessions to show")
+
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list_queries)
     return parser
 

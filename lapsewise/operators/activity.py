@@ -75,3 +75,21 @@ def log_coverage(logs: DataFrame, sessions: DataFrame) -> DataFrame:
         .groupBy(month_of("date").alias("month"), placement.alias("placement"))
         .agg(F.count("*").alias("n_logs"), F.count_distinct("msno").alias("n_users"))
     )
+
+
+def listening_within_sessions(sessions: DataFrame, logs: DataFrame) -> DataFrame:
+    """For each session of a known user: the logs dated from its start to its end, their days, tracks and last date.
+
+    A log counts for every session that covers it. Logs are summed up per user and day first, and all steps group or
+    join by user, so tables that are bucketed by user need no shuffle.
+    """
+    by_day = with_dates(logs, "date").groupBy(F.col("msno").alias("listener"), "date")
+    days = by_day.agg(F.count("*").alias("n_logs"), F.sum("num_unq").alias("num_unq"))
+    covers = F.expr("msno = listener AND date BETWEEN session_start_date AND session_end_date")
+    matched = sessions.where("msno IS NOT NULL").join(days.hint("merge"), covers, "left")
+    return matched.groupBy("session_id", "msno", "churn").agg(
+        sum_or_zero("n_logs").alias("n_logs"),
+        F.count("date").alias("n_days"),
+        sum_or_zero("num_unq").alias("num_unq_sum"),
+        F.max("date").alias("last_log_date"),
+    )

@@ -3,6 +3,7 @@
 from lapsewise.queries.inputs_sql import (
     ALL_LOGS,
     ALL_TRANSACTIONS,
+    DATED_LOGS,
     FEATURE_NAMES,
     LISTENING_AGGREGATES,
     MONTHLY_OBSERVATIONS,
@@ -34,6 +35,14 @@ FROM ({SESSIONS}) s LEFT JOIN ({TAGGED_LOGS}) USING (session_id)
 WHERE session_id IS NOT NULL GROUP BY ALL
 """
 
+LISTENING_WITHIN_SESSIONS = f"""
+SELECT session_id, s.msno, churn, count(date) AS n_logs, count(DISTINCT date) AS n_days,
+       coalesce(sum(num_unq), 0)::BIGINT AS num_unq_sum, max(date) AS last_log_date
+FROM ({SESSIONS}) s LEFT JOIN ({DATED_LOGS}) l
+    ON l.msno = s.msno AND date BETWEEN session_start_date AND session_end_date
+WHERE s.msno IS NOT NULL GROUP BY ALL
+"""
+
 _SIZE = "SELECT '{}' AS output_name, count(*) AS n_rows, count(DISTINCT msno) AS n_users FROM {}"
 
 STAGE_OUTPUT_SIZES = f"""
