@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lapsewise.operators.frames import each_of, stack, with_sql
 from lapsewise.operators.history.spec import DAY, KEY
 from lapsewise.operators.ordering import number_rows
-from lapsewise.operators.skew import unpartitioned
+from lapsewise.operators.skew import over_all_tasks, unpartitioned
 from lapsewise.sources.scratch import materialize
 
 _CHILDREN = 16
@@ -38,7 +38,7 @@ def running_quantiles(counts: DataFrame, probes: DataFrame, wanted: Mapping[str,
     searches = _in_their_pages(materialize(_searches(pages, probes, list(wanted.values())), "searches"), pages)
 
     rows = stack([leaves, with_sql(searches, {"_at": f"_page * {page_size}"})])
-    rows = with_sql(rows, {"_page": f"_at div {page_size}"}).repartition("_page")
+    rows = over_all_tasks(with_sql(rows, {"_page": f"_at div {page_size}"}), "_page")
     for level in reversed(range(_LEVELS_PER_PAGE)):
         rows = _descend(rows, _CHILDREN**level, "_page")
     found = with_sql(rows, {"_value": "max(_value) OVER (PARTITION BY _at, _page)"}).where("_rank IS NOT NULL")

@@ -58,3 +58,8 @@ def unpartitioned(frame: DataFrame) -> DataFrame:
     likewise a join whose result is about to be grouped by that key.
     """
     return frame.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
+def over_all_tasks(frame: DataFrame, *key: str) -> DataFrame:
+    """Shuffle rows that are small but costly by `key`, into partitions that Spark does not merge for being small."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

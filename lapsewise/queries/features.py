@@ -14,6 +14,7 @@ from lapsewise.operators.sessions import closing_transactions
 from lapsewise.operators.training import LISTENING_FEATURES, listening_history
 from lapsewise.queries.inputs import observations_of
 from lapsewise.rules import DEFAULT_COLUMNS
+from lapsewise.sources.layouts import on_all_cores
 from lapsewise.sources.scratch import materialize, output_folder
 from lapsewise.sources.tables import read_table, table_path, write_table
 
@@ -113,7 +114,7 @@ def daily_feature_backfill(
     listening days and the greatest fall in distinct tracks.
     """
     median = Feature(F.expr("if(num_unq > 0, num_100 / num_unq, NULL)"), "median", alias="finished_ratio_median")
-    history = listening_history(read_table(spark, data_dir, "user_logs"), "msno")
+    history = listening_history(on_all_cores(read_table(spark, data_dir, "user_logs")), "msno")
     table = backfill(history, [median, *(wanted or (longest_streak("date"), max_drop("num_unq")))])
     return write_table(table, table_path(output_folder(spark, output_dir), "daily_features"))
 
