@@ -34,7 +34,7 @@ FROM surviving
 INCIDENCE_AT_HORIZONS = f"""
 WITH usable AS ({_USABLE}), curves AS ({INCIDENCE_CURVES}),
 cells AS (
-    SELECT DISTINCT event, days::BIGINT AS horizon_days FROM usable, unnest([30, 90, 180, 365]) h(days) WHERE event <> 0
+    SELECT DISTINCT event, days::DOUBLE AS horizon_days FROM usable, unnest([30, 90, 180, 365]) h(days) WHERE event <> 0
 ), reached AS (
     SELECT *, coalesce((
         SELECT arg_max(incidence, time) FROM curves c
@@ -60,7 +60,8 @@ WITH usable AS ({_USABLE}), censoring AS (
 ), judged AS (
     SELECT p.*, s.event AS outcome, duration, outcome = p.event AND duration <= horizon_days AS is_case,
            CASE WHEN duration > horizon_days THEN 1 / h.after WHEN outcome = 0 THEN 0 ELSE 1 / d.before END AS weight
-    FROM ({INCIDENCE_AT_HORIZONS}) p JOIN usable s USING (spell_id)
+    FROM (SELECT * REPLACE (horizon_days::BIGINT AS horizon_days) FROM ({INCIDENCE_AT_HORIZONS})) p
+    JOIN usable s USING (spell_id)
     JOIN uncensored d ON d.t = duration JOIN uncensored h ON h.t = horizon_days
 ), pairs AS (
     SELECT event, horizon_days, count(*) AS n,
