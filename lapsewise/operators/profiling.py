@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, NumericType, StructField
 
 from lapsewise.functions.text import quoted
+from lapsewise.operators.binning import categorized
 from lapsewise.operators.frames import join_null_safe, with_sql
 from lapsewise.operators.ordering import value_at_rank, with_rank_spans
 from lapsewise.sources.scratch import materialize
@@ -134,3 +135,11 @@ def associations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         .fillna(0, ["n_categories_a", "n_categories_b", "chi_square"])
         .drop(*pair, "n", "phi_square")
     )
+
+
+def all_associations(table: DataFrame, **binning) -> DataFrame:
+    """`associations` between all columns of a stored table, whatever their types, once they are `categorized`.
+
+    Without that, an id or an amount with a value of its own in every row would seem to determine every other column.
+    """
+    return associations(categorized(table, **binning), table.columns)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import stack
-from lapsewise.operators.profiling import associations, most_frequent, profile
+from lapsewise.operators.profiling import all_associations, associations, most_frequent, profile
 from lapsewise.operators.sketches import active_users, heavy_keys, quick_profile
-from lapsewise.queries.inputs import dated_logs_of, sessions_of
+from lapsewise.queries.inputs import dated_logs_of, sessions_of, stored_sessions_of
 from lapsewise.sources.schemas import PLAY_COUNTS
 from lapsewise.sources.tables import read_table
 
@@ -43,6 +43,11 @@ def column_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     return associations(sessions_of(spark, data_dir), DISCRETE_SESSION_COLUMNS)
 
 
+def profile_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the association between all session columns, with amounts and dates binned and rare values pooled."""
+    return all_associations(stored_sessions_of(spark, data_dir))
+
+
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct listeners per day, per month and overall."""
     return active_users(dated_logs_of(spark, data_dir))

@@ -1,10 +1,11 @@
 """DuckDB SQL for the exact results of `profiles`."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+from lapsewise.operators.sessions import SESSION_COLUMNS
 from lapsewise.queries.inputs_sql import DATED_LOGS, SESSIONS
 from lapsewise.queries.profiles import DISCRETE_SESSION_COLUMNS
-from lapsewise.sources.schemas import PLAY_COUNTS
+from lapsewise.sources.schemas import PLAY_COUNTS, TRANSACTIONS
 
 _LOG_COLUMNS = {"string": "msno", "date": "date", "bigint": " ".join(PLAY_COUNTS)}
 _SESSION_COLUMNS = {
@@ -47,26 +48,43 @@ SELECT table_name, column_name,
 FROM counts QUALIFY rank <= 10
 """
 
-_DISCRETE = ", ".join(f"{name}::VARCHAR AS {name}" for name in DISCRETE_SESSION_COLUMNS)
-
-COLUMN_ASSOCIATIONS = f"""
-WITH discrete AS MATERIALIZED (SELECT row_number() OVER () AS row_no, {_DISCRETE} FROM ({SESSIONS})),
-cells AS (
-    SELECT row_no, name, coalesce(value, 'null') AS value
-    FROM discrete UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (row_no))))
-), margins AS (SELECT name, value, count(*) AS n_rows FROM cells GROUP BY ALL),
-observed AS (
-    SELECT a.name AS column_a, b.name AS column_b, a.value AS value_a, b.value AS value_b, count(*) AS n_observed
-    FROM cells a JOIN cells b USING (row_no) GROUP BY ALL
-), expected AS (
-    SELECT a.name AS column_a, b.name AS column_b, a.value AS value_a, b.value AS value_b,
-           n, a.n_rows * b.n_rows / n AS n_expected
-    FROM margins a, margins b, (SELECT count(*) AS n FROM discrete)
-), names AS (SELECT unnest({list(DISCRETE_SESSION_COLUMNS)}) AS name),
-pairs AS (SELECT a.name AS column_a, b.name AS column_b FROM names a JOIN names b ON a.name < b.name)
-SELECT column_a, column_b, count(DISTINCT value_a) AS n_categories_a, count(DISTINCT value_b) AS n_categories_b,
-       coalesce(sum((coalesce(n_observed, 0) - n_expected) ** 2 / n_expected), 0) AS chi_square,
-       sqrt(chi_square / max(n) / nullif(least(n_categories_a, n_categories_b) - 1, 0)) AS cramers_v
-FROM pairs LEFT JOIN expected USING (column_a, column_b) LEFT JOIN observed USING (column_a, column_b, value_a, value_b)
-GROUP BY column_a, column_b
-"""
+
+def _associations(rows: str, columns: Sequence[str]) -> str:
+    texts = ", ".join(f"{name}::VARCHAR AS {name}" for name in columns)
+    return f"""
+    WITH discrete AS MATERIALIZED (SELECT row_number() OVER () AS row_no, {texts} FROM ({rows})),
+    cells AS (
+        SELECT row_no, name, coalesce(value, 'null') AS value
+        FROM discrete UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (row_no))))
+    ), margins AS (SELECT name, value, count(*) AS n_rows FROM cells GROUP BY ALL),
+    observed AS (
+        SELECT a.name AS column_a, b.name AS column_b, a.value AS value_a, b.value AS value_b, count(*) AS n_observed
+        FROM cells a JOIN cells b USING (row_no) GROUP BY ALL
+    ), expected AS (
+        SELECT a.name AS column_a, b.name AS column_b, a.value AS value_a, b.value AS value_b,
+               n, a.n_rows * b.n_rows / n AS n_expected
+        FROM margins a, margins b, (SELECT count(*) AS n FROM discrete)
+    ), names AS (SELECT unnest({list(columns)}) AS name, unnest(range({len(columns)})) AS place),
+    pairs AS (SELECT a.name AS column_a, b.name AS column_b FROM names a JOIN names b ON a.place < b.place)
+    SELECT column_a, column_b, count(DISTINCT value_a) AS n_categories_a, count(DISTINCT value_b) AS n_categories_b,
+           coalesce(sum((coalesce(n_observed, 0) - n_expected) ** 2 / n_expected), 0) AS chi_square,
+           sqrt(chi_square / max(n) / nullif(least(n_categories_a, n_categories_b) - 1, 0)) AS cramers_v
+    FROM pairs LEFT JOIN expected USING (column_a, column_b)
+    LEFT JOIN observed USING (column_a, column_b, value_a, value_b)
+    GROUP BY column_a, column_b
+    """
+
+
+def _categorized(rows: str, columns_by_type: Mapping[str, str]) -> str:
+    counts, categories = [], []
+    for data_type, name in ((kind, name) for kind, names in columns_by_type.items() for name in names.split()):
+        x = f"({_AS_NUMBER[data_type].format(name)})::HUGEINT"
+        binned = f"if({x} IS NULL, 9, least(9 * ({x} - min({x}) OVER ()) // (max({x}) OVER () - min({x}) OVER ()), 8))"
+        pooled = f"least(dense_rank() OVER (ORDER BY n_{name} DESC, {name} NULLS FIRST), 10)"
+        counts.append(f"count(*) OVER (PARTITION BY {name}) AS n_{name}")
+        categories.append(f"if(count(DISTINCT {x}) OVER () >= 30, {binned}, {pooled}) AS {name}")
+    return f"SELECT {', '.join(categories)} FROM (SELECT *, {', '.join(counts)} FROM ({rows}))"
+
+
+COLUMN_ASSOCIATIONS = _associations(SESSIONS, DISCRETE_SESSION_COLUMNS)
+BINNED_ASSOCIATIONS = _associations(_categorized(SESSIONS, _SESSION_COLUMNS), [*TRANSACTIONS.names, *SESSION_COLUMNS])
