@@ -1,5 +1,7 @@
 """Column names in SQL text, and numeric embeddings of text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ def trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{_GRAM_LENGTH}}}))."), 1))
 
 
+def word_grams(text: Column, lengths: Sequence[int] = (3, 4)) -> Column:
+    """All runs of that many characters within a word and the spaces around it, repeats included, ignoring case."""
+    padded = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"(?U)\s+", " "), F.lit(" "))
+    return F.concat(*(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.[^ ]{{{n - 2}}}.))."), 1) for n in lengths))
+
+
 def min_hashes(name: str, size: int) -> Column:
     """Aggregate: an array of `size` min-hashes, from 0 to 1, of the values of a column.
 

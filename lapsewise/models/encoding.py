@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from lapsewise.functions.text import min_hashes, quoted, trigrams
+from lapsewise.models.string_embedding import StringEmbedding
 from lapsewise.operators.skew import unpartitioned
 
 ENCODED, FEATURES = "encoded", "features"
@@ -18,8 +19,8 @@ ENCODED, FEATURES = "encoded", "features"
 MAX_CATEGORIES = 39
 EMBEDDING_SIZE = 30
 
-# MLlib's trees take no nulls. Below every real value, one split separates the missing ones.
-_MISSING = -1e30
+# MLlib's trees take no nulls. Beyond every real value, missing ones fall on that side of any split, or form it alone.
+MISSING_LOW, MISSING_HIGH = -1e30, 1e30
 
 _SECONDS_PER_DAY = 86_400
 
@@ -29,16 +30,22 @@ class TableEncoder(Estimator):
 
     Numbers and booleans pass through. Dates become year, month, day and seconds since 1970. Text with
     up to `max_categories` values becomes its position among them, in code point order. Wider text becomes
-    `embedding_size` min-hashes, or a code that is always null if that size is 0.
+    `embedding_size` numbers of a fitted `StringEmbedding`, or a code that is always null if that size is 0.
+    Without `learn_embeddings` the numbers are min-hashes, which take no pass over the training rows.
     """
 
     def __init__(
-        self, columns: Sequence[str], max_categories: int = MAX_CATEGORIES, embedding_size: int = EMBEDDING_SIZE
+        self,
+        columns: Sequence[str],
+        max_categories: int = MAX_CATEGORIES,
+        embedding_size: int = EMBEDDING_SIZE,
+        learn_embeddings: bool = True,
     ) -> None:
         super().__init__()
         self.columns = list(columns)
         self.max_categories = max_categories
         self.embedding_size = embedding_size
+        self.learn_embeddings = learn_embeddings
 
     def _fit(self, dataset: DataFrame) -> "TableEncoderModel":
         return TableEncoderModel([self._recipe(dataset, column) for column in self.columns])
@@ -58,7 +65,10 @@ class TableEncoder(Estimator):
             return {"column": column, "kind": "code", "categories": categories}
         if self.embedding_size == 0:
             return {"column": column, "kind": "code", "categories": []}
-        return {"column": column, "kind": "embedding", "size": self.embedding_size}
+        recipe = {"column": column, "kind": "embedding", "size": self.embedding_size}
+        if self.learn_embeddings:
+            recipe["learned"] = StringEmbedding.fit(dataset, column, self.embedding_size).as_lists()
+        return recipe
 
 
 class TableEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -86,16 +96,19 @@ class TableEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             if recipe["kind"] == "code":
                 rows = rows.withColumn(f"_categories_{column}", F.lit(recipe["categories"]).cast("array<string>"))
             if recipe["kind"] == "embedding":
-                rows = _with_embedding(rows, dataset, column, recipe["size"])
+                rows = rows.join(unpartitioned(_embedded(dataset, recipe)), column, "left")
         numbers = ", ".join(f"double({number}) AS {quoted(name)}" for name, number in self._features().items())
         return rows.selectExpr(*map(quoted, dataset.columns), f"struct({numbers}) AS {ENCODED}")
 
 
-def _with_embedding(rows: DataFrame, source: DataFrame, column: str, size: int) -> DataFrame:
+def _embedded(rows: DataFrame, recipe: dict) -> DataFrame:
     """Embed each distinct text once, since a few values usually make up most rows."""
-    grams = source.select(column).distinct().withColumn("_gram", F.explode(trigrams(F.col(column))))
-    texts = grams.groupBy(column).agg(min_hashes("_gram", size).alias(f"_embedded_{column}"))
-    return rows.join(unpartitioned(texts), column, "left")
+    column = recipe["column"]
+    texts, name = rows.select(column).dropna().distinct(), f"_embedded_{column}"
+    if "learned" in recipe:
+        return StringEmbedding.from_lists(recipe["learned"]).embed(texts, column, name)
+    grams = texts.withColumn("_gram", F.explode(trigrams(F.col(column))))
+    return grams.groupBy(column).agg(min_hashes("_gram", recipe["size"]).alias(name))
 
 
 def _numbers_of(recipe: dict) -> dict[str, str]:
@@ -112,16 +125,20 @@ def _numbers_of(recipe: dict) -> dict[str, str]:
     return {name: value}
 
 
-def tree_inputs() -> Column:
+def tree_inputs(missing: float = MISSING_LOW) -> Column:
     """`encoded` as an array with the missing values marked, as the trees take it."""
-    return F.expr(f"transform(array({ENCODED}.*), number -> nanvl(coalesce(number, {_MISSING}), {_MISSING}))")
+    return F.expr(f"transform(array({ENCODED}.*), number -> nanvl(coalesce(number, {missing}), {missing}))")
 
 
 class Vectorizer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds `features`, the vector of `tree_inputs`."""
+    """Adds the vector `features`, with every number twice: first with missing values low, and then with them high.
+
+    By choosing one of the two, each split of a tree learns the side for missing values along with its threshold.
+    """
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(FEATURES, array_to_vector(tree_inputs()))
+        both_sides = F.concat(tree_inputs(MISSING_LOW), tree_inputs(MISSING_HIGH))
+        return dataset.withColumn(FEATURES, array_to_vector(both_sides))
 
 
 def _log_count(column: str) -> Column:
