@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from lapsewise.models.backtest import Backtest
@@ -20,7 +22,7 @@ from lapsewise.models.classifier import (
     laid_out_for_fitting,
     out_of_fold_scores,
 )
-from lapsewise.models.encoding import TableEncoder
+from lapsewise.models.encoding import LogStandardizer, TableEncoder
 from lapsewise.models.importance import fold_importances, rank_features
 from lapsewise.models.joiner import HistoryJoiner
 from lapsewise.models.search import compare_candidates, draw_candidates
@@ -68,6 +70,15 @@ def test_nothing_is_learned_from_test_rows_or_row_order(planted, backtest):
         assert_rows(again.scored.select("session_id", "p"), fold.scored.select("session_id", "p"))
 
 
+def test_no_stage_of_a_callers_pipeline_carries_test_rows_into_training(planted):
+    relative = SQLTransformer(statement="SELECT *, signal / avg(signal) OVER () AS relative FROM __THIS__")
+    pipeline = Pipeline(stages=[relative, LogStandardizer(["relative"]), LogisticRegression(maxIter=1)])
+    tampered = planted.withColumn("signal", F.expr("signal * if(month(observation_date) = 3, 100, 1)"))
+    (fold,), (again,) = (Backtest.of_pipeline(rows, pipeline, n_folds=1).folds for rows in (planted, tampered))
+    learned, learned_again = (fit.model.stages[-2].means_and_deviations["relative"] for fit in (fold, again))
+    assert learned_again == pytest.approx(learned)
+
+
 def test_importance_equals_that_of_shuffling_by_hand(spark, backtest):
     importances = fold_importances(backtest, INPUTS).collect()
     assert len(importances) == 2 * len(INPUTS) * 5
@@ -177,7 +188,8 @@ def test_alike_campaigns_get_alike_numbers(spark, sample_dir):
     assert all(len(row) == 32 and row[2:].count(None) == (30 if row[1] is None else 0) for row in encoded)
 
     texts = frame_of(spark, [("renewal reminder",), ("Renewal reminder 2",), ("student offer",), ("",)], "t string")
-    vectors = {row[0]: np.array(row[1:]) for row in tuples(TableEncoder(["t"], 0).fit(texts).transform(texts))}
+    hashed = TableEncoder(["t"], 0, learn_embeddings=False).fit(texts).transform(texts)
+    vectors = {row[0]: np.array(row[1:]) for row in tuples(hashed)}
     agreement = {text: np.mean(vector == vectors["renewal reminder"]) for text, vector in vectors.items()}
     assert agreement["Renewal reminder 2"] > 0.7 > 0.2 > agreement["student offer"] >= agreement[""]
 
