@@ -1,6 +1,7 @@
 """The whole study as stages that hand over through stored tables, and resume after a stop."""
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -28,18 +29,44 @@ class UnfinishedTableError(RuntimeError):
     """A table was asked for before the stage that writes it had finished."""
 
 
+class StaleTableError(RuntimeError):
+    """A stored table was asked for whose inputs or rules have changed since it was built."""
+
+
+def _read_receipt(spark: SparkSession, folder: str, table: str) -> dict:
+    """What a finished table records: its own `build`, those of its `upstream` tables, its raw inputs and settings."""
+    receipt = Location(spark, table_path(folder, table)) / _RECEIPT
+    return receipt.read_json() if receipt.exists() else {}
+
+
 def finished_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A table that a study's stage has finished writing to `folder`."""
-    path = table_path(folder, table)
-    if not (Location(spark, path) / _RECEIPT).exists():
+    """A table that a study's stage has finished writing to `folder`, and whose sources are all as they were then.
+
+    Only receipts and listings are read to tell. Raw inputs that are no longer there cannot have changed.
+    """
+    path, pending, seen = table_path(folder, table), [_read_receipt(spark, folder, table)], set()
+    if not pending[0]:
         raise UnfinishedTableError(f"{path} is not finished; run the stage that writes it")
+    while pending:
+        receipt = pending.pop()
+        if "build" not in receipt:
+            raise StaleTableError(f"{path} does not say what it was built from; run the study again")
+        upstream = {name: _read_receipt(spark, folder, name) for name in receipt["upstream"]}
+        changed = [name for name, build in receipt["upstream"].items() if upstream[name].get("build") != build]
+        raw = receipt["input_paths"]
+        if raw and all(Location(spark, file).exists() for file in raw) and fingerprint(spark, raw) != receipt["inputs"]:
+            changed += raw
+        if changed:
+            raise StaleTableError(f"{path} was built before {' or '.join(changed)} changed; run the study again")
+        pending += [earlier for name, earlier in upstream.items() if name not in seen]
+        seen.update(upstream)
     return spark.read.parquet(path)
 
 
 def stored_rules(spark: SparkSession, folder: str) -> StudyRules | None:
     """The rules of the study whose sessions are in `folder`; None if there is no such study."""
-    receipt = Location(spark, table_path(folder, SESSIONS)) / _RECEIPT
-    return StudyRules.from_text(receipt.read_json()["rules"]) if receipt.exists() else None
+    receipt = _read_receipt(spark, folder, SESSIONS)
+    return StudyRules.from_text(receipt["rules"]) if receipt else None
 
 
 @dataclass(frozen=True)
@@ -48,7 +75,8 @@ class Study:
 
     A finished stage leaves a receipt in each of its tables, which records its inputs and settings.
     Replacing a table removes the receipt with it, so a half-written table never passes for a finished
-    one, and a stage runs again exactly if its output is missing, unfinished or out of date.
+    one, and a stage runs again exactly if its output is missing, unfinished or out of date. Until it
+    has, its tables and all that were built from them are refused.
 
     Attributes:
         from_csv: the input is `<table>.csv`, for the 'convert' stage, and not `<table>.parquet`.
@@ -97,28 +125,35 @@ class Study:
     def _is_input(self, table: str) -> bool:
         return table in CSV_TABLES and not self.from_csv
 
-    def _path(self, table: str) -> str:
-        return table_path(self.input_dir if self._is_input(table) else self.output_dir, table)
-
-    def _receipt(self, table: str) -> Location:
-        return Location(self.spark, self._path(table)) / _RECEIPT
+    def _origin(self, stage: "Stage") -> dict:
+        """All that a stage's result would now depend on."""
+        raw = [*filter(self._is_input, stage.reads), *self._late_tables(stage.reads)]
+        delivered = [] if stage.reads else [csv_path(self.input_dir, table) for table in CSV_TABLES]
+        paths = [*delivered, *(table_path(self.input_dir, table) for table in raw)]
+        paths = [Location(self.spark, path).qualified() for path in paths]
+        stored = [table for table in stage.reads if table not in raw]
+        return {
+            "input_paths": paths,
+            "inputs": fingerprint(self.spark, paths) if paths else None,
+            "upstream": {table: _read_receipt(self.spark, self.output_dir, table)["build"] for table in stored},
+            **{key: self.rules.as_text() if key == "rules" else repr(getattr(self, key)) for key in stage.settings},
+        }
 
     def _bring_up_to_date(self, name: str) -> bool:
         stage = STAGES[name]
-        inputs = [self.read(table) for table in stage.reads]
-        paths = [self._path(table) for table in stage.reads] or [csv_path(self.input_dir, t) for t in CSV_TABLES]
-        paths += [table_path(self.input_dir, table) for table in self._late_tables(stage.reads)]
-        settings = {key: self.rules.as_text() if key == "rules" else repr(getattr(self, key)) for key in stage.settings}
-        origin = {"inputs": fingerprint(self.spark, paths), **settings}
-
-        receipts = [self._receipt(table) for table in stage.writes]
-        if all(receipt.exists() and receipt.read_json() == origin for receipt in receipts):
+        inputs, origin = [self.read(table) for table in stage.reads], self._origin(stage)
+        if SESSIONS in stage.reads and "rules" in origin and stored_rules(self.spark, self.output_dir) != self.rules:
+            raise StaleTableError(f"the sessions in {self.output_dir} follow other rules; run their stage first")
+
+        receipts = [_read_receipt(self.spark, self.output_dir, table) for table in stage.writes]
+        if all(receipt | origin == receipt for receipt in receipts):
             logger.info("%s: up to date", name)
             return False
         logger.info("%s: running", name)
         stage.job(self, *inputs)
-        for receipt in receipts:
-            receipt.write_json(origin)
+        receipt = origin | {"build": uuid.uuid4().hex}
+        for table in stage.writes:
+            (Location(self.spark, table_path(self.output_dir, table)) / _RECEIPT).write_json(receipt)
         return True
 
 

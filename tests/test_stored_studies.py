@@ -1,13 +1,17 @@
 """Queries that start from a study which was stored under the caller's rules."""
 
+import shutil
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from lapsewise.models.classifier import Boosting
-from lapsewise.plans.study import Study
-from lapsewise.queries import models, observations, reports, sessions, sessions_sql
-from tests.support import assert_matches_sql, assert_rows, tuples
+from lapsewise.plans.study import StaleTableError, Study, finished_table
+from lapsewise.queries import inputs_sql, models, observations, reports, sessions, sessions_sql
+from lapsewise.rules import StudyRules
+from tests.odd_tables import odd_tables
+from tests.support import assert_matches_sql, assert_rows, tuples, write_tables
 
 FEW_TREES = Boosting(max_iter=2, max_depth=2, tuned=False)
 
@@ -41,3 +45,27 @@ def test_queries_follow_the_stored_study_end(spark, months, study_dir):
     assert_rows(models.churn_classifier(spark, study_dir, FEW_TREES).groupBy("observation_date").count(), march)
     retention = reports.cohort_retention(spark, study_dir)
     assert_rows(retention.selectExpr("max(add_months(cohort_month, int(months_since)))"), [(date(2017, 3, 1),)])
+
+
+def test_a_table_is_refused_once_its_rules_or_inputs_have_changed(spark, tmp_path):
+    tables, stages, folder = odd_tables(), ["sessions", "logs", "training"], f"{tmp_path}/study"
+    study = Study(spark, write_tables(tmp_path / "input", tables), folder)
+    study.run([*stages, "baseline"])
+    shutil.copytree(folder, tmp_path / "copy")
+    assert not finished_table(spark, f"{tmp_path}/copy", "baseline_folds").isEmpty()
+
+    stricter = replace(study, rules=StudyRules(churn_threshold_days=15))
+    with pytest.raises(StaleTableError, match="other rules"):
+        stricter.run(["training"])
+    stricter.run(["sessions"])
+    for stale in (lambda: reports.churn_by_segment(spark, folder), lambda: study.read("baseline_folds")):
+        with pytest.raises(StaleTableError, match="before sessions changed"):
+            stale()
+    assert stricter.run(stages) == ["logs", "training"]
+    labels = "session_id, observation_date, churn"
+    expected = f"SELECT {labels} FROM ({inputs_sql.observations_from(inputs_sql.sessions_from(threshold=15))})"
+    assert_matches_sql(study.read("training_table").select(labels.split(", ")), expected, study.input_dir)
+
+    write_tables(tmp_path / "input", {**tables, "user_logs": tables["user_logs"][:99]})
+    with pytest.raises(StaleTableError, match="input/.*changed"):
+        reports.churn_by_segment(spark, folder)
