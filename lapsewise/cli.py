@@ -31,6 +31,7 @@ from lapsewise.sources.layouts import MAX_KEYS_PER_FILE, KeyedLayout
 from lapsewise.sources.record_cutting import MAX_RECORD_BYTES
 from lapsewise.sources.scratch import checkpoint_root
 from lapsewise.streaming import jobs, monitors
+from lapsewise.streaming.inbox import COMPACT_EVERY
 
 logger = logging.getLogger(__name__)
 
@@ -107,7 +108,8 @@ def _run_stream(options: argparse.Namespace) -> None:
     stored = {name: spark.read.parquet(getattr(options, name)) for name in needed if name != "model"}
     if "model" in needed:
         stored["model"] = ChurnModel.load(spark, options.model)
-    job(spark, options.output_dir, **stored).run(options.inbox, options.every)
+    upkeep = {"compact_every": options.compact_every} if "compact_every" in inspect.signature(job).parameters else {}
+    job(spark, options.output_dir, **stored, **upkeep).run(options.inbox, options.every)
 
 
 def _run_query(options: argparse.Namespace) -> None:
@@ -171,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox")
     stream.add_argument("output_dir")
     stream.add_argument("--every", help="such as '1 minute'; without it the job ends once it has caught up")
+    stream.add_argument("--compact-every", type=int, default=COMPACT_EVERY, help="in batches; 0 is never")
     stream.add_argument("--sessions", help="a stored sessions table, for the jobs that need one")
     stream.add_argument("--tagged-logs", help="the stored tagged logs, for churn_scoring")
     stream.add_argument("--model", help="a stored model, for churn_scoring")

@@ -7,11 +7,12 @@ the last day with a value. A single day is such a summary, and consecutive summa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.incremental.journal import Journal
 from lapsewise.operators.asof import tag_logs
 from lapsewise.operators.cohorts import look_up
 from lapsewise.operators.frames import stack, with_sql
 from lapsewise.operators.training import LISTENING_FEATURES
-from lapsewise.sources.batched import AppendTable, Batch, MergeTable
+from lapsewise.sources.batched import Batch, MergeTable
 from lapsewise.sources.schemas import PLAY_COUNTS
 from lapsewise.sources.scratch import working_folder
 from lapsewise.sources.tables import write_table
@@ -33,7 +34,7 @@ class SessionFeatureStore:
 
     def __init__(self, path: str, sessions: DataFrame) -> None:
         self._sessions = sessions
-        self._journal = AppendTable(sessions.sparkSession, f"{path}/tagged_logs")
+        self._journal = Journal(sessions.sparkSession, f"{path}/tagged_logs", ["session_id", "date"])
         self.table = MergeTable(sessions.sparkSession, f"{path}/session_features", ["session_id"])
 
     def read(self) -> DataFrame:
@@ -45,12 +46,17 @@ class SessionFeatureStore:
         """Add raw logs. A repeated batch changes nothing."""
         if self.table.has(batch):
             return
-        tagged = tag_logs(logs, self._sessions).where("session_id IS NOT NULL").drop("msno", "session_start_date")
-        arrivals = self._journal.append(batch, tagged.sortWithinPartitions("session_id"))
+        tagged = tag_logs(logs, look_up(self._sessions, logs, "msno")).where("session_id IS NOT NULL")
+        arrivals = self._journal.append(batch, tagged.drop("msno", "session_start_date"))
         with working_folder(logs.sparkSession, "summaries") as folder:
             summaries = self._continued(arrivals, folder) if self.table.batches() else _day_summaries(arrivals)
             self.table.upsert(batch, _folded(summaries), ["session_id"])
 
+    def compact(self) -> None:
+        """Fold the applied batches together, so that later ones open a few files and not a folder for each."""
+        self._journal.compact(self.table.batches())
+        self.table.compact()
+
     def _continued(self, arrivals: DataFrame, folder: str) -> DataFrame:
         """Summaries that cover the earlier logs and the `arrivals` of the sessions that these name."""
         earliest = arrivals.groupBy("session_id").agg(F.min("date").alias("earliest"))

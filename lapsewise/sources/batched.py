@@ -134,7 +134,7 @@ class MergeTable:
         self,
         batch: Batch,
         *,
-        delete: DataFrame | Callable[[DataFrame], DataFrame],
+        delete: DataFrame | Callable[[DataFrame], DataFrame] | None,
         insert: DataFrame,
         covers: Iterable[Batch] = (),
         properties: Mapping[str, str] | None = None,
@@ -164,12 +164,15 @@ class MergeTable:
         commit = self._commit()
         if not commit["changes"]:
             return
-        needed = math.ceil(self.read().count() / _MAX_ROWS_PER_BUCKET)
-        n_buckets = max(commit["n_buckets"] or self._min_buckets, needed)
-
-        files, deleted, untouched = commit["files"], self._deleted(commit), {}
-        if files and n_buckets == commit["n_buckets"] and set(self._bucket_by) <= set(deleted.columns):
-            buckets = stack([self._inserted(commit), deleted]).select(self._bucket(n_buckets)).distinct()
+        files, changes, untouched = commit["files"], [self._inserted(commit), self._deleted(commit)], {}
+        n_buckets = commit["n_buckets"] or self._min_buckets
+        # The files' own row counts come without a join, and mostly show that the buckets still suffice.
+        if stack([self._read(commit, files.values()), changes[0]]).count() > n_buckets * _MAX_ROWS_PER_BUCKET:
+            n_buckets = max(n_buckets, math.ceil(self.read().count() / _MAX_ROWS_PER_BUCKET))
+
+        changes = [rows for rows in changes if rows is not None]
+        if files and n_buckets == commit["n_buckets"] and set(self._bucket_by) <= set(changes[-1].columns):
+            buckets = stack(changes).select(self._bucket(n_buckets)).distinct()
             touched = {str(bucket) for (bucket,) in buckets.collect()}
             untouched = {bucket: file for bucket, file in files.items() if bucket not in touched}
         rows = self._overlaid(commit, (file for bucket, file in files.items() if bucket not in untouched))

@@ -12,7 +12,7 @@ from lapsewise.operators.frames import stack
 from lapsewise.operators.metrics import is_usable_score, squared_error
 from lapsewise.sources.batched import MergeTable
 from lapsewise.sources.schemas import LOGS, SCORES
-from lapsewise.streaming.inbox import InboxJob
+from lapsewise.streaming.inbox import COMPACT_EVERY, InboxJob, batch_by_batch
 
 SCORE_GROUP = ("model_name", "cutoff_date", "observation_date")
 
@@ -62,21 +62,22 @@ def _upsert_updates(
     updates: DataFrame,
     key: Sequence[str],
     table: MergeTable,
+    compact_every: int,
     new_rows: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> DataStreamWriter:
     """After each batch of a streaming aggregation, upsert the `new_rows` for what it changed into `table`."""
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
+    def upsert(batch_id: int, changed: DataFrame) -> None:
         # Spark commits its state as the rows are read. That must happen once, also for a repeated batch.
         if table.has(batch_id):
             changed.write.format("noop").mode("overwrite").save()
         else:
             table.upsert(batch_id, new_rows(changed), key)
 
-    return updates.writeStream.outputMode("update").foreachBatch(upsert)
+    return batch_by_batch(updates.writeStream.outputMode("update"), upsert, table.compact, compact_every)
 
 
-def activity_monitor(spark: SparkSession, folder: str) -> InboxJob:
+def activity_monitor(spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY) -> InboxJob:
     """Keep each day's logs, listeners and plays in a table, from a stream of raw logs in any order."""
     table = MergeTable(spark, f"{folder}/daily_activity", ["date"])
 
@@ -84,16 +85,16 @@ def activity_monitor(spark: SparkSession, folder: str) -> InboxJob:
         return changed_days(batch, table.read() if table.batches() else None)
 
     def write(logs: DataFrame) -> DataStreamWriter:
-        return _upsert_updates(plays_and_listeners(logs), ["date"], table, new_totals)
+        return _upsert_updates(plays_and_listeners(logs), ["date"], table, compact_every, new_totals)
 
     return InboxJob(spark, folder, LOGS, write, table.read)
 
 
-def score_monitor(spark: SparkSession, folder: str) -> InboxJob:
+def score_monitor(spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY) -> InboxJob:
     """Keep the `score_calibration` of a stream of scored outcomes in a table."""
     table = MergeTable(spark, f"{folder}/score_calibration", SCORE_GROUP)
 
     def write(scores: DataFrame) -> DataStreamWriter:
-        return _upsert_updates(score_calibration(scores), SCORE_GROUP, table)
+        return _upsert_updates(score_calibration(scores), SCORE_GROUP, table, compact_every)
 
     return InboxJob(spark, folder, SCORES, write, table.read)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lapsewise.incremental.journal import Journal
 from lapsewise.incremental.listening import SessionFeatureStore
 from lapsewise.incremental.logs import TaggedLogStore
 from lapsewise.incremental.sessions import SessionStore, session_changes
@@ -23,11 +24,12 @@ from lapsewise.rules import StudyRules
 from lapsewise.sources import batched
 from lapsewise.sources.batched import AppendTable, MergeTable
 from lapsewise.sources.files import Location
+from lapsewise.sources.schemas import LOGS, TRANSACTIONS
 from lapsewise.sources.scratch import scratch_folder
 from lapsewise.sources.tables import read_table
 from lapsewise.streaming import jobs, monitors
 from tests.odd_tables import SHARED_ACCOUNT, odd_tables
-from tests.support import assert_matches_sql, assert_rows, frame_of, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame_of, measuring, write_tables
 
 
 class Stopped(Exception):
@@ -99,6 +101,61 @@ def test_late_logs_cost_their_own_rows_and_one_compaction(spark, sample_dir, tmp
     assert written < 1.3 * TaggedLogStore(spark, str(tmp_path)).table.read().count()
 
 
+@pytest.mark.parametrize("n_users", [3, 1_100])
+def test_a_late_batch_shuffles_only_the_rows_of_its_own_users(spark, tmp_path, n_users):
+    def rows(n, schema, **dates):
+        return spark.range(n).selectExpr("string(id) msno", *(f"{dates.get(c, 1)}L {c}" for c in schema.names[1:]))
+
+    def batch(n, day):
+        return rows(n, TRANSACTIONS, transaction_date=day, membership_expire_date=day), rows(n, LOGS, date=20160215)
+
+    store = TaggedLogStore(spark, str(tmp_path))
+    store.apply("initial", *batch(100_000, 20160601))
+    with measuring(spark) as moved:
+        store.apply(1, *batch(n_users, 20160101))
+    assert n_users < moved["shuffled"] < 40 * n_users
+    assert store.read().where("session_start_date = DATE '2016-01-01'").count() == 2 * n_users
+
+
+def test_a_journal_loses_and_doubles_nothing_when_compaction_is_stopped(spark, tmp_path):
+    journal = Journal(spark, f"{tmp_path}/journal", ["id"])
+    for batch in range(4):
+        journal.append(batch, spark.range(batch + 1))
+    journal.compact([0])
+    for commit in ("0000000002", "0000000003"):
+        with stopping_at(commit):
+            journal.compact([0, 1, 2])
+        assert_rows(journal.read([0, 1, 2]).groupBy("id").count(), [(0, 3), (1, 2), (2, 1)])
+    journal.compact([0, 1, 2])
+    assert len(journal.read([0, 1, 2]).inputFiles()) == 1 and journal.read([0, 1, 2, 3]).count() == 10
+
+
+def test_what_a_batch_reads_stays_bounded_over_fifty_batches(spark, tmp_path):
+    logs = spark.range(52).selectExpr("string(id) AS msno", "explode(array(20160101L, 20160102L)) AS date")
+    logs.write.option("maxRecordsPerFile", 2).parquet(f"{tmp_path}/inbox")
+    session, read, files_read = spark.newSession(), MergeTable.read, []
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+
+    def noting_files(table):
+        rows = read(table)
+        files_read.append([Path(file.removeprefix("file://")) for file in rows.inputFiles()])
+        return rows
+
+    job = monitors.activity_monitor(session, f"{tmp_path}/job", compact_every=5)
+    with patch.object(MergeTable, "read", noting_files):
+        job.run(f"{tmp_path}/inbox", maxFilesPerTrigger=1)
+    assert len(files_read) == 51 and max(map(len, files_read)) == 1 + 2 * 4
+    assert max(sum(pq.read_metadata(file).num_rows for file in files) for files in files_read) == 2 * 9
+    assert_rows(job.result(), [(date(2016, 1, day), 52, 52, 0, 0) for day in (1, 2)])
+
+
+def test_a_stream_of_transactions_is_the_same_with_compaction(spark, odd_dir, tmp_path):
+    job = jobs.sessionization(spark, str(tmp_path), compact_every=2)
+    sessions = job.replay(read_table(spark, odd_dir, "user_transactions"))
+    assert_matches_sql(sessions.drop("n_transactions"), inputs_sql.SESSIONS, odd_dir)
+    assert len(list(tmp_path.glob("*/commits/*upkeep*.json"))) == 2
+
+
 def test_an_appended_batch_replaces_its_earlier_attempt(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     for batch, n_rows in [(0, 1), (1, 5), (1, 2)]:
@@ -186,10 +243,10 @@ def test_a_stream_that_fails_inside_a_batch_resumes(spark, odd_dir, tmp_path, ke
     inbox, folder = f"{tmp_path}/inbox", f"{tmp_path}/job"
     read_table(spark, odd_dir, "user_logs").repartition(3).write.parquet(inbox)
     if keeps_state:
-        job, expected = monitors.activity_monitor(spark, folder), streams_sql.DAILY_ACTIVITY
+        job, expected = monitors.activity_monitor(spark, folder, compact_every=2), streams_sql.DAILY_ACTIVITY
     else:
         sessions = stored_sessions_of(spark, odd_dir)
-        job, expected = jobs.session_features(spark, folder, sessions), streams_sql.SESSION_FEATURES
+        job, expected = jobs.session_features(spark, folder, sessions, compact_every=2), streams_sql.SESSION_FEATURES
 
     for recorded in (False, True):
         with stopping_at("0000000001", recorded, raises=StreamingQueryException):
