@@ -1,6 +1,7 @@
 """What the text classifiers share: their training sample, and ways to turn scores into probabilities."""
 
-from collections.abc import Iterable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from lapsewise.functions.draws import random_order
 _MAX_BROADCAST_LABELS = 1_000_000
 
 _NEWTON_STEPS = 100
+_MAX_EVALUATIONS, _REMEMBERED_STEPS = 300, 15
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, seed: int = 0) -> DataFrame:
@@ -57,6 +59,39 @@ def fit_logistic(inputs: np.ndarray, targets: np.ndarray, prior: Sequence[float]
     return coefficients
 
 
+def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, tolerance: float) -> np.ndarray:
+    """Where a strictly convex function's gradient is shorter than `tolerance`, by L-BFGS (Nocedal, 1980) from zero.
+
+    `objective` gives the value and the gradient at a point.
+    """
+    point, remembered = np.zeros(size), deque(maxlen=_REMEMBERED_STEPS)
+    value, gradient = objective(point)
+    step = -gradient
+    for _ in range(_MAX_EVALUATIONS):
+        if np.linalg.norm(gradient) <= tolerance:
+            return point
+        new_value, new_gradient = objective(point + step)
+        if new_value > value + 1e-4 * gradient @ step:
+            step = step / 2
+            continue
+        remembered.append((step, new_gradient - gradient))
+        point, value, gradient = point + step, new_value, new_gradient
+        step = -_inverse_hessian_times(gradient, list(remembered))
+    raise ArithmeticError(f"no minimum within {tolerance} after {_MAX_EVALUATIONS} passes; raise it or the penalty")
+
+
+def _inverse_hessian_times(vector: np.ndarray, remembered: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    shares = []
+    for step, change in reversed(remembered):
+        shares.append(step @ vector / (step @ change))
+        vector = vector - shares[-1] * change
+    step, change = remembered[-1]
+    vector *= step @ change / (change @ change)
+    for (step, change), share in zip(remembered, reversed(shares)):
+        vector += (share - change @ vector / (step @ change)) * step
+    return vector
+
+
 def fit_isotonic(bins: Iterable[tuple[float, int, int]]) -> tuple[np.ndarray, np.ndarray]:
     """The knots of the rising curve nearest to (score, positives, rows) bins, by pooling adjacent violators."""
     pools: list[np.ndarray] = []

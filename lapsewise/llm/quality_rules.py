@@ -2,19 +2,21 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from lapsewise.llm.learning import fit_logistic, labelled_sample, sigmoid
+from lapsewise.llm.learning import fit_logistic, labelled_sample, minimize, sigmoid
+from lapsewise.llm.ragged import parts_of
 from lapsewise.llm.text_counts import TextCounts, count_text
-from lapsewise.llm.workers import utf8, with_text_results
-from lapsewise.sources.scratch import materialize
-from lapsewise.sources.shipping import ship_library
+from lapsewise.llm.workers import blocks, with_text_results
+from lapsewise.sources.scratch import checkpoint, materialize
 
 HASH_BITS = 18
 WORD_NGRAMS = (1, 2)
@@ -23,11 +25,10 @@ CHARACTER_NGRAMS = (3, 4)
 # The odd number nearest to 2^32 divided by the golden ratio, which spreads any input over the high bits.
 _MULTIPLIER = np.uint32(0x9E3779B9)
 
-_TEXTS_PER_LEARNER = 2_000
 _CALIBRATION_EVERY = 5
-_EPOCHS = 5
-_BYTES_PER_EPOCH = 2**20
-_LEARNING_RATE = 0.3
+
+# How the sum over the examples is parted among tasks, each of which sends one gradient to the driver.
+_EXAMPLES_PER_TASK, _MAX_TASKS = 1_000, 64
 
 _COUNTS = ", ".join(f"{name} long" for name in TextCounts._fields)
 
@@ -67,18 +68,25 @@ class NGramModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, label: str = "quality", max_training_rows: int = 20_000
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        label: str = "quality",
+        max_training_rows: int = 20_000,
+        penalty: float = 1e-4,
+        tolerance: float = 1e-6,
     ) -> "NGramModel":
         """Learn from at most `max_training_rows` labelled documents, of which a fifth serve only to calibrate.
 
-        The others are dealt by hash to learners that run side by side, and their weights are averaged, so the
-        model does not depend on how the input is partitioned. Without usable labels, every probability is a half.
+        The weights minimise the others' mean log loss plus `penalty` / 2 times their own squared length, to within a
+        distance of `tolerance` / `penalty`, whatever the size of the sample and of its texts. Without usable labels,
+        every probability is a half.
         """
-        ship_library(docs.sparkSession)
         sample = labelled_sample(docs, labels, label, max_training_rows).withColumn("draw", F.xxhash64("text"))
         sample = materialize(sample, "ngram-sample")
         calibrates = F.pmod("draw", F.lit(_CALIBRATION_EVERY)) == 0
-        raw = cls(_averaged_weights(sample.where(~calibrates)))
+        objective = partial(_penalised_loss, _hashed_examples(sample.where(~calibrates)), penalty)
+        raw = cls(minimize(objective, 2**HASH_BITS, tolerance).astype(np.float32))
 
         margins = with_text_results(sample.where(calibrates), lambda text: (raw.margin(text),), "margin double")
         margin, positive = np.array(sorted(margins.select("margin", "label").collect())).reshape(-1, 2).T
@@ -92,39 +100,40 @@ class NGramModel:
         return self.intercept + self.slope * float(self.weights[slots] @ values)
 
 
-def _averaged_weights(training: DataFrame) -> np.ndarray:
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = _descend((row["text"], row["label"]) for batch in batches for row in batch.to_pylist())
-        yield pa.record_batch({"weights": [weights.tobytes()]})
-
-    n_learners = training.count() // _TEXTS_PER_LEARNER + 1
-    dealt = training.repartitionById(n_learners, F.pmod(F.hash("draw"), F.lit(n_learners)))
-    examples = dealt.sortWithinPartitions("draw", "label").select(utf8().alias("text"), "label")
-    learned = examples.mapInArrow(learn, "weights binary").collect()
-    total = sum((np.frombuffer(weights) for (weights,) in learned), np.zeros(2**HASH_BITS))
-    return (total / n_learners).astype(np.float32)
-
-
-def _descend(examples: Iterator[tuple[bytes, int]]) -> np.ndarray:
-    """AdaGrad on the log loss, with several passes over one block of examples at a time."""
-    weights, squared_gradients = np.zeros(2**HASH_BITS), np.full(2**HASH_BITS, 1e-3)
-    for block in _example_blocks(examples):
-        for (slots, values), label in block * _EPOCHS:
-            gradient = (sigmoid(weights[slots] @ values) - label) * values
-            squared_gradients[slots] += gradient**2
-            weights[slots] -= _LEARNING_RATE * gradient / np.sqrt(squared_gradients[slots])
-    return weights
-
-
-def _example_blocks(examples: Iterator[tuple[bytes, int]]) -> Iterator[list[tuple[NGrams, int]]]:
-    block, n_bytes = [], 0
-    for text, label in examples:
-        block.append((hashed_ngrams(text), label))
-        n_bytes += len(text)
-        if n_bytes >= _BYTES_PER_EPOCH:
-            yield block
-            block, n_bytes = [], 0
-    yield block
+def _hashed_examples(training: DataFrame) -> DataFrame:
+    """Each `label` with the bytes of its text's `slots` and `values`.
+
+    They are dealt out and ordered by hash, so that not even the rounding of sums depends on the input's partitions.
+    """
+
+    def packed(text: bytes) -> tuple:
+        return tuple(part.tobytes() for part in hashed_ngrams(text))
+
+    n_tasks = min(training.count() // _EXAMPLES_PER_TASK + 1, _MAX_TASKS)
+    dealt = training.repartitionById(n_tasks, F.pmod(F.hash("draw"), F.lit(n_tasks)))
+    hashed = with_text_results(dealt.sortWithinPartitions("draw", "label"), packed, "slots binary, values binary")
+    return checkpoint(hashed.select("slots", "values", "label"))
+
+
+def _penalised_loss(examples: DataFrame, penalty: float, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The objective and its gradient, from one pass in which each task adds up its examples' terms."""
+    shared = examples.sparkSession.sparkContext.broadcast(weights)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_examples, loss, gradient = 0, 0.0, np.zeros(2**HASH_BITS)
+        for batch in batches:
+            for block in map(batch.__getitem__, blocks(pc.binary_length(batch["slots"]).to_numpy())):
+                (offsets, slots), (_, values) = parts_of(block["slots"]), parts_of(block["values"])
+                slots, values, labels = slots.view("<u4").astype(int), values.view("<f4"), block["label"].to_numpy()
+                margins = np.add.reduceat(shared.value.take(slots) * values, offsets[:-1] // 4)
+                n_examples, loss = n_examples + len(block), loss + np.sum(np.logaddexp(0, margins) - labels * margins)
+                np.add.at(gradient, slots, np.repeat(sigmoid(margins) - labels, np.diff(offsets) // 4) * values)
+        yield pa.record_batch({"sums": [np.append([n_examples, loss], gradient).tobytes()]})
+
+    totals = sum(np.frombuffer(sums) for (sums,) in examples.mapInArrow(add_up, "sums binary").collect())
+    shared.destroy()
+    means = totals / max(totals[0], 1) if np.ndim(totals) else np.zeros(len(weights) + 2)
+    return means[1] + penalty / 2 * weights @ weights, means[2:] + penalty * weights
 
 
 @dataclass(frozen=True)
