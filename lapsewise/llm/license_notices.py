@@ -45,7 +45,7 @@ _BSD_CLAUSES = (
     "materials provided with the distribution."
 )
 
-NOTICES = (
+_WORDINGS = (
     *(_name(label, phrase) for phrase, label in BASE_PHRASES.items()),
     _name("mit", "MIT License"),
     Notice(
@@ -97,3 +97,8 @@ NOTICES = (
     *(_name(f"cc-{short}", f"CC {short}") for short in _CREATIVE_COMMONS_TERMS),
     *(_name(f"cc-{short}", f"Creative Commons {long}") for short, long in _CREATIVE_COMMONS_TERMS.items()),
 )
+
+# Each licence can also be named by a tag. An identifier's version or suffix, as in CC-BY-4.0, may follow.
+_TAGGED = dict.fromkeys(notice.label for notice in _WORDINGS if notice.label != "reserved")
+
+NOTICES = (*_WORDINGS, *(_name(label, f"SPDX-License-Identifier: {label}") for label in _TAGGED))

@@ -1,9 +1,10 @@
 """Licence scans: a positional index of each notice's rarest words finds it, and its key phrases confirm it."""
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import compress, count
+from itertools import compress, count, repeat
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,9 +19,13 @@ _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for
 # How many words a notice may drift by, as when it names a holder or numbers its clauses.
 SLACK = 5
 
+# The weight of matched words that is half convincing: some three or four rare ones, or ten common ones.
+HALF_EVIDENCE = 30.0
+
 _RESULTS = (
     "n_words long, n_base long, first_word long, last_word long, base_labels array<string>, labels array<string>, "
-    "score double, notices array<struct<label: string, first_word: long, last_word: long, coverage: double>>"
+    "score double, "
+    "notices array<struct<label: string, first_word: long, last_word: long, coverage: double, weight: double>>"
 )
 
 Words = list[bytes]
@@ -32,24 +37,45 @@ def license_words(text: bytes) -> Words:
 
 
 class Finding(NamedTuple):
-    """A notice in a text. `coverage` is the share of its words that are in place, weighed by their rarity."""
+    """A notice in a text. `weight` adds up the rarity of its words that are in place, and `coverage` is their share."""
 
     label: str
     first_word: int
     last_word: int
     coverage: float
+    weight: float
+
+    @property
+    def score(self) -> float:
+        """From 0 to 1. A bare name, which may be chance, scores far below a whole notice."""
+        return self.coverage * self.weight / (self.weight + HALF_EVIDENCE)
 
 
 class _Template(NamedTuple):
     label: str
     words: Words
     weights: list[float]
-    key_phrases: list[Words]
+    key_phrases: list[tuple[bytes, ...]]
     min_votes: float
 
 
-def _places(words: Words, phrase: Words, start: int, stop: int) -> Iterator[int]:
-    return (place for place in range(max(start, 0), stop) if words[place : place + len(phrase)] == phrase)
+class _Positions(dict):
+    """The ascending places at which a phrase of licence words begins in one text, worked out when first asked for."""
+
+    def __init__(self, words: Words, sighted: list[int]) -> None:
+        self._words = words
+        for place in sighted:
+            self.setdefault((words[place],), []).append(place)
+
+    def __missing__(self, phrase: tuple[bytes, ...]) -> list[int]:
+        starts, wanted = self.get(phrase[:1], ()), list(phrase)
+        self[phrase] = [start for start in starts if self._words[start : start + len(phrase)] == wanted]
+        return self[phrase]
+
+    def between(self, phrase: tuple[bytes, ...], start: int, stop: int) -> list[int]:
+        """The places from `start` on and before `stop`."""
+        places = self[phrase]
+        return places[bisect_left(places, start) : bisect_left(places, stop)]
 
 
 class LicenseIndex:
@@ -75,7 +101,9 @@ class LicenseIndex:
         self._postings: dict[bytes, list[tuple[int, int]]] = {}
         for notice in notices:
             self._add(notice, idf)
-        self._sought = frozenset(self._postings) | {phrase[0] for phrase, _ in self._base}
+        phrases = [phrase for template in self._templates for phrase in (template.words, *template.key_phrases)]
+        self._sought = frozenset().union(*phrases, *(phrase for phrase, _ in self._base))
+        self._rare = frozenset(self._postings) | {phrase[0] for phrase, _ in self._base}
 
     @classmethod
     def fit(cls, docs: DataFrame, notices: Sequence[Notice] = NOTICES, **options) -> "LicenseIndex":
@@ -98,7 +126,7 @@ class LicenseIndex:
 
         `n_base`, `first_word`, `last_word` and `base_labels` describe all places of the base phrases. `notices` are
         the `Finding`s, of overlapping ones that with most weight in place, then the first in the list. `labels` has
-        the labels of both, sorted, and `score` is the best coverage, or 0.
+        the labels of both, sorted, and `score` is the best finding's, or 0.
 
         A null or empty text has no words and no findings. Repeated rows and rows without an id are scanned like others,
         and an empty table stays empty. Other columns pass through, unless they have the name of a result.
@@ -114,12 +142,12 @@ class LicenseIndex:
             indexed += weights[offset]
             if indexed > 2 * may_lack:
                 break
-        key_phrases = [license_words(phrase.encode()) for phrase in notice.key_phrases]
+        key_phrases = [tuple(license_words(phrase.encode())) for phrase in notice.key_phrases]
         self._templates.append(_Template(notice.label, words, weights, key_phrases, indexed - may_lack - 1e-9))
 
     def _describe(self, text: bytes) -> tuple:
         words = license_words(text)
-        sighted = list(compress(count(), map(self._sought.__contains__, words)))
+        sighted = _places_of(self._rare, words)
         base = [(at, label) for at in sighted for phrase, label in self._base if words[at : at + len(phrase)] == phrase]
         findings = _without_overlaps(self._matches(words, sighted))
         base_labels = {label for _, label in base}
@@ -130,37 +158,57 @@ class LicenseIndex:
             base[-1][0] if base else None,
             sorted(base_labels),
             sorted(base_labels.union(finding.label for finding in findings)),
-            max((finding.coverage for finding in findings), default=0.0),
+            max((finding.score for finding in findings), default=0.0),
             findings,
         )
 
-    def _matches(self, words: Words, sighted: list[int]) -> Iterator[tuple[float, Finding]]:
-        """Each place that gathers enough votes for a notice and passes its checks, with the weight that is there."""
-        votes: dict[tuple[int, int], float] = defaultdict(float)
+    def _matches(self, words: Words, sighted: list[int]) -> Iterator[Finding]:
+        """Each place that gathers enough votes for a notice and passes its checks."""
+        votes: dict[int, dict[int, float]] = defaultdict(lambda: defaultdict(float))
         for position in sighted:
             for number, offset in self._postings.get(words[position], ()):
-                votes[number, position - offset] += self._templates[number].weights[offset]
-        for number, start in sorted(votes):
-            template = self._templates[number]
-            if sum(votes.get((number, start + drift), 0) for drift in range(-SLACK, SLACK + 1)) >= template.min_votes:
-                yield from self._verified(words, template, start)
+                votes[number][position - offset] += self._templates[number].weights[offset]
 
-    def _verified(self, words: Words, template: _Template, start: int) -> Iterator[tuple[float, Finding]]:
-        weight, positions = 0.0, []
+        positions = None
+        for number, own_votes in sorted(votes.items()):
+            template = self._templates[number]
+            for start in _elected(own_votes, template):
+                positions = positions or _Positions(words, _places_of(self._sought, words))
+                if not all(positions[phrase] for phrase in template.key_phrases):
+                    break
+                yield from self._verified(positions, template, start)
+
+    def _verified(self, positions: _Positions, template: _Template, start: int) -> Iterator[Finding]:
+        stop = start + len(template.words)
+        if not all(positions.between(phrase, start - SLACK, stop + SLACK) for phrase in template.key_phrases):
+            return
+        weight, found = 0.0, []
         for expected, word, word_weight in zip(count(start), template.words, template.weights):
-            near = list(_places(words, [word], expected - SLACK, expected + SLACK + 1))
-            if near:
+            if near := positions.between((word,), expected - SLACK, expected + SLACK + 1):
                 weight += word_weight
-                positions.append(min((abs(position - expected), position) for position in near)[1])
-        coverage, stop = min(weight / sum(template.weights), 1.0), start + len(template.words)
-        has_phrases = all(list(_places(words, phrase, start - SLACK, stop + SLACK)) for phrase in template.key_phrases)
-        if coverage >= self._min_coverage - 1e-9 and has_phrases:
-            yield weight, Finding(template.label, min(positions), max(positions), coverage)
+                found.append(min((abs(position - expected), position) for position in near)[1])
+        coverage = min(weight / sum(template.weights), 1.0)
+        if coverage >= self._min_coverage - 1e-9:
+            yield Finding(template.label, min(found), max(found), coverage, weight)
+
+
+def _elected(votes: Mapping[int, float], template: _Template) -> Iterator[int]:
+    """The starts with enough votes around them. A wording that may drift can fit best between the starts voted for."""
+    if sum(votes.values()) < template.min_votes:
+        return
+    drifts = [] if tuple(template.words) in template.key_phrases else range(-SLACK, SLACK + 1)
+    for start in [*sorted(votes), *sorted({start + drift for start in votes for drift in drifts} - votes.keys())]:
+        if sum(map(votes.get, range(start - SLACK, start + SLACK + 1), repeat(0))) >= template.min_votes:
+            yield start
+
+
+def _places_of(wanted: frozenset[bytes], words: Words) -> list[int]:
+    return list(compress(count(), map(wanted.__contains__, words)))
 
 
-def _without_overlaps(matches: Iterable[tuple[float, Finding]]) -> list[Finding]:
+def _without_overlaps(matches: Iterable[Finding]) -> list[Finding]:
     findings, claimed = [], set()
-    for _, finding in sorted(matches, key=lambda match: -match[0]):
+    for finding in sorted(matches, key=lambda match: -match.weight):
         span = range(finding.first_word, finding.last_word + 1)
         if claimed.isdisjoint(span):
             claimed.update(span)

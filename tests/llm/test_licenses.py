@@ -1,9 +1,13 @@
+import math
+import random
+import re
+
 import pytest
 
 from lapsewise.llm import queries, queries_sql
 from lapsewise.llm.__main__ import main
 from lapsewise.llm.license_notices import NOTICES, Notice
-from lapsewise.llm.licenses import LicenseIndex
+from lapsewise.llm.licenses import HALF_EVIDENCE, SLACK, LicenseIndex
 from tests.llm.corpora import assert_agrees_with_sql, assert_extends, documents, prose
 
 MIT = next(notice.wording for notice in NOTICES if notice.wording.startswith("Permission is hereby granted"))
@@ -30,7 +34,54 @@ def test_every_notice_is_found_in_its_place_and_not_mistaken_for_a_relative(spar
     rows = scan(spark, [f"{prose(n, 200)} {notice.wording.upper()} {prose(n)}" for n, notice in enumerate(NOTICES)])
     for notice, row in zip(NOTICES, rows):
         assert [(found.label, found.first_word) for found in row.notices] == [(notice.label, 200)]
-        assert row.score == pytest.approx(1) and set(row.labels) == {notice.label, *row.base_labels}
+        assert row.notices[0].coverage == pytest.approx(1) and set(row.labels) == {notice.label, *row.base_labels}
+
+
+def _words(text):
+    return re.findall("[a-z0-9]+", text.lower())
+
+
+def _at_every_place(words, idf):
+    """The weight, score, label and span of every notice at every start at which it passes."""
+    for notice in (notice for notice in NOTICES if set(_words(" ".join(notice.key_phrases))) <= set(words)):
+        wording = _words(notice.wording)
+        for start in range(-len(wording), len(words)):
+            around = range(max(start - SLACK, 0), min(start + len(wording) + SLACK, len(words)))
+            if all(any(words[at : at + len(key)] == key for at in around) for key in map(_words, notice.key_phrases)):
+                near = [[(abs(at - n), at) for at in around if words[at] == w] for n, w in enumerate(wording, start)]
+                found = [min(places)[1] for places in near if places and min(places)[0] <= SLACK]
+                weight = sum(idf(words[at]) for at in found)
+                if (coverage := weight / sum(map(idf, wording))) >= 0.75:
+                    span = set(range(min(found), max(found) + 1))
+                    yield weight, coverage * weight / (weight + HALF_EVIDENCE), notice.label, span
+
+
+def test_labels_and_scores_equal_those_of_trying_every_notice_everywhere(spark):
+    draws = random.Random(0)
+
+    def altered(notice):
+        """A made-up variant with some words left out or added."""
+        return " ".join(draws.choices(["", word, f"{word} acme"], [1, 25, 1])[0] for word in notice.wording.split())
+
+    texts = [f" {prose(n, 15)} ".join(map(altered, draws.sample(NOTICES, n % 3))) for n in range(90)]
+    vocabularies = [set(_words(text)) for text in texts]
+
+    def idf(word):
+        return 1 + math.log((1 + len(texts)) / (1 + sum(word in words for words in vocabularies)))
+
+    for row in scan(spark, texts):
+        labels, score, claimed = set(row.base_labels), 0, set()
+        for _, own_score, label, span in sorted(_at_every_place(_words(row.text), idf), key=lambda found: -found[0]):
+            if not span & claimed:
+                labels, score, claimed = labels | {label}, max(score, own_score), claimed | span
+        assert (row.labels, row.score) == (sorted(labels), pytest.approx(score))
+
+
+def test_tags_are_found_and_a_whole_notice_outscores_a_chance_phrase(spark):
+    tags = ["// SPDX-License-Identifier: MIT", "# SPDX-License-Identifier: Apache-2.0"]
+    rows = scan(spark, [MIT, *tags, "I sent it cc by mistake"])
+    assert [row.labels for row in rows] == [["mit"], ["mit"], ["apache-2.0"], ["cc-by"]]
+    assert rows[0].score > 0.7 > rows[1].score > rows[3].score > 0
 
 
 def test_edits_are_tolerated_but_not_in_key_phrases_or_in_the_order(spark):
@@ -39,7 +90,7 @@ def test_edits_are_tolerated_but_not_in_key_phrases_or_in_the_order(spark):
     revoked, jumbled = MIT.replace("hereby granted", "hereby not granted"), " ".join(sorted(MIT.split()))
     rows = scan(spark, [edited, revoked, jumbled, "Komm mit, a license is needed.", prose(0)])
     assert [row.labels for row in rows] == [["mit"], [], [], [], []]
-    assert 0.9 < rows[0].score < 1 and {row.score for row in rows[1:]} == {0}
+    assert 0.9 < rows[0].notices[0].coverage < 1 and {row.score for row in rows[1:]} == {0}
 
 
 def test_all_notices_of_a_long_text_are_reported(spark):
