@@ -16,6 +16,7 @@ JOBS = {
         queries.near_duplicate_groups,
         queries.source_mix,
         queries.chat_training_text,
+        queries.chat_log_training_text,
         queries.byte_pair_round_trip,
         queries.word_pair_round_trip,
         queries.tokenizer_alignment,

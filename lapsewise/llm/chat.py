@@ -3,7 +3,9 @@
 An event has a `conv_id`, the `message_no` that places its message in the conversation, a `seq` that orders the
 events, a `kind`, and perhaps a `role` and a `text`. The kinds are:
 
-- `message`, `edit` and `regenerate`: the message starts afresh with this text;
+- `message`: the message starts afresh with this text;
+- `edit` and `regenerate`: likewise, and the conversation branches there. The later messages so far answered the old
+  text, so they are abandoned, unless they start afresh too;
 - `delta`: this text is appended;
 - `delete`: the message is gone, unless it starts afresh later.
 
@@ -17,12 +19,17 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.operators.ordering import number_rows_within
-
 EVENT_KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
-_PART = ("conv_id", "part")
-_MESSAGE = (*_PART, "message_no")
+MESSAGES_PER_PART = 256
+
+# A struct of `conv_id` and `part`. Unlike its fields it is never null, so joins and windows on it share one shuffle.
+CHAT_PART = "chat_part"
+
+_BRANCHES_AT = "if(kind IN ('edit', 'regenerate'), seq, NULL)"
+
+# A table of turns gets message numbers of a part, within this bound, times 2 ** 32 plus a place in that part.
+_MAX_PART_OF_TURNS = 2**28
 
 
 @dataclass(frozen=True)
@@ -86,52 +93,75 @@ class ChatTemplate:
         return f"({'|'.join(starts)})"
 
 
-def events_from_turns(turns: DataFrame) -> DataFrame:
+def _part_of(number: str, size: int) -> str:
+    if size < 1:
+        raise ValueError("a part must hold at least one message")
+    return f"({number} - pmod({number}, {size})) div {size}"
+
+
+def events_from_turns(turns: DataFrame, turns_per_part: int = MESSAGES_PER_PART) -> DataFrame:
     """The log for a table of finished turns (`conv_id`, `turn`, `role`, `text`): each row is one message.
 
     Rows are ordered by turn, null last, then by role and text, so tied and repeated rows all stay. They are numbered
-    in range slices, which split a conversation of any length.
+    within ranges of turns, which the log names as its `CHAT_PART`, so that folding it needs no further shuffle.
     """
-    rows = turns.select("conv_id", "turn", "role", "text")
-    numbered = number_rows_within(rows, ["conv_id"], [F.asc_nulls_last(name) for name in ("turn", "role", "text")])
-    return numbered.selectExpr("conv_id", "position - 1 message_no", "position seq", "'message' kind", "role", "text")
+    part = f"least(greatest({_part_of('turn', turns_per_part)}, -{_MAX_PART_OF_TURNS}), {_MAX_PART_OF_TURNS})"
+    key = f"struct(conv_id, nvl2(turn, {part}, {_MAX_PART_OF_TURNS}) AS part) AS {CHAT_PART}"
+    place = f"row_number() OVER (PARTITION BY {CHAT_PART} ORDER BY turn NULLS LAST, role NULLS LAST, text NULLS LAST)"
+    numbered = turns.selectExpr(key, "turn", "role", "text").selectExpr(
+        CHAT_PART, f"{CHAT_PART}.conv_id", f"{CHAT_PART}.part * {2**32} + {place} - 1 AS message_no", "role", "text"
+    )
+    return numbered.withColumns({"seq": F.col("message_no"), "kind": F.lit("message")})
 
 
-def fold_events(events: DataFrame, messages_per_part: int = 256) -> DataFrame:
-    """The final messages of a log: `conv_id`, `part`, `message_no`, `role` and `text`.
+def fold_events(events: DataFrame, messages_per_part: int | None = MESSAGES_PER_PART) -> DataFrame:
+    """The final messages on each conversation's current branch: `CHAT_PART`, `message_no`, `role` and `text`.
 
     The log is partitioned by conversation, and a long conversation further into parts of consecutive message numbers,
-    so that none is too large for a task. A message's events are sorted, and only its last fresh start and the deltas
-    after that are gathered. Its role is the last one named.
+    so that none is too large for a task. With no `messages_per_part`, the log's own `CHAT_PART` is used. A message's
+    events are sorted, and only its last fresh start and the deltas after that are gathered. Its role is the last one
+    named. It is abandoned if an earlier message branches at a greater `seq` than that start's.
 
     An event that is delivered again counts once. Events that tie in `seq` are taken in the order of `EVENT_KINDS`,
     then of their texts; a null `seq` comes first. A null role or text counts as empty, and a null `conv_id` or
     `message_no` as a value like any other. Events of a null or unknown kind and further columns are ignored, texts
     of any length are kept whole, and no events give no messages.
     """
-    if messages_per_part < 1:
-        raise ValueError("messages_per_part must be positive")
-    log = events.where(F.col("kind").isin(*EVENT_KINDS)).selectExpr(
-        "conv_id",
-        f"(message_no - pmod(message_no, {messages_per_part})) div {messages_per_part} AS part",
-        "message_no",
-        f"struct(seq, array_position(array{EVENT_KINDS}, kind) AS rank, kind, coalesce(text, '') AS text, role) event",
-    )
-    in_order = Window.partitionBy(*_MESSAGE).orderBy("event")
+    log, message = events.where(F.col("kind").isin(*EVENT_KINDS)), [CHAT_PART, "message_no"]
+    if messages_per_part is not None:
+        log = log.withColumn(CHAT_PART, F.expr(f"struct(conv_id, {_part_of('message_no', messages_per_part)} AS part)"))
+    event = f"struct(seq, array_position(array{EVENT_KINDS}, kind) AS rank, kind, coalesce(text, '') AS text, role)"
+    in_order = Window.partitionBy(*message).orderBy("event")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marks = {
         "repeated": F.col("event").eqNullSafe(F.lag("event").over(in_order)),
         "step": F.dense_rank().over(in_order),
         "role": F.last("event.role", ignorenulls=True).over(whole),
+        "branches_at": F.max("branches_at").over(whole),
     }
-    fresh_start = F.expr("max(if(event.kind != 'delta', struct(step, event.kind), NULL))").over(whole)
-    marked = log.repartition(*_PART).withColumns(marks).withColumn("start", fresh_start)
-    current = marked.where("NOT repeated AND (start IS NULL OR (step >= start.step AND start.kind != 'delete'))")
-    return current.groupBy(*_MESSAGE).agg(
+    fresh_start = F.expr("max(if(event.kind != 'delta', step, 1))").over(whole)
+    marked = log.selectExpr(*message, f"{event} AS event", f"{_BRANCHES_AT} AS branches_at").repartition(CHAT_PART)
+    marked = marked.withColumns(marks).withColumn("start", fresh_start)
+    messages = marked.where("NOT repeated AND step >= start").groupBy(*message).agg(
         F.expr("coalesce(first(role), '') AS role"),
-        F.expr("array_join(sort_array(collect_list(struct(step, event.text))).text, '') AS text"),
+        F.expr("sort_array(collect_list(struct(step, event.seq, event.kind, event.text))) AS pieces"),
+        F.expr("first(branches_at) AS branches_at"),
     )
 
+    earlier = Window.partitionBy(CHAT_PART).orderBy("message_no").rowsBetween(Window.unboundedPreceding, -1)
+    last_branch = F.greatest("branched_before", F.max("branches_at").over(earlier))
+    placed = messages.join(_earlier_branches(log), CHAT_PART, "left").withColumn("last_branch", last_branch)
+    current = placed.where("pieces[0].kind != 'delete' AND (last_branch IS NULL OR pieces[0].seq >= last_branch)")
+    return current.selectExpr(*message, "role", "array_join(pieces.text, '') AS text")
+
+
+def _earlier_branches(log: DataFrame) -> DataFrame:
+    """For each part, the last `seq` at which its conversation has `branched_before` it. No text is needed for that."""
+    parts = log.groupBy(CHAT_PART).agg(F.expr(f"max({_BRANCHES_AT}) AS branches_at"))
+    in_order = Window.partitionBy(f"{CHAT_PART}.conv_id").orderBy(f"{CHAT_PART}.part")
+    before = F.max("branches_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return parts.select(CHAT_PART, before.alias("branched_before")).dropna()
+
 
 def render(messages: DataFrame, template: ChatTemplate) -> DataFrame:
     """For each part of `fold_events`: `conv_id`, `part`, `n_turns`, the `formatted` text and its `loss_spans`.
@@ -142,23 +172,25 @@ def render(messages: DataFrame, template: ChatTemplate) -> DataFrame:
     turns = messages.withColumns({"header": header, "body": template.escape(F.col("text"))})
     turns = turns.withColumn("rendered", F.concat("header", "body", F.lit(template.turn_end)))
 
-    earlier = Window.partitionBy(*_PART).orderBy("message_no").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(CHAT_PART).orderBy("message_no").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.length("rendered")).over(earlier), F.lit(0)) + F.length("header")
     length = F.length("body") + (len(template.turn_end) if template.train_on_turn_end else 0)
     span = F.struct(start.cast("int").alias("start"), length.alias("length"))
     turns = turns.withColumn("span", F.when(F.col("role").isin(*template.trained_roles), span))
 
-    parts = turns.groupBy(*_PART).agg(F.expr("sort_array(collect_list(struct(message_no, rendered, span))) AS turns"))
-    return parts.selectExpr(
-        *_PART,
+    listed = F.expr("sort_array(collect_list(struct(message_no, rendered, span))) AS turns")
+    return turns.groupBy(CHAT_PART).agg(listed).selectExpr(
+        f"{CHAT_PART}.*",
         "size(turns) AS n_turns",
         "array_join(turns.rendered, '') AS formatted",
         "array_compact(turns.span) AS loss_spans",
     )
 
 
-def format_chats(events: DataFrame, template: ChatTemplate, messages_per_part: int = 256) -> DataFrame:
-    """`fold_events`, then `render`, in one shuffle."""
+def format_chats(
+    events: DataFrame, template: ChatTemplate, messages_per_part: int | None = MESSAGES_PER_PART
+) -> DataFrame:
+    """`fold_events`, then `render`, with one shuffle of the texts."""
     return render(fold_events(events, messages_per_part), template)
 
 

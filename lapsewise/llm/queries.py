@@ -12,6 +12,7 @@ from lapsewise.llm.licenses import LicenseIndex
 from lapsewise.llm.mixing import cyclic_weights, mix_sources, word_count
 from lapsewise.llm.quality_classifier import QualityClassifier
 from lapsewise.llm.quality_rules import NGramModel, QualityRules
+from lapsewise.llm.rows import spare_name
 from lapsewise.llm.simhash import SimHash
 from lapsewise.llm.token_store import TokenStore
 from lapsewise.llm.toxicity import ToxicityModel
@@ -62,7 +63,9 @@ def with_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return codec.round_trip(docs).withColumns(digests).drop("decoded")
+    aside = {name: spare_name(docs, "decoded") for name in docs.columns if name.lower() == "decoded"}
+    encoded = codec.round_trip(docs.withColumnsRenamed(aside)).withColumns(digests).drop("decoded")
+    return encoded.withColumnsRenamed({spare: name for name, spare in aside.items()})
 
 
 def _predictions(held_out: str, threshold: float) -> list[Column | str]:
@@ -120,7 +123,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_training_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the folder's `conversations` as training text, with the spans of the assistant's words."""
-    return format_chats(events_from_turns(spark.read.parquet(table_path(data_dir, "conversations"))), ChatTemplate())
+    turns = spark.read.parquet(table_path(data_dir, "conversations"))
+    return format_chats(events_from_turns(turns), ChatTemplate(), messages_per_part=None)
+
+
+def chat_log_training_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the current branch of each conversation in the folder's log `chat_events` as training text."""
+    return format_chats(spark.read.parquet(table_path(data_dir, "chat_events")), ChatTemplate())
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

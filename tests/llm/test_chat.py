@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm import queries
 from lapsewise.llm.chat import EVENT_KINDS, ChatTemplate, audit_formatted, events_from_turns, fold_events, format_chats
-from tests.support import assert_rows, executed_plan, frame_of
+from tests.support import assert_rows, executed_plan, frame_of, measuring
 
 EVENTS = "conv_id long, message_no long, seq long, kind string, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -30,28 +30,47 @@ def test_a_worked_example(spark):
         (1, 2, 8, "message", "user", "Oops"),
         (1, 2, 9, "delete", None, None),
     ]
-    formatted = format_chats(frame_of(spark, log, EVENTS), TEMPLATE)
-    (part,) = formatted.collect()
+    formatted = format_chats(frame_of(spark, log, EVENTS).coalesce(1), TEMPLATE)
+    with measuring(spark) as rows:
+        (part,) = formatted.collect()
     assert part.formatted == "<|user|>\nHello <\\/s></s>\n<|assistant|>\nHi 🙂!</s>\n"
     assert [part.formatted[start : start + length] for start, length in part.loss_spans] == ["Hi 🙂!"]
-    plan = executed_plan(formatted)
-    assert plan.count("Exchange") == 1 and not re.search("Python|Pandas|Arrow", plan)
+    assert rows["shuffled"] == len(log) and not re.search("Python|Pandas|Arrow", executed_plan(formatted))
     (stopping,) = format_chats(frame_of(spark, log, EVENTS), ChatTemplate(train_on_turn_end=True)).collect()
     assert sum(stopping.loss_spans[0]) == len(part.formatted)
 
 
 def test_folding_equals_replaying_the_log(spark, as_if_large):
-    draws, log, texts, roles, deleted = random.Random(0), [], defaultdict(str), {}, set()
-    for seq in range(1_500):
-        key, kind = (draws.randrange(5), draws.randrange(-10, 50)), draws.choice([*EVENT_KINDS, "delta", "delta"])
+    draws, log, texts, roles, gone = random.Random(0), [], defaultdict(str), {}, set()
+    for seq in range(3_000):
+        key, (kind,) = (draws.randrange(60), draws.randrange(-5, 15)), draws.choices(EVENT_KINDS, [8, 1, 1, 8, 1])
         role, text = draws.choice([None, None, "user", "assistant"]), draws.choice([None, "a", f" {seq}"])
         log += [(*key, seq, kind, role, text)] * draws.randint(1, 2)
         roles[key], texts[key] = role or roles.get(key, ""), (texts[key] if kind == "delta" else "") + (text or "")
         if kind != "delta":
-            deleted = deleted | {key} if kind == "delete" else deleted - {key}
+            gone = gone | {key} if kind == "delete" else gone - {key}
+        if kind in ("edit", "regenerate"):
+            gone |= {later for later in texts if later[0] == key[0] and later > key}
     draws.shuffle(log)
-    expected = [(key[0], key[1] // 8, key[1], roles[key], text) for key, text in texts.items() if key not in deleted]
-    assert_rows(fold_events(frame_of(spark, log, EVENTS), messages_per_part=8), expected)
+    expected = [(key[0], key[1] // 4, key[1], roles[key], text) for key, text in texts.items() if key not in gone]
+    assert_rows(fold_events(frame_of(spark, log, EVENTS), messages_per_part=4), expected)
+    assert min(len(expected), len(gone)) > 300
+
+
+def test_a_stored_log_is_rendered_without_the_answers_to_an_edited_question(spark, tmp_path):
+    turns = [("user", "2+2?"), ("assistant", "4"), ("user", "double it"), ("assistant", "8")]
+    log = [(1, number, number, "message", *turn) for number, turn in enumerate(turns)]
+    log += [(1, 0, 4, "edit", None, "Capital of France?"), (1, 1, 5, "regenerate", None, "Paris")]
+    frame_of(spark, log, EVENTS).write.parquet(f"{tmp_path}/chat_events.parquet")
+    (chat,) = queries.chat_log_training_text(spark, str(tmp_path)).collect()
+    assert chat.formatted == "<|user|>\nCapital of France?</s>\n<|assistant|>\nParis</s>\n"
+
+
+def test_finished_turns_are_shuffled_once(spark):
+    turns = spark.range(900).selectExpr("id % 2 AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
+    with measuring(spark) as rows:
+        assert len(format_chats(events_from_turns(turns), TEMPLATE, messages_per_part=None).collect()) == 8
+    assert 900 <= rows["shuffled"] < 1_100
 
 
 def test_any_text_is_read_back_and_none_can_forge_a_marker(spark):
