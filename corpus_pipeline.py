@@ -6,6 +6,7 @@ text counts as empty, and texts of any length are read whole. Run it as `corpus_
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,9 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_exact_duplicates(docs)
 
 
-def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str, radius: int = SimHash.radius) -> DataFrame:
     """Keep one row of each SimHash group: that with the least id, null last, even if it repeats."""
-    return SimHash().deduplicate(docs)
+    return SimHash(radius=radius).deduplicate(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,17 +57,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, radius: int | None = None) -> DataFrame:
     """Take `documents` through all stages, storing each one's result as a new Parquet table, and return the last.
 
-    Given the `output_dir` of a run that was stopped, only the stages that it did not finish are run.
+    Given the `output_dir` of a run that was stopped, only the stages that it did not finish are run. `radius` replaces
+    the two bits by which near copies may differ, which catch only very small edits.
     """
-    return run_stages(spark, STAGES, sf_dir, output_folder(spark, output_dir))
+    widened = (f"simhash_radius_{radius}", partial(remove_near_copies, radius=radius))
+    stages = [widened if radius is not None and stage[1] is remove_near_copies else stage for stage in STAGES]
+    return run_stages(spark, stages, sf_dir, output_folder(spark, output_dir))
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="the folder that gets a table for each stage")
+    parser.add_argument("--radius", type=int, help="the bits by which the fingerprints of near copies may differ")
     arguments = parser.parse_args()
-    run(start_session(), arguments.data_dir, arguments.output_dir)
+    run(start_session(), arguments.data_dir, arguments.output_dir, arguments.radius)

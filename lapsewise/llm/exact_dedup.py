@@ -106,7 +106,7 @@ class ExactDeduplicator:
         )
 
     def kept_rows(self) -> DataFrame:
-        """The rows that stay, with all columns of the source files."""
+        """The rows that stay, with all columns of the source files and of the partitions that these lie in."""
         kept = _rows_at(self._scan(), self.groups().where("kept"), scratch_folder(self._spark, "kept"))
         return kept.select("fields.*")
 
@@ -141,7 +141,8 @@ class ExactDeduplicator:
         return pairs.selectExpr("locator", "nullif(text, holder_text) AS other_text", "true AS compared")
 
     def _scan(self, schema: str | None = None) -> DataFrame:
-        return self._spark.read.load(self._source, "parquet", schema, recursiveFileLookup=True)
+        in_partitions = schema is None and any("=" in name for name in Location(self._spark, self._source).children())
+        return self._spark.read.load(self._source, "parquet", schema, recursiveFileLookup=not in_partitions)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.text import quoted
+from lapsewise.operators.frames import stack
+from lapsewise.operators.skew import unpartitioned
+from lapsewise.sources.scratch import materialize
 
 
 def spare_name(frame: DataFrame, purpose: str) -> str:
@@ -19,13 +22,18 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of `docs` for each `row_key` in the only column of `keys`. The other columns break ties."""
+def thinned(docs: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """`docs`, but with one row or none for each `key` in `exceptions`, as that `stays`. The other columns break ties.
+
+    Only the exceptions are joined, so no text moves while Spark finds them few enough to broadcast.
+    """
     key, place = spare_name(docs, "key"), spare_name(docs, "place")
-    details = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
-    # As text the keys need no cast, so the join reuses the window's shuffle.
-    numbered = docs.withColumn(key, F.to_json(row_key())).withColumn(
-        place, F.row_number().over(Window.partitionBy(key).orderBy(details))
-    )
-    wanted = keys.select(F.to_json(keys.columns[0]).alias(key))
-    return numbered.where(F.col(place) == 1).join(wanted, key, "left_semi").drop(key, place)
+    keyed = docs.withColumn(key, F.to_json(row_key()))
+    exceptions = materialize(exceptions.select(F.to_json("key").alias(key), "stays"), "exceptions")
+    parts, repeated = [keyed.join(exceptions, key, "left_anti")], exceptions.where("stays")
+    if not repeated.isEmpty():
+        details = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
+        copies = unpartitioned(keyed.join(repeated, key, "left_semi"))
+        numbered = copies.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(details)))
+        parts.append(numbered.where(F.col(place) == 1).drop(place))
+    return stack(parts).drop(key)

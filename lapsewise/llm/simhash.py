@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lapsewise.llm.components import connected_components
-from lapsewise.llm.rows import keep_rows, row_key
+from lapsewise.llm.rows import row_key, thinned
 from lapsewise.llm.workers import with_text_results
 from lapsewise.operators.frames import stack
 from lapsewise.operators.skew import unpartitioned
@@ -79,7 +79,9 @@ class SimHash:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Exactly one unchanged row of each group: that with the least id, null last, also if rows repeat."""
-        return keep_rows(docs, self._keepers(self._fingerprints(docs)).where("keeper = key").select("keeper"))
+        prints = self._fingerprints(docs)
+        keys = prints.groupBy("fingerprint", "key").count().join(self._keepers(prints).drop("key"), "fingerprint")
+        return thinned(docs, keys.withColumn("stays", F.expr("key = keeper")).where("count > 1 OR NOT stays"))
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """The pairs within the radius among the distinct values of a `fingerprint` column, some more than once."""

@@ -67,7 +67,7 @@ ODD_ROWS = [
 
 # Names that the operators use for results or for working columns.
 CLASHING = "score hits size Target copies kept n_words labels token_ids key fingerprint locator".split()
-CLASHING += ["_key", "_unit", "_plan"]
+CLASHING += ["decoded", "stays", "_key", "_unit", "_plan"]
 
 
 def documents(spark, rows):

@@ -4,7 +4,10 @@ from hashlib import sha256
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_ROWS, junk, prose, write_corpus
+from lapsewise.llm.simhash import fingerprint
+from lapsewise.sources.scratch import materialize
+from tests.llm.corpora import assert_extends, documents, junk, prose, write_corpus
+from tests.support import executed_plan
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -32,7 +35,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_every_stage_takes_odd_rows_and_no_rows(spark, odd_docs, no_docs, odd_corpus_dir, name, stage):
     result = stage(spark, odd_docs, odd_corpus_dir)
     if stage is corpus_pipeline.encode_byte_pairs:
-        assert Counter(row.doc_id for row in result.collect()) == Counter(row[0] for row in ODD_ROWS)
+        assert_extends(result, odd_docs.drop("text"), ["token_ids", "n_tokens", "ids_sha256", "decoded_sha256"])
     else:
         assert result.columns == odd_docs.columns and set() < set(result.collect()) <= set(odd_docs.collect())
     assert stage(spark, no_docs, odd_corpus_dir).isEmpty()
+
+
+def test_near_copies_go_within_the_chosen_radius_without_a_shuffle_of_texts(spark):
+    text = prose(0, 400)
+    edits = (f"{text} {prose(seed, 12)}" for seed in range(100))
+    differences = ((fingerprint(edit.encode(), 3) ^ fingerprint(text.encode(), 3), edit) for edit in edits)
+    edited = next(edit for bits, edit in differences if (bits % 2**64).bit_count() == 3)
+    docs = materialize(documents(spark, [text, edited, text.upper(), prose(1)]))
+    for radius, expected in [(2, {0, 1, 3}), (3, {0, 3})]:
+        kept = corpus_pipeline.remove_near_copies(spark, docs, "", radius)
+        assert {row.doc_id for row in kept.collect()} == expected and "Exchange hash" not in executed_plan(kept)

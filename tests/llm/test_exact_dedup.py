@@ -44,6 +44,13 @@ def test_colliding_digests_are_parted_by_their_bytes(spark, tmp_path, as_if_larg
     assert dict(tuples(deduplicator.groups().select("doc_id", "keep_id"))) == {n: n % 700 for n in range(1_000)}
 
 
+def test_kept_rows_have_the_columns_of_their_partitions(spark, tmp_path):
+    rows = [(1, "a", "web"), (2, "a", "books"), (3, "b", "books"), (4, "c", None)]
+    documents(spark, rows).write.partitionBy("source").parquet(f"{tmp_path}/inbox")
+    kept = ExactDeduplicator(spark, f"{tmp_path}/inbox", f"{tmp_path}/dedup").catch_up().kept_rows()
+    assert sorted(tuples(kept)) == [rows[0], *rows[2:]]
+
+
 def test_odd_rows(odd_docs, no_docs):
     kept = drop_exact_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns and set(kept.collect()) <= set(odd_docs.collect())
