@@ -71,3 +71,29 @@ def test_odd_rows(odd_docs, no_docs):
     expected = Counter((row.doc_id, row.text, "my size") for row in rows for _ in range(row.copies))
     assert Counter((row.doc_id, row.text, row.size) for row in corpus.collect()) == expected
     assert mix_sources(no_docs, cyclic_weights(no_docs, (5, 2, 1))).isEmpty()
+
+
+def test_the_chosen_documents_are_those_of_a_plain_pareto_sample(spark, as_if_large):
+    draws, shares = random.Random(1), {"big": 1.0, "small": 0.62, None: 0.1}
+    rows = [(n, draws.choice([*shares, "big", "big"]), draws.randint(1, 20) ** 2) for n in range(400)]
+    docs = frame_of(spark, rows, "doc_id long, source string, words long")
+    weights = frame_of(spark, list(shares.items()), "source string, weight double")
+    mixed = mix_sources(docs, weights, size=F.col("words")).selectExpr("*", "xxhash64(0L, doc_id, words) AS draw")
+    copies, n_certain = {}, 0
+    for source, share in shares.items():
+        own = mixed.where(F.col("source").eqNullSafe(source)).collect()
+        target = sum(words for *_, words in rows) * share / sum(shares.values())
+        whole, left = divmod(target, sum(row.words for row in own))
+        level = 0.0
+        for step in (2.0**-bit for bit in range(55)):
+            level += step * (sum(row.words * min((level + step) * row.words**0.5, 1) for row in own) <= left)
+
+        def rank(row):
+            uniform, inclusion = row.draw % 2**64 / 2**64, min(level * row.words**0.5, 1)
+            return uniform / (1 - uniform) * (1 - inclusion) / inclusion
+
+        for row in sorted(own, key=rank):
+            copies[row.doc_id], left = (row.copies, whole + (row.words / 2 <= left)), left - row.words
+            n_certain += rank(row) == 0
+    assert all(found == expected for found, expected in copies.values())
+    assert n_certain > 0 and {found for found, _ in copies.values()} == {0, 1, 2}

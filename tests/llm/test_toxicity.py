@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 from string import ascii_lowercase
@@ -152,3 +153,26 @@ def test_held_out_labels_do_not_reach_the_model(spark, scores, larger_sample_dir
     labels = [(n, 1, label ^ held_out[n]) for n, label in stored(larger_sample_dir, "labels", "toxic").items()]
     rows = [(n, text, None) for n, text in stored(larger_sample_dir, "documents", "text").items()]
     assert sorted(queries.toxicity_scores(spark, write_corpus(tmp_path, rows[::-1], labels)).collect()) == scores
+
+
+def test_scores_equal_those_of_comparing_every_word_with_every_term(spark):
+    draws, weights = random.Random(0), {"idiot": 0.9, "nincompoop": 0.7, "dolt": 0.5}
+    words = "idiot IDIOT idiom idot nincompop nncmpoop dolt bolt you said".split() + prose(0, 90).split()
+    texts = [[draws.choices(words, k=draws.randrange(40)) for _ in range(3)] for _ in range(150)]
+
+    def by_hand(before, quotation, after):
+        words, hits = [word.lower().strip(".") for word in (*before, *quotation, *after)], {}
+        for place, word in enumerate(words):
+            near = [(edit_distance(word, term), term) for term in weights if word != "idiom"]
+            for edits, term in (match for match in near if match[0] <= allowed_edits(match[1])):
+                nearby, quoted = words[max(place - 4, 0) : place + 5], 0 <= place - len(before) < len(quotation)
+                context = (0.2 if quoted else 1) * (0.4 if "said" in nearby else 1)
+                context = 1.5 if context == 1 and "you" in nearby else context
+                hits[place] = weights[term] * (0.6 if len(term) > 4 else 0.45) ** edits * context
+        passage = max((sum(hits.get(start + n, 0) for n in range(50)) for start in hits), default=0)
+        margin = -3 + 2 * math.log1p(passage) + 1.5 * math.log1p(100 * sum(hits.values()) / (len(words) + 50))
+        return 1 / (1 + math.exp(-margin))
+
+    model = ToxicityModel(Lexicon(weights, frozenset({"idiom"})), (-3, 2, 1.5))
+    scored = model.score(documents(spark, ['{} "{}" {}'.format(*map(" ".join, parts)) for parts in texts]))
+    assert [row.score for row in scored.orderBy("doc_id").collect()] == pytest.approx([by_hand(*p) for p in texts])
