@@ -13,6 +13,7 @@ era and the one before. Anything older weighs far less than a double can resolve
 
 Finding t_(i-1) takes a window over each key's rows. Rows and probes therefore share one timeline, in
 which the same window also finds the periods, and running totals come along without a second shuffle.
+The calendar bounds that window for a hot key. Timestamps have no such bound; see `sequences` for those.
 """
 
 import math
@@ -31,12 +32,12 @@ from lapsewise.operators.skew import split_keys, unpartitioned
 
 _HALF_LIVES_PER_ERA = 256
 _LONGEST_ERA = 2**60
-_MICROSECONDS_PER_DAY = 86_400_000_000
+_TICK = f"unix_date({DAY})"
 
 
 @dataclass(frozen=True)
 class _Mean:
-    """The SQL for one decayed mean. Time is counted in ticks: days, or for timestamps microseconds."""
+    """The SQL for one decayed mean. Time is counted in ticks: days since 1970."""
 
     name: str
     column: str
@@ -75,15 +76,14 @@ def decayed_means(history: History, probes: DataFrame, features: Sequence[Featur
     decayed = [feature for feature in features if feature.operation == "ewm_mean"]
     totals = Totals(history, [feature for feature in features if feature not in decayed])
     columns = list(dict.fromkeys(feature.column for feature in decayed))
-    tick, ticks_per_day = _clock(history.time_type)
-    means = [_Mean(f.name, f.column, columns.index(f.column), f.half_life_days * ticks_per_day) for f in decayed]
+    means = [_Mean(f.name, f.column, columns.index(f.column), f.half_life_days) for f in decayed]
     eras = {mean.era: f"_latest - pmod(_latest, {mean.era_length}L)" for mean in means}
     last_places = {
         "_last_row": "max(if(_is_probe, NULL, _place))",
         **{f"_last_value_{no}": f"max(nvl2({quoted(name)}, _place, NULL))" for no, name in enumerate(columns)},
     }
 
-    walked = _walk(_timeline(history, probes, columns, totals), tick, history.same_day_order, columns)
+    walked = _walk(_timeline(history, probes, columns, totals), history.same_day_order, columns)
     periods = with_sql(walked, eras).groupBy(KEY, "_period", *eras).agg(
         F.expr(f"max(if(_is_probe, {DAY}, NULL)) AS {DAY}"),
         F.expr("max(_latest) AS _latest"),
@@ -100,15 +100,6 @@ def decayed_means(history: History, probes: DataFrame, features: Sequence[Featur
     )
 
 
-def _clock(time_type: str) -> tuple[str, int]:
-    """The SQL for a row's tick, and the ticks in a day."""
-    if time_type == "date":
-        return f"unix_date({DAY})", 1
-    if time_type == "timestamp":
-        return f"unix_micros({DAY})", _MICROSECONDS_PER_DAY
-    return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {DAY})", _MICROSECONDS_PER_DAY
-
-
 def _named(expressions: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
@@ -141,7 +132,7 @@ def _term(totals: Totals, name: str) -> Column:
     return F.expr(f"if(_is_ordinary, {totals.terms[name]}, _subtotals.{name})")
 
 
-def _walk(timeline: DataFrame, tick: str, same_day_order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _walk(timeline: DataFrame, same_day_order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add each row's `_place` and `_period`, and the ticks of the `_latest` row and of the values before it.
 
     Probes sort before the rows of their own date, which keeps those out of their history.
@@ -152,6 +143,6 @@ def _walk(timeline: DataFrame, tick: str, same_day_order: Sequence[str], columns
         "*",
         f"count(*) {earlier} AS _place",
         f"count_if(_is_probe) {earlier} AS _period",
-        f"if(_is_probe, max(if(_is_probe, NULL, {tick})) {earlier}, {tick}) AS _latest",
-        *(f"max(nvl2({quoted(name)}, {tick}, NULL)) {earlier} AS _since_{no}" for no, name in enumerate(columns)),
+        f"if(_is_probe, max(if(_is_probe, NULL, {_TICK})) {earlier}, {_TICK}) AS _latest",
+        *(f"max(nvl2({quoted(name)}, {_TICK}, NULL)) {earlier} AS _since_{no}" for no, name in enumerate(columns)),
     ).where("_latest IS NOT NULL")

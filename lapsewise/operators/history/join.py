@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lapsewise.operators.frames import stack
 from lapsewise.operators.history import decay, holistic, moments, segments, totals, value_counts
 from lapsewise.operators.history.periods import seen_by
+from lapsewise.operators.history.sequences import decayed_mean_of_timestamps
 from lapsewise.operators.history.spec import DAY, KEY, ByValue, Feature, History, Mergeable, Ordered, Quantile
 from lapsewise.operators.ordering import number_rows_of_hot_keys
 from lapsewise.operators.skew import split_keys, unpartitioned
@@ -90,6 +91,8 @@ def attach_history(
     if clashes:
         raise ValueError(f"more than one column would be named {', '.join(clashes)}")
 
+    if history.time_type != "date":
+        features = [decayed_mean_of_timestamps(history, f) if f.operation == "ewm_mean" else f for f in features]
     history, features = _with_named_inputs(history, features)
     joined, probes = _locate(main, history, key, date)
     for method, alike in _by_method(features).items():

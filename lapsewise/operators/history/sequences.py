@@ -4,7 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import days_between
-from lapsewise.operators.history.spec import Feature, Ordered
+from lapsewise.operators.history.spec import Feature, History, Ordered
+
+_MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 def _summary(**fields: Column) -> Column:
@@ -49,3 +51,35 @@ def max_drop(column: str, alias: str | None = None) -> Feature:
     value = F.col(column)
     of_row = F.when(value.isNotNull(), _summary(high=value, low=value, fall=value - value))
     return Feature(of_row, Ordered(merge, lambda whole: whole.fall), alias=alias or f"{column}_max_drop")
+
+
+def decayed_mean_of_timestamps(history: History, feature: Feature) -> Feature:
+    """An 'ewm_mean' as an ordered aggregate, since a key may have more distinct timestamps than one task can walk.
+
+    A stretch's mean is its `first` value, faded from its `start` to its `end`, plus the `rest`. Earlier rows change
+    only what stands in the place of that first value, so merging subtracts nothing and cannot overflow.
+    """
+    time, value = F.col(history.date), F.col(feature.column) if isinstance(feature.column, str) else feature.column
+    if history.time_type == "timestamp":
+        tick = F.unix_micros(time)
+    else:
+        tick = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), time)
+
+    def fading(since: Column, until: Column) -> Column:
+        return F.pow(0.5, (until - since) / (feature.half_life_days * _MICROSECONDS_PER_DAY))
+
+    def joined(a: Column, b: Column) -> Column:
+        carried = fading(a.end, b.start)
+        rest = b.rest + fading(b.start, b.end) * ((1 - carried) * b.first + carried * a.rest)
+        both = _summary(start=a.start, first=a.first, end=b.end, rest=rest)
+        return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(both)
+
+    def merge(a: Column, b: Column) -> Column:
+        return _summary(known=joined(a.known, b.known), last_is_known=b.last_is_known)
+
+    def finish(whole: Column) -> Column:
+        known = whole.known
+        return F.when(whole.last_is_known, known.first * fading(known.start, known.end) + known.rest)
+
+    alone = F.when(value.isNotNull(), _summary(start=tick, first=value.cast("double"), end=tick, rest=F.lit(0.0)))
+    return Feature(_summary(known=alone, last_is_known=value.isNotNull()), Ordered(merge, finish), alias=feature.name)

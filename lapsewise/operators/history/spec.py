@@ -25,8 +25,7 @@ class History:
     Attributes:
         rows: the table. Rows without a key or a valid date belong to no history.
         key: its key column.
-        date: its date column: dates, yyyyMMdd integers or timestamps. With timestamps, 'ewm_mean' takes
-            all distinct times of a key through one task, where dates are bounded by the calendar.
+        date: its date column: dates, yyyyMMdd integers or timestamps.
         tie_breakers: the order of a key's rows with equal dates, ascending with nulls first. By default,
             all other columns in table order.
         mostly_unasked: most rows are expected to be in nobody's history, as when a few users are looked up.

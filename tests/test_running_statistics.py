@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from datetime import date
+from datetime import date, datetime, timedelta
 from itertools import groupby, pairwise
 from unittest.mock import patch
 
@@ -98,6 +98,32 @@ def test_ordered_aggregates_see_every_row_in_order(spark, as_if_large, monkeypat
         assert rows.groupBy("_key", "_day", *run).count().agg(F.max("count")).first()[0] <= run_length
 
 
+def test_decayed_means_of_timestamps_follow_the_recurrence_in_short_runs(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(segments, "_SUMMARIES_PER_RUN", 7)
+    draws, start = random.Random(2), datetime(2016, 1, 1)
+    moments = [start + timedelta(minutes=draws.randrange(3_000)) for _ in range(500)]
+    logs = [(draws.choice("hhhhab"), at, n, draws.choice([None, 3, 40, 2**40])) for n, at in enumerate(moments)]
+    logs += [("h", moments[0], -1, 9), ("h", start + timedelta(days=9_000), 0, 5), ("silent", start, 0, None)]
+    requests = [(key, start + timedelta(hours=n)) for key in ["h", "a", "b", "silent"] for n in (0, 1, 20, 49, 10**6)]
+
+    def by_hand(key, asked):
+        mean = since = x = None
+        for _, at, _, x in sorted(row for row in logs if row[0] == key and row[1] < asked):
+            if x is not None:
+                carried = 0.5 ** ((at - since) / timedelta(hours=2)) if since else 0
+                mean, since = carried * (mean or 0.0) + (1 - carried) * x, at
+        return key, asked, None if x is None else mean
+
+    history = History(frame_of(spark, logs, "owner string, logged timestamp_ntz, tie int, x long"), "owner", "logged")
+    asking = frame_of(spark, requests, "key string, asked timestamp_ntz")
+    with patch.object(segments, "_folded", wraps=segments._folded) as folding:
+        found = attach_history(asking, history, [Feature("x", "ewm_mean", "2h")], key="key", date="asked")
+    assert_rows(found, [by_hand(*request) for request in requests])
+    assert folding.call_count > 2
+    for rows, _, *run in (call.args for call in folding.call_args_list):
+        assert rows.groupBy("_key", "_day", *run).count().agg(F.max("count")).first()[0] <= 7
+
+
 def test_twice_the_days_take_twice_the_rows_when_all_values_differ(spark):
     wanted = [Feature("x", "median"), Feature("x", "mode"), longest_gap("logged"), longest_streak("logged")]
     work = []
