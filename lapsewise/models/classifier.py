@@ -74,6 +74,13 @@ class ChurnModel(Model):
         self.trees = trees
         self.positive_share = positive_share
 
+    def used_columns(self) -> set[str]:
+        """The input columns on which some tree splits. No other can change a prediction."""
+        if self.trees is None:
+            return set()
+        sources = self.encoder.feature_sources
+        return {sources[place % len(sources)] for place in self.trees.featureImportances.toArray().nonzero()[0]}
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if self.trees is None:
             return dataset.withColumn("p", F.lit(self.positive_share))

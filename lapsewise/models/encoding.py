@@ -85,6 +85,11 @@ class TableEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         """The fields of `encoded`, in order."""
         return list(self._features())
 
+    @property
+    def feature_sources(self) -> list[str]:
+        """The input column of each of the `feature_names`."""
+        return [recipe["column"] for recipe in self.getOrDefault(self.recipes) for _ in _numbers_of(recipe)]
+
     def _features(self) -> dict[str, str]:
         recipes = self.getOrDefault(self.recipes)
         return {name: number for recipe in recipes for name, number in _numbers_of(recipe).items()}

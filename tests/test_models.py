@@ -101,6 +101,15 @@ def test_importance_equals_that_of_shuffling_by_hand(spark, backtest):
     assert np.mean([row.shuffled_brier for row in own]) == pytest.approx(by_hand, abs=0.015)
 
 
+def test_features_that_no_tree_reads_are_skipped_without_changing_an_importance(planted):
+    stumps = Backtest.run(planted, [ChurnClassifier(INPUTS, Boosting(max_iter=1, max_depth=1, tuned=False))], 1)
+    assert stumps.folds[0].model.used_columns() == {"signal"}
+    with patch.object(ChurnModel, "used_columns", return_value=set(INPUTS)):
+        rescoring_all = tuples(fold_importances(stumps, INPUTS, n_repeats=2))
+    assert_rows(fold_importances(stumps, INPUTS, n_repeats=2), rescoring_all)
+    assert_rows(fold_importances(stumps, ["noise"], n_repeats=1).select("importance"), [(0.0,)])
+
+
 def test_importance_on_a_sample_ranks_the_signal_first(backtest):
     importances = materialize(fold_importances(backtest, INPUTS, max_rows=300))
     assert_rows(importances.select("n_rows").distinct(), [(300,)])
