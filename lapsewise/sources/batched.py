@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from lapsewise.operators.frames import join_null_safe, stack
 from lapsewise.operators.skew import unpartitioned
 from lapsewise.sources.files import Location
-from lapsewise.sources.layouts import write_one_file_per_partition
+from lapsewise.sources.layouts import write_sorted_buckets
 from lapsewise.sources.tables import write_table
 
 Batch = int | str
@@ -25,7 +25,6 @@ _MAX_ROWS_PER_BUCKET = 20_000_000
 _EMPTY_COMMIT = {"n_buckets": 0, "files": {}, "changes": [], "covered": [], "properties": {}}
 
 _COMMIT_FILE = re.compile(r"\d+-([\w-]+)\.json")
-_PART_FILE = re.compile(r"part-(\d+)-.*\.parquet")
 
 
 def _batch_name(batch: Batch) -> str:
@@ -167,7 +166,9 @@ class MergeTable:
         files, changes, untouched = commit["files"], [self._inserted(commit), self._deleted(commit)], {}
         n_buckets = commit["n_buckets"] or self._min_buckets
         # The files' own row counts come without a join, and mostly show that the buckets still suffice.
-        if stack([self._read(commit, files.values()), changes[0]]).count() > n_buckets * _MAX_ROWS_PER_BUCKET:
+        stored = stack([self._read(commit, files.values()), changes[0]])
+        n_stored, crowded = stored.count(), []
+        if n_stored > n_buckets * _MAX_ROWS_PER_BUCKET:
             n_buckets = max(n_buckets, math.ceil(self.read().count() / _MAX_ROWS_PER_BUCKET))
 
         changes = [rows for rows in changes if rows is not None]
@@ -177,12 +178,12 @@ class MergeTable:
             untouched = {bucket: file for bucket, file in files.items() if bucket not in touched}
         rows = self._overlaid(commit, (file for bucket, file in files.items() if bucket not in untouched))
 
-        name = _unique(_UPKEEP)
-        placed = rows.repartitionById(n_buckets, self._bucket(n_buckets))
-        write_one_file_per_partition(placed.sortWithinPartitions(*self._order), (self._data / name).path)
-        parts = filter(None, map(_PART_FILE.fullmatch, (self._data / name).children()))
-        # Spark writes a file for bucket 0 even without rows; it must not displace an untouched one.
-        files = {str(int(part[1])): f"{name}/{part[0]}" for part in parts} | untouched
+        if n_stored > 2 * _MAX_ROWS_PER_BUCKET:
+            sizes = stored.groupBy(self._bucket(n_buckets)).count().where(F.col("count") > 2 * _MAX_ROWS_PER_BUCKET)
+            crowded = [bucket for bucket, _ in sizes.collect() if str(bucket) not in untouched]
+        name, folder = _unique(_UPKEEP), f"{self._data.path}/"
+        paths = write_sorted_buckets(rows, folder + name, self._bucket(n_buckets), n_buckets, self._order, crowded)
+        files = {str(bucket): path.removeprefix(folder) for bucket, path in paths.items()} | untouched
         self._record(name, commit | {"n_buckets": n_buckets, "files": files, "changes": []})
 
     def _write_changes(self, batch: Batch, insert: DataFrame, delete: DataFrame | Callable | None) -> list[str | None]:

@@ -1,15 +1,17 @@
 """Parquet folders whose files mean something: whole keys per file, or one total order across files."""
 
 import math
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import join_null_safe, stack
 from lapsewise.operators.ordering import number_rows
 from lapsewise.operators.skew import hot_keys, split_keys, unpartitioned
+from lapsewise.sources.files import Location
 from lapsewise.sources.scratch import checkpoint, materialize
 
 MAX_KEYS_PER_FILE = 100_000
@@ -20,6 +22,8 @@ _TARGET_FILL = 0.9
 # A key gets a file of its own if it holds more than one in this many rows.
 _OWN_FILE_ONE_IN = 32
 
+_PART_FILE = re.compile(r"part-(\d+)-.*\.parquet")
+
 
 def write_one_file_per_partition(frame: DataFrame, path: str) -> DataFrame:
     """Write partition n as the file `part-n-...`, in place of any earlier folder, and return the stored rows."""
@@ -27,6 +31,28 @@ def write_one_file_per_partition(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_sorted_buckets(
+    rows: DataFrame, path: str, bucket: Column, n_buckets: int, order: Sequence[str], crowded: Sequence[int] = ()
+) -> dict[int, str]:
+    """Write each `bucket` as one sorted file, and give the files' paths. Bucket 0 gets one even without rows.
+
+    A `crowded` bucket is sorted by many tasks, and only streamed through the one that writes it to `<path>-<bucket>`.
+    """
+
+    def written(partitions: DataFrame, folder: str) -> dict[int, str]:
+        write_one_file_per_partition(partitions, folder)
+        parts = filter(None, map(_PART_FILE.fullmatch, Location(rows.sparkSession, folder).children()))
+        return {int(part[1]): f"{folder}/{part[0]}" for part in parts}
+
+    ordinary = rows.where(~bucket.isin(*crowded)).repartitionById(n_buckets, bucket)
+    files = written(ordinary.sortWithinPartitions(*order), path)
+    if crowded:
+        slices = checkpoint(materialize(rows.where(bucket.isin(*crowded)), "crowded-rows").orderBy(bucket, *order))
+        for number in crowded:
+            files[number] = written(slices.where(bucket == number).coalesce(1), f"{path}-{number}")[0]
+    return files
+
+
 def files_for(scan: DataFrame) -> int:
     """A number of output files that keeps them near the size of the scan's splits, and all cores busy."""
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)

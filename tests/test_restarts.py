@@ -21,7 +21,7 @@ from lapsewise.plans.study import Study, UnfinishedTableError
 from lapsewise.queries import inputs_sql, late_data, late_data_sql, streams, streams_sql
 from lapsewise.queries.inputs import stored_sessions_of
 from lapsewise.rules import StudyRules
-from lapsewise.sources import batched
+from lapsewise.sources import batched, layouts
 from lapsewise.sources.batched import AppendTable, MergeTable
 from lapsewise.sources.files import Location
 from lapsewise.sources.schemas import LOGS, TRANSACTIONS
@@ -29,7 +29,7 @@ from lapsewise.sources.scratch import scratch_folder
 from lapsewise.sources.tables import read_table
 from lapsewise.streaming import jobs, monitors
 from tests.odd_tables import SHARED_ACCOUNT, odd_tables
-from tests.support import assert_matches_sql, assert_rows, frame_of, measuring, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame_of, measuring, tuples, write_tables
 
 
 class Stopped(Exception):
@@ -86,6 +86,21 @@ def test_changes_are_resolved_as_they_pile_up_and_buckets_follow_the_rows(spark,
     assert len(table.read().inputFiles()) == 4
 
 
+def test_a_crowded_bucket_is_sorted_in_slices_and_still_lies_in_one_file(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(batched, "_MAX_ROWS_PER_BUCKET", 100)
+    rows = [("shared" if n % 3 == 0 else f"user {n % 70}", n * 37 % 901) for n in range(900)]
+    table = MergeTable(spark, str(tmp_path), ["key"], sort_by=["value"])
+    table.merge("all", delete=None, insert=frame_of(spark, rows, "key string, value int"))
+    with patch.object(layouts, "checkpoint", wraps=layouts.checkpoint) as sorting:
+        table.compact()
+    slices = sorting.call_args.args[0].groupBy(F.spark_partition_id()).count()
+    assert sorting.call_count == 1 and slices.count() > 1
+    assert_rows(table.read(), rows)
+    files = [tuples(pq.read_table(file)) for file in table.read().inputFiles()]
+    assert all(own == sorted(own) for own in files)
+    assert sum(len({key for key, _ in own}) for own in files) == len({key for key, _ in rows})
+
+
 def test_many_batches_rewrite_nothing(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path / "a table"), ["id"])
     for n in range(18):
