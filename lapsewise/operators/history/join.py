@@ -1,7 +1,7 @@
 """Point-in-time joins of a main table with a history table."""
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,7 @@ from lapsewise.operators.history import decay, holistic, moments, segments, tota
 from lapsewise.operators.history.periods import seen_by
 from lapsewise.operators.history.sequences import decayed_mean_of_timestamps
 from lapsewise.operators.history.spec import DAY, KEY, ByValue, Feature, History, Mergeable, Ordered, Quantile
+from lapsewise.operators.history.trailing import trailing_features
 from lapsewise.operators.ordering import number_rows_of_hot_keys
 from lapsewise.operators.skew import split_keys, unpartitioned
 from lapsewise.sources.scratch import materialize
@@ -51,6 +52,14 @@ def _by_method(features: Sequence[Feature]) -> dict[_Method, list[Feature]]:
     return groups
 
 
+def _feature_tables(history: History, probes: DataFrame, features: Sequence[Feature]) -> Iterator[DataFrame]:
+    """Tables that together hold all the features, with at most one row per probe each."""
+    for method, alike in _by_method([feature for feature in features if not feature.last_days]).items():
+        yield method(history, probes, alike)
+    if recent := [feature for feature in features if feature.last_days]:
+        yield from trailing_features(history, probes, recent, _feature_tables)
+
+
 def _with_named_inputs(history: History, features: Sequence[Feature]) -> tuple[History, list[Feature]]:
     """Make a history column of each feature's expression. Expressions see the parsed date."""
     names = {feature: f"_input_{n}" for n, feature in enumerate(features) if isinstance(feature.column, Column)}
@@ -73,7 +82,8 @@ def attach_history(
     """Give each row of `main` features of the history rows with its key and a strictly earlier date.
 
     Every row comes out exactly once: key, date, its other columns, then the features. Without any
-    history all features are null, counts included. A null key or date has no history.
+    history all features are null, counts included. A null key or date has no history. For a feature with
+    `last_days`, older rows are no part of the history either.
 
     Operations skip nulls unless noted:
 
@@ -95,8 +105,8 @@ def attach_history(
         features = [decayed_mean_of_timestamps(history, f) if f.operation == "ewm_mean" else f for f in features]
     history, features = _with_named_inputs(history, features)
     joined, probes = _locate(main, history, key, date)
-    for method, alike in _by_method(features).items():
-        joined = unpartitioned(joined.join(unpartitioned(method(history, probes, alike)), [KEY, DAY], "left"))
+    for table in _feature_tables(history, probes, features):
+        joined = unpartitioned(joined.join(unpartitioned(table), [KEY, DAY], "left"))
     return joined.select(*dict.fromkeys([key, date, *main.columns]), *(feature.name for feature in features))
 
 

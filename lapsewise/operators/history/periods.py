@@ -14,6 +14,9 @@ from lapsewise.operators.frames import stack
 from lapsewise.operators.history.spec import DAY, KEY, History
 from lapsewise.operators.skew import unpartitioned
 
+# Where only the last so many days count: the first probe that no longer sees a row, or null if there is none.
+EXPIRES = "_expires"
+
 
 def seen_by(rows: DataFrame, probes: DataFrame) -> DataFrame:
     """The dated rows that are in the history of some probe."""
@@ -35,6 +38,14 @@ def rows_by_period(history: History, probes: DataFrame) -> DataFrame:
     return unpartitioned(placed.drop(DAY, "_span_no").withColumnRenamed("_value", DAY))
 
 
+def with_expiries(counts: DataFrame) -> DataFrame:
+    """Counts `_n` per period, with a negative one where any `EXPIRES`, so that running sums are those of a window."""
+    if EXPIRES not in counts.columns:
+        return counts
+    expired = counts.where(F.isnotnull(EXPIRES)).withColumns({DAY: F.col(EXPIRES), "_n": -F.col("_n")})
+    return stack([counts, expired]).drop(EXPIRES)
+
+
 def accumulate(periods: DataFrame, probes: DataFrame, merges: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """For each probe with a history, the named columns of its own and all earlier `periods`, merged."""
     so_far = Window.partitionBy(KEY).orderBy(DAY, "_is_probe").rowsBetween(Window.unboundedPreceding, 0)

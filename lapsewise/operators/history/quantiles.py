@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import each_of, stack, with_sql
+from lapsewise.operators.history.periods import with_expiries
 from lapsewise.operators.history.spec import DAY, KEY
 from lapsewise.operators.ordering import number_rows
 from lapsewise.operators.skew import over_all_tasks, unpartitioned
@@ -30,10 +31,11 @@ _SERIES = ["_column", KEY]
 def running_quantiles(counts: DataFrame, probes: DataFrame, wanted: Mapping[str, tuple[int, float]]) -> DataFrame:
     """For each probe with a value in its history: under each name, that `_column`'s quantile at that share.
 
-    `counts` has `_n` rows per `_column` number, key, non-null `_value` and period.
+    `counts` has `_n` rows per `_column` number, key, non-null `_value` and period. A count that expires is taken off
+    its own leaf again, so no node ever holds fewer rows than none.
     """
     page_size = _CHILDREN**_LEVELS_PER_PAGE
-    leaves = number_rows(counts, [KEY, "_column", "_value"], "_at")
+    leaves = with_expiries(number_rows(counts, [KEY, "_column", "_value"], "_at"))
     pages = leaves.groupBy(*_SERIES, DAY, F.expr(f"_at div {page_size} AS _page")).agg(F.sum("_n").alias("_n"))
     searches = _in_their_pages(materialize(_searches(pages, probes, list(wanted.values())), "searches"), pages)
 
@@ -65,7 +67,7 @@ def _searches(pages: DataFrame, probes: DataFrame, wanted: list[tuple[int, float
     )
     quantiles = ", ".join(f"struct({n}, {column}, {share}D)" for n, (column, share) in enumerate(wanted))
     sized = sized.selectExpr("*", f"inline(array({quantiles})) AS (_quantile, _of_column, _share)")
-    placed = with_sql(sized.where("_column = _of_column"), {"_place": "(_n_values - 1) * _share"})
+    placed = with_sql(sized.where("_column = _of_column AND _n_values > 0"), {"_place": "(_n_values - 1) * _share"})
     neighbours = "struct(floor(_place) + 1, 1 - _place % 1), struct(floor(_place) + 2, _place % 1)"
     needed = placed.selectExpr("*", f"inline(array({neighbours})) AS (_rank, _weight)").where("_weight > 0")
     return needed.select(*_SERIES, DAY, "_first_page", "_n_pages", "_quantile", "_rank", "_weight")

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from lapsewise.functions.dates import days_between
 from lapsewise.operators.history.spec import Feature, History, Ordered
 
-_MICROSECONDS_PER_DAY = 86_400_000_000
-
 
 def _summary(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
@@ -59,14 +57,11 @@ def decayed_mean_of_timestamps(history: History, feature: Feature) -> Feature:
     A stretch's mean is its `first` value, faded from its `start` to its `end`, plus the `rest`. Earlier rows change
     only what stands in the place of that first value, so merging subtracts nothing and cannot overflow.
     """
-    time, value = F.col(history.date), F.col(feature.column) if isinstance(feature.column, str) else feature.column
-    if history.time_type == "timestamp":
-        tick = F.unix_micros(time)
-    else:
-        tick = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), time)
+    tick = history.tick(history.date)
+    value = F.col(feature.column) if isinstance(feature.column, str) else feature.column
 
     def fading(since: Column, until: Column) -> Column:
-        return F.pow(0.5, (until - since) / (feature.half_life_days * _MICROSECONDS_PER_DAY))
+        return F.pow(0.5, (until - since) / (feature.half_life_days * history.ticks_per_day))
 
     def joined(a: Column, b: Column) -> Column:
         carried = fading(a.end, b.start)
@@ -82,4 +77,5 @@ def decayed_mean_of_timestamps(history: History, feature: Feature) -> Feature:
         return F.when(whole.last_is_known, known.first * fading(known.start, known.end) + known.rest)
 
     alone = F.when(value.isNotNull(), _summary(start=tick, first=value.cast("double"), end=tick, rest=F.lit(0.0)))
-    return Feature(_summary(known=alone, last_is_known=value.isNotNull()), Ordered(merge, finish), alias=feature.name)
+    of_row = _summary(known=alone, last_is_known=value.isNotNull())
+    return Feature(of_row, Ordered(merge, finish), alias=feature.name, last_days=feature.last_days)

@@ -3,7 +3,7 @@
 import math
 import re
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from lapsewise.operators.skew import hot_keys
 KEY, DAY = "_key", "_day"
 
 _DAYS_PER_UNIT = {"h": 1 / 24, "d": 1.0, "w": 7.0}
+_MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,17 @@ class History:
         own_type = self.rows.schema[self.date].dataType.simpleString()
         return own_type if own_type.startswith("timestamp") else "date"
 
+    @property
+    def ticks_per_day(self) -> int:
+        """The length of a day in the unit of `tick`."""
+        return 1 if self.time_type == "date" else _MICROSECONDS_PER_DAY
+
+    def tick(self, name: str) -> Column:
+        """A column of the `time_type` as a long: the days since 1970, or for timestamps the microseconds."""
+        if self.time_type == "timestamp_ntz":
+            return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), name)
+        return F.unix_micros(name) if self.time_type == "timestamp" else F.unix_date(name).cast("long")
+
     def hottest_keys(self) -> list:
         """The keys whose rows must not go through one task."""
         if self.known_hot_keys is not None:
@@ -138,12 +150,14 @@ class Feature:
             `alias`; or any function from a column to an aggregate, which sees each row once for every later date.
         half_life: for 'ewm_mean' only; days, or text such as '12h', '3d' or '2w'.
         alias: a name for the output column in place of the usual one.
+        last_days: only the rows dated at most that many days before the asked date count, in place of all earlier ones.
     """
 
     column: str | Column
     operation: Operation
     half_life: float | str | None = None
     alias: str | None = None
+    last_days: int | None = None
 
     def __post_init__(self) -> None:
         is_named = isinstance(self.column, str) and (isinstance(self.operation, str) or callable(self.operation))
@@ -151,6 +165,8 @@ class Feature:
             raise ValueError("this feature has no name of its own; give it an alias")
         if self.operation == "ewm_mean" and not 0 < self.half_life_days < math.inf:
             raise ValueError(f"ewm_mean needs a positive half-life, not {self.half_life!r}")
+        if self.last_days is not None and not (isinstance(self.last_days, int) and self.last_days > 0):
+            raise ValueError(f"a window needs a positive whole number of days, not {self.last_days!r}")
 
     @property
     def half_life_days(self) -> float:
@@ -162,18 +178,30 @@ class Feature:
 
     @property
     def name(self) -> str:
-        """The output column: `plays_sum`, or `plays_3d` for a decayed mean (`plays_0_5d` for half a day)."""
+        """The output column: `plays_sum`, or `plays_3d` for a decayed mean (`plays_0_5d` for half a day).
+
+        A window is named at the end, as in `plays_sum_last_7d`.
+        """
         if self.alias:
             return self.alias
+        if self.last_days:
+            return f"{replace(self, last_days=None).name}_last_{self.last_days}d"
         if self.operation == "ewm_mean":
             half_life = self.half_life if isinstance(self.half_life, str) else f"{self.half_life:g}d"
             return f"{self.column}_{half_life.replace('.', '_')}"
         operation = self.operation if isinstance(self.operation, str) else self.operation.__name__
         return f"{self.column}_{operation}"
 
+    def of_whole_history(self) -> "Feature":
+        """The same feature under the same name, but without a window."""
+        return replace(self, alias=self.name, last_days=None)
+
 
 def features(
-    columns: Sequence[str], operations: Iterable[Operation], half_life: float | str | None = None
+    columns: Sequence[str],
+    operations: Iterable[Operation],
+    half_life: float | str | None = None,
+    last_days: int | None = None,
 ) -> list[Feature]:
     """Every operation on every column, grouped by operation."""
-    return [Feature(column, operation, half_life) for operation in operations for column in columns]
+    return [Feature(column, op, half_life, last_days=last_days) for op in operations for column in columns]

@@ -53,17 +53,24 @@ class Totals:
         self._names: dict[tuple[str, str], str] = {}
         self.terms: dict[str, str] = {}
         self.merges: dict[str, Callable[[Column | str], Column]] = {}
-        self.results = [self._result(feature) for feature in features]
+        self.results = [self.result(feature) for feature in features]
 
     def aggregates(self) -> list[Column]:
         """The totals over a group of history rows."""
         return [self.merges[name](F.expr(term)).alias(name) for name, term in self.terms.items()]
 
-    def _result(self, feature: Feature) -> Column:
-        formula, value = FORMULAS[feature.operation], quoted(feature.column)
-        kinds = [field for _, field, _, _ in Formatter().parse(formula) if field in _TOTALS]
-        names = {kind: self._name_of(kind, value) for kind in kinds}
-        return F.expr(formula.format(value=value, **names)).alias(feature.name)
+    def needed_by(self, features: Sequence[Feature]) -> list[str]:
+        """The names of the totals behind some of the features."""
+        return sorted({name for feature in features for name in self._names_for(feature).values()})
+
+    def result(self, feature: Feature, within: str | None = None) -> Column:
+        """A feature from the totals' columns, or from the fields `within` a struct."""
+        names = {kind: f"{within}.{name}" if within else name for kind, name in self._names_for(feature).items()}
+        return F.expr(FORMULAS[feature.operation].format(value=quoted(feature.column), **names)).alias(feature.name)
+
+    def _names_for(self, feature: Feature) -> dict[str, str]:
+        kinds = [field for _, field, _, _ in Formatter().parse(FORMULAS[feature.operation]) if field in _TOTALS]
+        return {kind: self._name_of(kind, quoted(feature.column)) for kind in kinds}
 
     def _name_of(self, kind: str, value: str) -> str:
         merge, template = _TOTALS[kind]

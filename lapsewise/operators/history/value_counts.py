@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import each_of, stack
-from lapsewise.operators.history.periods import accumulate, rows_by_period
+from lapsewise.operators.history.periods import EXPIRES, accumulate, rows_by_period, with_expiries
 from lapsewise.operators.history.quantiles import running_quantiles
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History, Quantile
 from lapsewise.operators.skew import unpartitioned
@@ -24,14 +24,21 @@ _Numbered = Mapping[Feature, int]
 def from_value_counts(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """Those features, for each probe that has a history."""
     columns = list(dict.fromkeys(feature.column for feature in features))
-    values = (F.when(F.col("_column") == n, F.col(column)).alias(f"_value_{n}") for n, column in enumerate(columns))
     entries = rows_by_period(history, probes).withColumn("_column", each_of(range(len(columns)), "int"))
-    counts = materialize(entries.groupBy(KEY, DAY, "_column", *values).agg(F.count("*").alias("_n")), "value-counts")
+    return from_entries(entries, probes, {feature: columns.index(feature.column) for feature in features}, [DAY])
+
+
+def from_entries(entries: DataFrame, probes: DataFrame, features: _Numbered, period: Sequence[str]) -> DataFrame:
+    """The same from history rows that are placed in their `period`, and repeated for each `_column` number."""
+    columns = {number: feature.column for feature, number in features.items()}
+    values = (F.when(F.col("_column") == n, F.col(column)).alias(f"_value_{n}") for n, column in columns.items())
+    tallied = entries.groupBy(KEY, *period, "_column", *values).agg(F.count("*").alias("_n"))
+    counts = materialize(tallied, "value-counts")
 
     methods = defaultdict(dict)
-    for feature in features:
+    for feature, number in features.items():
         method = _quantiles if isinstance(feature.operation, Quantile) else OPERATIONS.get(feature.operation, _by_value)
-        methods[method][feature] = columns.index(feature.column)
+        methods[method][feature] = number
     parts = (method(counts.where(F.col("_column").isin(*own.values())), probes, own) for method, own in methods.items())
     return stack(parts).groupBy(KEY, DAY).agg(*(F.first(f.name, ignorenulls=True).alias(f.name) for f in features))
 
@@ -46,14 +53,27 @@ def _rows_so_far(counts: DataFrame) -> Column:
 
 def _distinct_counts(counts: DataFrame, probes: DataFrame, features: _Numbered) -> DataFrame:
     """Each value, null included, is counted in the period in which it first appears."""
+    if EXPIRES in counts.columns:
+        return _distinct_counts_of_windows(with_expiries(counts), probes, features)
     debuts = counts.groupBy(_same_value(counts)).agg(F.min(DAY).alias(DAY))
     tallies = (F.count_if(F.col("_column") == number).alias(feature.name) for feature, number in features.items())
     return accumulate(debuts.groupBy(KEY, DAY).agg(*tallies), probes, {feature.name: F.sum for feature in features})
 
 
+def _distinct_counts_of_windows(changes: DataFrame, probes: DataFrame, features: _Numbered) -> DataFrame:
+    """A value adds one when its running count leaves 0, and takes one away when it returns there."""
+    netted = changes.repartition(*_same_value(changes)).groupBy(*_same_value(changes), DAY).agg(F.sum("_n").alias("_n"))
+    running = netted.withColumn("_n_rows", _rows_so_far(netted))
+    step = "int(_n_rows > 0) - int(_n_rows > _n)"
+    tallies = (F.expr(f"sum(if(_column = {number}, {step}, 0))").alias(f.name) for f, number in features.items())
+    merged = accumulate(running.groupBy(KEY, DAY).agg(*tallies), probes, {feature.name: F.sum for feature in features})
+    return merged.withColumns({feature.name: F.nullifzero(feature.name) for feature in features})
+
+
 def _quantiles(counts: DataFrame, probes: DataFrame, features: _Numbered) -> DataFrame:
     value = F.coalesce(*(F.col(f"_value_{number}").cast("double") for number in features.values()))
-    numbers = counts.select("_column", KEY, DAY, value.alias("_value"), "_n").where("_value IS NOT NULL")
+    others = (name for name in counts.columns if not name.startswith("_value_"))
+    numbers = counts.select(*others, value.alias("_value")).where("_value IS NOT NULL")
     wanted = {f.name: (number, 0.5 if f.operation == "median" else f.operation.share) for f, number in features.items()}
     return running_quantiles(numbers, probes, wanted)
 

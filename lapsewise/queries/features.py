@@ -1,6 +1,7 @@
 """Point-in-time features: what was known about a user before a given date."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from lapsewise.operators.cleaning import usable_transactions
 from lapsewise.operators.history import Feature, History, Mergeable, attach_history, backfill, features, unroll_history
 from lapsewise.operators.history.sequences import longest_gap, longest_streak, max_drop
 from lapsewise.operators.sessions import closing_transactions
-from lapsewise.operators.training import LISTENING_FEATURES, listening_history
-from lapsewise.queries.inputs import observations_of
+from lapsewise.operators.training import LISTENING_FEATURES, OBSERVATION_KEY, listening_history
+from lapsewise.queries.inputs import observations_of, subscribers_logs_of
 from lapsewise.rules import DEFAULT_COLUMNS
 from lapsewise.sources.layouts import on_all_cores
 from lapsewise.sources.scratch import materialize, output_folder
@@ -119,6 +120,25 @@ def daily_feature_backfill(
     return write_table(table, table_path(output_folder(spark, output_dir), "daily_features"))
 
 
+def recent_listening_features(spark: SparkSession, data_dir: str, windows: Sequence[int] = (7, 30, 90)) -> DataFrame:
+    """Attach to each monthly observation its user's listening in the last week, month and quarter, and its trend.
+
+    Per window: the distinct tracks, their median per log, and the days with a log; null without any log. The longest
+    pause is that of the longest window. `trend` is the tracks per day of the shortest window over those of the longest.
+    """
+    shortest, longest = min(windows), max(windows)
+    per_window = (("num_unq", "sum"), ("num_unq", "median"), ("date", "n_unique"))
+    wanted = [Feature(column, operation, last_days=days) for days in windows for column, operation in per_window]
+    wanted.append(replace(longest_gap("date"), last_days=longest))
+
+    observations = materialize(observations_of(spark, data_dir).select(*OBSERVATION_KEY, "churn", "msno"))
+    history = listening_history(on_all_cores(subscribers_logs_of(spark, data_dir)), "msno")
+    described = attach_history(observations, history, wanted, key="msno", date="observation_date")
+    recent, usual = (F.zeroifnull(f"num_unq_sum_last_{days}d") / days for days in (shortest, longest))
+    trend = F.try_divide(recent, usual).alias("trend")
+    return described.select(*OBSERVATION_KEY, "churn", *(feature.name for feature in wanted), trend)
+
+
 def history_list_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unroll each request's whole earlier listening into aligned, numbered rows."""
     requests, columns = read_table(spark, data_dir, "feature_requests"), ["num_100", "num_unq"]

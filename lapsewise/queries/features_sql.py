@@ -122,3 +122,23 @@ SELECT DISTINCT msno, date AS as_of_date, median(ratio) OVER earlier AS finished
 FROM (SELECT *, (date - min(date) OVER (PARTITION BY msno, run) + 1)::BIGINT AS streak FROM logs)
 WINDOW earlier AS (PARTITION BY msno ORDER BY epoch(date) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
+
+_RECENT_AGGREGATES = ", ".join(
+    f"""
+    sum(coalesce(num_unq, 0)) FILTER (age <= {days})::BIGINT AS num_unq_sum_last_{days}d,
+    median(num_unq::DOUBLE) FILTER (age <= {days}) AS num_unq_median_last_{days}d,
+    nullif(count(DISTINCT date) FILTER (age <= {days}), 0) AS date_n_unique_last_{days}d"""
+    for days in (7, 30, 90)
+)
+
+RECENT_LISTENING = f"""
+WITH pairs AS (
+    SELECT session_id, observation_date, churn, date, num_unq, observation_date - date AS age,
+           date - lag(date) OVER (PARTITION BY session_id, observation_date ORDER BY date) AS gap
+    FROM ({MONTHLY_OBSERVATIONS}) o
+    LEFT JOIN ({DATED_LOGS}) l ON l.msno = o.msno AND date >= observation_date - 90 AND date < observation_date
+)
+SELECT *, (coalesce(num_unq_sum_last_7d, 0) / 7) / nullif(num_unq_sum_last_90d / 90, 0) AS trend
+FROM (SELECT session_id, observation_date, churn, {_RECENT_AGGREGATES}, nullif(max(gap), 0)::BIGINT AS longest_gap_days
+      FROM pairs GROUP BY session_id, observation_date, churn)
+"""
