@@ -7,12 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.operators.activity import listening_within_sessions
+from lapsewise.operators.asof import tag_logs
 from lapsewise.operators.frames import stack
+from lapsewise.operators.history import Feature, History, attach_history
 from lapsewise.operators.skew import split_keys
 from lapsewise.runtime import run_concurrently
 from lapsewise.sources.bucketed import MAX_BUCKETS, BucketedTable
 from lapsewise.sources.files import Location
 from lapsewise.sources.layouts import files_for
+from lapsewise.sources.schemas import PLAY_COUNTS
 from lapsewise.sources.tables import table_path
 
 # Each table, and the order of a user's rows in it.
@@ -56,6 +59,25 @@ class UserTables:
         sessions = split_keys(self.sessions.read(users), "msno", self.logs.hot_keys)
         return stack(map(listening_within_sessions, sessions, self.logs.split(users)))
 
+    def tagged_logs(self, users: Sequence[str] | None = None) -> DataFrame:
+        """`tag_logs` for all users or some. Ordinary users' logs are tagged in the buckets where they lie."""
+        sessions = split_keys(self.sessions.read(users), "msno", self.logs.hot_keys)
+        return stack(map(tag_logs, self.logs.split(users), sessions))
+
+    def with_listening(self, rows: DataFrame, features: Sequence[Feature], *, key: str, date: str) -> DataFrame:
+        """`attach_history` of the stored logs, for any table of users and dates.
+
+        The dates travel to the buckets, and ordinary users' logs are reduced there. Only 'ewm_mean', which walks them
+        in order, moves them. Hot accounts are joined apart, from plain splits, so no task gets one whole.
+        """
+        asking, hottest = split_keys(rows, key, self.logs.hot_keys), ([], self.logs.hot_keys)
+        histories = (
+            History(logs, "msno", "date", PLAY_COUNTS, mostly_unasked=True, known_hot_keys=hot_keys)
+            for logs, hot_keys in zip(self.logs.split(), hottest)
+        )
+        parts = list(zip(asking, histories))[: 2 if self.logs.hot_keys else 1]
+        return stack(attach_history(own, history, features, key=key, date=date) for own, history in parts)
+
 
 def _name_and_path(spark: SparkSession, folder: str, prefix: str | None, table: str) -> tuple[str, str]:
     if prefix is None:

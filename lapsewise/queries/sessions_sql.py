@@ -70,3 +70,14 @@ SELECT observation_date, count(*) AS n_observations, count(*) FILTER (churn) AS
        coalesce(max(total), 0)::BIGINT AS num_unq_total
 FROM observations LEFT JOIN members USING (msno) LEFT JOIN listening USING (observation_date) GROUP BY observation_date
 """
+
+REQUESTS_WITH_SESSION_AND_LISTENING = f"""
+SELECT request_id, session_id, n_logs, last_log_date, num_unq_sum, num_unq_sum_last_30d
+FROM feature_requests
+ASOF LEFT JOIN ({SESSIONS}) s ON s.msno = user_key AND as_of_date >= session_start_date
+LEFT JOIN (
+    SELECT request_id, count(*) AS n_logs, max(date) AS last_log_date, sum(coalesce(num_unq, 0))::BIGINT AS num_unq_sum,
+           sum(coalesce(num_unq, 0)) FILTER (date >= as_of_date - 30)::BIGINT AS num_unq_sum_last_30d
+    FROM feature_requests JOIN ({DATED_LOGS}) ON msno = user_key AND date < as_of_date GROUP BY request_id
+) USING (request_id)
+"""

@@ -7,11 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.cli import main
+from lapsewise.operators.history import attach_history, features
+from lapsewise.operators.training import listening_history
 from lapsewise.plans.user_tables import UserTables
 from lapsewise.queries.inputs import stored_sessions_of
+from lapsewise.queries.inputs_sql import TAGGED_LOGS
 from lapsewise.queries.sessions_sql import LISTENING_WITHIN_SESSIONS
 from lapsewise.runtime import settings
 from lapsewise.sources.bucketed import BucketedTable
+from lapsewise.sources.schemas import PLAY_COUNTS
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import read_table
 from tests.odd_tables import SHARED_ACCOUNT
@@ -60,6 +64,27 @@ def test_a_join_by_user_shuffles_only_the_daily_sums_of_hot_accounts(spark, tabl
     assert "Exchange" not in plan and plan.count("Bucketed: true") == 2
 
 
+def test_tags_and_features_from_the_store_equal_those_from_plain_tables(spark, tables, inputs, odd_dir):
+    assert_matches_sql(tables.tagged_logs(), TAGGED_LOGS, odd_dir)
+    requests, asked = read_table(spark, odd_dir, "feature_requests"), {"key": "user_key", "date": "as_of_date"}
+    wanted = features(["num_unq"], ["sum", "ewm_mean"], half_life=3)
+    plain = attach_history(requests, listening_history(inputs[0], "msno"), wanted, **asked)
+    assert_rows(tables.with_listening(requests, wanted, **asked), plain)
+
+
+def test_tagging_and_features_leave_the_logs_in_their_buckets(spark, tmp_path, as_if_large):
+    counts = (f"id % 7 AS {name}" for name in PLAY_COUNTS)
+    logs = spark.range(20_000).selectExpr("string(id % 100) AS msno", "20160101 + id % 29 AS date", *counts)
+    users = spark.range(100).selectExpr("string(id) AS msno", "DATE '2016-01-20' AS session_start_date")
+    sessions = users.withColumn("session_id", F.col("msno"))
+    stored = UserTables.store(materialize(logs), materialize(sessions), str(tmp_path), n_buckets=4)
+    wanted = [*features(["num_unq"], ["mean", "std"]), *features(["num_unq"], ["max"], last_days=7)]
+    with measuring(spark) as rows:
+        assert len(tuples(stored.tagged_logs())) == 20_000
+        assert len(tuples(stored.with_listening(users, wanted, key="msno", date="session_start_date"))) == 100
+    assert rows["read"] >= 40_000 and rows["shuffled"] < 5_000
+
+
 @pytest.mark.parametrize("users", [["user7"], ["USER1", " user1", "stranger", None], [SHARED_ACCOUNT, "🎵"], []])
 def test_a_lookup_gives_just_the_rows_of_its_users(tables, users):
     assert_rows(tables.session_listening(users), [row for row in tuples(tables.session_listening()) if row[1] in users])
