@@ -35,8 +35,8 @@ COLUMNS = {
     "links": "array<long>",
 }
 
-_BLOCK_BYTES = 2**21
-_LINKS_PER_BLOCK = 2**21
+_BLOCK_BYTES = 2**19
+_LINKS_PER_BLOCK = 2**20
 _B_ID = 2**32 - 1
 
 

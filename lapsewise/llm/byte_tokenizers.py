@@ -22,7 +22,7 @@ from lapsewise.llm.merges import byte_characters
 from lapsewise.llm.ragged import joined_lists, lists_at, offsets_of, parts_of, strings_at
 from lapsewise.llm.word_table import MARKS
 
-_REMEMBERED_STRETCHES = 400_000
+_REMEMBERED_STRETCHES = 150_000
 _STRETCHES_PER_CALL = 4_096
 
 # The protocol buffer for `normalizer_spec { add_dummy_prefix: false }`. Appended to a model, it overrides that field.
