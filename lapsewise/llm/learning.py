@@ -74,7 +74,7 @@ def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
         if new_value > value + 1e-4 * gradient @ step:
             step = step / 2
             continue
-        remembered.append((step, new_gradient - gradient))
+        remembered.append((step.astype(np.float32), (new_gradient - gradient).astype(np.float32)))
         point, value, gradient = point + step, new_value, new_gradient
         step = -_inverse_hessian_times(gradient, list(remembered))
     raise ArithmeticError(f"no minimum within {tolerance} after {_MAX_EVALUATIONS} passes; raise it or the penalty")

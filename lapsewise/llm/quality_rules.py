@@ -27,8 +27,8 @@ _MULTIPLIER = np.uint32(0x9E3779B9)
 
 _CALIBRATION_EVERY = 5
 
-# How the sum over the examples is parted among tasks, each of which sends one gradient to the driver.
-_EXAMPLES_PER_TASK, _MAX_TASKS = 1_000, 64
+# How the sum over the examples is parted among tasks, each of which sends a gradient of 1 MB to the driver.
+_EXAMPLES_PER_TASK, _MAX_TASKS = 3_000, 64
 
 _COUNTS = ", ".join(f"{name} long" for name in TextCounts._fields)
 
@@ -128,12 +128,14 @@ def _penalised_loss(examples: DataFrame, penalty: float, weights: np.ndarray) ->
                 margins = np.add.reduceat(shared.value.take(slots) * values, offsets[:-1] // 4)
                 n_examples, loss = n_examples + len(block), loss + np.sum(np.logaddexp(0, margins) - labels * margins)
                 np.add.at(gradient, slots, np.repeat(sigmoid(margins) - labels, np.diff(offsets) // 4) * values)
-        yield pa.record_batch({"sums": [np.append([n_examples, loss], gradient).tobytes()]})
+        yield pa.record_batch({"n": [n_examples], "loss": [loss], "gradient": [gradient.astype("<f4").tobytes()]})
 
-    totals = sum(np.frombuffer(sums) for (sums,) in examples.mapInArrow(add_up, "sums binary").collect())
+    parts = examples.mapInArrow(add_up, "n long, loss double, gradient binary").collect()
     shared.destroy()
-    means = totals / max(totals[0], 1) if np.ndim(totals) else np.zeros(len(weights) + 2)
-    return means[1] + penalty / 2 * weights @ weights, means[2:] + penalty * weights
+    n_examples = max(sum(part.n for part in parts), 1)
+    gradient = sum((np.frombuffer(part.gradient, "<f4") for part in parts), np.zeros(len(weights)))
+    mean_loss = sum(part.loss for part in parts) / n_examples
+    return mean_loss + penalty / 2 * weights @ weights, gradient / n_examples + penalty * weights
 
 
 @dataclass(frozen=True)
