@@ -3,12 +3,13 @@
 import math
 import uuid
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date, timedelta
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -108,5 +109,8 @@ def measuring(spark):
     inner = context._jsc.sc()
     inner.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
-    for stage in map(inner.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}):
-        rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+    for number in {number for job in jobs for number in job.stageIds}:
+        # In a long session Spark forgets stages, and first those that were skipped and so have no rows.
+        with suppress(Py4JJavaError):
+            stage = inner.statusStore().lastStageAttempt(number)
+            rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
