@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,12 +147,29 @@ class ExactDeduplicator:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The unchanged rows that an `ExactDeduplicator` keeps of any table, which is stored first to give it locators."""
+    """The unchanged rows that an `ExactDeduplicator` keeps of any table.
+
+    A whole Parquet folder is read where it lies. Any other table is stored first, to give its rows locators.
+    """
     spark = docs.sparkSession
-    folder = scratch_folder(spark, "exact-dedup")
-    plain_names = [name if name in ("doc_id", "text") else f"column_{n}" for n, name in enumerate(docs.columns)]
-    docs.toDF(*plain_names).write.parquet(f"{folder}/inbox")
-    return ExactDeduplicator(spark, f"{folder}/inbox", folder).catch_up().kept_rows().toDF(*docs.columns)
+    folder, source = scratch_folder(spark, "exact-dedup"), _folder_of(docs)
+    if source is None:
+        source = f"{folder}/inbox"
+        plain_names = [name if name in ("doc_id", "text") else f"column_{n}" for n, name in enumerate(docs.columns)]
+        docs.toDF(*plain_names).write.parquet(source)
+    return ExactDeduplicator(spark, source, folder).catch_up().kept_rows().toDF(*docs.columns)
+
+
+def _folder_of(docs: DataFrame) -> str | None:
+    """The flat Parquet folder of which `docs` is all rows and columns, unless names get in the way of locators."""
+    is_scan = docs._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+    files = sorted(map(unquote, docs.inputFiles())) if is_scan else []
+    if not files or not all(file.endswith(".parquet") for file in files) or "_metadata" in map(str.lower, docs.columns):
+        return None
+    spark, folder = docs.sparkSession, files[0].rpartition("/")[0]
+    listed = [f"{folder}/{name}" for name in Location(spark, folder).children() if not name.startswith(("_", "."))]
+    is_whole = listed == files and not re.search(r"[][*?{},=\\]", folder)
+    return folder if is_whole and spark.read.parquet(folder).schema == docs.schema else None
 
 
 def _locator() -> Column:

@@ -1,4 +1,5 @@
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -51,6 +52,20 @@ def test_kept_rows_have_the_columns_of_their_partitions(spark, tmp_path):
     assert sorted(tuples(kept)) == [rows[0], *rows[2:]]
 
 
+def test_only_a_whole_stored_table_is_read_where_it_lies(spark, tmp_path):
+    folder = str(tmp_path / "a stage")
+    documents(spark, ["a", "b", "a", "c", "b"]).repartition(2).write.parquet(folder)
+    whole = spark.read.parquet(folder)
+    with patch.object(exact_dedup, "ExactDeduplicator", wraps=ExactDeduplicator) as deduplicator:
+        assert sorted(tuples(drop_exact_duplicates(whole).select("doc_id", "text"))) == [(0, "a"), (1, "b"), (3, "c")]
+    assert deduplicator.call_args.args[1].endswith(folder)
+
+    one_file = spark.read.parquet(str(next(tmp_path.glob("a stage/*.parquet"))))
+    narrower = spark.read.schema("doc_id long, text string").parquet(folder)
+    for part in (whole.where("doc_id > 0"), whole.withColumnRenamed("source", "origin"), one_file, narrower):
+        assert exact_dedup._folder_of(part) is None
+
+
 def test_odd_rows(odd_docs, no_docs):
     kept = drop_exact_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns and set(kept.collect()) <= set(odd_docs.collect())
