@@ -50,7 +50,7 @@ def _rows(matrix: np.ndarray) -> pa.ListArray:
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """The weight `n` of some vectors, their `sums` by dimension, exact for integers, and `covariance` with divisor n."""
+    """The weight `n` of some vectors, their `sums` by dimension, exact for integers, and `covariance` over n."""
 
     n: int
     sums: list[int] | list[float]
