@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewise.operators.frames import stack
 from lapsewise.operators.history import decay, holistic, moments, segments, totals, value_counts
 from lapsewise.operators.history.periods import seen_by
-from lapsewise.operators.history.sequences import decayed_mean_of_timestamps
+from lapsewise.operators.history.sequences import decayed_mean, spread_or_shape
 from lapsewise.operators.history.spec import DAY, KEY, ByValue, Feature, History, Mergeable, Ordered, Quantile
 from lapsewise.operators.history.trailing import trailing_features
 from lapsewise.operators.ordering import number_rows_of_hot_keys
@@ -37,7 +37,7 @@ def _by_method(features: Sequence[Feature]) -> dict[_Method, list[Feature]]:
         if callable(feature.operation):
             groups[holistic.whole_history_aggregates].append(feature)
         elif isinstance(feature.operation, Mergeable):
-            groups[totals.merged_aggregates].append(feature)
+            groups[totals.running_totals].append(feature)
         elif isinstance(feature.operation, Ordered):
             groups[segments.ordered_aggregates].append(feature)
         elif isinstance(feature.operation, (Quantile, ByValue)):
@@ -60,6 +60,13 @@ def _feature_tables(history: History, probes: DataFrame, features: Sequence[Feat
         yield from trailing_features(history, probes, recent, _feature_tables)
 
 
+def _as_ordered(history: History, feature: Feature) -> Feature | None:
+    """A built-in operation as an `Ordered` one, where its own method would repeat rows or crowd one task."""
+    if feature.operation == "ewm_mean" and (feature.last_days or history.time_type != "date"):
+        return decayed_mean(history, feature)
+    return spread_or_shape(feature) if feature.last_days and feature.operation in moments.FORMULAS else None
+
+
 def _with_named_inputs(history: History, features: Sequence[Feature]) -> tuple[History, list[Feature]]:
     """Make a history column of each feature's expression. Expressions see the parsed date."""
     names = {feature: f"_input_{n}" for n, feature in enumerate(features) if isinstance(feature.column, Column)}
@@ -101,9 +108,7 @@ def attach_history(
     if clashes:
         raise ValueError(f"more than one column would be named {', '.join(clashes)}")
 
-    if history.time_type != "date":
-        features = [decayed_mean_of_timestamps(history, f) if f.operation == "ewm_mean" else f for f in features]
-    history, features = _with_named_inputs(history, features)
+    history, features = _with_named_inputs(history, [_as_ordered(history, f) or f for f in features])
     joined, probes = _locate(main, history, key, date)
     for table in _feature_tables(history, probes, features):
         joined = unpartitioned(joined.join(unpartitioned(table), [KEY, DAY], "left"))

@@ -26,15 +26,20 @@ def seen_by(rows: DataFrame, probes: DataFrame) -> DataFrame:
 
 def rows_by_period(history: History, probes: DataFrame) -> DataFrame:
     """History rows with `DAY` moved to the first probe that sees them. Rows that none sees are gone."""
+    return in_periods(history.dated_rows(), probes, F.lit(True))
+
+
+def in_periods(rows: DataFrame, ends: DataFrame, is_wanted: Column) -> DataFrame:
+    """`rows` with `DAY` moved to the first of their key's `ends` after it, if there is one and it `is_wanted`."""
     by_day = Window.partitionBy(KEY).orderBy(DAY)
-    periods = probes.select(
+    periods = ends.select(
         F.col(KEY).alias("_span_key"),
         F.row_number().over(by_day).alias("_span_no"),
         F.lag(DAY).over(by_day).alias("_from"),
         F.col(DAY).alias("_until"),
-        F.col(DAY).alias("_value"),
+        F.when(is_wanted, F.col(DAY)).alias("_value"),
     )
-    placed = join_spans(history.dated_rows(), periods, key=KEY, date=DAY).where("_value IS NOT NULL")
+    placed = join_spans(rows, periods, key=KEY, date=DAY).where("_value IS NOT NULL")
     return unpartitioned(placed.drop(DAY, "_span_no").withColumnRenamed("_value", DAY))
 
 

@@ -2,16 +2,20 @@
 
 A period's rows are folded into one summary, and those of a crowded period in a tree of short runs. A prefix scan by
 doubling then merges each period with all earlier ones. No list outgrows a run, and no row meets every later probe.
+
+For the last so many days, time is cut into blocks as long as a window (van Herk, 1992; Gil and Werman, 1993). Every
+window is then the end of one block and the beginning of the next, which two scans give. Nothing is ever taken off a
+summary again, and the work does not grow with the number of windows that hold a row.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from lapsewise.operators.frames import stack
-from lapsewise.operators.history.periods import rows_by_period
+from lapsewise.operators.history.periods import in_periods, rows_by_period
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History, Ordered
 from lapsewise.operators.ordering import number_rows
 from lapsewise.operators.skew import unpartitioned
@@ -24,22 +28,80 @@ _Merge = Callable[[Column, Column], Column]
 
 def ordered_aggregates(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """The `Ordered` features, for each probe."""
-    named = {f"_summary_{number}": feature for number, feature in enumerate(features)}
-    summaries = (F.col(feature.column).alias(name) for name, feature in named.items())
-    placed = rows_by_period(history, probes).select(KEY, DAY, F.struct(*history.order).alias("_order"), *summaries)
-    rows = materialize(placed, "summaries")
-    merges = {name: _skipping_nulls(feature.operation, rows.schema[name].dataType) for name, feature in named.items()}
-
+    rows, merges = _row_summaries(rows_by_period(history, probes), history, features)
     periods, in_time = _period_summaries(stack([rows, probes]), merges), Window.partitionBy(KEY).orderBy(DAY)
-    (most_probes,) = probes.groupBy(KEY).count().agg(F.max("count")).first()
-    # After step n, a summary covers its own period and the 2 ** (n + 1) - 1 before it.
-    for step in range(((most_probes or 1) - 1).bit_length()):
-        paired = periods.withColumn("_earlier", F.lag(F.struct(*merges), 2**step).over(in_time))
+    for distance in _doublings(probes, KEY):
+        paired = periods.withColumn("_earlier", F.lag(F.struct(*merges), distance).over(in_time))
         merged = {name: merge(F.col("_earlier")[name], F.col(name)) for name, merge in merges.items()}
         periods = paired.withColumns(merged)
+    return _finished(periods, merges, features)
+
+
+def ordered_aggregates_of_windows(
+    history: History, probes: DataFrame, features: Sequence[Feature], last_days: int
+) -> DataFrame:
+    """The `Ordered` features of the `last_days` before each probe."""
+    span = last_days * history.ticks_per_day
+    cuts = materialize(_cuts(probes, history.tick(DAY), span), "cuts")
+    placed = in_periods(history.dated_rows().withColumn(DAY, history.tick(DAY)), cuts, F.col("_is_seen"))
+    rows, merges = _row_summaries(placed, history, features)
+
+    def both(earlier: str, later: str) -> Column:
+        a, b = F.col(earlier), F.col(later)
+        return F.struct(*(merge(a[name], b[name]).alias(name) for name, merge in merges.items()))
+
+    # At a cut, `_head` comes to cover its block up to there, and `_tail` the rest of the block.
+    in_block = Window.partitionBy(KEY, "_block").orderBy(DAY)
+    periods = cuts.join(_period_summaries(rows, merges), [KEY, DAY], "left")
+    periods = periods.withColumns({"_head": F.struct(*merges), "_tail": F.lead(F.struct(*merges)).over(in_block)})
+    for distance in _doublings(cuts, KEY, "_block"):
+        beyond = {"_before": F.lag("_head", distance), "_after": F.lead("_tail", distance)}
+        paired = periods.withColumns({name: neighbour.over(in_block) for name, neighbour in beyond.items()})
+        periods = paired.withColumns({"_head": both("_before", "_head"), "_tail": both("_tail", "_after")})
+
+    halves = periods.selectExpr(KEY, f"stack(2, _opens, _tail, NULL, _closes, NULL, _head) AS ({DAY}, _tail, _head)")
+    united = (F.first(half, ignorenulls=True).alias(half) for half in ("_tail", "_head"))
+    windows = halves.where(F.isnotnull(DAY)).groupBy(KEY, DAY).agg(*united).withColumn("_whole", both("_tail", "_head"))
+    return _finished(windows.select(KEY, DAY, "_whole.*"), merges, features)
+
+
+def _cuts(probes: DataFrame, tick: Column, span: int) -> DataFrame:
+    """As `DAY`, each tick at which a key's window of `span` ticks begins, enters the next block or ends.
+
+    `_opens` and `_closes` are the probes whose windows begin and end there. The period that ends there lies in the
+    `_block` that starts at that tick, and `_is_seen` if some window holds it.
+    """
+
+    def block_before(end: str) -> str:
+        return f"{end} - 1 - pmod({end} - 1, {span})"
+
+    marks = f"_end - {span}, {DAY}, NULL, {block_before('_end')}, NULL, NULL, _end, NULL, {DAY}"
+    marked = probes.withColumn("_end", tick).selectExpr(KEY, f"stack(3, {marks}) AS ({DAY}, _opens, _closes)")
+    cuts = marked.groupBy(KEY, DAY).agg(F.max("_opens").alias("_opens"), F.max("_closes").alias("_closes"))
+    earlier = Window.partitionBy(KEY).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
+    is_seen = F.count("_opens").over(earlier) > F.count("_closes").over(earlier)
+    return cuts.withColumns({"_block": F.expr(block_before(DAY)), "_is_seen": is_seen})
+
+
+def _row_summaries(
+    placed: DataFrame, history: History, features: Sequence[Feature]
+) -> tuple[DataFrame, dict[str, _Merge]]:
+    """The stored summaries of single rows, with a column per feature, and how each of these columns is merged."""
+    named = {f"_summary_{number}": feature for number, feature in enumerate(features)}
+    summaries = (F.col(feature.column).alias(name) for name, feature in named.items())
+    rows = materialize(placed.select(KEY, DAY, F.struct(*history.order).alias("_order"), *summaries), "summaries")
+    return rows, {name: _skipping_nulls(f.operation, rows.schema[name].dataType) for name, f in named.items()}
+
+
+def _doublings(periods: DataFrame, *series: str) -> list[int]:
+    """The distances 1, 2, 4 and so on at which a scan must merge, until a summary spans the longest `series`."""
+    (longest,) = periods.groupBy(*series).count().agg(F.max("count")).first()
+    return [2**step for step in range(((longest or 1) - 1).bit_length())]
+
 
-    results = (F.when(F.isnotnull(name), f.operation.finish(F.col(name))).alias(f.name) for name, f in named.items())
-    return periods.select(KEY, DAY, *results)
+def _finished(summaries: DataFrame, names: Iterable[str], features: Sequence[Feature]) -> DataFrame:
+    results = (F.when(F.isnotnull(name), f.operation.finish(F.col(name))) for name, f in zip(names, features))
+    return summaries.select(KEY, DAY, *(result.alias(f.name) for result, f in zip(results, features)))
 
 
 def _skipping_nulls(operation: Ordered, summary_type: DataType) -> _Merge:

@@ -1,5 +1,7 @@
 """Features that depend on the order of a history: plain `Ordered` aggregates, and models for a caller's own."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,14 +53,51 @@ def max_drop(column: str, alias: str | None = None) -> Feature:
     return Feature(of_row, Ordered(merge, lambda whole: whole.fall), alias=alias or f"{column}_max_drop")
 
 
-def decayed_mean_of_timestamps(history: History, feature: Feature) -> Feature:
-    """An 'ewm_mean' as an ordered aggregate, since a key may have more distinct timestamps than one task can walk.
+def _value_of(feature: Feature) -> Column:
+    return F.col(feature.column) if isinstance(feature.column, str) else feature.column
+
+
+def spread_or_shape(feature: Feature) -> Feature:
+    """A 'var', 'std', 'skew' or 'kurtosis' as an ordered aggregate, for windows.
+
+    A stretch keeps its `n` values' `mean`, and the sums of the powers of their distances from it (Pébay, 2008). So a
+    huge value leaves no rounding error behind in the windows that do not hold it.
+    """
+    n_powers = {"skew": 2, "kurtosis": 3}.get(feature.operation, 1)
+    powers = ("m2", "m3", "m4")[:n_powers]
+
+    def moved(own: Column, shift: Column) -> Iterator[Column]:
+        """The sums of powers about a point that lies `shift` below the mean."""
+        square = own.n * shift * shift
+        yield own.m2 + square
+        yield own.m3 + shift * (3 * own.m2 + square)
+        yield own.m4 + shift * (4 * own.m3 + shift * (6 * own.m2 + square))
+
+    def merge(a: Column, b: Column) -> Column:
+        step = (b.mean - a.mean) / (a.n + b.n)
+        sums = {name: x + y for name, x, y in zip(powers, moved(a, -b.n * step), moved(b, a.n * step))}
+        return _summary(n=a.n + b.n, mean=a.mean + b.n * step, **sums)
+
+    def finish(whole: Column) -> Column:
+        if feature.operation == "skew":
+            return F.try_divide(F.sqrt(whole.n) * whole.m3, F.pow(whole.m2, 1.5))
+        if feature.operation == "kurtosis":
+            return F.try_divide(whole.n * whole.m4, whole.m2 * whole.m2) - 3
+        variance = F.try_divide(whole.m2, whole.n - 1)
+        return F.sqrt(variance) if feature.operation == "std" else variance
+
+    value = _value_of(feature).cast("double")
+    of_row = F.when(value.isNotNull(), _summary(n=F.lit(1.0), mean=value, **dict.fromkeys(powers, F.lit(0.0))))
+    return Feature(of_row, Ordered(merge, finish), alias=feature.name, last_days=feature.last_days)
+
+
+def decayed_mean(history: History, feature: Feature) -> Feature:
+    """An 'ewm_mean' as an ordered aggregate: for windows, and for keys with more timestamps than one task can walk.
 
     A stretch's mean is its `first` value, faded from its `start` to its `end`, plus the `rest`. Earlier rows change
     only what stands in the place of that first value, so merging subtracts nothing and cannot overflow.
     """
-    tick = history.tick(history.date)
-    value = F.col(feature.column) if isinstance(feature.column, str) else feature.column
+    tick, value = history.tick(history.date), _value_of(feature)
 
     def fading(since: Column, until: Column) -> Column:
         return F.pow(0.5, (until - since) / (feature.half_life_days * history.ticks_per_day))

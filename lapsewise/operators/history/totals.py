@@ -1,4 +1,4 @@
-"""Features that follow from running totals: sums, means, counts, extremes, first and last values."""
+"""Features that follow from running totals: sums, means, counts, extremes, first and last values, any `Mergeable`."""
 
 from collections.abc import Callable, Sequence
 from string import Formatter
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.text import quoted
 from lapsewise.operators.history.periods import accumulate, rows_by_period
-from lapsewise.operators.history.spec import DAY, KEY, Feature, History
+from lapsewise.operators.history.spec import DAY, KEY, Feature, History, Mergeable
 
 # A total is an aggregate that can be applied to its own results, and the term that one row adds to it.
 _TOTALS = {
@@ -50,7 +50,8 @@ class Totals:
     def __init__(self, history: History, features: Sequence[Feature]) -> None:
         row_columns = dict.fromkeys([*history.order, *(feature.column for feature in features)])
         self._row = f"struct({', '.join(map(quoted, row_columns))})"
-        self._names: dict[tuple[str, str], str] = {}
+        self._schema = history.rows.schema
+        self._names: dict[tuple[Callable, str], str] = {}
         self.terms: dict[str, str] = {}
         self.merges: dict[str, Callable[[Column | str], Column]] = {}
         self.results = [self.result(feature) for feature in features]
@@ -66,37 +67,28 @@ class Totals:
     def result(self, feature: Feature, within: str | None = None) -> Column:
         """A feature from the totals' columns, or from the fields `within` a struct."""
         names = {kind: f"{within}.{name}" if within else name for kind, name in self._names_for(feature).items()}
+        if isinstance(feature.operation, Mergeable):
+            totals = F.struct(*(F.col(name).alias(field) for field, name in names.items()))
+            return feature.operation.finish(totals).alias(feature.name)
         return F.expr(FORMULAS[feature.operation].format(value=quoted(feature.column), **names)).alias(feature.name)
 
     def _names_for(self, feature: Feature) -> dict[str, str]:
-        kinds = [field for _, field, _, _ in Formatter().parse(FORMULAS[feature.operation]) if field in _TOTALS]
-        return {kind: self._name_of(kind, quoted(feature.column)) for kind in kinds}
-
-    def _name_of(self, kind: str, value: str) -> str:
-        merge, template = _TOTALS[kind]
-        term = template.format(value=value, row=self._row)
-        name = self._names.setdefault((kind, term), f"_{kind}_{len(self._names)}")
+        value = quoted(feature.column)
+        if isinstance(feature.operation, Mergeable):
+            fields = self._schema[feature.column].dataType.names
+            return {field: self._name_of(feature.operation.merge, f"{value}.{quoted(field)}") for field in fields}
+        parts = Formatter().parse(FORMULAS[feature.operation])
+        used = ((kind, *_TOTALS[kind]) for _, kind, _, _ in parts if kind in _TOTALS)
+        return {kind: self._name_of(merge, term.format(value=value, row=self._row)) for kind, merge, term in used}
+
+    def _name_of(self, merge: Callable[[Column | str], Column], term: str) -> str:
+        name = self._names.setdefault((merge, term), f"_total_{len(self._names)}")
         self.terms[name], self.merges[name] = term, merge
         return name
 
 
 def running_totals(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """The features with an operation in `FORMULAS`, for each probe that has a history."""
+    """The features with an operation in `FORMULAS` or a `Mergeable` one, for each probe that has a history."""
     totals = Totals(history, features)
     periods = rows_by_period(history, probes).groupBy(KEY, DAY).agg(*totals.aggregates())
     return accumulate(periods, probes, totals.merges).select(KEY, DAY, *totals.results)
-
-
-def merged_aggregates(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """The `Mergeable` features, for each probe that has a history."""
-    terms, merges, results = [], {}, []
-    for feature in features:
-        merge, totals = feature.operation.merge, []
-        for field in history.rows.schema[feature.column].dataType.names:
-            name = f"_total_{len(terms)}"
-            terms.append(merge(F.col(feature.column)[field]).alias(name))
-            totals.append(F.col(name).alias(field))
-            merges[name] = merge
-        results.append(feature.operation.finish(F.struct(*totals)).alias(feature.name))
-    periods = rows_by_period(history, probes).groupBy(KEY, DAY).agg(*terms)
-    return accumulate(periods, probes, merges).select(KEY, DAY, *results)

@@ -5,6 +5,7 @@ probe and expire at a later one, so one join with the stretches places a row for
 
 - Totals are taken once per stretch, and merged by a frame that slides over the stretches.
 - Quantiles and distinct counts see a value twice, however long the window: when it enters and when it expires.
+- Ordered aggregates, among them spreads and decayed means, fold each row once per length; see `segments`.
 - For any other operation each window becomes a history of its own, which repeats a row for every window it is in.
 """
 
@@ -17,9 +18,11 @@ from lapsewise.operators.asof import join_spans
 from lapsewise.operators.frames import each_of, stack
 from lapsewise.operators.history import value_counts
 from lapsewise.operators.history.periods import EXPIRES
-from lapsewise.operators.history.spec import DAY, KEY, Feature, History, Quantile
+from lapsewise.operators.history.segments import ordered_aggregates_of_windows
+from lapsewise.operators.history.spec import DAY, KEY, Feature, History, Mergeable, Ordered, Quantile
 from lapsewise.operators.history.totals import FORMULAS, Totals
-from lapsewise.operators.skew import unpartitioned
+from lapsewise.operators.skew import over_all_tasks, unpartitioned
+from lapsewise.sources.scratch import materialize
 
 _OfWholeHistories = Callable[[History, DataFrame, Sequence[Feature]], Iterable[DataFrame]]
 
@@ -30,8 +33,18 @@ def trailing_features(
     history: History, probes: DataFrame, features: Sequence[Feature], of_whole_histories: _OfWholeHistories
 ) -> Iterator[DataFrame]:
     """Tables that together hold the features with `last_days`, for the probes whose windows have rows."""
+    ordered = [feature for feature in features if isinstance(feature.operation, Ordered)]
+    for length in sorted({feature.last_days for feature in ordered}):
+        yield ordered_aggregates_of_windows(history, probes, [f for f in ordered if f.last_days == length], length)
+    if others := [feature for feature in features if feature not in ordered]:
+        yield from _from_stretches(history, probes, others, of_whole_histories)
+
+
+def _from_stretches(
+    history: History, probes: DataFrame, features: Sequence[Feature], of_whole_histories: _OfWholeHistories
+) -> Iterator[DataFrame]:
     rows = _placed_rows(history, probes, {feature.last_days for feature in features})
-    if summed := [feature for feature in features if feature.operation in FORMULAS]:
+    if summed := [f for f in features if f.operation in FORMULAS or isinstance(f.operation, Mergeable)]:
         yield _sliding_totals(history, rows, probes, summed)
     if counted := [f for f in features if f.operation in ("median", "n_unique") or isinstance(f.operation, Quantile)]:
         yield _from_expiring_counts(rows, probes, counted)
@@ -55,7 +68,7 @@ def _placed_rows(history: History, probes: DataFrame, lengths: set[int]) -> Data
     probe = F.struct(F.expr(_PROBE_NO).alias("no"), F.col(DAY).alias("day"))
     n_probes = F.count("*").over(Window.partitionBy(KEY)).cast("int")
     never = F.struct((n_probes + 1).alias("no"), F.lit(None).cast(history.time_type).alias("day"))
-    numbered = probes.withColumns({"_probe": probe, "_never": never})
+    numbered = over_all_tasks(probes, KEY).withColumns({"_probe": probe, "_never": never})
     cuts = numbered.withColumn("_length", each_of([0, *lengths], "bigint"))
     cuts = cuts.withColumn("_until", history.tick(DAY) - F.col("_length") * history.ticks_per_day)
 
@@ -73,8 +86,8 @@ def _placed_rows(history: History, probes: DataFrame, lengths: set[int]) -> Data
         "_until",
         F.when(_is_seen(max(lengths)), F.struct(F.col("_until").alias("_stretch"), *places)).alias("_value"),
     )
-    dated = history.dated_rows()
-    placed = join_spans(dated.withColumn("_tick", history.tick(DAY)), stretches, key=KEY, date="_tick")
+    dated = history.dated_rows().withColumn("_tick", history.tick(DAY))
+    placed = join_spans(dated, materialize(stretches, "stretches"), key=KEY, date="_tick")
     return unpartitioned(placed.where("_value IS NOT NULL").select("*", "_value.*").drop("_tick", "_span_no", "_value"))
 
 

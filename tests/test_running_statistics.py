@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lapsewise.operators.history import (
     Feature,
     History,
+    Mergeable,
     Ordered,
     Quantile,
     attach_history,
@@ -124,6 +125,18 @@ def test_decayed_means_of_timestamps_follow_the_recurrence_in_short_runs(spark,
         assert rows.groupBy("_key", "_day", *run).count().agg(F.max("count")).first()[0] <= 7
 
 
+@pytest.mark.parametrize("companion", ["ewm_mean", "approx_n_unique"])
+def test_a_mergeable_aggregate_is_the_same_in_the_pass_of_another_feature(spark, as_if_large, companion):
+    mean = Mergeable(F.sum, lambda totals: F.try_divide(totals.x, totals.n))
+    wanted = [Feature(F.expr("struct(x, int(x IS NOT NULL) AS n)"), mean, alias="mean"), Feature("x", companion, 3)]
+
+    def by_hand(key, asked):
+        _, values = _history(key, asked)
+        return key, asked, statistics.fmean(values) if values else None
+
+    assert_rows(_attached(spark, wanted).select("key", "asked", "mean"), [by_hand(*request) for request in REQUESTS])
+
+
 def test_twice_the_days_take_twice_the_rows_when_all_values_differ(spark):
     wanted = [Feature("x", "median"), Feature("x", "mode"), longest_gap("logged"), longest_streak("logged")]
     work = []

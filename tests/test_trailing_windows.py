@@ -10,7 +10,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewise.operators.history import Feature, History, Quantile, attach_history, backfill, features, quantiles
+from lapsewise.operators.history import (
+    Feature,
+    History,
+    Mergeable,
+    Ordered,
+    Quantile,
+    attach_history,
+    backfill,
+    features,
+    quantiles,
+    segments,
+)
 from lapsewise.operators.history.sequences import max_drop
 from lapsewise.sources.scratch import materialize
 from tests.support import assert_rows, day, frame_of, measuring
@@ -80,6 +91,40 @@ def test_any_other_operation_sees_just_its_window(spark):
     _assert_by_hand(spark, by_hand)
 
 
+def test_ordered_and_mergeable_aggregates_see_just_their_window(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(segments, "_SUMMARIES_PER_RUN", 60)
+    in_order = Ordered(lambda earlier, later: F.concat_ws(" ", earlier, later))
+    by_hand = {
+        Feature(F.col("x").cast("string"), in_order, alias=f"all_{n}", last_days=n): _of_known(
+            lambda known: " ".join(map(str, known))
+        )
+        for n in (1, 7)
+    }
+    extremes, width = F.expr("struct(x AS high, -x AS low)"), Mergeable(F.max, lambda most: most.high + most.low)
+    by_hand[Feature(extremes, width, alias="range", last_days=7)] = _of_known(lambda known: max(known) - min(known))
+    _assert_by_hand(spark, by_hand)
+
+
+def test_spreads_and_decayed_means_keep_no_trace_of_a_huge_value_that_has_expired(spark):
+    values = [3, 2**60, None, 5, 5, 5, 5, 5, 8, 1, None, 40, 2, 7]
+    history = History(frame_of(spark, [("u", day(n), 0, x) for n, x in enumerate(values)], SCHEMA), "owner", "logged")
+
+    def by_hand(number):
+        days = [n for n in range(max(number - 4, 0), number) if values[n] is not None]
+        known = [values[n] for n in days]
+        m2, m3, m4 = (sum((x - statistics.fmean(known)) ** power / len(known) for x in known) for power in (2, 3, 4))
+        mean = since = None
+        for n in days:
+            carried = 0.5 ** (n - since) if mean else 0
+            mean, since = carried * (mean or 0.0) + (1 - carried) * values[n], n
+        variance = float(statistics.variance(known)) if len(known) > 1 else None
+        shape = (m3 / m2**1.5, m4 / m2**2 - 3) if m2 else (None, None)
+        return "u", day(number), variance, *shape, mean if since == number - 1 else None
+
+    found = backfill(history, features(["x"], ["var", "skew", "kurtosis", "ewm_mean"], half_life=1, last_days=4))
+    assert_rows(found, [by_hand(number) for number in range(len(values))])
+
+
 @pytest.mark.parametrize("time_type", ["timestamp", "timestamp_ntz"])
 def test_a_window_of_timestamps_holds_its_first_moment_and_not_its_last(spark, time_type):
     noon, tick = datetime(2016, 1, 5, 12), timedelta(microseconds=1)
@@ -109,6 +154,19 @@ def test_forty_times_the_window_takes_about_the_same_rows_when_all_values_differ
     assert 500 < work[1] < 1.1 * work[0]
 
 
+def test_forty_times_the_window_takes_about_the_same_rows_for_ordered_aggregates(spark):
+    values, work = random.Random(0).sample(range(10**6), 500), []
+    history = History(frame_of(spark, [("u", day(n), 0, x) for n, x in enumerate(values)], SCHEMA), "owner", "logged")
+    for last_days in (5, 200):
+        with measuring(spark) as rows:
+            table = materialize(backfill(history, [replace(max_drop("x"), last_days=last_days)]))
+        work.append(rows.total())
+        windows = {n: values[max(n - last_days, 0) : n] for n in range(1, 500)}
+        later = [("u", day(n), int(max(np.maximum.accumulate(own) - own))) for n, own in windows.items()]
+        assert_rows(table, [("u", day(0), None), *later])
+    assert 500 < work[1] < 1.3 * work[0]
+
+
 @pytest.mark.parametrize("last_days", [0, -7, 1.5, "7d"])
 def test_a_window_needs_whole_days(last_days):
     with pytest.raises(ValueError, match="whole number of days"):
