@@ -91,11 +91,15 @@ def history_ewm(spark: SparkSession, data_dir: str, half_lives: Sequence[float]
     return _answer_requests(data_dir, _listening(spark, data_dir), wanted)
 
 
-def _listening_habits() -> list[Feature]:
+def _finished_share() -> Feature:
     plays = F.expr("num_25 + num_50 + num_75 + num_985 + num_100")
     fully_reported = F.when(plays.isNotNull(), F.struct(F.col("num_100").alias("finished"), plays.alias("begun")))
     share = Mergeable(F.sum, lambda totals: F.try_divide(totals["finished"], totals["begun"]))
-    return [Feature("num_unq", "mode"), Feature(fully_reported, share, alias="finished_share"), longest_gap("date")]
+    return Feature(fully_reported, share, alias="finished_share")
+
+
+def _listening_habits() -> list[Feature]:
+    return [Feature("num_unq", "mode"), _finished_share(), longest_gap("date")]
 
 
 def history_custom_aggregate(spark: SparkSession, data_dir: str, wanted: Sequence[Feature] = ()) -> DataFrame:
@@ -139,6 +143,17 @@ def recent_listening_features(spark: SparkSession, data_dir: str, windows: Seque
     return described.select(*OBSERVATION_KEY, "churn", *(feature.name for feature in wanted), trend)
 
 
+def recent_listening_habits(spark: SparkSession, data_dir: str, last_days: int = 28) -> DataFrame:
+    """Attach to each request how steadily its user listened in the last four weeks, to show a habit breaking up.
+
+    These are the longest run of listening days, the longest pause between two, the greatest fall and the deviation
+    of distinct tracks, and the share of plays that were finished. All are null without a log in that time.
+    """
+    habits = (longest_streak("date"), longest_gap("date"), max_drop("num_unq"), Feature("num_unq", "std"))
+    wanted = [replace(feature.of_whole_history(), last_days=last_days) for feature in (*habits, _finished_share())]
+    return _answer_requests(data_dir, _listening(spark, data_dir), wanted)
+
+
 def history_list_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unroll each request's whole earlier listening into aligned, numbered rows."""
     requests, columns = read_table(spark, data_dir, "feature_requests"), ["num_100", "num_unq"]

@@ -142,3 +142,18 @@ SELECT *, (coalesce(num_unq_sum_last_7d, 0) / 7) / nullif(num_unq_sum_last_90d /
 FROM (SELECT session_id, observation_date, churn, {_RECENT_AGGREGATES}, nullif(max(gap), 0)::BIGINT AS longest_gap_days
       FROM pairs GROUP BY session_id, observation_date, churn)
 """
+
+RECENT_HABITS = _per_request(
+    """
+    max(streak)::BIGINT AS longest_streak_days, nullif(max(gap), 0)::BIGINT AS longest_gap_days,
+    max(fall) AS num_unq_max_drop, stddev_samp(num_unq) AS num_unq_std,
+    sum(num_100) FILTER (plays IS NOT NULL) / nullif(sum(plays), 0) AS finished_share
+    """,
+    f"""(
+    SELECT *, date - min(date) OVER (PARTITION BY request_id, run) + 1 AS streak FROM (
+        SELECT *, num_25 + num_50 + num_75 + num_985 + num_100 AS plays,
+               date - lag(date) OVER by_date AS gap, date - (dense_rank() OVER by_date)::INT AS run,
+               max(num_unq) OVER (PARTITION BY request_id ORDER BY {LOG_ORDER}) - num_unq AS fall
+        FROM {_LISTENING} AND as_of_date - date <= 28
+        WINDOW by_date AS (PARTITION BY request_id ORDER BY date)))""",
+)
