@@ -1,5 +1,6 @@
 """Finding the lexicon term that a word spells or misspells."""
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
 from functools import cache, reduce
@@ -19,7 +20,7 @@ _SIZE_OF_A_TRANSITION = 30
 
 
 class Match(NamedTuple):
-    """A term, and the number of single-character edits between it and a word."""
+    """A term, and the number of edits between it and a word: a character added, dropped, changed, or two swapped."""
 
     edits: int
     term: str
@@ -39,7 +40,11 @@ def allowed_edits(term: str) -> int:
 
 
 class _State(dict):
-    """Maps a character to the next state. Each of its sorted `positions` is a trie node plus the edits spent on it."""
+    """Maps a character to the next state. Each of its sorted `positions` is a trie node plus the edits spent on it.
+
+    A negated position is half reached: the last character on the way to its node came early, and the one before that
+    must come next.
+    """
 
     __slots__ = ("positions", "matches", "_advance")
 
@@ -56,12 +61,14 @@ class FuzzyMatcher:
 
     A state holds the trie nodes that the characters so far can reach, each with a number of edits. Transitions
     are worked out once, so a word costs one lookup per character, whatever the size of the lexicon. A term that
-    ends in `*` is a stem, and matches every word that it begins.
+    ends in `*` is a stem, and matches every word that it begins. Swapping two adjacent characters is one edit, and
+    neither is then edited again (Schulz and Mihov, 2002).
     """
 
     def __init__(self, terms: Iterable[str]) -> None:
         self._children: dict[int, dict[str, int]] = defaultdict(dict)
         self._most_edits = {0: 0}
+        self._second_last: dict[int, str] = {}
         self._stems: set[int] = set()
         self._accepting: dict[int, Match] = {}
         self._states: dict[tuple[int, ...], _State] = {}
@@ -69,6 +76,7 @@ class FuzzyMatcher:
             self._add(term)
         self._with_deletions = cache(self._with_deletions)
         self._after_a_typo = cache(self._after_a_typo)
+        self._swaps = cache(self._swaps)
         self._forget_states()
 
     def matches(self, words: Collection[str]) -> dict[str, tuple[Match, ...]]:
@@ -80,11 +88,12 @@ class FuzzyMatcher:
 
     def _add(self, term: str) -> None:
         """Nodes are numbered in steps of `_EDIT_LEVELS`, so that a position is a node plus its edits."""
-        node, allowed = 0, allowed_edits(term)
+        node, previous, allowed = 0, "", allowed_edits(term)
         self._most_edits[node] = max(self._most_edits[node], allowed)
         for character in (*term[:-1], _ANY_ENDING) if term.endswith(STEM_MARK) else term:
             node = self._children[node].setdefault(character, len(self._most_edits) * _EDIT_LEVELS)
             self._most_edits[node] = max(self._most_edits.get(node, 0), allowed)
+            self._second_last[node], previous = previous, character
         self._accepting |= {node + edits: Match(edits, term) for edits in range(allowed + 1)}
         if term.endswith(STEM_MARK):
             self._stems.add(node)
@@ -106,6 +115,15 @@ class FuzzyMatcher:
         targets = (node, *self._children[node].values())
         return tuple(chain.from_iterable(self._with_deletions(target, edits + 1) for target in targets))
 
+    def _swaps(self, position: int) -> dict[str, list[int]]:
+        """For each character that could have come one place early, the positions that it half reaches."""
+        edits, half_reached = position % _EDIT_LEVELS, defaultdict(list)
+        for child in self._children[position - edits].values():
+            for character, node in self._children[child].items():
+                if edits < self._most_edits[node]:
+                    half_reached[character].append(-(node + edits + 1))
+        return half_reached
+
     def _forget_states(self) -> None:
         for state in self._states.values():
             state.clear()
@@ -113,9 +131,15 @@ class FuzzyMatcher:
         self._start = self._state_of(self._with_deletions(0, 0))
 
     def _advance(self, positions: tuple[int, ...], character: str) -> _State:
-        reached = set(chain.from_iterable(map(self._after_a_typo, positions)))
-        for position in positions:
+        n_half_reached = bisect_left(positions, 0)
+        reached = set(chain.from_iterable(map(self._after_a_typo, positions[n_half_reached:])))
+        for position in map(abs, positions[:n_half_reached]):
+            edits = position % _EDIT_LEVELS
+            if self._second_last[position - edits] == character:
+                reached.update(self._with_deletions(position - edits, edits))
+        for position in positions[n_half_reached:]:
             edits = position % _EDIT_LEVELS
+            reached.update(self._swaps(position).get(character, ()))
             if child := self._children[position - edits].get(character):
                 reached.update(self._with_deletions(child, edits))
         return self._state_of(reached)

@@ -1,6 +1,7 @@
 import math
 import random
 import zlib
+from functools import lru_cache
 from string import ascii_lowercase
 
 import pytest
@@ -27,20 +28,26 @@ def rare_words(n_words: int) -> list[str]:
     return ["".join(draws.choices(ascii_lowercase, k=8)) for _ in range(n_words)]
 
 
+@lru_cache(maxsize=100_000)
 def edit_distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
-    for n, left in enumerate(one, 1):
-        previous, row = row, [n]
-        for m, right in enumerate(other):
-            row.append(min(row[m] + 1, previous[m + 1] + 1, previous[m] + (left != right)))
-    return row[-1]
+    if not (one and other):
+        return len(one + other)
+    ways = [edit_distance(one[1:], other) + 1, edit_distance(one, other[1:]) + 1]
+    if len(one) > 1 and one[:2] == other[:2][::-1]:
+        ways.append(edit_distance(one[2:], other[2:]) + 1)
+    return min(*ways, edit_distance(one[1:], other[1:]) + (one[0] != other[0]))
+
+
+def swapped(word: str, place: int) -> str:
+    return word[:place] + word[place : place + 2][::-1] + word[place + 2 :]
 
 
 @settings(deadline=None)
 @given(st.lists(st.text("abé", min_size=3, max_size=11), max_size=12), st.lists(st.text("abé", max_size=12)))
 def test_the_automaton_finds_all_terms_within_their_edits(terms, words):
     matcher = FuzzyMatcher(terms)
-    for word in [*words, *(term[1:] + "a" for term in terms), *(term[:2] + term[3:] for term in terms)]:
+    jumbled = [swapped(swapped(term, first), second) for term in terms for first in (0, 2) for second in (1, 5, 20)]
+    for word in [*words, *jumbled, *(term[1:] + "a" for term in terms), *(term[:2] + term[3:] for term in terms)]:
         distances = (Match(edit_distance(word, term), term) for term in terms)
         allowed = (match for match in distances if match.edits <= allowed_edits(match.term))
         assert list(matcher.matches([word]).get(word, ())) == sorted(set(allowed), key=Match.remoteness)
@@ -56,11 +63,20 @@ def test_a_long_stem_allows_one_edit_and_a_star_inside_a_term_is_a_character():
     assert found == dict.fromkeys(["d0ltheads", "dlthead"], (Match(1, "dolthe*"),)) | {"zorbulax": (Match(0, "zorb*"),)}
 
 
+@settings(deadline=None)
+@given(st.text("abc", min_size=6, max_size=8), st.integers(0, 8), st.text("abc", max_size=3))
+def test_a_stem_is_as_near_as_the_nearest_beginning_of_a_word_with_swapped_letters(stem, place, ending):
+    word = swapped(stem + ending, place)
+    edits = min(edit_distance(word[:length], stem) for length in range(len(word) + 1))
+    assert FuzzyMatcher([f"{stem}*"]).matches([word]) == {word: (Match(edits, f"{stem}*"),)}
+
+
 # The misspelled and masked insults are made up for this test.
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
         ("scuum sc0m scam", [(0, "scum", 0.45), (1, "scum", 0.45)]),
+        ("idoit omron scmu diito", [(0, "idiot", 0.6), (1, "moron", 0.6), (2, "scum", 0.45)]),
         ("id!ot, m*ron!", [(0, "idiot", 0.6), (1, "moron", 0.6)]),
         ('m*ron a*b "id!ot" scum', [(0, "moron", 0.6), (3, "idiot", 0.12), (4, "scum", 1.0)]),
         ("idiot!moron *scum*", [(0, "idiot", 1.0), (1, "moron", 1.0), (2, "scum", 1.0)]),
