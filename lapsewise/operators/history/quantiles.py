@@ -1,8 +1,10 @@
 """Exact running medians and quantiles, by descent through prefix counts over value ranks.
 
-The counts per key, value and period are numbered in the order of their values, and these positions are the leaves of
-a tree with 16 children per node. A search for the r-th value of a probe's history starts at the top. Running sums
-over time say how many rows each child held by that probe's date, so it steps into the child that holds its rank.
+A key's counts per value and period mostly fit on one page, which `rank_search` searches behind a single shuffle.
+
+Those of a crowded key are numbered in the order of their values and cut into pages, which are the leaves of a tree
+with 16 children per node. A search for the r-th value of a probe's history starts at the top. Running sums over time
+say how many rows each child held by that probe's date, so it steps into the child that holds its rank.
 
 A level takes each count and each search once: the work is (values + probes) times the depth, not their product.
 A window holds one node of one key, with at most a few rows per probe, so no task ever holds a hot key's values.
@@ -15,15 +17,14 @@ from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import each_of, stack, with_sql
 from lapsewise.operators.history.periods import with_expiries
+from lapsewise.operators.history.rank_search import search_pages
 from lapsewise.operators.history.spec import DAY, KEY
 from lapsewise.operators.ordering import number_rows
-from lapsewise.operators.skew import over_all_tasks, unpartitioned
+from lapsewise.operators.skew import unpartitioned
 from lapsewise.sources.scratch import materialize
 
 _CHILDREN = 16
-
-# The lowest levels of the tree form a page, and are all searched behind one shuffle.
-_LEVELS_PER_PAGE = 3
+_COUNTS_PER_PAGE = 2**16
 
 _SERIES = ["_column", KEY]
 
@@ -32,18 +33,19 @@ def running_quantiles(counts: DataFrame, probes: DataFrame, wanted: Mapping[str,
     """For each probe with a value in its history: under each name, that `_column`'s quantile at that share.
 
     `counts` has `_n` rows per `_column` number, key, non-null `_value` and period. A count that expires is taken off
-    its own leaf again, so no node ever holds fewer rows than none.
+    its own page again, so no node ever holds fewer rows than none.
     """
-    page_size = _CHILDREN**_LEVELS_PER_PAGE
-    leaves = with_expiries(number_rows(counts, [KEY, "_column", "_value"], "_at"))
-    pages = leaves.groupBy(*_SERIES, DAY, F.expr(f"_at div {page_size} AS _page")).agg(F.sum("_n").alias("_n"))
-    searches = _in_their_pages(materialize(_searches(pages, probes, list(wanted.values())), "searches"), pages)
-
-    rows = stack([leaves, with_sql(searches, {"_at": f"_page * {page_size}"})])
-    rows = over_all_tasks(with_sql(rows, {"_page": f"_at div {page_size}"}), "_page")
-    for level in reversed(range(_LEVELS_PER_PAGE)):
-        rows = _descend(rows, _CHILDREN**level, "_page")
-    found = with_sql(rows, {"_value": "max(_value) OVER (PARTITION BY _at, _page)"}).where("_rank IS NOT NULL")
+    shares = list(wanted.values())
+    asking = probes.withColumn("_column", each_of({column for column, _ in shares}, "int"))
+    crowded = materialize(counts.groupBy(_SERIES).count().where(F.col("count") > _COUNTS_PER_PAGE), "crowded")
+    if crowded.isEmpty():
+        rows = _on_one_page(counts, asking, shares)
+    else:
+        rows = stack(
+            lay_out(*(unpartitioned(side.join(crowded, _SERIES, how)) for side in (counts, asking)), shares)
+            for lay_out, how in ((_on_one_page, "left_anti"), (_on_many_pages, "left_semi"))
+        )
+    found = search_pages(rows, [*_SERIES, "_page"], kept=[KEY, DAY, "_quantile", "_weight"])
 
     def quantile(number: int) -> str:
         value = f"if(_quantile = {number}, _value, NULL)"
@@ -52,9 +54,29 @@ def running_quantiles(counts: DataFrame, probes: DataFrame, wanted: Mapping[str,
     return found.groupBy(KEY, DAY).agg(*(F.expr(quantile(number)).alias(name) for number, name in enumerate(wanted)))
 
 
-def _searches(pages: DataFrame, probes: DataFrame, wanted: list[tuple[int, float]]) -> DataFrame:
+def _on_one_page(counts: DataFrame, asking: DataFrame, wanted: list[tuple[int, float]]) -> DataFrame:
+    """The counts, and a search by `_share` for each probe and quantile."""
+    searches = with_sql(_for_each_quantile(asking, wanted), {"_rank": "bigint(NULL)", "_weight": "1D"})
+    return with_sql(stack([with_expiries(counts), searches]), {"_page": "0L"})
+
+
+def _on_many_pages(counts: DataFrame, asking: DataFrame, wanted: list[tuple[int, float]]) -> DataFrame:
+    """The counts in pages of rising values, and searches by `_rank` in the pages that hold what they need."""
+    numbered = number_rows(counts, [KEY, "_column", "_value"], "_page")
+    leaves = with_expiries(with_sql(numbered, {"_page": f"_page div {_COUNTS_PER_PAGE}"}))
+    pages = leaves.groupBy(*_SERIES, DAY, "_page").agg(F.sum("_n").alias("_n"))
+    return stack([leaves, _in_their_pages(materialize(_searches(pages, asking, wanted), "searches"), pages)])
+
+
+def _for_each_quantile(asking: DataFrame, wanted: list[tuple[int, float]]) -> DataFrame:
+    """Repeat each row with the `_quantile` number and the `_share` of all that are wanted of its `_column`."""
+    quantiles = ", ".join(f"struct({n}, {column}, {share}D)" for n, (column, share) in enumerate(wanted))
+    repeated = asking.selectExpr("*", f"inline(array({quantiles})) AS (_quantile, _of_column, _share)")
+    return repeated.where("_column = _of_column").drop("_of_column")
+
+
+def _searches(pages: DataFrame, asking: DataFrame, wanted: list[tuple[int, float]]) -> DataFrame:
     """Per probe and `_quantile`, the one or two values that it needs: their `_rank`, from 1, and their `_weight`."""
-    asking = probes.withColumn("_column", each_of({column for column, _ in wanted}, "int"))
     periods = stack([pages, asking]).groupBy(*_SERIES, DAY)
     periods = periods.agg(F.sum("_n").alias("_n"), F.min("_page").alias("_low"), F.max("_page").alias("_high"))
     series = f"PARTITION BY {KEY}, _column"
@@ -65,9 +87,7 @@ def _searches(pages: DataFrame, probes: DataFrame, wanted: list[tuple[int, float
         f"min(_low) OVER ({series}) AS _first_page",
         f"max(_high) OVER ({series}) - min(_low) OVER ({series}) + 1 AS _n_pages",
     )
-    quantiles = ", ".join(f"struct({n}, {column}, {share}D)" for n, (column, share) in enumerate(wanted))
-    sized = sized.selectExpr("*", f"inline(array({quantiles})) AS (_quantile, _of_column, _share)")
-    placed = with_sql(sized.where("_column = _of_column AND _n_values > 0"), {"_place": "(_n_values - 1) * _share"})
+    placed = with_sql(_for_each_quantile(sized.where("_n_values > 0"), wanted), {"_place": "(_n_values - 1) * _share"})
     neighbours = "struct(floor(_place) + 1, 1 - _place % 1), struct(floor(_place) + 2, _place % 1)"
     needed = placed.selectExpr("*", f"inline(array({neighbours})) AS (_rank, _weight)").where("_weight > 0")
     return needed.select(*_SERIES, DAY, "_first_page", "_n_pages", "_quantile", "_rank", "_weight")
@@ -88,15 +108,15 @@ def _in_their_pages(searches: DataFrame, pages: DataFrame) -> DataFrame:
             joining = searches.where(f"_n_pages > {width} AND _n_pages <= {width * _CHILDREN}")
             descending = _descend(stack([children, descending, joining]), width).where("_rank IS NOT NULL").drop("_n")
     placed = with_sql(stack([searches.where("_n_pages = 1"), descending]), {"_page": "_first_page + _at"})
-    return placed.drop("_first_page", "_n_pages")
+    return placed.drop("_first_page", "_n_pages", "_at")
 
 
-def _descend(rows: DataFrame, width: int, *partitioned_by: str) -> DataFrame:
-    """Move each search from the start of its node to that of the child, of `width` positions, with its `_rank`.
+def _descend(rows: DataFrame, width: int) -> DataFrame:
+    """Move each search from the start of its node to that of the child, of `width` pages, with its `_rank`.
 
-    The other rows count `_n` rows `_at` a position, and stay as they are.
+    The other rows count `_n` rows `_at` a page, and stay as they are.
     """
-    node = ", ".join(["_node", *partitioned_by, *_SERIES])
+    node = ", ".join(["_node", *_SERIES])
     so_far = f"OVER (PARTITION BY {node} ORDER BY {DAY}, _rank NULLS FIRST ROWS UNBOUNDED PRECEDING)"
     before = {f"_before_{n}": f"sum(if(_child < {n}, coalesce(_n, 0), 0)) {so_far}" for n in range(1, _CHILDREN)}
     step = {

@@ -1,5 +1,6 @@
 """Quantiles and order-dependent aggregates of histories: equal to plain Python, at a cost in proportion to the rows."""
 
+import math
 import random
 import statistics
 from datetime import date, datetime, timedelta
@@ -19,9 +20,11 @@ from lapsewise.operators.history import (
     attach_history,
     backfill,
     quantiles,
+    rank_search,
     segments,
 )
 from lapsewise.operators.history.sequences import longest_gap, longest_streak, max_drop
+from lapsewise.runtime import settings
 from lapsewise.sources.scratch import materialize
 from tests.support import assert_rows, day, frame_of, measuring
 
@@ -68,10 +71,10 @@ def _attached(spark, wanted):
     return attach_history(frame_of(spark, REQUESTS, "key string, asked date"), history, wanted, key="key", date="asked")
 
 
-@pytest.mark.parametrize(("children", "levels_per_page"), [(16, 3), (4, 1)], ids=["one page", "a deep tree"])
-def test_quantiles_equal_those_of_the_sorted_history(spark, as_if_large, monkeypatch, children, levels_per_page):
+@pytest.mark.parametrize(("children", "page"), [(16, 4096), (4, 4)], ids=["one page", "a deep tree beside lone pages"])
+def test_quantiles_equal_those_of_the_sorted_history(spark, as_if_large, monkeypatch, children, page):
     monkeypatch.setattr(quantiles, "_CHILDREN", children)
-    monkeypatch.setattr(quantiles, "_LEVELS_PER_PAGE", levels_per_page)
+    monkeypatch.setattr(quantiles, "_COUNTS_PER_PAGE", page)
     wanted = [Feature("x", Quantile(share), alias=f"q{number}") for number, share in enumerate(SHARES)]
     wanted += [Feature("x", "median"), Feature(F.when(F.col("x") > 500, -F.col("x")), "median", alias="other")]
 
@@ -83,6 +86,25 @@ def test_quantiles_equal_those_of_the_sorted_history(spark, as_if_large, monkeyp
     assert_rows(_attached(spark, wanted), [by_hand(*request) for request in REQUESTS])
 
 
+def test_a_page_is_searched_across_blocks_and_among_values_that_are_not_finite(spark, monkeypatch):
+    monkeypatch.setattr(rank_search, "_ROWS_PER_BLOCK", 4)
+    draws, inf = random.Random(3), math.inf
+    series = {key: [draws.choice([1.5, draws.random()]) for _ in range(draws.randrange(1, 30))] for key in "abcdefghij"}
+    series |= {"odd": [inf, inf, -inf, -inf, 0.0, -0.0, math.nan, 2.0, *[math.nan] * 7], "silent": [None] * 9}
+
+    def median(values):
+        known = sorted((x for x in values if x is not None), key=lambda x: (math.isnan(x), x))
+        return (known[(len(known) - 1) // 2] + known[len(known) // 2]) / 2 if known else None
+
+    logs = [(key, day(n), x) for key, values in series.items() for n, x in enumerate(values)]
+    requests = [(key, n) for key in series for n in range(-9, 40)]
+    history = History(frame_of(spark, logs, "owner string, logged date, x double"), "owner", "logged")
+    asking = frame_of(spark, [(key, day(n)) for key, n in requests], "key string, asked date")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = attach_history(asking, history, [Feature("x", "median")], key="key", date="asked")
+        assert_rows(found, [(key, day(n), median(series[key][: max(n, 0)])) for key, n in requests])
+
+
 @pytest.mark.parametrize("run_length", [512, 5], ids=["short periods", "crowded periods"])
 def test_ordered_aggregates_see_every_row_in_order(spark, as_if_large, monkeypatch, run_length):
     monkeypatch.setattr(segments, "_SUMMARIES_PER_RUN", run_length)

@@ -68,7 +68,7 @@ def test_totals_of_several_windows_and_of_the_whole_history(spark, as_if_large):
 
 
 def test_quantiles_and_distinct_counts_forget_expired_values(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(quantiles, "_LEVELS_PER_PAGE", 1)
+    monkeypatch.setattr(quantiles, "_COUNTS_PER_PAGE", 16)
     rules = {"median": _of_known(lambda known: float(np.median(known))), "n_unique": lambda values: len(set(values))}
     by_hand = {Feature("x", op, last_days=n): rules[op] for n in (2, 11) for op in rules}
     by_hand[Feature("x", Quantile(0.9), alias="high", last_days=4)] = _of_known(lambda x: float(np.quantile(x, 0.9)))
