@@ -63,6 +63,12 @@ def accumulate(periods: DataFrame, probes: DataFrame, merges: Mapping[str, Calla
     )
 
 
+def doublings(periods: DataFrame, *series: str) -> list[int]:
+    """The distances 1, 2, 4 and so on at which a scan must merge, until a summary spans the longest `series`."""
+    (longest,) = periods.groupBy(*series).count().agg(F.max("count")).first()
+    return [2**step for step in range(((longest or 1) - 1).bit_length())]
+
+
 def for_later_probes(periods: DataFrame, probes: DataFrame) -> DataFrame:
     """Repeat each row of a period for every probe that sees that period."""
     seen = unpartitioned(periods.withColumnRenamed(DAY, "_seen")).join(probes, KEY)

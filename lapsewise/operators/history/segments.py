@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from lapsewise.operators.frames import stack
-from lapsewise.operators.history.periods import in_periods, rows_by_period
+from lapsewise.operators.history.periods import doublings, in_periods, rows_by_period
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History, Ordered
 from lapsewise.operators.ordering import number_rows
 from lapsewise.operators.skew import unpartitioned
@@ -30,7 +30,7 @@ def ordered_aggregates(history: History, probes: DataFrame, features: Sequence[F
     """The `Ordered` features, for each probe."""
     rows, merges = _row_summaries(rows_by_period(history, probes), history, features)
     periods, in_time = _period_summaries(stack([rows, probes]), merges), Window.partitionBy(KEY).orderBy(DAY)
-    for distance in _doublings(probes, KEY):
+    for distance in doublings(probes, KEY):
         paired = periods.withColumn("_earlier", F.lag(F.struct(*merges), distance).over(in_time))
         merged = {name: merge(F.col("_earlier")[name], F.col(name)) for name, merge in merges.items()}
         periods = paired.withColumns(merged)
@@ -54,7 +54,7 @@ def ordered_aggregates_of_windows(
     in_block = Window.partitionBy(KEY, "_block").orderBy(DAY)
     periods = cuts.join(_period_summaries(rows, merges), [KEY, DAY], "left")
     periods = periods.withColumns({"_head": F.struct(*merges), "_tail": F.lead(F.struct(*merges)).over(in_block)})
-    for distance in _doublings(cuts, KEY, "_block"):
+    for distance in doublings(cuts, KEY, "_block"):
         beyond = {"_before": F.lag("_head", distance), "_after": F.lead("_tail", distance)}
         paired = periods.withColumns({name: neighbour.over(in_block) for name, neighbour in beyond.items()})
         periods = paired.withColumns({"_head": both("_before", "_head"), "_tail": both("_tail", "_after")})
@@ -93,12 +93,6 @@ def _row_summaries(
     return rows, {name: _skipping_nulls(f.operation, rows.schema[name].dataType) for name, f in named.items()}
 
 
-def _doublings(periods: DataFrame, *series: str) -> list[int]:
-    """The distances 1, 2, 4 and so on at which a scan must merge, until a summary spans the longest `series`."""
-    (longest,) = periods.groupBy(*series).count().agg(F.max("count")).first()
-    return [2**step for step in range(((longest or 1) - 1).bit_length())]
-
-
 def _finished(summaries: DataFrame, names: Iterable[str], features: Sequence[Feature]) -> DataFrame:
     results = (F.when(F.isnotnull(name), f.operation.finish(F.col(name))) for name, f in zip(names, features))
     return summaries.select(KEY, DAY, *(result.alias(f.name) for result, f in zip(results, features)))

@@ -4,12 +4,14 @@ The starts and ends of a key's windows cut its time into stretches. All rows of
 probe and expire at a later one, so one join with the stretches places a row for windows of every length.
 
 - Totals are taken once per stretch, and merged by a frame that slides over the stretches.
-- Quantiles and distinct counts see a value twice, however long the window: when it enters and when it expires.
+- Quantiles, modes and distinct counts see a value twice, however long the window: when it enters and when it expires.
+  A sketch cannot forget, so 'approx_n_unique' is counted exactly too. `ByValue` aggregates start from the same counts.
 - Ordered aggregates, among them spreads and decayed means, fold each row once per length; see `segments`.
-- For any other operation each window becomes a history of its own, which repeats a row for every window it is in.
+- For lists and plain functions each window becomes a history of its own, which repeats a row for every window it is in.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from lapsewise.operators.frames import each_of, stack
 from lapsewise.operators.history import value_counts
 from lapsewise.operators.history.periods import EXPIRES
 from lapsewise.operators.history.segments import ordered_aggregates_of_windows
-from lapsewise.operators.history.spec import DAY, KEY, Feature, History, Mergeable, Ordered, Quantile
+from lapsewise.operators.history.spec import DAY, KEY, ByValue, Feature, History, Mergeable, Ordered, Quantile
 from lapsewise.operators.history.totals import FORMULAS, Totals
 from lapsewise.operators.skew import over_all_tasks, unpartitioned
 from lapsewise.sources.scratch import materialize
@@ -36,17 +38,26 @@ def trailing_features(
     ordered = [feature for feature in features if isinstance(feature.operation, Ordered)]
     for length in sorted({feature.last_days for feature in ordered}):
         yield ordered_aggregates_of_windows(history, probes, [f for f in ordered if f.last_days == length], length)
-    if others := [feature for feature in features if feature not in ordered]:
+    if others := [_without_sketch(feature) for feature in features if feature not in ordered]:
         yield from _from_stretches(history, probes, others, of_whole_histories)
 
 
+def _without_sketch(feature: Feature) -> Feature:
+    is_sketched = feature.operation == "approx_n_unique"
+    return replace(feature, operation="n_unique", alias=feature.name) if is_sketched else feature
+
+
+def _follows_from_counts(feature: Feature) -> bool:
+    return feature.operation in value_counts.OPERATIONS or isinstance(feature.operation, (Quantile, ByValue))
+
+
 def _from_stretches(
     history: History, probes: DataFrame, features: Sequence[Feature], of_whole_histories: _OfWholeHistories
 ) -> Iterator[DataFrame]:
     rows = _placed_rows(history, probes, {feature.last_days for feature in features})
     if summed := [f for f in features if f.operation in FORMULAS or isinstance(f.operation, Mergeable)]:
         yield _sliding_totals(history, rows, probes, summed)
-    if counted := [f for f in features if f.operation in ("median", "n_unique") or isinstance(f.operation, Quantile)]:
+    if counted := list(filter(_follows_from_counts, features)):
         yield _from_expiring_counts(rows, probes, counted)
     others = [feature for feature in features if feature not in summed + counted]
     for length in sorted({feature.last_days for feature in others}):

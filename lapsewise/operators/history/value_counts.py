@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import each_of, stack
-from lapsewise.operators.history.periods import EXPIRES, accumulate, rows_by_period, with_expiries
+from lapsewise.operators.history.periods import EXPIRES, accumulate, doublings, rows_by_period, with_expiries
 from lapsewise.operators.history.quantiles import running_quantiles
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History, Quantile
 from lapsewise.operators.skew import unpartitioned
@@ -44,26 +44,42 @@ def from_entries(entries: DataFrame, probes: DataFrame, features: _Numbered, per
 
 
 def _same_value(counts: DataFrame) -> list[str]:
-    return counts.drop(DAY, "_n").columns
+    return [KEY, "_column", *(name for name in counts.columns if name.startswith("_value_"))]
 
 
-def _rows_so_far(counts: DataFrame) -> Column:
-    return F.sum("_n").over(Window.partitionBy(_same_value(counts)).orderBy(DAY))
+def _running(counts: DataFrame) -> DataFrame:
+    """For each value and period in which its count changes: the change `_n`, and the `_n_rows` that it has then."""
+    same_value = _same_value(counts)
+    if EXPIRES in counts.columns:
+        counts = with_expiries(counts).repartition(*same_value).groupBy(*same_value, DAY).agg(F.sum("_n").alias("_n"))
+    return counts.withColumn("_n_rows", F.sum("_n").over(Window.partitionBy(same_value).orderBy(DAY)))
+
+
+def _numbered(probes: DataFrame) -> DataFrame:
+    of_key = Window.partitionBy(KEY)
+    places = {"_probe_no": F.row_number().over(of_key.orderBy(DAY)), "_n_probes": F.count("*").over(of_key)}
+    return unpartitioned(probes.withColumns(places))
+
+
+def _spans(counts: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Each running count above 0, with the `_probe_no` from which it holds and the `_last` for which it does."""
+    next_change = F.lead("_probe_no").over(Window.partitionBy(_same_value(counts)).orderBy(DAY))
+    placed = unpartitioned(_running(counts)).join(numbered, [KEY, DAY])
+    spans = placed.withColumn("_last", F.coalesce(next_change - 1, F.col("_n_probes").cast("int")))
+    return spans.where("_n_rows > 0").drop(DAY, "_n_probes")
 
 
 def _distinct_counts(counts: DataFrame, probes: DataFrame, features: _Numbered) -> DataFrame:
     """Each value, null included, is counted in the period in which it first appears."""
     if EXPIRES in counts.columns:
-        return _distinct_counts_of_windows(with_expiries(counts), probes, features)
+        return _distinct_counts_of_windows(_running(counts), probes, features)
     debuts = counts.groupBy(_same_value(counts)).agg(F.min(DAY).alias(DAY))
     tallies = (F.count_if(F.col("_column") == number).alias(feature.name) for feature, number in features.items())
     return accumulate(debuts.groupBy(KEY, DAY).agg(*tallies), probes, {feature.name: F.sum for feature in features})
 
 
-def _distinct_counts_of_windows(changes: DataFrame, probes: DataFrame, features: _Numbered) -> DataFrame:
+def _distinct_counts_of_windows(running: DataFrame, probes: DataFrame, features: _Numbered) -> DataFrame:
     """A value adds one when its running count leaves 0, and takes one away when it returns there."""
-    netted = changes.repartition(*_same_value(changes)).groupBy(*_same_value(changes), DAY).agg(F.sum("_n").alias("_n"))
-    running = netted.withColumn("_n_rows", _rows_so_far(netted))
     step = "int(_n_rows > 0) - int(_n_rows > _n)"
     tallies = (F.expr(f"sum(if(_column = {number}, {step}, 0))").alias(f.name) for f, number in features.items())
     merged = accumulate(running.groupBy(KEY, DAY).agg(*tallies), probes, {feature.name: F.sum for feature in features})
@@ -78,29 +94,52 @@ def _quantiles(counts: DataFrame, probes: DataFrame, features: _Numbered) -> Dat
     return running_quantiles(numbers, probes, wanted)
 
 
+def _claim(number: int) -> Column:
+    """Orders a column's running counts so that the mode's is the least. Null values make no claim."""
+    return F.expr(f"nvl2(_value_{number}, struct(-_n_rows AS rank, _value_{number} AS value), NULL)")
+
+
 def _modes(counts: DataFrame, probes: DataFrame, features: _Numbered) -> DataFrame:
-    """Counts only grow, so the greatest count that any value has reached so far is the mode's present one."""
-    leaders = (
-        F.expr(f"min(nvl2(_value_{number}, struct(-_n_rows, _value_{number} AS value), NULL))").alias(feature.name)
-        for feature, number in features.items()
-    )
-    periods = counts.withColumn("_n_rows", _rows_so_far(counts)).groupBy(KEY, DAY).agg(*leaders)
-    merged = accumulate(periods, probes, {feature.name: F.min for feature in features})
+    """While counts only grow, the greatest count that any value has reached so far is the mode's present one."""
+    if EXPIRES in counts.columns:
+        return _modes_of_windows(counts, probes, features)
+    leaders = (F.min(_claim(number)).alias(feature.name) for feature, number in features.items())
+    merged = accumulate(_running(counts).groupBy(KEY, DAY).agg(*leaders), probes, {f.name: F.min for f in features})
     return merged.withColumns({feature.name: F.col(feature.name)["value"] for feature in features})
 
 
+def _modes_of_windows(counts: DataFrame, probes: DataFrame, features: _Numbered) -> DataFrame:
+    """A probe's mode is the best claim among the spans that hold it, found without listing any span's probes.
+
+    Two overlapping blocks, whose width is a power of two, cover a span. From the widest down, each block hands its
+    best claim to its two halves, until the blocks are single probes.
+    """
+    numbered, widths, numbers = _numbered(probes), doublings(probes, KEY) or [1], sorted(set(features.values()))
+    width = F.expr("shiftleft(1, length(bin(_last - _probe_no)) - 1)")
+    blocks = _spans(counts, numbered).withColumn("_width", width)
+    blocks = blocks.withColumn("_probe_no", F.expr("explode(array_distinct(array(_probe_no, _last - _width + 1)))"))
+    claims = (F.min(F.when(F.col("_width") == w, _claim(n))).alias(f"_claim_{n}_{w}") for n in numbers for w in widths)
+    starts = stack([blocks, numbered]).groupBy(KEY, "_probe_no").agg(F.max(DAY).alias(DAY), *claims)
+
+    def with_inherited(number: int, half: int) -> Column:
+        whole = f"_claim_{number}_{2 * half}"
+        as_second_half = F.lag(whole, half).over(Window.partitionBy(KEY).orderBy("_probe_no"))
+        return F.least(f"_claim_{number}_{half}", whole, as_second_half)
+
+    for half in reversed(widths[:-1]):
+        starts = starts.withColumns({f"_claim_{number}_{half}": with_inherited(number, half) for number in numbers})
+    return starts.select(KEY, DAY, *(F.col(f"_claim_{number}_1.value").alias(f.name) for f, number in features.items()))
+
+
 def _by_value(counts: DataFrame, probes: DataFrame, features: _Numbered) -> DataFrame:
-    """A value's running count holds until its next period, and is repeated for the probes up to then."""
-    of_key, in_time = Window.partitionBy(KEY), Window.partitionBy(_same_value(counts)).orderBy(DAY)
-    places = {"_probe_no": F.row_number().over(of_key.orderBy(DAY)), "_n_probes": F.count("*").over(of_key)}
-    numbered = unpartitioned(probes.withColumns(places))
-    last_probe_no = F.coalesce(F.lead("_probe_no").over(in_time) - 1, F.col("_n_probes").cast("int"))
-    spans = counts.join(numbered, [KEY, DAY]).withColumns({"_n_rows": _rows_so_far(counts), "_last": last_probe_no})
-    held = spans.drop(DAY, "_n_probes").withColumn("_probe_no", F.explode(F.sequence("_probe_no", "_last")))
+    """A value's running count holds until it next changes, and is repeated for the probes up to then."""
+    numbered = _numbered(probes)
+    held = _spans(counts, numbered).withColumn("_probe_no", F.explode(F.sequence("_probe_no", "_last")))
 
     def aggregate(feature: Feature) -> Column:
-        value = F.col(f"_value_{features[feature]}")
-        return feature.operation.aggregate(value, F.when(value.isNotNull(), F.col("_n_rows"))).alias(feature.name)
+        value, has_rows = F.col(f"_value_{features[feature]}"), F.bool_or(F.col("_column") == features[feature])
+        result = feature.operation.aggregate(value, F.when(value.isNotNull(), F.col("_n_rows")))
+        return F.when(has_rows, result).alias(feature.name)
 
     return unpartitioned(held.join(numbered, [KEY, "_probe_no"])).groupBy(KEY, DAY).agg(*map(aggregate, features))
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.operators.history import (
+    ByValue,
     Feature,
     History,
     Mergeable,
@@ -42,6 +43,10 @@ def _of_known(function, at_least=1):
     return lambda values: function(_known(values)) if len(_known(values)) >= at_least else None
 
 
+def _commonest(known):
+    return min(Counter(known).items(), key=lambda item: (-item[1], item[0]))[0]
+
+
 def _assert_by_hand(spark, by_hand):
     """`by_hand` gives, for each feature, its value from those of a window that is not empty."""
 
@@ -75,16 +80,26 @@ def test_quantiles_and_distinct_counts_forget_expired_values(spark, as_if_large,
     _assert_by_hand(spark, by_hand)
 
 
-def test_any_other_operation_sees_just_its_window(spark):
-    def commonest(known):
-        return min(Counter(known).items(), key=lambda item: (-item[1], item[0]))[0]
+def test_modes_and_aggregates_by_value_forget_expired_values(spark, as_if_large):
+    n_values = ByValue(lambda value, _: F.count(value))
+    total = ByValue(lambda value, n_rows: F.sum(value * n_rows))
+    by_hand = {Feature("x", "mode", last_days=n): _of_known(_commonest) for n in (1, 4, 30, None)}
+    by_hand[Feature(F.expr("string(pmod(x, 3))"), "mode", alias="text", last_days=9)] = _of_known(
+        lambda known: _commonest([str(x % 3) for x in known])
+    )
+    by_hand[Feature("x", n_values, alias="n_values", last_days=1)] = lambda values: len(set(_known(values)))
+    by_hand[Feature("x", total, alias="total", last_days=30)] = _of_known(sum)
+    by_hand[Feature("x", "approx_n_unique", last_days=4)] = lambda values: len(set(values))
+    _assert_by_hand(spark, by_hand)
+
 
+def test_any_other_operation_sees_just_its_window(spark):
     def greatest_fall(known):
         return max(value - min(known[place:]) for place, value in enumerate(known))
 
     by_hand = {
         Feature("x", "std", last_days=3): _of_known(statistics.stdev, at_least=2),
-        Feature("x", "mode", last_days=10): _of_known(commonest),
+        Feature("x", "mode", last_days=10): _of_known(_commonest),
         replace(max_drop("x"), last_days=10): _of_known(greatest_fall),
         Feature("x", F.sum_distinct, last_days=3): _of_known(lambda known: sum(set(known))),
     }
@@ -167,6 +182,18 @@ def test_forty_times_the_window_takes_about_the_same_rows_for_ordered_aggregates
     assert 500 < work[1] < 1.3 * work[0]
 
 
+def test_forty_times_the_window_takes_about_the_same_rows_for_modes(spark):
+    values, work = random.Random(0).choices(range(400), k=500), []
+    history = History(frame_of(spark, [("u", day(n), 0, x) for n, x in enumerate(values)], SCHEMA), "owner", "logged")
+    for last_days in (5, 200):
+        with measuring(spark) as rows:
+            table = materialize(backfill(history, [Feature("x", "mode", last_days=last_days)]))
+        work.append(rows.total())
+        later = [("u", day(n), _commonest(values[max(n - last_days, 0) : n])) for n in range(1, 500)]
+        assert_rows(table, [("u", day(0), None), *later])
+    assert 500 < work[1] < 1.1 * work[0]
+
+
 @pytest.mark.parametrize("last_days", [0, -7, 1.5, "7d"])
 def test_a_window_needs_whole_days(last_days):
     with pytest.raises(ValueError, match="whole number of days"):
