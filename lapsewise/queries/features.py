@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from lapsewise.functions.dates import days_between
 from lapsewise.operators.asof import asof_join
 from lapsewise.operators.cleaning import usable_transactions
-from lapsewise.operators.history import Feature, History, Mergeable, attach_history, backfill, features, unroll_history
+from lapsewise.operators.history import (
+    ByValue,
+    Feature,
+    History,
+    Mergeable,
+    attach_history,
+    backfill,
+    features,
+    unroll_history,
+)
 from lapsewise.operators.history.sequences import longest_gap, longest_streak, max_drop
 from lapsewise.operators.sessions import closing_transactions
 from lapsewise.operators.training import LISTENING_FEATURES, OBSERVATION_KEY, listening_history
@@ -167,9 +176,14 @@ def history_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answer_requests(data_dir, _payments(spark, data_dir), wanted)
 
 
+def _observed_payments(spark: SparkSession, data_dir: str, wanted: Sequence[Feature]) -> DataFrame:
+    observations = materialize(observations_of(spark, data_dir).select(*OBSERVATION_KEY, "churn", "msno"))
+    described = attach_history(observations, _payments(spark, data_dir), wanted, key="msno", date="observation_date")
+    return described.select(*OBSERVATION_KEY, "churn", *(feature.name for feature in wanted))
+
+
 def payment_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each monthly observation its user's earlier payments, across all sessions."""
-    observations = observations_of(spark, data_dir).select("session_id", "observation_date", "churn", "msno")
     wanted = [
         Feature("transaction_date", "len", alias="n_transactions"),
         Feature("transaction_date", "max"),
@@ -177,10 +191,23 @@ def payment_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
         Feature("actual_amount_paid", "mean"),
         Feature("is_auto_renew", "product"),
     ]
-    described = attach_history(
-        materialize(observations), _payments(spark, data_dir), wanted, key="msno", date="observation_date"
+    return _observed_payments(spark, data_dir, wanted)
+
+
+def recent_payment_habits(spark: SparkSession, data_dir: str, last_days: int = 180) -> DataFrame:
+    """Attach to each monthly observation how its user paid in the last half year, to show who is changing plans.
+
+    These are the usual payment method and plan length (the smallest, if several are equally frequent), the usual
+    method's share of the transactions that name one, and the median amount. All are null without a transaction.
+    """
+    leading_share = ByValue(lambda _, n_rows: F.max(n_rows) / F.sum(n_rows))
+    habits = (
+        Feature("payment_method_id", "mode", alias="usual_payment_method_id"),
+        Feature("payment_plan_days", "mode", alias="usual_plan_days"),
+        Feature("payment_method_id", leading_share, alias="usual_method_share"),
+        Feature("actual_amount_paid", "median", alias="median_amount_paid"),
     )
-    return described.select("session_id", "observation_date", "churn", *(feature.name for feature in wanted))
+    return _observed_payments(spark, data_dir, [replace(feature, last_days=last_days) for feature in habits])
 
 
 def latest_plan_asof(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,24 @@ JOIN ({FLAGGED_TRANSACTIONS}) t ON t.msno = o.msno AND transaction_date < observ
 GROUP BY ALL
 """
 
+RECENT_PAYMENT_HABITS = f"""
+SELECT session_id, observation_date, churn,
+       first(method ORDER BY n_same_method DESC, method) AS usual_payment_method_id,
+       first(plan ORDER BY n_same_plan DESC, plan) AS usual_plan_days,
+       max(n_same_method) / nullif(count(method), 0) AS usual_method_share,
+       median(actual_amount_paid::DOUBLE) AS median_amount_paid
+FROM (
+    SELECT o.session_id, observation_date, o.churn, payment_method_id AS method, payment_plan_days AS plan,
+           count(payment_method_id) OVER (PARTITION BY o.session_id, observation_date, method) AS n_same_method,
+           count(payment_plan_days) OVER (PARTITION BY o.session_id, observation_date, plan) AS n_same_plan,
+           actual_amount_paid
+    FROM ({MONTHLY_OBSERVATIONS}) o
+    LEFT JOIN ({FLAGGED_TRANSACTIONS}) t
+    ON t.msno = o.msno AND transaction_date >= observation_date - 180 AND transaction_date < observation_date
+)
+GROUP BY ALL
+"""
+
 LATEST_PLANS = f"""
 SELECT request_id, session_id, transaction_date, membership_expire_date, payment_method_id, payment_plan_days,
        is_auto_renew, is_cancel, (membership_expire_date - as_of_date)::BIGINT AS days_to_expiry
