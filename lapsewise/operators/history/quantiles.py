@@ -26,7 +26,8 @@ from lapsewise.sources.scratch import materialize
 _CHILDREN = 16
 _COUNTS_PER_PAGE = 2**16
 
-_SERIES = ["_column", KEY]
+# The key comes first, since Spark sorts fastest where the first column tells rows apart.
+_SERIES = [KEY, "_column"]
 
 
 def running_quantiles(counts: DataFrame, probes: DataFrame, wanted: Mapping[str, tuple[int, float]]) -> DataFrame:
