@@ -54,9 +54,13 @@ class Location:
 
     def read_json(self) -> Any:
         """The value that `write_json` stored here."""
+        return json.loads(self.read_bytes())
+
+    def read_bytes(self) -> bytes:
+        """The content of this small file."""
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
