@@ -4,18 +4,21 @@ Identical vectors are grouped first, so that one which fills a third of the tabl
 sums and one matrix of dimension by dimension reach the driver.
 """
 
+import io
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from lapsewise.functions.text import quoted
 from lapsewise.llm.ragged import lists_at
 from lapsewise.llm.rows import spare_name
+from lapsewise.sources.files import Location
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.shipping import ship_library
 
@@ -168,17 +171,45 @@ class Whitening:
 
     def whiten(self, vectors: DistinctVectors) -> DistinctVectors:
         """Whiten each distinct vector once, and store it under the digest of the original."""
-        mean, projection = self.moments.mean, self.components / np.sqrt(self.eigenvalues)
-        if vectors.n_rows and vectors.dimension != len(mean):
-            raise ValueError(f"these vectors have {vectors.dimension} entries, and the fitted ones had {len(mean)}")
+        dimension = len(self.moments.sums)
+        if vectors.n_rows and vectors.dimension != dimension:
+            raise ValueError(f"these vectors have {vectors.dimension} entries, and the fitted ones had {dimension}")
         ship_library(vectors.table.sparkSession)
+        table = materialize(vectors.table.withColumn("vector", self._projected(F.col("vector"))), "whitened")
+        return DistinctVectors(table, len(self.eigenvalues), vectors.n_rows)
+
+    def apply(self, rows: DataFrame, column: str = "embedding") -> DataFrame:
+        """Add `whitened` row by row and without a shuffle, for a stream or for the queries of a whitened index.
+
+        It is null if the vector is null, has a null or non-finite entry, or has another length than the fitted ones.
+        Other columns pass through unless they have the result's name.
+        """
+        ship_library(rows.sparkSession)
+        fits = F.size(quoted(column)) == len(self.moments.sums)
+        return rows.withColumn("whitened", self._projected(F.when(fits, _usable(rows, column))))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write this model to a new file, so that later vectors can be brought into the same space."""
+        content, totals = io.BytesIO(), json.dumps([self.moments.n, self.moments.sums])
+        np.savez(content, totals, self.moments.covariance, self.eigenvalues, self.components)
+        Location(spark, path).write_bytes(content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The model that `save` wrote, exactly."""
+        totals, covariance, eigenvalues, components = np.load(io.BytesIO(Location(spark, path).read_bytes())).values()
+        return cls(Moments(*json.loads(totals.item()), covariance), eigenvalues, components)
+
+    def _projected(self, vector: Column) -> Column:
+        mean, projection = self.moments.mean, self.components / np.sqrt(self.eigenvalues)
 
         @F.arrow_udf("array<double>")
         def project(originals: pa.Array) -> pa.Array:
-            return _rows((_matrix(originals, len(mean)) - mean) @ projection)
+            is_null = originals.is_null().to_numpy(zero_copy_only=False)
+            whitened = _rows((_matrix(originals.drop_null(), len(mean)) - mean) @ projection)
+            return whitened.take(pa.array(np.cumsum(~is_null) - 1, mask=is_null))
 
-        table = materialize(vectors.table.withColumn("vector", project("vector")), "whitened")
-        return DistinctVectors(table, len(self.eigenvalues), vectors.n_rows)
+        return project(vector)
 
 
 def whiten_embeddings(

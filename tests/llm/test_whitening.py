@@ -50,6 +50,30 @@ def test_a_fitted_whitening_applies_to_other_rows(spark):
         model.whiten(DistinctVectors.of(other.selectExpr("slice(embedding, 1, 2) AS v"), "v"))
 
 
+def test_a_saved_whitening_brings_a_stream_into_the_same_space(spark, tmp_path):
+    vectors = _correlated(80, 3)
+    fitted = DistinctVectors.of(frame_of(spark, list(enumerate(vectors[:60].tolist())), EMBEDDINGS), "embedding")
+    Whitening.fit(fitted, n_components=2).save(spark, f"{tmp_path}/model.npz")
+    model = Whitening.load(spark, f"{tmp_path}/model.npz")
+
+    unusable = [None, [], [1.0, 2.0], [None, 1.0, 1.0], [math.nan, 1.0, 1.0]]
+    arriving = frame_of(spark, list(enumerate([*unusable, *vectors[60:].tolist()])), EMBEDDINGS)
+    arriving.coalesce(1).write.parquet(f"{tmp_path}/inbox")
+    writer = model.apply(spark.readStream.schema(EMBEDDINGS).parquet(f"{tmp_path}/inbox")).writeStream
+    writer.trigger(availableNow=True).start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/done").awaitTermination()
+    found = [whitened for _, _, whitened in sorted(tuples(spark.read.parquet(f"{tmp_path}/out")))]
+    assert found[:5] == [None] * 5
+    np.testing.assert_allclose(found[5:], _by_hand(vectors[:60], vectors[60:], 2)[0], atol=1e-9)
+    assert_rows(model.apply(arriving.where("vec_id < 2")).drop("embedding"), [(0, None), (1, None)])
+
+
+def test_sums_of_whole_numbers_stay_exact_beyond_64_bits(spark, tmp_path):
+    vectors = [[2**63 - 1, -(2**63), 7]] * 5 + [[2**62 + 1, -3, -7], [1, 1, 1]]
+    rows = frame_of(spark, [(vector,) for vector in vectors], "v array<long>")
+    Whitening.fit(DistinctVectors.of(rows, "v")).save(spark, f"{tmp_path}/model.npz")
+    assert Whitening.load(spark, f"{tmp_path}/model.npz").moments.sums == list(map(sum, zip(*vectors)))
+
+
 def test_odd_rows(spark):
     usable = [(1, [0.0, 5.0]), (1, [0.0, 5.0]), (None, [-0.0, 5.0]), *[(2, [4.0, 5.0])] * 3]
     unusable = list(enumerate([None, [], [None, 1.0], [math.nan, 1.0], [1.0, -math.inf], [1.0], [1.0] * 9_000], 3))
