@@ -4,17 +4,19 @@ The words of the whole corpus are counted. The frequent ones and their ids becom
 maps into memory. All other words are merged pair by pair, so the lexicon changes the speed and never an id.
 """
 
+import io
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
+from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -23,6 +25,7 @@ from lapsewise.llm.ragged import joined_lists
 from lapsewise.llm.transducer import Transducer, compile_transducer
 from lapsewise.llm.word_splitting import STEPS, WordSplitter
 from lapsewise.llm.workers import blocks, utf8, with_array_results
+from lapsewise.sources.files import Location
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.shipping import ship_file, ship_library
 
@@ -103,6 +106,21 @@ class WordPairCodec:
         entries |= {word: [token_id] for word, token_id in vocabulary.splitter.added_ids.items()}
         return cls(definition, ship_file(docs.sparkSession, "lexicon", ".arrow", compile_transducer(entries.items())))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write tokenizer and lexicon to one new file, so that later jobs and streams encode without counting words."""
+        content = io.BytesIO()
+        with ZipFile(content, "w") as archive:
+            archive.writestr("tokenizer.json", self.definition)
+            archive.writestr("lexicon.arrow", Path(SparkFiles.get(self.lexicon_file)).read_bytes())
+        Location(spark, path).write_bytes(content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "WordPairCodec":
+        """The codec that `save` wrote, with its lexicon handed to this application's executors."""
+        with ZipFile(io.BytesIO(Location(spark, path).read_bytes())) as archive:
+            lexicon_file = ship_file(spark, "lexicon", ".arrow", archive.read("lexicon.arrow"))
+            return cls(archive.read("tokenizer.json").decode(), lexicon_file)
+
     def lexicon(self) -> Transducer:
         """This machine's copy of the lexicon, mapped into memory."""
         return Transducer(SparkFiles.get(self.lexicon_file))

@@ -101,6 +101,22 @@ def test_odd_rows_with_their_own_lexicon_and_with_an_empty_one(path, library, od
     assert codec.round_trip(no_docs).collect() == []
 
 
+def test_a_saved_codec_encodes_a_stream_with_the_same_lexicon(spark, codec, library, tmp_path):
+    codec.save(spark, f"{tmp_path}/codec.zip")
+    loaded = WordPairCodec.load(spark, f"{tmp_path}/codec.zip")
+    assert loaded.lexicon_file != codec.lexicon_file and loaded.lexicon().n_states == codec.lexicon().n_states > 10
+    with pytest.raises(FileExistsError):
+        codec.save(spark, f"{tmp_path}/codec.zip")
+
+    texts = [prose(3), None, *scrambled_texts(4, 50)]
+    docs = documents(spark, texts)
+    docs.write.parquet(f"{tmp_path}/inbox")
+    encoded = loaded.encode(spark.readStream.schema(docs.schema).parquet(f"{tmp_path}/inbox"))
+    writer = encoded.select("text", "token_ids").writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/encoded", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/encoded"), [(text, _ids(library, text)) for text in texts])
+
+
 def test_decoding_leaves_out_unknown_ids(spark, codec, library):
     ids = [None, [], [320, 49407, 5], [-1, 320, None, 10**6], [49408]]
     decoded = codec.decode(frame_of(spark, list(enumerate(ids)), "n int, token_ids array<long>")).drop("token_ids")
