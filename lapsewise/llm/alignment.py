@@ -7,7 +7,7 @@ Of two linked tokens one is a suffix of the other. So there are no more pairs of
 have suffixes, a few hundred thousand, however large the corpus.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.functions.text import quoted
 from lapsewise.llm import merge_path
 from lapsewise.llm.byte_tokenizers import ByteTokenizer
 from lapsewise.llm.ragged import lists_at, offsets_of, parts_of, strings_at
@@ -179,3 +180,40 @@ def with_link_support(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     result = support("links")
     return aligned.withColumns({name: result[name] for name in ("n_best", "count_sum")})
+
+
+def carry_to_b(aligned: DataFrame, column: str, name: str, additive: bool = False) -> DataFrame:
+    """Add as `name` a number for each token of B, from the one for each token of A in `column`, along the `overlaps`.
+
+    A B token gets the mean of its bytes' numbers, which suits labels and masks. An `additive` number, such as a
+    log-probability, is instead divided among its token's bytes, so that every group keeps its total.
+
+    The result is null unless a row has one number for each token of A. A null or NaN number gives null for just the B
+    tokens that it touches. Nothing is shuffled, and other columns pass through unless they have the result's name.
+    """
+    ship_library(aligned.sparkSession)
+
+    @F.arrow_udf("array<double>")
+    def carry(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for overlaps, numbers in batches:
+            for block in blocks(pc.list_value_length(overlaps).fill_null(0).to_numpy(), _LINKS_PER_BLOCK):
+                yield _carried(overlaps[block], numbers[block], additive)
+
+    return aligned.withColumn(name, carry("overlaps", F.col(quoted(column)).cast("array<double>")))
+
+
+def _carried(overlaps: pa.ListArray, numbers: pa.ListArray, additive: bool) -> pa.ListArray:
+    a, b, n_bytes = (overlaps.flatten().field(name).to_numpy() for name in ("a", "b", "n_bytes"))
+    row = np.repeat(np.arange(len(overlaps)), pc.list_value_length(overlaps).fill_null(0).to_numpy())
+    n_a, n_b = np.zeros((2, len(overlaps)), np.int32)
+    np.maximum.at(n_a, row, a + 1)
+    np.maximum.at(n_b, row, b + 1)
+    fits = pc.list_value_length(numbers).fill_null(-1).to_numpy() == n_a
+
+    # From here on, tokens are numbered through all rows that fit.
+    a_bounds, b_bounds = offsets_of(n_a * fits), offsets_of(n_b * fits)
+    a, b, n_bytes = (column[fits[row]] for column in (a_bounds[row] + a, b_bounds[row] + b, n_bytes))
+    divided = a if additive else b
+    shares = n_bytes / np.bincount(divided, n_bytes)[divided]
+    carried = np.bincount(b, shares * numbers.filter(fits).flatten().to_numpy(zero_copy_only=False)[a])
+    return pa.ListArray.from_arrays(b_bounds, pa.array(carried, pa.float64(), from_pandas=True), mask=pa.array(~fits))

@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lapsewise.llm import byte_tokenizers, merge_path, queries
-from lapsewise.llm.alignment import COLUMNS, TokenAligner, link_counts, with_link_support
+from lapsewise.llm.alignment import COLUMNS, TokenAligner, carry_to_b, link_counts, with_link_support
 from lapsewise.llm.byte_tokenizers import ByteTokenizer
 from lapsewise.llm.vocabularies import vocabulary_path
 from tests.llm.corpora import ODD_ROWS, assert_extends, documents, prose, scrambled_texts, stored, write_corpus
@@ -148,6 +148,30 @@ def test_tied_links_are_all_best_and_unknown_ones_count_for_nothing(spark):
     assert_rows(rated.drop("links"), [(0, 2, 5), (1, 0, 0), (2, 0, 0)])
 
 
+@pytest.mark.parametrize("additive", [False, True])
+def test_numbers_are_carried_as_if_byte_by_byte(spark, aligner, by_hand, additive):
+    docs = documents(spark, [*scrambled_texts(3, 300), None, "", prose(1, 5_000)])
+    numbered = aligner.align(docs, ["a_ids", "overlaps"]).withColumn("a.loss", F.expr("transform(a_ids, n -> n % 17)"))
+    carried = carry_to_b(numbered, "a.loss", "b_loss", additive).select("text", "b_loss")
+    for text, found in tuples(carried):
+        a_ids, a_ends, _, b_ends = by_hand.tokens(text)
+        sizes = np.diff([0, *a_ends])
+        of_bytes = [number % 17 / (size if additive else 1) for number, size in zip(a_ids, sizes) for _ in range(size)]
+        expected = [(sum if additive else np.mean)(of_bytes[start:end]) for start, end in pairwise([0, *b_ends])]
+        assert found == pytest.approx(expected)
+    assert "Exchange" not in executed_plan(carried)
+
+
+def test_missing_numbers_spoil_only_their_own_tokens_or_row(spark, aligner, no_docs):
+    given = [[1.0, None, 3.0], [1.0, 2.0], None, [4.0, 5.0, 6.0], [], [1.0] * 4]
+    rows = [(n, "one two three", numbers) for n, numbers in enumerate(given)]
+    aligned = aligner.align(frame_of(spark, rows, "n int, text string, mask array<double>").coalesce(1))
+    expected = [[1.0, None, 3.0], None, None, [4.0, 5.0, 6.0], None, None]
+    assert_rows(carry_to_b(aligned, "mask", "mask").select("n", "mask"), list(enumerate(expected)))
+    assert_rows(carry_to_b(aligned.where("n = 2"), "mask", "mask").select("mask"), [(None,)])
+    assert carry_to_b(aligner.align(no_docs), "a_ids", "carried").collect() == []
+
+
 def test_a_tokenizer_that_respells_is_refused():
     with pytest.raises(ValueError, match="do not spell out"):
         ByteTokenizer.load(vocabulary_path("word_bpe_49k.json"))
