@@ -51,6 +51,22 @@ def _rows(matrix: np.ndarray) -> pa.ListArray:
     return lists_at(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def _weighted_sums(weighted: DataFrame, dimension: int) -> list[int] | list[float]:
+    """The total of each `vector` times its `weight`. Integers are added exactly, also beyond 64 bits."""
+    is_whole = isinstance(weighted.schema["vector"].dataType.elementType, IntegralType)
+    total_type, arrow_type = ("decimal(38, 0)", pa.decimal128(38, 0)) if is_whole else ("double", pa.float64())
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, weights = _matrix(batch["vector"], dimension), batch["weight"].to_numpy()
+            if is_whole and np.abs(vectors, dtype=float).max(initial=0) * weights.sum() > 2**62:
+                vectors, weights = vectors.astype(object), weights.astype(object)
+            yield pa.record_batch({"i": range(dimension), "total": pa.array((weights @ vectors).tolist(), arrow_type)})
+
+    totals = weighted.mapInArrow(add, f"i long, total {total_type}").groupBy("i").sum("total")
+    return [int(total) if is_whole else total for _, total in sorted(totals.collect())]
+
+
 @dataclass(frozen=True, eq=False)
 class Moments:
     """The weight `n` of some vectors, their `sums` by dimension, exact for integers, and `covariance` over n."""
@@ -99,10 +115,7 @@ class DistinctVectors:
         ship_library(self.table.sparkSession)
         dimension, n = self.dimension, self.n_rows if count_copies else self.table.count()
         weighted = self.table.select("vector", (F.col("multiplicity") if count_copies else F.lit(1)).alias("weight"))
-        is_whole = isinstance(self.table.schema["vector"].dataType.elementType, IntegralType)
-        term = F.col("x").cast("decimal(19, 0)" if is_whole else "double") * F.col("weight")
-        totals = weighted.select("weight", F.posexplode("vector").alias("i", "x")).groupBy("i").agg(F.sum(term))
-        sums = [int(total) if is_whole else total for _, total in sorted(totals.collect())]
+        sums = _weighted_sums(weighted, dimension)
         mean = np.array([total / n for total in sums])
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +145,8 @@ class DistinctVectors:
 
         is_crowded = F.col("multiplicity") > self.n_rows / _CROWDED_ONE_IN
         marked = keyed.join(F.broadcast(vectors(is_crowded)), digest, "left")
-        is_settled = F.col(found).isNotNull() | F.col(digest).isNull()
+        # One comparison, since Spark would move a test of the digest alone to the scan, and compute it twice.
+        is_settled = F.isnull(found) == F.isnull(digest)
         others = marked.where(~is_settled).drop(found).join(vectors(~is_crowded), digest, "left")
         joined = marked.where(is_settled).unionByName(others).select(*map(quoted, rows.columns), found)
         return joined.withColumn(name, F.col(found)).drop(found)
