@@ -110,6 +110,18 @@ def test_features_that_no_tree_reads_are_skipped_without_changing_an_importance(
     assert_rows(fold_importances(stumps, ["noise"], n_repeats=1).select("importance"), [(0.0,)])
 
 
+def test_a_logistic_model_gets_the_same_importances_without_rescoring_whole_rows(planted):
+    def importances(*first_stages):
+        stages = [*first_stages, LogStandardizer(INPUTS[:3]), LogisticRegression(maxIter=3)]
+        return tuples(fold_importances(Backtest.of_pipeline(planted, Pipeline(stages=stages), 1), INPUTS, n_repeats=2))
+
+    rescoring_all = importances(SQLTransformer(statement="SELECT * FROM __THIS__"))
+    with patch("lapsewise.models.importance.with_probability", side_effect=AssertionError):
+        term_by_term = importances()
+    assert max(row[-1] for row in term_by_term) > 0.05
+    assert {row[:4]: row[-1] for row in term_by_term} == pytest.approx({row[:4]: row[-1] for row in rescoring_all})
+
+
 def test_importance_on_a_sample_ranks_the_signal_first(backtest):
     importances = materialize(fold_importances(backtest, INPUTS, max_rows=300))
     assert_rows(importances.select("n_rows").distinct(), [(300,)])
