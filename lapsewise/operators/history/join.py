@@ -4,17 +4,27 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import stack
-from lapsewise.operators.history import decay, holistic, moments, segments, totals, value_counts
+from lapsewise.operators.history import decay, holistic, moments, own_dates, segments, totals, value_counts
 from lapsewise.operators.history.periods import seen_by
 from lapsewise.operators.history.sequences import decayed_mean, spread_or_shape
-from lapsewise.operators.history.spec import DAY, KEY, ByValue, Feature, History, Mergeable, Ordered, Quantile
+from lapsewise.operators.history.spec import (
+    DAY,
+    KEY,
+    ByValue,
+    Feature,
+    History,
+    Mergeable,
+    Ordered,
+    Quantile,
+    with_named_inputs,
+)
 from lapsewise.operators.history.trailing import trailing_features
 from lapsewise.operators.ordering import number_rows_of_hot_keys
-from lapsewise.operators.skew import split_keys, unpartitioned
+from lapsewise.operators.skew import large_keys, short_list, split_keys, split_listed, unpartitioned
 from lapsewise.sources.scratch import materialize
 
 _Method = Callable[[History, DataFrame, Sequence[Feature]], DataFrame]
@@ -67,14 +77,10 @@ def _as_ordered(history: History, feature: Feature) -> Feature | None:
     return spread_or_shape(feature) if feature.last_days and feature.operation in moments.FORMULAS else None
 
 
-def _with_named_inputs(history: History, features: Sequence[Feature]) -> tuple[History, list[Feature]]:
-    """Make a history column of each feature's expression. Expressions see the parsed date."""
-    names = {feature: f"_input_{n}" for n, feature in enumerate(features) if isinstance(feature.column, Column)}
-    if names:
-        dated = history.rows.withColumn(history.date, history.time_of(history.rows, history.date))
-        rows = dated.withColumns({name: feature.column for feature, name in names.items()})
-        history = replace(history, rows=rows, tie_breakers=history.same_day_order)
-    return history, [replace(feature, column=names.get(feature, feature.column)) for feature in features]
+def _check_names(columns: Sequence[str], features: Sequence[Feature]) -> None:
+    clashes = [name for name, n in Counter([*columns, *(f.name for f in features)]).items() if n > 1]
+    if clashes:
+        raise ValueError(f"more than one column would be named {', '.join(clashes)}")
 
 
 def _locate(main: DataFrame, history: History, key: str, date: str) -> tuple[DataFrame, DataFrame]:
@@ -104,11 +110,8 @@ def attach_history(
     - ewm_mean: the time-decayed mean, see `decay`
     - the caller's own: a `Mergeable`, `Ordered` or `ByValue`, or any function from a column to a Spark aggregate
     """
-    clashes = [name for name, n in Counter([*main.columns, *(f.name for f in features)]).items() if n > 1]
-    if clashes:
-        raise ValueError(f"more than one column would be named {', '.join(clashes)}")
-
-    history, features = _with_named_inputs(history, [_as_ordered(history, f) or f for f in features])
+    _check_names(main.columns, features)
+    history, features = with_named_inputs(history, [_as_ordered(history, f) or f for f in features])
     joined, probes = _locate(main, history, key, date)
     for table in _feature_tables(history, probes, features):
         joined = unpartitioned(joined.join(unpartitioned(table), [KEY, DAY], "left"))
@@ -117,8 +120,24 @@ def attach_history(
 
 def backfill(history: History, features: Sequence[Feature], date: str = "as_of_date") -> DataFrame:
     """`attach_history` for every key and `date` that the history itself has: what was known as each of them began."""
-    own_dates = history.dated_rows().select(history.key, F.col(DAY).alias(date)).distinct()
-    return attach_history(materialize(own_dates, "dates"), history, features, key=history.key, date=date)
+    _check_names([history.key, date], features)
+
+    def by_probes(part: History, wanted: Sequence[Feature]) -> DataFrame:
+        dates = part.dated_rows().select(part.key, F.col(DAY).alias(date)).distinct()
+        return attach_history(materialize(dates, "dates"), part, wanted, key=part.key, date=date)
+
+    running = list(filter(own_dates.suits, features))
+    large = short_list(large_keys(history.rows, history.key)) if running else None
+    if large is None:
+        return by_probes(history, features)
+
+    ordinary, hot = (replace(history, rows=rows) for rows in split_listed(history.rows, history.key, large))
+    table = own_dates.running_features(ordinary, running).withColumnsRenamed({KEY: history.key, DAY: date})
+    if not large.isEmpty():
+        table = stack([table, by_probes(hot, running)])
+    if others := [feature for feature in features if feature not in running]:
+        table = attach_history(materialize(table, "dates"), history, others, key=history.key, date=date)
+    return table.select(history.key, date, *(feature.name for feature in features))
 
 
 def unroll_history(main: DataFrame, history: History, columns: Sequence[str], *, key: str, date: str) -> DataFrame:

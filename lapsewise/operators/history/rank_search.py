@@ -7,7 +7,7 @@ lower half, and the search steps into the half that holds its rank.
 Searches stream past. A task holds one block of rows and the counts of one page, however many dates are asked.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,39 @@ def search_pages(rows: DataFrame, page: Sequence[str], kept: Sequence[str]) -> D
     return needed.mapInArrow(search, rows.select(*kept, "_value").schema)
 
 
+def with_earlier_quantiles(rows: DataFrame, place: str, shares: Mapping[str, float]) -> DataFrame:
+    """Replace each column of doubles in `shares` by that quantile of its non-null values in the key's earlier rows.
+
+    `rows` come straight from a window by key, in the order of their `place` in it, from 1.
+    """
+    ship_library(rows.sparkSession)
+    rows_per_block, wanted = _ROWS_PER_BLOCK, dict(shares)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_open_key = dict.fromkeys(wanted, pa.array([], pa.float64()))
+        for block in map(pa.Table.from_batches, _blocks(batches, rows_per_block)):
+            places = block[place].to_numpy()
+            for name, share in wanted.items():
+                values = pa.concat_arrays([of_open_key[name], *block[name].chunks])
+                ends = np.arange(len(of_open_key[name]), len(values))
+                found = _quantiles_of_ranges(values, ends - places + 1, ends, share)
+                block = block.set_column(block.schema.get_field_index(name), name, found)
+                of_open_key[name] = values[-int(places[-1]) :]
+            yield from block.to_batches()
+
+    return rows.mapInArrow(search, rows.schema.toNullable())
+
+
+def _quantiles_of_ranges(values: pa.Array, starts: np.ndarray, ends: np.ndarray, share: float) -> pa.Array:
+    n_rows = values.is_valid().cast(pa.int64()).to_numpy()
+    totals = _sums_before(n_rows)
+    n_seen, found = totals[ends] - totals[starts], np.zeros(len(ends))
+    sees = n_seen > 0
+    places = (n_seen[sees] - 1) * share
+    found[sees] = _interpolated(values.fill_null(0.0).to_numpy(), n_rows, starts[sees], ends[sees], places)
+    return pa.array(found, mask=~sees)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[list[pa.RecordBatch]]:
     block = []
     for batch in batches:
@@ -70,13 +103,19 @@ def _answer(rows: pa.Table, kept: list[str]) -> tuple[pa.Table, pa.Table]:
     n_seen, ranks = totals[ends] - totals[starts], searches["_rank"].fill_null(0).to_numpy()
     sees = n_seen > 0
     places = np.where(ranks > 0, ranks - 1, (n_seen - 1) * searches["_share"].to_numpy())[sees]
-    neighbours = np.array([np.floor(places), np.ceil(places)], np.int64)
-    low, high = _values_at(counts["_value"].to_numpy(), n_rows, starts[sees], ends[sees], neighbours)
-    with np.errstate(invalid="ignore"):
-        values = np.where(low == high, low, low * (1 - places % 1) + high * (places % 1))
+    values = _interpolated(counts["_value"].to_numpy(), n_rows, starts[sees], ends[sees], places)
     return searches.select(kept).filter(sees).append_column("_value", [values]), counts.slice(page_starts[-1])
 
 
+def _interpolated(
+    values: np.ndarray, n_rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    """`_values_at` for `places` that may lie between two neighbours."""
+    low, high = _values_at(values, n_rows, starts, ends, np.array([np.floor(places), np.ceil(places)], np.int64))
+    with np.errstate(invalid="ignore"):
+        return np.where(low == high, low, low * (1 - places % 1) + high * (places % 1))
+
+
 def _values_at(
     values: np.ndarray, n_rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, places: np.ndarray
 ) -> np.ndarray:

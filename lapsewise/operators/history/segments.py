@@ -29,12 +29,17 @@ _Merge = Callable[[Column, Column], Column]
 def ordered_aggregates(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """The `Ordered` features, for each probe."""
     rows, merges = _row_summaries(rows_by_period(history, probes), history, features)
-    periods, in_time = _period_summaries(stack([rows, probes]), merges), Window.partitionBy(KEY).orderBy(DAY)
-    for distance in doublings(probes, KEY):
-        paired = periods.withColumn("_earlier", F.lag(F.struct(*merges), distance).over(in_time))
-        merged = {name: merge(F.col("_earlier")[name], F.col(name)) for name, merge in merges.items()}
-        periods = paired.withColumns(merged)
-    return _finished(periods, merges, features)
+    periods = _period_summaries(stack([rows, probes]), merges)
+    return _finished(merged_with_earlier(periods, merges, DAY, doublings(probes, KEY)), merges, features)
+
+
+def merged_with_earlier(rows: DataFrame, merges: Mapping[str, _Merge], order: str, distances: list[int]) -> DataFrame:
+    """Merge each summary with all that come before it in its key's `order`, in one pass for each of the `doublings`."""
+    in_order = Window.partitionBy(KEY).orderBy(order)
+    for distance in distances:
+        paired = rows.withColumn("_earlier", F.lag(F.struct(*merges), distance).over(in_order))
+        rows = paired.withColumns({name: merge(F.col("_earlier")[name], F.col(name)) for name, merge in merges.items()})
+    return rows
 
 
 def ordered_aggregates_of_windows(
@@ -90,15 +95,21 @@ def _row_summaries(
     named = {f"_summary_{number}": feature for number, feature in enumerate(features)}
     summaries = (F.col(feature.column).alias(name) for name, feature in named.items())
     rows = materialize(placed.select(KEY, DAY, F.struct(*history.order).alias("_order"), *summaries), "summaries")
-    return rows, {name: _skipping_nulls(f.operation, rows.schema[name].dataType) for name, f in named.items()}
+    return rows, {name: skipping_nulls(f.operation, rows.schema[name].dataType) for name, f in named.items()}
+
+
+def finish(summary: Column, feature: Feature) -> Column:
+    """An `Ordered` feature from the summary of a whole history."""
+    return F.when(summary.isNotNull(), feature.operation.finish(summary)).alias(feature.name)
 
 
 def _finished(summaries: DataFrame, names: Iterable[str], features: Sequence[Feature]) -> DataFrame:
-    results = (F.when(F.isnotnull(name), f.operation.finish(F.col(name))) for name, f in zip(names, features))
-    return summaries.select(KEY, DAY, *(result.alias(f.name) for result, f in zip(results, features)))
+    return summaries.select(KEY, DAY, *(finish(F.col(name), feature) for name, feature in zip(names, features)))
+
 
+def skipping_nulls(operation: Ordered, summary_type: DataType) -> _Merge:
+    """The merge of two summaries, either of which may be null."""
 
-def _skipping_nulls(operation: Ordered, summary_type: DataType) -> _Merge:
     def merge(earlier: Column, later: Column) -> Column:
         both = operation.merge(earlier, later).cast(summary_type)
         return F.when(earlier.isNull(), later).when(later.isNull(), earlier).otherwise(both)

@@ -176,6 +176,13 @@ class Feature:
         parts = re.fullmatch(r"(\d+(?:\.\d+)?)([hdw])", self.half_life)
         return float(parts[1]) * _DAYS_PER_UNIT[parts[2]] if parts else 0.0
 
+    @property
+    def quantile_share(self) -> float | None:
+        """The share of a median or a `Quantile`; None for any other operation."""
+        if isinstance(self.operation, Quantile):
+            return self.operation.share
+        return 0.5 if self.operation == "median" else None
+
     @property
     def name(self) -> str:
         """The output column: `plays_sum`, or `plays_3d` for a decayed mean (`plays_0_5d` for half a day).
@@ -205,3 +212,13 @@ def features(
 ) -> list[Feature]:
     """Every operation on every column, grouped by operation."""
     return [Feature(column, op, half_life, last_days=last_days) for op in operations for column in columns]
+
+
+def with_named_inputs(history: History, wanted: Sequence[Feature]) -> tuple[History, list[Feature]]:
+    """Make a history column of each feature's expression. Expressions see the parsed date."""
+    names = {feature: f"_input_{n}" for n, feature in enumerate(wanted) if isinstance(feature.column, Column)}
+    if names:
+        dated = history.rows.withColumn(history.date, history.time_of(history.rows, history.date))
+        rows = dated.withColumns({name: feature.column for feature, name in names.items()})
+        history = replace(history, rows=rows, tie_breakers=history.same_day_order)
+    return history, [replace(feature, column=names.get(feature, feature.column)) for feature in wanted]

@@ -9,10 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.sources.scratch import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.lapsewise.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 5_000
 _SIGHTINGS_OF_A_HOT_KEY = 50
 
+# This many keys take some 30 MB in a broadcast table.
+_MOST_LISTED_KEYS = 200_000
+
 _MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
 
@@ -23,6 +28,11 @@ class KeySplit(NamedTuple):
     hot: DataFrame
 
 
+def least_hot_rows(frame: DataFrame) -> int:
+    """The session's `spark.lapsewise.hotKeyRows`: up to this many rows of a key may always meet in one task."""
+    return int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(frame: DataFrame, key: str, one_in: int = 1_000) -> list:
     """The values of `key`, null included, that hold over one in `one_in` rows, so there are fewer than that many.
 
@@ -30,7 +40,7 @@ def hot_keys(frame: DataFrame, key: str, one_in: int = 1_000) -> list:
     with the same result, so sizes are estimated from a sample, as Spark does for a range partitioning. Exact
     counts would shuffle every key of every split.
     """
-    least_rows = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    least_rows = least_hot_rows(frame)
     share = min(_SIGHTINGS_OF_A_HOT_KEY / least_rows, 1.0)
     sightings = frame.select(key).sample(share, seed=0).rollup(key)
     counted = sightings.agg(F.count("*").alias("_seen"), F.grouping(key).alias("_is_total"))
@@ -50,6 +60,26 @@ def split_keys(frame: DataFrame, key: str, hot: list) -> KeySplit:
     return KeySplit(frame.where(~is_hot), frame.where(is_hot))
 
 
+def large_keys(frame: DataFrame, key: str) -> DataFrame:
+    """The values of `key` with over `least_hot_rows` rows, however many there are. Estimated as for `hot_keys`."""
+    least_rows = least_hot_rows(frame)
+    share = min(_SIGHTINGS_OF_A_HOT_KEY / least_rows, 1.0)
+    sightings = frame.select(key).where(F.isnotnull(key)).sample(share, seed=0)
+    return sightings.groupBy(key).agg(F.count("*").alias("_seen")).where(f"_seen > {least_rows * share}").select(key)
+
+
+def short_list(keys: DataFrame) -> DataFrame | None:
+    """A single column of keys, stored for `split_listed`; None if they are too many to broadcast."""
+    stored = materialize(keys.toDF("_listed").distinct(), "keys")
+    return stored if stored.count() <= _MOST_LISTED_KEYS else None
+
+
+def split_listed(frame: DataFrame, key: str, listed: DataFrame) -> KeySplit:
+    """`split_keys` for the keys of a `short_list`. Neither part is shuffled."""
+    is_listed = F.col(key) == F.col("_listed")
+    return KeySplit(*(frame.join(F.broadcast(listed), is_listed, how) for how in ("left_anti", "left_semi")))
+
+
 def unpartitioned(frame: DataFrame) -> DataFrame:
     """The same rows in the same partitions, but Spark no longer relies on how they are partitioned.
 
