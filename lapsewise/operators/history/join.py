@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import stack
-from lapsewise.operators.history import decay, holistic, moments, own_dates, segments, totals, value_counts
+from lapsewise.operators.history import decay, holistic, moments, own_dates, pairs, segments, totals, value_counts
 from lapsewise.operators.history.periods import seen_by
 from lapsewise.operators.history.sequences import decayed_mean, spread_or_shape
 from lapsewise.operators.history.spec import (
@@ -70,6 +70,33 @@ def _feature_tables(history: History, probes: DataFrame, features: Sequence[Feat
         yield from trailing_features(history, probes, recent, _feature_tables)
 
 
+def _tables_by_key_size(history: History, probes: DataFrame, features: Sequence[Feature]) -> list[DataFrame]:
+    """`_feature_tables`, but only the busy keys pay for its plans where those take several shuffles."""
+
+    def of_any_size(part: History, asking: DataFrame, wanted: Sequence[Feature]) -> list[DataFrame]:
+        part, wanted = with_named_inputs(part, wanted)
+        return list(_feature_tables(part, asking, wanted))
+
+    paired, busy = pairs.suited(features), None
+    if paired:
+        probes = materialize(probes.repartition(KEY).sortWithinPartitions(KEY, DAY), "probes")
+        busy = short_list(pairs.busy_keys(history, probes, paired))
+    if busy is None:
+        return of_any_size(history, probes, features)
+
+    rows, asked = split_listed(history.rows, history.key, busy), split_listed(probes, KEY, busy)
+    table = pairs.paired_features(replace(history, rows=rows.ordinary), asked.ordinary, paired)
+    if not asked.hot.isEmpty():
+        table = stack([table, _joined(asked.hot, of_any_size(replace(history, rows=rows.hot), asked.hot, paired))])
+    return [table, *of_any_size(history, probes, [feature for feature in features if feature not in paired])]
+
+
+def _joined(rows: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
+    for table in tables:
+        rows = unpartitioned(rows.join(unpartitioned(table), [KEY, DAY], "left"))
+    return rows
+
+
 def _as_ordered(history: History, feature: Feature) -> Feature | None:
     """A built-in operation as an `Ordered` one, where its own method would repeat rows or crowd one task."""
     if feature.operation == "ewm_mean" and (feature.last_days or history.time_type != "date"):
@@ -111,10 +138,9 @@ def attach_history(
     - the caller's own: a `Mergeable`, `Ordered` or `ByValue`, or any function from a column to a Spark aggregate
     """
     _check_names(main.columns, features)
-    history, features = with_named_inputs(history, [_as_ordered(history, f) or f for f in features])
-    joined, probes = _locate(main, history, key, date)
-    for table in _feature_tables(history, probes, features):
-        joined = unpartitioned(joined.join(unpartitioned(table), [KEY, DAY], "left"))
+    features = [_as_ordered(history, feature) or feature for feature in features]
+    located, probes = _locate(main, history, key, date)
+    joined = _joined(located, _tables_by_key_size(history, probes, features))
     return joined.select(*dict.fromkeys([key, date, *main.columns]), *(feature.name for feature in features))
 
 

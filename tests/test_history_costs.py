@@ -1,14 +1,17 @@
 """Most keys' features take one shuffle of the history, and equal those of the plans for keys of any size."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from lapsewise.operators import skew
-from lapsewise.operators.history import Feature, History, Quantile, backfill, rank_search
-from lapsewise.operators.history.sequences import longest_streak, max_drop
+from lapsewise.operators.history import Feature, History, Quantile, attach_history, backfill, features, pairs, rank_search
+from lapsewise.operators.history.sequences import longest_gap, longest_streak, max_drop
 from lapsewise.runtime import settings
 from lapsewise.sources.scratch import materialize
-from tests.support import assert_rows, frame_of, measuring
-from tests.test_running_statistics import LOGS, SCHEMA
+from tests.support import assert_rows, day, frame_of, measuring
+from tests.test_running_statistics import LOGS, REQUESTS, SCHEMA
 
 N_LOGS = 6_000
 
@@ -36,3 +39,31 @@ def test_a_backfill_is_the_same_for_small_and_large_keys(spark, as_if_large, mon
     all_as_large = backfill(history, wanted)
     assert by_size.dtypes == all_as_large.dtypes
     assert_rows(by_size, all_as_large)
+
+
+def _assert_one_shuffle(spark, history, wanted):
+    requests = frame_of(spark, [(str(n), day(30 * m)) for n in range(20) for m in (3, 6, 9)], "key string, asked date")
+    with measuring(spark) as rows:
+        table = materialize(attach_history(requests, history, wanted, key="key", date="asked"))
+    assert table.dropna().count() == 60
+    assert rows["shuffled"] + rows["written"] < 1.2 * N_LOGS
+
+
+def test_windows_of_several_lengths_shuffle_each_row_once(spark, daily_logs):
+    wanted = [Feature("x", operation, last_days=n) for n in (7, 30, 90) for operation in ("sum", "median", "n_unique")]
+    _assert_one_shuffle(spark, daily_logs, [*wanted, replace(longest_gap("logged"), last_days=90)])
+
+
+def test_features_are_the_same_for_busy_and_other_keys_also_among_values_that_are_not_finite(spark, monkeypatch):
+    monkeypatch.setattr(rank_search, "_ROWS_PER_BLOCK", 4)
+    odd = "CASE tie % 9 WHEN 0 THEN double('nan') WHEN 1 THEN double('inf') WHEN 2 THEN 0D * x ELSE x % 3 END"
+    history = History(frame_of(spark, LOGS, SCHEMA).withColumn("odd", F.expr(odd)), "owner", "logged")
+    requests = frame_of(spark, REQUESTS, "key string, asked date")
+    wanted = features(["odd"], ["median", "n_unique"], last_days=4) + features(["x"], ["last", "var"], last_days=9)
+    paired = materialize(attach_history(requests, history, wanted, key="key", date="asked"))
+
+    monkeypatch.setattr(pairs, "_MOST_PROBES_PER_ROW", 2)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        all_as_busy = attach_history(requests, history, wanted, key="key", date="asked")
+        assert paired.dtypes == all_as_busy.dtypes
+        assert_rows(paired, all_as_busy)
