@@ -26,10 +26,10 @@ def seen_by(rows: DataFrame, probes: DataFrame) -> DataFrame:
 
 def rows_by_period(history: History, probes: DataFrame) -> DataFrame:
     """History rows with `DAY` moved to the first probe that sees them. Rows that none sees are gone."""
-    return in_periods(history.dated_rows(), probes, F.lit(True))
+    return in_periods(history.dated_rows(), probes, F.lit(True), history.keys_to_spread())
 
 
-def in_periods(rows: DataFrame, ends: DataFrame, is_wanted: Column) -> DataFrame:
+def in_periods(rows: DataFrame, ends: DataFrame, is_wanted: Column, hot: list) -> DataFrame:
     """`rows` with `DAY` moved to the first of their key's `ends` after it, if there is one and it `is_wanted`."""
     by_day = Window.partitionBy(KEY).orderBy(DAY)
     periods = ends.select(
@@ -39,7 +39,7 @@ def in_periods(rows: DataFrame, ends: DataFrame, is_wanted: Column) -> DataFrame
         F.col(DAY).alias("_until"),
         F.when(is_wanted, F.col(DAY)).alias("_value"),
     )
-    placed = join_spans(rows, periods, key=KEY, date=DAY).where("_value IS NOT NULL")
+    placed = join_spans(rows, periods, key=KEY, date=DAY, hot=hot).where("_value IS NOT NULL")
     return unpartitioned(placed.drop(DAY, "_span_no").withColumnRenamed("_value", DAY))
 
 

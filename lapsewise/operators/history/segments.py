@@ -48,7 +48,8 @@ def ordered_aggregates_of_windows(
     """The `Ordered` features of the `last_days` before each probe."""
     span = last_days * history.ticks_per_day
     cuts = materialize(_cuts(probes, history.tick(DAY), span), "cuts")
-    placed = in_periods(history.dated_rows().withColumn(DAY, history.tick(DAY)), cuts, F.col("_is_seen"))
+    dated = history.dated_rows().withColumn(DAY, history.tick(DAY))
+    placed = in_periods(dated, cuts, F.col("_is_seen"), history.keys_to_spread())
     rows, merges = _row_summaries(placed, history, features)
 
     def both(earlier: str, later: str) -> Column:

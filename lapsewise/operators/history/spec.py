@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import has_date, is_integer_column, parse_date_number
-from lapsewise.operators.skew import hot_keys
+from lapsewise.operators.skew import hot_join_keys, hot_keys
 
 # Both sides' key and date go by these names while features are computed. A distinct pair of them for
 # which features are wanted is a "probe".
@@ -76,6 +76,10 @@ class History:
             return list(self.known_hot_keys)
         return hot_keys(self.rows.where(F.isnotnull(self.key)), self.key)
 
+    def keys_to_spread(self) -> list:
+        """The keys whose rows must not even meet in one task of a join."""
+        return hot_join_keys(self.rows, self.key) if self.known_hot_keys is None else list(self.known_hot_keys)
+
     def time_of(self, frame: DataFrame, name: str) -> Column:
         """A date column of this or a main table, as the `time_type`."""
         parsed = parse_date_number(name) if is_integer_column(frame, name) else F.col(name)

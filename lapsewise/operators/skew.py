@@ -1,12 +1,14 @@
 """Coping with keys that hold too many rows for one task, such as shared accounts.
 
-Joins leave such keys to Spark's adaptive execution, which splits an oversized partition. It cannot split
-a window, so there the hot keys are set aside and reduced first.
+Spark's adaptive execution splits an oversized partition of a join, but judges it by its compressed size, and the rows
+of one key compress well. So the hottest keys are spread over the tasks of a join beforehand. Nothing can split a
+window, so there the hot keys are set aside and reduced first.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.sources.scratch import materialize
@@ -15,6 +17,10 @@ HOT_KEY_ROWS_SETTING = "spark.lapsewise.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 5_000
 _SIGHTINGS_OF_A_HOT_KEY = 50
 
+# A join only sorts a key's rows, so it bears more of them than a window does.
+_TIMES_HOT_FOR_A_JOIN = 10
+_PARTS_OF_A_HOT_KEY = 64
+
 # This many keys take some 30 MB in a broadcast table.
 _MOST_LISTED_KEYS = 200_000
 
@@ -33,14 +39,14 @@ def least_hot_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(frame: DataFrame, key: str, one_in: int = 1_000) -> list:
+def hot_keys(frame: DataFrame, key: str, one_in: int = 1_000, least_rows: int | None = None) -> list:
     """The values of `key`, null included, that hold over one in `one_in` rows, so there are fewer than that many.
 
-    A key with under `spark.lapsewise.hotKeyRows` rows is never hot. The answer only chooses between two plans
-    with the same result, so sizes are estimated from a sample, as Spark does for a range partitioning. Exact
+    A key with under `least_rows` rows, by default `least_hot_rows`, is never hot. The answer only chooses between two
+    plans with the same result, so sizes are estimated from a sample, as Spark does for a range partitioning. Exact
     counts would shuffle every key of every split.
     """
-    least_rows = least_hot_rows(frame)
+    least_rows = least_rows or least_hot_rows(frame)
     share = min(_SIGHTINGS_OF_A_HOT_KEY / least_rows, 1.0)
     sightings = frame.select(key).sample(share, seed=0).rollup(key)
     counted = sightings.agg(F.count("*").alias("_seen"), F.grouping(key).alias("_is_total"))
@@ -49,6 +55,27 @@ def hot_keys(frame: DataFrame, key: str, one_in: int = 1_000) -> list:
     return [value for value, seen, _ in total_then_largest[1:] if seen > threshold]
 
 
+def hot_join_keys(frame: DataFrame, key: str) -> list:
+    """The non-null `hot_keys` that are too large even for one task of a join."""
+    return hot_keys(frame.where(F.isnotnull(key)), key, least_rows=_TIMES_HOT_FOR_A_JOIN * least_hot_rows(frame))
+
+
+def spread_join(
+    rows: DataFrame, other: DataFrame, on: Column, how: str, *, keys: tuple[str, str], hot: Sequence, by: str
+) -> DataFrame:
+    """An inner or left join `on` a condition that needs the two sides' `keys` to be equal.
+
+    The `rows` of a `hot` key are dealt to many tasks `by` a column, and those of the `other` side go to each of them.
+    """
+    if not hot:
+        return rows.join(other, on, how)
+    is_hot, meets_hot = (F.col(key).isin(list(hot)) for key in keys)
+    dealt = rows.withColumn("_part", F.when(is_hot, F.pmod(F.hash(by), F.lit(_PARTS_OF_A_HOT_KEY))).otherwise(0))
+    parts = F.sequence(F.lit(0), F.when(meets_hot, _PARTS_OF_A_HOT_KEY - 1).otherwise(0))
+    repeated = other.withColumn("_for_part", F.explode(parts))
+    return dealt.join(repeated, on & F.expr("_part = _for_part"), how).drop("_part", "_for_part")
+
+
 def split_keys(frame: DataFrame, key: str, hot: list) -> KeySplit:
     """Separate the rows of the `hot` keys from the others, by filters that reach the scan.
 
