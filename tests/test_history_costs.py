@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.operators import skew
-from lapsewise.operators.history import Feature, History, Quantile, attach_history, backfill, features, pairs, rank_search
+from lapsewise.operators.history import ByValue, Feature, History, Quantile, attach_history, backfill, features, pairs, rank_search
 from lapsewise.operators.history.sequences import longest_gap, longest_streak, max_drop
 from lapsewise.runtime import settings
 from lapsewise.sources.scratch import materialize
@@ -67,3 +67,8 @@ def test_features_are_the_same_for_busy_and_other_keys_also_among_values_that_ar
         all_as_busy = attach_history(requests, history, wanted, key="key", date="asked")
         assert paired.dtypes == all_as_busy.dtypes
         assert_rows(paired, all_as_busy)
+
+
+def test_modes_and_aggregates_by_value_of_a_window_shuffle_each_row_once(spark, daily_logs):
+    most_rows = Feature("x", ByValue(lambda _, n_rows: F.max(n_rows)), alias="most_rows", last_days=180)
+    _assert_one_shuffle(spark, daily_logs, [most_rows, *features(["x"], ["mode", "median"], last_days=180)])
