@@ -72,3 +72,8 @@ def test_features_are_the_same_for_busy_and_other_keys_also_among_values_that_ar
 def test_modes_and_aggregates_by_value_of_a_window_shuffle_each_row_once(spark, daily_logs):
     most_rows = Feature("x", ByValue(lambda _, n_rows: F.max(n_rows)), alias="most_rows", last_days=180)
     _assert_one_shuffle(spark, daily_logs, [most_rows, *features(["x"], ["mode", "median"], last_days=180)])
+
+
+def test_streaks_spreads_and_totals_of_a_window_shuffle_each_row_once(spark, daily_logs):
+    wanted = [longest_streak("logged"), *features(["x"], ["std", "sum"])]
+    _assert_one_shuffle(spark, daily_logs, [replace(feature, last_days=90) for feature in wanted])
