@@ -77,3 +77,7 @@ def test_modes_and_aggregates_by_value_of_a_window_shuffle_each_row_once(spark,
 def test_streaks_spreads_and_totals_of_a_window_shuffle_each_row_once(spark, daily_logs):
     wanted = [longest_streak("logged"), *features(["x"], ["std", "sum"])]
     _assert_one_shuffle(spark, daily_logs, [replace(feature, last_days=90) for feature in wanted])
+
+
+def test_aggregates_of_different_kinds_over_whole_histories_shuffle_each_row_once(spark, daily_logs):
+    _assert_one_shuffle(spark, daily_logs, [longest_gap("logged"), *features(["x"], ["mode", "sum"])])
