@@ -51,3 +51,8 @@ def _spread_result(spark, query, data_dir):
 def test_first_and_last_logs(spark, hot_dir):
     found = _spread_result(spark, features.history_first_last, hot_dir)
     assert_matches_sql(found, features_sql.FIRST_AND_LAST_LOGS, hot_dir)
+
+
+def test_counts_and_extremes(spark, hot_dir):
+    found = _spread_result(spark, features.history_counts_extremes, hot_dir)
+    assert_matches_sql(found, features_sql.COUNTS_AND_EXTREMES, hot_dir)
