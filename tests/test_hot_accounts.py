@@ -56,3 +56,8 @@ def test_first_and_last_logs(spark, hot_dir):
 def test_counts_and_extremes(spark, hot_dir):
     found = _spread_result(spark, features.history_counts_extremes, hot_dir)
     assert_matches_sql(found, features_sql.COUNTS_AND_EXTREMES, hot_dir)
+
+
+def test_moments(spark, hot_dir):
+    found = _spread_result(spark, features.history_moments, hot_dir)
+    assert_matches_sql(found, features_sql.MOMENTS, hot_dir)
