@@ -24,7 +24,7 @@ from lapsewise.operators.history.spec import (
 )
 from lapsewise.operators.history.trailing import trailing_features
 from lapsewise.operators.ordering import number_rows_of_hot_keys
-from lapsewise.operators.skew import large_keys, short_list, split_keys, split_listed, unpartitioned
+from lapsewise.operators.skew import large_keys, short_list, split_keys, split_listed, spread_join, unpartitioned
 from lapsewise.sources.scratch import materialize
 
 _Method = Callable[[History, DataFrame, Sequence[Feature]], DataFrame]
@@ -186,6 +186,7 @@ def unroll_history(main: DataFrame, history: History, columns: Sequence[str], *,
     # An inner join, because Spark cannot split the skewed side of an outer join if it is the optional one.
     asking = located.withColumnsRenamed({KEY: "_asking_key", DAY: "_asking_day"})
     sees = F.expr(f"_asking_key = {KEY} AND {DAY} < _asking_day")
-    matched = asking.join(unpartitioned(numbered.select(KEY, DAY, "position", *columns)), sees)
+    listed = unpartitioned(numbered.select(KEY, DAY, "position", *columns))
+    matched = spread_join(listed, asking, sees, "inner", keys=(KEY, "_asking_key"), hot=hottest, by="position")
     unmatched = asking.join(unpartitioned(rows.groupBy(KEY).agg(F.min(DAY).alias(DAY))), sees, "left_anti")
     return stack([matched, unmatched]).select(*main.columns, "position", *columns)

@@ -61,3 +61,8 @@ def test_counts_and_extremes(spark, hot_dir):
 def test_moments(spark, hot_dir):
     found = _spread_result(spark, features.history_moments, hot_dir)
     assert_matches_sql(found, features_sql.MOMENTS, hot_dir)
+
+
+def test_unrolled_histories(spark, hot_dir):
+    found = _spread_result(spark, features.history_list_explode, hot_dir)
+    assert_matches_sql(found, features_sql.UNROLLED_HISTORIES, hot_dir)
