@@ -8,6 +8,8 @@ from unittest.mock import patch
 import pytest
 
 from lapsewise.models import classifier
+from lapsewise.models.backtest import Backtest
+from lapsewise.models.classifier import Boosting, ChurnClassifier, TrainingSet
 from lapsewise.models.encoding import TableEncoder
 from lapsewise.operators.training import OBSERVATION_KEY
 from lapsewise.sources.scratch import materialize
@@ -17,6 +19,7 @@ from lapsewise.survival.hazard_forest import HazardForest
 N_ROWS = 3_000
 INPUTS = [f"x{number}" for number in range(8)]
 INPUT_BYTES = 8 * len(INPUTS) * N_ROWS
+STUMP = ChurnClassifier(INPUTS, Boosting(max_iter=1, max_depth=1, tuned=False))
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +62,7 @@ def test_a_hazard_forest_frees_the_shuffle_of_its_examples(spark, observations):
 
 def test_large_survival_folds_take_turns(observations):
     assert _threads_that_call(HazardForest, "_fit", lambda: backtest_survival(observations, INPUTS[:1], [14], 2)) == 1
+
+
+def test_large_churn_folds_take_turns(observations):
+    assert _threads_that_call(TrainingSet, "fit", lambda: Backtest.run(observations, [STUMP], 2)) == 1
