@@ -66,3 +66,7 @@ def test_large_survival_folds_take_turns(observations):
 
 def test_large_churn_folds_take_turns(observations):
     assert _threads_that_call(TrainingSet, "fit", lambda: Backtest.run(observations, [STUMP], 2)) == 1
+
+
+def test_a_training_set_frees_the_shuffle_of_its_examples(spark, observations):
+    assert _shuffle_bytes_left_by(spark, lambda: TrainingSet.prepare(observations, INPUTS)) < INPUT_BYTES / 10
