@@ -11,6 +11,7 @@ from lapsewise.models import classifier
 from lapsewise.models.backtest import Backtest
 from lapsewise.models.classifier import Boosting, ChurnClassifier, TrainingSet
 from lapsewise.models.encoding import TableEncoder
+from lapsewise.models.importance import fold_importances
 from lapsewise.operators.training import OBSERVATION_KEY
 from lapsewise.sources.scratch import materialize
 from lapsewise.survival.backtest import backtest_survival
@@ -70,3 +71,10 @@ def test_large_churn_folds_take_turns(observations):
 
 def test_a_training_set_frees_the_shuffle_of_its_examples(spark, observations):
     assert _shuffle_bytes_left_by(spark, lambda: TrainingSet.prepare(observations, INPUTS)) < INPUT_BYTES / 10
+
+
+def test_importances_free_the_shuffle_of_the_donors(spark, observations):
+    backtest = Backtest.run(observations, [STUMP], 1)
+    donated_bytes = 30 * INPUT_BYTES / 3
+    left = _shuffle_bytes_left_by(spark, lambda: fold_importances(backtest, INPUTS, n_repeats=30).collect())
+    assert left < donated_bytes / 3
