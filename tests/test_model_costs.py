@@ -10,12 +10,13 @@ import pytest
 from lapsewise.models import classifier
 from lapsewise.models.backtest import Backtest
 from lapsewise.models.classifier import Boosting, ChurnClassifier, TrainingSet
-from lapsewise.models.encoding import TableEncoder
+from lapsewise.models.encoding import TableEncoder, Vectorizer
 from lapsewise.models.importance import fold_importances
 from lapsewise.operators.training import OBSERVATION_KEY
 from lapsewise.sources.scratch import materialize
 from lapsewise.survival.backtest import backtest_survival
 from lapsewise.survival.hazard_forest import HazardForest
+from tests.support import executed_plan
 
 N_ROWS = 3_000
 INPUTS = [f"x{number}" for number in range(8)]
@@ -78,3 +79,8 @@ def test_importances_free_the_shuffle_of_the_donors(spark, observations):
     donated_bytes = 30 * INPUT_BYTES / 3
     left = _shuffle_bytes_left_by(spark, lambda: fold_importances(backtest, INPUTS, n_repeats=30).collect())
     assert left < donated_bytes / 3
+
+
+def test_the_inputs_of_the_trees_come_from_compiled_code(observations):
+    encoded = TableEncoder(INPUTS).fit(observations).transform(observations)
+    assert "lambda" not in executed_plan(Vectorizer().transform(encoded).select("features"))
