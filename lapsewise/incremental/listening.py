@@ -1,7 +1,7 @@
 """Each session's listening features over all its logs, kept current without going back to those logs.
 
 A summary of some days has, for each play count, its total, its number of values, and its decayed mean (`level`) as of
-the last day with a value. A single day is such a summary, and consecutive summaries fold into one.
+the last day with a value. A single log or day is such a summary, and consecutive summaries fold into one.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from lapsewise.incremental.journal import Journal
 from lapsewise.operators.asof import tag_logs
 from lapsewise.operators.cohorts import look_up
 from lapsewise.operators.frames import stack, with_sql
+from lapsewise.operators.skew import hot_keys, least_hot_rows, over_all_tasks, split_keys
 from lapsewise.operators.training import LISTENING_FEATURES
 from lapsewise.sources.batched import Batch, MergeTable
 from lapsewise.sources.schemas import PLAY_COUNTS
@@ -23,6 +24,9 @@ _FORMULAS = {
     "mean": "try_divide({0}_total, {0}_values)",
     "ewm_mean": "nvl2(last_log.{0}, {0}_level, NULL)",
 }
+_LOG = f"struct({', '.join(PLAY_COUNTS)})"
+_ORDER = ("session_id", "last_log_date", "last_log")
+_MOST_STORED_HOT_SESSIONS = 1_000
 
 
 class SessionFeatureStore:
@@ -49,7 +53,8 @@ class SessionFeatureStore:
         tagged = tag_logs(logs, look_up(self._sessions, logs, "msno")).where("session_id IS NOT NULL")
         arrivals = self._journal.append(batch, tagged.drop("msno", "session_start_date"))
         with working_folder(logs.sparkSession, "summaries") as folder:
-            summaries = self._continued(arrivals, folder) if self.table.batches() else _day_summaries(arrivals)
+            hot = hot_keys(arrivals, "session_id")
+            summaries = self._continued(arrivals, hot, folder) if self.table.batches() else _summaries(arrivals, hot)
             self.table.upsert(batch, _folded(summaries), ["session_id"])
 
     def compact(self) -> None:
@@ -57,14 +62,38 @@ class SessionFeatureStore:
         self._journal.compact(self.table.batches())
         self.table.compact()
 
-    def _continued(self, arrivals: DataFrame, folder: str) -> DataFrame:
+    def _continued(self, arrivals: DataFrame, hot: list, folder: str) -> DataFrame:
         """Summaries that cover the earlier logs and the `arrivals` of the sessions that these name."""
         earliest = arrivals.groupBy("session_id").agg(F.min("date").alias("earliest"))
         stored = write_table(self.table.read().join(earliest, "session_id"), f"{folder}/stored")
         back_dated = stored.where("earliest <= last_log_date")
         if not back_dated.isEmpty():
-            arrivals = arrivals.unionByName(look_up(self._journal.read(self.table.batches()), back_dated, "session_id"))
-        return stack([stored.where("earliest > last_log_date").drop("earliest"), _day_summaries(arrivals)])
+            large = back_dated.where(F.col("n_logs") > least_hot_rows(stored)).orderBy(F.desc("n_logs"))
+            hot = list({*hot, *(row.session_id for row in large.take(_MOST_STORED_HOT_SESSIONS))})
+            earlier = look_up(self._journal.read(self.table.batches()), back_dated, "session_id", hot)
+            arrivals = arrivals.unionByName(earlier)
+        return _summaries(arrivals, hot, stored.where("earliest > last_log_date"))
+
+
+def _summaries(logs: DataFrame, hot: list, *earlier: DataFrame) -> DataFrame:
+    """The `earlier` summaries and those of `logs`, by session and in order.
+
+    A summary is several times as wide as a log, so logs become summaries only after the shuffle and the sort. Those of
+    `hot` sessions are combined per day before.
+    """
+    of_log = {"n_logs": "1L"}
+    for count in PLAY_COUNTS:
+        of_log |= {
+            f"{count}_total": f"last_log.{count}",
+            f"{count}_values": f"bigint(last_log.{count} IS NOT NULL)",
+            f"{count}_level": f"double(last_log.{count})",
+            f"{count}_date": f"nvl2(last_log.{count}, last_log_date, NULL)",
+        }
+    split = split_keys(logs, "session_id", hot)
+    singles = split.ordinary.selectExpr("session_id", "date AS last_log_date", f"{_LOG} AS last_log")
+    combined = stack([_day_summaries(split.hot), *earlier]).select(*_ORDER, F.struct(*of_log).alias("summary"))
+    rows = over_all_tasks(stack([singles, combined]), "session_id").sortWithinPartitions(*_ORDER)
+    return rows.selectExpr(*_ORDER, *(f"nvl2(summary, summary.{n}, {sql}) AS {n}" for n, sql in of_log.items()))
 
 
 def _aggregate(rows: DataFrame, group: list[str], aggregates: dict[str, str]) -> DataFrame:
@@ -73,27 +102,27 @@ def _aggregate(rows: DataFrame, group: list[str], aggregates: dict[str, str]) ->
 
 def _day_summaries(logs: DataFrame) -> DataFrame:
     """Of a day's values only the first, in the order of the counts, has weight in a decayed mean."""
-    log = f"struct({', '.join(PLAY_COUNTS)})"
-    aggregates = {"n_logs": "count(*)", "last_log": f"max({log})"}
+    aggregates = {"n_logs": "count(*)", "last_log": f"max({_LOG})"}
     for count in PLAY_COUNTS:
         aggregates |= {
             f"{count}_total": f"sum({count})",
             f"{count}_values": f"count({count})",
-            f"{count}_level": f"double(min(nvl2({count}, {log}, NULL)).{count})",
+            f"{count}_level": f"double(min(nvl2({count}, {_LOG}, NULL)).{count})",
             f"{count}_date": f"max(nvl2({count}, last_log_date, NULL))",
         }
     return _aggregate(logs.withColumnRenamed("date", "last_log_date"), ["session_id", "last_log_date"], aggregates)
 
 
 def _folded(summaries: DataFrame) -> DataFrame:
-    """One summary per session. The windows hold a row per day at most, however busy the session."""
+    """One summary per session. A value that follows another of the same day comes to weigh nothing."""
     whole = "OVER (PARTITION BY session_id)"
-    earlier = "OVER (PARTITION BY session_id ORDER BY last_log_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    in_order = "PARTITION BY session_id ORDER BY last_log_date, last_log"
+    earlier = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     weights = {}
     aggregates = {
         "last_log_date": "max(last_log_date)",
         "n_logs": "sum(n_logs)",
-        "last_log": "max_by(last_log, last_log_date)",
+        "last_log": "max(struct(last_log_date, last_log)).last_log",
     }
     for count, half_life in _HALF_LIVES.items():
         own, previous = (

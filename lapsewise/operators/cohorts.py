@@ -1,6 +1,6 @@
 """Choosing sets of users, and cutting tables down to them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,15 +20,25 @@ def restrict_to(frame: DataFrame, cohort: DataFrame, key: str = "msno") -> DataF
     return unpartitioned(frame.join(members, key, "left_semi").select(*frame.columns))
 
 
-def look_up(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def look_up(table: DataFrame, keys: DataFrame, key: str, hot: Sequence = ()) -> DataFrame:
     """The rows of a stored table whose key, null included, occurs in `keys`.
 
     A short list of keys goes to the scan as a filter, so that files sorted by key are mostly skipped. A long one,
-    which would skip little, is joined.
+    which would skip little, is joined, without a shuffle of the rows of the table's `hot` keys.
     """
     if (filtered := filtered_by_short_list(table, keys, key)) is not None:
         return filtered
-    return unpartitioned(join_null_safe(table, unpartitioned(keys.select(key).distinct()), [key], "left_semi"))
+    return _semi_join(table, keys, key, hot, join_null_safe)
+
+
+def _semi_join(table: DataFrame, keys: DataFrame, key: str, hot: Sequence, join: Callable[..., DataFrame]) -> DataFrame:
+    """Only the `hot` ones among `keys` are broadcast, so that no task has to sort such a key's rows."""
+    distinct = keys.select(key).distinct()
+    if not hot:
+        return unpartitioned(join(table, unpartitioned(distinct), [key], "left_semi"))
+    rows, wanted = split_keys(table, key, list(hot)), split_keys(distinct, key, list(hot))
+    of_hot_keys = join(rows.hot, F.broadcast(wanted.hot), [key], "left_semi")
+    return _semi_join(rows.ordinary, keys, key, (), join).unionByName(of_hot_keys)
 
 
 def filtered_by_short_list(table: DataFrame, keys: DataFrame, key: str) -> DataFrame | None:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from lapsewise.incremental.listening import SessionFeatureStore
 from lapsewise.operators.asof import tag_logs
 from lapsewise.sources.schemas import PLAY_COUNTS, REQUESTS
 from lapsewise.sources.scratch import materialize
@@ -32,3 +33,12 @@ def test_scoring_computes_only_the_features_that_are_asked_for(spark, sessions,
 
     requests = materialize(frame_of(spark, [(1, "3", day(10), ""), (2, "stranger", day(10), "")], REQUESTS))
     assert_rows(job.replay(requests, n_deliveries=1).select("request_id", "num_unq_sum"), [(1, 20), (2, None)])
+
+
+def test_session_features_shuffle_each_tagged_log_once(spark, sessions, logs, tmp_path):
+    store = SessionFeatureStore(str(tmp_path), sessions)
+    store.apply(0, logs.where("date > 20160101"))
+    with measuring(spark) as rows:
+        store.apply(1, logs.where("date = 20160101"))
+    assert rows["shuffled"] < 1.2 * N_LOGS
+    assert_rows(store.read().select("n_logs", "num_unq_sum", "num_unq_3d"), [(300, 600, 2.0)] * 20)
