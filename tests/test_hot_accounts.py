@@ -7,8 +7,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from lapsewise.functions.dates import date_number
-from lapsewise.queries import features, features_sql
+from lapsewise.operators import cohorts
+from lapsewise.queries import features, features_sql, late_data, late_data_sql
 from lapsewise.runtime import settings
+from lapsewise.sources import batched
 from lapsewise.sources.scratch import materialize
 from tests.support import AS_IF_LARGE, assert_matches_sql, day, write_tables
 
@@ -22,6 +24,7 @@ def hot_dir(tmp_path_factory):
         "user_logs": [(user, date_number(day(n % 97)), 1, 0, n % 2, 0, n % 5, n % 7) for n, user in enumerate(users)],
         "feature_requests": [(n, user, day(30 * n), "") for n, user in enumerate(["a", "shared", None, "b", "shared"])],
         "user_transactions": [(user, 1, 90, 99, 99, 1, 20160101, 20160401, 0) for user in ("shared", "a")],
+        "late_transactions": [("shared", 1, 30, 99, 99, 1, 20151220, 20160120, 0, 1)],
         "churn_labels": [("shared", 0), ("shared", 1), ("a", 0), (None, 1)],
     }
     return write_tables(tmp_path_factory.mktemp("hot"), tables)
@@ -66,3 +69,9 @@ def test_moments(spark, hot_dir):
 def test_unrolled_histories(spark, hot_dir):
     found = _spread_result(spark, features.history_list_explode, hot_dir)
     assert_matches_sql(found, features_sql.UNROLLED_HISTORIES, hot_dir)
+
+
+def test_tagging_retagging_and_compacting_stored_logs(spark, hot_dir, monkeypatch):
+    monkeypatch.setattr(cohorts, "_MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(batched, "_MAX_ROWS_PER_BUCKET", 1_000)
+    assert_matches_sql(_spread_result(spark, late_data.merge_late_logs, hot_dir), late_data_sql.MERGED_LOGS, hot_dir)
