@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsewise.functions.draws import random_order
 from lapsewise.operators.frames import each_of, join_null_safe, stack
 from lapsewise.operators.ordering import number_rows
-from lapsewise.operators.skew import split_keys, unpartitioned
+from lapsewise.operators.skew import hot_join_keys, split_keys, unpartitioned
 from lapsewise.sources.scratch import materialize
 
 _MAX_LISTED_KEYS = 1_000
@@ -16,8 +16,8 @@ _MAX_LISTED_KEYS = 1_000
 
 def restrict_to(frame: DataFrame, cohort: DataFrame, key: str = "msno") -> DataFrame:
     """The rows of `frame` whose key occurs in `cohort`. Null matches nothing."""
-    members = unpartitioned(cohort.select(key).distinct())
-    return unpartitioned(frame.join(members, key, "left_semi").select(*frame.columns))
+    members = _semi_join(frame, cohort, key, hot_join_keys(frame, key), lambda rows, *how: rows.join(*how))
+    return members.select(*frame.columns)
 
 
 def look_up(table: DataFrame, keys: DataFrame, key: str, hot: Sequence = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from lapsewise.functions.dates import date_number
 from lapsewise.operators import cohorts
-from lapsewise.queries import features, features_sql, late_data, late_data_sql
+from lapsewise.queries import features, features_sql, late_data, late_data_sql, observations, observations_sql
 from lapsewise.runtime import settings
 from lapsewise.sources import batched
 from lapsewise.sources.scratch import materialize
@@ -75,3 +75,8 @@ def test_tagging_retagging_and_compacting_stored_logs(spark, hot_dir, monkeypatc
     monkeypatch.setattr(cohorts, "_MAX_LISTED_KEYS", 0)
     monkeypatch.setattr(batched, "_MAX_ROWS_PER_BUCKET", 1_000)
     assert_matches_sql(_spread_result(spark, late_data.merge_late_logs, hot_dir), late_data_sql.MERGED_LOGS, hot_dir)
+
+
+def test_the_logs_of_a_cohort(spark, hot_dir):
+    found = _spread_result(spark, observations.cohort_semi_join, hot_dir)
+    assert_matches_sql(found, observations_sql.LOGS_OF_LABELLED_USERS, hot_dir)
