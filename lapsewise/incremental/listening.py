@@ -11,7 +11,7 @@ from lapsewise.incremental.journal import Journal
 from lapsewise.operators.asof import tag_logs
 from lapsewise.operators.cohorts import look_up
 from lapsewise.operators.frames import stack, with_sql
-from lapsewise.operators.skew import hot_keys, least_hot_rows, over_all_tasks, split_keys
+from lapsewise.operators.skew import hot_join_keys, hot_keys, least_hot_rows, over_all_tasks, split_keys
 from lapsewise.operators.training import LISTENING_FEATURES
 from lapsewise.sources.batched import Batch, MergeTable
 from lapsewise.sources.schemas import PLAY_COUNTS
@@ -50,7 +50,8 @@ class SessionFeatureStore:
         """Add raw logs. A repeated batch changes nothing."""
         if self.table.has(batch):
             return
-        tagged = tag_logs(logs, look_up(self._sessions, logs, "msno")).where("session_id IS NOT NULL")
+        own_sessions = look_up(self._sessions, logs, "msno")
+        tagged = tag_logs(logs, own_sessions, hot=hot_join_keys(logs, "msno")).where("session_id IS NOT NULL")
         arrivals = self._journal.append(batch, tagged.drop("msno", "session_start_date"))
         with working_folder(logs.sparkSession, "summaries") as folder:
             hot = hot_keys(arrivals, "session_id")

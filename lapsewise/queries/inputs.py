@@ -10,6 +10,7 @@ from lapsewise.functions.dates import with_dates
 from lapsewise.operators.asof import tag_logs
 from lapsewise.operators.observations import monthly_observations
 from lapsewise.operators.sessions import sessionize
+from lapsewise.operators.skew import hot_join_keys
 from lapsewise.operators.training import churn_training_table, with_member_attributes
 from lapsewise.plans.preparation import SESSIONS, TAGGED_LOGS, TRAINING_TABLE, quarantine_path
 from lapsewise.plans.study import finished_table, stored_rules
@@ -76,8 +77,9 @@ def stored_tagged_logs_of(spark: SparkSession, data_dir: str, sessions: DataFram
     """The logs by `session_id` in a stored table, since features read them more than once."""
     if table := _of_study(spark, data_dir, TAGGED_LOGS):
         return table
-    logs = on_all_cores(read_table(spark, data_dir, "user_logs"))
-    return materialize(tag_logs(logs, sessions).drop("msno", "session_start_date"), "tagged-logs")
+    logs = read_table(spark, data_dir, "user_logs")
+    tagged = tag_logs(on_all_cores(logs), sessions, hot=hot_join_keys(logs, "msno"))
+    return materialize(tagged.drop("msno", "session_start_date"), "tagged-logs")
 
 
 def training_table_from(sessions: DataFrame, tagged_logs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from py4j.protocol import Py4JJavaError
 
 from lapsewise.functions.dates import date_number
 from lapsewise.operators import cohorts
-from lapsewise.queries import features, features_sql, late_data, late_data_sql, observations, observations_sql
+from lapsewise.queries import features, features_sql, late_data, late_data_sql, observations, observations_sql, survival
 from lapsewise.runtime import settings
 from lapsewise.sources import batched
 from lapsewise.sources.scratch import materialize
-from tests.support import AS_IF_LARGE, assert_matches_sql, day, write_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, day, tuples, write_tables
 
 N_HOT_LOGS = 6_000
 
@@ -80,3 +80,10 @@ def test_tagging_retagging_and_compacting_stored_logs(spark, hot_dir, monkeypatc
 def test_the_logs_of_a_cohort(spark, hot_dir):
     found = _spread_result(spark, observations.cohort_semi_join, hot_dir)
     assert_matches_sql(found, observations_sql.LOGS_OF_LABELLED_USERS, hot_dir)
+
+
+def test_the_survival_training_table(spark, hot_dir):
+    table = _spread_result(spark, survival.survival_training_table, hot_dir)
+    observed = tuples(table.where("msno = 'shared'").select("observation_date", "num_25_sum"))
+    assert len(observed) == 3
+    assert all((total or 0) == sum(day(n % 97) < asked for n in range(N_HOT_LOGS)) for asked, total in observed)
