@@ -87,3 +87,8 @@ def test_the_survival_training_table(spark, hot_dir):
     observed = tuples(table.where("msno = 'shared'").select("observation_date", "num_25_sum"))
     assert len(observed) == 3
     assert all((total or 0) == sum(day(n % 97) < asked for n in range(N_HOT_LOGS)) for asked, total in observed)
+
+
+def test_estimated_distinct_counts(spark, hot_dir):
+    found = _spread_result(spark, features.history_approx_distinct, hot_dir)
+    assert tuples(found.where("request_id = 4")) == [(4, N_HOT_LOGS, 97, 7)]
