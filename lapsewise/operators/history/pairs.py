@@ -120,7 +120,7 @@ class _Window:
         summaries = (F.col(feature.column).alias(name) for name, feature in named.items())
         self.aggregates[run] = self._sorted(F.struct(F.struct(*self._history.order).alias("_order"), *summaries))
         for name, feature in named.items():
-            summary_type = self._history.rows.select(feature.column).schema[0].dataType.toNullable()
+            summary_type = self._history.rows.select(feature.column).schema.toNullable()[0].dataType
             merge = skipping_nulls(feature.operation, summary_type)
             self.first_steps[name] = F.aggregate(F.col(run)[name], F.lit(None).cast(summary_type), merge)
             self.results[feature.name] = finish(F.col(name), feature)

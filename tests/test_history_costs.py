@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.operators import skew
-from lapsewise.operators.history import ByValue, Feature, History, Quantile, attach_history, backfill, features, pairs, rank_search
+from lapsewise.operators.history import (
+    ByValue,
+    Feature,
+    History,
+    Quantile,
+    attach_history,
+    backfill,
+    features,
+    pairs,
+    rank_search,
+)
 from lapsewise.operators.history.sequences import longest_gap, longest_streak, max_drop
 from lapsewise.runtime import settings
 from lapsewise.sources.scratch import materialize
