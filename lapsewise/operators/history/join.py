@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import stack
@@ -24,6 +24,7 @@ from lapsewise.operators.history.spec import (
 )
 from lapsewise.operators.history.trailing import trailing_features
 from lapsewise.operators.ordering import number_rows_of_hot_keys
+from lapsewise.operators.short_keys import can_shorten, short_key
 from lapsewise.operators.skew import large_keys, short_list, split_keys, split_listed, spread_join, unpartitioned
 from lapsewise.sources.scratch import materialize
 
@@ -110,9 +111,18 @@ def _check_names(columns: Sequence[str], features: Sequence[Feature]) -> None:
         raise ValueError(f"more than one column would be named {', '.join(clashes)}")
 
 
-def _locate(main: DataFrame, history: History, key: str, date: str) -> tuple[DataFrame, DataFrame]:
+def _with_short_keys(main: DataFrame, history: History, key: str) -> tuple[History, Column]:
+    """The history and the key of `main`, both with hashes in place of `long_keys` where that is exact."""
+    is_wanted = history.long_keys and history.known_hot_keys is None
+    if not (is_wanted and can_shorten(main.select(key), history.rows.select(history.key))):
+        return history, F.col(key)
+    rows = history.rows.withColumn("_short_key", short_key(history.key))
+    return replace(history, rows=rows, key="_short_key", tie_breakers=history.same_day_order), short_key(key)
+
+
+def _locate(main: DataFrame, history: History, key: Column, date: str) -> tuple[DataFrame, DataFrame]:
     """`main` with its key and date also under the shared names, and the probes among them."""
-    located = main.withColumns({KEY: F.col(key), DAY: history.time_of(main, date)})
+    located = main.withColumns({KEY: key, DAY: history.time_of(main, date)})
     return located, located.select(KEY, DAY).where(f"{KEY} IS NOT NULL AND {DAY} IS NOT NULL").distinct()
 
 
@@ -139,7 +149,8 @@ def attach_history(
     """
     _check_names(main.columns, features)
     features = [_as_ordered(history, feature) or feature for feature in features]
-    located, probes = _locate(main, history, key, date)
+    history, asking_key = _with_short_keys(main, history, key)
+    located, probes = _locate(main, history, asking_key, date)
     joined = _joined(located, _tables_by_key_size(history, probes, features))
     return joined.select(*dict.fromkeys([key, date, *main.columns]), *(feature.name for feature in features))
 
@@ -172,7 +183,7 @@ def unroll_history(main: DataFrame, history: History, columns: Sequence[str], *,
     A row without history comes once, with nulls. This equals exploding 'implode' features side by
     side, but no history is ever held in one array, and a hot key's is not numbered by one task.
     """
-    located, probes = _locate(main, history, key, date)
+    located, probes = _locate(main, history, F.col(key), date)
     order = [DAY, *history.same_day_order]
     rows = history.dated_rows().select(*dict.fromkeys([KEY, *order, *columns]))
 

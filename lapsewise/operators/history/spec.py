@@ -32,6 +32,8 @@ class History:
         mostly_unasked: most rows are expected to be in nobody's history, as when a few users are looked up.
             'ewm_mean' then spends a semi join to drop them before its sort. Results do not change.
         known_hot_keys: the keys that are too large for one task, which spares the scan that finds them.
+        long_keys: the keys are long texts. `attach_history` then spends a scan to make sure that their hashes all
+            differ, and if so shuffles and sorts those. Results do not change. Not used with `known_hot_keys`.
     """
 
     rows: DataFrame
@@ -40,6 +42,7 @@ class History:
     tie_breakers: Sequence[str] | None = None
     mostly_unasked: bool = False
     known_hot_keys: Sequence | None = None
+    long_keys: bool = False
 
     @property
     def same_day_order(self) -> list[str]:

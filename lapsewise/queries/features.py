@@ -46,7 +46,7 @@ def _listening(spark: SparkSession, data_dir: str) -> History:
 
 def _payments(spark: SparkSession, data_dir: str) -> History:
     usable = usable_transactions(read_table(spark, data_dir, "user_transactions"))
-    return History(usable, "msno", "transaction_date", DEFAULT_COLUMNS.same_day_order(usable.columns))
+    return History(usable, "msno", "transaction_date", DEFAULT_COLUMNS.same_day_order(usable.columns), long_keys=True)
 
 
 def _answer_requests(data_dir: str, history: History, wanted: Sequence[Feature]) -> DataFrame:

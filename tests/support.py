@@ -99,7 +99,10 @@ def executed_plan(frame) -> str:
 
 @contextmanager
 def measuring(spark):
-    """Gives a counter that afterwards holds the rows which the block's jobs `read`, `shuffled` and `written`."""
+    """Gives a counter that afterwards holds the rows which the block's jobs `read`, `shuffled` and `written`.
+
+    It also holds their `shuffled_bytes`.
+    """
     context, tag, rows = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -114,3 +117,4 @@ def measuring(spark):
         with suppress(Py4JJavaError):
             stage = inner.statusStore().lastStageAttempt(number)
             rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+            rows.update(shuffled_bytes=stage.shuffleWriteBytes())
