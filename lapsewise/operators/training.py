@@ -32,9 +32,9 @@ LISTENING_FEATURES = features(
 LISTENING_COLUMNS = tuple(feature.name for feature in LISTENING_FEATURES)
 
 
-def listening_history(logs: DataFrame, key: str, mostly_unasked: bool = False) -> History:
+def listening_history(logs: DataFrame, key: str, mostly_unasked: bool = False, long_keys: bool = False) -> History:
     """Logs as a history per `key`. By `session_id`, it starts afresh with each session."""
-    return History(logs, key, "date", PLAY_COUNTS, mostly_unasked)
+    return History(logs, key, "date", PLAY_COUNTS, mostly_unasked, long_keys=long_keys)
 
 
 def with_session_listening(

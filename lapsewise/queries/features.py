@@ -40,8 +40,8 @@ _PLAN_COLUMNS = (
 
 
 def _listening(spark: SparkSession, data_dir: str) -> History:
-    logs = read_table(spark, data_dir, "user_logs")
-    return listening_history(logs.withColumn("finished", F.col("num_100") > 0), "msno", mostly_unasked=True)
+    logs = read_table(spark, data_dir, "user_logs").withColumn("finished", F.col("num_100") > 0)
+    return listening_history(logs, "msno", mostly_unasked=True, long_keys=True)
 
 
 def _payments(spark: SparkSession, data_dir: str) -> History:
