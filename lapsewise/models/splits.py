@@ -6,8 +6,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.text import quoted
-from lapsewise.operators.frames import constants, each_of, with_sql
+from lapsewise.operators.frames import constants, each_of, stack, with_sql
 from lapsewise.operators.ordering import sorted_slices, with_preceding_totals
+from lapsewise.sources.scratch import materialize
+
+# Ranges of values, each 0.2% wide away from zero. All doubles together fill under a million of them.
+_BIN = "rint(signum(value) * log1p(abs(value)) * 512)"
+
+
+def _with_contest(bins: DataFrame) -> DataFrame:
+    """Say of each bin whether it `is_contested`: a threshold inside it might be as good as the best between two bins.
+
+    The gain is convex in the positives and the negatives that go low. So no threshold inside a bin gains more than
+    the best way of sending all or none of its positives, and all or none of its negatives, there.
+    """
+    whole, so_far = "OVER (PARTITION BY number)", "OVER (PARTITION BY number ORDER BY bin)"
+    totals = {}
+    for count in ("n", "positive"):
+        totals[f"{count}_rows"] = f"double(sum({count}) {whole})"
+        totals[f"{count}_null"] = f"sum(nvl2(bin, 0, {count})) {whole}"
+        totals[f"{count}_below"] = f"sum(nvl2(bin, {count}, 0)) {so_far} - {count}"
+
+    def gain(n: str, positive: str, nulls_go_low: int) -> str:
+        n_low = f"(n_below + {n} + {nulls_go_low} * n_null)"
+        excess = f"positive_below + {positive} + {nulls_go_low} * positive_null - {n_low} * positive_rows / n_rows"
+        return f"coalesce(try_divide(pow({excess}, 2), {n_low} * (n_rows - {n_low})), 0)"
+
+    def best_of(*moves: tuple[str, str]) -> str:
+        return f"greatest({', '.join(gain(*move, nulls_go_low) for move in moves for nulls_go_low in (0, 1))})"
+
+    reached = f"max(nvl2(bin, {best_of(('n', 'positive'))}, 0)) {whole}"
+    bound = best_of(("0", "0"), ("positive", "positive"), ("n - positive", "0"), ("n", "positive"))
+    # The margin is far above any rounding error, so that ties are always looked at.
+    is_contested = f"bin IS NOT NULL AND lowest < value AND {bound} * 1.000001 + 1e-12 >= {reached}"
+    return with_sql(with_sql(bins, totals), {"is_contested": is_contested}).drop(*totals)
+
+
+def _histogram(cells: DataFrame) -> DataFrame:
+    """The `n` rows, and the `positive` ones, per feature `number` and range from a `lowest` value up to `value`.
+
+    Wherever the best threshold can lie, the ranges are single values. Only those are shuffled one by one.
+    """
+    binned, tallies = with_sql(cells, {"bin": _BIN}), (F.expr("count(*) n"), F.expr("count_if(label) positive"))
+    bins = binned.groupBy("number", "bin").agg(F.min("value").alias("lowest"), F.max("value").alias("value"), *tallies)
+    bins = materialize(_with_contest(bins), "bins")
+    contested = binned.join(F.broadcast(bins.where("is_contested")), ["number", "bin"], "left_semi")
+    singles = contested.groupBy("number", "value").agg(*tallies).withColumn("lowest", F.col("value"))
+    return stack([singles, bins.where("NOT is_contested").select(*singles.columns)])
 
 
 def best_splits(table: DataFrame, columns: Sequence[str], label: str = "churn") -> DataFrame:
@@ -20,8 +65,7 @@ def best_splits(table: DataFrame, columns: Sequence[str], label: str = "churn")
     """
     values = ", ".join(f"nanvl(double({quoted(name)}), NULL) + 0" for name in columns)
     cells = table.selectExpr(f"boolean({quoted(label)}) AS label", f"posexplode(array({values})) AS (number, value)")
-    counts = cells.where("label IS NOT NULL").groupBy("number", "value")
-    histogram = sorted_slices(counts.agg(F.expr("count(*) n"), F.expr("count_if(label) positive")), ["number", "value"])
+    histogram = sorted_slices(_histogram(cells.where("label IS NOT NULL")), ["number", "value"])
     totals = histogram.groupBy("number").agg(
         F.expr("sum(n) AS n_rows"),
         F.expr("sum(positive) AS positive_rows"),
@@ -40,7 +84,7 @@ def best_splits(table: DataFrame, columns: Sequence[str], label: str = "churn")
     split = f"struct({gain}, -value, null_side, value AS last_low, n_low, n_high, p_low, p_high)"
     best = candidates.groupBy("number").agg(F.expr(f"max({split}) AS best"))
 
-    first_high = F.expr("coalesce(min(if(value > best.last_low, value, NULL)), best.last_low + 1) AS first_high")
+    first_high = F.expr("coalesce(min(if(value > best.last_low, lowest, NULL)), best.last_low + 1) AS first_high")
     thresholds = known.join(F.broadcast(best), "number").groupBy("number", "best").agg(first_high)
     # Between neighbouring floats there is no midway.
     threshold = "coalesce(nullif(best.last_low / 2 + first_high / 2, first_high), best.last_low)"

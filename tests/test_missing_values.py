@@ -10,7 +10,7 @@ from lapsewise.models.classifier import Boosting, fit_churn_model
 from lapsewise.models.splits import best_splits
 from lapsewise.operators.training import LISTENING_COLUMNS
 from lapsewise.queries import models, sessions_sql
-from tests.support import assert_rows, frame_of, sql_result, tuples
+from tests.support import assert_rows, frame_of, measuring, sql_result, tuples
 
 
 def _sides(values, labels, threshold, null_side):
@@ -65,3 +65,18 @@ def test_a_single_split_of_the_churn_model_puts_missing_values_with_their_like(s
     rows = spark.range(1_100).selectExpr("id", "nullif(id % 11, 10) AS x", f"coalesce({churns}, true) AS churn")
     stump = fit_churn_model(rows, ["x"], Boosting(max_iter=1, max_depth=1, tuned=False), key=["id"])
     assert stump.transform(rows).where("(p > 0.5) != churn").isEmpty()
+
+
+def test_only_values_near_the_best_threshold_are_shuffled_one_by_one(spark):
+    draws, n_rows = random.Random(1), 6_000
+
+    def row():
+        x, is_missing = 100 + 20 * draws.random(), draws.random() < 0.1
+        return *([None, None] if is_missing else [x, -x]), draws.random() < (0.6 if is_missing or x > 113.1 else 0.1)
+
+    rows = [row() for _ in range(n_rows)]
+    table = frame_of(spark, rows, "rising double, falling double, churn boolean").coalesce(2)
+    with measuring(spark) as counted:
+        found = best_splits(table, ["rising", "falling"]).toArrow()
+    _assert_best(found, dict(zip(table.columns, zip(*rows))))
+    assert counted["shuffled"] < n_rows
