@@ -28,7 +28,8 @@ from lapsewise.operators.frames import stack, with_sql
 from lapsewise.operators.history.periods import seen_by
 from lapsewise.operators.history.spec import DAY, KEY, Feature, History
 from lapsewise.operators.history.totals import Totals
-from lapsewise.operators.skew import split_keys, unpartitioned
+from lapsewise.operators.packing import Packing
+from lapsewise.operators.skew import over_all_tasks, split_keys, unpartitioned
 
 _HALF_LIVES_PER_ERA = 256
 _LONGEST_ERA = 2**60
@@ -111,7 +112,11 @@ def _timeline(history: History, probes: DataFrame, columns: Sequence[str], total
     if history.mostly_unasked:
         whole = seen_by(whole, probes)
     rows = stack([whole, _edges_of_dates(replace(history, rows=unpartitioned(hot)), columns, totals)])
-    return stack([rows.withColumn("_is_probe", F.lit(False)), probes.withColumn("_is_probe", F.lit(True))])
+    timeline = stack([rows.withColumn("_is_probe", F.lit(False)), probes.withColumn("_is_probe", F.lit(True))])
+    if history.mostly_unasked:
+        return timeline
+    packing = Packing(timeline, [*columns, *history.same_day_order])
+    return packing.unpack(over_all_tasks(packing.pack(timeline), KEY))
 
 
 def _edges_of_dates(history: History, columns: Sequence[str], totals: Totals) -> DataFrame:

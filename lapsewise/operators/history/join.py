@@ -98,6 +98,15 @@ def _joined(rows: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
     return rows
 
 
+def _joined_by_key(rows: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
+    """`_joined` without moving tables that lie by key, which Spark would shuffle again for an equality of dates."""
+    matches = F.expr(f"{KEY} = _its_key AND {DAY} BETWEEN _its_day AND _its_day")
+    for table in tables:
+        answers = table.withColumnsRenamed({KEY: "_its_key", DAY: "_its_day"})
+        rows = rows.join(answers, matches, "left").drop("_its_key", "_its_day")
+    return rows
+
+
 def _as_ordered(history: History, feature: Feature) -> Feature | None:
     """A built-in operation as an `Ordered` one, where its own method would repeat rows or crowd one task."""
     if feature.operation == "ewm_mean" and (feature.last_days or history.time_type != "date"):
@@ -120,14 +129,17 @@ def _with_short_keys(main: DataFrame, history: History, key: str) -> tuple[Histo
     return replace(history, rows=rows, key="_short_key", tie_breakers=history.same_day_order), short_key(key)
 
 
-def _locate(main: DataFrame, history: History, key: Column, date: str) -> tuple[DataFrame, DataFrame]:
+def _locate(
+    main: DataFrame, history: History, key: Column, date: str, few_per_key: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """`main` with its key and date also under the shared names, and the probes among them."""
     located = main.withColumns({KEY: key, DAY: history.time_of(main, date)})
-    return located, located.select(KEY, DAY).where(f"{KEY} IS NOT NULL AND {DAY} IS NOT NULL").distinct()
+    asked = located.select(KEY, DAY).where(f"{KEY} IS NOT NULL AND {DAY} IS NOT NULL")
+    return located, (asked.repartition(KEY) if few_per_key else asked).distinct()
 
 
 def attach_history(
-    main: DataFrame, history: History, features: Sequence[Feature], *, key: str, date: str
+    main: DataFrame, history: History, features: Sequence[Feature], *, key: str, date: str, few_per_key: bool = False
 ) -> DataFrame:
     """Give each row of `main` features of the history rows with its key and a strictly earlier date.
 
@@ -135,6 +147,9 @@ def attach_history(
     history all features are null, counts included. A null key or date has no history. For a feature with
     `last_days`, older rows are no part of the history either.
 
+    `few_per_key` says that `main` has at most some dozens of rows per key, as on a monthly grid. They then travel
+    together to the task that computes their features, which spares a shuffle of those. Results do not change.
+
     Operations skip nulls unless noted:
 
     - sum (0 if all are null), mean, product, min, max, median, mode (the smallest of equally frequent values)
@@ -150,8 +165,8 @@ def attach_history(
     _check_names(main.columns, features)
     features = [_as_ordered(history, feature) or feature for feature in features]
     history, asking_key = _with_short_keys(main, history, key)
-    located, probes = _locate(main, history, asking_key, date)
-    joined = _joined(located, _tables_by_key_size(history, probes, features))
+    located, probes = _locate(main, history, asking_key, date, few_per_key)
+    joined = (_joined_by_key if few_per_key else _joined)(located, _tables_by_key_size(history, probes, features))
     return joined.select(*dict.fromkeys([key, date, *main.columns]), *(feature.name for feature in features))
 
 

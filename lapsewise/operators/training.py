@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import days_between, with_dates
+from lapsewise.functions.text import quoted
+from lapsewise.operators.asof import tag_logs
 from lapsewise.operators.history import History, attach_history, features
 from lapsewise.operators.observations import monthly_observations
+from lapsewise.operators.packing import Packing
+from lapsewise.operators.short_keys import can_shorten, short_key
+from lapsewise.operators.skew import hot_join_keys
 from lapsewise.rules import DEFAULT_RULES
+from lapsewise.sources.layouts import on_all_cores
 from lapsewise.sources.schemas import PLAY_COUNTS
 
 OBSERVATION_KEY = ("session_id", "observation_date")
@@ -32,17 +38,30 @@ LISTENING_FEATURES = features(
 LISTENING_COLUMNS = tuple(feature.name for feature in LISTENING_FEATURES)
 
 
+def logs_by_session(logs: DataFrame, sessions: DataFrame) -> DataFrame:
+    """`tag_logs` for two stored tables, with `session_id` in place of the user, whose id is not shuffled per log."""
+    if can_shorten(logs.select("msno"), sessions.select("msno")):
+        logs, sessions = (rows.withColumn("msno", short_key("msno")) for rows in (logs, sessions))
+    packing = Packing(logs, PLAY_COUNTS)
+    tagged = tag_logs(on_all_cores(packing.pack(logs)), sessions, hot=hot_join_keys(logs, "msno"))
+    return packing.unpack(tagged).select(*map(quoted, logs.drop("msno").columns), "session_id")
+
+
 def listening_history(logs: DataFrame, key: str, mostly_unasked: bool = False, long_keys: bool = False) -> History:
     """Logs as a history per `key`. By `session_id`, it starts afresh with each session."""
     return History(logs, key, "date", PLAY_COUNTS, mostly_unasked, long_keys=long_keys)
 
 
 def with_session_listening(
-    rows: DataFrame, tagged_logs: DataFrame, date: str = "observation_date", mostly_unasked: bool = False
+    rows: DataFrame,
+    tagged_logs: DataFrame,
+    date: str = "observation_date",
+    mostly_unasked: bool = False,
+    few_per_session: bool = False,
 ) -> DataFrame:
     """Add the `LISTENING_COLUMNS` of each row's session, from the logs strictly before its date."""
     history = listening_history(tagged_logs, "session_id", mostly_unasked)
-    return attach_history(rows, history, LISTENING_FEATURES, key="session_id", date=date)
+    return attach_history(rows, history, LISTENING_FEATURES, key="session_id", date=date, few_per_key=few_per_session)
 
 
 def with_member_attributes(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -56,7 +75,7 @@ def churn_training_table(
 ) -> DataFrame:
     """One row per labelled monthly observation: its ids, attributes and listening features, then `churn`."""
     observations = monthly_observations(with_member_attributes(sessions, members), horizon_days)
-    return with_session_listening(observations, tagged_logs).select(
+    return with_session_listening(observations, tagged_logs, few_per_session=True).select(
         "msno", *OBSERVATION_KEY, *SESSION_ATTRIBUTES, *MEMBER_ATTRIBUTES, *LISTENING_COLUMNS, "churn"
     )
 

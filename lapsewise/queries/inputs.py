@@ -7,17 +7,14 @@ read as that study stored them, under its rules, and no raw row is touched.
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.functions.dates import with_dates
-from lapsewise.operators.asof import tag_logs
 from lapsewise.operators.observations import monthly_observations
 from lapsewise.operators.sessions import sessionize
-from lapsewise.operators.skew import hot_join_keys
-from lapsewise.operators.training import churn_training_table, with_member_attributes
+from lapsewise.operators.training import churn_training_table, logs_by_session, with_member_attributes
 from lapsewise.plans.preparation import SESSIONS, TAGGED_LOGS, TRAINING_TABLE, quarantine_path
 from lapsewise.plans.study import finished_table, stored_rules
 from lapsewise.rules import DEFAULT_RULES, StudyRules
 from lapsewise.sources.csv_files import lines_of_unknown_tables
 from lapsewise.sources.csv_parts import write_delivery
-from lapsewise.sources.layouts import on_all_cores
 from lapsewise.sources.schemas import CSV_TABLES
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import read_table, write_table
@@ -77,9 +74,7 @@ def stored_tagged_logs_of(spark: SparkSession, data_dir: str, sessions: DataFram
     """The logs by `session_id` in a stored table, since features read them more than once."""
     if table := _of_study(spark, data_dir, TAGGED_LOGS):
         return table
-    logs = read_table(spark, data_dir, "user_logs")
-    tagged = tag_logs(on_all_cores(logs), sessions, hot=hot_join_keys(logs, "msno"))
-    return materialize(tagged.drop("msno", "session_start_date"), "tagged-logs")
+    return materialize(logs_by_session(read_table(spark, data_dir, "user_logs"), sessions), "tagged-logs")
 
 
 def training_table_from(sessions: DataFrame, tagged_logs: DataFrame, data_dir: str) -> DataFrame:
