@@ -56,5 +56,5 @@ class TrainingStore:
         affected = self.read().join(earliest, "session_id").where("earliest < observation_date")
         with working_folder(logs.sparkSession, "stale") as folder:
             stale = write_table(affected.drop("earliest", _N_LATE_LOGS.name, *LISTENING_COLUMNS), f"{folder}/rows")
-            fresh = attach_history(stale, history, wanted, key="session_id", date="observation_date")
+            fresh = attach_history(stale, history, wanted, key="session_id", date="observation_date", few_per_key=True)
             self.table.upsert(batch, fresh, OBSERVATION_KEY, covers)
