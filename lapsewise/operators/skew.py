@@ -21,6 +21,9 @@ _SIGHTINGS_OF_A_HOT_KEY = 50
 _TIMES_HOT_FOR_A_JOIN = 10
 _PARTS_OF_A_HOT_KEY = 64
 
+# A key that is not hot holds at most a thousandth of the rows, so among up to this many tasks it overloads none.
+_MOST_EVEN_TASKS = 1_000
+
 # This many keys take some 30 MB in a broadcast table.
 _MOST_LISTED_KEYS = 200_000
 
@@ -66,6 +69,8 @@ def spread_join(
     """An inner or left join `on` a condition that needs the two sides' `keys` to be equal.
 
     The `rows` of a `hot` key are dealt to many tasks `by` a column, and those of the `other` side go to each of them.
+    The tasks are then even, and Spark is kept from merging them: it would go by their compressed size, which for
+    narrow rows is a tenth of what their sort holds.
     """
     if not hot:
         return rows.join(other, on, how)
@@ -73,6 +78,8 @@ def spread_join(
     dealt = rows.withColumn("_part", F.when(is_hot, F.pmod(F.hash(by), F.lit(_PARTS_OF_A_HOT_KEY))).otherwise(0))
     parts = F.sequence(F.lit(0), F.when(meets_hot, _PARTS_OF_A_HOT_KEY - 1).otherwise(0))
     repeated = other.withColumn("_for_part", F.explode(parts))
+    if _n_shuffle_tasks(rows) <= _MOST_EVEN_TASKS:
+        repeated = over_all_tasks(repeated, keys[1], "_for_part")
     return dealt.join(repeated, on & F.expr("_part = _for_part"), how).drop("_part", "_for_part")
 
 
@@ -119,4 +126,8 @@ def unpartitioned(frame: DataFrame) -> DataFrame:
 
 def over_all_tasks(frame: DataFrame, *key: str) -> DataFrame:
     """Shuffle rows that are small but costly by `key`, into partitions that Spark does not merge for being small."""
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return frame.repartition(_n_shuffle_tasks(frame), *key)
+
+
+def _n_shuffle_tasks(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -30,12 +30,12 @@ def hot_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("hot"), tables)
 
 
-def _spread_result(spark, query, data_dir):
+def _spread_result(spark, query, data_dir, chosen=AS_IF_LARGE):
     """A query's rows, once it is checked that no task took half of the hot account's logs from a shuffle."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
-        with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "8"}):
+        with settings(spark, chosen | {"spark.sql.shuffle.partitions": "8"}):
             result = materialize(query(spark, data_dir))
     finally:
         context.removeJobTag(tag)
@@ -92,3 +92,9 @@ def test_the_survival_training_table(spark, hot_dir):
 def test_estimated_distinct_counts(spark, hot_dir):
     found = _spread_result(spark, features.history_approx_distinct, hot_dir)
     assert tuples(found.where("request_id = 4")) == [(4, N_HOT_LOGS, 97, 7)]
+
+
+def test_tasks_are_not_merged_because_their_logs_compress_well(spark, hot_dir):
+    merging = AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    found = _spread_result(spark, features.history_approx_distinct, hot_dir, merging)
+    assert tuples(found.where("request_id = 4")) == [(4, N_HOT_LOGS, 97, 7)]
