@@ -17,6 +17,7 @@ from lapsewise.runtime import run_concurrently
 from lapsewise.sources.csv_files import convert_lines, convert_records, read_lines
 from lapsewise.sources.csv_parts import csv_path
 from lapsewise.sources.csv_records import steady_splits
+from lapsewise.sources.files import listing_in_few_tasks
 from lapsewise.sources.layouts import DEFAULT_LAYOUT, KeyedLayout
 from lapsewise.sources.schemas import CSV_TABLES, DATE_NUMBER_COLUMNS
 from lapsewise.sources.tables import table_path, write_table
@@ -47,7 +48,7 @@ def convert_delivery(
             return convert_records(spark, path, schema, *targets, strict)
         return convert_lines(read_lines(spark, path), schema, *targets, strict)
 
-    with steady_splits(spark):
+    with steady_splits(spark), listing_in_few_tasks(spark):
         return dict(zip(CSV_TABLES, run_concurrently(spark, convert, CSV_TABLES)))
 
 

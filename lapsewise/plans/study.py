@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,7 @@ def finished_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     path, pending, seen = table_path(folder, table), [_read_receipt(spark, folder, table)], set()
     if not pending[0]:
         raise UnfinishedTableError(f"{path} is not finished; run the stage that writes it")
+    listed = cache(partial(fingerprint, spark))
     while pending:
         receipt = pending.pop()
         if "build" not in receipt:
@@ -54,7 +56,7 @@ def finished_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
         upstream = {name: _read_receipt(spark, folder, name) for name in receipt["upstream"]}
         changed = [name for name, build in receipt["upstream"].items() if upstream[name].get("build") != build]
         raw = receipt["input_paths"]
-        if raw and all(Location(spark, file).exists() for file in raw) and fingerprint(spark, raw) != receipt["inputs"]:
+        if raw and all(Location(spark, file).exists() for file in raw) and listed(tuple(raw)) != receipt["inputs"]:
             changed += raw
         if changed:
             raise StaleTableError(f"{path} was built before {' or '.join(changed)} changed; run the study again")

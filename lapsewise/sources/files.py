@@ -3,15 +3,24 @@
 import json
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from lapsewise.runtime import settings
+
+
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, Spark lists many folders in a task per core, and not in a task per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)})
+
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
     """A number that changes whenever a data file under `paths` does. Only listings are read."""
-    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    with listing_in_few_tasks(spark):
+        files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
     return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 

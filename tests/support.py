@@ -101,7 +101,7 @@ def executed_plan(frame) -> str:
 def measuring(spark):
     """Gives a counter that afterwards holds the rows which the block's jobs `read`, `shuffled` and `written`.
 
-    It also holds their `shuffled_bytes`.
+    It also holds their `shuffled_bytes` and their number of `tasks`.
     """
     context, tag, rows = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
@@ -117,4 +117,4 @@ def measuring(spark):
         with suppress(Py4JJavaError):
             stage = inner.statusStore().lastStageAttempt(number)
             rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
-            rows.update(shuffled_bytes=stage.shuffleWriteBytes())
+            rows.update(shuffled_bytes=stage.shuffleWriteBytes(), tasks=stage.numCompleteTasks())

@@ -10,8 +10,9 @@ from lapsewise.models.classifier import Boosting
 from lapsewise.plans.study import StaleTableError, Study, finished_table
 from lapsewise.queries import inputs_sql, models, observations, reports, sessions, sessions_sql
 from lapsewise.rules import StudyRules
+from lapsewise.sources.files import Location, fingerprint
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_rows, tuples, write_tables
+from tests.support import assert_matches_sql, assert_rows, measuring, tuples, write_tables
 
 FEW_TREES = Boosting(max_iter=2, max_depth=2, tuned=False)
 
@@ -69,3 +70,18 @@ def test_a_table_is_refused_once_its_rules_or_inputs_have_changed(spark, tmp_pat
     write_tables(tmp_path / "input", {**tables, "user_logs": tables["user_logs"][:99]})
     with pytest.raises(StaleTableError, match="input/.*changed"):
         reports.churn_by_segment(spark, folder)
+
+
+def test_a_delivery_of_many_folders_is_checked_once_and_in_few_tasks(spark, tmp_path):
+    n_files, raw = 40 + 4 * spark.sparkContext.defaultParallelism, [f"{tmp_path}/delivery"]
+    for number in range(n_files):
+        (tmp_path / "delivery" / str(number)).mkdir(parents=True)
+        (tmp_path / "delivery" / str(number) / "t.csv").write_text("id\n")
+    converted = {"build": "1", "upstream": {}, "input_paths": raw, "inputs": fingerprint(spark, raw)}
+    joined = {"build": "2", "upstream": {"left": "1", "right": "1"}, "input_paths": [], "inputs": None}
+    for name, receipt in {"left": converted, "right": converted, "joined": joined}.items():
+        spark.range(1).write.parquet(f"{tmp_path}/{name}.parquet")
+        Location(spark, f"{tmp_path}/{name}.parquet/_FINISHED.json").write_json(receipt)
+    with measuring(spark) as counted:
+        finished_table(spark, str(tmp_path), "joined")
+    assert counted["read"] == n_files and counted["tasks"] < n_files
