@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lapsewise.functions.dates import with_dates
+from lapsewise.functions.dates import month_of, with_dates
 from lapsewise.functions.numbers import sum_or_zero
-from lapsewise.operators.frames import stack
+from lapsewise.operators.frames import stack, with_sql
 from lapsewise.operators.metrics import is_usable_score, squared_error
 from lapsewise.sources.batched import MergeTable
 from lapsewise.sources.schemas import LOGS, SCORES
@@ -16,19 +16,28 @@ from lapsewise.streaming.inbox import COMPACT_EVERY, InboxJob, batch_by_batch
 
 SCORE_GROUP = ("model_name", "cutoff_date", "observation_date")
 
+# The batch's time, followed by the number of its zero bits (Berger, 1961). No such mark has all the bits of another,
+# so a bitwise OR of marks equals one of them only if all are the same, even if the clock was set back in between.
+_BATCH_MARK = "shiftleft(unix_millis(current_timestamp()), 7) | bit_count(~unix_millis(current_timestamp()))"
+
 
 def plays_and_listeners(logs: DataFrame) -> DataFrame:
-    """A stream of each log's plays, and of a row per listener and day that says whether the batch is their first.
+    """A stream of each log's plays, and of a row for each listener and day that no earlier batch had.
 
-    Invalid and missing dates share a null date. The state holds a key per listener and day, which an `InboxJob`
-    keeps on disk. It is an aggregation and not `dropDuplicates`, so a shared account's logs are combined before
-    the shuffle instead of meeting in one task.
+    Invalid and missing dates share a null date. The state holds a key per listener and month, with the marks of the
+    batches that had each day, and an `InboxJob` keeps it on disk. It is an aggregation and not `dropDuplicates`, so a
+    shared account's logs are combined before the shuffle instead of meeting in one task.
     """
     dated = with_dates(logs, "date")
     plays = dated.select("date", "num_100", "num_unq", F.lit(1).alias("log"))
-    sightings = dated.where(F.col("msno").isNotNull()).withColumn("batch_time", F.current_timestamp())
-    listeners = sightings.groupBy("date", "msno").agg(F.expr("min(batch_time) = max(batch_time) AS is_new_listener"))
-    return stack([plays, listeners.drop("msno")])
+    sightings = with_sql(dated.where("msno IS NOT NULL"), {"day": "coalesce(day(date), 1)", "mark": _BATCH_MARK})
+    marks = ", ".join(f"bit_or(if(day = {day}, mark, 0))" for day in range(1, 32))
+    months = sightings.groupBy("msno", month_of("date")).agg(
+        F.min("date").alias("first_date"), F.expr(f"array({marks}) AS marks")
+    )
+    days = months.selectExpr("first_date", "posexplode(slice(marks, coalesce(day(first_date), 1), 31)) AS (step, mark)")
+    new = days.where(f"mark = ({_BATCH_MARK})")
+    return stack([plays, new.selectExpr("first_date + step AS date", "true AS is_new_listener")])
 
 
 def changed_days(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:

@@ -6,7 +6,7 @@ from lapsewise.incremental.listening import SessionFeatureStore
 from lapsewise.operators.asof import tag_logs
 from lapsewise.sources.schemas import PLAY_COUNTS, REQUESTS
 from lapsewise.sources.scratch import materialize
-from lapsewise.streaming import jobs
+from lapsewise.streaming import jobs, monitors
 from tests.support import assert_rows, day, frame_of, measuring
 
 N_LOGS = 6_000
@@ -42,3 +42,15 @@ def test_session_features_shuffle_each_tagged_log_once(spark, sessions, logs, tm
         store.apply(1, logs.where("date = 20160101"))
     assert rows["shuffled"] < 1.2 * N_LOGS
     assert_rows(store.read().select("n_logs", "num_unq_sum", "num_unq_3d"), [(300, 600, 2.0)] * 20)
+
+
+def test_daily_activity_keeps_one_state_row_per_listener_and_month(spark, logs, tmp_path):
+    job, inbox = monitors.activity_monitor(spark, f"{tmp_path}/job"), f"{tmp_path}/inbox"
+    for delivery in (logs.where("date % 2 = 0"), logs):
+        delivery.write.parquet(inbox, "append")
+        query = job.start(inbox)
+        query.awaitTermination()
+    expected = [(day(n), 20 if day(n).day % 2 else 40, 20) for n in range(300)]
+    assert_rows(job.result().select("date", "n_logs", "n_users"), expected)
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 20 * 10 and state["customMetrics"]["rocksdbTotalBytesWrittenByFlush"] > 0
