@@ -19,6 +19,8 @@ from lapsewise.llm.toxicity import ToxicityModel
 from lapsewise.llm.vocabularies import TextEncoder, vocabulary_path
 from lapsewise.llm.whitening import DistinctVectors, Whitening
 from lapsewise.llm.word_bpe import WordPairCodec
+from lapsewise.llm.workers import SMALL_BATCHES
+from lapsewise.runtime import settings
 from lapsewise.sources.scratch import materialize, output_folder
 from lapsewise.sources.tables import table_path
 
@@ -192,12 +194,14 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     aligner = TokenAligner(*(ByteTokenizer.load(vocabulary_path(name, tokenizer_dir)) for name in files))
     sizes = ("n_a", "n_b", "n_groups")
     aligned = aligner.align(read_documents(spark, data_dir), [*sizes, "links", "groups"])
-    stored = materialize(aligned.select("doc_id", *sizes, "links", F.sha2("groups", 256).alias("digest")), "links")
-    return with_link_support(stored, link_counts(stored)).selectExpr(
-        "doc_id",
-        *sizes,
-        "bigint(size(links)) AS n_links",
-        "n_best",
-        "count_sum",
-        "if(n_groups > 0, digest, '') AS groups_sha256",
-    )
+    with settings(spark, SMALL_BATCHES):
+        stored = materialize(aligned.select("doc_id", *sizes, "links", F.sha2("groups", 256).alias("digest")), "links")
+        rated = with_link_support(stored, link_counts(stored)).selectExpr(
+            "doc_id",
+            *sizes,
+            "bigint(size(links)) AS n_links",
+            "n_best",
+            "count_sum",
+            "if(n_groups > 0, digest, '') AS groups_sha256",
+        )
+        return materialize(rated, "alignment")

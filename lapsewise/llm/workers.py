@@ -15,6 +15,13 @@ from lapsewise.sources.shipping import ship_library
 
 BLOCK_BYTES = 2**18
 
+# For rows with a number per token. Spark's usual batches of thousands of them take tens of megabytes in each of the
+# Parquet reader, the Arrow writer and the Python worker.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**21),
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
+
 
 def utf8(text: str = "text") -> Column:
     """The bytes of a text column, and none for null."""

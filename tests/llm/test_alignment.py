@@ -16,6 +16,7 @@ from lapsewise.llm import byte_tokenizers, merge_path, queries
 from lapsewise.llm.alignment import COLUMNS, TokenAligner, carry_to_b, link_counts, with_link_support
 from lapsewise.llm.byte_tokenizers import ByteTokenizer
 from lapsewise.llm.vocabularies import vocabulary_path
+from lapsewise.runtime import settings
 from tests.llm.corpora import ODD_ROWS, assert_extends, documents, prose, scrambled_texts, stored, write_corpus
 from tests.support import assert_rows, executed_plan, frame_of, tuples
 
@@ -185,3 +186,19 @@ def test_the_job_on_odd_rows(spark, by_hand, tmp_path, rows):
 def test_the_job_on_the_sample(spark, by_hand, sample_dir):
     expected = by_hand.report(stored(sample_dir, "documents", "text").items())
     assert Counter(tuples(queries.tokenizer_alignment(spark, sample_dir))) == expected
+
+
+def test_the_job_hands_links_to_python_in_small_batches(spark, tmp_path, monkeypatch):
+    @F.arrow_udf("long")
+    def batch_bytes(links: pa.Array) -> pa.Array:
+        return pa.array([links.nbytes] * len(links), pa.int64())
+
+    def measured(aligned, counts):
+        return aligned.withColumns({"n_best": F.lit(0), "count_sum": batch_bytes("links")})
+
+    monkeypatch.setattr(queries, "with_link_support", measured)
+    rows = [(number, "one two three " * 1_000, None) for number in range(500)]
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        found = queries.tokenizer_alignment(spark, write_corpus(tmp_path, rows))
+        n_links, largest = found.agg(F.sum("n_links"), F.max("count_sum")).first()
+    assert 8 * n_links > 2**23 > 2**22 > largest
