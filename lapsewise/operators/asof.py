@@ -15,14 +15,16 @@ _SPANS_PER_PAGE = 32
 _COVERS_DAY = "({0}_from IS NULL OR {0}_from <= _on) AND ({0}_until IS NULL OR _on IS NULL OR _on < {0}_until)"
 
 
-def join_spans(rows: DataFrame, spans: DataFrame, *, key: str, date: str, hot: Sequence = ()) -> DataFrame:
+def join_spans(
+    rows: DataFrame, spans: DataFrame, *, key: str, date: str, hot: Sequence = (), n_rows: int = 0
+) -> DataFrame:
     """Give each row the `_span_no` and `_value` of the span of its key that covers its date, or nulls.
 
     The spans of a `_span_key` are adjacent ranges of days, `_from` included and `_until` not, numbered
     in order by `_span_no`. They are packed into pages, and a row is compared with its key's pages and
     then with the spans of one page: some 60 comparisons even for a key that changes daily for two years.
     `rows` only goes through the outer side of an equi-join, which Spark never broadcasts and can split.
-    Those of the `hot` keys are spread over its tasks by date.
+    Those of the `hot` keys are spread over its tasks by date. `n_rows` sizes those tasks, as for `spread_join`.
     """
     pages = spans.groupBy("_span_key", F.expr(f"_span_no div {_SPANS_PER_PAGE} AS _page_no")).agg(
         F.expr("min_by(_from, _span_no) AS _page_from"),
@@ -30,8 +32,8 @@ def join_spans(rows: DataFrame, spans: DataFrame, *, key: str, date: str, hot: S
         F.expr("collect_list(struct(_span_no, _from, _until, _value)) AS _page"),
     )
     on_page = F.expr(f"{quoted(key)} = _span_key AND {_COVERS_DAY.format('_page')}")
-    dated = rows.selectExpr("*", f"{quoted(date)} AS _on")
-    paged = spread_join(dated, unpartitioned(pages), on_page, "left", keys=(key, "_span_key"), hot=hot, by="_on")
+    dated, keys = rows.selectExpr("*", f"{quoted(date)} AS _on"), (key, "_span_key")
+    paged = spread_join(dated, unpartitioned(pages), on_page, "left", keys=keys, hot=hot, by="_on", n_rows=n_rows)
     covering = paged.selectExpr("*", "inline_outer(_page)").where(_COVERS_DAY.format(""))
     return covering.drop("_on", "_from", "_until", *pages.columns)
 

@@ -26,11 +26,11 @@ def seen_by(rows: DataFrame, probes: DataFrame) -> DataFrame:
 
 def rows_by_period(history: History, probes: DataFrame) -> DataFrame:
     """History rows with `DAY` moved to the first probe that sees them. Rows that none sees are gone."""
-    return in_periods(history.dated_rows(), probes, F.lit(True), history.keys_to_spread())
+    return in_periods(history.dated_rows(), probes, F.lit(True), history)
 
 
-def in_periods(rows: DataFrame, ends: DataFrame, is_wanted: Column, hot: list) -> DataFrame:
-    """`rows` with `DAY` moved to the first of their key's `ends` after it, if there is one and it `is_wanted`."""
+def in_periods(rows: DataFrame, ends: DataFrame, is_wanted: Column, history: History) -> DataFrame:
+    """A history's `rows` with `DAY` moved to their key's next of the `ends`, if there is one and it `is_wanted`."""
     by_day = Window.partitionBy(KEY).orderBy(DAY)
     periods = ends.select(
         F.col(KEY).alias("_span_key"),
@@ -39,7 +39,8 @@ def in_periods(rows: DataFrame, ends: DataFrame, is_wanted: Column, hot: list) -
         F.col(DAY).alias("_until"),
         F.when(is_wanted, F.col(DAY)).alias("_value"),
     )
-    placed = join_spans(rows, periods, key=KEY, date=DAY, hot=hot).where("_value IS NOT NULL")
+    hot, n_rows = history.keys_to_spread(), history.rows_to_spread()
+    placed = join_spans(rows, periods, key=KEY, date=DAY, hot=hot, n_rows=n_rows).where("_value IS NOT NULL")
     return unpartitioned(placed.drop(DAY, "_span_no").withColumnRenamed("_value", DAY))
 
 

@@ -49,7 +49,7 @@ def ordered_aggregates_of_windows(
     span = last_days * history.ticks_per_day
     cuts = materialize(_cuts(probes, history.tick(DAY), span), "cuts")
     dated = history.dated_rows().withColumn(DAY, history.tick(DAY))
-    placed = in_periods(dated, cuts, F.col("_is_seen"), history.keys_to_spread())
+    placed = in_periods(dated, cuts, F.col("_is_seen"), history)
     rows, merges = _row_summaries(placed, history, features)
 
     def both(earlier: str, later: str) -> Column:

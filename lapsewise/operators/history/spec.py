@@ -83,6 +83,10 @@ class History:
         """The keys whose rows must not even meet in one task of a join."""
         return hot_join_keys(self.rows, self.key) if self.known_hot_keys is None else list(self.known_hot_keys)
 
+    def rows_to_spread(self) -> int:
+        """The number of rows by which to size a join's tasks. With `known_hot_keys` that scan is spared too: 0."""
+        return self.rows.count() if self.known_hot_keys is None else 0
+
     def time_of(self, frame: DataFrame, name: str) -> Column:
         """A date column of this or a main table, as the `time_type`."""
         parsed = parse_date_number(name) if is_integer_column(frame, name) else F.col(name)

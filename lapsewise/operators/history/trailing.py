@@ -98,7 +98,8 @@ def _placed_rows(history: History, probes: DataFrame, lengths: set[int]) -> Data
         F.when(_is_seen(max(lengths)), F.struct(F.col("_until").alias("_stretch"), *places)).alias("_value"),
     )
     dated = history.dated_rows().withColumn("_tick", history.tick(DAY))
-    placed = join_spans(dated, materialize(stretches, "stretches"), key=KEY, date="_tick", hot=history.keys_to_spread())
+    hot, n_rows = history.keys_to_spread(), history.rows_to_spread()
+    placed = join_spans(dated, materialize(stretches, "stretches"), key=KEY, date="_tick", hot=hot, n_rows=n_rows)
     return unpartitioned(placed.where("_value IS NOT NULL").select("*", "_value.*").drop("_tick", "_span_no", "_value"))
 
 

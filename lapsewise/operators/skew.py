@@ -5,6 +5,7 @@ of one key compress well. So the hottest keys are spread over the tasks of a joi
 window, so there the hot keys are set aside and reduced first.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -24,6 +25,9 @@ _PARTS_OF_A_HOT_KEY = 64
 # A key that is not hot holds at most a thousandth of the rows, so among up to this many tasks it overloads none.
 _MOST_EVEN_TASKS = 1_000
 
+# A join's sort holds this many narrow rows in some 50 MB.
+_ROWS_PER_TASK = 500_000
+
 # This many keys take some 30 MB in a broadcast table.
 _MOST_LISTED_KEYS = 200_000
 
@@ -64,22 +68,33 @@ def hot_join_keys(frame: DataFrame, key: str) -> list:
 
 
 def spread_join(
-    rows: DataFrame, other: DataFrame, on: Column, how: str, *, keys: tuple[str, str], hot: Sequence, by: str
+    rows: DataFrame,
+    other: DataFrame,
+    on: Column,
+    how: str,
+    *,
+    keys: tuple[str, str],
+    hot: Sequence,
+    by: str,
+    n_rows: int = 0,
 ) -> DataFrame:
     """An inner or left join `on` a condition that needs the two sides' `keys` to be equal.
 
     The `rows` of a `hot` key are dealt to many tasks `by` a column, and those of the `other` side go to each of them.
     The tasks are then even, and Spark is kept from merging them: it would go by their compressed size, which for
-    narrow rows is a tenth of what their sort holds.
+    narrow rows is a tenth of what their sort holds. Given `n_rows`, the number of `rows`, there are enough tasks for
+    each to hold its share in memory, with or without hot keys.
     """
+    keeps_tasks = _n_shuffle_tasks(rows) <= _MOST_EVEN_TASKS
     if not hot:
-        return rows.join(other, on, how)
+        is_large = keeps_tasks and n_rows > _ROWS_PER_TASK
+        return rows.join(over_all_tasks(other, keys[1], n_rows=n_rows) if is_large else other, on, how)
     is_hot, meets_hot = (F.col(key).isin(list(hot)) for key in keys)
     dealt = rows.withColumn("_part", F.when(is_hot, F.pmod(F.hash(by), F.lit(_PARTS_OF_A_HOT_KEY))).otherwise(0))
     parts = F.sequence(F.lit(0), F.when(meets_hot, _PARTS_OF_A_HOT_KEY - 1).otherwise(0))
     repeated = other.withColumn("_for_part", F.explode(parts))
-    if _n_shuffle_tasks(rows) <= _MOST_EVEN_TASKS:
-        repeated = over_all_tasks(repeated, keys[1], "_for_part")
+    if keeps_tasks:
+        repeated = over_all_tasks(repeated, keys[1], "_for_part", n_rows=n_rows)
     return dealt.join(repeated, on & F.expr("_part = _for_part"), how).drop("_part", "_for_part")
 
 
@@ -124,9 +139,12 @@ def unpartitioned(frame: DataFrame) -> DataFrame:
     return frame.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 
 
-def over_all_tasks(frame: DataFrame, *key: str) -> DataFrame:
-    """Shuffle rows that are small but costly by `key`, into partitions that Spark does not merge for being small."""
-    return frame.repartition(_n_shuffle_tasks(frame), *key)
+def over_all_tasks(frame: DataFrame, *key: str, n_rows: int = 0) -> DataFrame:
+    """Shuffle rows that are small but costly by `key`, into partitions that Spark does not merge for being small.
+
+    If those are to sort `n_rows` rows in all, their number grows with that, beyond the session's shuffle partitions.
+    """
+    return frame.repartition(max(_n_shuffle_tasks(frame), math.ceil(n_rows / _ROWS_PER_TASK)), *key)
 
 
 def _n_shuffle_tasks(frame: DataFrame) -> int:

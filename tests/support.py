@@ -118,3 +118,22 @@ def measuring(spark):
             stage = inner.statusStore().lastStageAttempt(number)
             rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
             rows.update(shuffled_bytes=stage.shuffleWriteBytes(), tasks=stage.numCompleteTasks())
+
+
+def most_rows_into_a_task(spark, job):
+    """What `job` returns, and the most rows that one of its tasks took from shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        result = job()
+    finally:
+        context.removeJobTag(tag)
+    inner, rows_by_task = context._jsc.sc(), []
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    for stage in {number for found in jobs for number in found.stageIds}:
+        with suppress(Py4JJavaError):
+            tasks = inner.statusStore().taskList(stage, 0, 1_000)
+            metrics = (tasks.apply(number).taskMetrics().get() for number in range(tasks.size()))
+            rows_by_task += [task.shuffleReadMetrics().recordsRead() for task in metrics]
+    return result, max(rows_by_task)
