@@ -33,3 +33,7 @@ def _assert_small_tasks(spark, monkeypatch, query, sql, data_dir):
 def test_counts_and_extremes(spark, monkeypatch, even_dir):
     query, sql = features.history_counts_extremes, features_sql.COUNTS_AND_EXTREMES
     _assert_small_tasks(spark, monkeypatch, query, sql, even_dir)
+
+
+def test_moments(spark, monkeypatch, even_dir):
+    _assert_small_tasks(spark, monkeypatch, features.history_moments, features_sql.MOMENTS, even_dir)
