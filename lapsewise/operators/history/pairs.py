@@ -56,7 +56,8 @@ def busy_keys(history: History, probes: DataFrame, features: Sequence[Feature])
 
 def paired_features(history: History, probes: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """The `suited` features, for each probe that sees any row."""
-    history, features = with_named_inputs(replace(history, rows=over_all_tasks(history.rows, history.key)), features)
+    by_key = over_all_tasks(history.rows, history.key, n_rows=history.rows_to_spread())
+    history, features = with_named_inputs(replace(history, rows=by_key), features)
     age = history.tick(DAY) - history.tick("_dated")
     pairs = history.dated_rows().withColumnRenamed(DAY, "_dated").join(probes, KEY)
     lengths = dict.fromkeys(feature.last_days for feature in features)

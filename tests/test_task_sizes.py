@@ -37,3 +37,7 @@ def test_counts_and_extremes(spark, monkeypatch, even_dir):
 
 def test_moments(spark, monkeypatch, even_dir):
     _assert_small_tasks(spark, monkeypatch, features.history_moments, features_sql.MOMENTS, even_dir)
+
+
+def test_the_callers_aggregates(spark, monkeypatch, even_dir):
+    _assert_small_tasks(spark, monkeypatch, features.history_custom_aggregate, features_sql.LISTENING_HABITS, even_dir)
