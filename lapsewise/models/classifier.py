@@ -320,8 +320,13 @@ def out_of_fold_scores(
     """Put each key in a random `fold`, and add `p` from a model fitted on the other folds."""
     folded = materialize(rows.withColumn("fold", random_below(n_folds, boosting.seed, key) + 1), "folds")
 
+    def prepare(fold: int) -> TrainingSet | None:
+        return TrainingSet.prepare(folded.where(F.col("fold") != fold), columns, key=[key], label=label)
+
     def score_fold(fold: int) -> DataFrame:
-        model = fit_churn_model(folded.where(F.col("fold") != fold), columns, boosting, key=[key], label=label)
-        return materialize(score_with(model, folded.where(F.col("fold") == fold)), "scores")
+        return materialize(score_with(models.get(fold), folded.where(F.col("fold") == fold)), "scores")
 
-    return stack(run_concurrently(rows.sparkSession, score_fold, range(1, n_folds + 1)))
+    spark, folds = rows.sparkSession, range(1, n_folds + 1)
+    sets = {fold: prepared for fold, prepared in zip(folds, run_concurrently(spark, prepare, folds)) if prepared}
+    models = dict(zip(sets, fit_together([(prepared, boosting) for prepared in sets.values()])))
+    return stack(run_concurrently(spark, score_fold, folds))

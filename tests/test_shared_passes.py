@@ -38,3 +38,12 @@ def test_all_trials_and_folds_take_the_passes_of_one_fit(observations):
         is_training = observations.observation_date <= fold.cutoff
         alone = fit_churn_model(observations.where(is_training), INPUTS, settings[fold.trial_no - 1])
         assert_rows(fold.scored, alone.transform(observations.where(~is_training)))
+
+
+def test_random_folds_are_tuned_and_fitted_in_shared_passes(observations):
+    boosting, options = Boosting(0.5, 3, 2), {"key": "session_id", "label": "churn"}
+    scored, n_passes = _with_passes(lambda: out_of_fold_scores(observations, INPUTS, boosting=boosting, **options))
+    assert 0 < n_passes <= (3 * 2 + 1) + 3 * 2
+    rows = scored.drop("p")
+    alone = fit_churn_model(rows.where("fold != 2"), INPUTS, boosting, key=["session_id"])
+    assert_rows(scored.where("fold = 2"), alone.transform(rows.where("fold = 2")))
