@@ -83,12 +83,14 @@ def spread_join(
     The `rows` of a `hot` key are dealt to many tasks `by` a column, and those of the `other` side go to each of them.
     The tasks are then even, and Spark is kept from merging them: it would go by their compressed size, which for
     narrow rows is a tenth of what their sort holds. Given `n_rows`, the number of `rows`, there are enough tasks for
-    each to hold its share in memory, with or without hot keys.
+    each to hold its share in memory, with or without hot keys. Many rows are then never joined by a broadcast, with
+    which every task would hold all of `other`, and an aggregate after the join nearly all keys.
     """
-    keeps_tasks = _n_shuffle_tasks(rows) <= _MOST_EVEN_TASKS
+    keeps_tasks, is_large = _n_shuffle_tasks(rows) <= _MOST_EVEN_TASKS, n_rows > _ROWS_PER_TASK
+    if is_large:
+        other = other.hint("merge")
     if not hot:
-        is_large = keeps_tasks and n_rows > _ROWS_PER_TASK
-        return rows.join(over_all_tasks(other, keys[1], n_rows=n_rows) if is_large else other, on, how)
+        return rows.join(over_all_tasks(other, keys[1], n_rows=n_rows) if keeps_tasks and is_large else other, on, how)
     is_hot, meets_hot = (F.col(key).isin(list(hot)) for key in keys)
     dealt = rows.withColumn("_part", F.when(is_hot, F.pmod(F.hash(by), F.lit(_PARTS_OF_A_HOT_KEY))).otherwise(0))
     parts = F.sequence(F.lit(0), F.when(meets_hot, _PARTS_OF_A_HOT_KEY - 1).otherwise(0))

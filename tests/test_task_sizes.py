@@ -4,9 +4,13 @@ import pytest
 
 from lapsewise.functions.dates import date_number
 from lapsewise.operators import skew
+from lapsewise.operators.history.periods import rows_by_period
+from lapsewise.operators.history.spec import DAY, KEY
+from lapsewise.operators.training import listening_history
 from lapsewise.queries import features, features_sql
 from lapsewise.runtime import settings
 from lapsewise.sources.scratch import materialize
+from lapsewise.sources.tables import read_table
 from tests.support import assert_matches_sql, day, most_rows_into_a_task, write_tables
 
 N_LOGS = 8_000
@@ -41,3 +45,11 @@ def test_moments(spark, monkeypatch, even_dir):
 
 def test_the_callers_aggregates(spark, monkeypatch, even_dir):
     _assert_small_tasks(spark, monkeypatch, features.history_custom_aggregate, features_sql.LISTENING_HABITS, even_dir)
+
+
+def test_moments_are_not_summed_behind_a_broadcast(spark, monkeypatch, even_dir):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", N_LOGS // 16)
+    history = listening_history(read_table(spark, even_dir, "user_logs"), "msno")
+    probes = read_table(spark, even_dir, "feature_requests").selectExpr(f"user_key AS {KEY}", f"as_of_date AS {DAY}")
+    placed = rows_by_period(history, probes).selectExpr(KEY, "spark_partition_id() AS task").distinct()
+    assert max(n_keys for _, n_keys in placed.groupBy("task").count().collect()) < 100 / 5
